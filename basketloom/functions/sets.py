@@ -1,7 +1,8 @@
 """Sets of items, held as sorted arrays without repeats so that equal sets join and group."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 
 def as_set(items: Column | str) -> Column:
@@ -21,4 +22,11 @@ def holds_all(basket: Column | str, items: Column | str) -> Column:
 
 def no_items() -> Column:
     """The empty set."""
-    return F.array().cast("array<string>")
+    return F.array().cast(ArrayType(StringType(), containsNull=False))
+
+
+def text_items(frame: DataFrame, column: str = "items") -> Column:
+    """A frame's array of any item type as strings, with no null array and no null item."""
+    has_nulls = frame.schema[column].dataType.containsNull
+    items = F.col(column).cast(ArrayType(StringType(), has_nulls))
+    return F.coalesce(F.array_compact(items) if has_nulls else items, no_items())

@@ -2,7 +2,8 @@
 
 Shared conventions:
 
-* *Baskets* have an ``items`` column: an array of non-null strings, in any order, repeats allowed.
+* *Baskets* have an ``items`` column: an array in any order, repeats allowed. Items are compared and
+  returned as strings, and null items are ignored.
 * *Itemsets* have ``items`` as a sorted array without repeats, and a count ``freq``.
 * *Rules* have a sorted ``antecedent`` array, one ``consequent`` and a ``confidence``.
 * ``by`` names non-null columns that split the input into independent groups, such as stores.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from basketloom.functions.sets import holds_all
+from basketloom.functions.sets import holds_all, text_items
 from basketloom.operators import kernels
 from basketloom.runtime.joins import fits_broadcast, salted_join
 from basketloom.runtime.workspace import materialize
@@ -77,8 +77,8 @@ def set_matcher(
     """
     conditions = {
         "_set": F.monotonically_increasing_id(),
-        "_all": F.col(holding),
-        "_not": F.col(lacking) if lacking else F.lit(None).cast("string"),
+        "_all": text_items(sets, holding),
+        "_not": (F.col(lacking) if lacking else F.lit(None)).cast("string"),
     }
     sets = materialize(sets.withColumns(conditions))
     small = fits_broadcast(sets.drop("_set", "_all", "_not"))
@@ -126,8 +126,8 @@ class _BroadcastMatcher(SetMatcher):
         if self._by:
             # A block of few groups skips the sets of all other groups.
             baskets = baskets.sortWithinPartitions(*self._by)
-        rows = baskets.select(*columns, "items", self._group().alias("_group"))
-        return rows.mapInArrow(run, schema)
+        items = F.col("items").cast("array<string>").alias("items")
+        return baskets.select(*columns, items, self._group().alias("_group")).mapInArrow(run, schema)
 
     def _with_totals(self, baskets, weights):
         names = list(weights)
@@ -210,10 +210,9 @@ class _JoinMatcher(SetMatcher):
 
     def _matches(self, baskets: DataFrame, columns: Sequence[Column]) -> DataFrame:
         """One row per basket and matching set. A null anchor stands for the empty set."""
-        anchors = F.array_append(F.array_distinct("items"), F.lit(None).cast("string"))
-        postings = baskets.select(
-            *columns, *self._by, F.col("items").alias("_basket"), F.explode(anchors).alias("_anchor")
-        )
+        held = F.array_distinct(text_items(baskets)).alias("_basket")
+        anchors = F.array_append("_basket", F.lit(None).cast("string"))
+        postings = baskets.select(*columns, *self._by, held).withColumn("_anchor", F.explode(anchors))
         null_safe = {"_anchor": F.array("_anchor")}
         tries = salted_join(
             postings.withColumns(null_safe),
@@ -241,4 +240,4 @@ class _JoinMatcher(SetMatcher):
     def aggregate(self, baskets, key, per, measures):
         matches = self._matches(baskets, [F.struct(*key).alias("_key")])
         groups = matches.groupBy("_key", *per).agg(*_aggregates(measures))
-        return groups.select("_key.*", *per, *measures)
+        return groups.select("_key.*", *per, "n_matches", *measures)

@@ -1,7 +1,8 @@
 """Choosing a few itemsets that stand for all the baskets."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from basketloom.functions.sets import holds_all, set_text
 from basketloom.operators.baskets import compact_baskets
@@ -31,7 +32,7 @@ def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -
         picks.append((pick_no, best["items"], best.freq, n_covered))
         uncovered = uncovered.where(~holds_all("items", F.lit(best["items"])))
     schema = "pick_no int, items array<string>, n_new long, n_covered long"
-    return baskets.sparkSession.createDataFrame(picks, schema)
+    return _picks_frame(baskets.sparkSession, picks, schema)
 
 
 def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
@@ -61,7 +62,13 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
                 remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
         remaining = materialize(remaining)
     schema = "pick_no int, items array<string>, n_uses long, symbols_saved long"
-    return baskets.sparkSession.createDataFrame(picks, schema)
+    return _picks_frame(baskets.sparkSession, picks, schema)
+
+
+def _picks_frame(spark: SparkSession, picks: list[tuple], schema: str) -> DataFrame:
+    """Literals rather than ``createDataFrame``, which would start Python workers for a few rows."""
+    rows = F.array(*(F.struct(*map(F.lit, pick)) for pick in picks))
+    return spark.range(1).select(F.inline(rows.cast(ArrayType(StructType.fromDDL(schema)))))
 
 
 def _weighted(baskets: DataFrame, candidates: DataFrame) -> DataFrame:

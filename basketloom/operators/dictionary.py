@@ -26,6 +26,7 @@ def encode_baskets(baskets: DataFrame, dictionary: DataFrame, code: str = "rank"
 
     Items that the dictionary lacks are dropped. Every basket is kept, even if nothing is left.
     """
+    baskets = baskets.withColumn("items", F.col("items").cast("array<string>"))
     codes = dictionary.select("item", F.col(code).alias("_code"))
     translate = _translate_in_tasks if fits_broadcast(codes) else _translate_by_join
     return translate(baskets, codes).withColumn("items", as_set("items"))

@@ -31,8 +31,8 @@ def true_counts(baskets: DataFrame, itemsets: DataFrame, known: DataFrame) -> Da
 def counted_candidates(baskets: DataFrame, model: ItemsetModel) -> DataFrame:
     """Every set whose subsets are all frequent, with its true ``freq`` and ``is_frequent``."""
     counts = true_counts(baskets, candidate_itemsets(model.itemsets), model.counted)
-    min_count = model.support.min_count(F.lit(model.census.n_baskets))
-    return counts.withColumn("is_frequent", F.col("freq") >= min_count)
+    is_frequent = model.support.reached_by(F.col("freq"), F.lit(model.census.n_baskets))
+    return counts.withColumn("is_frequent", is_frequent)
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:

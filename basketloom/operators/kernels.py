@@ -94,14 +94,19 @@ def index_sets(sets: pa.Table) -> dict:
     }
 
 
+def item_bits(baskets: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """One row per item of the vocabulary: the baskets that hold it."""
+    item = positions(baskets.flatten(), vocabulary)
+    holder = pc.list_parent_indices(baskets).to_numpy()
+    return bit_rows(item[item >= 0], holder[item >= 0], len(vocabulary), len(baskets))
+
+
 def _condition_bits(index: dict, baskets: pa.RecordBatch) -> np.ndarray:
     """One row per condition of the index: the baskets that meet it."""
-    n_baskets = baskets.num_rows
-    item = positions(baskets["items"].flatten(), index["vocabulary"])
-    holder = pc.list_parent_indices(baskets["items"]).to_numpy()
-    holds = bit_rows(item[item >= 0], holder[item >= 0], len(index["vocabulary"]), n_baskets)
+    holds = item_bits(baskets["items"], index["vocabulary"])
     group = positions(baskets["_group"], index["groups"])
-    belongs = bit_rows(group[group >= 0], np.flatnonzero(group >= 0), len(index["groups"]), n_baskets)
+    grouped = np.flatnonzero(group >= 0)
+    belongs = bit_rows(group[grouped], grouped, len(index["groups"]), baskets.num_rows)
     return np.concatenate([holds, ~holds, belongs])
 
 
@@ -122,12 +127,12 @@ def matches(index: dict, baskets: pa.RecordBatch) -> Iterator[tuple[np.ndarray,
 def common_sets(baskets: pa.Array, min_count: int, budget: int) -> list[list[str]]:
     """Sets of two or more items held by ``min_count`` baskets, shortest first, up to a budget."""
     items = pc.dictionary_encode(baskets.flatten())
-    holder = pc.list_parent_indices(baskets).to_numpy()
-    bits = bit_rows(items.indices.to_numpy(), holder, len(items.dictionary), len(baskets))
-    counts = bit_counts(bits)
-    rarest_first = np.argsort(counts)[np.count_nonzero(counts < min_count) :]
-    names, found = items.dictionary.to_pylist(), []
-    pending = deque(([item], rarest_first[at + 1 :]) for at, item in enumerate(rarest_first))
+    occurrences = np.bincount(items.indices.to_numpy())
+    rarest_first = np.argsort(occurrences)[np.count_nonzero(occurrences < min_count) :]
+    vocabulary = items.dictionary.take(rarest_first)
+    bits, numbers = item_bits(baskets, vocabulary), np.arange(len(vocabulary))
+    names, found = vocabulary.to_pylist(), []
+    pending = deque(([item], numbers[item + 1 :]) for item in numbers.tolist())
     while pending and len(found) < budget:
         prefix, extensions = pending.popleft()
         holders = np.bitwise_and.reduce(bits[prefix])

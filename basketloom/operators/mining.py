@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.sets import as_set
+from basketloom.functions.sets import as_set, text_items
 from basketloom.operators import kernels
 from basketloom.operators.candidates import candidate_itemsets
 from basketloom.operators.containment import set_matcher
@@ -84,7 +84,7 @@ def mine(
     A ``num_partitions`` above 0 repartitions them; otherwise they are used as they lie.
     """
     support = Support.of(support)
-    baskets = baskets.select(*by, "items")
+    baskets = baskets.select(*by, text_items(baskets).alias("items"))
     if num_partitions > 0:
         baskets = baskets.repartition(num_partitions)
     return mine_counted(baskets, count_items(baskets, by), support)
@@ -164,7 +164,7 @@ def forecast(
         mean = rate * sample["min_count"][0].as_py()
         margin = min(errors * math.sqrt(mean * (1 - rate)), slack * mean)
         # A sample count near 1 says nothing, and would let one long basket fill the budget.
-        lowered = math.ceil(max(mean - margin, errors**2 * (1 - rate)))
+        lowered = math.ceil(max(mean - margin, errors**2 * (1 - rate), 1))
         found = kernels.common_sets(sample["items"].combine_chunks(), lowered, budget)
         group = [pa.repeat(sample[column][0], len(found)) for column in by]
         return pa.table([*group, pa.array(found, pa.list_(pa.string()))], [*by, "items"])

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sets import text_items
 from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.support import Census, Support, count_items
 from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
@@ -44,10 +45,11 @@ def frequent_pairs(
     """
     support = Support.of(support)
     multiplicity = (F.col(weight) if weight else F.lit(1)).cast("long")
-    sets = baskets.select(*by, F.array_distinct("items").alias("items"), multiplicity.alias("weight"))
+    distinct = F.array_distinct(text_items(baskets))
+    sets = baskets.select(*by, distinct.alias("items"), multiplicity.alias("weight"))
     census = count_items(sets, by, "weight")
     items = census.with_totals(census.items)
-    items = items.where(F.col("freq") >= support.min_count(F.col("n_baskets")))
+    items = items.where(support.reached_by(F.col("freq"), F.col("n_baskets")))
     if item_filter is not None:
         items = items.where(item_filter)
     codes = items.select("item").distinct().withColumn("code", F.monotonically_increasing_id())
@@ -100,7 +102,8 @@ def _set_aside_longest(
     merged = materialize(merged.withColumn("id", F.monotonically_increasing_id()))
     min_count = census.totals.agg(F.min(support.min_count(F.col("n_baskets")))).first()[0]
     longest = merged.where("weight = 1").orderBy(F.size("items").desc()).select("id")
-    ids = F.lit([row.id for row in longest.take(min(min_count - 1, 63))]).cast("array<long>")
+    n_aside = min(max(min_count - 1, 0), 63)
+    ids = F.lit([row.id for row in longest.take(n_aside)]).cast("array<long>")
 
     placed = merged.withColumn("place", F.array_position(ids, F.col("id")).cast("int"))
     members = placed.where("place > 0").select(*by, "place", F.explode("items").alias("code"))
@@ -120,7 +123,7 @@ def _decode(counts: DataFrame, items: DataFrame, support: Support, by: Sequence[
     first, second = F.least("a", "b"), F.greatest("a", "b")
     return (
         counts.withColumn("freq", F.col("freq") + set_aside)
-        .where(F.col("freq") >= support.min_count(F.col("a.n_baskets")))
+        .where(support.reached_by(F.col("freq"), F.col("a.n_baskets")))
         .select(
             *by,
             first["item"].alias("item_a"),

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketloom.functions.sets import text_items
 from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import materialize
 
@@ -23,14 +24,12 @@ class Support:
     """
 
     share: float = 0.0
-    floor: int = 1
+    floor: int = 0
     exact: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.share <= 1:
             raise ValueError(f"minimum support must lie within 0 to 1, not {self.share}")
-        if self.floor < 1:
-            raise ValueError(f"minimum count must be at least 1, not {self.floor}")
 
     @classmethod
     def of(cls, support: "Support | float") -> "Support":
@@ -42,6 +41,10 @@ class Support:
         share = Decimal(str(self.share)) if self.exact else float(self.share)
         return F.greatest(F.ceil(F.lit(share) * n_baskets).cast("long"), F.lit(self.floor))
 
+    def reached_by(self, freq: Column, n_baskets: Column) -> Column:
+        """Whether a count is frequent. A set that no basket holds never is, even at support 0."""
+        return (freq > 0) & (freq >= self.min_count(n_baskets))
+
 
 @dataclass(frozen=True)
 class Census:
@@ -81,13 +84,13 @@ class Census:
 
     def frequent(self, counted: DataFrame, support: Support | float) -> DataFrame:
         """The rows whose ``freq`` reaches the support in their group."""
-        min_count = Support.of(support).min_count(F.col("n_baskets"))
-        return self.with_totals(counted).where(F.col("freq") >= min_count).drop("n_baskets")
+        reached = Support.of(support).reached_by(F.col("freq"), F.col("n_baskets"))
+        return self.with_totals(counted).where(reached).drop("n_baskets")
 
 
 def count_items(baskets: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> Census:
     """Count baskets and item occurrences in one pass. An item repeated in a basket counts again."""
-    with_marker = F.array_append("items", F.lit(None).cast("string"))
+    with_marker = F.array_append(text_items(baskets), F.lit(None).cast("string"))
     weights = F.col(weight) if weight else F.lit(1)
     tokens = baskets.select(*by, weights.alias("freq"), F.explode(with_marker).alias("item"))
     counts = tokens.groupBy(*by, "item").agg(F.sum("freq").alias("freq"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.sets import as_set, no_items
 from basketloom.operators.baskets import dated_baskets
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import KeyedTable
+from basketloom.sources.tables import KeyedTable, within_range_of
 
 
 @dataclass(frozen=True)
@@ -55,11 +55,8 @@ class BasketLedger:
         """Compare a batch of scans with the ledger. Scans that were seen before change nothing."""
         arrived = materialize(dated_baskets(scans))
         stored = self.table.read_or_empty(arrived.schema)
-        # The range lets Parquet skip the files of baskets that are long closed.
-        lowest, highest = arrived.agg(F.min("basket_id"), F.max("basket_id")).first()
-        known = stored.where(F.col("basket_id").between(lowest, highest)).select(
-            "basket_id", F.struct("items", "basket_day").alias("before")
-        )
+        before = F.struct("items", "basket_day").alias("before")
+        known = within_range_of(arrived, "basket_id", stored).select("basket_id", before)
         after = F.struct(
             as_set(F.concat("items", F.coalesce("before.items", no_items()))).alias("items"),
             F.least("basket_day", "before.basket_day").alias("basket_day"),

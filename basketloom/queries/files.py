@@ -9,6 +9,7 @@ from basketloom.plans import file_job
 from basketloom.plans.scans import export_transactions
 from basketloom.queries import common
 from basketloom.queries.common import export_text_files, shown
+from basketloom.queries.recommendations import recommend
 from basketloom.runtime.workspace import new_folder
 from basketloom.sources import model_files as files
 from basketloom.sources import text
@@ -61,6 +62,14 @@ def write_counted_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_numbered_lines(spark, path)
 
 
+def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers for the user table as one text file, a line per user in id order."""
+    output = new_folder(spark, "answers")
+    path = f"{output}/{files.RECOMMENDATIONS_FILE}"
+    files.write_recommendations(recommend(spark, data_dir), path, user="user_id")
+    return _written_answers(spark, output)
+
+
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A freshly mined model after a trip through its three text files: sets, ranks and counts."""
     model = mine(common.transactions(spark, data_dir))

@@ -77,6 +77,12 @@ def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return answering.cold_start_users(sized, frequent_items(transactions(spark, data_dir)))
 
 
+def complete_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that rules of confidence 0.8 add to each basket, applied until nothing follows."""
+    rules = mined_rules(spark, data_dir)
+    return answering.complete_baskets(users(spark, data_dir), rules, min_confidence=0.8)
+
+
 def bundle_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users lack just one item of each watched bundle. The users go to a table."""
     audience = answering.bundle_audiences(users(spark, data_dir), common.watched_sets(spark, data_dir))

@@ -80,7 +80,8 @@ class Table:
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` the table lacks. If there are none, nothing is written."""
         if self.exists():
-            rows = materialize(rows.join(self.read(), key, "left_anti").select(*rows.columns))
+            stored = within_range_of(rows, key, self.read())
+            rows = materialize(rows.join(stored, key, "left_anti").select(*rows.columns))
             if rows.isEmpty():
                 return
         self.append(rows)
@@ -107,7 +108,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows where no reader looks yet, and return the new folders."""
-        name = f"data/change={uuid4().hex}x"
+        # Named like a partition, so that Spark reads the folders of many changes as one table.
+        name = f"data/change={uuid4()}"
         target = self._root / name
         if self._partition_by is None:
             rows.write.parquet(target.path)
@@ -184,6 +186,12 @@ class KeyedTable(Table):
         super().append(layer, batch)
 
 
+def within_range_of(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:
+    """The stored rows whose key lies in a batch's range. Parquet skips the files of older keys."""
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(lowest, highest))
+
+
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a plain Parquet folder, setting aside an earlier one, and return the written rows."""
     target = Location(rows.sparkSession, path)

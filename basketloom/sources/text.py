@@ -10,7 +10,7 @@ from basketloom.runtime.joins import task_count
 from basketloom.runtime.numbering import number_runs
 from basketloom.sources.folders import Location
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Spark numbers part files with five digits, so only this many sort by name.
 _MAX_FILES = 100_000

@@ -1,6 +1,8 @@
 """Jobs that answer baskets as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import collect_baskets, tokenize_baskets
@@ -28,26 +30,29 @@ class RecommendJob(StreamJob):
 class RefreshingRecommendJob(StreamJob):
     """Answers user lines from the latest version of an itemset table that another job publishes.
 
-    The model is swapped between batches, never within one, and every answer records its
-    ``model_version``. Until the first model appears, users get the marker and version 0.
+    The model is swapped between batches, never within one. Every answer records the
+    ``model_version`` and the ``model_lines`` it was mined from. Until the first model appears,
+    users get the marker and version 0.
     """
 
     def __init__(self, spark: SparkSession, folder: str, models: Table) -> None:
         super().__init__(spark, folder)
         self._models = models
-        self._version: int | None = None
-        self._recommender: Recommender | None = None
+        self._model = lru_cache(maxsize=1)(self._load_model)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return tokenize_baskets(stream)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        version = self._models.version
-        if version != self._version:
-            itemsets = self._models.read_or_empty("items array<string>, freq long", version)
-            self._recommender, self._version = Recommender(kept_rules(itemsets)), version
-        answers = self._recommender.recommend(rows, ["user_id"])
-        self.output.append(answers.withColumn("model_version", F.lit(version)), batch)
+        recommender, origin = self._model(self._models.version)
+        self.output.append(recommender.recommend(rows, ["user_id"]).withColumns(origin), batch)
+
+    def _load_model(self, version: int) -> tuple[Recommender, dict[str, Column]]:
+        schema = "items array<string>, freq long, n_baskets long"
+        itemsets = self._models.read_or_empty(schema, version)
+        n_lines = itemsets.agg(F.max("n_baskets")).first()[0]
+        origin = {"model_version": F.lit(version), "model_lines": F.lit(n_lines).cast("long")}
+        return Recommender(kept_rules(itemsets)), origin
 
 
 class BasketSuggestionsJob(StreamJob):

@@ -13,7 +13,7 @@ from basketloom.streaming.job import StreamJob
 
 
 class FrequentItemsetsJob(StreamJob):
-    """Publishes ``items`` and ``freq`` of the frequent sets of all lines so far, after each batch.
+    """Publishes ``items`` and ``freq`` of the frequent sets of all ``n_baskets`` lines so far.
 
     A batch is counted against the sets that the model tracks. Earlier lines are kept, and are read
     again only when a set that was never counted may have become frequent.
@@ -38,7 +38,8 @@ class FrequentItemsetsJob(StreamJob):
             else:
                 model = mine(baskets, self._support)
             self._counts.replace(model_rows(model), batch)
-        self.output.replace(self._stored_model().itemsets, batch)
+        model = self._stored_model()
+        self.output.replace(model.census.with_totals(model.itemsets), batch)
 
     def _stored_model(self) -> ItemsetModel:
         return model_from_rows(self._counts.read(), self._support)
