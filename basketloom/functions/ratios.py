@@ -17,7 +17,7 @@ def as_written(ratio: float) -> Fraction:
     return Fraction(str(ratio))
 
 
-def ratio_at_least(numerator: Column | str, denominator: Column | str | int, ratio: float) -> Column:
-    """``numerator / denominator >= ratio``, compared exactly."""
+def ratio_at_least(part: Column | str, whole: Column | str | int, ratio: float) -> Column:
+    """``part / whole >= ratio``, compared exactly."""
     exact = as_written(ratio)
-    return wide(numerator) * exact.denominator >= wide(denominator) * exact.numerator
+    return wide(part) * exact.denominator >= wide(whole) * exact.numerator

@@ -11,7 +11,10 @@ INTEGER = r"\A[+-]?[0-9]+\z"
 
 def tokenize(line: Column | str) -> Column:
     """The tokens of a line in written order, repeats kept. A blank line is one empty token."""
-    return F.split(F.btrim(line, F.lit(PADDING)), SEPARATOR)
+    # Spark splits at a plain space several times faster than at a pattern, and most lines allow it.
+    irregular = F.rlike(line, F.lit(r"[\x00-\x1F]")) | F.contains(line, F.lit("  "))
+    by_pattern = F.split(F.btrim(line, F.lit(PADDING)), SEPARATOR)
+    return F.when(irregular, by_pattern).otherwise(F.split(F.trim(line), " "))
 
 
 def is_blank(line: Column | str) -> Column:

@@ -1,11 +1,10 @@
-"""A vector for each item from the company it keeps, and each item's nearest neighbour.
+"""A vector for each item from the company it keeps.
 
 The vectors span the leading eigenvectors of the normalized co-purchase matrix, found by subspace
 iteration (Halko, Martinsson and Tropp, 2011). The matrix product is a join and a sum; the only
 thing that is collected is a Gram matrix with one row and column per dimension.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +18,6 @@ from basketloom.operators.support import Support, frequent_items
 from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import materialize
 
-# Neighbours are searched between blocks of about this many items, one pair of blocks to a task.
-BLOCK_ITEMS = 2_048
 # An item keeps this much of its own vector per pass, so one without partners still has a direction.
 _SELF_WEIGHT = 0.05
 
@@ -45,44 +42,22 @@ def item_vectors(
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     measured = vectors.withColumn("length", length)
-    return measured.select("item", F.transform("vector", lambda value: value / F.col("length")).alias("vector"))
+    unit = F.transform("vector", lambda value: value / F.col("length"))
+    return measured.select("item", unit.alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame) -> DataFrame:
-    """Add ``neighbour``: exactly the other item with the highest cosine, or null if there is none.
-
-    Each task multiplies two blocks of unit vectors and reports one best match per item.
-    """
-    n_blocks = max(1, math.ceil(vectors.count() / BLOCK_ITEMS))
-    own = F.pmod(F.hash("item"), F.lit(n_blocks))
-    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    seekers = vectors.select("item", "vector", own.alias("row"), every.alias("column"))
-    targets = vectors.select("item", "vector", every.alias("row"), own.alias("column"))
-
-    def best_in_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
-        itself = pd.Index(right["item"]).get_indexer(left["item"])
-        cosines[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -np.inf
-        neighbours = right["item"].to_numpy()[cosines.argmax(axis=1)]
-        return pd.DataFrame({"item": left["item"], "neighbour": neighbours, "cosine": cosines.max(axis=1)})
-
-    blocks = seekers.groupBy("row", "column").cogroup(targets.groupBy("row", "column"))
-    found = blocks.applyInPandas(best_in_block, "item string, neighbour string, cosine double")
-    best = F.max_by("neighbour", F.struct("cosine", "neighbour")).alias("neighbour")
-    return vectors.join(found.where("item != neighbour").groupBy("item").agg(best), "item", "left")
-
-
-def _normalized_links(baskets: DataFrame, items: DataFrame, min_baskets: int, small: bool) -> DataFrame:
+def _normalized_links(
+    baskets: DataFrame, items: DataFrame, min_baskets: int, small: bool
+) -> DataFrame:
     """``item``, ``partner`` and ``weight``: shared baskets over the mean of both items' degrees."""
     pairs = frequent_pairs(baskets, Support(floor=2), item_filter=F.col("freq") >= min_baskets)
-    links = materialize(pair_rules(pairs).select("antecedent", "consequent", "freq").toDF("item", "partner", "weight"))
+    directed = pair_rules(pairs).select("antecedent", "consequent", "freq")
+    links = materialize(directed.toDF("item", "partner", "weight"))
     degrees = materialize(links.groupBy("item").agg(F.sum("weight")))
     for end in ("item", "partner"):
         links = lookup_join(links, degrees.toDF(end, "degree"), [end], small=small)
         links = links.withColumn("weight", F.col("weight") / F.sqrt("degree")).drop("degree")
-    loops = items.select("item", F.col("item").alias("partner"), F.lit(_SELF_WEIGHT).alias("weight"))
+    loops = items.select("item", "item", F.lit(_SELF_WEIGHT)).toDF("item", "partner", "weight")
     return materialize(links.unionByName(loops))
 
 
@@ -96,7 +71,8 @@ def _orthonormalize(vectors: DataFrame, dimensions: int) -> DataFrame:
             gram += matrix.T @ matrix
         yield pd.DataFrame({"cell": np.arange(gram.size), "value": gram.ravel()})
 
-    cells = vectors.mapInPandas(partial_grams, "cell long, value double").groupBy("cell").sum("value")
+    partial = vectors.mapInPandas(partial_grams, "cell long, value double")
+    cells = partial.groupBy("cell").sum("value")
     gram = np.zeros((dimensions, dimensions))
     for cell, value in cells.collect():
         gram.flat[cell] = value

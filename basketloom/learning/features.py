@@ -22,5 +22,5 @@ def item_vectorizer(items: DataFrame) -> CountVectorizerModel | HashingTF:
 
 
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
-    """Store rows in an order that depends on their key alone, so that a seeded fit is repeatable."""
+    """Store rows in an order that depends on their key alone, so that a seeded fit repeats."""
     return materialize(rows.repartition(task_count(rows), *key).sortWithinPartitions(*key))

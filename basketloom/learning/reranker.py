@@ -1,45 +1,55 @@
 """Learning from users' later picks how likely a suggested item is to be taken."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.learning.features import in_fixed_layout
+from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import materialize
 
 _EVIDENCE = ["item", "best_confidence", "n_rules", "longest"]
+# An item's appeal is smoothed as if it had this many more picks, all of them as predicted.
+PRIOR_PICKS = 10
 
 
 def rerank(matches: DataFrame, picks: DataFrame, held_out: Column) -> DataFrame:
     """``user_id``, ``item`` and the ``probability`` of a pick, for every row of ``match_rules``.
 
-    A logistic regression weighs the rules' evidence and the item itself. It learns only from users
-    who have a pick and for whom the condition ``held_out`` on ``user_id`` is false. With nobody to
-    learn from, the best rule's confidence stands in.
+    A logistic regression weighs the rules' evidence and the item's appeal: how much more often it
+    is picked than its rules predict. It learns only from users who have a pick and for whom the
+    condition ``held_out`` is false. With nobody to learn from, the best confidence stands in.
     """
-    candidates = materialize(matches.withColumnRenamed("consequent", "item"))
-    picked = picks.dropna().where(~held_out).groupBy("user_id").agg(F.collect_set("item").alias("picked"))
-    label = F.array_contains("picked", F.col("item")).cast("double").alias("label")
-    # Users are many but their evidence repeats, so equal examples are merged into weights.
-    examples = candidates.join(picked, "user_id").groupBy(*_EVIDENCE, label).count()
-    examples = in_fixed_layout(examples, *_EVIDENCE, "label")
+    candidates = matches.withColumnRenamed("consequent", "item")
+    examples = _examples(candidates, picks.dropna().where(~held_out).distinct())
     if examples.isEmpty():
         return candidates.select("user_id", "item", F.col("best_confidence").alias("probability"))
 
-    regression = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
-    scored = regression.fit(_with_features(examples)).transform(_with_features(candidates))
-    probability = F.round(vector_to_array("probability")[1], 6).alias("probability")
-    return scored.select("user_id", "item", probability)
-
-
-def _with_features(evidence: DataFrame) -> DataFrame:
-    numeric = {
-        "confidence": F.col("best_confidence"),
-        "log_confidence": F.log("best_confidence"),
-        "log_rules": F.log("n_rules"),
-        "length": F.col("longest").cast("double"),
-    }
-    hasher = FeatureHasher(numFeatures=1 << 12, inputCols=["item", *numeric], outputCol="features")
-    return hasher.transform(evidence.withColumns(numeric))
+    seen, predicted = (F.sum(F.col("count") * F.col(c)) for c in ("label", "best_confidence"))
+    appeal = F.log((seen + PRIOR_PICKS) / (predicted + PRIOR_PICKS)).alias("appeal")
+    appeals = materialize(examples.groupBy("item").agg(appeal))
+    small = fits_broadcast(appeals)
+    features = [
+        F.col("best_confidence"),
+        F.log("best_confidence"),
+        F.log("n_rules"),
+        F.col("longest"),
+        F.zeroifnull("appeal"),
+    ]
+
+    training = lookup_join(examples, appeals, ["item"], small=small)
+    regression = LogisticRegression(weightCol="count", family="binomial", regParam=1e-4)
+    model = regression.fit(training.withColumn("features", array_to_vector(F.array(*features))))
+    weighted = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+    probability = F.round(1 / (1 + F.exp(-sum(weighted, model.intercept))), 6)
+    scored = lookup_join(candidates, appeals, ["item"], "left", small)
+    return scored.select("user_id", "item", probability.alias("probability"))
+
+
+def _examples(candidates: DataFrame, picks: DataFrame) -> DataFrame:
+    """The labelled evidence. It repeats across users, and is merged into a ``count``."""
+    labelled = candidates.join(picks.select("user_id").distinct(), "user_id", "left_semi")
+    outcomes = labelled.join(picks.withColumn("label", F.lit(1.0)), ["user_id", "item"], "left")
+    merged = outcomes.fillna({"label": 0.0}).groupBy(*_EVIDENCE, "label").count()
+    return in_fixed_layout(merged, *_EVIDENCE, "label")

@@ -12,11 +12,15 @@ from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
 
+# Topics are learned in mini-batches that add up to one pass over the baskets, or more if few.
+_STEPS = 20
+_MIN_STEP_BASKETS = 500
+
 
 def basket_segments(
     baskets: DataFrame, items: DataFrame, key: str, n_segments: int, seed: int = 0
 ) -> DataFrame:
-    """Each basket's k-means ``segment`` over ``items``, and ``n_known``, how many of them it holds."""
+    """Each basket's k-means ``segment`` over ``items``, and the ``n_known`` of them it holds."""
     reduced = materialize(keep_items(baskets.select(key, "items"), items))
     n_known = F.size("items").alias("n_known")
     distinct = in_fixed_layout(compact_baskets(reduced, min_size=0), "items")
@@ -30,7 +34,7 @@ def basket_segments(
 
 @dataclass(frozen=True)
 class Topics:
-    """``mixes`` has each basket's ``share`` of each ``topic``; ``themes`` each topic's ``top_items``."""
+    """Each basket's ``share`` of each ``topic``, and each topic's ``top_items``."""
 
     mixes: DataFrame
     themes: DataFrame
@@ -43,17 +47,20 @@ def basket_topics(
     reduced = in_fixed_layout(keep_items(baskets.select(key, "items"), items), key)
     known = F.size("items") > 0
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if reduced.where(known).isEmpty():
+    n_known = reduced.where(known).count()
+    if n_known == 0:
         mixed = reduced.withColumn("mix", even)
     else:
         vectors = item_vectorizer(items).transform(reduced)
-        lda = LDA(k=n_topics, maxIter=30, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
+        rate = min(1.0, max(1 / _STEPS, _MIN_STEP_BASKETS / n_known))
+        lda = LDA(k=n_topics, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
         inferred = lda.fit(vectors.where(known)).transform(vectors)
         mix = F.when(known, vector_to_array("topicDistribution")).otherwise(even)
         mixed = materialize(inferred.select(key, "items", mix.alias("mix")))
 
     shares = [F.sum(F.col("mix")[topic]) for topic in range(n_topics)]
-    totals = mixed.withColumn("item", F.explode("items")).groupBy("item").agg(F.array(*shares).alias("mix"))
+    tokens = mixed.withColumn("item", F.explode("items"))
+    totals = tokens.groupBy("item").agg(F.array(*shares).alias("mix"))
     masses = totals.select("item", F.posexplode("mix").alias("topic", "mass"))
     place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("mass"), "item"))
     leading = masses.withColumn("place", place).where(F.col("place") <= n_top)

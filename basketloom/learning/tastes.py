@@ -24,7 +24,7 @@ PRIOR_SHOPPERS = 100
 def shopper_recommendations(
     purchases: DataFrame, n_items: int, n_groups: int = 16, seed: int = 0
 ) -> DataFrame:
-    """``place``, ``item`` and ``score`` of ``n_items`` items per ``shopper_id`` that are new to them.
+    """``place``, ``item`` and ``score`` of ``n_items`` items that are new to each shopper.
 
     The score estimates the share of like-minded shoppers who bought the item.
     """
@@ -35,7 +35,8 @@ def shopper_recommendations(
     # Whoever owns k items finds n new ones among the first k + n.
     wanted = F.sequence(F.lit(0).cast("long"), F.col("n_owned") + n_items - 1)
     slots = shoppers.select("shopper_id", "taste", F.explode(wanted).alias("position"))
-    unowned = lookup_join(slots, ranking, ["taste", "position"]).join(owned, owned.columns, "left_anti")
+    offers = lookup_join(slots, ranking, ["taste", "position"])
+    unowned = offers.join(owned, ["shopper_id", "item"], "left_anti")
     place = F.row_number().over(Window.partitionBy("shopper_id").orderBy("position"))
     placed = unowned.select("shopper_id", place.alias("place"), "item", "score")
     return placed.where(F.col("place") <= n_items)
@@ -51,12 +52,14 @@ def _taste_groups(owned: DataFrame, n_groups: int, seed: int) -> DataFrame:
     # A card that has bought nearly everything says little about taste, and is trusted less.
     ratings = lookup_join(owned, items, ["item"]).join(shoppers, "shopper_id")
     ratings = ratings.select("id", "code", F.pow("n_owned", -0.5).alias("rating"))
-    als = ALS(rank=12, maxIter=5, implicitPrefs=True, alpha=5.0, userCol="id", itemCol="code", seed=seed)
-    factors = als.setNumBlocks(task_count(owned)).fit(in_fixed_layout(ratings, "id", "code")).userFactors
+    als = ALS(rank=12, maxIter=5, implicitPrefs=True, alpha=5.0, userCol="id", itemCol="code")
+    als.setSeed(seed).setNumBlocks(task_count(owned))
+    factors = als.fit(in_fixed_layout(ratings, "id", "code")).userFactors
 
     vectors = in_fixed_layout(factors.select("id", array_to_vector("features").alias("raw")), "id")
     tastes = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    groups = KMeans(k=n_groups, predictionCol="taste", maxIter=10, seed=seed).fit(tastes).transform(tastes)
+    kmeans = KMeans(k=n_groups, predictionCol="taste", maxIter=10, seed=seed)
+    groups = kmeans.fit(tastes).transform(tastes)
     return materialize(shoppers.join(groups, "id").select("shopper_id", "n_owned", "taste"))
 
 

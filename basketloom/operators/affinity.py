@@ -12,7 +12,7 @@ from basketloom.operators.support import Support
 
 
 def pair_rules(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Both directions of each pair, as ``antecedent`` and ``consequent`` items with their counts."""
+    """Both directions of each pair, as ``antecedent`` and ``consequent`` with their counts."""
 
     def direction(source: str, target: str) -> Column:
         return F.struct(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import broadcast_if, fits_broadcast, lookup_join, task_count
 
 
 def candidate_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -28,8 +28,7 @@ def candidate_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame
     tests = unions.withColumn("left_out", F.explode(F.array_append("prefix", F.col("added"))))
     union = F.array_append("items", F.col("added"))
     subsets = tests.withColumn("subset", F.array_remove(union, F.col("left_out")))
-    present = lookup_join(
-        subsets, known.withColumnRenamed("items", "subset"), [*by, "subset"], "left_semi", small
-    )
+    others = broadcast_if(small, known.withColumnRenamed("items", "subset"))
+    present = subsets.join(others, [*by, "subset"], "left_semi")
     complete = present.groupBy(*by, "items", "added").count().where("count = size(items)")
     return complete.select(*by, union.alias("items"))

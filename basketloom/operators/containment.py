@@ -4,240 +4,208 @@ Every use reduces the matches straight away, so the join is offered as three red
 baskets per set, pick the first set per basket, or aggregate the sets per basket.
 
 Sets that are measured to fit a broadcast are tested inside the scan of the baskets, and no basket
-is shuffled. Larger collections are joined to the baskets on one item of each set.
+is shuffled. A larger collection is partitioned by one item of each set, and a basket travels to
+the partitions of its own items (Ramasamy et al., 2000).
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from basketloom.functions.sets import holds_all, text_items
+from basketloom.functions.sets import text_items
 from basketloom.operators import kernels
-from basketloom.runtime.joins import fits_broadcast, salted_join
+from basketloom.runtime.joins import broadcast_if, cogroup_in_blocks, fits_broadcast
+from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
 
 # Output column -> (function, column of the sets); the function is "sum", "min" or "max".
 Measures = Mapping[str, tuple[str, str]]
+# What a task does with its sets, their index and its blocks of baskets.
+Reduction = Callable[[pa.Table, kernels.SetIndex, Iterator[pa.RecordBatch]], Iterator[pa.Table]]
 
-# A task never holds a bit matrix larger than this; wide vocabularies get fewer baskets per block.
-_BLOCK_BITS = 1 << 29
-# Nor does it let more matches than this pile up before aggregating them.
-_PENDING_MATCHES = 1 << 21
+# When the sets are partitioned, this many of them meet this many baskets at a time.
+PARTITION_SETS = 100_000
+PARTITION_BASKETS = 100_000
+# A task lets no more matches than this pile up before it aggregates them.
+PENDING_MATCHES = 1 << 21
 
+_CONDITIONS = ["_all", "_not", "_group"]
 
-class SetMatcher(ABC):
-    """Sets that are ready to be matched against any number of basket frames."""
 
-    def __init__(self, sets: DataFrame, by: Sequence[str], order: Sequence[Column]) -> None:
-        self._sets = sets
-        self._by = list(by)
-        self._order = list(order)
-
-    @abstractmethod
-    def first(self, baskets: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Each basket's unique ``key`` with ``columns`` of its first matching set, or nulls."""
+class SetMatcher:
+    """Sets that are prepared once to be matched against any number of basket frames.
 
-    @abstractmethod
-    def aggregate(
-        self, baskets: DataFrame, key: Sequence[str], per: Sequence[str], measures: Measures
-    ) -> DataFrame:
-        """``n_matches`` and the measures, per basket ``key`` and matched value of ``per``."""
+    A basket matches a set when it holds every item in the array ``holding``, does not hold the item
+    ``lacking``, and agrees on the ``by`` columns. ``order`` decides which match is the first.
+    """
 
-    @abstractmethod
-    def _with_totals(self, baskets: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
-        """The sets with the sum of each weight over their baskets; null where there are none."""
+    def __init__(
+        self,
+        sets: DataFrame,
+        holding: str = "items",
+        lacking: str | None = None,
+        by: Sequence[str] = (),
+        order: Sequence[Column] = (),
+    ) -> None:
+        self._by = list(by)
+        conditions = {
+            "_all": text_items(sets, holding),
+            "_not": (F.col(lacking) if lacking else F.lit(None)).cast("string"),
+            "_group": self._group(),
+        }
+        # Sets of equal size are tested fastest together.
+        order = order or [F.size(holding)]
+        self._sets = materialize(sets.withColumn("_set", F.monotonically_increasing_id()))
+        self._small = fits_broadcast(self._sets.drop("_set"))
+        if self._small:
+            self._join = _BroadcastJoin(self._sets.withColumns(conditions), order)
+        else:
+            self._sets = number_rows(self._sets, [*order, "_set"], "_set")
+            self._join = _PartitionedJoin(self._sets.withColumns(conditions))
 
     def count(self, baskets: DataFrame, **weights: Column) -> DataFrame:
         """Every set with ``freq``, the number of baskets that match it, possibly 0.
 
         Each keyword adds, or replaces, a column that sums an integer weight over those baskets.
         """
-        weights = {name: w.cast("long") for name, w in {"freq": F.lit(1), **weights}.items()}
-        zeros = {name: F.coalesce(name, F.lit(0)) for name in weights}
-        return self._with_totals(baskets, weights).withColumns(zeros).drop("_set", "_all", "_not")
+        weights = {"freq": F.lit(1), **weights}
+        names = list(weights)
+        sums = [F.sum(name).alias(name) for name in names]
 
+        def add_up(sets, index, blocks):
+            totals = np.zeros((len(names), sets.num_rows), np.int64)
+            for block in blocks:
+                totals += kernels.weight_totals(index, block, names)
+            yield pa.table([sets["_set"], *totals], ["_set", *names]).filter(totals.any(axis=0))
 
-def set_matcher(
-    sets: DataFrame,
-    holding: str = "items",
-    lacking: str | None = None,
-    by: Sequence[str] = (),
-    order: Sequence[Column] = (),
-) -> SetMatcher:
-    """Prepare sets for matching.
+        rows = self._rows(baskets, {name: weight.cast("long") for name, weight in weights.items()})
+        if not self._small:
+            rows = rows.groupBy("items", "_group").agg(*sums)
+        schema = _schema_of(self._sets.select("_set"), rows.select(*names))
+        totals = self._join.run(rows, add_up, schema).groupBy("_set").agg(*sums)
+        counted = self._sets.join(broadcast_if(self._small, totals), "_set", "left")
+        return counted.fillna(0, names).drop("_set")
 
-    A basket matches a set when it holds every item in the array ``holding``, does not hold the item
-    ``lacking``, and agrees on the ``by`` columns. ``order`` lists ascending sort keys that decide
-    which match is the first.
-    """
-    conditions = {
-        "_set": F.monotonically_increasing_id(),
-        "_all": text_items(sets, holding),
-        "_not": (F.col(lacking) if lacking else F.lit(None)).cast("string"),
-    }
-    sets = materialize(sets.withColumns(conditions))
-    small = fits_broadcast(sets.drop("_set", "_all", "_not"))
-    return (_BroadcastMatcher if small else _JoinMatcher)(sets, by, order or [F.size("_all")])
+    def first(self, baskets: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """Each basket's unique ``key`` with ``columns`` of its first matching set, or nulls."""
+        names = ["_set", *columns]
 
+        def pick(sets, index, blocks):
+            for block in blocks:
+                chosen = sets.select(names).take(kernels.first_matches(index, block))
+                yield pa.table([block["_key"], *chosen.columns], ["_key", *names])
 
-def _aggregates(measures: Measures) -> list[Column]:
-    wanted = [getattr(F, how)(column).alias(name) for name, (how, column) in measures.items()]
-    return [F.count("*").alias("n_matches"), *wanted]
+        rows = self._rows(baskets, {"_key": F.struct(*key)})
+        schema = _schema_of(rows.select("_key"), self._sets.select(*names))
+        firsts = self._join.run(rows, pick, schema)
+        if not self._small:
+            earliest = F.min_by(F.struct(*columns), "_set").alias("_first")
+            firsts = firsts.groupBy("_key").agg(earliest).select("_key", "_first.*")
+        return firsts.select("_key.*", *columns)
 
+    def aggregate(
+        self, baskets: DataFrame, key: Sequence[str], per: Sequence[str], measures: Measures
+    ) -> DataFrame:
+        """``n_matches`` and the measures, per unique ``key`` and matched value of ``per``."""
+        measures = {"n_matches": ("sum", "_one"), **measures}
+        inputs, outputs = [*per, *(column for _, column in measures.values())], [*per, *measures]
+        merges = [(name, how) for name, (how, _) in measures.items()]
 
-def _schema_of(*frames: DataFrame) -> StructType:
-    fields = [field for frame in frames for field in frame.schema]
-    return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()
+        def merge(parts):
+            groups = pa.concat_tables(parts).group_by(["_row", *per], use_threads=False)
+            return groups.aggregate(merges).rename_columns(["_row", *outputs]).cast(parts[0].schema)
 
+        def summarize(sets, index, blocks):
+            values = sets.append_column("_one", pa.repeat(1, sets.num_rows)).select(inputs)
+            values = values.rename_columns(outputs).cast(value_types)
+            for block in blocks:
+                parts = []
+                for rows, numbers in kernels.all_matches(index, block):
+                    parts.append(values.take(numbers).add_column(0, "_row", [rows]))
+                    if sum(part.num_rows for part in parts[1:]) > PENDING_MATCHES:
+                        parts = [merge(parts)]
+                if parts:
+                    merged = merge(parts)
+                    yield merged.set_column(0, "_key", block["_key"].take(merged["_row"]))
+
+        def aggregates(spec: Measures) -> list[Column]:
+            return [getattr(F, how)(column).alias(name) for name, (how, column) in spec.items()]
 
-class _BroadcastMatcher(SetMatcher):
-    def __init__(self, sets: DataFrame, by: Sequence[str], order: Sequence[Column]) -> None:
-        super().__init__(sets, by, order)
-        ordered = sets.coalesce(1).sortWithinPartitions(*order)
-        table = ordered.withColumn("_group", self._group()).toArrow()
-        index = kernels.index_sets(table)
-        n_conditions = 2 * len(index["vocabulary"]) + len(index["groups"])
-        self._block_rows = max(64, _BLOCK_BITS // max(1, n_conditions))
-        payload = table.drop_columns(["_all", "_not", "_group"]).combine_chunks()
-        self._shared = sets.sparkSession.sparkContext.broadcast((index, payload))
+        shape = self._sets.withColumn("_one", F.lit(1)).groupBy(*per).agg(*aggregates(measures))
+        value_types = to_arrow_schema(_schema_of(shape))
+        rows = self._rows(baskets, {"_key": F.struct(*key)})
+        summaries = self._join.run(rows, summarize, _schema_of(rows.select("_key"), shape))
+        if not self._small:
+            again = aggregates({name: (how, name) for name, how in merges})
+            summaries = summaries.groupBy("_key", *per).agg(*again)
+        return summaries.select("_key.*", *outputs)
 
     def _group(self) -> Column:
         return F.to_json(F.struct(*self._by)) if self._by else F.lit("")
 
-    def _scan(self, baskets: DataFrame, columns, reduce, schema: StructType | str) -> DataFrame:
-        """Run ``reduce(sets, blocks)`` in each task; a block is baskets and their match steps."""
-        shared, block_rows = self._shared, self._block_rows
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index, sets = shared.value
-            blocks = (
-                batch.slice(offset, block_rows)
-                for batch in batches
-                for offset in range(0, batch.num_rows, block_rows)
-            )
-            for table in reduce(sets, ((b, kernels.matches(index, b)) for b in blocks)):
-                yield from table.to_batches()
-
+    def _rows(self, baskets: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
         if self._by:
             # A block of few groups skips the sets of all other groups.
             baskets = baskets.sortWithinPartitions(*self._by)
-        items = F.col("items").cast("array<string>").alias("items")
-        return baskets.select(*columns, items, self._group().alias("_group")).mapInArrow(run, schema)
+        items = F.col("items").cast("array<string>")
+        columns = {**carried, "items": items, "_group": self._group()}
+        return baskets.select(*(column.alias(name) for name, column in columns.items()))
 
-    def _with_totals(self, baskets, weights):
-        names = list(weights)
 
-        def add_up(sets, blocks):
-            totals = np.zeros((len(names), sets.num_rows), np.int64)
-            for block, steps in blocks:
-                planes = [kernels.weight_planes(block[name].to_numpy()) for name in names]
-                for numbers, hits in steps:
-                    for total, weight in zip(totals, planes):
-                        for value, plane in weight:
-                            total[numbers] += value * kernels.bit_counts(hits & plane)
-            yield pa.table([sets["_set"], *totals], ["_set", *names]).filter(totals.any(axis=0))
+class _BroadcastJoin:
+    """Brings all the sets to every task that reads baskets."""
 
-        columns = [weight.alias(name) for name, weight in weights.items()]
-        schema = ", ".join(f"{name} long" for name in ["_set", *names])
-        partial = self._scan(baskets, columns, add_up, schema)
-        totals = partial.groupBy("_set").agg(*[F.sum(name).alias(name) for name in names])
-        return self._sets.join(F.broadcast(totals), "_set", "left")
-
-    def first(self, baskets, key, columns):
-        n_keys, names = len(key), [*key, *columns]
-
-        def pick(sets, blocks):
-            for block, steps in blocks:
-                winner = np.full(block.num_rows, -1)
-                settled = kernels.bit_row(winner >= 0)
-                for numbers, hits in steps:
-                    so_far = np.bitwise_or.accumulate(np.vstack([settled, hits]))
-                    rows, matched = kernels.set_cells(hits & ~so_far[:-1])
-                    winner[matched], settled = numbers[rows], so_far[-1]
-                chosen = sets.select(columns).take(pa.array(winner, mask=winner < 0))
-                yield pa.table([*block.columns[:n_keys], *chosen.columns], names)
-
-        schema = _schema_of(baskets.select(*key), self._sets.select(*columns))
-        return self._scan(baskets, _renamed(key), pick, schema)
-
-    def aggregate(self, baskets, key, per, measures):
-        n_keys = len(key)
-        merges = [("n_matches", "sum"), *((name, how) for name, (how, _) in measures.items())]
-        inputs = [*per, *(column for _, column in measures.values())]
-        names = ["_row", *per, "n_matches", *measures]
+    def __init__(self, sets: DataFrame, order: Sequence[Column]) -> None:
+        table = sets.coalesce(1).sortWithinPartitions(*order).toArrow()
+        payload, index = table.drop_columns(_CONDITIONS).combine_chunks(), kernels.index_sets(table)
+        self._shared = sets.sparkSession.sparkContext.broadcast((payload, *index))
 
-        def merge(parts):
-            groups = pa.concat_tables(parts).group_by(["_row", *per], use_threads=False)
-            return groups.aggregate(merges).rename_columns(names).cast(parts[0].schema)
+    def run(self, rows: DataFrame, reduction: Reduction, schema: StructType) -> DataFrame:
+        shared = self._shared
 
-        def summarize(sets, blocks):
-            for block, steps in blocks:
-                parts = []
-                for numbers, hits in steps:
-                    rows, matched = kernels.set_cells(hits)
-                    values = sets.select(inputs).take(numbers[rows]).columns
-                    values.insert(len(per), np.ones_like(matched))
-                    parts.append(pa.table([matched, *values], names))
-                    if sum(part.num_rows for part in parts[1:]) > _PENDING_MATCHES:
-                        parts = [merge(parts)]
-                if parts:
-                    row, *summary = merge(parts).columns
-                    keys = [column.take(row) for column in block.columns[:n_keys]]
-                    yield pa.table([*keys, *summary], [*key, *names[1:]])
-
-        shape = self._sets.groupBy(*per).agg(*_aggregates(measures))
-        return self._scan(baskets, _renamed(key), summarize, _schema_of(baskets.select(*key), shape))
-
-
-def _renamed(key: Sequence[str]) -> list[Column]:
-    """Key columns under names that cannot collide, even when ``items`` itself is the key."""
-    return [F.col(column).alias(f"_key{position}") for position, column in enumerate(key)]
-
-
-class _JoinMatcher(SetMatcher):
-    def __init__(self, sets: DataFrame, by: Sequence[str], order: Sequence[Column]) -> None:
-        super().__init__(sets, by, order)
-        # A set is looked up by its item that the fewest sets share, which tends to be its rarest.
-        members = sets.select("_set", F.explode("_all").alias("item"))
-        shared_by = salted_join(members, members.groupBy("item").count(), ["item"])
-        anchor = F.min_by("item", F.struct("count", "item")).alias("_anchor")
-        self._anchored = materialize(sets.join(shared_by.groupBy("_set").agg(anchor), "_set", "left"))
-
-    def _matches(self, baskets: DataFrame, columns: Sequence[Column]) -> DataFrame:
-        """One row per basket and matching set. A null anchor stands for the empty set."""
-        held = F.array_distinct(text_items(baskets)).alias("_basket")
-        anchors = F.array_append("_basket", F.lit(None).cast("string"))
-        postings = baskets.select(*columns, *self._by, held).withColumn("_anchor", F.explode(anchors))
-        null_safe = {"_anchor": F.array("_anchor")}
-        tries = salted_join(
-            postings.withColumns(null_safe),
-            self._anchored.withColumns(null_safe),
-            [*self._by, "_anchor"],
-        )
-        lacks = F.col("_not").isNull() | ~F.array_contains("_basket", F.col("_not"))
-        return tries.where(lacks & holds_all("_basket", "_all"))
-
-    def _with_totals(self, baskets, weights):
-        columns = [weight.alias(name) for name, weight in weights.items()]
-        sums = [F.sum(name).alias(name) for name in weights]
-        totals = self._matches(baskets, columns).groupBy("_set").agg(*sums)
-        return self._sets.join(totals, "_set", "left")
-
-    def first(self, baskets, key, columns):
-        identity = F.struct(*key).alias("_key")
-        matches = self._matches(baskets, [identity]).select(
-            "_key", F.struct(*columns).alias("_chosen"), F.struct(*self._order).alias("_priority")
-        )
-        everyone = matches.unionByName(baskets.select(identity), allowMissingColumns=True)
-        winners = everyone.groupBy("_key").agg(F.min_by("_chosen", "_priority").alias("_chosen"))
-        return winners.select("_key.*", "_chosen.*")
-
-    def aggregate(self, baskets, key, per, measures):
-        matches = self._matches(baskets, [F.struct(*key).alias("_key")])
-        groups = matches.groupBy("_key", *per).agg(*_aggregates(measures))
-        return groups.select("_key.*", *per, "n_matches", *measures)
+        def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sets, index = shared.value[0], kernels.SetIndex(*shared.value[1:])
+            for table in reduction(sets, index, kernels.blocks(index, batches)):
+                yield from table.to_batches()
+
+        return rows.mapInArrow(in_task, schema)
+
+
+class _PartitionedJoin:
+    """Brings each basket to the partitions that can hold its subsets, giving partial results."""
+
+    def __init__(self, sets: DataFrame) -> None:
+        self._n_partitions = max(1, math.ceil(sets.count() / PARTITION_SETS))
+        self._sets = sets.withColumn("_partition", self._partition_of(F.get("_all", 0)))
+
+    def run(self, rows: DataFrame, reduction: Reduction, schema: StructType) -> DataFrame:
+        empty = to_arrow_schema(schema).empty_table()
+
+        def in_task(baskets: pa.Table, sets: pa.Table) -> pa.Table:
+            sets = sets.sort_by("_set")
+            index = kernels.index_sets(sets)
+            blocks = kernels.blocks(index, baskets.sort_by("_group").to_batches())
+            tables = (table.cast(empty.schema) for table in reduction(sets, index, blocks))
+            return pa.concat_tables([empty, *tables])
+
+        # The empty set has a null for its first item, and every basket holds it.
+        held = F.array_append(text_items(rows), F.lit(None).cast("string"))
+        partitions = F.array_distinct(F.transform(held, self._partition_of))
+        routed = rows.withColumn("_partition", F.explode(partitions))
+        sizes = PARTITION_BASKETS, PARTITION_SETS
+        groups = cogroup_in_blocks(routed, self._sets, "_partition", *sizes)
+        return groups.applyInArrow(in_task, schema)
+
+    def _partition_of(self, item: Column) -> Column:
+        return F.pmod(F.hash("_group", item), F.lit(self._n_partitions))
+
+
+def _schema_of(*frames: DataFrame) -> StructType:
+    fields = [field for frame in frames for field in frame.schema]
+    return StructType([StructField(field.name, field.dataType) for field in fields]).toNullable()

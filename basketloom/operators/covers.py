@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from basketloom.functions.sets import holds_all, set_text
 from basketloom.operators.baskets import compact_baskets
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
 
@@ -20,7 +20,7 @@ def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -
     Gives ``pick_no``, ``items``, ``n_new`` and ``n_covered``. Ties go to the larger set, then by
     text. Each pick takes one pass over the baskets that are still uncovered.
     """
-    matcher = set_matcher(candidates.select("items"))
+    matcher = SetMatcher(candidates.select("items"))
     uncovered = _weighted(baskets, candidates)
     order = [F.desc("freq"), F.size("items").desc(), set_text("items")]
     picks, n_covered = [], 0
@@ -38,12 +38,12 @@ def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -
 def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
     """Greedily build a code table: sets that shorten the baskets most when written as one symbol.
 
-    Gives ``pick_no``, ``items``, ``n_uses`` and ``symbols_saved``, net of spelling the set out once.
+    Gives ``pick_no``, ``items``, ``n_uses`` and ``symbols_saved``, net of spelling the set out.
     Sets apply in pick order and each item of a basket is used once, so a variation on an earlier
     pick gains little. Sets that share no item do not compete, and are picked in the same pass.
     """
     candidates = candidates.select("items").where(F.size("items") > 1)
-    matcher = set_matcher(candidates)
+    matcher = SetMatcher(candidates)
     remaining = _weighted(baskets, candidates)
     saving = F.col("freq") * (F.size("items") - 1) - F.size("items") - 1
     picks = []
@@ -58,7 +58,8 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
             if len(picks) < n_picks and used.isdisjoint(items) and 2 * saved >= shortlist[0].saving:
                 used.update(items)
                 picks.append((len(picks) + 1, items, n_uses, saved))
-                shorter = F.when(holds_all("items", F.lit(items)), F.array_except("items", F.lit(items)))
+                code = F.lit(items)
+                shorter = F.when(holds_all("items", code), F.array_except("items", code))
                 remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
         remaining = materialize(remaining)
     schema = "pick_no int, items array<string>, n_uses long, symbols_saved long"

@@ -29,7 +29,7 @@ def encode_baskets(baskets: DataFrame, dictionary: DataFrame, code: str = "rank"
     baskets = baskets.withColumn("items", F.col("items").cast("array<string>"))
     codes = dictionary.select("item", F.col(code).alias("_code"))
     translate = _translate_in_tasks if fits_broadcast(codes) else _translate_by_join
-    return translate(baskets, codes).withColumn("items", as_set("items"))
+    return translate(baskets, codes)
 
 
 def keep_items(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -63,13 +63,13 @@ def _collect_ranked(members: DataFrame) -> DataFrame:
 
 
 def _translate_in_tasks(baskets: DataFrame, codes: DataFrame) -> DataFrame:
-    shared = baskets.sparkSession.sparkContext.broadcast(codes.toArrow())
+    items, values = (column.combine_chunks() for column in codes.toArrow().sort_by("_code"))
+    shared = baskets.sparkSession.sparkContext.broadcast((items, values.dictionary_encode()))
     position = baskets.columns.index("items")
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, values = (column.combine_chunks() for column in shared.value.columns)
         for batch in batches:
-            translated = kernels.translate(batch["items"], items, values)
+            translated = kernels.translate(batch["items"], *shared.value)
             yield batch.set_column(position, "items", translated)
 
     coded = F.lit(None).cast(ArrayType(codes.schema["_code"].dataType))
@@ -80,5 +80,5 @@ def _translate_by_join(baskets: DataFrame, codes: DataFrame) -> DataFrame:
     numbered = materialize(baskets.withColumn("_row", F.monotonically_increasing_id()))
     tokens = numbered.select("_row", F.explode_outer("items").alias("item"))
     translated = salted_join(tokens, codes, ["item"], "left")
-    regrouped = translated.groupBy("_row").agg(F.collect_set("_code").alias("items"))
+    regrouped = translated.groupBy("_row").agg(as_set(F.collect_set("_code")).alias("items"))
     return numbered.drop("items").join(regrouped, "_row").select(*baskets.columns)

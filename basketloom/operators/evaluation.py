@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.operators.itemsets import counted_candidates
 from basketloom.operators.mining import ItemsetModel, mine
@@ -39,11 +39,13 @@ def support_sweep(baskets: DataFrame, users: DataFrame, supports: Sequence[float
     """
     model = mine(baskets, min(supports))
     rules = kept_rules(model.itemsets).select("antecedent", "consequent", "freq")
-    commonest = set_matcher(rules, "antecedent", "consequent", order=[-F.col("freq")])
+    commonest = SetMatcher(rules, "antecedent", "consequent", order=[-F.col("freq")])
     n_lines = F.lit(model.census.n_baskets).cast("long")
     settings = F.array(
         *(
-            F.struct(F.lit(share).alias("support"), Support(share).min_count(n_lines).alias("min_count"))
+            F.struct(
+                F.lit(share).alias("support"), Support(share).min_count(n_lines).alias("min_count")
+            )
             for share in supports
         )
     )
@@ -79,7 +81,8 @@ def evaluate_recommendations(users: DataFrame, picks: DataFrame, model: ItemsetM
     key = ["user_id", "items", "picked"]
     answered = Recommender(kept_rules(model.itemsets)).best_item(judged, key)
     answered = answered.withColumnRenamed("consequent", "answer")
-    both = Recommender(best_seller_rules(model.frequent_items)).best_item(answered, [*key, "answer"])
+    best_sellers = Recommender(best_seller_rules(model.frequent_items))
+    both = best_sellers.best_item(answered, [*key, "answer"])
     return both.groupBy(F.size("items").alias("n_known")).agg(
         F.count("*").alias("n_users"),
         F.count("answer").alias("n_answered"),
@@ -135,9 +138,10 @@ def pruning_effect(users: DataFrame, itemsets: DataFrame) -> DataFrame:
 
 def backtest_rules(rules: DataFrame, baskets: DataFrame) -> DataFrame:
     """Add ``n_antecedent``, ``n_both`` and ``observed_confidence``, as found in other baskets."""
-    rules = rules.withColumn("whole", F.sort_array(F.array_append("antecedent", F.col("consequent"))))
+    whole = F.sort_array(F.array_append("antecedent", F.col("consequent")))
+    rules = rules.withColumn("whole", whole)
     sets = rules.select(F.explode(F.array("antecedent", "whole")).alias("items")).distinct()
-    counts = materialize(set_matcher(sets).count(baskets))
+    counts = materialize(SetMatcher(sets).count(baskets))
     return (
         rules.join(counts.toDF("antecedent", "n_antecedent"), "antecedent")
         .join(counts.toDF("whole", "n_both"), "whole")

@@ -21,7 +21,10 @@ def item_communities(links: DataFrame) -> DataFrame:
     for seed in count():
         if edges.isEmpty():
             break
-        ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in edges.columns]
+        ends = [
+            F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name"))
+            for end in ("node", "neighbour")
+        ]
         merges = materialize(edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("into")))
         small = fits_broadcast(merges)
         members = _follow(members, "node", merges, small)
@@ -46,7 +49,9 @@ def _follow(frame: DataFrame, column: str, merges: DataFrame, small: bool) -> Da
     return moved.withColumn(column, F.coalesce("into", column)).select(*frame.columns)
 
 
-def item_centrality(baskets: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def item_centrality(
+    baskets: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
     """Weighted PageRank ``score`` and ``n_partners`` of each item that shares a basket.
 
     Two items' weight is the number of baskets holding both. The edges are never listed: what an
@@ -55,7 +60,8 @@ def item_centrality(baskets: DataFrame, damping: float = 0.85, tolerance: float
     """
     merged = compact_baskets(baskets).withColumn("basket", F.monotonically_increasing_id())
     members = materialize(merged).withColumn("item", F.explode("items"))
-    nodes = members.groupBy("item").agg(F.sum(F.col("weight") * (F.size("items") - 1)).alias("degree"))
+    degree = F.sum(F.col("weight") * (F.size("items") - 1))
+    nodes = members.groupBy("item").agg(degree.alias("degree"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     small = fits_broadcast(nodes)
 
@@ -94,7 +100,8 @@ def _solve(
     image = residual - damping * F.col("received")
     last_norm, step = float("inf"), 1.0
     while True:
-        offers = lookup_join(incidence, state.select("node", scaled.alias("offer")), ["node"], small=small)
+        offered = state.select("node", scaled.alias("offer"))
+        offers = lookup_join(incidence, offered, ["node"], small=small)
         received = offers.select("node", (F.col("weight") * others).alias("received"))
         state = materialize(
             state.unionByName(received, allowMissingColumns=True).groupBy("node").agg(*sums)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.operators.candidates import candidate_itemsets
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.mining import ItemsetModel, mine_counted, singletons
 from basketloom.operators.support import Census, Support, count_items
 from basketloom.runtime.joins import lookup_join
@@ -56,8 +56,8 @@ def update_pair_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame)
     behind = materialize(uncounted_pairs(model.frequent_items).select(*by).distinct())
     if behind.isEmpty():
         return model
-    nearly = census.frequent(census.items, replace(support, share=support.share * _NEARLY, exact=False))
-    matcher = set_matcher(uncounted_pairs(nearly.join(behind, by, "left_semi")), by=by)
+    nearly = census.frequent(census.items, Support(support.share * _NEARLY, support.floor))
+    matcher = SetMatcher(uncounted_pairs(nearly.join(behind, by, "left_semi")), by=by)
     fresh = matcher.count(lookup_join(baskets, behind, by, "left_semi"))
     return replace(model, counted=model.counted.unionByName(materialize(fresh)))
 
@@ -70,7 +70,7 @@ def _recount(model: ItemsetModel, delta: DataFrame) -> ItemsetModel:
         .agg(F.sum("freq").alias("freq"))
         .where("freq > 0")
     )
-    matcher = set_matcher(model.counted.withColumnRenamed("freq", "before"), by=by)
+    matcher = SetMatcher(model.counted.withColumnRenamed("freq", "before"), by=by)
     changes = matcher.count(delta, freq=F.col("weight"))
     counted = changes.withColumn("freq", F.col("before") + F.col("freq")).drop("before")
     return ItemsetModel(Census(materialize(item_counts), by), model.support, materialize(counted))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.sets import no_items
 from basketloom.operators.candidates import candidate_itemsets
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.mining import ItemsetModel
 from basketloom.runtime.workspace import materialize
 
@@ -15,7 +15,7 @@ def count_support(
 ) -> DataFrame:
     """Add ``freq``, the baskets holding all of a set's items, and keep sets with ``min_count``."""
     weights = {"freq": F.col(weight)} if weight else {}
-    counts = set_matcher(itemsets.drop("freq")).count(baskets, **weights)
+    counts = SetMatcher(itemsets.drop("freq")).count(baskets, **weights)
     return counts.where(F.col("freq") >= min_count)
 
 
@@ -69,8 +69,8 @@ def outlier_scores(baskets: DataFrame, itemsets: DataFrame, key: str) -> DataFra
     """
     total = itemsets.agg(F.sum("freq")).first()[0] or 1
     # Every basket contains the empty set, which gives a row to those that contain no other.
-    nothing = itemsets.sparkSession.range(1).select(no_items().alias("items"), F.lit(0).alias("freq"))
-    matcher = set_matcher(itemsets.select("items", "freq").unionByName(nothing))
+    nothing = itemsets.sparkSession.range(1).select(no_items(), F.lit(0)).toDF("items", "freq")
+    matcher = SetMatcher(itemsets.select("items", "freq").unionByName(nothing))
     return matcher.aggregate(baskets, [key], [], {"mass": ("sum", "freq")}).select(
         key, (F.col("n_matches") - 1).alias("n_sets"), (F.col("mass") / total).alias("score")
     )

@@ -1,4 +1,4 @@
-"""NumPy helpers that run inside tasks, on one Arrow batch at a time.
+"""NumPy helpers that run inside tasks, on one block of baskets at a time.
 
 Spark has no expression that tests thousands of sets against a row. Here a block of baskets is
 turned on its side, one bit per basket and item, so that one AND tests 64 baskets at once.
@@ -8,7 +8,8 @@ The module is shipped by value with the tasks, so executors need only NumPy and
 
 import sys
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,111 +18,76 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A block has at most this many baskets, and fewer if its matrix would have more bits than this.
+BLOCK_BASKETS = 16_384
+BLOCK_BITS = 1 << 29
 # Sets are tested this many at a time, which keeps their bits in the processor's cache.
 SETS_PER_STEP = 512
 
 
-def positions(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """Each value's position in the vocabulary, or -1."""
-    return pc.index_in(values, vocabulary).fill_null(-1).to_numpy()
+class SetIndex(NamedTuple):
+    """Sets as runs of numbered conditions on a basket.
 
+    With ``v`` items in the vocabulary, condition ``i`` is "holds item i", ``v + i`` is "lacks item
+    i" and ``2v + g`` is "belongs to group g".
+    """
 
-def bit_rows(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
-    """A bit matrix with the given cells set, 64 columns to a word."""
-    bits = np.zeros((n_rows, -(-n_columns // 64)), np.uint64)
-    masks = np.uint64(1) << (columns & 63).astype(np.uint64)
-    np.bitwise_or.at(bits.reshape(-1), rows.astype(np.int64) * bits.shape[1] + (columns >> 6), masks)
-    return bits
+    vocabulary: pa.Array
+    groups: pa.Array
+    conditions: np.ndarray
+    sizes: np.ndarray
 
 
-def bit_row(flags: np.ndarray) -> np.ndarray:
-    """Booleans as one row of a bit matrix."""
-    columns = np.flatnonzero(flags)
-    return bit_rows(np.zeros_like(columns), columns, 1, len(flags))[0]
+def index_sets(sets: pa.Table) -> SetIndex:
+    """Index sets by their columns ``_all`` (items held), ``_not`` (item lacked) and ``_group``."""
+    held, lacked, group = (sets[name].combine_chunks() for name in ("_all", "_not", "_group"))
+    vocabulary = pc.unique(pa.concat_arrays([held.flatten(), lacked.drop_null()]))
+    groups, numbers = pc.unique(group), np.arange(sets.num_rows)
+    owners = [pc.list_parent_indices(held), numbers[np.asarray(lacked.is_valid())], numbers]
+    conditions = [
+        _positions(held.flatten(), vocabulary),
+        _positions(lacked.drop_null(), vocabulary) + len(vocabulary),
+        _positions(group, groups) + 2 * len(vocabulary),
+    ]
+    owner = np.concatenate(owners)
+    by_set = np.concatenate(conditions)[np.argsort(owner, kind="stable")]
+    return SetIndex(vocabulary, groups, by_set, np.bincount(owner))
 
 
-def bit_counts(bits: np.ndarray) -> np.ndarray:
-    """The number of set cells in each row."""
-    return np.bitwise_count(bits).sum(axis=1, dtype=np.uint32).astype(np.int64)
+def blocks(index: SetIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of baskets, with columns ``items`` and ``_group``, cut to a size that fits memory."""
+    n_conditions = 2 * len(index.vocabulary) + len(index.groups) + 1
+    size = min(BLOCK_BASKETS, max(64, BLOCK_BITS // n_conditions))
+    for batch in batches:
+        yield from (batch.slice(offset, size) for offset in range(0, batch.num_rows, size))
 
 
-def set_cells(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the column of every set cell."""
-    rows, words = np.nonzero(bits)
-    flags = np.unpackbits(bits[rows, words].astype("<u8").view(np.uint8), bitorder="little")
-    cells = np.flatnonzero(flags.view(bool))
-    return rows[cells >> 6], words[cells >> 6] * 64 + (cells & 63)
+def weight_totals(index: SetIndex, block: pa.RecordBatch, weights: Sequence[str]) -> np.ndarray:
+    """For each integer weight column and each set, the sum over the baskets that match the set."""
+    totals = np.zeros((len(weights), len(index.sizes)), np.int64)
+    planes = [_weight_planes(block[name].to_numpy()) for name in weights]
+    for sets, hits in _hits(index, block):
+        for total, weight in zip(totals, planes):
+            total[sets] = sum(value * _bit_counts(hits & plane) for value, plane in weight)
+    return totals
 
 
-def weight_planes(weights: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Integer weights as signed powers of two, each with the baskets whose weight includes it."""
-    magnitudes = np.abs(weights)
-    planes = [
-        (sign << power, bit_row((np.sign(weights) == sign) & (magnitudes >> power & 1 == 1)))
-        for sign in (1, -1)
-        for power in range(int(magnitudes.max()).bit_length())
-    ]
-    return [(value, plane) for value, plane in planes if plane.any()]
-
-
-def index_sets(sets: pa.Table) -> dict:
-    """Restate sets as lists of numbered conditions on a basket.
-
-    With ``v`` items in the vocabulary, condition ``i`` is "holds item i", ``v + i`` is "lacks item
-    i" and ``2v + g`` is "belongs to group g".
-    """
-    items, lacking, group = (sets[name].combine_chunks() for name in ("_all", "_not", "_group"))
-    vocabulary = pc.unique(pa.concat_arrays([items.flatten(), lacking.drop_null()]))
-    groups = pc.unique(group)
-    owners = [
-        pc.list_parent_indices(items).to_numpy(),
-        pc.indices_nonzero(lacking.is_valid()).to_numpy().astype(np.int64),
-        np.arange(sets.num_rows),
-    ]
-    conditions = [
-        positions(items.flatten(), vocabulary),
-        positions(lacking.drop_null(), vocabulary) + len(vocabulary),
-        positions(group, groups) + 2 * len(vocabulary),
-    ]
-    owner = np.concatenate(owners)
-    sizes = np.bincount(owner)
-    return {
-        "vocabulary": vocabulary,
-        "groups": groups,
-        "conditions": np.concatenate(conditions)[np.argsort(owner, kind="stable")],
-        "starts": np.cumsum(sizes) - sizes,
-        "sizes": sizes,
-    }
-
-
-def item_bits(baskets: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """One row per item of the vocabulary: the baskets that hold it."""
-    item = positions(baskets.flatten(), vocabulary)
-    holder = pc.list_parent_indices(baskets).to_numpy()
-    return bit_rows(item[item >= 0], holder[item >= 0], len(vocabulary), len(baskets))
-
-
-def _condition_bits(index: dict, baskets: pa.RecordBatch) -> np.ndarray:
-    """One row per condition of the index: the baskets that meet it."""
-    holds = item_bits(baskets["items"], index["vocabulary"])
-    group = positions(baskets["_group"], index["groups"])
-    grouped = np.flatnonzero(group >= 0)
-    belongs = bit_rows(group[grouped], grouped, len(index["groups"]), baskets.num_rows)
-    return np.concatenate([holds, ~holds, belongs])
+def first_matches(index: SetIndex, block: pa.RecordBatch) -> pa.Array:
+    """For each basket, the number of the first set that it matches, or null."""
+    first = np.full(block.num_rows, -1)
+    settled = _bit_row(first >= 0)
+    for sets, hits in _hits(index, block):
+        so_far = np.bitwise_or.accumulate(np.vstack([settled, hits]))
+        rows, baskets = _set_cells(hits & ~so_far[:-1])
+        first[baskets], settled = sets[rows], so_far[-1]
+    return pa.array(first, mask=first < 0)
 
 
-def matches(index: dict, baskets: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield ascending set numbers, a step at a time, with the baskets that match each set."""
-    bits = _condition_bits(index, baskets)
-    conditions, starts, sizes = index["conditions"], index["starts"], index["sizes"]
-    possible = np.flatnonzero(np.logical_and.reduceat(bits.any(axis=1)[conditions], starts))
-    for offset in range(0, len(possible), SETS_PER_STEP):
-        sets = possible[offset : offset + SETS_PER_STEP]
-        first, last = starts[sets], sizes[sets] - 1
-        hits = bits[conditions[first]]
-        for position in range(1, last.max() + 1):
-            hits &= bits[conditions[first + np.minimum(position, last)]]
-        yield sets, hits
+def all_matches(index: SetIndex, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The basket numbers and set numbers of all matches, a bounded portion at a time."""
+    for sets, hits in _hits(index, block):
+        rows, baskets = _set_cells(hits)
+        yield baskets, sets[rows]
 
 
 def common_sets(baskets: pa.Array, min_count: int, budget: int) -> list[list[str]]:
@@ -130,23 +96,93 @@ def common_sets(baskets: pa.Array, min_count: int, budget: int) -> list[list[str
     occurrences = np.bincount(items.indices.to_numpy())
     rarest_first = np.argsort(occurrences)[np.count_nonzero(occurrences < min_count) :]
     vocabulary = items.dictionary.take(rarest_first)
-    bits, numbers = item_bits(baskets, vocabulary), np.arange(len(vocabulary))
+    bits, numbers = _item_bits(baskets, vocabulary), np.arange(len(vocabulary))
     names, found = vocabulary.to_pylist(), []
     pending = deque(([item], numbers[item + 1 :]) for item in numbers.tolist())
     while pending and len(found) < budget:
         prefix, extensions = pending.popleft()
         holders = np.bitwise_and.reduce(bits[prefix])
-        extensions = extensions[bit_counts(bits[extensions] & holders) >= min_count]
+        extensions = extensions[_bit_counts(bits[extensions] & holders) >= min_count]
         grown = [[*prefix, item] for item in extensions.tolist()]
         pending.extend((itemset, extensions[at + 1 :]) for at, itemset in enumerate(grown[:-1]))
         found.extend(grown)
     return [[names[item] for item in itemset] for itemset in found]
 
 
-def translate(baskets: pa.Array, vocabulary: pa.Array, values: pa.Array) -> pa.Array:
-    """Replace the items of each basket by their values, leaving out unknown items."""
-    item = positions(baskets.flatten(), vocabulary)
-    holder = pc.list_parent_indices(baskets).to_numpy()
-    ends = np.cumsum(np.bincount(holder[item >= 0], minlength=len(baskets)))
-    offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, values.take(item[item >= 0]))
+def translate(baskets: pa.Array, vocabulary: pa.Array, values: pa.DictionaryArray) -> pa.Array:
+    """Each basket as the set of its known items' values, in the order of their dictionary."""
+    holder, item = _known_items(baskets, vocabulary)
+    cells = np.sort(holder << 32 | values.indices.to_numpy()[item])
+    cells = cells[np.diff(cells, prepend=-1) > 0]
+    offsets = np.searchsorted(cells >> 32, np.arange(len(baskets) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.dictionary.take(cells & 0xFFFFFFFF))
+
+
+def _hits(index: SetIndex, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield ascending set numbers, a step at a time, with a row of matching baskets for each."""
+    holds = _item_bits(block["items"], index.vocabulary)
+    group = _positions(block["_group"], index.groups)
+    grouped = np.flatnonzero(group >= 0)
+    belongs = _bit_rows(group[grouped], grouped, len(index.groups), block.num_rows)
+    bits = np.concatenate([holds, ~holds, belongs])
+
+    starts = np.cumsum(index.sizes) - index.sizes
+    possible = np.flatnonzero(np.logical_and.reduceat(bits.any(axis=1)[index.conditions], starts))
+    for offset in range(0, len(possible), SETS_PER_STEP):
+        sets = possible[offset : offset + SETS_PER_STEP]
+        first, last = starts[sets], index.sizes[sets] - 1
+        hits = bits[index.conditions[first]]
+        for position in range(1, last.max() + 1):
+            hits &= bits[index.conditions[first + np.minimum(position, last)]]
+        yield sets, hits
+
+
+def _positions(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    return pc.index_in(values, vocabulary).fill_null(-1).to_numpy()
+
+
+def _known_items(baskets: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The basket number and vocabulary position of every item that the vocabulary has."""
+    item = _positions(baskets.flatten(), vocabulary)
+    return pc.list_parent_indices(baskets).to_numpy()[item >= 0], item[item >= 0]
+
+
+def _item_bits(baskets: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    holder, item = _known_items(baskets, vocabulary)
+    return _bit_rows(item, holder, len(vocabulary), len(baskets))
+
+
+def _bit_rows(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
+    """A bit matrix with the given cells set, 64 columns to a word."""
+    bits = np.zeros((n_rows, -(-n_columns // 64)), np.uint64)
+    words = rows.astype(np.int64) * bits.shape[1] + (columns >> 6)
+    np.bitwise_or.at(bits.reshape(-1), words, np.uint64(1) << (columns & 63).astype(np.uint64))
+    return bits
+
+
+def _bit_row(flags: np.ndarray) -> np.ndarray:
+    columns = np.flatnonzero(flags)
+    return _bit_rows(np.zeros_like(columns), columns, 1, len(flags))[0]
+
+
+def _bit_counts(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=1, dtype=np.uint32).astype(np.int64)
+
+
+def _set_cells(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the column of every set cell."""
+    rows, words = np.nonzero(bits)
+    flags = np.unpackbits(bits[rows, words].astype("<u8").view(np.uint8), bitorder="little")
+    cells = np.flatnonzero(flags.view(bool))
+    return rows[cells >> 6], words[cells >> 6] * 64 + (cells & 63)
+
+
+def _weight_planes(weights: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Integer weights as signed powers of two, each with the baskets whose weight includes it."""
+    magnitudes = np.abs(weights)
+    planes = [
+        (sign << power, _bit_row((np.sign(weights) == sign) & (magnitudes >> power & 1 == 1)))
+        for sign in (1, -1)
+        for power in range(int(magnitudes.max()).bit_length())
+    ]
+    return [(value, plane) for value, plane in planes if plane.any()]

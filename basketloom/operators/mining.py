@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.sets import as_set, text_items
 from basketloom.operators import kernels
 from basketloom.operators.candidates import candidate_itemsets
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import rank_items
 from basketloom.operators.pairs import frequent_pairs
 from basketloom.operators.support import DEFAULT_SUPPORT, Census, Support, count_items
@@ -31,7 +31,7 @@ from basketloom.runtime.workspace import materialize
 FORECAST_BASKETS = 16_384
 FORECAST_SETS = 250_000
 # It lowers the threshold by this many standard errors, but by no more than this share.
-FORECAST_ERRORS = 3.5
+FORECAST_ERRORS = 4.0
 FORECAST_SLACK = 0.25
 # With more frequent items than this, most pairs never occur, and only those that do are counted.
 MAX_ITEMS_FOR_LISTED_PAIRS = 400
@@ -103,7 +103,7 @@ def mine_counted(
         return census.frequent(sets, support).select(*key)
 
     def count(candidates: DataFrame) -> DataFrame:
-        return set_matcher(candidates, by=by).count(baskets)
+        return SetMatcher(candidates, by=by).count(baskets)
 
     items = frequent(singletons(census.items))
     widest = items.groupBy(*by).count().agg(F.max("count")).first()[0] or 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.ratios import ratio_at_least
 from basketloom.functions.sets import no_items
 from basketloom.functions.tokens import item_order
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.operators.rules import kept_rules, rule_priority
 from basketloom.runtime.joins import lookup_join
@@ -35,7 +35,7 @@ class Recommender:
         rules = rules.select(
             *by, "antecedent", "consequent", "confidence", F.size("antecedent").alias("length")
         )
-        self._matcher = set_matcher(rules, "antecedent", "consequent", by, rule_priority())
+        self._matcher = SetMatcher(rules, "antecedent", "consequent", by, rule_priority())
         self._marker = marker
 
     def best_rule(self, baskets: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,7 +67,10 @@ class Recommender:
 
 
 def recommend(
-    users: DataFrame, itemsets: DataFrame, key: Sequence[str] = ("user_id",), marker: str = NO_ANSWER
+    users: DataFrame,
+    itemsets: DataFrame,
+    key: Sequence[str] = ("user_id",),
+    marker: str = NO_ANSWER,
 ) -> DataFrame:
     """Derive and prune the rules of a model, and give every user basket one answer."""
     return Recommender(kept_rules(itemsets), marker=marker).recommend(users, key)
@@ -117,7 +120,7 @@ def recommend_available(
         .join(available.select(F.col("item").alias("consequent")), "consequent", "left_semi")
     )
     order = [F.col("source") != "rule", *rule_priority()]
-    matcher = set_matcher(options, "antecedent", "consequent", order=order)
+    matcher = SetMatcher(options, "antecedent", "consequent", order=order)
     return matcher.first(users, key, ["consequent", "source"]).select(
         *key,
         F.coalesce("consequent", F.lit(marker)).alias("recommendation"),
@@ -128,17 +131,18 @@ def recommend_available(
 def complete_baskets(
     users: DataFrame, rules: DataFrame, min_confidence: float, key: Sequence[str] = ("user_id",)
 ) -> DataFrame:
-    """Apply confident rules again and again: each added ``item`` with the ``round_no`` that added it.
+    """Apply confident rules until nothing follows: each added ``item`` with its ``round_no``.
 
     Only baskets that have just grown are matched again.
     """
     confident = rules.where(ratio_at_least("freq", "antecedent_freq", min_confidence))
-    matcher = set_matcher(confident.select("antecedent", "consequent"), "antecedent", "consequent")
+    matcher = SetMatcher(confident.select("antecedent", "consequent"), "antecedent", "consequent")
     growing, additions = users, []
     for round_no in count(1):
         matches = matcher.aggregate(growing, key, ["consequent"], {})
         added = matches.groupBy(*key).agg(F.collect_list("consequent").alias("added"))
-        grown = materialize(growing.select(*key, "items").join(added.hint("shuffle_hash"), list(key)))
+        grown = growing.select(*key, "items").join(added.hint("shuffle_hash"), list(key))
+        grown = materialize(grown)
         additions.append(
             grown.select(*key, F.explode("added").alias("item"), F.lit(round_no).alias("round_no"))
         )
@@ -153,7 +157,7 @@ def bundle_audiences(
     """The users who hold all of a bundle but one item: ``watch_id`` and ``missing_item``."""
     members = bundles.where(F.size("items") > 1).withColumn("missing_item", F.explode("items"))
     held = F.array_remove("items", F.col("missing_item")).alias("held")
-    matcher = set_matcher(members.select("watch_id", "missing_item", held), "held", "missing_item")
+    matcher = SetMatcher(members.select("watch_id", "missing_item", held), "held", "missing_item")
     return matcher.aggregate(users, key, ["watch_id", "missing_item"], {}).drop("n_matches")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.ratios import ratio_at_least
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.mining import forecast, search, singletons
 from basketloom.operators.support import Support, count_items
 from basketloom.runtime.joins import lookup_join
@@ -30,7 +30,7 @@ def high_revenue_itemsets(sales: DataFrame, min_share: float, min_baskets: int)
     baskets = materialize(_priced_baskets(lookup_join(amounts, promising, ["item"], "left_semi")))
 
     def bounded(sets: DataFrame) -> DataFrame:
-        return set_matcher(sets).count(baskets, revenue=F.col("total"))
+        return SetMatcher(sets).count(baskets, revenue=F.col("total"))
 
     def rich(sets: DataFrame) -> DataFrame:
         enough = ratio_at_least("revenue", census.n_baskets, min_share)
@@ -40,9 +40,11 @@ def high_revenue_itemsets(sales: DataFrame, min_share: float, min_baskets: int)
     expected = items.unionByName(forecast(baskets, census, support, weight="total"))
     candidates = items.unionByName(rich(search(expected, bounded, rich)).select("items"))
 
-    members = set_matcher(candidates.withColumn("item", F.explode("items")), by=["item"])
+    members = SetMatcher(candidates.withColumn("item", F.explode("items")), by=["item"])
     earned = members.count(baskets.select("items", F.inline("sales")), revenue=F.col("amount"))
-    priced = earned.groupBy("items").agg(F.max("freq").alias("freq"), F.sum("revenue").alias("revenue"))
+    priced = earned.groupBy("items").agg(
+        F.max("freq").alias("freq"), F.sum("revenue").alias("revenue")
+    )
     return rich(priced).withColumnRenamed("freq", "n_baskets")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.ratios import ratio_at_least, wide
 from basketloom.functions.sets import set_text
 from basketloom.functions.tokens import item_order
-from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import broadcast_if, fits_broadcast, lookup_join, task_count
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
 
@@ -49,8 +49,8 @@ def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "consequent",
             F.col("confidence").alias("parent_confidence"),
         )
-        links = lookup_join(
-            children.withColumn("parent", parent), parents, [*by, "parent", "consequent"], small=small
+        links = children.withColumn("parent", parent).join(
+            broadcast_if(small, parents), [*by, "parent", "consequent"]
         )
         beaten = links.where("confidence > parent_confidence").groupBy(*rules.columns).count()
         levels.append(materialize(beaten.where(F.col("count") == length).drop("count")))
@@ -63,8 +63,8 @@ def kept_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def rule_priority() -> list[Column]:
-    """Ascending sort keys: highest confidence, then consequent in item order, then antecedent."""
-    return [-F.col("confidence"), *item_order("consequent"), set_text("antecedent")]
+    """Sort keys: highest confidence, then consequent in item order, then antecedent."""
+    return [F.desc("confidence"), *item_order("consequent"), set_text("antecedent")]
 
 
 def order_rules(rules: DataFrame) -> DataFrame:

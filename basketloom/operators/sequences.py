@@ -74,8 +74,12 @@ def _salted_times(purchases: DataFrame, spans: DataFrame) -> DataFrame:
 
 def _earliest_ends(steps: DataFrame, times: DataFrame) -> DataFrame:
     salted = steps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    later = salted.join(times.hint("shuffle_hash"), ["shopper_id", "code", "salt"]).where("paid_at > end")
-    return later.groupBy("shopper_id", F.col("id").alias("prefix")).agg(F.min("paid_at").alias("end"))
+    return (
+        salted.join(times.hint("shuffle_hash"), ["shopper_id", "code", "salt"])
+        .where("paid_at > end")
+        .groupBy("shopper_id", F.col("id").alias("prefix"))
+        .agg(F.min("paid_at").alias("end"))
+    )
 
 
 def next_visit_rules(visits: DataFrame, min_count: int, min_confidence: float) -> DataFrame:

@@ -11,7 +11,7 @@ HLL_PRECISION = 14
 
 
 def monthly_reach_sketches(purchases: DataFrame) -> DataFrame:
-    """Per ``item`` and month ``period``: exact ``n_visits`` and a HyperLogLog of its ``shoppers``."""
+    """Per ``item`` and month ``period``: exact ``n_visits`` and a sketch of its ``shoppers``."""
     period = F.format_string("%04d-%02d", F.year("paid_at"), F.month("paid_at")).alias("period")
     return purchases.groupBy("item", period).agg(
         F.count("*").alias("n_visits"),
@@ -20,7 +20,7 @@ def monthly_reach_sketches(purchases: DataFrame) -> DataFrame:
 
 
 def item_reach(sketches: DataFrame) -> DataFrame:
-    """``shoppers_estimate`` per item and month and for the period 'all', from the sketches alone."""
+    """``shoppers_estimate`` per item and month and for the period 'all', from sketches alone."""
     overall = sketches.groupBy("item", F.lit("all").alias("period")).agg(
         F.sum("n_visits").alias("n_visits"), F.hll_union_agg("shoppers").alias("shoppers")
     )
@@ -42,7 +42,8 @@ def merge_heavy_items(summary: DataFrame | None, baskets: DataFrame, capacity: i
     counts = materialize(counts)
     items = counts.where(F.col("item").isNotNull())
     first_left_out = items.orderBy(F.desc("freq")).offset(capacity).first()
-    reduced = items.withColumn("freq", F.col("freq") - (first_left_out.freq if first_left_out else 0))
+    cut = first_left_out.freq if first_left_out else 0
+    reduced = items.withColumn("freq", F.col("freq") - cut)
     return reduced.where("freq > 0").unionByName(counts.where(F.col("item").isNull()))
 
 

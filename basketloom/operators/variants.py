@@ -9,7 +9,7 @@ from basketloom.functions.calendar import month_start
 from basketloom.functions.ratios import as_written, wide
 from basketloom.functions.sets import set_text
 from basketloom.operators.candidates import candidate_itemsets
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.operators.itemsets import count_support
 from basketloom.operators.mining import mine, singletons
@@ -76,7 +76,8 @@ def sampled_itemsets(
     sample_size = math.log(2 / risk) / (2 * error**2)
     rate = min(1.0, sample_size / max(1, baskets.count()))
     draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11) / 2**53
-    model = mine(materialize(distinct_items(baskets.where(draw < rate))), Support(support, exact=True))
+    sample = materialize(distinct_items(baskets.where(draw < rate)))
+    model = mine(sample, Support(support, exact=True))
     estimate = F.try_divide("freq", F.lit(model.census.n_baskets))
     return model.itemsets.select("items", estimate.alias("support_estimate"))
 
@@ -91,7 +92,8 @@ def taxonomy_itemsets(rows: DataFrame, categories: DataFrame, support: Support)
         item_label, F.concat(F.lit(CATEGORY_LABEL), "category").alias("parent")
     ).dropna()
     small = fits_broadcast(parents)
-    labelled = lookup_join(rows.select("basket_id", item_label).dropna(), parents, ["label"], "left", small)
+    labelled = rows.select("basket_id", item_label).dropna()
+    labelled = lookup_join(labelled, parents, ["label"], "left", small)
     labels = F.concat(F.collect_set("label"), F.collect_set("parent")).alias("items")
     itemsets = mine(materialize(labelled.groupBy("basket_id").agg(labels)), support).itemsets
 
@@ -117,7 +119,7 @@ def emerging_itemsets(dated: DataFrame, support: Support, growth: float = 2) ->
         F.col("freq").alias("now"),
         F.col("n_baskets").alias("n_now"),
     )
-    compared = set_matcher(model.census.with_totals(shifted), by=["month"]).count(baskets)
+    compared = SetMatcher(model.census.with_totals(shifted), by=["month"]).count(baskets)
     factor = as_written(growth)
     grown = (
         wide("now") * wide("n_baskets") * factor.denominator

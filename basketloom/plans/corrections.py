@@ -61,11 +61,12 @@ class TransactionStore:
         """The lines that came (``weight`` 1) and went (-1) between two versions."""
         before, after = self.table.read(since), self.table.read(until)
         corrected = F.col("change_id").isNotNull()
-        came = after.where(corrected).join(before.where(corrected), ["txn_id", "change_id"], "left_anti")
+        key = ["txn_id", "change_id"]
+        came = after.where(corrected).join(before.where(corrected), key, "left_anti")
         came = materialize(came)
         went = before.join(came, "txn_id", "left_semi")
-        signed = came.withColumn("weight", F.lit(1)).unionByName(went.withColumn("weight", F.lit(-1)))
-        return signed.select("line", "weight").dropna()
+        signed = came.select("line", F.lit(1)).union(went.select("line", F.lit(-1)))
+        return signed.toDF("line", "weight").dropna()
 
 
 class StoredModel:
@@ -104,7 +105,8 @@ class StoredModel:
 
         old, new = (model.itemsets.toDF("items", name) for name, model in models.items())
         status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("kept")
-        report = sets = materialize(old.join(new, "items", "full").select("items", status.alias("status")))
+        sets = materialize(old.join(new, "items", "full").select("items", status.alias("status")))
+        report = sets
         for name, model in models.items():
             baskets = tokenize_baskets(self._store.read(versions[name]))
             counts = true_counts(baskets, sets.where(F.size("items") > 1), model.counted)

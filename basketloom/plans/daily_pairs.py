@@ -23,7 +23,7 @@ class DailyPairCounts:
         self._support = Support(floor=min_count)
 
     def load(self, scans: DataFrame, batch: int | None = None) -> None:
-        """Take in a batch of scans. Numbered batches that were finished before are not even read."""
+        """Take in a batch of scans. A numbered batch that was finished before is not read."""
         if self._ledger.table.has_batch(batch):
             return
         changes = self._ledger.changes(scans)

@@ -21,7 +21,7 @@ _STAMP_FILE = "_MADE_FROM.json"
 
 @dataclass(frozen=True)
 class FileJob:
-    """Reads the transaction and user files of one folder, and writes itemsets and answers to another.
+    """Reads the transactions and users of one folder, and writes itemsets and answers to another.
 
     Outputs appear whole or not at all. With ``single_file`` off they are written in parallel, as
     files that follow each other in name order.
@@ -40,7 +40,8 @@ class FileJob:
     def run(self) -> None:
         """Do the whole job. It refuses to start if an input is missing or an output exists."""
         transactions, users = self._input(files.TRANSACTIONS_FILE), self._input(files.USERS_FILE)
-        itemsets, answers = self._output(files.ITEMSETS_FILE), self._output(files.RECOMMENDATIONS_FILE)
+        itemsets = self._output(files.ITEMSETS_FILE)
+        answers = self._output(files.RECOMMENDATIONS_FILE)
         itemsets.require_absent()
         answers.require_absent()
 

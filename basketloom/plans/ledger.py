@@ -61,7 +61,8 @@ class BasketLedger:
             as_set(F.concat("items", F.coalesce("before.items", no_items()))).alias("items"),
             F.least("basket_day", "before.basket_day").alias("basket_day"),
         )
-        compared = arrived.join(known, "basket_id", "left").select("basket_id", "before", after.alias("after"))
+        compared = arrived.join(known, "basket_id", "left")
+        compared = compared.select("basket_id", "before", after.alias("after"))
         return BasketChanges(stored, materialize(compared.where("NOT before <=> after")))
 
     def commit(self, changes: BasketChanges, batch: int | None = None) -> None:

@@ -16,7 +16,7 @@ _STRETCH_BITS = 16
 
 
 class ScanIngest:
-    """Validates raw scans into a ``clean`` table, partitioned by scan date, and a ``quarantine``."""
+    """Sorts raw scans into a ``clean`` table, partitioned by scan date, and a ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -32,8 +32,10 @@ class ScanIngest:
         scans = materialize(_with_status(deliveries.groupBy(*deliveries.columns).count(), catalog))
         scan_day = F.col("scanned_at").cast("date").alias("scan_day")
         accepted = F.col("status") == ACCEPTED
-        self.clean.append_new(scans.where(accepted).select(*deliveries.columns, scan_day), "scan_id")
-        self.quarantine.append_new(scans.where(~accepted).select(*deliveries.columns, "status"), "scan_id")
+        good = scans.where(accepted).select(*deliveries.columns, scan_day)
+        bad = scans.where(~accepted).select(*deliveries.columns, "status")
+        self.clean.append_new(good, "scan_id")
+        self.quarantine.append_new(bad, "scan_id")
         return scans.groupBy(F.col("uploaded_at").cast("date").alias("upload_day"), "status").agg(
             F.count("*").alias("n_scans"), F.sum("count").alias("n_deliveries")
         )

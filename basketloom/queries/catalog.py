@@ -17,7 +17,17 @@ from basketloom.queries import (
     tills,
 )
 
-_MODULES = files, preparation, itemsets, rules, recommendations, tills, maintenance, streams, learned
+_MODULES = (
+    files,
+    preparation,
+    itemsets,
+    rules,
+    recommendations,
+    tills,
+    maintenance,
+    streams,
+    learned,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -31,10 +31,10 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     file_job.FileJob(spark, inputs, output).resume(stop_after_mining=True)
     file_job.FileJob(spark, inputs, output).resume()
     itemsets, answers = (
-        text.read_numbered_lines(spark, f"{output}/{name}").select(F.lit(name).alias("file_name"), "*")
+        text.read_numbered_lines(spark, f"{output}/{name}").withColumn("file_name", F.lit(name))
         for name in (files.ITEMSETS_FILE, files.RECOMMENDATIONS_FILE)
     )
-    return itemsets.unionByName(answers)
+    return itemsets.unionByName(answers).select("file_name", "line_no", "line")
 
 
 def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:

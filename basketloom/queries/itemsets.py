@@ -21,7 +21,7 @@ def frequent_itemsets(
 
 
 def decode_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frequent set as the line that the model files use, rarest item first, with its count."""
+    """Every frequent set as a line of the model files, rarest item first, with its count."""
     model = mine(transactions(spark, data_dir))
     return itemset_lines(model.itemsets, model.dictionary).select("line", "freq")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.learning import embeddings, segments, tastes
+from basketloom.learning.neighbours import nearest_neighbours
 from basketloom.learning.reranker import rerank
 from basketloom.operators.baskets import collect_baskets, purchases
 from basketloom.operators.support import Support, frequent_items
@@ -29,13 +30,14 @@ def learned_shopper_recommendations(
 ) -> DataFrame:
     """Ten new items per shopper, from the purchases paid before ``training_ends``."""
     paid = common.checkouts(spark, data_dir).where(F.col("paid_at").cast("date") < training_ends)
-    return tastes.shopper_recommendations(purchases(common.scans(spark, data_dir), paid), n_items=10)
+    bought = purchases(common.scans(spark, data_dir), paid)
+    return tastes.shopper_recommendations(bought, n_items=10)
 
 
 def learned_item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector and the nearest neighbour for items of 20 baskets, checked against the catalog."""
     baskets = collect_baskets(common.scans(spark, data_dir), ["basket_id"])
-    found = embeddings.nearest_neighbours(embeddings.item_vectors(baskets, min_baskets=20))
+    found = nearest_neighbours(embeddings.item_vectors(baskets, min_baskets=20))
     categories = common.catalog(spark, data_dir).select("item", "category")
     for end in ("item", "neighbour"):
         found = found.join(categories.toDF(end, f"{end}_category"), end, "left")

@@ -23,7 +23,7 @@ def merge_transaction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_itemsets_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the corrections do to the stored model: sets added, dropped and kept, with both counts."""
+    """The sets that the corrections add to, drop from and keep in the model, with both counts."""
     store = _new_store(spark, data_dir)
     model = StoredModel(store, new_folder(spark, "model"))
     model.refresh()

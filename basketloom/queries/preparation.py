@@ -58,7 +58,8 @@ def rank_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction as the ascending ranks of its frequent items."""
-    encoded = dictionary.encode_baskets(common.transactions(spark, data_dir), rank_items(spark, data_dir))
+    ranks = rank_items(spark, data_dir)
+    encoded = dictionary.encode_baskets(common.transactions(spark, data_dir), ranks)
     return encoded.select("txn_id", common.shown("items", "ranks"), F.size("items").alias("size"))
 
 
@@ -89,7 +90,9 @@ def _weighted_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     transactions, users = (
-        read_line_table(spark, data_dir, table).toDF("id", "line").withColumn("source", F.lit(source))
+        read_line_table(spark, data_dir, table)
+        .toDF("id", "line")
+        .withColumn("source", F.lit(source))
         for source, table in LINE_SOURCES.items()
     )
     return transactions.unionByName(users)

@@ -26,7 +26,8 @@ def recommend(spark: SparkSession, data_dir: str, marker: str = NO_ANSWER) -> Da
 
 def recommend_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five next items per user, best first."""
-    return Recommender(mined_rules(spark, data_dir)).top_items(users(spark, data_dir), ["user_id"], 5)
+    recommender = Recommender(mined_rules(spark, data_dir))
+    return recommender.top_items(users(spark, data_dir), ["user_id"], 5)
 
 
 def recommend_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def recommend_in_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     model = mine(transactions(spark, data_dir))
     in_stock = common.catalog(spark, data_dir).where("in_stock")
     rules = kept_rules(model.itemsets)
-    return answering.recommend_available(users(spark, data_dir), rules, model.frequent_items, in_stock)
+    baskets = users(spark, data_dir)
+    return answering.recommend_available(baskets, rules, model.frequent_items, in_stock)
 
 
 def recommend_held_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,8 @@ def recommend_held_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item that some kept rule points a user to, with the evidence for it."""
-    return Recommender(mined_rules(spark, data_dir)).match_rules(users(spark, data_dir), ["user_id"])
+    recommender = Recommender(mined_rules(spark, data_dir))
+    return recommender.match_rules(users(spark, data_dir), ["user_id"])
 
 
 def distinct_user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +88,8 @@ def complete_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bundle_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users lack just one item of each watched bundle. The users go to a table."""
-    audience = answering.bundle_audiences(users(spark, data_dir), common.watched_sets(spark, data_dir))
+    bundles = common.watched_sets(spark, data_dir)
+    audience = answering.bundle_audiences(users(spark, data_dir), bundles)
     table = publish_parquet(audience, new_folder(spark, "audiences"))
     return table.groupBy("watch_id", "missing_item").agg(F.count("*").alias("n_users"))
 
@@ -108,7 +112,9 @@ def pruning_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.pruning_effect(users(spark, data_dir), model.itemsets)
 
 
-def _reduced_users_and_best_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _reduced_users_and_best_rules(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame]:
     model = mine(transactions(spark, data_dir))
     reduced = keep_items(users(spark, data_dir), model.frequent_items)
     groups = answering.distinct_user_baskets(reduced)

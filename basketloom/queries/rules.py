@@ -28,7 +28,8 @@ def prune_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept rules as a written priority list in which the first match wins."""
-    table = publish_parquet(rules.order_rules(mined_rules(spark, data_dir)), new_folder(spark, "rules"))
+    ordered = rules.order_rules(mined_rules(spark, data_dir))
+    table = publish_parquet(ordered, new_folder(spark, "rules"))
     return table.select("rule_no", shown("antecedent"), "consequent", "confidence")
 
 

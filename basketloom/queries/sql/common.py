@@ -76,7 +76,8 @@ def itemsets(min_count: str = threshold(0.092)) -> str:
     itemsets AS MATERIALIZED (
         SELECT grp, [item] AS items, freq FROM dictionary
         UNION ALL
-        SELECT grp, items, sum(bit_count(bits))::BIGINT FROM grown WHERE len(items) > 1 GROUP BY ALL)
+        SELECT grp, items, sum(bit_count(bits))::BIGINT
+        FROM grown WHERE len(items) > 1 GROUP BY ALL)
     """
 
 
@@ -120,7 +121,8 @@ def holding(name: str, baskets: str, sets: str, items: str = "items") -> str:
     """Each row of ``sets`` with the ``id`` and the ``basket`` of every basket that holds it."""
     return f"""
     {name}_slots AS MATERIALIZED (
-        SELECT grp, id, items AS basket, slot // 64 AS word, 1::UBIGINT << (slot % 64)::UBIGINT AS bit
+        SELECT grp, id, items AS basket, slot // 64 AS word,
+            1::UBIGINT << (slot % 64)::UBIGINT AS bit
         FROM (SELECT *, row_number() OVER (PARTITION BY grp) AS slot FROM {baskets})),
     {name}_words AS MATERIALIZED (
         SELECT grp, {items}, word, bit_and(bits) AS holders
@@ -195,7 +197,7 @@ SAVED_RULES = f"{SAVED_MODEL}, {rules('old_')}"
 SCANS = "scans AS (SELECT DISTINCT * FROM basket_scans WHERE basket_id NOTNULL AND item NOTNULL)"
 TILL_BASKETS = f"""{SCANS},
     baskets AS MATERIALIZED (
-        SELECT 0 AS grp, basket_id AS id, list(DISTINCT item) AS items FROM scans GROUP BY basket_id)
+        SELECT 0 AS grp, basket_id AS id, list(DISTINCT item) AS items FROM scans GROUP BY id)
 """
 
 

@@ -21,7 +21,8 @@ _MERGED = """
         FROM transaction_changes
         WHERE txn_id NOTNULL AND changed_at NOTNULL
             AND (change_kind = 'delete' OR change_kind = 'upsert' AND line NOTNULL)
-        QUALIFY 1 = row_number() OVER (PARTITION BY txn_id ORDER BY changed_at DESC, change_id DESC)),
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY txn_id ORDER BY changed_at DESC, change_id DESC)),
     merged AS (
         SELECT txn_id, line, change_id FROM winners WHERE change_kind = 'upsert'
         UNION ALL SELECT txn_id, line, NULL FROM transaction_lines ANTI JOIN winners USING (txn_id))

@@ -13,7 +13,8 @@ from basketloom.queries.sql.common import (
 
 _ALL_LINES = f"""
     all_lines AS (
-        SELECT 'transactions' AS source, txn_id AS id, line, {TOKENS} AS items FROM transaction_lines
+        SELECT 'transactions' AS source, txn_id AS id, line, {TOKENS} AS items
+        FROM transaction_lines
         UNION ALL SELECT 'users', user_id, line, {TOKENS} FROM user_lines)"""
 _WEIGHTED = f"""{TRANSACTIONS}, {dictionary()},
     weighted AS (
@@ -60,7 +61,8 @@ INGEST_SCANS = """
 
 BASKET_SIZE_QUANTILES = statement(
     _ALL_LINES,
-    """SELECT source, per_mille, sizes[(per_mille * n_lines + 999) // 1000] AS size_estimate, n_lines
+    """SELECT source, per_mille, sizes[(per_mille * n_lines + 999) // 1000] AS size_estimate,
+        n_lines
     FROM (
         SELECT source, list_sort(list(list_unique(items)::INT)) AS sizes, count(*) AS n_lines,
             unnest([250, 500, 750, 900, 990, 999]) AS per_mille

@@ -114,7 +114,9 @@ BUNDLE_AUDIENCES = statement(
 
 EVALUATE_RECOMMENDATIONS = statement(
     ANSWERS,
-    "picks AS (SELECT user_id AS id, list(item) AS picked FROM user_picks WHERE item NOTNULL GROUP BY 1)",
+    """picks AS (
+        SELECT user_id AS id, list(item) AS picked
+        FROM user_picks WHERE item NOTNULL GROUP BY id)""",
     """baselines AS (
         SELECT id, count(*) FILTER (list_contains(items, item))::INT AS n_known,
             arg_min(item, rank) FILTER (NOT list_contains(items, item)) AS best_seller

@@ -69,7 +69,8 @@ EMERGING_ITEMSETS = statement(
     dated_baskets(MONTH),
     itemsets(TILL_THRESHOLD),
     """shifted AS (
-        SELECT (s.grp - INTERVAL 1 MONTH)::DATE AS grp, s.grp AS month_start, items, freq, n AS n_now
+        SELECT (s.grp - INTERVAL 1 MONTH)::DATE AS grp, s.grp AS month_start, items, freq,
+            n AS n_now
         FROM itemsets s JOIN totals USING (grp))""",
     holding("held", "baskets", "shifted"),
     "earlier AS (SELECT grp, items, count(*) AS n_held FROM held GROUP BY ALL)",

@@ -65,7 +65,8 @@ def stream_sliding_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_watched_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly support of each watched bundle among the till baskets."""
-    job = WatchedSupportJob(spark, new_folder(spark, "watched"), common.watched_sets(spark, data_dir))
+    watched = common.watched_sets(spark, data_dir)
+    job = WatchedSupportJob(spark, new_folder(spark, "watched"), watched)
     return backfill(job, data_dir, "basket_scans")
 
 

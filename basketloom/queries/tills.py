@@ -41,13 +41,15 @@ def recommend_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent sets that mix items and categories, for patterns too thin to show item by item."""
-    sets = variants.taxonomy_itemsets(scans(spark, data_dir), catalog(spark, data_dir), TILL_SUPPORT)
+    categories = catalog(spark, data_dir)
+    sets = variants.taxonomy_itemsets(scans(spark, data_dir), categories, TILL_SUPPORT)
     return sets.select(shown("items", "labels"), F.size("items").alias("size"), "freq")
 
 
 def high_revenue_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets, in five baskets or more, whose items bring in at least 1% of all takings."""
-    sales = scans(spark, data_dir).select("scan_id", "basket_id", "item", F.col("amount_cents").alias("amount"))
+    amount = F.col("amount_cents").alias("amount")
+    sales = scans(spark, data_dir).select("scan_id", "basket_id", "item", amount)
     sales = sales.dropna().where("amount > 0").distinct()
     sets = revenue.high_revenue_itemsets(sales, min_share=0.01, min_baskets=5)
     return sets.select(shown("items"), "n_baskets", F.col("revenue").alias("revenue_cents"))

@@ -1,32 +1,44 @@
-"""Joins against lookup tables: broadcast after measuring, salted when too large."""
+"""Joins that stand up to hot keys: broadcast after measuring, salted or blocked when too large."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.runtime.workspace import materialize
+
 BROADCAST_LIMIT_SETTING = "spark.basketloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 SALTS = 16
 
-# Offsets, null bits and padding make a stored row about this much larger than its text.
+# Offsets, null bits and padding make a stored row about this much larger than its values.
 _STORAGE_OVERHEAD = 3
 
 
+def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether rows whose values take this many bytes may be broadcast."""
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return n_bytes * _STORAGE_OVERHEAD < limit
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against the broadcast limit. This runs it, so pass one that is cheap."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     text_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
-    return (frame.agg(text_bytes).first()[0] or 0) * _STORAGE_OVERHEAD < limit
+    return within_broadcast_limit(frame.sparkSession, frame.agg(text_bytes).first()[0] or 0)
+
+
+def broadcast_if(small: bool, frame: DataFrame) -> DataFrame:
+    """One side of a join without hot keys: broadcast if it was measured as small, else shuffled."""
+    return frame.hint("broadcast" if small else "merge")
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """A shuffle join that spreads each key of ``rows`` over ``SALTS`` tasks.
+    """A shuffle join that spreads each key of ``rows`` over ``SALTS`` partitions.
 
-    The salt is the row's input partition, so even copies of one row are spread. ``how`` is inner
-    or any left join.
+    The salt is the row's input partition, so even copies of one row are spread. Adaptive execution
+    splits further what is still too large. ``how`` is inner or any left join.
     """
     left = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
@@ -51,6 +63,34 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def cogroup_in_blocks(
+    left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int
+) -> PandasCogroupedOps:
+    """Cogroup on a key, in groups of about ``left_rows`` by ``right_rows`` however hot the key.
+
+    A key's rows are cut into blocks on both sides, and each left block meets each right block once.
+    Left rows whose key has no right rows meet an empty block. Rows must be distinct to be spread.
+    """
+
+    def n_blocks(side: DataFrame, rows: int, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+
+    grid = n_blocks(left, left_rows, "_left")
+    grid = materialize(grid.join(n_blocks(right, right_rows, "_right"), key, "left").fillna(1))
+    small = fits_broadcast(grid)
+
+    def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        placed = (
+            lookup_join(side, grid, [key], small=small)
+            .withColumn(own, F.pmod(F.hash(*side.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+        # Fresh names tell the two sides apart when both come from the same frame.
+        return placed.toDF(*placed.columns).groupBy(*grid.columns)
+
+    return blocks(left, "_left", "_right").cogroup(blocks(right, "_right", "_left"))
+
+
 def task_count(frame: DataFrame) -> int:
     """How many tasks to give work whose cost is far above the size of its input."""
     return frame.sparkSession.sparkContext.defaultParallelism

@@ -6,11 +6,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import lookup_join
+from basketloom.runtime.joins import lookup_join, within_broadcast_limit
 from basketloom.runtime.workspace import materialize
 
-_BROADCAST_RUNS = 100_000
-
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in ``order``, counted from 0."""
@@ -29,8 +27,9 @@ def number_runs(frame: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
     shift = pc.subtract(pc.cumulative_sum(runs["rows"]), pc.add(runs["last"], 1))
     shifts = frame.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shift))
+    small = within_broadcast_limit(frame.sparkSession, runs.nbytes)
     return (
-        lookup_join(marked, shifts, run, small=runs.num_rows <= _BROADCAST_RUNS)
+        lookup_join(marked, shifts, run, small=small)
         .withColumn(name, F.col("_position") + F.col("_shift"))
         .drop(*run, "_position", "_shift")
     )

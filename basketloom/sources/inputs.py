@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.runtime.joins import task_count
@@ -29,10 +30,9 @@ SCHEMAS = {
     "lineitem": "l_orderkey long, l_partkey long",
 }
 
-# Parquet can only be split between row groups, which writers make up to this large.
-_ROW_GROUP_BYTES = 128 * 1024 * 1024
-# Compressed lines worth a task of their own.
-_TASK_BYTES = 64 * 1024
+# Compressed lines that are worth a task of their own, and that need no help to get one.
+_MIN_TASK_BYTES = 64 * 1024
+_AMPLE_TASK_BYTES = 128 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,7 +65,9 @@ def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     table = read_table(spark, data_dir, name)
     size, cores = Location(spark, table_path(data_dir, name)).size(), task_count(table)
-    tasks = min(cores, size // _TASK_BYTES)
-    if tasks > 1 and size < cores * _ROW_GROUP_BYTES // 4:
-        return table.repartition(tasks, table.columns[0])
-    return table
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    if tasks < 2 or size >= cores * _AMPLE_TASK_BYTES:
+        return table
+    # Parquet splits only between row groups, so some of the planned splits may be empty.
+    busy_splits = len(table.select(F.spark_partition_id()).distinct().collect())
+    return table if 2 * busy_splits > tasks else table.repartition(tasks, table.columns[0])

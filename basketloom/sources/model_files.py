@@ -30,7 +30,7 @@ RANK_LINE = r"\A([^ ]*) ([0-9]{1,9})\z"
 
 @dataclass(frozen=True)
 class Parsed:
-    """What was usable in some files, and ``file_name``, ``line_no``, ``line``, ``reason`` for the rest."""
+    """What was usable, and ``file_name``, ``line_no``, ``line`` and ``reason`` for the rest."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -117,10 +117,12 @@ def parse_item_dictionary(rank_lines: DataFrame, item_lines: DataFrame) -> Parse
     listed = item_lines.withColumn("item", F.col("line"))
     ranks = ranked.groupBy("item").agg(F.max_by("rank", "line_no").alias("rank"))
     items = listed.select("item").distinct()
+    unlisted = ranked.join(items, "item", "left_anti")
+    unranked = listed.join(ranks, "item", "left_anti")
     rejected = (
         _rejected(rank_lines.where(~valid), ITEM_RANKS_FILE, "malformed")
-        .unionByName(_rejected(ranked.join(items, "item", "left_anti"), ITEM_RANKS_FILE, "not_listed"))
-        .unionByName(_rejected(listed.join(ranks, "item", "left_anti"), ITEM_LIST_FILE, "not_ranked"))
+        .unionByName(_rejected(unlisted, ITEM_RANKS_FILE, "not_listed"))
+        .unionByName(_rejected(unranked, ITEM_LIST_FILE, "not_ranked"))
     )
     return Parsed(materialize(ranks.join(items, "item")), rejected)
 

@@ -64,7 +64,7 @@ class Table:
         """Like ``read``, but a table that was never written has no rows and the given schema."""
         if self._state(version)["version"] > 0:
             return self.read(version)
-        return _no_rows(self.spark, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+        return _no_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -118,7 +118,9 @@ class Table:
         balanced.write.partitionBy(self._partition_by).parquet(target.path)
         return [f"{name}/{partition}" for partition in target.names()]
 
-    def _commit(self, state: dict, folders: list[str], schema: StructType, batch: int | None) -> None:
+    def _commit(
+        self, state: dict, folders: list[str], schema: StructType, batch: int | None
+    ) -> None:
         version = state["version"] + 1
         (self._versions / f"{version:010d}.json").publish_json(
             {
@@ -199,6 +201,6 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)

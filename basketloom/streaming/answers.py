@@ -56,7 +56,7 @@ class RefreshingRecommendJob(StreamJob):
 
 
 class BasketSuggestionsJob(StreamJob):
-    """Assembles baskets from scans, and keeps ``n_items`` and ``recommendation`` current for each."""
+    """Assembles baskets from scans, and keeps their ``n_items`` and ``recommendation`` current."""
 
     output_mode = "update"
     output_key = ("basket_id",)

@@ -1,4 +1,4 @@
-"""Feeding streaming jobs from folders of arriving files, and backfilling them from stored tables."""
+"""Feeding streaming jobs from folders of arriving files, and backfilling them from tables."""
 
 from itertools import zip_longest
 
@@ -20,7 +20,7 @@ ARRIVAL_ORDER = {
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, with the declared schema of ``table``."""
+    """A stream of the Parquet files that land in a folder, with the schema of ``table``."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -56,7 +56,8 @@ class ShopperItemsJob(StreamJob):
         scanned = scans.select("basket_id", "item", "scanned_at").dropna()
         scanned = scanned.withColumn("salt", F.pmod(F.hash("item", "scanned_at"), self._salts))
         paid = checkouts.dropna().withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
-        in_time = F.col("paid_at").between(F.col("scanned_at"), F.col("scanned_at") + self._patience)
+        deadline = F.col("scanned_at") + self._patience
+        in_time = F.col("paid_at").between(F.col("scanned_at"), deadline)
         matches = scanned.join(paid, ["basket_id", "salt"]).where(in_time)
         return matches.dropDuplicates(["basket_id", "item"]).select(
             *self.output_key,

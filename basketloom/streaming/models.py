@@ -62,7 +62,8 @@ class HeavyItemsJob(StreamJob):
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         summary = self.output.read() if self.output.exists() else None
-        self.output.replace(merge_heavy_items(summary, tokenize_baskets(rows), self._capacity), batch)
+        merged = merge_heavy_items(summary, tokenize_baskets(rows), self._capacity)
+        self.output.replace(merged, batch)
 
     def result(self) -> DataFrame:
         return heavy_items(self.output.read(), self._min_share, self._capacity)

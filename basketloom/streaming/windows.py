@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import week_start
-from basketloom.operators.containment import set_matcher
+from basketloom.operators.containment import SetMatcher
 from basketloom.operators.incremental import model_from_rows, model_rows, update_pair_model
 from basketloom.operators.mining import ItemsetModel
 from basketloom.operators.support import Support
@@ -81,12 +81,14 @@ class WatchedSupportJob(StreamJob):
         changes = self._ledger.changes(rows)
         weeks = changes.dates(week_start("basket_day"))
         delta = changes.delta.withColumn("week_start", week_start("basket_day"))
-        watched = self._watched.withColumn("week_start", F.explode(F.lit(weeks).cast("array<date>")))
-        held = set_matcher(watched, by=["week_start"]).count(delta, freq=F.col("weight"))
+        each_week = F.explode(F.lit(weeks).cast("array<date>"))
+        watched = self._watched.withColumn("week_start", each_week)
+        held = SetMatcher(watched, by=["week_start"]).count(delta, freq=F.col("weight"))
         sizes = delta.groupBy("week_start").agg(F.sum("weight").alias("n_baskets"))
         differences = held.join(sizes, "week_start").drop("items")
 
-        before = self.output.read_or_empty(differences.schema).where(F.col("week_start").isin(weeks))
+        stored = self.output.read_or_empty(differences.schema)
+        before = stored.where(F.col("week_start").isin(weeks))
         totals = (
             before.drop("support")
             .unionByName(differences)

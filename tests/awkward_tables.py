@@ -36,7 +36,9 @@ def awkward_tables(seed=0):
     tables = {
         "transaction_lines": [(3 * n - 100, _line(rng, 3)) for n in range(260)],
         "user_lines": [(7 * n - 30, _line(rng, 2, share=0.4)) for n in range(90)],
-        "user_picks": [(7 * rng.randrange(95) - 30, _maybe(rng, rng.choice(COMMON))) for _ in range(300)],
+        "user_picks": [
+            (7 * rng.randrange(95) - 30, _maybe(rng, rng.choice(COMMON))) for _ in range(300)
+        ],
         "transaction_changes": _changes(rng),
         "basket_scans": scans,
         "basket_checkouts": checkouts,
@@ -44,8 +46,12 @@ def awkward_tables(seed=0):
             (item, "name", _maybe(rng, f"aisle {n // 3}"), rng.choice([True, True, False, None]))
             for n, item in enumerate(COMMON[1:] + RARE[:5])
         ],
-        "watched_itemsets": list(enumerate(["7 007", "007  7 7", "unknown", *(_line(rng, 1) for _ in range(20))])),
-        "lineitem": [(rng.randrange(-50, 150), _maybe(rng, rng.randrange(-20, 20))) for _ in range(500)],
+        "watched_itemsets": list(
+            enumerate(["7 007", "007  7 7", "unknown", *(_line(rng, 1) for _ in range(20))])
+        ),
+        "lineitem": [
+            (rng.randrange(-50, 150), _maybe(rng, rng.randrange(-20, 20))) for _ in range(500)
+        ],
         **_saved_model(rng),
     }
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
@@ -70,26 +76,32 @@ def _line(rng, n_families, share=0.75):
     if rng.random() < 0.12:
         return rng.choice(["", "  ", "\t\x1a"])
     line = rng.choice([" ", " ", "  ", "\t", "\x0b\x0c"]).join(_items(rng, n_families, share))
-    return rng.choice(["", "", " ", "\x00", "5\x01 "]) + line + rng.choice(["", "", "\x1a", " \x85"])
+    start = rng.choice(["", "", " ", "\x00", "5\x01 "])
+    return start + line + rng.choice(["", "", "\x1a", " \x85"])
 
 
 def _changes(rng):
     changes = []
     for change_id in range(120):
         kind = rng.choice(["upsert"] * 5 + ["delete"] * 3 + ["DELETE", "upsert ", None])
-        line = None if kind == "delete" else _maybe(rng, _line(rng, 2) + rng.choice(["", " new 9 0"]))
+        line = None
+        if kind != "delete":
+            line = _maybe(rng, _line(rng, 2) + rng.choice(["", " new 9 0"]))
         changed_at = _maybe(rng, datetime(2025, 3, 1) + timedelta(days=rng.randrange(4)))
-        changes.append((change_id, _maybe(rng, 3 * rng.randrange(200, 300) - 100), kind, line, changed_at))
+        txn_id = _maybe(rng, 3 * rng.randrange(200, 300) - 100)
+        changes.append((change_id, txn_id, kind, line, changed_at))
     return changes + rng.sample(changes, 15)
 
 
 def _till_rows(rng):
     # March has no baskets, and the last evening of a month runs over into the next.
-    starts = [datetime(2024, 12, 31, 23, 50), datetime(2025, 1, 31, 23, 50), datetime(2025, 2, 9, 23, 55)]
+    starts = [datetime(2024, 12, 31, 23, 50), datetime(2025, 1, 31, 23, 50)]
+    starts += [datetime(2025, 2, 9, 23, 55)]
     starts += [datetime(2025, 4, 2, 9), datetime(2025, 5, 20, 9), datetime(2025, 6, 2, 9)]
     scans, checkouts = [], []
     for basket_id in range(-5, 330):
-        start, store = rng.choice(starts) + timedelta(minutes=rng.randrange(9)), rng.choice([1, 1, 2, 3])
+        start = rng.choice(starts) + timedelta(minutes=rng.randrange(9))
+        store = rng.choice([1, 1, 2, 3])
         items = _items(rng, 2)
         if basket_id in (40, 41):
             items += [f"bulk{number}" for number in range(basket_id * 7)]
@@ -117,7 +129,8 @@ def _till_rows(rng):
 def _saved_model(rng):
     model = bf.itemsets([bf.tokens(_line(rng, 3)) for _ in range(200)])
     sets = [
-        f"{' '.join(rng.sample(items, len(items)))}[{model[frozenset(items)] * rng.choice([1] * 9 + [3])}]"
+        " ".join(rng.sample(items, len(items)))
+        + f"[{model[frozenset(items)] * rng.choice([1] * 9 + [3])}]"
         for items in sorted(map(sorted, model))
         if rng.random() < 0.93
     ]

@@ -1,4 +1,4 @@
-"""The definitions that the library must agree with, in plain Python and with no regard for scale."""
+"""The definitions that the library must agree with, in plain Python and regardless of scale."""
 
 import math
 import re

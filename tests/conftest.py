@@ -13,7 +13,6 @@ def spark():
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "4000",
         # Far from UTC and with daylight saving, to catch results that depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -44,7 +43,7 @@ def no_broadcasts(configure):
 
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request):
-    """Run a test with lookup tables that are small enough to broadcast, and with ones that are not."""
+    """Run a test with lookup tables that fit a broadcast, and with ones that do not."""
     if request.param == "shuffle":
         request.getfixturevalue("no_broadcasts")
 

@@ -1,4 +1,4 @@
-"""What each query with one right answer must return for a data folder, worked out by brute force."""
+"""What each query with one right answer must return for a data folder, by brute force."""
 
 import math
 from collections import Counter, defaultdict, namedtuple
@@ -478,7 +478,8 @@ class Expected(Inputs):
             if picked := self.picks.get(user):
                 known = self.known(self.users[user])
                 baseline = next((other for other in self.ranks if other not in known), None)
-                outcomes[len(known)].append((1, item is not None, item in picked, baseline in picked))
+                outcome = 1, item is not None, item in picked, baseline in picked
+                outcomes[len(known)].append(outcome)
         return [(n_known, *map(sum, zip(*rows))) for n_known, rows in outcomes.items()]
 
     def cross_validate_recommender(self):
@@ -561,7 +562,9 @@ class Expected(Inputs):
         steps = [(a, b) for visits in self.visits.values() for (_, a), (_, b) in pairwise(visits)]
         starts = bf.occurrences(earlier for earlier, _ in steps)
         counts = Counter((a, b) for earlier, later in steps for a in earlier for b in later)
-        return [(a, b, n, n / starts[a]) for (a, b), n in counts.items() if 5 * n >= max(25, starts[a])]
+        for (a, b), n in counts.items():
+            if n >= 5 and 5 * n >= starts[a]:
+                yield a, b, n, n / starts[a]
 
     def bought_together(self):
         held = bf.basket_counts(self.till.values())
@@ -594,7 +597,8 @@ class Expected(Inputs):
 
     def merge_transaction_changes(self):
         rows = {row.txn_id: (row.line, None) for row in self.table("transaction_lines")}
-        timed = [c for c in self.table("transaction_changes") if None not in (c.txn_id, c.changed_at)]
+        changes = self.table("transaction_changes")
+        timed = [change for change in changes if None not in (change.txn_id, change.changed_at)]
         for change in sorted(timed, key=lambda change: (change.changed_at, change.change_id)):
             if change.change_kind == "delete":
                 rows.pop(change.txn_id, None)
@@ -643,14 +647,16 @@ class Expected(Inputs):
         return [(user, *answer) for user, answer in self.user_answers(self.saved_kept).items()]
 
     def stream_daily_item_counts(self):
-        groups = bf.grouped(self.scans("item", "scanned_at"), lambda s: (s.scanned_at.date(), s.item))
+        timed = self.scans("item", "scanned_at")
+        groups = bf.grouped(timed, lambda scan: (scan.scanned_at.date(), scan.item))
         for key, scans in groups.items():
             late = sum(scan.uploaded_at - scan.scanned_at > timedelta(hours=1) for scan in scans)
             yield *key, len(scans), late
 
     def stream_basket_suggestions(self):
         answers = bf.answers(list(self.till.values()), self.saved_kept)
-        return [(b, len(set(items)), item) for (b, items), (item, _) in zip(self.till.items(), answers)]
+        for (basket_id, items), (item, _) in zip(self.till.items(), answers):
+            yield basket_id, len(set(items)), item
 
     def stream_sliding_pairs(self):
         windows = self.by_period(lambda day: [monday(day) - timedelta(weeks=n) for n in range(4)])
@@ -671,7 +677,7 @@ class Expected(Inputs):
         matched = defaultdict(set)
         for scan in self.scans("item", "scanned_at"):
             checkout = paid.get(scan.basket_id)
-            if checkout and timedelta() <= checkout.paid_at - scan.scanned_at <= timedelta(minutes=30):
+            if checkout and 0 <= (checkout.paid_at - scan.scanned_at).total_seconds() <= 30 * 60:
                 matched[checkout.shopper_id, scan.item].add(checkout)
         return [(*key, len(cs), max(c.paid_at for c in cs).date()) for key, cs in matched.items()]
 

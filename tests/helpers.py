@@ -92,7 +92,8 @@ def random_lines(seed, n_lines, n_items=9, longest=7):
     """Lines of small numbers, with repeats, in which low numbers are commoner."""
     rng = random.Random(seed)
     weights = range(2 * n_items, n_items, -1)
-    picks = (rng.choices(range(n_items), weights, k=rng.randint(0, longest)) for _ in range(n_lines))
+    sizes = (rng.randint(0, longest) for _ in range(n_lines))
+    picks = (rng.choices(range(n_items), weights, k=size) for size in sizes)
     return [" ".join(map(str, items)) for items in picks]
 
 

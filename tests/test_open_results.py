@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from basketloom.learning import embeddings
+from basketloom.learning.neighbours import nearest_neighbours
 from basketloom.operators import variants
 from basketloom.queries import common, itemsets, learned, streams, tills
 from tests import brute_force as bf
@@ -99,14 +99,15 @@ def test_the_reranker_predicts_the_picks_of_held_out_users(spark, medium):
 
 def test_held_out_picks_do_not_reach_the_reranker(spark, awkward, tmp_path):
     tables = awkward_tables()
-    tables["user_picks"] = [(user, item if user % 5 else "7") for user, item in tables["user_picks"]]
+    picks = tables["user_picks"]
+    tables["user_picks"] = [(user, item if user % 5 else "7") for user, item in picks]
     altered = learned.learned_rule_reranker(spark, write_tables(tmp_path, tables))
     assert_rows(altered, rows_of(learned.learned_rule_reranker(spark, awkward.folder)))
 
 
 def bought(data, in_training):
     histories = {
-        shopper: set().union(*(items for paid_at, items in visits if (paid_at < JUNE) == in_training))
+        shopper: set().union(*(items for time, items in visits if (time < JUNE) == in_training))
         for shopper, visits in data.visits.items()
     }
     return {shopper: items for shopper, items in histories.items() if items}
@@ -126,7 +127,8 @@ def checked_lists(rows, owned):
 
 def test_learned_tastes_keep_up_with_best_sellers(spark, large):
     owned, later = bought(large, in_training=True), bought(large, in_training=False)
-    lists = checked_lists(rows_of(learned.learned_shopper_recommendations(spark, large.folder)), owned)
+    rows = rows_of(learned.learned_shopper_recommendations(spark, large.folder))
+    lists = checked_lists(rows, owned)
 
     buyers = bf.occurrences(owned.values())
     popular = sorted(buyers, key=lambda item: (-buyers[item], item))
@@ -150,7 +152,8 @@ def test_later_purchases_do_not_reach_the_tastes(spark, awkward, tmp_path):
     tables = awkward_tables()
     tables["basket_checkouts"] = [c for c in tables["basket_checkouts"] if c[2] and c[2] < JUNE]
     tables["basket_scans"].reverse()
-    assert_rows(learned.learned_shopper_recommendations(spark, write_tables(tmp_path, tables)), rows)
+    altered = learned.learned_shopper_recommendations(spark, write_tables(tmp_path, tables))
+    assert_rows(altered, rows)
 
 
 def assert_nearest(items, vectors, neighbours):
@@ -175,25 +178,27 @@ def test_neighbours_tend_to_share_a_category(spark, large):
     assert same.count(True) >= same.count(False)
 
 
-def test_neighbours_are_found_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "BLOCK_ITEMS", 3)
-    angles = np.random.default_rng(0).uniform(0, 6, 20)
-    rows = [(str(n), [np.cos(angle), np.sin(angle)]) for n, angle in enumerate(angles)]
+def test_neighbours_are_found_across_cells_and_among_copies(spark, monkeypatch):
+    monkeypatch.setattr("basketloom.learning.neighbours.BLOCK_ITEMS", 8)
+    points = np.random.default_rng(0).normal(size=(150, 4))
+    points[:50] = points[0]
+    rows = [(str(n), list(point / np.linalg.norm(point))) for n, point in enumerate(points)]
     schema = "item string, vector array<double>"
 
-    assert_nearest(*zip(*rows_of(embeddings.nearest_neighbours(frame(spark, rows, schema)))))
-    assert_rows(embeddings.nearest_neighbours(frame(spark, rows[:1], schema)), [(*rows[0], None)])
+    assert_nearest(*zip(*rows_of(nearest_neighbours(frame(spark, rows, schema)))))
+    assert_rows(nearest_neighbours(frame(spark, rows[:1], schema)), [(*rows[0], None)])
 
 
 def test_segments_gather_similar_baskets(spark, medium):
-    txn_ids, segments, n_known = zip(*sorted(rows_of(learned.learned_basket_segments(spark, medium.folder))))
+    rows = rows_of(learned.learned_basket_segments(spark, medium.folder))
+    txn_ids, segments, n_known = zip(*sorted(rows))
     known = [medium.known(basket) for basket in medium.baskets]
     assert list(txn_ids) == list(medium.transactions)
     assert list(n_known) == list(map(len, known))
     assert set(segments) <= set(range(8))
     assert len(set(zip(known, segments))) == len(set(known))
 
-    points = pd.DataFrame([[item in items for item in medium.ranks] for items in known], dtype=float)
+    points = pd.DataFrame([[float(item in items) for item in medium.ranks] for items in known])
     within = (points - points.groupby(np.array(segments)).transform("mean")) ** 2
     ratio = within.to_numpy().sum() / ((points - points.mean()) ** 2).to_numpy().sum()
     assert ratio <= 0.85

@@ -46,7 +46,8 @@ def test_sample_tables(spark, small, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["recommend_in_stock", "recommend_per_store", "basket_outlier_scores", "item_communities"]
+    "name",
+    ["recommend_in_stock", "recommend_per_store", "basket_outlier_scores", "item_communities"],
 )
 def test_nothing_fits_a_broadcast(spark, awkward, no_broadcasts, name):
     check(spark, awkward, name)

@@ -33,7 +33,10 @@ def run_with_a_crash(job, folder, *tables):
         commit(*arguments)
         raise Stop
 
-    with patch.object(job.output, "_commit", commit_and_stop), pytest.raises(StreamingQueryException):
+    with (
+        patch.object(job.output, "_commit", commit_and_stop),
+        pytest.raises(StreamingQueryException),
+    ):
         deliver(job, **halves[1])
     deliver(job, **dict.fromkeys(tables))
     assert job.output.version == 2
