@@ -8,7 +8,7 @@ The module is shipped by value with the tasks, so executors need only NumPy and
 
 import sys
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -54,12 +54,16 @@ def index_sets(sets: pa.Table) -> SetIndex:
     return SetIndex(vocabulary, groups, by_set, np.bincount(owner))
 
 
-def blocks(index: SetIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of baskets, with columns ``items`` and ``_group``, cut to a size that fits memory."""
-    n_conditions = 2 * len(index.vocabulary) + len(index.groups) + 1
-    size = min(BLOCK_BASKETS, max(64, BLOCK_BITS // n_conditions))
+def blocks(index: SetIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of baskets, with columns ``items`` and ``_group``, halved until they fit memory."""
     for batch in batches:
-        yield from (batch.slice(offset, size) for offset in range(0, batch.num_rows, size))
+        n_items = min(len(index.vocabulary), len(batch["items"].flatten()))
+        n_bits = batch.num_rows * (2 * n_items + len(index.groups))
+        if batch.num_rows > BLOCK_BASKETS or (batch.num_rows > 64 and n_bits > BLOCK_BITS):
+            half = batch.num_rows // 2
+            yield from blocks(index, [batch.slice(0, half), batch.slice(half)])
+        elif batch.num_rows:
+            yield batch
 
 
 def weight_totals(index: SetIndex, block: pa.RecordBatch, weights: Sequence[str]) -> np.ndarray:
@@ -96,8 +100,9 @@ def common_sets(baskets: pa.Array, min_count: int, budget: int) -> list[list[str
     occurrences = np.bincount(items.indices.to_numpy())
     rarest_first = np.argsort(occurrences)[np.count_nonzero(occurrences < min_count) :]
     vocabulary = items.dictionary.take(rarest_first)
-    bits, numbers = _item_bits(baskets, vocabulary), np.arange(len(vocabulary))
-    names, found = vocabulary.to_pylist(), []
+    holders, held = _known_items(baskets, vocabulary)
+    bits = _bit_rows(held, holders, len(vocabulary), len(baskets))
+    names, numbers, found = vocabulary.to_pylist(), np.arange(len(vocabulary)), []
     pending = deque(([item], numbers[item + 1 :]) for item in numbers.tolist())
     while pending and len(found) < budget:
         prefix, extensions = pending.popleft()
@@ -120,23 +125,34 @@ def translate(baskets: pa.Array, vocabulary: pa.Array, values: pa.DictionaryArra
 
 def _hits(index: SetIndex, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield ascending set numbers, a step at a time, with a row of matching baskets for each."""
-    holds = _item_bits(block["items"], index.vocabulary)
-    group = _positions(block["_group"], index.groups)
-    grouped = np.flatnonzero(group >= 0)
-    belongs = _bit_rows(group[grouped], grouped, len(index.groups), block.num_rows)
-    bits = np.concatenate([holds, ~holds, belongs])
-
-    starts = np.cumsum(index.sizes) - index.sizes
-    possible = np.flatnonzero(np.logical_and.reduceat(bits.any(axis=1)[index.conditions], starts))
+    bits, row_of = _condition_bits(index, block)
+    rows, starts = row_of[index.conditions], np.cumsum(index.sizes) - index.sizes
+    possible = np.flatnonzero(np.logical_and.reduceat(bits.any(axis=1)[rows], starts))
     for offset in range(0, len(possible), SETS_PER_STEP):
         sets = possible[offset : offset + SETS_PER_STEP]
         first, last = starts[sets], index.sizes[sets] - 1
-        hits = bits[index.conditions[first]]
+        hits = bits[rows[first]]
         for position in range(1, last.max() + 1):
-            hits &= bits[index.conditions[first + np.minimum(position, last)]]
+            hits &= bits[rows[first + np.minimum(position, last)]]
         yield sets, hits
 
 
+def _condition_bits(index: SetIndex, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of the baskets that meet a condition, and each condition's row.
+
+    All the items that no basket of the block holds share one empty row.
+    """
+    holder, item = _known_items(block["items"], index.vocabulary)
+    present = np.bincount(item, minlength=len(index.vocabulary)) > 0
+    item_row = np.cumsum(present) * present
+    holds = _bit_rows(item_row[item], holder, present.sum() + 1, block.num_rows)
+    group = _positions(block["_group"], index.groups)
+    grouped = np.flatnonzero(group >= 0)
+    belongs = _bit_rows(group[grouped], grouped, len(index.groups), block.num_rows)
+    row_of = [item_row, item_row + len(holds), np.arange(len(belongs)) + 2 * len(holds)]
+    return np.concatenate([holds, ~holds, belongs]), np.concatenate(row_of)
+
+
 def _positions(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(values, vocabulary).fill_null(-1).to_numpy()
 
@@ -147,11 +163,6 @@ def _known_items(baskets: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, n
     return pc.list_parent_indices(baskets).to_numpy()[item >= 0], item[item >= 0]
 
 
-def _item_bits(baskets: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    holder, item = _known_items(baskets, vocabulary)
-    return _bit_rows(item, holder, len(vocabulary), len(baskets))
-
-
 def _bit_rows(rows: np.ndarray, columns: np.ndarray, n_rows: int, n_columns: int) -> np.ndarray:
     """A bit matrix with the given cells set, 64 columns to a word."""
     bits = np.zeros((n_rows, -(-n_columns // 64)), np.uint64)

@@ -144,9 +144,11 @@ def search(
         fresh = materialize(count(candidates))
         counted = fresh if counted is None else counted.unionByName(fresh)
         surprises = qualifying(fresh).select(*key).join(expected, key, "left_anti")
-        if surprises.isEmpty():
+        sizes = [size for (size,) in surprises.select(F.size("items")).distinct().collect()]
+        if not sizes:
             return counted
-        expected = expected.unionByName(surprises)
+        # Whatever is still uncounted has a surprise among its subsets, so other sizes can rest.
+        expected = qualifying(counted).select(*key).where(F.size("items").isin(sizes))
 
 
 def forecast(

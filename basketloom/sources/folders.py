@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Callable
+from copy import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -13,14 +15,17 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path(str(path))
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
+
+    @property
+    def path(self) -> str:
+        """The path as Spark's readers and writers take it."""
+        return self._path.toString()
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -45,7 +50,7 @@ class Location:
         """The content of a small JSON file."""
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)))
+            return json.loads(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream))
         finally:
             stream.close()
 
@@ -85,9 +90,14 @@ class Location:
         if not self.exists():
             raise FileNotFoundError(f"input not found: {self.path}")
 
+    def _at(self, hadoop_path: JavaObject) -> "Location":
+        other = copy(self)
+        other._path = hadoop_path
+        return other
+
     def _hidden_sibling(self, label: str) -> "Location":
-        parent = self._fs.makeQualified(self._path).getParent().toString()
-        return Location(self._spark, f"{parent}/_{self._path.getName()}.{label}-{uuid4().hex}")
+        parent = self._at(self._fs.makeQualified(self._path).getParent())
+        return parent / f"_{self._path.getName()}.{label}-{uuid4().hex}"
 
     def _rename(self, target: "Location") -> None:
         target.require_absent()

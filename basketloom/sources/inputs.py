@@ -30,8 +30,10 @@ SCHEMAS = {
     "lineitem": "l_orderkey long, l_partkey long",
 }
 
-# Compressed lines that are worth a task of their own, and that need no help to get one.
+# Bytes of compressed lines per task: the least that is worth a task, the most that is cheaper to
+# spread than to inspect, and so much that there are splits enough for every core.
 _MIN_TASK_BYTES = 64 * 1024
+_CHEAP_TASK_BYTES = 1024 * 1024
 _AMPLE_TASK_BYTES = 128 * 1024 * 1024
 
 
@@ -68,6 +70,11 @@ def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tasks = min(cores, size // _MIN_TASK_BYTES)
     if tasks < 2 or size >= cores * _AMPLE_TASK_BYTES:
         return table
-    # Parquet splits only between row groups, so some of the planned splits may be empty.
-    busy_splits = len(table.select(F.spark_partition_id()).distinct().collect())
-    return table if 2 * busy_splits > tasks else table.repartition(tasks, table.columns[0])
+    if size >= cores * _CHEAP_TASK_BYTES and 2 * _busy_splits(table) > cores:
+        return table
+    return table.repartition(tasks, table.columns[0])
+
+
+def _busy_splits(table: DataFrame) -> int:
+    """Parquet splits only between row groups, so some of the planned splits may be empty."""
+    return table.select(F.spark_partition_id()).distinct().count()

@@ -14,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from basketloom.runtime.workspace import materialize
@@ -35,12 +36,17 @@ class Table:
         self._root = Location(spark, path)
         self._versions = self._root / "versions"
         self._partition_by = partition_by
+        listed = (int(name.removesuffix(".json")) for name in self._versions.names())
+        self._seen_version = max(listed, default=0)
 
     @property
     def version(self) -> int:
         """How many changes have taken effect; 0 for a table that was never written."""
-        names = self._versions.names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        version = self._seen_version
+        while self._version_file(version + 1).exists():
+            version += 1
+        self._seen_version = version
+        return version
 
     def exists(self) -> bool:
         """Whether any change has taken effect."""
@@ -94,11 +100,14 @@ class Table:
             kept = [name for name in state["folders"] if name.rpartition("/")[2] not in replaced]
             self._commit(state, kept + self._write(rows), rows.schema, batch)
 
+    def _version_file(self, version: int) -> Location:
+        return self._versions / f"{version:010d}.json"
+
     def _state(self, version: int | None = None) -> dict:
         version = self.version if version is None else version
         if version == 0:
             return {"version": 0, "batch": -1, "folders": []}
-        return (self._versions / f"{version:010d}.json").read_json()
+        return self._version_file(version).read_json()
 
     def _existing_state(self, version: int | None) -> dict:
         state = self._state(version)
@@ -122,7 +131,7 @@ class Table:
         self, state: dict, folders: list[str], schema: StructType, batch: int | None
     ) -> None:
         version = state["version"] + 1
-        (self._versions / f"{version:010d}.json").publish_json(
+        self._version_file(version).publish_json(
             {
                 "version": version,
                 "batch": state["batch"] if batch is None else batch,
@@ -202,5 +211,5 @@ def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(to_arrow_schema(row_type).empty_table(), row_type)

@@ -16,7 +16,7 @@ def spark():
         # Far from UTC and with daylight saving, to catch results that depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("tests", "local[4]", settings)
+    session = build_session("tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

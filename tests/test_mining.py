@@ -3,6 +3,7 @@ from unittest.mock import patch
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from basketloom import Support, count_support, frequent_pairs, mine
@@ -69,6 +70,18 @@ def test_a_poor_or_missing_forecast_loses_nothing(spark, monkeypatch, setting, v
     assert counts_of(mine(baskets_of(spark, lines), 0.03).itemsets) == model_of(lines, 0.03)
 
 
+def test_tasks_that_fail_halfway_are_not_counted_twice(spark):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    lines = random_lines(2, 100)
+    baskets = baskets_of(spark, lines)
+    model = mine(baskets.mapInArrow(fail_once, baskets.schema), 0.1)
+    assert counts_of(model.itemsets) == model_of(lines, 0.1)
+
+
 def test_items_of_any_type_and_nulls(spark):
     baskets = frame(spark, [([1, 2, None],), ([2, 1],), (None,), ([],)], "items array<int>")
     model = mine(baskets, 0.5)

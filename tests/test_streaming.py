@@ -11,7 +11,7 @@ from basketloom.queries import common
 from basketloom.sources.inputs import SCHEMAS, read_table
 from basketloom.sources.tables import Table
 from basketloom.streaming.answers import BasketSuggestionsJob, RecommendJob, RefreshingRecommendJob
-from basketloom.streaming.backfill import deliver
+from basketloom.streaming.backfill import deliver, read_arrivals
 from basketloom.streaming.counts import DailyItemCountsJob, ShopperItemsJob
 from basketloom.streaming.models import FrequentItemsetsJob, HeavyItemsJob
 from basketloom.streaming.windows import SlidingPairsJob, WatchedSupportJob
@@ -103,7 +103,32 @@ def test_the_heavy_item_summary_does_not_grow(spark, tmp_path):
     assert (item, total) == ("hot", 3_000) and 700 <= estimate <= 1_000
 
 
-def test_users_get_the_marker_until_a_model_appears(spark, tmp_path):
-    job = RefreshingRecommendJob(spark, f"{tmp_path}/answers", Table(spark, f"{tmp_path}/models"))
-    deliver(job, user_lines=frame(spark, [(1, "a")], "user_id long, line string"))
-    assert_rows(job.result(), [(1, "0", None, 0, None)])
+def test_a_running_job_swaps_in_each_new_model(spark, tmp_path):
+    miner = FrequentItemsetsJob(spark, f"{tmp_path}/miner", support=0.5)
+    answerer = RefreshingRecommendJob(spark, f"{tmp_path}/answerer", miner.output)
+    jobs, running = {"transaction_lines": miner, "user_lines": answerer}, {}
+    for table, job in jobs.items():
+        (tmp_path / table).mkdir()
+        arrivals = read_arrivals(spark, f"{tmp_path}/{table}", table)
+        running[table] = job.start(arrivals, every="500 milliseconds")
+
+    def send(table, rows):
+        output = jobs[table].output
+        version, lines = output.version, frame(spark, rows, SCHEMAS[table]).coalesce(1)
+        lines.write.mode("append").parquet(f"{tmp_path}/{table}")
+        # A trigger that began before the file landed can end the first wait.
+        for _ in range(2):
+            running[table].processAllAvailable()
+        assert output.version == version + 1
+
+    try:
+        send("user_lines", [(1, "a")])
+        send("transaction_lines", [(1, "a b")])
+        send("user_lines", [(2, "a")])
+        send("transaction_lines", [(2, "a c"), (3, "a c"), (4, "a c")])
+        send("user_lines", [(3, "a")])
+    finally:
+        for query in running.values():
+            query.stop()
+    expected = [(1, "0", None, 0, None), (2, "b", 1.0, 1, 1), (3, "c", 0.75, 2, 4)]
+    assert_rows(answerer.result(), expected)
