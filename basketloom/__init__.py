@@ -2,7 +2,7 @@
 
 from basketloom.operators.baskets import collect_baskets, tokenize_baskets
 from basketloom.operators.itemsets import count_support
-from basketloom.operators.mining import ItemsetModel, mine
+from basketloom.operators.mining import ItemsetModel, mine, mine_rows
 from basketloom.operators.pairs import frequent_pairs
 from basketloom.operators.recommend import Recommender, recommend
 from basketloom.operators.rules import association_rules, kept_rules, order_rules, prune_rules
@@ -20,6 +20,7 @@ __all__ = [
     "frequent_pairs",
     "kept_rules",
     "mine",
+    "mine_rows",
     "order_rules",
     "prune_rules",
     "recommend",

@@ -13,6 +13,7 @@ from basketloom.operators.mining import ItemsetModel, mine
 from basketloom.operators.recommend import Recommender, best_seller_rules
 from basketloom.operators.rules import association_rules, kept_rules, prune_rules
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
+from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import materialize
 
 
@@ -39,7 +40,7 @@ def support_sweep(baskets: DataFrame, users: DataFrame, supports: Sequence[float
     """
     model = mine(baskets, min(supports))
     rules = kept_rules(model.itemsets).select("antecedent", "consequent", "freq")
-    commonest = SetMatcher(rules, "antecedent", "consequent", order=[-F.col("freq")])
+    commonest = SetMatcher(rules, "antecedent", "consequent", order=[F.desc("freq")])
     n_lines = F.lit(model.census.n_baskets).cast("long")
     settings = F.array(
         *(
@@ -76,7 +77,10 @@ def evaluate_recommendations(users: DataFrame, picks: DataFrame, model: ItemsetM
 
     Only users with a pick are judged. A hit is an answer that the user went on to pick.
     """
-    picked = picks.dropna().groupBy("user_id").agg(F.collect_set("item").alias("picked"))
+    # Only a frequent item can be an answer, so no other pick needs to be gathered.
+    known = model.frequent_items.select("item", F.col("item").alias("known"))
+    by_user = lookup_join(picks.dropna(), known, ["item"], "left").groupBy("user_id")
+    picked = by_user.agg(F.collect_set("known").alias("picked"))
     judged = keep_items(users.join(picked, "user_id"), model.frequent_items)
     key = ["user_id", "items", "picked"]
     answered = Recommender(kept_rules(model.itemsets)).best_item(judged, key)

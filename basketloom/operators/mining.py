@@ -24,7 +24,14 @@ from basketloom.operators.candidates import candidate_itemsets
 from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import rank_items
 from basketloom.operators.pairs import frequent_pairs
-from basketloom.operators.support import DEFAULT_SUPPORT, Census, Support, count_items
+from basketloom.operators.support import (
+    DEFAULT_SUPPORT,
+    Census,
+    Support,
+    count_item_rows,
+    count_items,
+)
+from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import materialize
 
 # The forecast sees about this many baskets per group and stops after this many sets.
@@ -64,6 +71,8 @@ class ItemsetModel:
     @cached_property
     def dictionary(self) -> DataFrame:
         """The frequent items with their ``rank``, 0 being the commonest."""
+        if self.census.by:
+            raise ValueError("a model that was mined per group has no single dictionary")
         return rank_items(self.frequent_items)
 
 
@@ -90,6 +99,22 @@ def mine(
     return mine_counted(baskets, count_items(baskets, by), support)
 
 
+def mine_rows(
+    rows: DataFrame, key: str, support: Support | float = DEFAULT_SUPPORT
+) -> tuple[ItemsetModel, DataFrame]:
+    """Mine a long table in which each row is one occurrence of an ``item`` in the basket ``key``.
+
+    Also returns the baskets. Only frequent items are gathered into them, so they stay short however
+    many rows share a key. A basket whose items are all null still counts.
+    """
+    support, rows = Support.of(support), materialize(rows.select(key, "item"))
+    census = count_item_rows(rows, key)
+    known = census.frequent(census.items, support).select("item", F.col("item").alias("known"))
+    grouped = lookup_join(rows, known, ["item"], "left").groupBy(key)
+    baskets = materialize(grouped.agg(F.collect_set("known").alias("items")))
+    return mine_counted(baskets, census, support), baskets
+
+
 def mine_counted(
     baskets: DataFrame, census: Census, support: Support, counted: DataFrame | None = None
 ) -> ItemsetModel:

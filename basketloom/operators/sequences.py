@@ -31,7 +31,7 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
         F.ceil(F.count("*") / PURCHASES_PER_SALT).cast("int").alias("salts"),
     )
     spans = materialize(spans)
-    census = count_item_rows(spans, spans.select("shopper_id").distinct())
+    census = count_item_rows(spans, "shopper_id")
     items = census.frequent(census.items, support).select("item")
     items = materialize(items.withColumn("code", F.monotonically_increasing_id()))
     few_items = fits_broadcast(items)

@@ -97,12 +97,9 @@ def count_items(baskets: DataFrame, by: Sequence[str] = (), weight: str | None =
     return Census(materialize(counts), tuple(by))
 
 
-def count_item_rows(rows: DataFrame, baskets: DataFrame) -> Census:
-    """The census of a long table with one ``item`` occurrence per row, and of its baskets.
-
-    This counts repeats without gathering them, so baskets need hold only their distinct items.
-    """
-    markers = baskets.select(F.lit(None).cast("string").alias("item"))
+def count_item_rows(rows: DataFrame, key: str) -> Census:
+    """The census of a long table with one row per occurrence of an ``item`` in a basket ``key``."""
+    markers = rows.select(key).distinct().select(F.lit(None).cast("string").alias("item"))
     tokens = rows.select("item").dropna().unionByName(markers)
     return Census(materialize(tokens.groupBy("item").agg(F.count("*").alias("freq"))))
 

@@ -88,7 +88,7 @@ class StoredModel:
         version = self._store.table.version
         if self.table.has_batch(version):
             return
-        baskets = tokenize_baskets(self._store.read(version).select("line"))
+        baskets = self._baskets(version)
         if self.table.exists():
             delta = tokenize_baskets(self._store.delta(self.table.last_batch, version))
             model = update_model(self.read(), materialize(delta), baskets)
@@ -98,21 +98,26 @@ class StoredModel:
 
     def refresh_and_compare(self) -> DataFrame:
         """Refresh, and give each set frequent before or after its true counts and a ``status``."""
-        versions = {"old": self.table.last_batch}
-        models = {"old": self.read()}
+        old, old_version = self.read(), self.table.last_batch
         self.refresh()
-        versions["new"], models["new"] = self.table.last_batch, self.read()
-
-        old, new = (model.itemsets.toDF("items", name) for name, model in models.items())
-        status = F.when(F.isnull("old"), "added").when(F.isnull("new"), "dropped").otherwise("kept")
-        sets = materialize(old.join(new, "items", "full").select("items", status.alias("status")))
-        report = sets
-        for name, model in models.items():
-            baskets = tokenize_baskets(self._store.read(versions[name]))
-            counts = true_counts(baskets, sets.where(F.size("items") > 1), model.counted)
-            counts = counts.unionByName(singletons(model.census.items))
-            report = report.join(counts.toDF("items", f"{name}_freq"), "items", "left")
-        return report.fillna(0).select("items", "old_freq", "new_freq", "status")
+        new, new_version = self.read(), self.table.last_batch
+
+        before, after = old.itemsets.toDF("items", "was"), new.itemsets.toDF("items", "is")
+        status = F.when(F.isnull("was"), "added").when(F.isnull("is"), "dropped").otherwise("kept")
+        sets = materialize(before.join(after, "items", "full").withColumn("status", status))
+        return (
+            sets.join(self._counts(sets, old, old_version, "old_freq"), "items", "left")
+            .join(self._counts(sets, new, new_version, "new_freq"), "items", "left")
+            .select("items", "old_freq", "new_freq", "status")
+            .fillna(0)
+        )
+
+    def _counts(self, sets: DataFrame, model: ItemsetModel, version: int, name: str) -> DataFrame:
+        larger = true_counts(self._baskets(version), sets.where("size(items) > 1"), model.counted)
+        return larger.unionByName(singletons(model.census.items)).toDF("items", name)
+
+    def _baskets(self, version: int) -> DataFrame:
+        return tokenize_baskets(self._store.read(version).select("line"))
 
 
 def _invalid_reason() -> Column:

@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.baskets import collect_baskets
-from basketloom.operators.mining import mine_counted
+from basketloom.operators.mining import mine_rows
 from basketloom.operators.recommend import NO_ANSWER, Recommender
 from basketloom.operators.rules import kept_rules
-from basketloom.operators.support import Support, count_item_rows
-from basketloom.runtime.workspace import materialize
+from basketloom.operators.support import Support
 from basketloom.sources.inputs import require_columns
 from basketloom.sources.tables import publish_parquet
 
@@ -36,9 +34,7 @@ def mine_and_recommend_tables(
     rows = (rows.distinct() if id_column else rows).select(
         F.col(basket_column).alias("basket"), F.col(item_column).cast("string").alias("item")
     )
-    rows = materialize(rows)
-    baskets = materialize(collect_baskets(rows, ["basket"]))
-    model = mine_counted(baskets, count_item_rows(rows, baskets), support)
+    model, baskets = mine_rows(rows, "basket", support)
 
     publish_parquet(model.dictionary, f"{output_folder}/dictionary")
     itemsets = publish_parquet(model.itemsets, f"{output_folder}/itemsets")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from basketloom.operators import evaluation
 from basketloom.operators import recommend as answering
 from basketloom.operators.dictionary import keep_items
-from basketloom.operators.mining import mine, mine_counted
+from basketloom.operators.mining import mine, mine_rows
 from basketloom.operators.recommend import NO_ANSWER, Recommender
 from basketloom.operators.rules import kept_rules
-from basketloom.operators.support import Support, count_item_rows, frequent_items
+from basketloom.operators.support import frequent_items
 from basketloom.queries import common
 from basketloom.queries.common import mined_rules, shown, transactions, users
-from basketloom.runtime.workspace import materialize, new_folder
+from basketloom.runtime.workspace import new_folder
 from basketloom.sources.inputs import read_table
 from basketloom.sources.tables import publish_parquet
 
@@ -44,11 +44,10 @@ def recommend_held_out_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     group = (F.pmod("l_partkey", F.lit(10)) + 1).cast("string")
     lines = read_table(spark, data_dir, "lineitem")
     rows = lines.select(F.col("l_orderkey").alias("user_id"), group.alias("item"))
-    orders = materialize(rows.groupBy("user_id").agg(F.collect_set("item").alias("items")))
     held_out = F.col("user_id") % 5 == 0
-    training = orders.where(~held_out)
-    model = mine_counted(training, count_item_rows(rows.where(~held_out), training), Support(0.002))
-    return answering.recommend(orders.where(held_out), model.itemsets).drop("confidence")
+    model, _ = mine_rows(rows.where(~held_out), "user_id", 0.002)
+    orders = rows.where(held_out).groupBy("user_id").agg(F.collect_set("item").alias("items"))
+    return answering.recommend(orders, model.itemsets).drop("confidence")
 
 
 def match_rules(spark: SparkSession, data_dir: str) -> DataFrame:

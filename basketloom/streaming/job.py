@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.runtime.workspace import is_local
 from basketloom.sources.tables import KeyedTable, Table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -38,8 +39,9 @@ class StreamJob(ABC):
         else:
             self.output = Table(spark, f"{folder}/output", self.output_partition)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, on its own state."""
+        (stream,) = streams
         return stream
 
     @abstractmethod
@@ -53,7 +55,12 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Handle all available input and stop, or keep going ``every`` interval, say "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        defaults = dict(STATE_STORE_DEFAULTS)
+        if is_local(self.spark):
+            # Each shuffle partition gets its own state store, and 200 are too many for one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        with _session_defaults(self.spark, defaults):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from basketloom.queries import common
 from basketloom.sources.inputs import SCHEMAS, read_table
-from basketloom.sources.tables import Table
 from basketloom.streaming.answers import BasketSuggestionsJob, RecommendJob, RefreshingRecommendJob
 from basketloom.streaming.backfill import deliver, read_arrivals
 from basketloom.streaming.counts import DailyItemCountsJob, ShopperItemsJob
