@@ -1,5 +1,6 @@
 """Preparing baskets for Spark ML."""
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,11 @@ def item_vectorizer(items: DataFrame) -> CountVectorizerModel | HashingTF:
     return HashingTF(numFeatures=MAX_FEATURES, binary=True, inputCol="items", outputCol="features")
 
 
+def k_means(k: int, output: str, seed: int) -> KMeans:
+    """K-means with the row solver, since the block solver fails on fewer than ``k`` points."""
+    return KMeans(k=k, predictionCol=output, seed=seed, solver="row")
+
+
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
     """Store rows in an order that depends on their key alone, so that a seeded fit repeats."""
     return materialize(rows.repartition(task_count(rows), *key).sortWithinPartitions(*key))

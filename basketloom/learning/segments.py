@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.learning.features import in_fixed_layout, item_vectorizer
+from basketloom.learning.features import in_fixed_layout, item_vectorizer, k_means
 from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
@@ -27,7 +27,7 @@ def basket_segments(
     if distinct.count() < 2:
         return reduced.select(key, F.lit(0).alias("segment"), n_known)
     vectorizer = item_vectorizer(items)
-    kmeans = KMeans(k=n_segments, weightCol="weight", predictionCol="segment", tol=0.01, seed=seed)
+    kmeans = k_means(n_segments, "segment", seed).setWeightCol("weight").setTol(0.01)
     model = kmeans.fit(vectorizer.transform(distinct))
     return model.transform(vectorizer.transform(reduced)).select(key, "segment", n_known)
 

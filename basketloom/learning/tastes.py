@@ -5,14 +5,13 @@ are ranked once per group rather than scored for every shopper, so the cost stay
 purchases, and each shopper still gets exactly the best items of their group that are new to them.
 """
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.learning.features import in_fixed_layout
+from basketloom.learning.features import in_fixed_layout, k_means
 from basketloom.runtime.joins import lookup_join, task_count
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
@@ -58,8 +57,7 @@ def _taste_groups(owned: DataFrame, n_groups: int, seed: int) -> DataFrame:
 
     vectors = in_fixed_layout(factors.select("id", array_to_vector("features").alias("raw")), "id")
     tastes = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
-    kmeans = KMeans(k=n_groups, predictionCol="taste", maxIter=10, seed=seed)
-    groups = kmeans.fit(tastes).transform(tastes)
+    groups = k_means(n_groups, "taste", seed).setMaxIter(10).fit(tastes).transform(tastes)
     return materialize(shoppers.join(groups, "id").select("shopper_id", "n_owned", "taste"))
 
 

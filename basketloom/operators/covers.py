@@ -1,6 +1,9 @@
 """Choosing a few itemsets that stand for all the baskets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -38,13 +41,14 @@ def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -
 def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
     """Greedily build a code table: sets that shorten the baskets most when written as one symbol.
 
-    Gives ``pick_no``, ``items``, ``n_uses`` and ``symbols_saved``, net of spelling the set out.
-    Sets apply in pick order and each item of a basket is used once, so a variation on an earlier
-    pick gains little. Sets that share no item do not compete, and are picked in the same pass.
+    Gives ``pick_no``, ``items``, ``n_uses``, ``symbols_saved`` net of the set's own entry, and the
+    ``symbols_left`` in baskets and table together. Sets apply in pick order and each item of a
+    basket is used once, so a variation on an earlier pick gains little.
     """
     candidates = candidates.select("items").where(F.size("items") > 1)
     matcher = SetMatcher(candidates)
     remaining = _weighted(baskets, candidates)
+    symbols_left = baskets.agg(F.sum(F.size(F.array_distinct("items")))).first()[0]
     saving = F.col("freq") * (F.size("items") - 1) - F.size("items") - 1
     picks = []
     while len(picks) < n_picks:
@@ -52,20 +56,29 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
         shortlist = scored.where("saving > 0").orderBy(F.desc("saving"), "items").take(_SHORTLIST)
         if not shortlist:
             break
-        used = set()
-        for items, n_uses, saved in shortlist:
-            # A much weaker set waits, since one that overlaps a pick may still beat it.
-            if len(picks) < n_picks and used.isdisjoint(items) and 2 * saved >= shortlist[0].saving:
-                used.update(items)
-                picks.append((len(picks) + 1, items, n_uses, saved))
-                code = F.lit(items)
-                shorter = F.when(holds_all("items", code), F.array_except("items", code))
-                remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
+        for items, n_uses, saved in islice(_independent(shortlist), n_picks - len(picks)):
+            symbols_left -= saved
+            picks.append((len(picks) + 1, items, n_uses, saved, symbols_left))
+            code = F.lit(items)
+            shorter = F.when(holds_all("items", code), F.array_except("items", code))
+            remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
         remaining = materialize(remaining)
-    schema = "pick_no int, items array<string>, n_uses long, symbols_saved long"
+    schema = "pick_no int, items array<string>, n_uses long, symbols_saved long, symbols_left long"
     return _picks_frame(baskets.sparkSession, picks, schema)
 
 
+def _independent(shortlist: list[Row]) -> Iterator[Row]:
+    """The best sets that share no item. They do not compete, so one pass can pick them all.
+
+    A set that saves under half as much as the best waits, since an overlapping one may beat it.
+    """
+    used = set()
+    for row in shortlist:
+        if used.isdisjoint(row["items"]) and 2 * row.saving >= shortlist[0].saving:
+            used.update(row["items"])
+            yield row
+
+
 def _picks_frame(spark: SparkSession, picks: list[tuple], schema: str) -> DataFrame:
     """Literals rather than ``createDataFrame``, which would start Python workers for a few rows."""
     rows = F.array(*(F.struct(*map(F.lit, pick)) for pick in picks))

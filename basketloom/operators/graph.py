@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import compact_baskets
 from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import carry_over, materialize
 
 
 def item_communities(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def item_communities(links: DataFrame) -> DataFrame:
         small = fits_broadcast(merges)
         members = _follow(members, "node", merges, small)
         merged = _follow(_follow(edges, "node", merges, small), "neighbour", merges, small)
-        edges = materialize(merged.where("node != neighbour").distinct())
+        edges = carry_over(merged.where("node != neighbour").distinct())
 
     members = materialize(members)
     communities = members.groupBy("node").agg(

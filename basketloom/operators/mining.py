@@ -32,7 +32,7 @@ from basketloom.operators.support import (
     count_items,
 )
 from basketloom.runtime.joins import lookup_join
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import carry_over, materialize
 
 # The forecast sees about this many baskets per group and stops after this many sets.
 FORECAST_BASKETS = 16_384
@@ -120,7 +120,8 @@ def mine_counted(
 ) -> ItemsetModel:
     """Mine baskets whose items are counted already, reusing the true counts in ``counted``.
 
-    If those counts already cover every candidate, the baskets are not read at all.
+    If those counts already cover every candidate, the baskets are not read at all. A model with too
+    many items to list their pairs does not know its whole border, and is always mined afresh.
     """
     by, key = census.by, [*census.by, "items"]
 
@@ -160,9 +161,8 @@ def search(
     ``expected`` must hold the qualifying sets of the smallest size and those in ``counted``;
     anything more in it is a guess that saves passes when it is right.
     """
-    key = [*by, "items"]
+    key, expected = [*by, "items"], materialize(expected)
     while True:
-        expected = materialize(expected)
         candidates = candidate_itemsets(expected, by)
         if counted is not None:
             candidates = candidates.join(counted, key, "left_anti")
@@ -173,7 +173,7 @@ def search(
         if not sizes:
             return counted
         # Whatever is still uncounted has a surprise among its subsets, so other sizes can rest.
-        expected = qualifying(counted).select(*key).where(F.size("items").isin(sizes))
+        expected = carry_over(qualifying(counted).select(*key).where(F.size("items").isin(sizes)))
 
 
 def forecast(

@@ -18,7 +18,7 @@ from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.operators.rules import kept_rules, rule_priority
 from basketloom.runtime.joins import lookup_join
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import carry_over, materialize
 
 NO_ANSWER = "0"
 
@@ -142,7 +142,7 @@ def complete_baskets(
         matches = matcher.aggregate(growing, key, ["consequent"], {})
         added = matches.groupBy(*key).agg(F.collect_list("consequent").alias("added"))
         grown = growing.select(*key, "items").join(added.hint("shuffle_hash"), list(key))
-        grown = materialize(grown)
+        grown = carry_over(grown)
         additions.append(
             grown.select(*key, F.explode("added").alias("item"), F.lit(round_no).alias("round_no"))
         )

@@ -10,7 +10,7 @@ from basketloom.operators.pairs import TILE, tiles
 from basketloom.operators.support import Support, count_item_rows
 from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
 from basketloom.runtime.numbering import number_rows
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import carry_over, materialize
 
 # A shopper's purchases of one item are spread over as many join keys as keep each below this.
 PURCHASES_PER_SALT = 10_000
@@ -52,7 +52,7 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
         )
         counts = steps.groupBy("prefix", "code").agg(F.count("*").alias("freq"))
         named = lookup_join(census.frequent(counts, support), items, ["code"], small=few_items)
-        grown = materialize(
+        grown = carry_over(
             named.join(sequences, "prefix")
             .withColumn("sequence", F.array_append("sequence", F.col("item")))
             .withColumn("id", F.monotonically_increasing_id())
@@ -62,7 +62,7 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
             return reduce(DataFrame.unionByName, levels)
         sequences = grown.select(F.col("id").alias("prefix"), "sequence")
         taken = lookup_join(steps, grown.select("prefix", "code", "id"), ["prefix", "code"])
-        ends = materialize(_earliest_ends(taken, times))
+        ends = carry_over(_earliest_ends(taken, times))
 
 
 def _salted_times(purchases: DataFrame, spans: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def _common_triples(baskets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     commonest = items.orderBy(F.desc("freq")).limit(math.ceil((6 * k) ** (1 / 3)))
     min_count = commonest.agg(F.min("freq")).first()[0] or 1
     while True:
-        min_count = max(1, min_count // _THRESHOLD_STEP)
+        # A count of 1 admits every triple of the longest basket, so it is the very last resort.
+        min_count = max(min_count // _THRESHOLD_STEP, 2 if min_count > 2 else 1)
         reduced = materialize(keep_items(baskets, items.where(F.col("freq") >= min_count)))
         pairs = frequent_pairs(reduced, Support(floor=min_count))
         pairs = materialize(pairs.select(F.array("item_a", "item_b").alias("items")))

@@ -39,3 +39,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, store it in the shared folder and cut its lineage."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def carry_over(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, for what one pass of a loop hands to the next.
+
+    A checkpoint inherits Spark's size estimate, and a join multiplies estimates. After a dozen
+    passes that number has millions of digits and planning stalls. A table has its true size.
+    """
+    path = new_folder(frame.sparkSession, "pass")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -11,7 +11,8 @@ from tests.expected import Expected
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC and with daylight saving, to catch results that depend on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,6 +1,9 @@
+from datetime import datetime
+
 import pytest
 
 from basketloom.operators import graph, pairs, sequences
+from basketloom.operators.support import Support
 from basketloom.queries import tills
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -29,3 +32,11 @@ def test_tiling_large_visits_changes_no_rule(spark, awkward, monkeypatch):
     monkeypatch.setattr(pairs, "TILE", 3)
     monkeypatch.setattr(sequences, "TILE", 3)
     assert_rows(tills.next_visit_rules(spark, awkward.folder), awkward.next_visit_rules())
+
+
+def test_a_sequence_of_twenty_steps(spark):
+    days = [datetime(2025, 1, day) for day in range(1, 21)]
+    schema = "shopper_id long, item string, paid_at timestamp_ntz"
+    purchases = frame(spark, [(1, "bag", day) for day in days], schema)
+    found = sequences.purchase_sequences(purchases, Support(1))
+    assert_rows(found, [(["bag"] * n_steps, 1) for n_steps in range(2, 21)])

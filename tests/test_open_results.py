@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from basketloom.learning.neighbours import nearest_neighbours
+from basketloom.learning.tastes import shopper_recommendations
 from basketloom.operators import variants
 from basketloom.queries import common, itemsets, learned, streams, tills
 from tests import brute_force as bf
@@ -39,7 +40,8 @@ def test_the_code_table_saves_what_it_claims(spark, small):
     picks = sorted(rows_of(itemsets.compressing_itemsets(spark, small.folder)))
     baskets = [set(basket) for basket in small.baskets]
     n_symbols = sum(map(len, baskets))
-    for _, line, n_uses, saved in picks:
+    for pick_no, line, n_uses, saved, left in picks:
+        assert left == n_symbols - sum(pick[3] for pick in picks[:pick_no])
         items = set(line.split(" "))
         using = [basket for basket in baskets if items <= basket]
         assert (n_uses, saved) == (len(using), len(using) * (len(items) - 1) - len(items) - 1)
@@ -204,6 +206,19 @@ def test_segments_gather_similar_baskets(spark, medium):
     assert ratio <= 0.85
 
 
+def test_fewer_baskets_than_segments(spark, tmp_path):
+    folder = write_tables(tmp_path, {"transaction_lines": enumerate(["a b", "b a", "a c"])})
+    rows = sorted(rows_of(learned.learned_basket_segments(spark, folder)))
+    assert rows[0][1] == rows[1][1] != rows[2][1]
+
+
+@pytest.mark.parametrize("owned", [{1: {"a"}}, {1: {"a"}, 2: {"a", "b"}, -(2**40): {"c"}}])
+def test_fewer_shoppers_than_taste_groups(spark, owned):
+    rows = [(shopper, item) for shopper, items in owned.items() for item in items]
+    purchases = frame(spark, rows, "shopper_id long, item string")
+    checked_lists(rows_of(shopper_recommendations(purchases, 10)), owned)
+
+
 def test_topics_recover_themes_that_share_no_item(spark, tmp_path):
     rng = np.random.default_rng(0)
     lines = [" ".join(f"{'abc'[n % 3]}{k}" for k in rng.permutation(9)[:7]) for n in range(900)]

@@ -1,6 +1,7 @@
 import pytest
 
 from basketloom import Recommender, association_rules, kept_rules, mine, prune_rules, recommend
+from basketloom.operators.recommend import complete_baskets
 from tests import examples
 from tests.helpers import assert_rows, baskets_of, frame, rules_of
 
@@ -53,3 +54,10 @@ def test_the_marker_can_differ_from_a_real_item_zero(spark):
     recommender = Recommender(frame(spark, [(["1"], "0", 0.5)], RULE_SCHEMA), marker="none")
     answers = recommender.recommend(baskets_of(spark, ["1", "2"]), ["user_id"])
     assert_rows(answers, [(0, "0", 0.5), (1, "none", None)])
+
+
+def test_a_basket_is_completed_along_a_chain_of_thirty_rules(spark):
+    chain = [([str(step)], str(step + 1), 4, 5) for step in range(30)] + [(["30"], "weak", 79, 100)]
+    schema = "antecedent array<string>, consequent string, freq long, antecedent_freq long"
+    added = complete_baskets(baskets_of(spark, ["0"]), frame(spark, chain, schema), 0.8)
+    assert_rows(added, [(0, str(step), step) for step in range(1, 31)])
