@@ -107,7 +107,8 @@ def mine_rows(
     Also returns the baskets. Only frequent items are gathered into them, so they stay short however
     many rows share a key. A basket whose items are all null still counts.
     """
-    support, rows = Support.of(support), materialize(rows.select(key, "item"))
+    support = Support.of(support)
+    rows = materialize(rows.select(key, F.col("item").cast("string")))
     census = count_item_rows(rows, key)
     known = census.frequent(census.items, support).select("item", F.col("item").alias("known"))
     grouped = lookup_join(rows, known, ["item"], "left").groupBy(key)
