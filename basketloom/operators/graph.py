@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import compact_baskets
 from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
-from basketloom.runtime.workspace import carry_over, materialize
+from basketloom.runtime.workspace import cached, carry_over, materialize
 
 
 def item_communities(links: DataFrame) -> DataFrame:
@@ -70,13 +70,10 @@ def item_centrality(
         .select("basket", "weight", "node")
         .repartition(task_count(members), "basket")
         .sortWithinPartitions("basket")
-        .persist()
     )
-    try:
+    with cached(incidence):
         solution = _solve(incidence, nodes, damping, tolerance, small)
         partners = materialize(_count_partners(incidence))
-    finally:
-        incidence.unpersist()
     score = F.col("solution") * F.col("degree") * (1 - damping) / max(1, nodes.count())
     scored = nodes.join(solution, "node").join(partners, "node")
     return scored.select("item", score.alias("score"), "n_partners")

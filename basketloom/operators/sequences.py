@@ -10,11 +10,13 @@ from basketloom.operators.pairs import TILE, tiles
 from basketloom.operators.support import Support, count_item_rows
 from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
 from basketloom.runtime.numbering import number_rows
-from basketloom.runtime.workspace import carry_over, materialize
+from basketloom.runtime.workspace import cached, carry_over, materialize
 
 # A shopper's purchases of one item are spread over as many join keys as keep each below this.
 PURCHASES_PER_SALT = 10_000
 
+_TIMES_KEY = ["shopper_id", "code", "salt"]
+
 
 def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     """Every ``sequence`` of two or more items that enough shoppers buy in order, with ``freq``.
@@ -38,44 +40,51 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
 
     spans = lookup_join(spans, items, ["item"], small=few_items)
     latest = F.collect_list(F.struct("code", "last", "salts")).alias("latest")
-    profiles = materialize(spans.groupBy("shopper_id").agg(latest))
+    profiles = spans.groupBy("shopper_id").agg(latest)
     times = _salted_times(lookup_join(purchases, items, ["item"], small=few_items), spans)
 
     sequences = items.select(F.col("code").alias("prefix"), F.array("item").alias("sequence"))
     ends = spans.select("shopper_id", F.col("code").alias("prefix"), F.col("first").alias("end"))
     levels = []
-    while True:
-        steps = (
-            ends.join(profiles.hint("shuffle_hash"), "shopper_id")
-            .select("shopper_id", "prefix", "end", F.inline("latest"))
-            .where("last > end")
-        )
-        counts = steps.groupBy("prefix", "code").agg(F.count("*").alias("freq"))
-        named = lookup_join(census.frequent(counts, support), items, ["code"], small=few_items)
-        grown = carry_over(
-            named.join(sequences, "prefix")
-            .withColumn("sequence", F.array_append("sequence", F.col("item")))
-            .withColumn("id", F.monotonically_increasing_id())
-        )
-        levels.append(grown.select("sequence", "freq"))
-        if grown.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        sequences = grown.select(F.col("id").alias("prefix"), "sequence")
-        taken = lookup_join(steps, grown.select("prefix", "code", "id"), ["prefix", "code"])
-        ends = carry_over(_earliest_ends(taken, times))
+    # Both sides that every pass joins to are partitioned once, so only the ends are shuffled.
+    with (
+        cached(profiles.repartition("shopper_id")) as profiles,
+        cached(times.repartition(*_TIMES_KEY)) as times,
+    ):
+        while True:
+            steps = _next_steps(ends, profiles)
+            counts = steps.groupBy("prefix", "code").agg(F.count("*").alias("freq"))
+            named = lookup_join(census.frequent(counts, support), items, ["code"], small=few_items)
+            grown = carry_over(
+                named.join(sequences, "prefix")
+                .withColumn("sequence", F.array_append("sequence", F.col("item")))
+                .withColumn("id", F.monotonically_increasing_id())
+            )
+            levels.append(grown.select("sequence", "freq"))
+            if grown.isEmpty():
+                return reduce(DataFrame.unionByName, levels)
+            sequences = grown.select(F.col("id").alias("prefix"), "sequence")
+            taken = lookup_join(steps, grown.select("prefix", "code", "id"), ["prefix", "code"])
+            ends = carry_over(_earliest_ends(taken, times))
+
+
+def _next_steps(ends: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each shopper's sequences with every item that the shopper buys again afterwards."""
+    joined = ends.join(profiles.hint("shuffle_hash"), "shopper_id")
+    return joined.select("shopper_id", "prefix", "end", F.inline("latest")).where("last > end")
 
 
 def _salted_times(purchases: DataFrame, spans: DataFrame) -> DataFrame:
     key = ["shopper_id", "code"]
     busy = spans.where("salts > 1").select(*key, "salts")
     salt = F.pmod(F.hash("paid_at"), F.coalesce("salts", F.lit(1))).alias("salt")
-    return materialize(lookup_join(purchases, busy, key, "left").select(*key, salt, "paid_at"))
+    return lookup_join(purchases, busy, key, "left").select(*key, salt, "paid_at")
 
 
 def _earliest_ends(steps: DataFrame, times: DataFrame) -> DataFrame:
     salted = steps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return (
-        salted.join(times.hint("shuffle_hash"), ["shopper_id", "code", "salt"])
+        salted.join(times.hint("shuffle_hash"), _TIMES_KEY)
         .where("paid_at > end")
         .groupBy("shopper_id", F.col("id").alias("prefix"))
         .agg(F.min("paid_at").alias("end"))

@@ -1,6 +1,8 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +52,12 @@ def carry_over(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession, "pass")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame, and its partitioning, on the executors. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
