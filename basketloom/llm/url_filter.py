@@ -46,18 +46,17 @@ def judge_urls(
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     parsed = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
-    ruled = carry_over(parsed.withColumn("fit", _longest_fit(rules)))
-
-    address = F.concat("host", "path").alias("address")
-    examples = ruled.select(address, (F.col("fit.verdict") == BLOCK).alias("rejected"))
-    scored = fit_url_model(examples, order).score(ruled.select(F.struct("*").alias("row"), address))
+    ruled = carry_over(parsed.withColumn("fit", _longest_fit(rules))).withColumns(
+        {"address": F.concat("host", "path"), "rejected": F.col("fit.verdict") == BLOCK}
+    )
+    scored = fit_url_model(ruled, order).score(ruled)
     guess = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
     return scored.select(
-        F.col("row.id").alias(id_column),
-        "row.host",
-        "row.path",
-        "row.fit.rule",
-        F.coalesce("row.fit.verdict", guess).alias("verdict"),
+        F.col("id").alias(id_column),
+        "host",
+        "path",
+        "fit.rule",
+        F.coalesce("fit.verdict", guess).alias("verdict"),
         "log_ratio",
         "block_probability",
     )

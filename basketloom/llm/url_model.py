@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from basketloom.llm.frames import pack, unpack
 from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over
 
@@ -56,24 +57,21 @@ class UrlModel:
     calibration: tuple[float, float] | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_ratio`` and the calibrated ``block_probability`` to ``(row, address)`` pairs.
+        """Add ``log_ratio`` and the calibrated ``block_probability`` to rows with an ``address``.
 
-        The characters of a URL are summed up where they lie, so about one row per URL is shuffled.
+        The characters of a URL are summed up where they lie, so no more than a sum is shuffled.
         """
-        grams = rows.select("row", F.posexplode(_grams(self.order)).alias("position", "gram"))
+        numbered = carry_over(pack(rows, "address", F.monotonically_increasing_id().alias("number")))
+        grams = numbered.select("number", F.explode(_grams(self.order)).alias("gram"))
         ratios = carry_over(self._gram_ratios(grams.select("gram").distinct()))
+        means = lookup_join(grams, ratios, ["gram"]).groupBy("number")
+        means = means.agg(F.avg("ratio").cast("double").alias("mean"))
         probability = F.lit(None).cast("double")
         if self.calibration is not None:
             slope, intercept = self.calibration
-            probability = 1 / (1 + F.exp(-(slope * F.col("log_ratio") + intercept)))
-        return (
-            lookup_join(grams, ratios, ["gram"])
-            .groupBy("row")
-            .agg(F.avg("ratio").alias("mean"), F.count_if(F.col("position") == 0).alias("copies"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select("row", F.col("mean").cast("double").alias("log_ratio"))
-            .withColumn("block_probability", probability)
-        )
+            probability = 1 / (1 + F.exp(-(slope * F.col("mean") + intercept)))
+        scored = numbered.join(means, "number")
+        return unpack(scored, log_ratio=F.col("mean"), block_probability=probability)
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         small = fits_broadcast(self.counts) and fits_broadcast(self.contexts)
@@ -122,11 +120,10 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_context_count: int =
     contexts = contexts.dropna(how="all", subset=[f"{name}_total" for name in CLASSES])
     model = UrlModel(order, counts.drop("context"), carry_over(contexts))
 
-    held_back = examples.where(calibrates).select(F.struct("*").alias("row"), "address")
     # Ratios are logarithms of counts, so there are some thousands of bins at most.
     histogram = (
-        model.score(held_back)
-        .select(F.round("log_ratio", _RATIO_DIGITS).alias("ratio"), "row.rejected")
+        model.score(examples.where(calibrates))
+        .select(F.round("log_ratio", _RATIO_DIGITS).alias("ratio"), "rejected")
         .groupBy("ratio")
         .agg(*per_class)
     )
