@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 
 def as_set(items: Column | str) -> Column:
@@ -27,6 +27,12 @@ def no_items() -> Column:
 
 def text_items(frame: DataFrame, column: str = "items") -> Column:
     """A frame's array of any item type as strings, with no null array and no null item."""
+    return typed_items(frame, column, StringType())
+
+
+def typed_items(frame: DataFrame, column: str, item_type: DataType) -> Column:
+    """A frame's array cast to an item type, with no null array and no null item."""
     has_nulls = frame.schema[column].dataType.containsNull
-    items = F.col(column).cast(ArrayType(StringType(), has_nulls))
-    return F.coalesce(F.array_compact(items) if has_nulls else items, no_items())
+    items = F.col(column).cast(ArrayType(item_type, has_nulls))
+    empty = F.array().cast(ArrayType(item_type, containsNull=False))
+    return F.coalesce(F.array_compact(items) if has_nulls else items, empty)

@@ -4,8 +4,8 @@ Every use reduces the matches straight away, so the join is offered as three red
 baskets per set, pick the first set per basket, or aggregate the sets per basket.
 
 Sets that are measured to fit a broadcast are tested inside the scan of the baskets, and no basket
-is shuffled. A larger collection is partitioned by one item of each set, and a basket travels to
-the partitions of its own items (Ramasamy et al., 2000).
+is shuffled. A larger collection is partitioned by the rarest item of each set, and a basket
+travels to the partitions of its own items (Ramasamy et al., 2000).
 """
 
 import math
@@ -16,11 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from basketloom.functions.sets import text_items
+from basketloom.functions.sets import typed_items
 from basketloom.operators import kernels
-from basketloom.runtime.joins import broadcast_if, cogroup_in_blocks, fits_broadcast
+from basketloom.runtime.broadcasts import share
+from basketloom.runtime.joins import (
+    broadcast_if,
+    cogroup_in_blocks,
+    lookup_join,
+    materialize_measured,
+)
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
 
@@ -43,6 +49,7 @@ class SetMatcher:
 
     A basket matches a set when it holds every item in the array ``holding``, does not hold the item
     ``lacking``, and agrees on the ``by`` columns. ``order`` decides which match is the first.
+    Items on both sides are compared as ``item_type``.
     """
 
     def __init__(
@@ -52,22 +59,24 @@ class SetMatcher:
         lacking: str | None = None,
         by: Sequence[str] = (),
         order: Sequence[Column] = (),
+        item_type: DataType = StringType(),
     ) -> None:
         self._by = list(by)
+        self._item_type = item_type
         conditions = {
-            "_all": text_items(sets, holding),
-            "_not": (F.col(lacking) if lacking else F.lit(None)).cast("string"),
+            "_all": typed_items(sets, holding, item_type),
+            "_not": (F.col(lacking) if lacking else F.lit(None)).cast(item_type),
             "_group": self._group(),
         }
         # Sets of equal size are tested fastest together.
         order = order or [F.size(holding)]
-        self._sets = materialize(sets.withColumn("_set", F.monotonically_increasing_id()))
-        self._small = fits_broadcast(self._sets.drop("_set"))
+        numbered = sets.withColumn("_set", F.monotonically_increasing_id())
+        self._sets, n_sets, self._small = materialize_measured(numbered)
         if self._small:
             self._join = _BroadcastJoin(self._sets.withColumns(conditions), order)
         else:
             self._sets = number_rows(self._sets, [*order, "_set"], "_set")
-            self._join = _PartitionedJoin(self._sets.withColumns(conditions))
+            self._join = _PartitionedJoin(self._sets.withColumns(conditions), n_sets)
 
     def count(self, baskets: DataFrame, **weights: Column) -> DataFrame:
         """Every set with ``freq``, the number of baskets that match it, possibly 0.
@@ -153,7 +162,7 @@ class SetMatcher:
         if self._by:
             # A block of few groups skips the sets of all other groups.
             baskets = baskets.sortWithinPartitions(*self._by)
-        items = F.col("items").cast("array<string>")
+        items = F.col("items").cast(ArrayType(self._item_type))
         columns = {**carried, "items": items, "_group": self._group()}
         return baskets.select(*(column.alias(name) for name, column in columns.items()))
 
@@ -164,7 +173,7 @@ class _BroadcastJoin:
     def __init__(self, sets: DataFrame, order: Sequence[Column]) -> None:
         table = sets.coalesce(1).sortWithinPartitions(*order).toArrow()
         payload, index = table.drop_columns(_CONDITIONS).combine_chunks(), kernels.index_sets(table)
-        self._shared = sets.sparkSession.sparkContext.broadcast((payload, *index))
+        self._shared = share(sets.sparkSession, (payload, *index))
 
     def run(self, rows: DataFrame, reduction: Reduction, schema: StructType) -> DataFrame:
         shared = self._shared
@@ -180,9 +189,15 @@ class _BroadcastJoin:
 class _PartitionedJoin:
     """Brings each basket to the partitions that can hold its subsets, giving partial results."""
 
-    def __init__(self, sets: DataFrame) -> None:
-        self._n_partitions = max(1, math.ceil(sets.count() / PARTITION_SETS))
-        self._sets = sets.withColumn("_partition", self._partition_of(F.get("_all", 0)))
+    def __init__(self, sets: DataFrame, n_sets: int) -> None:
+        self._n_partitions = max(1, math.ceil(n_sets / PARTITION_SETS))
+        # The item that the fewest sets have stands in for the one that the fewest baskets hold.
+        members = sets.select("_set", F.explode("_all").alias("item"))
+        uses, _, few = materialize_measured(members.groupBy("item").count())
+        rarest = F.min(F.struct("count", "item"))["item"].alias("_rarest")
+        keys = lookup_join(members, uses, ["item"], small=few).groupBy("_set").agg(rarest)
+        partition = self._partition_of(F.col("_rarest")).alias("_partition")
+        self._sets = materialize(sets.join(keys, "_set", "left").select(*sets.columns, partition))
 
     def run(self, rows: DataFrame, reduction: Reduction, schema: StructType) -> DataFrame:
         empty = to_arrow_schema(schema).empty_table()
@@ -194,8 +209,9 @@ class _PartitionedJoin:
             tables = (table.cast(empty.schema) for table in reduction(sets, index, blocks))
             return pa.concat_tables([empty, *tables])
 
-        # The empty set has a null for its first item, and every basket holds it.
-        held = F.array_append(text_items(rows), F.lit(None).cast("string"))
+        # The empty set has a null for its rarest item, and every basket holds it.
+        item_type = rows.schema["items"].dataType.elementType
+        held = F.array_append(typed_items(rows, "items", item_type), F.lit(None).cast(item_type))
         partitions = F.array_distinct(F.transform(held, self._partition_of))
         routed = rows.withColumn("_partition", F.explode(partitions))
         sizes = PARTITION_BASKETS, PARTITION_SETS

@@ -1,9 +1,6 @@
 """Choosing a few itemsets that stand for all the baskets."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -13,9 +10,6 @@ from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
 
-# The best sets of a pass that are looked through for ones that share no item.
-_SHORTLIST = 1_000
-
 
 def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
     """Greedily pick the sets that reach the most baskets that no earlier pick reaches.
@@ -43,7 +37,8 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
 
     Gives ``pick_no``, ``items``, ``n_uses``, ``symbols_saved`` net of the set's own entry, and the
     ``symbols_left`` in baskets and table together. Sets apply in pick order and each item of a
-    basket is used once, so a variation on an earlier pick gains little.
+    basket is used once, so a variation on an earlier pick gains little. Each pick is the best of
+    all candidates on the baskets as the earlier picks left them; ties go by the items.
     """
     candidates = candidates.select("items").where(F.size("items") > 1)
     matcher = SetMatcher(candidates)
@@ -51,34 +46,21 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
     symbols_left = baskets.agg(F.sum(F.size(F.array_distinct("items")))).first()[0]
     saving = F.col("freq") * (F.size("items") - 1) - F.size("items") - 1
     picks = []
-    while len(picks) < n_picks:
+    for pick_no in range(1, n_picks + 1):
         scored = matcher.count(remaining, freq=F.col("weight")).withColumn("saving", saving)
-        shortlist = scored.where("saving > 0").orderBy(F.desc("saving"), "items").take(_SHORTLIST)
-        if not shortlist:
+        best = scored.where("saving > 0").orderBy(F.desc("saving"), "items").first()
+        if best is None:
             break
-        for items, n_uses, saved in islice(_independent(shortlist), n_picks - len(picks)):
-            symbols_left -= saved
-            picks.append((len(picks) + 1, items, n_uses, saved, symbols_left))
-            code = F.lit(items)
-            shorter = F.when(holds_all("items", code), F.array_except("items", code))
-            remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
-        remaining = materialize(remaining)
+        symbols_left -= best.saving
+        picks.append((pick_no, best["items"], best.freq, best.saving, symbols_left))
+        code = F.lit(best["items"])
+        shorter = F.when(holds_all("items", code), F.array_except("items", code))
+        remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
+        remaining = materialize(remaining.where(F.size("items") > 1))
     schema = "pick_no int, items array<string>, n_uses long, symbols_saved long, symbols_left long"
     return _picks_frame(baskets.sparkSession, picks, schema)
 
 
-def _independent(shortlist: list[Row]) -> Iterator[Row]:
-    """The best sets that share no item. They do not compete, so one pass can pick them all.
-
-    A set that saves under half as much as the best waits, since an overlapping one may beat it.
-    """
-    used = set()
-    for row in shortlist:
-        if used.isdisjoint(row["items"]) and 2 * row.saving >= shortlist[0].saving:
-            used.update(row["items"])
-            yield row
-
-
 def _picks_frame(spark: SparkSession, picks: list[tuple], schema: str) -> DataFrame:
     """Literals rather than ``createDataFrame``, which would start Python workers for a few rows."""
     rows = F.array(*(F.struct(*map(F.lit, pick)) for pick in picks))

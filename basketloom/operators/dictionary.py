@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 from basketloom.functions.sets import as_set, set_text
 from basketloom.functions.tokens import item_order
 from basketloom.operators import kernels
+from basketloom.runtime.broadcasts import share
 from basketloom.runtime.joins import fits_broadcast, lookup_join, salted_join
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
@@ -21,15 +22,19 @@ def rank_items(frequent_items: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def encode_baskets(baskets: DataFrame, dictionary: DataFrame, code: str = "rank") -> DataFrame:
+def encode_baskets(
+    baskets: DataFrame, dictionary: DataFrame, code: str = "rank", small: bool | None = None
+) -> DataFrame:
     """Replace ``items`` by the sorted set of their ``code`` values in the dictionary.
 
     Items that the dictionary lacks are dropped. Every basket is kept, even if nothing is left.
+    Pass ``small`` if the dictionary has been measured already.
     """
     baskets = baskets.withColumn("items", F.col("items").cast("array<string>"))
-    codes = dictionary.select("item", F.col(code).alias("_code"))
-    translate = _translate_in_tasks if fits_broadcast(codes) else _translate_by_join
-    return translate(baskets, codes)
+    codes = dictionary.select(F.col("item").cast("string"), F.col(code).alias("_code"))
+    if small is None:
+        small = fits_broadcast(codes)
+    return (_translate_in_tasks if small else _translate_by_join)(baskets, codes)
 
 
 def keep_items(baskets: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -45,14 +50,26 @@ def itemset_ranks(itemsets: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def decode_itemsets(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Turn sets of ranks back into sets of items."""
-    members = encoded.withColumn("rank", F.explode("items"))
-    ranked = _collect_ranked(lookup_join(members, dictionary.select("item", "rank"), ["rank"]))
+    ranked = _name_ranks(encoded, dictionary)
     return ranked.withColumn("items", as_set("ranked.item")).drop("ranked")
 
 
 def itemset_lines(itemsets: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``line``: each set's items from the rarest to the commonest, separated by spaces."""
-    ranked = itemset_ranks(itemsets, dictionary)
+    return _with_line(itemset_ranks(itemsets, dictionary))
+
+
+def decode_lines(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Like ``itemset_lines``, for sets of ranks."""
+    return _with_line(_name_ranks(encoded, dictionary))
+
+
+def _name_ranks(encoded: DataFrame, dictionary: DataFrame) -> DataFrame:
+    members = encoded.withColumn("rank", F.explode("items"))
+    return _collect_ranked(lookup_join(members, dictionary.select("item", "rank"), ["rank"]))
+
+
+def _with_line(ranked: DataFrame) -> DataFrame:
     return ranked.withColumn("line", set_text(F.reverse("ranked.item"))).drop("ranked")
 
 
@@ -64,7 +81,7 @@ def _collect_ranked(members: DataFrame) -> DataFrame:
 
 def _translate_in_tasks(baskets: DataFrame, codes: DataFrame) -> DataFrame:
     items, values = (column.combine_chunks() for column in codes.toArrow().sort_by("_code"))
-    shared = baskets.sparkSession.sparkContext.broadcast((items, values.dictionary_encode()))
+    shared = share(baskets.sparkSession, (items, values.dictionary_encode()))
     position = baskets.columns.index("items")
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,18 @@
 """The co-purchase network: its connected families and its most central items."""
 
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import compact_baskets
-from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import fits_broadcast, lookup_join, partition_count
 from basketloom.runtime.workspace import cached, carry_over, materialize
 
+# The members of a basket meet in one task, unless there are more of them than this.
+LONG_BASKET = 4_096
+
 
 def item_communities(links: DataFrame) -> DataFrame:
     """The connected components of ``item_a``, ``item_b`` links, each named by its first member.
@@ -65,22 +69,57 @@ def item_centrality(
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     small = fits_broadcast(nodes)
 
-    incidence = (
-        lookup_join(members, nodes, ["item"], small=small)
-        .select("basket", "weight", "node")
-        .repartition(task_count(members), "basket")
-        .sortWithinPartitions("basket")
-    )
-    with cached(incidence):
+    incidence = lookup_join(members, nodes, ["item"], small=small)
+    is_long = (F.size("items") > LONG_BASKET).alias("is_long")
+    incidence = materialize(incidence.select("basket", "weight", "node", is_long))
+    tasks = partition_count(incidence)
+    together = incidence.where("not is_long").repartition(tasks, "basket")
+    scattered = carry_over(incidence.where("is_long").repartition(tasks, "node"))
+    if scattered.isEmpty():
+        # Lets Spark drop this side from the plan of every pass.
+        scattered = scattered.limit(0)
+    with cached(together.sortWithinPartitions("basket")) as together:
+        incidence = _Incidence(together, scattered, fits_broadcast(scattered))
         solution = _solve(incidence, nodes, damping, tolerance, small)
-        partners = materialize(_count_partners(incidence))
+        partners = materialize(incidence.count_partners())
     score = F.col("solution") * F.col("degree") * (1 - damping) / max(1, nodes.count())
     scored = nodes.join(solution, "node").join(partners, "node")
     return scored.select("item", score.alias("score"), "n_partners")
 
 
+class _Incidence(NamedTuple):
+    """Rows of ``basket``, ``weight`` and ``node``: short baskets ``together``, long ones not."""
+
+    together: DataFrame
+    scattered: DataFrame
+    few_scattered: bool
+
+    def exchange(self, offered: DataFrame, small: bool) -> DataFrame:
+        """What each ``node`` has ``received`` through each basket, from the others' ``offer``."""
+        short, long = (lookup_join(side, offered, ["node"], small=small) for side in self[:2])
+        short = short.withColumn("total", F.sum("offer").over(Window.partitionBy("basket")))
+        totals = long.groupBy("basket").agg(F.sum("offer").alias("total"))
+        long = lookup_join(long, totals, ["basket"], small=self.few_scattered)
+        return short.unionByName(long).selectExpr("node", "weight * (total - offer) as received")
+
+    def count_partners(self) -> DataFrame:
+        """Unite each node's baskets as bit sets, 64 nodes to a word, and count the bits."""
+
+        def words(side: DataFrame) -> DataFrame:
+            bits = F.bit_or(F.expr("shiftleft(1L, int(node % 64))")).alias("bits")
+            return side.groupBy("basket", F.shiftright("node", 6).alias("word")).agg(bits)
+
+        short = self.together.join(words(self.together).hint("merge"), "basket")
+        long = lookup_join(
+            self.scattered, words(self.scattered), ["basket"], small=self.few_scattered
+        )
+        reached = short.unionByName(long).groupBy("node", "word")
+        reached = reached.agg(F.bit_count(F.bit_or("bits")).alias("nodes"))
+        return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("n_partners"))
+
+
 def _solve(
-    incidence: DataFrame, nodes: DataFrame, damping: float, tolerance: float, small: bool
+    incidence: _Incidence, nodes: DataFrame, damping: float, tolerance: float, small: bool
 ) -> DataFrame:
     """Solve ``(degrees - damping * weights) solution = 1`` by conjugate gradients.
 
@@ -93,13 +132,10 @@ def _solve(
         {"solution": zero, "residual": F.lit(1.0), "direction": zero, "direction_image": zero}
     )
     sums = [F.sum(column).alias(column) for column in (*state.columns[1:], "received")]
-    others = F.sum("offer").over(Window.partitionBy("basket")) - F.col("offer")
     image = residual - damping * F.col("received")
     last_norm, step = float("inf"), 1.0
     while True:
-        offered = state.select("node", scaled.alias("offer"))
-        offers = lookup_join(incidence, offered, ["node"], small=small)
-        received = offers.select("node", (F.col("weight") * others).alias("received"))
+        received = incidence.exchange(state.select("node", scaled.alias("offer")), small)
         state = materialize(
             state.unionByName(received, allowMissingColumns=True).groupBy("node").agg(*sums)
         )
@@ -117,16 +153,3 @@ def _solve(
             .withColumn("residual", residual - step * F.col("direction_image"))
             .drop("received")
         )
-
-
-def _count_partners(incidence: DataFrame) -> DataFrame:
-    """Unite each node's baskets as bit sets, 64 nodes to a word, and count the bits."""
-    words = incidence.groupBy("basket", F.shiftright("node", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(node % 64))")).alias("bits")
-    )
-    reached = (
-        incidence.join(words.hint("merge"), "basket")
-        .groupBy("node", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("nodes"))
-    )
-    return reached.groupBy("node").agg((F.sum("nodes") - 1).alias("n_partners"))

@@ -1,8 +1,8 @@
 """Keeping a mined model exact while baskets come and go.
 
 A model knows the true counts of its frequent sets and of the sets that border on them. A change
-only has to be counted against those. The full history is read again only when a border set turns
-frequent, and then just for the sets that lie beyond it (Thomas et al., 1997).
+only has to be counted against those. The full history is read again only when an item or a border
+set turns frequent and so makes a candidate of a set that was never counted (Thomas et al., 1997).
 """
 
 from collections.abc import Sequence
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from basketloom.operators.candidates import candidate_itemsets
 from basketloom.operators.containment import SetMatcher
+from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.mining import ItemsetModel, mine_counted, singletons
+from basketloom.operators.pairs import held_pairs
 from basketloom.operators.support import Census, Support, count_items
-from basketloom.runtime.joins import lookup_join
+from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
 
 # When pairs must be counted afresh, items at this share of the support are taken along, so that
@@ -40,8 +42,30 @@ def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> I
 
     ``delta`` holds the added baskets with ``weight`` 1 and the removed ones with -1.
     """
+    by = list(model.census.by)
     recounted = _recount(model, delta)
-    return mine_counted(baskets, recounted.census, model.support, recounted.counted)
+    counted = recounted.counted.unionByName(materialize(_first_seen_pairs(model, delta)))
+    updated = replace(recounted, counted=counted)
+
+    new_items = updated.frequent_items.join(model.frequent_items, [*by, "item"], "left_anti")
+    if new_items.isEmpty():
+        border = candidate_itemsets(updated.census.frequent(counted, model.support), by)
+        if border.join(counted, [*by, "items"], "left_anti").isEmpty():
+            return updated
+    return mine_counted(baskets, updated.census, model.support)
+
+
+def _first_seen_pairs(model: ItemsetModel, delta: DataFrame) -> DataFrame:
+    """Pairs of frequent items that no earlier basket held, so that ``delta`` has all their count."""
+    by = list(model.census.by)
+    items, n_items, small = materialize_measured(model.frequent_items.select(*by, "item"))
+    reduced = encode_baskets(delta, items.select("item").distinct(), "item", small)
+    pairs = held_pairs(reduced, [*by, "weight"], n_items).groupBy(*by, "code_a", "code_b")
+    pairs = pairs.agg(F.sum("weight").alias("freq"))
+    for end in ("code_a", "code_b"):
+        pairs = lookup_join(pairs, items.toDF(*by, end), [*by, end], "left_semi", small)
+    pairs = pairs.select(*by, F.array("code_a", "code_b").alias("items"), "freq")
+    return pairs.join(model.counted, [*by, "items"], "left_anti")
 
 
 def update_pair_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> ItemsetModel:

@@ -7,7 +7,6 @@ The module is shipped by value with the tasks, so executors need only NumPy and
 """
 
 import sys
-from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -94,26 +93,6 @@ def all_matches(index: SetIndex, block: pa.RecordBatch) -> Iterator[tuple[np.nda
         yield baskets, sets[rows]
 
 
-def common_sets(baskets: pa.Array, min_count: int, budget: int) -> list[list[str]]:
-    """Sets of two or more items held by ``min_count`` baskets, shortest first, up to a budget."""
-    items = pc.dictionary_encode(baskets.flatten())
-    occurrences = np.bincount(items.indices.to_numpy())
-    rarest_first = np.argsort(occurrences)[np.count_nonzero(occurrences < min_count) :]
-    vocabulary = items.dictionary.take(rarest_first)
-    holders, held = _known_items(baskets, vocabulary)
-    bits = _bit_rows(held, holders, len(vocabulary), len(baskets))
-    names, numbers, found = vocabulary.to_pylist(), np.arange(len(vocabulary)), []
-    pending = deque(([item], numbers[item + 1 :]) for item in numbers.tolist())
-    while pending and len(found) < budget:
-        prefix, extensions = pending.popleft()
-        holders = np.bitwise_and.reduce(bits[prefix])
-        extensions = extensions[_bit_counts(bits[extensions] & holders) >= min_count]
-        grown = [[*prefix, item] for item in extensions.tolist()]
-        pending.extend((itemset, extensions[at + 1 :]) for at, itemset in enumerate(grown[:-1]))
-        found.extend(grown)
-    return [[names[item] for item in itemset] for itemset in found]
-
-
 def translate(baskets: pa.Array, vocabulary: pa.Array, values: pa.DictionaryArray) -> pa.Array:
     """Each basket as the set of its known items' values, in the order of their dictionary."""
     holder, item = _known_items(baskets, vocabulary)

@@ -1,29 +1,15 @@
-"""Exact frequent-itemset mining in few passes over the baskets.
+"""Exact frequent-itemset mining: one pass counts the items, and ``search`` finds the larger sets."""
 
-The search is level-wise (Agrawal and Srikant, 1994): a set is counted only if all its subsets are
-expected to be frequent. Baskets stay where they are, and only partial counts are shuffled.
-
-A pass per level would be slow on a large input, so a small sample first forecasts the frequent
-sets of every size (Toivonen, 1996). One pass over all baskets then counts the forecast together
-with the sets that border on it. If none of the border is frequent, nothing was missed; otherwise
-the search carries on from there. The sample decides how many passes are needed, never the result.
-"""
-
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.functions.sets import as_set, text_items
-from basketloom.operators import kernels
-from basketloom.operators.candidates import candidate_itemsets
-from basketloom.operators.containment import SetMatcher
+from basketloom.functions.sets import text_items
 from basketloom.operators.dictionary import rank_items
-from basketloom.operators.pairs import frequent_pairs
+from basketloom.operators.search import search
 from basketloom.operators.support import (
     DEFAULT_SUPPORT,
     Census,
@@ -32,16 +18,7 @@ from basketloom.operators.support import (
     count_items,
 )
 from basketloom.runtime.joins import lookup_join
-from basketloom.runtime.workspace import carry_over, materialize
-
-# The forecast sees about this many baskets per group and stops after this many sets.
-FORECAST_BASKETS = 16_384
-FORECAST_SETS = 250_000
-# It lowers the threshold by this many standard errors, but by no more than this share.
-FORECAST_ERRORS = 4.0
-FORECAST_SLACK = 0.25
-# With more frequent items than this, most pairs never occur, and only those that do are counted.
-MAX_ITEMS_FOR_LISTED_PAIRS = 400
+from basketloom.runtime.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -49,13 +26,15 @@ class ItemsetModel:
     """The result of mining.
 
     ``counted`` holds the true count of every set of two or more items that was examined, frequent
-    or not. A single item's count is its occurrences, so repeats within a basket raise it; remove
-    them before mining for textbook counts.
+    or not. That includes every set whose subsets are all frequent, except pairs that no basket
+    holds. A single item's count is its occurrences, so repeats within a basket raise it; remove
+    them before mining for textbook counts. ``larger`` may hold the frequent rows of ``counted``.
     """
 
     census: Census
     support: Support
     counted: DataFrame
+    larger: DataFrame | None = None
 
     @property
     def frequent_items(self) -> DataFrame:
@@ -65,7 +44,9 @@ class ItemsetModel:
     @property
     def itemsets(self) -> DataFrame:
         """``items`` and ``freq`` of every frequent set, single items included."""
-        larger = self.census.frequent(self.counted, self.support)
+        larger = self.larger
+        if larger is None:
+            larger = self.census.frequent(self.counted, self.support)
         return singletons(self.frequent_items).unionByName(larger)
 
     @cached_property
@@ -89,13 +70,13 @@ def mine(
 ) -> ItemsetModel:
     """Find every frequent set, of any size, separately in each ``by`` group.
 
-    The baskets are read a few times, so materialize them first if they are costly to compute.
+    The baskets are read twice, so materialize them first if they are costly to compute.
     A ``num_partitions`` above 0 repartitions them; otherwise they are used as they lie.
     """
     support = Support.of(support)
     baskets = baskets.select(*by, text_items(baskets).alias("items"))
     if num_partitions > 0:
-        baskets = baskets.repartition(num_partitions)
+        baskets = materialize(baskets.repartition(num_partitions))
     return mine_counted(baskets, count_items(baskets, by), support)
 
 
@@ -116,90 +97,8 @@ def mine_rows(
     return mine_counted(baskets, census, support), baskets
 
 
-def mine_counted(
-    baskets: DataFrame, census: Census, support: Support, counted: DataFrame | None = None
-) -> ItemsetModel:
-    """Mine baskets whose items are counted already, reusing the true counts in ``counted``.
-
-    If those counts already cover every candidate, the baskets are not read at all. A model with too
-    many items to list their pairs does not know its whole border, and is always mined afresh.
-    """
-    by, key = census.by, [*census.by, "items"]
-
-    def frequent(sets: DataFrame) -> DataFrame:
-        return census.frequent(sets, support).select(*key)
-
-    def count(candidates: DataFrame) -> DataFrame:
-        return SetMatcher(candidates, by=by).count(baskets)
-
-    items = frequent(singletons(census.items))
-    widest = items.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if widest > MAX_ITEMS_FOR_LISTED_PAIRS:
-        pairs = frequent_pairs(baskets, support, by)
-        counted = materialize(pairs.select(*by, F.array("item_a", "item_b").alias("items"), "freq"))
-        expected = frequent(counted)
-    elif counted is None:
-        expected = items.unionByName(forecast(baskets, census, support))
-    else:
-        known = items.unionByName(frequent(counted))
-        if candidate_itemsets(known, by).join(counted, key, "left_anti").isEmpty():
-            return ItemsetModel(census, support, counted)
-        expected = materialize(known.unionByName(forecast(baskets, census, support)).distinct())
-        counted = materialize(counted.join(candidate_itemsets(expected, by), key, "left_semi"))
-    return ItemsetModel(census, support, search(expected, count, frequent, by, counted))
-
-
-def search(
-    expected: DataFrame,
-    count: Callable[[DataFrame], DataFrame],
-    qualifying: Callable[[DataFrame], DataFrame],
-    by: Sequence[str] = (),
-    counted: DataFrame | None = None,
-) -> DataFrame:
-    """Count ever larger sets until every qualifying one is found, and return all that was counted.
-
-    ``qualifying`` filters counted sets by a test that a set passes only if its subsets do.
-    ``expected`` must hold the qualifying sets of the smallest size and those in ``counted``;
-    anything more in it is a guess that saves passes when it is right.
-    """
-    key, expected = [*by, "items"], materialize(expected)
-    while True:
-        candidates = candidate_itemsets(expected, by)
-        if counted is not None:
-            candidates = candidates.join(counted, key, "left_anti")
-        fresh = materialize(count(candidates))
-        counted = fresh if counted is None else counted.unionByName(fresh)
-        surprises = qualifying(fresh).select(*key).join(expected, key, "left_anti")
-        sizes = [size for (size,) in surprises.select(F.size("items")).distinct().collect()]
-        if not sizes:
-            return counted
-        # Whatever is still uncounted has a surprise among its subsets, so other sizes can rest.
-        expected = carry_over(qualifying(counted).select(*key).where(F.size("items").isin(sizes)))
-
-
-def forecast(
-    baskets: DataFrame, census: Census, support: Support, weight: str | None = None
-) -> DataFrame:
-    """Sets of two or more items that a bounded sample of each group suggests may be frequent.
-
-    If the census was taken with a ``weight``, baskets are drawn in proportion to it.
-    """
-    by = list(census.by)
-    errors, slack, budget = FORECAST_ERRORS, FORECAST_SLACK, FORECAST_SETS
-
-    def mine_sample(sample: pa.Table) -> pa.Table:
-        rate = sample.num_rows / sample["n_baskets"][0].as_py()
-        mean = rate * sample["min_count"][0].as_py()
-        margin = min(errors * math.sqrt(mean * (1 - rate)), slack * mean)
-        # A sample count near 1 says nothing, and would let one long basket fill the budget.
-        lowered = math.ceil(max(mean - margin, errors**2 * (1 - rate), 1))
-        found = kernels.common_sets(sample["items"].combine_chunks(), lowered, budget)
-        group = [pa.repeat(sample[column][0], len(found)) for column in by]
-        return pa.table([*group, pa.array(found, pa.list_(pa.string()))], [*by, "items"])
-
-    chance = F.try_divide(weight or F.lit(1), "n_baskets") * FORECAST_BASKETS
-    min_count = support.min_count(F.col("n_baskets")).alias("min_count")
-    drawn = census.with_totals(baskets).where(F.rand(seed=0) < chance)
-    sample = drawn.select(*by, "n_baskets", min_count, "items").groupBy(*by, "n_baskets")
-    found = sample.applyInArrow(mine_sample, baskets.select(*by, "items").schema.toNullable())
-    return found.withColumn("items", as_set("items"))
+def mine_counted(baskets: DataFrame, census: Census, support: Support) -> ItemsetModel:
+    """Mine baskets whose items are counted already."""
+    frequent = partial(census.frequent, support=support)
+    found = search(baskets, frequent(census.items), frequent, census.by)
+    return ItemsetModel(census, support, found.counted, found.qualified)

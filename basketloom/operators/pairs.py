@@ -56,37 +56,59 @@ def frequent_pairs(
     codes = materialize(codes)
 
     coded = materialize(encode_baskets(sets, codes, "code").where(F.size("items") > 1))
-    pairs = _pairs_within(coded.where(F.size("items") <= TILE), by)
+    pairs = _pairs_within(coded.where(F.size("items") <= TILE), [*by, "weight"])
     long_baskets = coded.where(F.size("items") > TILE)
     items = items.join(codes, "item")
     if long_baskets.isEmpty():
         items = items.withColumn("unexpanded", F.lit(0).cast("long"))
     else:
         expanded, unexpanded = _set_aside_longest(long_baskets, census, support)
-        pairs = pairs.unionByName(_pairs_by_tile(expanded, by))
+        pairs = pairs.unionByName(_pairs_by_tile(expanded, [*by, "weight"]))
         items = items.join(unexpanded, [*by, "code"], "left").fillna({"unexpanded": 0})
 
     counts = pairs.groupBy(*by, "code_a", "code_b").agg(F.sum("weight").alias("freq"))
     return _decode(counts, materialize(items), support, by)
 
 
-def _pairs_within(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
+def held_pairs(baskets: DataFrame, carried: Sequence[str], n_items: int) -> DataFrame:
+    """``carried`` and ``code_a < code_b``, for every pair in sorted baskets over ``n_items``."""
+    pairs = _pairs_within(baskets.where(F.size("items") <= TILE), carried)
+    if n_items > TILE:
+        pairs = pairs.unionByName(_pairs_by_tile(baskets.where(F.size("items") > TILE), carried))
+    return pairs
+
+
+def pairs_across(cells: DataFrame) -> DataFrame:
+    """Each ``code_a`` of a row's array ``left`` with each larger ``code_b`` of its ``right``."""
+    is_large = F.size("left").cast("long") * F.size("right") > TILE * TILE
+    tiled = cells.where(is_large)
+    for side in ("left", "right"):
+        tiled = tiled.withColumn(side, F.explode(tiles(side)))
+    return _crossed(cells.where(~is_large).unionByName(_spread(tiled)), [])
+
+
+def _pairs_within(baskets: DataFrame, carried: Sequence[str]) -> DataFrame:
     firsts = baskets.select("*", F.posexplode("items").alias("position", "code_a"))
     later = F.slice("items", F.col("position") + 2, TILE)
-    return firsts.select(*by, "weight", "code_a", F.explode(later).alias("code_b"))
+    return firsts.select(*carried, "code_a", F.explode(later).alias("code_b"))
 
 
-def _pairs_by_tile(baskets: DataFrame, by: Sequence[str]) -> DataFrame:
-    cut = baskets.select(*by, "weight", tiles("items").alias("tiles"))
+def _pairs_by_tile(baskets: DataFrame, carried: Sequence[str]) -> DataFrame:
+    cut = baskets.select(*carried, tiles("items").alias("tiles"))
     rows = cut.select("*", F.posexplode("tiles").alias("position", "left"))
     onwards = F.slice("tiles", F.col("position") + 1, F.size("tiles"))
-    cells = rows.select(*by, "weight", "left", F.explode(onwards).alias("right"))
-    return (
-        cells.repartition(task_count(cells), "left", "right")
-        .withColumn("code_a", F.explode("left"))
-        .select(*by, "weight", "code_a", F.explode("right").alias("code_b"))
-        .where("code_a < code_b")
-    )
+    cells = rows.select(*carried, "left", F.explode(onwards).alias("right"))
+    return _crossed(_spread(cells), carried)
+
+
+def _spread(cells: DataFrame) -> DataFrame:
+    return cells.repartition(task_count(cells), "left", "right")
+
+
+def _crossed(cells: DataFrame, carried: Sequence[str]) -> DataFrame:
+    firsts = cells.withColumn("code_a", F.explode("left"))
+    pairs = firsts.select(*carried, "code_a", F.explode("right").alias("code_b"))
+    return pairs.where("code_a < code_b")
 
 
 def _set_aside_longest(

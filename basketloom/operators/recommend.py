@@ -141,8 +141,7 @@ def complete_baskets(
     for round_no in count(1):
         matches = matcher.aggregate(growing, key, ["consequent"], {})
         added = matches.groupBy(*key).agg(F.collect_list("consequent").alias("added"))
-        grown = growing.select(*key, "items").join(added.hint("shuffle_hash"), list(key))
-        grown = carry_over(grown)
+        grown = carry_over(growing.select(*key, "items").join(added.hint("merge"), list(key)))
         additions.append(
             grown.select(*key, F.explode("added").alias("item"), F.lit(round_no).alias("round_no"))
         )

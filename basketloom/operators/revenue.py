@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.ratios import ratio_at_least
 from basketloom.operators.containment import SetMatcher
-from basketloom.operators.mining import forecast, search, singletons
-from basketloom.operators.support import Support, count_items
+from basketloom.operators.mining import singletons
+from basketloom.operators.search import search
 from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import materialize
 
@@ -20,36 +20,40 @@ def high_revenue_itemsets(sales: DataFrame, min_share: float, min_baskets: int)
     """``items``, ``n_baskets`` and ``revenue`` of the sets that earn ``min_share`` of the total.
 
     ``sales`` has ``basket_id``, ``item`` and a positive integer ``amount``. A set earns what was
-    paid for its own items in the baskets that hold all of them.
+    paid for its own items in the baskets that hold all of them, and needs ``min_baskets`` of those.
     """
     amounts = materialize(sales.groupBy("basket_id", "item").agg(F.sum("amount").alias("amount")))
-    census = count_items(_priced_baskets(amounts), weight="total")
-    support = Support(min_share, exact=True)
-    promising = census.frequent(census.items, support).select("item")
-    # Without the hopeless items the baskets are short, and their totals a tighter bound.
-    baskets = materialize(_priced_baskets(lookup_join(amounts, promising, ["item"], "left_semi")))
+    takings = amounts.agg(F.sum("amount")).first()[0] or 0
+    often_enough = F.col("freq") >= max(min_baskets, 1)
 
-    def bounded(sets: DataFrame) -> DataFrame:
-        return SetMatcher(sets).count(baskets, revenue=F.col("total"))
+    def rich(sets: DataFrame, revenue: str = "revenue") -> DataFrame:
+        return sets.where(often_enough & ratio_at_least(revenue, takings, min_share))
 
-    def rich(sets: DataFrame) -> DataFrame:
-        enough = ratio_at_least("revenue", census.n_baskets, min_share)
-        return sets.where(enough & (F.col("freq") >= min_baskets))
+    totals = materialize(amounts.groupBy("basket_id").agg(F.sum("amount").alias("total")))
+    items = lookup_join(amounts, totals, ["basket_id"]).groupBy("item")
+    items = items.agg(F.count("*").alias("freq"), F.sum("amount"), F.sum("total"))
+    promising = materialize(rich(items.toDF("item", "freq", "revenue", "bound"), "bound"))
 
-    items = singletons(promising)
-    expected = items.unionByName(forecast(baskets, census, support, weight="total"))
-    candidates = items.unionByName(rich(search(expected, bounded, rich)).select("items"))
+    # Without the hopeless items the baskets are short, and their totals a tighter bound.
+    baskets = _priced_baskets(amounts, promising)
+    candidates = search(baskets, promising, rich, weights=["revenue"]).qualified.select("items")
 
-    members = SetMatcher(candidates.withColumn("item", F.explode("items")), by=["item"])
-    earned = members.count(baskets.select("items", F.inline("sales")), revenue=F.col("amount"))
+    members = candidates.withColumn("item", F.explode("items"))
+    sold = _priced_baskets(amounts, members).where(F.size("items") > 1)
+    earned = SetMatcher(members, by=["item"]).count(
+        sold.select("items", F.inline("sales")), revenue=F.col("amount")
+    )
     priced = earned.groupBy("items").agg(
         F.max("freq").alias("freq"), F.sum("revenue").alias("revenue")
     )
+    priced = priced.unionByName(singletons(promising.drop("bound")))
     return rich(priced).withColumnRenamed("freq", "n_baskets")
 
 
-def _priced_baskets(amounts: DataFrame) -> DataFrame:
-    baskets = amounts.groupBy("basket_id").agg(
-        F.collect_list(F.struct("item", "amount")).alias("sales"), F.sum("amount").alias("total")
+def _priced_baskets(amounts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Baskets of just the ``wanted`` items, with their ``sales`` and the ``revenue`` of those."""
+    kept = lookup_join(amounts, wanted.select("item"), ["item"], "left_semi")
+    baskets = kept.groupBy("basket_id").agg(
+        F.collect_list(F.struct("item", "amount")).alias("sales"), F.sum("amount").alias("revenue")
     )
-    return baskets.select("sales", "total", F.col("sales.item").alias("items"))
+    return baskets.select("sales", "revenue", F.col("sales.item").alias("items"))

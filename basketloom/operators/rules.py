@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from basketloom.functions.ratios import ratio_at_least, wide
 from basketloom.functions.sets import set_text
 from basketloom.functions.tokens import item_order
-from basketloom.runtime.joins import broadcast_if, fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import broadcast_if, lookup_join, materialize_measured, task_count
 from basketloom.runtime.numbering import number_rows
-from basketloom.runtime.workspace import materialize
 
 
 def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -32,13 +31,12 @@ def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     antecedent present are kept. A longer rule is kept only if every parent is kept and is strictly
     less confident, so one dropped parent drops even a rule of confidence 1.
     """
-    rules = materialize(rules)
+    rules, _, small = materialize_measured(rules)
     size = F.size("antecedent")
     shortest, longest = rules.agg(F.min(size), F.max(size)).first()
     if shortest == longest:
         return rules
 
-    small = fits_broadcast(rules)
     parent = F.array_remove("antecedent", F.col("left_out"))
     levels = [rules.where(size == shortest)]
     for length in range(shortest + 1, longest + 1):
@@ -53,7 +51,10 @@ def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             broadcast_if(small, parents), [*by, "parent", "consequent"]
         )
         beaten = links.where("confidence > parent_confidence").groupBy(*rules.columns).count()
-        levels.append(materialize(beaten.where(F.col("count") == length).drop("count")))
+        kept = materialize_measured(beaten.where(F.col("count") == length).drop("count"))
+        if kept.n_rows == 0:
+            break
+        levels.append(kept.rows)
     return reduce(DataFrame.unionByName, levels)
 
 
@@ -131,5 +132,5 @@ def _with_confidence(splits: DataFrame, itemsets: DataFrame, by: Sequence[str])
     antecedents = itemsets.select(
         *by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")
     )
-    rules = splits.join(antecedents.hint("shuffle_hash"), [*by, "antecedent"])
+    rules = splits.join(antecedents, [*by, "antecedent"])
     return rules.withColumn("confidence", F.col("freq") / F.col("antecedent_freq"))

@@ -14,7 +14,10 @@ from basketloom.runtime.workspace import cached, carry_over, materialize
 
 # A shopper's purchases of one item are spread over as many join keys as keep each below this.
 PURCHASES_PER_SALT = 10_000
+# A shopper's sequences are spread over one join key for every so many items the shopper buys.
+ITEMS_PER_PART = 32
 
+_PROFILE_KEY = ["shopper_id", "part"]
 _TIMES_KEY = ["shopper_id", "code", "salt"]
 
 
@@ -39,17 +42,21 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     few_items = fits_broadcast(items)
 
     spans = lookup_join(spans, items, ["item"], small=few_items)
-    latest = F.collect_list(F.struct("code", "last", "salts")).alias("latest")
-    profiles = spans.groupBy("shopper_id").agg(latest)
+    latest = F.collect_list(F.struct("code", "first", "last", "salts")).alias("latest")
+    parts = F.ceil(F.count("*") / ITEMS_PER_PART).alias("parts")
+    shoppers = materialize(spans.groupBy("shopper_id").agg(latest, parts))
+    profiles = shoppers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     times = _salted_times(lookup_join(purchases, items, ["item"], small=few_items), spans)
 
     sequences = items.select(F.col("code").alias("prefix"), F.array("item").alias("sequence"))
-    ends = spans.select("shopper_id", F.col("code").alias("prefix"), F.col("first").alias("end"))
+    ends = shoppers.select("shopper_id", "parts", F.inline("latest")).select(
+        "shopper_id", "parts", F.col("code").alias("prefix"), F.col("first").alias("end")
+    )
     levels = []
-    # Both sides that every pass joins to are partitioned once, so only the ends are shuffled.
+    # Both sides that every pass joins to are laid out once, so only the ends are shuffled.
     with (
-        cached(profiles.repartition("shopper_id")) as profiles,
-        cached(times.repartition(*_TIMES_KEY)) as times,
+        cached(_keyed(profiles.drop("parts"), _PROFILE_KEY)) as profiles,
+        cached(_keyed(times, _TIMES_KEY)) as times,
     ):
         while True:
             steps = _next_steps(ends, profiles)
@@ -68,10 +75,15 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
             ends = carry_over(_earliest_ends(taken, times))
 
 
+def _keyed(rows: DataFrame, key: list[str]) -> DataFrame:
+    return rows.repartition(*key).sortWithinPartitions(*key)
+
+
 def _next_steps(ends: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each shopper's sequences with every item that the shopper buys again afterwards."""
-    joined = ends.join(profiles.hint("shuffle_hash"), "shopper_id")
-    return joined.select("shopper_id", "prefix", "end", F.inline("latest")).where("last > end")
+    spread = ends.withColumn("part", F.pmod(F.xxhash64("prefix"), "parts"))
+    joined = spread.join(profiles.hint("merge"), _PROFILE_KEY)
+    return joined.select(*ends.columns, F.inline("latest")).where("last > end")
 
 
 def _salted_times(purchases: DataFrame, spans: DataFrame) -> DataFrame:
@@ -84,9 +96,9 @@ def _salted_times(purchases: DataFrame, spans: DataFrame) -> DataFrame:
 def _earliest_ends(steps: DataFrame, times: DataFrame) -> DataFrame:
     salted = steps.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     return (
-        salted.join(times.hint("shuffle_hash"), _TIMES_KEY)
+        salted.join(times.hint("merge"), _TIMES_KEY)
         .where("paid_at > end")
-        .groupBy("shopper_id", F.col("id").alias("prefix"))
+        .groupBy("shopper_id", "parts", F.col("id").alias("prefix"))
         .agg(F.min("paid_at").alias("end"))
     )
 
@@ -122,5 +134,6 @@ def next_visit_rules(visits: DataFrame, min_count: int, min_confidence: float) -
         .where(F.col("freq") >= min_count)
     )
     starts = steps.select(F.explode("earlier").alias("antecedent")).groupBy("antecedent").count()
-    rules = counts.join(starts, "antecedent").where(ratio_at_least("freq", "count", min_confidence))
+    rules = lookup_join(counts, materialize(starts), ["antecedent"])
+    rules = rules.where(ratio_at_least("freq", "count", min_confidence))
     return rules.withColumn("confidence", F.col("freq") / F.col("count")).drop("count")

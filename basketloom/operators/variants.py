@@ -7,65 +7,23 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import month_start
 from basketloom.functions.ratios import as_written, wide
-from basketloom.functions.sets import set_text
 from basketloom.operators.candidates import candidate_itemsets
 from basketloom.operators.containment import SetMatcher
-from basketloom.operators.dictionary import keep_items
 from basketloom.operators.itemsets import count_support
-from basketloom.operators.mining import mine, singletons
-from basketloom.operators.pairs import frequent_pairs
+from basketloom.operators.mining import mine, mine_rows, singletons
 from basketloom.operators.support import Support, count_items
 from basketloom.runtime.joins import fits_broadcast, lookup_join
-from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
 
 ITEM_LABEL = "i:"
 CATEGORY_LABEL = "c:"
 
-# Each search for the threshold of a top-k list starts this many times lower than the last.
-_THRESHOLD_STEP = 4
-
 
 def distinct_items(baskets: DataFrame) -> DataFrame:
     """Remove repeats within baskets, so that single items count baskets like larger sets do."""
     return baskets.withColumn("items", F.array_distinct("items"))
 
 
-def top_k_itemsets(baskets: DataFrame, k: int) -> DataFrame:
-    """The ``k`` commonest sets of three or more items, with ``place`` from 1.
-
-    Ties go to the smaller set, then by text. A set therefore comes after all its subsets, and each
-    size can be grown from just the best ``k`` so far, however many sets tie.
-    """
-    order = [F.desc("freq"), F.size("items"), set_text("items")]
-    baskets, triples = _common_triples(distinct_items(baskets.select("items")), k)
-    best = newest = materialize(triples.orderBy(*order).limit(k))
-    size = 3
-    while not newest.isEmpty():
-        size += 1
-        grown = count_support(baskets, candidate_itemsets(newest), min_count=1)
-        best = materialize(best.unionByName(grown).orderBy(*order).limit(k))
-        newest = best.where(F.size("items") == size)
-    return number_rows(best, order, "place").withColumn("place", (F.col("place") + 1).cast("int"))
-
-
-def _common_triples(baskets: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """All triples down to a count that ``k`` of them reach, and the baskets cut to their items."""
-    items = count_items(baskets).items
-    # It takes about this many items to form k triples, so the k-th is no commoner than the last.
-    commonest = items.orderBy(F.desc("freq")).limit(math.ceil((6 * k) ** (1 / 3)))
-    min_count = commonest.agg(F.min("freq")).first()[0] or 1
-    while True:
-        # A count of 1 admits every triple of the longest basket, so it is the very last resort.
-        min_count = max(min_count // _THRESHOLD_STEP, 2 if min_count > 2 else 1)
-        reduced = materialize(keep_items(baskets, items.where(F.col("freq") >= min_count)))
-        pairs = frequent_pairs(reduced, Support(floor=min_count))
-        pairs = materialize(pairs.select(F.array("item_a", "item_b").alias("items")))
-        triples = materialize(count_support(reduced, candidate_itemsets(pairs), min_count))
-        if min_count == 1 or triples.count() >= k:
-            return reduced, triples
-
-
 def sampled_itemsets(
     baskets: DataFrame, key: str, support: float, error: float, risk: float = 1e-12, seed: int = 0
 ) -> DataFrame:
@@ -95,8 +53,9 @@ def taxonomy_itemsets(rows: DataFrame, categories: DataFrame, support: Support)
     small = fits_broadcast(parents)
     labelled = rows.select("basket_id", item_label).dropna()
     labelled = lookup_join(labelled, parents, ["label"], "left", small)
-    labels = F.concat(F.collect_set("label"), F.collect_set("parent")).alias("items")
-    itemsets = mine(materialize(labelled.groupBy("basket_id").agg(labels)), support).itemsets
+    labels = F.explode(F.array_compact(F.array("label", "parent"))).alias("item")
+    model, _ = mine_rows(labelled.select("basket_id", labels).distinct(), "basket_id", support)
+    itemsets = model.itemsets
 
     members = itemsets.withColumn("label", F.explode("items"))
     redundant = lookup_join(members, parents, ["label"], small=small).where(

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.operators import covers, evaluation, itemsets, pairs, variants
-from basketloom.operators.dictionary import itemset_lines
+from basketloom.operators import covers, dictionary, evaluation, itemsets, pairs, top_k, variants
 from basketloom.operators.mining import mine
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.queries import common
@@ -21,9 +20,10 @@ def frequent_itemsets(
 
 
 def decode_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frequent set as a line of the model files, rarest item first, with its count."""
+    """The model in its compact form, sets of ranks, decoded to lines with the rarest item first."""
     model = mine(transactions(spark, data_dir))
-    return itemset_lines(model.itemsets, model.dictionary).select("line", "freq")
+    rank_sets = dictionary.encode_baskets(model.itemsets, model.dictionary)
+    return dictionary.decode_lines(rank_sets, model.dictionary).select("line", "freq")
 
 
 def low_support_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def closed_and_maximal_itemsets(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_k_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5,000 commonest sets of three or more items."""
-    best = variants.top_k_itemsets(transactions(spark, data_dir), 5_000)
+    best = top_k.top_k_itemsets(transactions(spark, data_dir), 5_000)
     return best.select("place", shown("items"), F.size("items").alias("size"), "freq")
 
 

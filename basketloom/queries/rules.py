@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketloom.operators import affinity, rules, variants
 from basketloom.operators.evaluation import backtest_rules
 from basketloom.operators.mining import mine
+from basketloom.operators.similarity import similar_items
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.queries.common import mined_rules, saved_rules, shown, transactions
 from basketloom.runtime.workspace import new_folder
@@ -67,7 +68,7 @@ def substitute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items of five or more lines that share at least 30% of their lines. None is missed."""
-    return affinity.similar_items(transactions(spark, data_dir), min_similarity=0.3, min_each=5)
+    return similar_items(transactions(spark, data_dir), min_similarity=0.3, min_each=5)
 
 
 def backtest_saved_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from basketloom.operators import affinity, graph, revenue, sequences, sketches,
 from basketloom.operators.baskets import collect_baskets, dated_baskets, purchases, visits
 from basketloom.operators.mining import mine
 from basketloom.operators.recommend import Recommender
+from basketloom.operators.replay import replay_suggestions
 from basketloom.operators.rules import kept_rules
+from basketloom.operators.similarity import similar_items
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.plans import table_job
 from basketloom.queries.common import TILL_SUPPORT, catalog, checkouts, scans, shown, till_baskets
@@ -61,6 +63,11 @@ def emerging_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.withColumn("items", shown("items"))
 
 
+def replay_till_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each item would have been suggested at the till, and how often it was bought."""
+    return replay_suggestions(scans(spark, data_dir), TILL_SUPPORT)
+
+
 def purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders in which many shoppers buy items across their visits."""
     bought = purchases(scans(spark, data_dir), checkouts(spark, data_dir))
@@ -85,7 +92,7 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of items that chains of strong co-purchase link, for shelves and bundles."""
-    links = affinity.similar_items(till_baskets(spark, data_dir), min_similarity=0.1, min_both=3)
+    links = similar_items(till_baskets(spark, data_dir), min_similarity=0.1, min_both=3)
     return graph.item_communities(links)
 
 

@@ -1,8 +1,9 @@
 """Joins that stand up to hot keys: broadcast after measuring, salted or blocked when too large."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.runtime.workspace import materialize
@@ -13,6 +14,15 @@ SALTS = 16
 
 # Offsets, null bits and padding make a stored row about this much larger than its values.
 _STORAGE_OVERHEAD = 3
+_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+class Measured(NamedTuple):
+    """A stored frame, its number of rows, and whether it fits a broadcast."""
+
+    rows: DataFrame
+    n_rows: int
+    small: bool
 
 
 def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
@@ -23,8 +33,19 @@ def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against the broadcast limit. This runs it, so pass one that is cheap."""
-    text_bytes = F.sum(F.octet_length(F.struct("*").cast("string")))
-    return within_broadcast_limit(frame.sparkSession, frame.agg(text_bytes).first()[0] or 0)
+    return within_broadcast_limit(frame.sparkSession, frame.agg(_text_bytes()).first()[0])
+
+
+def materialize_measured(frame: DataFrame) -> Measured:
+    """``materialize`` a frame and measure it on the way, without a job for the measurement."""
+    figures = Observation()
+    rows = materialize(frame.observe(figures, F.count("*").alias("rows"), _text_bytes()))
+    small = within_broadcast_limit(frame.sparkSession, figures.get["bytes"])
+    return Measured(rows, figures.get["rows"], small)
+
+
+def _text_bytes() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")))).alias("bytes")
 
 
 def broadcast_if(small: bool, frame: DataFrame) -> DataFrame:
@@ -94,3 +115,9 @@ def cogroup_in_blocks(
 def task_count(frame: DataFrame) -> int:
     """How many tasks to give work whose cost is far above the size of its input."""
     return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def partition_count(frame: DataFrame) -> int:
+    """Partitions of bounded size for a frame, and at least one per core. This runs the frame."""
+    n_bytes = frame.agg(_text_bytes()).first()[0] * _STORAGE_OVERHEAD
+    return max(task_count(frame), n_bytes // _PARTITION_BYTES + 1)

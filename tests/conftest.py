@@ -55,15 +55,22 @@ def awkward(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small():
-    return Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium():
-    return Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+def small(sample_tables):
+    return Expected(f"{sample_tables}/sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large():
-    return Expected(f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+def medium(sample_tables):
+    return Expected(f"{sample_tables}/sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large(sample_tables):
+    return Expected(f"{sample_tables}/sf0.1")

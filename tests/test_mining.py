@@ -1,4 +1,5 @@
-from unittest.mock import patch
+import random
+from itertools import combinations, islice
 
 import pytest
 from hypothesis import given, settings
@@ -7,12 +8,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from basketloom import Support, count_support, frequent_pairs, mine
-from basketloom.operators import mining
+from basketloom.operators import mining, search, top_k
 from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.candidates import candidate_itemsets
 from basketloom.operators.dictionary import decode_itemsets, encode_baskets, keep_items
 from basketloom.operators.incremental import model_from_rows, model_rows, update_model
-from basketloom.operators.variants import top_k_itemsets
+from basketloom.operators.revenue import high_revenue_itemsets
+from basketloom.operators.top_k import top_k_itemsets
 from tests import brute_force as bf
 from tests import examples
 from tests.helpers import assert_rows, baskets_of, counts_of, frame, random_lines, rows_of
@@ -60,14 +62,11 @@ def test_mining_equals_brute_force_however_the_rows_lie(spark, seed, support, nu
     assert counts_of(model.itemsets) == model_of(lines, support)
 
 
-@pytest.mark.parametrize(
-    ("setting", "value"),
-    [("FORECAST_BASKETS", 40), ("FORECAST_SETS", 5), ("MAX_ITEMS_FOR_LISTED_PAIRS", 0)],
-)
-def test_a_poor_or_missing_forecast_loses_nothing(spark, monkeypatch, setting, value):
-    monkeypatch.setattr(mining, setting, value)
-    lines = random_lines(1, 300)
-    assert counts_of(mine(baskets_of(spark, lines), 0.03).itemsets) == model_of(lines, 0.03)
+@pytest.mark.parametrize("sets_per_pass", [0, 150, 10**6])
+def test_the_levels_per_pass_change_no_result(spark, monkeypatch, sets_per_pass):
+    monkeypatch.setattr(search, "SETS_PER_PASS", sets_per_pass)
+    lines = random_lines(1, 20_000)
+    assert counts_of(mine(baskets_of(spark, lines), 0.001).itemsets) == model_of(lines, 0.001)
 
 
 def test_tasks_that_fail_halfway_are_not_counted_twice(spark):
@@ -108,25 +107,68 @@ def test_encoding_keeps_every_basket_and_can_be_undone(spark, either_join):
     assert_rows(decode_itemsets(encoded, dictionary), [(0, ["a", "b"]), (2, ["a"])])
 
 
+def updated(spark, before, added, support):
+    """Swap the last line for others. Returns the new sets, and whether the history was read."""
+    stored = model_rows(mine(baskets_of(spark, before), support))
+    delta = baskets_of(spark, before[-1:] + added).withColumn(
+        "weight", F.when(F.col("user_id") == 0, -1).otherwise(1)
+    )
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    history = baskets_of(spark, before[:-1] + added)
+    old = model_from_rows(stored, Support(support))
+    model = update_model(old, delta, history.mapInArrow(watch, history.schema))
+    return counts_of(model.itemsets), rows_read.value > 0
+
+
 @pytest.mark.parametrize(
     ("added", "reads_history"), [(["1 2"], False), (["4 5 6 2"] * 6, True)], ids=["small", "drift"]
 )
 def test_an_update_reads_the_history_only_when_the_border_moves(spark, added, reads_history):
-    before = examples.TRANSACTIONS
-    after = before[:-1] + added
-    stored = model_rows(mine(baskets_of(spark, before), examples.SUPPORT))
-    delta = baskets_of(spark, before[-1:] + added).withColumn(
-        "weight", F.when(F.col("user_id") == 0, -1).otherwise(1)
-    )
-    with patch.object(mining, "search", wraps=mining.search) as search:
-        old = model_from_rows(stored, Support(examples.SUPPORT))
-        model = update_model(old, delta, baskets_of(spark, after))
+    before, support = examples.TRANSACTIONS, examples.SUPPORT
+    expected = model_of(before[:-1] + added, support)
+    assert updated(spark, before, added, support) == (expected, reads_history)
+
 
-    assert counts_of(model.itemsets) == model_of(after, examples.SUPPORT)
-    assert search.called == reads_history
+def test_a_model_of_600_items_stays_incremental_even_for_a_pair_never_seen(spark):
+    before = [f"a{n} b{n} c{n}" for n in range(200)] * 5
+    added = ["a1 a2"] * 4 + ["b7 stranger"]
+    expected = model_of(before[:-1] + added, 0.0035)
+    assert expected[frozenset(["a1", "a2"])] == 4
+    assert updated(spark, before, added, 0.0035) == (expected, False)
 
 
 def test_top_k_is_bounded_when_a_billion_sets_tie(spark):
     line = " ".join(f"{number:02d}" for number in range(30))
     best = top_k_itemsets(baskets_of(spark, [line] * 4), 3).orderBy("place")
     assert rows_of(best) == [(["00", "01", f"0{n + 1}"], 4, n) for n in (1, 2, 3)]
+
+
+def test_top_k_lists_only_the_ties_it_needs_from_a_long_line(spark):
+    tokens = [f"x{number:04d}" for number in range(1_000)]
+    best = top_k_itemsets(baskets_of(spark, ["1 2 3"] * 20 + [" ".join(tokens)]), 1_500)
+    ties = ((list(items), 1) for items in islice(combinations(tokens, 3), 1_499))
+    expected = [(*row, place) for place, row in enumerate([(["1", "2", "3"], 20), *ties], 1)]
+    assert_rows(best, expected)
+
+
+def test_top_k_widens_a_search_that_starts_too_narrow(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "_FIRST_TRIPLES_PER_SET", 1)
+    lines = random_lines(4, 80)
+    sets = [(sorted(items), n) for items, n in model_of(lines, 0).items() if len(items) >= 3]
+    sets.sort(key=lambda row: (-row[1], len(row[0]), row[0]))
+    expected = [(*row, place) for place, row in enumerate(sets[:40], 1)]
+    assert_rows(top_k_itemsets(baskets_of(spark, lines), 40), expected)
+
+
+def test_one_rich_long_basket_makes_no_revenue_candidates(spark):
+    sales = [(n, item, 100) for n in range(10) for item in "ab"]
+    sales += [(99, f"x{number}", 1) for number in range(50_000)]
+    sales = frame(spark, sales, "basket_id long, item string, amount long")
+    expected = [(["a"], 10, 1_000), (["b"], 10, 1_000), (["a", "b"], 10, 2_000)]
+    assert_rows(high_revenue_itemsets(sales, min_share=0.01, min_baskets=5), expected)

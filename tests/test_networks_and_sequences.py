@@ -23,8 +23,16 @@ def test_centrality_settles_on_a_star_where_scores_would_swing(spark):
     assert found == [("a", leaf, 1), ("b", leaf, 1), ("hub", pytest.approx(hub), 2)]
 
 
+def test_scattering_long_baskets_changes_no_score(spark, monkeypatch):
+    baskets = frame(spark, [(list("abcde"),), (list("ab"),), (list("ef"),)], "items array<string>")
+    together = rows_of(graph.item_centrality(baskets))
+    monkeypatch.setattr(graph, "LONG_BASKET", 2)
+    assert_rows(graph.item_centrality(baskets), together)
+
+
 def test_salting_a_busy_shopper_changes_no_sequence(spark, awkward, monkeypatch):
     monkeypatch.setattr(sequences, "PURCHASES_PER_SALT", 2)
+    monkeypatch.setattr(sequences, "ITEMS_PER_PART", 2)
     assert_rows(tills.purchase_sequences(spark, awkward.folder), awkward.purchase_sequences())
 
 

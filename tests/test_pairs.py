@@ -1,7 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 
 from basketloom import Support, frequent_pairs
-from basketloom.operators import pairs
+from basketloom.operators import pairs, similarity
+from basketloom.queries import rules
 from tests import brute_force as bf
 from tests.helpers import assert_rows, baskets_of, random_lines
 
@@ -27,3 +30,12 @@ def test_a_basket_of_five_billion_pairs_is_not_expanded(spark):
     baskets = baskets_of(spark, [" ".join(items), *map(" ".join, couples)])
     counts = frequent_pairs(baskets, Support(floor=2)).select("item_a", "item_b", "freq")
     assert_rows(counts, [(*couple, 2) for couple in couples])
+
+
+def test_the_similarity_join_forms_few_of_the_pairs_and_misses_none(spark, medium):
+    with patch.object(similarity, "pairs_across", wraps=pairs.pairs_across) as pairs_across:
+        assert_rows(rules.approx_similar_items(spark, medium.folder), medium.approx_similar_items())
+
+    held = bf.basket_counts(medium.baskets)
+    unfiltered = sum(n for (a, b), n in medium.line_pairs.items() if min(held[a], held[b]) >= 5)
+    assert pairs.pairs_across(*pairs_across.call_args.args).count() < unfiltered / 3

@@ -1,9 +1,17 @@
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark import Broadcast
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from basketloom.runtime.broadcasts import releasing_broadcasts, share
+from basketloom.runtime.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    lookup_join,
+    materialize_measured,
+)
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import new_folder, shared_folder
 from tests.helpers import assert_rows, frame, plan_of
@@ -34,6 +42,15 @@ def test_a_few_wide_rows_can_be_too_large_to_broadcast(spark, configure):
     configure(BROADCAST_LIMIT_SETTING, "10000")
     assert fits_broadcast(spark.range(3).select(F.lit("x")))
     assert not fits_broadcast(spark.range(3).select(F.lit("x" * 5_000)))
+    assert materialize_measured(spark.range(3).select(F.lit("x" * 5_000)))[1:] == (3, False)
+    assert materialize_measured(spark.range(0))[1:] == (0, True)
+
+
+def test_a_block_releases_its_own_broadcasts_only(spark):
+    share(spark, "outside")
+    with patch.object(Broadcast, "unpersist", autospec=True) as unpersist, releasing_broadcasts():
+        inside = share(spark, "inside")
+    unpersist.assert_called_once_with(inside)
 
 
 def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcasts, configure):
