@@ -1,64 +1,72 @@
 """A vector for each item from the company it keeps.
 
 The vectors span the leading eigenvectors of the normalized co-purchase matrix, found by subspace
-iteration (Halko, Martinsson and Tropp, 2011). The matrix product is a join and a sum; the only
-thing that is collected is a Gram matrix with one row and column per dimension.
+iteration (Halko, Martinsson and Tropp, 2011). The matrix is never listed: what an item receives
+through a basket is the basket's sum less its own part, so every co-purchase counts and a pass is
+linear in the basket's size. Only a Gram matrix, with a row and column per dimension, is collected.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.operators.affinity import pair_rules
-from basketloom.operators.pairs import frequent_pairs
-from basketloom.operators.support import Support, frequent_items
-from basketloom.runtime.joins import fits_broadcast, lookup_join
+from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
 
 # An item keeps this much of its own vector per pass, so one without partners still has a direction.
 _SELF_WEIGHT = 0.05
+# Added to every degree, so that a few rare items that only meet each other claim no dimension.
+_DEGREE_PRIOR = 20
 
 
 def item_vectors(
     baskets: DataFrame, min_baskets: int, dimensions: int = 32, passes: int = 3, seed: int = 0
 ) -> DataFrame:
-    """A unit ``vector`` for each ``item`` that at least ``min_baskets`` baskets hold."""
-    baskets = materialize(baskets.select(F.array_distinct("items").alias("items")))
+    """A unit ``vector`` for each ``item`` that at least ``min_baskets`` baskets hold.
+
+    Rarer items get no row, but take part in the learning like all others.
+    """
+    sets = baskets.select(F.array_distinct("items").alias("items"))
+    sets = materialize(sets.withColumn("basket", F.monotonically_increasing_id()))
+    # An item spreads a weight of one over its company in a basket, so its degree is its count.
+    share = F.zeroifnull(F.try_divide(F.lit(1), F.size("items") - 1)).alias("share")
+    members = sets.select("basket", share, F.explode("items").alias("item"))
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     start = F.transform(axes, lambda axis: F.xxhash64("item", axis, F.lit(seed)) / 2.0**63)
-    items = frequent_items(baskets, Support(floor=min_baskets))
-    vectors = materialize(items.select("item", start.alias("vector")))
-    small = fits_broadcast(vectors)
-    links = _normalized_links(baskets, items, min_baskets, small)
-
-    sums = F.array(*(F.sum(F.col("weight") * F.col("vector")[axis]) for axis in range(dimensions)))
+    vectors = members.groupBy("item").agg(F.count("*").alias("freq")).withColumn("vector", start)
+    vectors, _, small = materialize_measured(vectors)
     for _ in range(passes):
-        partners = _orthonormalize(vectors, dimensions).toDF("partner", "vector")
-        received = lookup_join(links, partners, ["partner"], small=small)
-        vectors = materialize(received.groupBy("item").agg(sums.alias("vector")))
+        vectors = materialize(_orthonormalize(vectors, dimensions))
+        vectors = materialize(_multiply(members, vectors, dimensions, small))
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    measured = vectors.withColumn("length", length)
+    measured = vectors.where(F.col("freq") >= min_baskets).withColumn("length", length)
     unit = F.transform("vector", lambda value: value / F.col("length"))
     return measured.select("item", unit.alias("vector"))
 
 
-def _normalized_links(
-    baskets: DataFrame, items: DataFrame, min_baskets: int, small: bool
-) -> DataFrame:
-    """``item``, ``partner`` and ``weight``: shared baskets over the mean of both items' degrees."""
-    pairs = frequent_pairs(baskets, Support(floor=2), item_filter=F.col("freq") >= min_baskets)
-    directed = pair_rules(pairs).select("antecedent", "consequent", "freq")
-    links = materialize(directed.toDF("item", "partner", "weight"))
-    degrees = materialize(links.groupBy("item").agg(F.sum("weight")))
-    for end in ("item", "partner"):
-        links = lookup_join(links, degrees.toDF(end, "degree"), [end], small=small)
-        links = links.withColumn("weight", F.col("weight") / F.sqrt("degree")).drop("degree")
-    loops = items.select("item", "item", F.lit(_SELF_WEIGHT)).toDF("item", "partner", "weight")
-    return materialize(links.unionByName(loops))
+def _multiply(members: DataFrame, vectors: DataFrame, dimensions: int, small: bool) -> DataFrame:
+    """One product with the normalized co-purchase matrix, through the baskets."""
+
+    def weighted_sum(weight: Column) -> Column:
+        sums = (F.sum(weight * F.col("vector")[axis]) for axis in range(dimensions))
+        return F.array(*sums).alias("vector")
+
+    scale = 1 / F.sqrt(F.col("freq") + _DEGREE_PRIOR)
+    offers = lookup_join(members, vectors, ["item"], small=small)
+    totals = offers.groupBy("basket").agg(weighted_sum(scale))
+    received = (
+        members.join(totals.hint("merge"), "basket")
+        .groupBy("item")
+        .agg(weighted_sum(F.col("share")), F.sum("share").alias("echo"))
+        .withColumnRenamed("vector", "received")
+    )
+    own = _SELF_WEIGHT - F.col("echo") * scale * scale
+    product = F.zip_with("received", "vector", lambda theirs, mine: scale * theirs + own * mine)
+    return vectors.join(received, "item").select("item", "freq", product.alias("vector"))
 
 
 def _orthonormalize(vectors: DataFrame, dimensions: int) -> DataFrame:

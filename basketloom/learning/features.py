@@ -1,25 +1,38 @@
 """Preparing baskets for Spark ML."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from basketloom.runtime.joins import task_count
+from basketloom.operators.dictionary import encode_baskets
+from basketloom.runtime.joins import materialize_measured, partition_count
+from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
 
-# Spark ML sends a model's parameters to every task, so the number of features must be bounded.
-MAX_FEATURES = 1 << 16
 
+class ItemVectorizer:
+    """Gives each of some ``items`` a feature of its own, however many there are."""
 
-def item_vectorizer(items: DataFrame) -> CountVectorizerModel | HashingTF:
-    """A transformer that adds ``features``, a 0 or 1 per item, to baskets cut down to ``items``.
+    def __init__(self, items: DataFrame) -> None:
+        numbered = number_rows(items.select("item"), ["item"], "feature")
+        self._features, self.size, self._small = materialize_measured(numbered)
 
-    Beyond ``MAX_FEATURES`` items, several share a feature by hashing.
-    """
-    vocabulary = sorted(row.item for row in items.select("item").take(MAX_FEATURES + 1))
-    if 0 < len(vocabulary) <= MAX_FEATURES:
-        return CountVectorizerModel.from_vocabulary(vocabulary, "items", "features", binary=True)
-    return HashingTF(numFeatures=MAX_FEATURES, binary=True, inputCol="items", outputCol="features")
+    def transform(self, baskets: DataFrame) -> DataFrame:
+        """Add ``features``: a sparse vector with a 1 for each known item of the basket."""
+        saved = baskets.withColumn("_items", F.col("items"))
+        coded = encode_baskets(saved, self._features, "feature", self._small)
+        # The fields of Spark's sparse vector. JSON is the one way to them that needs no UDF.
+        fields = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(max(self.size, 1)).alias("size"),
+            F.col("items").alias("indices"),
+            F.array_repeat(F.lit(1.0), F.size("items")).alias("values"),
+        )
+        as_json = F.to_json(F.struct(fields.alias("vector")))
+        vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+        return coded.withColumns({"features": vector, "items": F.col("_items")}).drop("_items")
 
 
 def k_means(k: int, output: str, seed: int) -> KMeans:
@@ -29,4 +42,5 @@ def k_means(k: int, output: str, seed: int) -> KMeans:
 
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
     """Store rows in an order that depends on their key alone, so that a seeded fit repeats."""
-    return materialize(rows.repartition(task_count(rows), *key).sortWithinPartitions(*key))
+    rows = materialize(rows)
+    return materialize(rows.repartition(partition_count(rows), *key).sortWithinPartitions(*key))

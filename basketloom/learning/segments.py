@@ -7,14 +7,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketloom.learning.features import in_fixed_layout, item_vectorizer, k_means
+from basketloom.learning.features import ItemVectorizer, in_fixed_layout, k_means
 from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
 
-# Topics are learned in mini-batches that add up to one pass over the baskets, or more if few.
-_STEPS = 20
-_MIN_STEP_BASKETS = 500
+# Topics are fitted by EM, which sees every basket in every pass. Spark's online optimizer draws
+# with replacement, and so misses a third of the baskets per pass even at a sampling rate of 1.
+TOPIC_PASSES = 25
+# EM adds these, less 1, to its counts. Spark's defaults would drown a short basket.
+_TOPIC_PRIORS = {"docConcentration": [1.1], "topicConcentration": 1.01}
 
 
 def basket_segments(
@@ -26,7 +28,7 @@ def basket_segments(
     distinct = in_fixed_layout(compact_baskets(reduced, min_size=0), "items")
     if distinct.count() < 2:
         return reduced.select(key, F.lit(0).alias("segment"), n_known)
-    vectorizer = item_vectorizer(items)
+    vectorizer = ItemVectorizer(items)
     kmeans = k_means(n_segments, "segment", seed).setWeightCol("weight").setTol(0.01)
     model = kmeans.fit(vectorizer.transform(distinct))
     return model.transform(vectorizer.transform(reduced)).select(key, "segment", n_known)
@@ -51,9 +53,8 @@ def basket_topics(
     if n_known == 0:
         mixed = reduced.withColumn("mix", even)
     else:
-        vectors = item_vectorizer(items).transform(reduced)
-        rate = min(1.0, max(1 / _STEPS, _MIN_STEP_BASKETS / n_known))
-        lda = LDA(k=n_topics, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0, seed=seed)
+        vectors = materialize(ItemVectorizer(items).transform(reduced))
+        lda = LDA(k=n_topics, optimizer="em", maxIter=TOPIC_PASSES, seed=seed, **_TOPIC_PRIORS)
         inferred = lda.fit(vectors.where(known)).transform(vectors)
         mix = F.when(known, vector_to_array("topicDistribution")).otherwise(even)
         mixed = materialize(inferred.select(key, "items", mix.alias("mix")))

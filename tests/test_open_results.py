@@ -6,14 +6,19 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.sql import functions as F
 
+from basketloom.learning import segments
+from basketloom.learning.features import ItemVectorizer
 from basketloom.learning.neighbours import nearest_neighbours
 from basketloom.learning.tastes import shopper_recommendations
 from basketloom.operators import variants
+from basketloom.operators.support import count_items
 from basketloom.queries import common, itemsets, learned, streams, tills
 from tests import brute_force as bf
 from tests.awkward_tables import awkward_tables, write_tables
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, baskets_of, frame, rows_of
 
 JUNE = datetime(2025, 6, 1)
 
@@ -36,12 +41,14 @@ def test_sampled_supports_stay_within_the_error(spark, medium):
     assert 0 < max(errors) <= error
 
 
-def test_the_code_table_saves_what_it_claims(spark, small):
+def test_each_pick_of_the_code_table_is_the_best_and_saves_what_it_claims(spark, small):
     picks = sorted(rows_of(itemsets.compressing_itemsets(spark, small.folder)))
     baskets = [set(basket) for basket in small.baskets]
     n_symbols = sum(map(len, baskets))
     for pick_no, line, n_uses, saved, left in picks:
         assert left == n_symbols - sum(pick[3] for pick in picks[:pick_no])
+        holders = bf.Holders(baskets)
+        assert saved == max(holders.count(s) * (len(s) - 1) - len(s) - 1 for s in small.model)
         items = set(line.split(" "))
         using = [basket for basket in baskets if items <= basket]
         assert (n_uses, saved) == (len(using), len(using) * (len(items) - 1) - len(items) - 1)
@@ -193,15 +200,15 @@ def test_neighbours_are_found_across_cells_and_among_copies(spark, monkeypatch):
 
 def test_segments_gather_similar_baskets(spark, medium):
     rows = rows_of(learned.learned_basket_segments(spark, medium.folder))
-    txn_ids, segments, n_known = zip(*sorted(rows))
+    txn_ids, kinds, n_known = zip(*sorted(rows))
     known = [medium.known(basket) for basket in medium.baskets]
     assert list(txn_ids) == list(medium.transactions)
     assert list(n_known) == list(map(len, known))
-    assert set(segments) <= set(range(8))
-    assert len(set(zip(known, segments))) == len(set(known))
+    assert set(kinds) <= set(range(8))
+    assert len(set(zip(known, kinds))) == len(set(known))
 
     points = pd.DataFrame([[float(item in items) for item in medium.ranks] for items in known])
-    within = (points - points.groupby(np.array(segments)).transform("mean")) ** 2
+    within = (points - points.groupby(np.array(kinds)).transform("mean")) ** 2
     ratio = within.to_numpy().sum() / ((points - points.mean()) ** 2).to_numpy().sum()
     assert ratio <= 0.85
 
@@ -227,7 +234,23 @@ def test_topics_recover_themes_that_share_no_item(spark, tmp_path):
 
     assert sorted(mixes) == list(range(901))
     assert [sum(row[2] for row in mix) for mix in mixes.values()] == pytest.approx([1] * 901)
-    assert len({row[2] for row in mixes.pop(900)}) == 1
+    assert len({row[2] for row in mixes.pop(900)}) > 1, "an item seen once is part of the model"
     for txn_id, mix in mixes.items():
         leading_items = max(mix, key=lambda row: row[2])[3].split()
         assert {item[0] for item in leading_items} == {"abc"[txn_id % 3]}
+
+
+def test_every_line_reaches_the_topic_model(spark, monkeypatch):
+    monkeypatch.setattr(segments, "TOPIC_PASSES", 1)
+    models, fit = [], LDA.fit
+    monkeypatch.setattr(LDA, "fit", lambda lda, rows: models.append(fit(lda, rows)) or models[-1])
+    baskets = baskets_of(spark, [f"own{number}" for number in range(20_000)])
+    segments.basket_topics(baskets, count_items(baskets).items, "user_id", n_topics=10)
+
+    assert models[0].topicsMatrix().toArray().sum(axis=1) == pytest.approx([1] * 20_000)
+
+
+def test_70000_items_keep_separate_features(spark):
+    items = spark.range(70_000).select(F.col("id").cast("string").alias("item"))
+    everything = baskets_of(spark, [" ".join(map(str, range(70_000)))])
+    assert ItemVectorizer(items).transform(everything).first().features.numNonzeros() == 70_000
