@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from basketloom.operators.recommend import NO_ANSWER
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.plans.file_job import FileJob, recommend_from_saved_model
+from basketloom.plans.promotion import retrain_and_promote
+from basketloom.plans.repair import repair_saved_model
 from basketloom.plans.table_job import mine_and_recommend_tables
 from basketloom.queries.catalog import all_queries
 from basketloom.runtime.session import build_session
@@ -38,6 +40,7 @@ def _run_files(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.min_support,
         arguments.marker,
         single_file=not arguments.many_files,
+        num_partitions=arguments.partitions,
     )
     if arguments.resume or arguments.mine_only:
         made = job.resume(stop_after_mining=arguments.mine_only)
@@ -51,6 +54,15 @@ def _run_saved(spark: SparkSession, arguments: argparse.Namespace) -> None:
     recommend_from_saved_model(spark, *paths, arguments.marker, not arguments.many_files)
 
 
+def _run_repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    repair_saved_model(spark, arguments.model, arguments.output)
+
+
+def _run_promote(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    paths = arguments.input, arguments.model, arguments.users, arguments.picks, arguments.output
+    retrain_and_promote(spark, *paths, arguments.min_support, arguments.partitions).show()
+
+
 def _run_tables(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Location(spark, arguments.table).require_present()
     mine_and_recommend_tables(
@@ -82,7 +94,7 @@ def _share(text: str) -> float:
 
 
 def _parser() -> argparse.ArgumentParser:
-    support, marker, parts = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    support, marker, parts, tasks = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     support.add_argument(
         "--min-support",
         type=_share,
@@ -90,13 +102,14 @@ def _parser() -> argparse.ArgumentParser:
         help="share of baskets that makes a set frequent (default: %(default)s)",
     )
     marker.add_argument("--marker", default=NO_ANSWER, help="the answer when no rule matches")
-    parts.add_argument("--many-files", action="store_true", help="write text in parallel parts")
+    parts.add_argument("--many-files", action="store_true", help="leave text in sorted parts")
+    tasks.add_argument("--partitions", type=int, default=0, help="tasks for mining (default: as read)")
 
     parser = argparse.ArgumentParser(prog="basketloom", description="Market-basket jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     files = commands.add_parser(
-        "files", parents=[support, marker, parts], help="mine D.dat and answer U.dat"
+        "files", parents=[support, marker, parts, tasks], help="mine D.dat and answer U.dat"
     )
     files.add_argument("input", help="folder holding D.dat and U.dat")
     files.add_argument("output", help="folder for freqItemset and recommends")
@@ -110,6 +123,21 @@ def _parser() -> argparse.ArgumentParser:
     saved.add_argument("output", help="folder for recommends")
     saved.set_defaults(run=_run_saved)
 
+    repair = commands.add_parser("repair", help="make a hand-edited saved model consistent")
+    repair.add_argument("model", help="folder holding the three model files")
+    repair.add_argument("output", help="new folder for the repaired files")
+    repair.set_defaults(run=_run_repair)
+
+    promote = commands.add_parser(
+        "promote", parents=[support, tasks], help="mine a model and serve it if it does better"
+    )
+    promote.add_argument("input", help="folder holding D.dat or D.dat.gz")
+    promote.add_argument("model", help="folder holding the three files of the model to beat")
+    promote.add_argument("users", help="Parquet table of user_id and line")
+    promote.add_argument("picks", help="Parquet table of user_id and the item added later")
+    promote.add_argument("output", help="folder for model versions, tests and served answers")
+    promote.set_defaults(run=_run_promote)
+
     tables = commands.add_parser(
         "tables", parents=[support, marker], help="mine and answer a long Parquet table"
     )

@@ -6,13 +6,19 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketloom.operators.mining import mine
+from basketloom.operators.mining import ItemsetModel, mine
 from basketloom.operators.recommend import NO_ANSWER, recommend
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.sources import model_files as files
 from basketloom.sources.folders import Location
 from basketloom.sources.tables import publish_parquet
-from basketloom.sources.text import content_digest, read_lines, read_transactions, read_user_baskets
+from basketloom.sources.text import (
+    content_digest,
+    find_text_input,
+    read_lines,
+    read_transactions,
+    read_user_baskets,
+)
 
 MODEL_FOLDER = "model"
 REJECTED_LINES_FOLDER = "rejected_model_lines"
@@ -23,8 +29,9 @@ _STAMP_FILE = "_MADE_FROM.json"
 class FileJob:
     """Reads the transactions and users of one folder, and writes itemsets and answers to another.
 
-    Outputs appear whole or not at all. With ``single_file`` off they are written in parallel, as
-    files that follow each other in name order.
+    Outputs appear whole or not at all. With ``single_file`` off they are left as parts that follow
+    each other in name order. A ``num_partitions`` above 0 spreads the transactions over that many
+    tasks, which a single gzipped file needs, since it cannot be read in parallel.
     """
 
     spark: SparkSession
@@ -33,6 +40,7 @@ class FileJob:
     min_support: float = DEFAULT_SUPPORT
     marker: str = NO_ANSWER
     single_file: bool = True
+    num_partitions: int = 0
 
     def __post_init__(self) -> None:
         Support(self.min_support)
@@ -45,7 +53,7 @@ class FileJob:
         itemsets.require_absent()
         answers.require_absent()
 
-        model = mine(read_transactions(self.spark, transactions), self.min_support)
+        model = self._mine(transactions)
         files.write_itemsets(model.itemsets, model.dictionary, itemsets.path, self.single_file)
         self._write_answers(read_user_baskets(self.spark, users), model.itemsets, answers.path)
 
@@ -66,7 +74,7 @@ class FileJob:
             return files.load_model(self.spark, self._output(MODEL_FOLDER).path)
 
         def save_model(path: str) -> None:
-            model = mine(read_transactions(self.spark, transactions), self.min_support)
+            model = self._mine(transactions)
             files.save_model(model.itemsets, model.dictionary, path)
 
         def write_itemsets(path: str) -> None:
@@ -84,9 +92,11 @@ class FileJob:
         )
 
     def _input(self, name: str) -> str:
-        location = Location(self.spark, self.input_folder) / name
-        location.require_present()
-        return location.path
+        return find_text_input(self.spark, self.input_folder, name)
+
+    def _mine(self, transactions: str) -> ItemsetModel:
+        baskets = read_transactions(self.spark, transactions)
+        return mine(baskets, self.min_support, num_partitions=self.num_partitions)
 
     def _output(self, name: str) -> Location:
         return Location(self.spark, self.output_folder) / name
@@ -125,8 +135,6 @@ def recommend_from_saved_model(
     single_file: bool = True,
 ) -> None:
     """Answer a user file without mining. Unusable model lines go to a table beside the answers."""
-    for name in (files.ITEMSETS_FILE, files.ITEM_RANKS_FILE, files.ITEM_LIST_FILE):
-        (Location(spark, model_folder) / name).require_present()
     Location(spark, users_path).require_present()
     target = Location(spark, output_folder) / files.RECOMMENDATIONS_FILE
     target.require_absent()

@@ -1,11 +1,14 @@
 """The jobs that read and write text files. Each returns what it wrote, read back."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.dictionary import itemset_ranks
 from basketloom.operators.mining import mine
-from basketloom.plans import file_job
+from basketloom.plans import file_job, repair
+from basketloom.plans.promotion import retrain_and_promote
 from basketloom.plans.scans import export_transactions
 from basketloom.queries import common
 from basketloom.queries.common import export_text_files, shown
@@ -13,6 +16,7 @@ from basketloom.queries.recommendations import recommend
 from basketloom.runtime.workspace import new_folder
 from basketloom.sources import model_files as files
 from basketloom.sources import text
+from basketloom.sources.inputs import table_path
 from basketloom.sources.tables import publish_parquet
 
 
@@ -30,11 +34,7 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "run")
     file_job.FileJob(spark, inputs, output).resume(stop_after_mining=True)
     file_job.FileJob(spark, inputs, output).resume()
-    itemsets, answers = (
-        text.read_numbered_lines(spark, f"{output}/{name}").withColumn("file_name", F.lit(name))
-        for name in (files.ITEMSETS_FILE, files.RECOMMENDATIONS_FILE)
-    )
-    return itemsets.unionByName(answers).select("file_name", "line_no", "line")
+    return _written_files(spark, output, files.ITEMSETS_FILE, files.RECOMMENDATIONS_FILE)
 
 
 def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,21 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written_answers(spark, output)
 
 
+def repair_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the saved model's files once its ranks are renumbered and its faults dropped."""
+    output = new_folder(spark, "repaired")
+    repair.repair_saved_model(spark, export_text_files(spark, data_dir, *common.MODEL_TABLES), output)
+    return _written_files(spark, output, *(common.TEXT_FILES[name] for name in common.MODEL_TABLES))
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved and a newly mined model do on users' later picks, and which one is served."""
+    inputs = export_text_files(spark, data_dir, "transaction_lines", *common.MODEL_TABLES)
+    users, picks = (table_path(data_dir, name) for name in ("user_lines", "user_picks"))
+    registry = new_folder(spark, "models")
+    return retrain_and_promote(spark, inputs, inputs, users, picks, registry).drop("version")
+
+
 def write_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of the transaction file as sorted text, rarest item first."""
     folder = export_text_files(spark, data_dir, "transaction_lines")
@@ -122,6 +137,14 @@ def export_scans_as_transactions(spark: SparkSession, data_dir: str) -> DataFram
     return text.read_numbered_lines(spark, path)
 
 
+def _written_files(spark: SparkSession, output: str, *names: str) -> DataFrame:
+    parts = (
+        text.read_numbered_lines(spark, f"{output}/{name}").withColumn("file_name", F.lit(name))
+        for name in names
+    )
+    return reduce(DataFrame.unionByName, parts).select("file_name", "line_no", "line")
+
+
 def _written_answers(spark: SparkSession, output: str) -> DataFrame:
     lines = text.read_numbered_lines(spark, f"{output}/{files.RECOMMENDATIONS_FILE}")
     return lines.withColumnRenamed("line", "recommendation")

@@ -1,7 +1,8 @@
 """Folders on any Hadoop file system, and publishing one so that it appears whole or not at all."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import closing
 from copy import copy
 from uuid import uuid4
 
@@ -10,6 +11,8 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_COPY_BUFFER_BYTES = 1 << 20
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -46,22 +49,29 @@ class Location:
         """The bytes stored at or under this path."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def first_bytes(self, n_bytes: int) -> bytes:
+        """The start of a file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
+    def write_joined(self, opening: bytes, files: Iterable["Location"]) -> None:
+        """Create a file of ``opening`` and the given files, streamed through a small buffer."""
+        copy_bytes = self._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(self._fs.create(self._path, False)) as target:
+            target.write(bytearray(opening))
+            for file in files:
+                with closing(file._fs.open(file._path)) as source:
+                    copy_bytes(source, target, _COPY_BUFFER_BYTES)
+
     def read_json(self) -> dict:
         """The content of a small JSON file."""
-        stream = self._fs.open(self._path)
-        try:
+        with closing(self._fs.open(self._path)) as stream:
             return json.loads(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream))
-        finally:
-            stream.close()
 
     def publish_json(self, content: dict) -> None:
         """Create a small JSON file in one step. Fails if it exists."""
         draft = self._hidden_sibling("draft")
-        stream = self._fs.create(draft._path, False)
-        try:
-            stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
+        draft.write_joined(json.dumps(content).encode(), [])
         draft._rename(self)
 
     def publish_folder(self, write: Callable[[str], None], replace: bool = False) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.sets import as_set
 from basketloom.operators.dictionary import itemset_lines, keep_items
 from basketloom.runtime.workspace import materialize
+from basketloom.sources.folders import Location
 from basketloom.sources.text import read_numbered_lines, write_lines
 
 # The names of the files that the jobs read and write.
@@ -65,7 +66,8 @@ def write_recommendations(
     answers: DataFrame, path: str, user: str = "line_no", single_file: bool = True
 ) -> None:
     """Write one answer per line in user order, without ids: line i answers user line i."""
-    lines = answers.select(user, F.col("recommendation").alias("line"))
+    # Stored first, since finding the ranges to sort would otherwise compute every answer twice.
+    lines = materialize(answers.select(user, F.col("recommendation").alias("line")))
     write_lines(lines, path, [user], single_file)
 
 
@@ -82,6 +84,8 @@ def save_model(itemsets: DataFrame, dictionary: DataFrame, folder: str) -> None:
 def load_model(spark: SparkSession, folder: str) -> SavedModel:
     """Load a model from the three files in a folder."""
     names = (ITEMSETS_FILE, ITEM_RANKS_FILE, ITEM_LIST_FILE)
+    for name in names:
+        (Location(spark, folder) / name).require_present()
     return parse_model(*(read_numbered_lines(spark, f"{folder}/{name}") for name in names))
 
 
@@ -106,7 +110,7 @@ def parse_model(set_lines: DataFrame, rank_lines: DataFrame, item_lines: DataFra
 
 
 def parse_item_dictionary(rank_lines: DataFrame, item_lines: DataFrame) -> Parsed:
-    """The items that are both listed and ranked. An item's last valid rank line wins."""
+    """The items that are both listed and ranked, by rank. An item's last valid rank line wins."""
     valid = F.col("line").rlike(RANK_LINE)
     ranked = rank_lines.where(valid).withColumns(
         {
@@ -124,7 +128,7 @@ def parse_item_dictionary(rank_lines: DataFrame, item_lines: DataFrame) -> Parse
         .unionByName(_rejected(unlisted, ITEM_RANKS_FILE, "not_listed"))
         .unionByName(_rejected(unranked, ITEM_LIST_FILE, "not_ranked"))
     )
-    return Parsed(materialize(ranks.join(items, "item")), rejected)
+    return Parsed(materialize(ranks.join(items, "item")).orderBy("rank", "item"), rejected)
 
 
 def parse_counted_itemsets(lines: DataFrame, dictionary: DataFrame) -> Parsed:

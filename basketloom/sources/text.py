@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import tokenize_baskets
-from basketloom.runtime.joins import task_count
 from basketloom.runtime.numbering import number_runs
+from basketloom.runtime.workspace import new_folder
 from basketloom.sources.folders import Location
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -18,6 +18,14 @@ _MAX_FILES = 100_000
 _ROWS_PER_TASK = 1 << 33
 
 
+def find_text_input(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a text input in a folder, or of its gzipped form. Fails if there is neither."""
+    plain, zipped = (Location(spark, folder) / file for file in (name, f"{name}.gz"))
+    found = zipped if zipped.exists() and not plain.exists() else plain
+    found.require_present()
+    return found.path
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line`` for every line of a file or a folder of files, blank ones included."""
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -49,17 +57,32 @@ def write_lines(
 ) -> None:
     """Publish the ``line`` column as a new folder whose files follow each other in name order.
 
-    A single file has to be written by one task; leave it off for outputs of many gigabytes.
+    Lines are always sorted and written in parallel ranges, which adaptive execution sizes by their
+    bytes. For a ``single_file`` the finished parts are then joined end to end.
     """
-    if single_file:
-        parts = lines.repartition(1)
-    else:
-        parts = lines.repartitionByRange(min(task_count(lines), _MAX_FILES), *order)
+    spark = lines.sparkSession
+    ranges = [*order]
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        ranges.insert(0, _MAX_FILES)
+    parts = lines.repartitionByRange(*ranges).sortWithinPartitions(*order)
+    write = _write_joined if single_file else _write_parts
+    Location(spark, path).publish_folder(lambda draft: write(parts, draft))
+
+
+def _write_parts(parts: DataFrame, path: str) -> None:
     # Readers drop a byte order mark that opens a file, so one that is data gets another before it.
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     guard = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
-    text = parts.sortWithinPartitions(*order).select(F.concat_ws("", guard, "line"))
-    Location(lines.sparkSession, path).publish_folder(text.write.text)
+    parts.select(F.concat_ws("", guard, "line")).write.text(path)
+
+
+def _write_joined(parts: DataFrame, path: str) -> None:
+    spark, mark = parts.sparkSession, BYTE_ORDER_MARK.encode()
+    scratch = Location(spark, new_folder(spark, "lines"))
+    parts.select("line").write.text(scratch.path, compression="none")
+    files = [file for name in scratch.names() if (file := scratch / name).size()]
+    guard = mark if files and files[0].first_bytes(len(mark)) == mark else b""
+    (Location(spark, path) / "part-00000.txt").write_joined(guard, files)
 
 
 def content_digest(lines: DataFrame) -> str:

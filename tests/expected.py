@@ -171,6 +171,31 @@ class Expected(Inputs):
 
     write_recommendations = mine_and_recommend_files
 
+    def repair_saved_model(self):
+        ranks, kept = self.saved_dictionary, {}
+        items = sorted(ranks, key=lambda item: (ranks[item], bf.item_order(item)))
+        for itemset, freq in sorted(self.saved.items(), key=lambda entry: len(entry[0])):
+            if len(itemset) == 1 or all(kept.get(itemset - {item}, 0) >= freq for item in itemset):
+                kept[itemset] = freq
+        counted = (f"{' '.join(sorted(s, key=items.index)[::-1])}[{n}]" for s, n in kept.items())
+        files = {
+            "FreqItems": items,
+            "ItemsToRank": [f"{item} {rank}" for rank, item in enumerate(items)],
+            "freqItemset": sorted(counted),
+        }
+        return [(name, *row) for name, lines in files.items() for row in enumerate(lines)]
+
+    def retrain_and_promote_model(self):
+        judged = [user for user in self.users if user in self.picks]
+        rules = {"saved": self.saved_kept, "new": self.kept}
+        answers = {model: self.user_answers(kept, marker=None) for model, kept in rules.items()}
+        hits = {m: {u for u in judged if answers[m][u][0] in self.picks[u]} for m in rules}
+        winner = "new" if len(hits["new"]) > len(hits["saved"]) else "saved"
+        for model, rival in (("saved", "new"), ("new", "saved")):
+            n_answered = sum(answers[model][user][0] is not None for user in judged)
+            n_hits = len(hits[model]), len(hits[model] - hits[rival])
+            yield model, len(rules[model]), len(judged), n_answered, *n_hits, model == winner
+
     def resume_stopped_run(self):
         yield from (("freqItemset", *row) for row in self.write_itemsets())
         yield from (("recommends", *row) for row in self.mine_and_recommend_files())
@@ -548,6 +573,22 @@ class Expected(Inputs):
                 if freq * len(before) >= 2 * holders.count(items) * len(now):
                     yield next_month(previous), text(items), freq, holders.count(items)
 
+    def replay_till_suggestions(self):
+        timed, states = self.scans("basket_id", "item", "scanned_at"), defaultdict(list)
+        for basket, scans in bf.grouped(timed, lambda scan: scan.basket_id).items():
+            items = list(dict.fromkeys(scan.item for scan in scans))
+            month = min(scan.scanned_at for scan in scans).date().replace(day=1)
+            states[month] += [(items[: n + 1], basket, items) for n in range(len(items))]
+        for previous, before in self.months.items():
+            month, shown = next_month(previous), defaultdict(list)
+            rules = bf.prune(bf.rules(till_itemsets(before)))
+            answers = bf.answers([state[0] for state in states[month]], rules, None)
+            for (_, basket, items), (item, _) in zip(states[month], answers):
+                shown[item].append((basket, item in items))
+            shown.pop(None, None)
+            for item, times in shown.items():
+                yield month, item, len(times), len(set(times)), sum(took for _, took in set(times))
+
     def purchase_sequences(self):
         histories = []
         for visits in self.visits.values():

@@ -39,6 +39,8 @@ def test_awkward_rows(spark, awkward, name):
         "pruning_effect",
         "recommend_held_out_orders",
         "purchase_sequences",
+        "repair_saved_model",
+        "retrain_and_promote_model",
     ],
 )
 def test_sample_tables(spark, small, name):

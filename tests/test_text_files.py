@@ -1,11 +1,12 @@
 import gzip
+from unittest.mock import patch
 
 import pytest
 
 from basketloom import mine
 from basketloom.sources import model_files, text
 from tests import examples
-from tests.helpers import assert_rows, baskets_of, counts_of, frame, only_file, write_text
+from tests.helpers import assert_rows, baskets_of, counts_of, frame, only_file, plan_of, write_text
 
 
 def test_lines_are_numbered_through_splits_and_files_in_name_order(spark, tmp_path, configure):
@@ -61,3 +62,15 @@ def test_unusable_model_lines_are_set_aside_with_a_reason(spark, tmp_path):
             ("FreqItems", 3, "4", "not_ranked"),
         ],
     )
+
+
+def test_a_single_file_is_sorted_in_parallel(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [f"{text.BYTE_ORDER_MARK}{number}" for number in range(500)]
+    shuffled = frame(spark, sorted(enumerate(lines), key=str), "n long, line string")
+    with patch.object(text, "_write_joined", wraps=text._write_joined) as write:
+        text.write_lines(shuffled, f"{tmp_path}/out", ["n"], single_file=True)
+
+    assert only_file(tmp_path / "out") == [text.BYTE_ORDER_MARK + lines[0], *lines[1:]]
+    plan = plan_of(write.call_args.args[0])
+    assert "rangepartitioning" in plan and "SinglePartition" not in plan
