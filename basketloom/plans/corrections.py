@@ -9,7 +9,9 @@ from basketloom.operators.itemsets import true_counts
 from basketloom.operators.mining import ItemsetModel, mine, singletons
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import KeyedTable, Table
+from basketloom.sources.tables import KeyedTable, Table, id_range
+
+_SCHEMA = "txn_id long, line string, changed_at timestamp_ntz, change_id long"
 
 
 class TransactionStore:
@@ -20,7 +22,7 @@ class TransactionStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/transactions", ["txn_id"])
+        self.table = KeyedTable(spark, f"{folder}/transactions", ["txn_id"], id_range("txn_id"))
         self.quarantine = Table(spark, f"{folder}/quarantine")
 
     def start(self, transactions: DataFrame) -> None:
@@ -38,13 +40,13 @@ class TransactionStore:
         self.quarantine.append_new(checked.dropna(subset="reason").distinct(), "change_id")
 
         recency = F.struct("changed_at", "change_id")
-        winners = (
+        winners = materialize(
             checked.where(F.col("reason").isNull())
             .withColumn("line", F.when(F.col("change_kind") == "upsert", F.col("line")))
             .groupBy("txn_id")
             .agg(F.max_by("line", recency).alias("line"), F.max(recency).alias("offered"))
         )
-        corrected = self.table.read().where(F.col("change_id").isNotNull())
+        corrected = self.table.read_around(winners, _SCHEMA).where(F.col("change_id").isNotNull())
         newer = materialize(
             winners.join(corrected.select("txn_id", recency.alias("stored")), "txn_id", "left")
             .where(F.col("stored").isNull() | (F.col("offered") > F.col("stored")))
@@ -59,7 +61,9 @@ class TransactionStore:
 
     def delta(self, since: int, until: int) -> DataFrame:
         """The lines that came (``weight`` 1) and went (-1) between two versions."""
-        before, after = self.table.read(since), self.table.read(until)
+        old, new = self.table.partitions(since), self.table.partitions(until)
+        rewritten = [value for value in new if new[value] != old.get(value)]
+        before, after = (self.table.read_partitions(rewritten, _SCHEMA, at) for at in (since, until))
         corrected = F.col("change_id").isNotNull()
         key = ["txn_id", "change_id"]
         came = after.where(corrected).join(before.where(corrected), key, "left_anti")

@@ -30,8 +30,9 @@ class DailyPairCounts:
         days = changes.dates(F.col("basket_day"))
         if not days and self.counts.exists():
             return
-        baskets = materialize(changes.baskets.where(F.col("basket_day").isin(days)))
+        baskets = self._ledger.baskets_in_weeks_of(days, changes)
+        baskets = materialize(baskets.where(F.col("basket_day").isin(days)))
         pairs = frequent_pairs(baskets, self._support, by=["basket_day"])
         counts = pairs.select("basket_day", "item_a", "item_b", F.col("freq").alias("n_baskets"))
-        self.counts.replace_days(counts, days)
+        self.counts.replace_partitions(counts, days)
         self._ledger.commit(changes, batch)

@@ -1,22 +1,25 @@
 """Baskets put together from scans that arrive in any order, however late."""
 
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.calendar import week_start
 from basketloom.functions.sets import as_set, no_items
 from basketloom.operators.baskets import dated_baskets
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import KeyedTable, within_range_of
+from basketloom.sources.tables import KeyedTable, distinct_values, id_range
+
+_SCHEMA = "basket_id long, items array<string>, basket_day date"
 
 
 @dataclass(frozen=True)
 class BasketChanges:
     """What a batch of scans does to the stored baskets: each changed basket before and after."""
 
-    stored: DataFrame
     changed: DataFrame
 
     @property
@@ -25,46 +28,58 @@ class BasketChanges:
         return self.changed.select("basket_id", "after.*")
 
     @property
-    def baskets(self) -> DataFrame:
-        """All baskets as they are now."""
-        return self.stored.join(self.changed, "basket_id", "left_anti").unionByName(self.updated)
+    def outdated(self) -> DataFrame:
+        """The changed baskets as they were stored, without the new ones."""
+        return self.changed.where(F.col("before").isNotNull()).select("basket_id", "before.*")
 
     @property
     def delta(self) -> DataFrame:
         """``items`` and ``basket_day`` of the new states with ``weight`` 1, of the old with -1."""
-        came = self.changed.select("after.*", F.lit(1).alias("weight"))
-        went = self.changed.where(F.col("before").isNotNull())
-        return came.unionByName(went.select("before.*", F.lit(-1).alias("weight")))
+        came = self.updated.withColumn("weight", F.lit(1))
+        return came.unionByName(self.outdated.withColumn("weight", F.lit(-1))).drop("basket_id")
 
     def dates(self, period: Column) -> list[date]:
         """The values of a date derived from ``basket_day`` that the batch affects."""
-        return sorted(row[0] for row in self.delta.select(period).distinct().collect())
+        return distinct_values(self.delta, period)
 
 
 class BasketLedger:
     """``items`` and ``basket_day`` by ``basket_id``. A late scan can add an item or move the day.
 
+    A partition holds one range of ids in one week, so both ids and days are found without a scan.
     Write whatever derives from ``changes`` first and ``commit`` last. After a stop in between, the
     same batch then gives the same changes again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["basket_id"])
+        partition = F.concat_ws("_", id_range("basket_id"), week_start("basket_day"))
+        self.table = KeyedTable(spark, path, ["basket_id"], partition)
 
     def changes(self, scans: DataFrame) -> BasketChanges:
         """Compare a batch of scans with the ledger. Scans that were seen before change nothing."""
         arrived = materialize(dated_baskets(scans))
-        stored = self.table.read_or_empty(arrived.schema)
+        ranges = set(distinct_values(arrived, id_range("basket_id").cast("string")))
         before = F.struct("items", "basket_day").alias("before")
-        known = within_range_of(arrived, "basket_id", stored).select("basket_id", before)
+        known = self._read(lambda ids, _: ids in ranges).select("basket_id", before)
         after = F.struct(
             as_set(F.concat("items", F.coalesce("before.items", no_items()))).alias("items"),
             F.least("basket_day", "before.basket_day").alias("basket_day"),
         )
         compared = arrived.join(known, "basket_id", "left")
         compared = compared.select("basket_id", "before", after.alias("after"))
-        return BasketChanges(stored, materialize(compared.where("NOT before <=> after")))
+        return BasketChanges(materialize(compared.where("NOT before <=> after")))
+
+    def baskets_in_weeks_of(self, days: Collection[date], changes: BasketChanges) -> DataFrame:
+        """The baskets of the weeks that hold ``days``, as they are after uncommitted ``changes``."""
+        mondays = {str(day - timedelta(day.weekday())) for day in days}
+        stored = self._read(lambda _, week: week in mondays)
+        updated = changes.updated.where(week_start("basket_day").cast("string").isin(mondays))
+        return stored.join(changes.changed, "basket_id", "left_anti").unionByName(updated)
 
     def commit(self, changes: BasketChanges, batch: int | None = None) -> None:
         """Store the changed baskets."""
-        self.table.upsert(changes.updated, batch=batch)
+        self.table.upsert(changes.updated, changes.outdated, batch)
+
+    def _read(self, wanted: Callable[[str, str], bool]) -> DataFrame:
+        names = [name for name in self.table.partitions() if wanted(*name.split("_"))]
+        return self.table.read_partitions(names, _SCHEMA)

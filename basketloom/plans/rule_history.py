@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import month_start
@@ -11,7 +11,7 @@ from basketloom.operators.affinity import pair_rules
 from basketloom.operators.pairs import frequent_pairs
 from basketloom.operators.support import Support
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import Table
+from basketloom.sources.tables import Table, distinct_values
 
 _SCHEMA = "antecedent string, consequent string, valid_from date, valid_to date, freq long"
 
@@ -19,43 +19,53 @@ _SCHEMA = "antecedent string, consequent string, valid_from date, valid_to date,
 class RuleHistory:
     """One row per rule and run of consecutive months, with ``freq`` summed over the run.
 
-    ``valid_to`` is the first day after the run, or null while the rule still holds.
+    ``valid_to`` is the first day after the run, or null while the rule holds in the latest month.
+    Each month's rules are stored, and the runs are derived from them. So months may come in any
+    order: a late one extends or joins runs, and one that comes again replaces itself.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path)
+        self.table = Table(spark, f"{path}/periods")
+        self._monthly = Table(spark, f"{path}/months", partition_by="month")
 
     def read(self) -> DataFrame:
         """All periods so far."""
         return self.table.read_or_empty(_SCHEMA)
 
     def merge_baskets(self, dated: DataFrame, support: Support, min_confidence: float) -> None:
-        """Find the rules of every month of the baskets in one run, and merge month by month."""
+        """Find the rules of every month of the baskets in one run, and merge them."""
         baskets = materialize(dated.select(month_start("basket_day").alias("month"), "items"))
         rules = pair_rules(frequent_pairs(baskets, support, by=["month"]), by=["month"])
-        rules = materialize(rules.where(ratio_at_least("freq", "antecedent_freq", min_confidence)))
-        for (month,) in sorted(baskets.select("month").distinct().collect()):
-            self.merge_month(month, rules.where(F.col("month") == month))
+        confident = rules.where(ratio_at_least("freq", "antecedent_freq", min_confidence))
+        self._merge(distinct_values(baskets, F.col("month")), confident)
 
     def merge_month(self, month: date, rules: DataFrame) -> None:
         """Open, extend and close periods by the rules that hold in the month starting on ``month``.
 
-        Months come in order, and one that is not later than the last is ignored. Leaving a month
-        out closes all periods.
+        A month that has not been merged breaks all runs until it is.
         """
-        number, last = month.year * 12 + month.month - 1, self.table.last_batch
-        if number <= last:
-            return
-        history, key = self.read(), ["antecedent", "consequent"]
-        first_day = F.lit(month)
-        running = history.where(F.col("valid_to").isNull()).withColumn(
-            "resumes", F.add_months(first_day, last + 1 - number)
-        )
-        holding = rules.select(*key, first_day.alias("resumes"), F.col("freq").alias("added"))
-        merged = running.join(holding, [*key, "resumes"], "full").select(
-            *key,
-            F.coalesce("valid_from", "resumes").alias("valid_from"),
-            F.when(F.col("added").isNull(), F.col("resumes")).alias("valid_to"),
-            (F.zeroifnull("freq") + F.zeroifnull("added")).alias("freq"),
-        )
-        self.table.replace(history.where(F.col("valid_to").isNotNull()).unionByName(merged), number)
+        self._merge([month], rules.withColumn("month", F.lit(month)))
+
+    def _merge(self, months: list[date], rules: DataFrame) -> None:
+        # A row without a rule records the month itself, which may have no rules.
+        marks = self.table.spark.range(1).select(F.explode(F.lit(months).cast("array<date>")))
+        rows = rules.select("month", "antecedent", "consequent", "freq")
+        rows = rows.unionByName(marks.toDF("month"), allowMissingColumns=True)
+        self._monthly.replace_partitions(rows, months)
+        latest = max(self._monthly.partitions(), default=None)
+        self.table.replace(_runs(self._monthly.read().dropna(), latest))
+
+
+def _runs(monthly: DataFrame, latest_month: str | None) -> DataFrame:
+    """Consecutive months stay level with their row numbers. A rule has one row per month at most."""
+    rule = ["antecedent", "consequent"]
+    number = F.row_number().over(Window.partitionBy(*rule).orderBy("month"))
+    last = F.max("month")
+    valid_to = F.when(last < F.lit(latest_month).cast("date"), F.add_months(last, 1))
+    return (
+        monthly.withColumn("run", F.add_months("month", -number))
+        .groupBy(*rule, "run")
+        .agg(F.min("month"), valid_to, F.sum("freq"))
+        .drop("run")
+        .toDF(*rule, "valid_from", "valid_to", "freq")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import KeyedTable
+from basketloom.sources.tables import KeyedTable, id_range
 
 
 class ServedRecommendations:
@@ -16,7 +16,7 @@ class ServedRecommendations:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, ["user_id"])
+        self.table = KeyedTable(spark, path, ["user_id"], id_range("user_id"))
 
     def fill(self, answers: DataFrame) -> None:
         """Start over from the answers of one model."""
@@ -24,7 +24,7 @@ class ServedRecommendations:
         self.table.replace(_answered(answers).withColumns(baseline))
 
     def merge(self, answers: DataFrame) -> None:
-        """Roll in a new model's answers in one step, writing only the users whose item changes."""
+        """Roll in a new model's answers in one step, rewriting only partitions in which one changes."""
         served = self.table.read().select("user_id", F.col("recommendation").alias("previous_item"))
         status = F.when(F.col("previous_item").isNull(), "inserted").otherwise("updated")
         changed = materialize(

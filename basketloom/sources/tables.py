@@ -2,17 +2,16 @@
 
 A change is written to a new folder and takes effect when a small version file that lists the live
 folders appears. So readers never see half a change, a stop leaves the last version readable, and
-a batch costs what it changes rather than what the table holds. Nothing is ever deleted: folders
-that the latest version does not list may be expired by the storage's own retention rules.
+a batch costs the partitions it touches rather than what the table holds. Nothing is ever deleted:
+folders that the latest version does not list may be expired by the storage's own retention rules.
 One job writes to a table at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,8 +19,14 @@ from pyspark.sql.types import StructType
 from basketloom.runtime.workspace import materialize
 from basketloom.sources.folders import Location
 
-# A keyed table folds its changes into one folder when it has this many.
-MAX_LAYERS = 16
+# Ids are partitioned in ranges of this width, which share partitions only when there are too many.
+IDS_PER_RANGE = 1 << 20
+MAX_ID_PARTITIONS = 1 << 14
+
+
+def id_range(column: str) -> Column:
+    """A partition for an id. Ids that rise with time put a batch into few partitions."""
+    return F.pmod(F.expr(f"{column} div {IDS_PER_RANGE}"), F.lit(MAX_ID_PARTITIONS))
 
 
 class Table:
@@ -92,13 +97,29 @@ class Table:
                 return
         self.append(rows)
 
-    def replace_days(self, rows: DataFrame, days: Sequence[date], batch: int | None = None) -> None:
-        """Make ``rows`` the content of the given date partitions, leaving all others untouched."""
+    def partitions(self, version: int | None = None) -> dict[str, list[str]]:
+        """The folders of each partition of a version, by the partition's value as text."""
+        found: dict[str, list[str]] = {}
+        for folder in self._state(version)["folders"]:
+            found.setdefault(folder.rpartition("=")[2], []).append(folder)
+        return found
+
+    def read_partitions(
+        self, values: Collection[date | str], schema: StructType | str, version: int | None = None
+    ) -> DataFrame:
+        """Like ``read_or_empty`` for some partitions. No other is opened or even listed."""
+        state, stored = self._state(version), self.partitions(version)
+        folders = [folder for value in set(values) for folder in stored.get(str(value), [])]
+        return self._read_folders(folders, state) if folders else _no_rows(self.spark, schema)
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[date | str], batch: int | None = None
+    ) -> None:
+        """Make ``rows`` the content of the given partitions, leaving all others untouched."""
         if not self.has_batch(batch):
-            state = self._state()
-            replaced = {f"{self._partition_by}={day.isoformat()}" for day in days}
-            kept = [name for name in state["folders"] if name.rpartition("/")[2] not in replaced]
-            self._commit(state, kept + self._write(rows), rows.schema, batch)
+            replaced, stored = set(map(str, values)), self.partitions()
+            kept = [folder for value in stored if value not in replaced for folder in stored[value]]
+            self._commit(self._state(), kept + self._write(rows), rows.schema, batch)
 
     def _version_file(self, version: int) -> Location:
         return self._versions / f"{version:010d}.json"
@@ -150,33 +171,22 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per non-null key, changed by upserts and deletes.
+    """A table with one row per non-null key, changed by rewriting the partitions of changed rows.
 
-    Each change is a layer of just the rows it touches; reading takes the latest layer per key.
+    ``partition`` computes a row's partition as a number, a date or plain text. It must stay the
+    same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partition: Column
+    ) -> None:
+        super().__init__(spark, path, partition_by="partition")
         self.key = list(key)
+        self._partition = partition.cast("string")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        state = self._existing_state(version)
-        base, *layers = (self._read_folders([name], state) for name in state["folders"])
-        if layers:
-            numbered = (layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
-            values = F.struct(*(column for column in base.columns if column not in self.key))
-            latest = (
-                reduce(DataFrame.unionByName, numbered)
-                .groupBy(*self.key)
-                .agg(F.max_by(values, "_layer").alias("_values"))
-                .select(*self.key, "_values.*")
-            )
-            changed = reduce(DataFrame.unionByName, layers).select(*self.key)
-            base = base.join(changed, self.key, "left_anti").unionByName(latest)
-        return base.where(~F.col("_deleted")).drop("_deleted")
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        super().replace(rows.withColumn("_deleted", F.lit(False)), batch)
+    def read_around(self, rows: DataFrame, schema: StructType | str) -> DataFrame:
+        """The stored rows of just the partitions that ``rows`` belong to."""
+        return self.read_partitions(distinct_values(rows, self._partition), schema)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self.upsert(rows, batch=batch)
@@ -184,17 +194,24 @@ class KeyedTable(Table):
     def upsert(
         self, rows: DataFrame, delete: DataFrame | None = None, batch: int | None = None
     ) -> None:
-        """In one step, insert or update ``rows`` and remove the keys in ``delete``.
+        """In one step, remove the keys in ``delete`` and insert or update ``rows``.
 
-        A key may occur only once in the two frames together.
+        Both frames are read more than once. To move a row to another partition, delete its old form.
         """
-        if len(self._state()["folders"]) >= MAX_LAYERS:
-            self.replace(self.read())
-        layer = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            tombstones = delete.select(*self.key, F.lit(True).alias("_deleted"))
-            layer = layer.unionByName(tombstones, allowMissingColumns=True)
-        super().append(layer, batch)
+        if self.has_batch(batch):
+            return
+        changed = rows if delete is None else rows.unionByName(delete, allowMissingColumns=True)
+        touched = distinct_values(changed, self._partition)
+        kept = self.read_partitions(touched, rows.schema).join(changed, self.key, "left_anti")
+        self.replace_partitions(rows.unionByName(kept), touched, batch)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        return super()._write(rows.withColumn(self._partition_by, self._partition))
+
+
+def distinct_values(rows: DataFrame, partition: Column) -> list:
+    """The sorted values that a partition expression, which has few, takes on some rows."""
+    return sorted(value for (value,) in rows.select(partition).distinct().collect())
 
 
 def within_range_of(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:

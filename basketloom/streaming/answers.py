@@ -9,7 +9,7 @@ from basketloom.operators.baskets import collect_baskets, tokenize_baskets
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.rules import kept_rules
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import Table
+from basketloom.sources.tables import KeyedTable, Table, id_range
 from basketloom.streaming.job import StreamJob
 
 
@@ -59,15 +59,17 @@ class BasketSuggestionsJob(StreamJob):
     """Assembles baskets from scans, and keeps their ``n_items`` and ``recommendation`` current."""
 
     output_mode = "update"
-    output_key = ("basket_id",)
 
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame) -> None:
         super().__init__(spark, folder)
         self._recommender = Recommender(rules)
 
+    def open_output(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, ["basket_id"], id_range("basket_id"))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return collect_baskets(stream, ["basket_id"]).withColumn("n_items", F.size("items"))
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        answers = self._recommender.recommend(materialize(rows), ["basket_id", "n_items"])
-        self.output.upsert(answers.drop("confidence"), batch=batch)
+        answers = self._recommender.recommend(rows, ["basket_id", "n_items"])
+        self.output.upsert(materialize(answers.drop("confidence")), batch=batch)

@@ -1,22 +1,32 @@
 """Jobs that keep counts over a stream of till scans."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.functions.calendar import week_start
+from basketloom.functions.sets import no_items
+from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
+from basketloom.sources.tables import KeyedTable, id_range
 from basketloom.streaming.job import StreamJob
 
+_SCAN = ["basket_id", "item", "scanned_at"]
+_PAID_SCHEMA = "basket_id long, shopper_id long, paid_at timestamp_ntz, counted array<string>"
+
 
 class DailyItemCountsJob(StreamJob):
     """``n_scans`` and ``n_late`` per ``scan_day`` and ``item``, counting each scan once."""
 
     output_mode = "update"
-    output_key = ("scan_day", "item")
 
     def __init__(self, spark: SparkSession, folder: str, late_after_minutes: int = 60) -> None:
         super().__init__(spark, folder)
         self._delay = F.make_dt_interval(mins=F.lit(late_after_minutes))
 
+    def open_output(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, ["scan_day", "item"], week_start("scan_day"))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         scans = stream.dropna(subset=["item", "scanned_at"]).select(
             "scan_id",
@@ -25,8 +35,9 @@ class DailyItemCountsJob(StreamJob):
             (F.col("uploaded_at") > F.col("scanned_at") + self._delay).alias("late"),
         )
         return (
-            scans.dropDuplicates(["scan_id"])
-            .groupBy(*self.output_key)
+            _thinned(scans)
+            .dropDuplicates(["scan_id"])
+            .groupBy("scan_day", "item")
             .agg(F.count("*").alias("n_scans"), F.count_if("late").alias("n_late"))
         )
 
@@ -35,42 +46,79 @@ class DailyItemCountsJob(StreamJob):
         self.output.upsert(materialize(rows), batch=batch)
 
 
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Merge copies where they lie, since a stream's ``dropDuplicates`` would shuffle them all."""
+
+    def distinct(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class ShopperItemsJob(StreamJob):
     """``n_baskets`` and ``last_day`` per ``shopper_id`` and ``item``, from scans and checkouts.
 
     A scan counts if its basket is paid within ``pay_within_minutes`` after it; either side may
-    arrive first. A streaming join cannot split a hot key by itself, so each basket's scans are
-    spread over ``salts`` keys. That number must stay the same for the life of the checkpoint.
+    arrive first. A scan is stored only while it waits for its checkout. A paid basket is one row,
+    with the items that have been counted for it.
     """
 
-    output_key = ("shopper_id", "item")
-
-    def __init__(
-        self, spark: SparkSession, folder: str, pay_within_minutes: int = 30, salts: int = 4
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, pay_within_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self._patience = F.make_dt_interval(mins=F.lit(pay_within_minutes))
-        self._salts = salts
+        self.paid = KeyedTable(spark, f"{folder}/paid", ["basket_id"], id_range("basket_id"))
+        self.waiting = KeyedTable(spark, f"{folder}/waiting", _SCAN, id_range("basket_id"))
+
+    def open_output(self, path: str) -> KeyedTable:
+        return KeyedTable(self.spark, path, ["shopper_id", "item"], id_range("shopper_id"))
 
     def transform(self, scans: DataFrame, checkouts: DataFrame) -> DataFrame:
-        scanned = scans.select("basket_id", "item", "scanned_at").dropna()
-        scanned = scanned.withColumn("salt", F.pmod(F.hash("item", "scanned_at"), self._salts))
-        paid = checkouts.dropna().withColumn("salt", F.explode(F.lit(list(range(self._salts)))))
+        return scans.select(*_SCAN).dropna().unionByName(checkouts, allowMissingColumns=True)
+
+    def handle(self, rows: DataFrame, batch: int) -> None:
+        rows = materialize(rows)
+        arrived = rows.where(F.col("item").isNotNull()).select(*_SCAN)
+        waiting = self.waiting.read_around(rows, arrived.schema)
+        paid, _, small = materialize_measured(self._paid_baskets(rows))
+        scans = arrived.unionByName(waiting)
+
         deadline = F.col("scanned_at") + self._patience
-        in_time = F.col("paid_at").between(F.col("scanned_at"), deadline)
-        matches = scanned.join(paid, ["basket_id", "salt"]).where(in_time)
-        return matches.dropDuplicates(["basket_id", "item"]).select(
-            *self.output_key,
-            F.lit(1).cast("long").alias("n_baskets"),
-            F.col("paid_at").cast("date").alias("last_day"),
+        matches = materialize(
+            lookup_join(scans, paid.where(F.col("shopper_id").isNotNull()), ["basket_id"], small=small)
+            .where(F.col("paid_at").between(F.col("scanned_at"), deadline))
+            .where(~F.array_contains("counted", F.col("item")))
+            .select("basket_id", "shopper_id", "item", F.to_date("paid_at").alias("last_day"))
+            .distinct()
         )
+        # After a stop, each of these three is right whether or not the ones before it were written.
+        self._add_to_output(matches, batch)
+        added = matches.groupBy("basket_id").agg(F.collect_list("item").alias("added"))
+        counted = F.concat("counted", F.coalesce("added", no_items()))
+        updated = paid.join(added, "basket_id", "left").withColumn("counted", counted).drop("added")
+        self.paid.upsert(materialize(updated), batch=batch)
+        unpaid = lookup_join(arrived, paid.select("basket_id"), ["basket_id"], "left_anti", small)
+        settled = lookup_join(waiting, paid.select("basket_id"), ["basket_id"], "left_semi", small)
+        self.waiting.upsert(materialize(unpaid.distinct()), materialize(settled), batch)
 
-    def handle(self, rows: DataFrame, batch: int) -> None:
-        matches, key = materialize(rows), list(self.output_key)
-        before = self.output.read_or_empty(matches.schema).join(matches, key, "left_semi")
+    def _paid_baskets(self, rows: DataFrame) -> DataFrame:
+        """The baskets of a batch whose checkout has arrived, now or earlier."""
+        stored = self.paid.read_around(rows, _PAID_SCHEMA)
+        known = stored.join(rows.select("basket_id").distinct(), "basket_id", "left_semi")
+        checkouts = rows.where(F.col("item").isNull()).groupBy("basket_id")
+        fresh = checkouts.agg(F.max(F.struct("shopper_id", "paid_at")).alias("checkout"))
+        fresh = fresh.select("basket_id", "checkout.*", no_items().alias("counted"))
+        return known.unionByName(fresh.join(stored, "basket_id", "left_anti"))
+
+    def _add_to_output(self, matches: DataFrame, batch: int) -> None:
+        ones = matches.selectExpr("shopper_id", "item", "1L as n_baskets", "last_day")
+        key = self.output.key
+        before = self.output.read_around(ones, ones.schema)
         totals = (
-            before.unionByName(matches)
+            before.join(ones.select(*key).distinct(), key, "left_semi")
+            .unionByName(ones)
             .groupBy(*key)
             .agg(F.sum("n_baskets").alias("n_baskets"), F.max("last_day").alias("last_day"))
         )
-        self.output.upsert(totals, batch=batch)
+        self.output.upsert(materialize(totals), batch=batch)

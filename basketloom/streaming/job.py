@@ -7,8 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketloom.runtime.broadcasts import releasing_broadcasts
 from basketloom.runtime.workspace import is_local
-from basketloom.sources.tables import KeyedTable, Table
+from basketloom.sources.tables import Table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 STATE_STORE_DEFAULTS = {
@@ -28,16 +29,15 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    output_key: tuple[str, ...] = ()
-    output_partition: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        if self.output_key:
-            self.output = KeyedTable(spark, f"{folder}/output", self.output_key)
-        else:
-            self.output = Table(spark, f"{folder}/output", self.output_partition)
+        self.output = self.open_output(f"{folder}/output")
+
+    def open_output(self, path: str) -> Table:
+        """The job's output table, with its key and partitions if it has any."""
+        return Table(self.spark, path)
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, on its own state."""
@@ -64,7 +64,7 @@ class StreamJob(ABC):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.handle)
+                .foreachBatch(releasing_broadcasts()(self.handle))
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
                 .trigger(**trigger)
                 .start()

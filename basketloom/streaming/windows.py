@@ -4,7 +4,7 @@ A late scan can grow a basket or move it to an earlier week. Both jobs therefore
 old state out of their counts and put its new state in, and touch no other basket.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,6 @@ class SlidingPairsJob(StreamJob):
     Gives ``window_start``, ``item_a``, ``item_b``, ``freq`` and ``window_baskets``.
     """
 
-    output_partition = "window_start"
-
     def __init__(self, spark: SparkSession, folder: str, support: Support, weeks: int = 4) -> None:
         super().__init__(spark, folder)
         self._support = support
@@ -35,16 +33,20 @@ class SlidingPairsJob(StreamJob):
         self._ledger = BasketLedger(spark, f"{folder}/baskets")
         self._counts = Table(spark, f"{folder}/counts", partition_by="window_start")
 
+    def open_output(self, path: str) -> Table:
+        return Table(self.spark, path, partition_by="window_start")
+
     def handle(self, rows: DataFrame, batch: int) -> None:
         changes = self._ledger.changes(rows)
         windows = changes.dates(self._window_starts())
         if not self._counts.has_batch(batch):
+            weeks = [start + timedelta(weeks=n) for start in windows for n in range(self._weeks)]
             delta, baskets = (
                 frame.withColumn("window_start", self._window_starts())
-                for frame in (changes.delta, changes.baskets)
+                for frame in (changes.delta, self._ledger.baskets_in_weeks_of(weeks, changes))
             )
             model = update_pair_model(self._stored_model(windows), delta, baskets)
-            self._counts.replace_days(model_rows(model), windows, batch)
+            self._counts.replace_partitions(model_rows(model), windows, batch)
 
         model = self._stored_model(windows)
         pairs = model.census.with_totals(model.itemsets.where(F.size("items") == 2)).select(
@@ -54,7 +56,7 @@ class SlidingPairsJob(StreamJob):
             "freq",
             F.col("n_baskets").alias("window_baskets"),
         )
-        self.output.replace_days(pairs, windows, batch)
+        self.output.replace_partitions(pairs, windows, batch)
         self._ledger.commit(changes, batch)
 
     def _window_starts(self) -> Column:
@@ -62,21 +64,22 @@ class SlidingPairsJob(StreamJob):
         return F.explode(F.array(*(F.date_sub(monday, 7 * back) for back in range(self._weeks))))
 
     def _stored_model(self, windows: list[date]) -> ItemsetModel:
-        stored = self._counts.read_or_empty("window_start date, items array<string>, freq long")
-        affected = materialize(stored.where(F.col("window_start").isin(windows)))
+        schema = "window_start date, items array<string>, freq long"
+        affected = materialize(self._counts.read_partitions(windows, schema))
         return model_from_rows(affected, self._support, ["window_start"])
 
 
 class WatchedSupportJob(StreamJob):
     """``freq`` and ``support`` of each watched set in every week that has a basket."""
 
-    output_key = ("watch_id", "week_start")
-
     def __init__(self, spark: SparkSession, folder: str, watched: DataFrame) -> None:
         super().__init__(spark, folder)
         self._watched = watched.select("watch_id", "items")
         self._ledger = BasketLedger(spark, f"{folder}/baskets")
 
+    def open_output(self, path: str) -> Table:
+        return Table(self.spark, path, partition_by="week_start")
+
     def handle(self, rows: DataFrame, batch: int) -> None:
         changes = self._ledger.changes(rows)
         weeks = changes.dates(week_start("basket_day"))
@@ -87,17 +90,17 @@ class WatchedSupportJob(StreamJob):
         sizes = delta.groupBy("week_start").agg(F.sum("weight").alias("n_baskets"))
         differences = held.join(sizes, "week_start").drop("items")
 
-        stored = self.output.read_or_empty(differences.schema)
-        before = stored.where(F.col("week_start").isin(weeks))
         totals = (
-            before.drop("support")
+            self.output.read_partitions(weeks, differences.schema)
+            .drop("support")
             .unionByName(differences)
-            .groupBy(*self.output_key)
+            .groupBy("watch_id", "week_start")
             .agg(F.sum("freq").alias("freq"), F.sum("n_baskets").alias("n_baskets"))
+            .where("n_baskets > 0")
+            .withColumn("support", F.col("freq") / F.col("n_baskets"))
         )
-        totals = materialize(totals.withColumn("support", F.try_divide("freq", "n_baskets")))
-        self.output.upsert(totals.where("n_baskets > 0"), totals.where("n_baskets = 0"), batch)
+        self.output.replace_partitions(totals, weeks, batch)
         self._ledger.commit(changes, batch)
 
     def result(self) -> DataFrame:
-        return self.output.read().select(*self.output_key, "freq", "support")
+        return self.output.read().select("watch_id", "week_start", "freq", "support")

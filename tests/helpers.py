@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from basketloom.operators.baskets import tokenize_baskets
 from basketloom.sources.inputs import SCHEMAS, table_path
+from basketloom.sources.tables import Table
 
 
 def arrow_table(rows, schema):
@@ -108,6 +109,19 @@ def stopping_at(target, method):
         yield
 
 
+@contextmanager
+def folders_read():
+    """Collects the folders of stored tables that the block reads."""
+    found, read = [], Table._read_folders
+
+    def recording(table, folders, state):
+        found.extend(folders)
+        return read(table, folders, state)
+
+    with patch.object(Table, "_read_folders", recording):
+        yield found
+
+
 def write_text(path, lines):
     """Write a text file with a line feed after every line."""
     path.write_bytes("".join(f"{line}\n" for line in lines).encode())

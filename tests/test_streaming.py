@@ -14,7 +14,7 @@ from basketloom.streaming.backfill import deliver, read_arrivals
 from basketloom.streaming.counts import DailyItemCountsJob, ShopperItemsJob
 from basketloom.streaming.models import FrequentItemsetsJob, HeavyItemsJob
 from basketloom.streaming.windows import SlidingPairsJob, WatchedSupportJob
-from tests.helpers import Stop, assert_rows, counts_of, frame
+from tests.helpers import Stop, assert_rows, counts_of, frame, rows_of
 
 
 def run_with_a_crash(job, folder, *tables):
@@ -81,6 +81,10 @@ def test_shopper_items(spark, awkward, tmp_path):
     result = run_with_a_crash(job, awkward.folder, "basket_scans", "basket_checkouts")
     assert_rows(result, awkward.stream_shopper_items())
 
+    paid = {(row.basket_id,) for row in awkward.table("basket_checkouts")}
+    assert_rows(job.paid.read().select("basket_id"), paid)
+    assert paid.isdisjoint(rows_of(job.waiting.read().select("basket_id")))
+
 
 def test_a_week_disappears_when_its_only_basket_moves(spark, tmp_path):
     watched = frame(spark, [(1, ["a", "b"])], "watch_id long, items array<string>")

@@ -4,15 +4,15 @@ import pytest
 
 from basketloom.sources import tables
 from basketloom.sources.folders import Location
-from basketloom.sources.tables import KeyedTable, Table, publish_parquet
-from tests.helpers import assert_rows, frame, stopping_at
+from basketloom.sources.tables import KeyedTable, Table, id_range, publish_parquet
+from tests.helpers import assert_rows, folders_read, frame, stopping_at
 
 SCHEMA = "key long, value string"
 
 
-def test_the_latest_change_to_a_key_wins_also_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 3)
-    table, state = KeyedTable(spark, str(tmp_path), ["key"]), {}
+def test_the_latest_change_to_a_key_wins(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "IDS_PER_RANGE", 3)
+    table, state = KeyedTable(spark, str(tmp_path), ["key"], id_range("key")), {}
     for step in range(6):
         rows, deleted = {step % 4: f"v{step}", 10 + step: None}, (step + 2) % 4
         table.upsert(frame(spark, rows.items(), SCHEMA), frame(spark, [(deleted,)], "key long"))
@@ -20,6 +20,19 @@ def test_the_latest_change_to_a_key_wins_also_after_compaction(spark, tmp_path,
         assert_rows(table.read(), state.items())
 
 
+def test_twenty_batches_neither_read_nor_rewrite_other_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "IDS_PER_RANGE", 5)
+    table = KeyedTable(spark, str(tmp_path), ["key"], id_range("key"))
+    for key in range(20):
+        others = table.partitions()
+        own = others.pop(str(key // 5), [])
+        with folders_read() as read:
+            table.upsert(frame(spark, [(key, "x")], SCHEMA))
+        assert read == own
+        assert others.items() <= table.partitions().items()
+    assert_rows(table.read(), [(key, "x") for key in range(20)])
+
+
 def test_a_replayed_batch_is_ignored(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     for batch in (0, 1, 1, 0):
@@ -28,7 +41,7 @@ def test_a_replayed_batch_is_ignored(spark, tmp_path):
 
 
 def test_a_stop_before_the_commit_leaves_the_last_version(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"], id_range("key"))
     table.upsert(frame(spark, [(1, "old")], SCHEMA))
     reader = table.read()
     with stopping_at(Location, "publish_json"):
@@ -44,7 +57,7 @@ def test_replacing_days_touches_no_other_and_can_empty_one(spark, tmp_path):
     first, second, third = (date(2025, 1, day) for day in (1, 2, 3))
     table, schema = Table(spark, str(tmp_path), partition_by="day"), "day date, n int"
     table.replace(frame(spark, [(first, 1), (second, 1), (third, 1)], schema))
-    table.replace_days(frame(spark, [(second, 2)], schema), [second, third])
+    table.replace_partitions(frame(spark, [(second, 2)], schema), [second, third])
 
     assert_rows(table.read(), [(first, 1), (second, 2)])
     assert len(list(tmp_path.glob(f"data/*/day={first}"))) == 1
