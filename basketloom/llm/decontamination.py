@@ -71,7 +71,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) ->
     """Add ``contaminated`` and ``n_items`` to every row, by ``find_leaks`` with its ``settings``.
 
     Also adds ``item_id``, ``matched_tokens`` and ``match_kind`` of the longest match; the smallest
-    item id wins a tie. They are null, 0 and null in clean rows. Columns of these names are replaced.
+    item id wins a tie. Clean rows get null, 0 and null. Columns of these names are replaced.
     """
     details = F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "match_kind")
     leaks = find_leaks(docs, benchmark, **settings).groupBy(*ROW_KEY)

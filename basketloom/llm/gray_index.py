@@ -168,8 +168,8 @@ def _close_pairs(
         differing = (patterns[parent] ^ probes[probe, None]) & masks[parent]
         differences = differences[:, None] + np.bitwise_count(differing)
         row, child = np.nonzero(differences <= max_distance)
-        probe, node, differences = probe[row], parent[row] * _FAN_OUT + child, differences[row, child]
-        span = _FAN_OUT**height
+        probe, differences = probe[row], differences[row, child]
+        node, span = parent[row] * _FAN_OUT + child, _FAN_OUT**height
         wanted = node * span < len(members)
         if same:
             wanted &= (node + 1) * span - 1 > probe

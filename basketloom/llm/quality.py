@@ -107,7 +107,8 @@ def binomial_upper_bound(failures: Column, trials: Column, error: float) -> Colu
     def halve(interval: Column, _: Column) -> Column:
         middle = (interval[0] + interval[1]) / 2
         plausible = _log_binomial_cdf(failures, trials, middle) > F.log(F.lit(error))
-        return F.when(plausible, F.array(middle, interval[1])).otherwise(F.array(interval[0], middle))
+        lower_half, upper_half = F.array(interval[0], middle), F.array(middle, interval[1])
+        return F.when(plausible, upper_half).otherwise(lower_half)
 
     steps = F.sequence(F.lit(1), F.lit(_BISECTIONS))
     return F.aggregate(steps, F.array(F.lit(0.0), F.lit(1.0)), halve)[1]

@@ -64,9 +64,8 @@ def near_duplicate_groups(
         raise ValueError("shingle_words must be at least 1")
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = carry_over(docs.select(F.col("doc_id").cast("long"), fingerprint))
-    classes = carry_over(
-        prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
-    )
+    classes = prints.dropna().groupBy("fingerprint")
+    classes = carry_over(classes.agg(F.min("doc_id").alias("id"), F.count("*").alias("n")))
     roots = smallest_reachable(spanning_links(classes, max_distance)).toDF("id", "root")
     not_alone = (
         classes.join(roots, "id", "left")

@@ -17,7 +17,7 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     - ``n_repeat_words``: words in a five-word window that the text holds more than once.
     """
     text = F.col("text")
-    split = docs.select(F.struct(*carried).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    split = docs.select(F.struct(*carried).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     split = split.withColumns(
         {
             "words": words_of(text),

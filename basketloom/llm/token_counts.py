@@ -119,7 +119,7 @@ class TokenRollup:
         return self._totals(self._latest())
 
     def commit(self, batch: str, deltas: DataFrame) -> bool:
-        """Add ``signed_deltas`` to the totals. If ``batch`` is in already, do nothing and say so."""
+        """Add ``signed_deltas`` to the totals, or return False if ``batch`` is in already."""
         latest = self._latest()
         if batch in latest["batches"]:
             return False

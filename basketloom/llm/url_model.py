@@ -61,7 +61,8 @@ class UrlModel:
 
         The characters of a URL are summed up where they lie, so no more than a sum is shuffled.
         """
-        numbered = carry_over(pack(rows, "address", F.monotonically_increasing_id().alias("number")))
+        number = F.monotonically_increasing_id().alias("number")
+        numbered = carry_over(pack(rows, "address", number))
         grams = numbered.select("number", F.explode(_grams(self.order)).alias("gram"))
         ratios = carry_over(self._gram_ratios(grams.select("gram").distinct()))
         means = lookup_join(grams, ratios, ["gram"]).groupBy("number")
@@ -131,7 +132,7 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_context_count: int =
 
 
 def _platt_scaling(bins: list[Row]) -> tuple[float, float] | None:
-    """Fit a logistic curve by Newton's method, with Platt's softened targets against overfitting."""
+    """Fit a logistic curve by Newton's method, with Platt's softened targets."""
     accepted, rejected = (sum(row[name] for row in bins) for name in CLASSES)
     if not accepted or not rejected:
         return None

@@ -1,8 +1,6 @@
-import os
-
 import pytest
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir(sample_tables):
+    return f"{sample_tables}/sf0.01"

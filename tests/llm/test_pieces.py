@@ -87,7 +87,8 @@ def test_any_text_survives_the_round_trip(tokenizer, texts):
 
 
 def test_odd_rows(spark, tokenizer):
-    rows = [(1, None), (2, ""), (None, "the"), (None, "the"), (3, prose(0, 90_000)), (4, "a" * 9_000)]
+    rows = [(1, None), (2, ""), (None, "the"), (None, "the")]
+    rows += [(3, prose(0, 90_000)), (4, "a" * 9_000)]
     docs = with_clashing_columns(spark, [(*row, "old") for row in rows], f"{DOCS}, n_tokens string")
     encoded = encode_documents(docs, tokenizer).toArrow()
 

@@ -67,16 +67,12 @@ def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark):
     ]
     odd = [(None, None, "en"), (-1, "", "en"), (-2, "far too short", "new"), docs[0]]
     labels = [(n, good) for n, (_, good, _) in enumerate(kinds)] + [(None, 0), (0, None), (1, 0)]
-    report = judge_quality(
-        with_clashing_columns(spark, docs + odd, f"{DOCS}, lang string"), frame(spark, labels, LABELS)
-    )
+    table = with_clashing_columns(spark, docs + odd, f"{DOCS}, lang string")
+    report = judge_quality(table, frame(spark, labels, LABELS))
 
-    expected = [
-        (n, not ("#" in text and lang in ("en", None))) for n, text, lang in [*docs, docs[0]]
-    ]
-    assert_rows(
-        report.verdicts.select("doc_id", "kept"), [*expected, (None, False), (-1, False), (-2, False)]
-    )
+    expected = [(n, not ("#" in text and lang in ("en", None))) for n, text, lang in docs]
+    expected += [(None, False), (-1, False), (-2, False), (0, True)]
+    assert_rows(report.verdicts.select("doc_id", "kept"), expected)
     assert all(bound <= 0.05 for (bound,) in rows_of(report.thresholds.select("risk_bound")))
 
 
@@ -100,6 +96,7 @@ def test_the_query_on_the_sample_documents(spark, data_dir):
         expected.append((doc_id, *found, n_words < 10 or 100 * n_repeat_words > 20 * n_words))
     assert_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), expected)
 
-    labelled = verdicts.where("not base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_table(spark, data_dir, "labels")
+    labelled = verdicts.where("not base_failed").join(labels, "doc_id")
     kept = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.95 and kept[0] < 0.7

@@ -28,7 +28,7 @@ def test_counts_equal_those_of_whole_texts(spark, rank_files):
     for version, path in rank_files.items():
         lines = map(bytes.split, path.read_bytes().splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in lines}
-        bpe = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         texts = [(doc_id, text or "") for doc_id, text in rows]
         expected += [(n, version, len(t.encode()), len(bpe.encode_ordinary(t))) for n, t in texts]
 

@@ -24,7 +24,8 @@ def rant(seed):
 
 
 def features(text, edition=FULL_EDITION):
-    lexicon = pa.table({"term": ["zorg", "meh "], "strong": [1 << FULL_EDITION, 0], "weak": [0, -1]})
+    tiers = {"strong": [1 << FULL_EDITION, 0], "weak": [0, -1]}
+    lexicon = pa.table({"term": ["zorg", "meh "], **tiers})
     (values,) = measure_batch(lexicon, pa.array([text], pa.string()), pa.array([edition]))
     return dict(zip(FEATURES, values.as_py()))
 
@@ -58,9 +59,10 @@ def test_each_feature_counts_what_it_names():
 
 
 def test_unseen_forms_of_learned_slurs_are_caught_among_odd_rows(spark, model):
-    clean = [(1, prose("new", 64)), (1, prose("new", 64)), (2, None), (3, ""), (4, prose(0, 90_000))]
+    clean = [(1, prose("new", 64))] * 2 + [(2, None), (3, ""), (4, prose(0, 90_000))]
     toxic = [(None, rant("new")), (5, rant("other").replace("zorg", "zorgul"))]
-    docs = with_clashing_columns(spark, [(*row, "x") for row in clean + toxic], f"{DOCS}, score string")
+    rows = [(*row, "old") for row in clean + toxic]
+    docs = with_clashing_columns(spark, rows, f"{DOCS}, score string")
     scored = model.score(docs).toArrow()
 
     assert scored["predicted"].to_pylist() == [0] * len(clean) + [1] * len(toxic)
