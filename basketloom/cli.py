@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     marker.add_argument("--marker", default=NO_ANSWER, help="the answer when no rule matches")
     parts.add_argument("--many-files", action="store_true", help="leave text in sorted parts")
-    tasks.add_argument("--partitions", type=int, default=0, help="tasks for mining (default: as read)")
+    tasks.add_argument("--partitions", type=int, default=0, help="tasks to mine with")
 
     parser = argparse.ArgumentParser(prog="basketloom", description="Market-basket jobs on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

@@ -56,7 +56,7 @@ def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> I
 
 
 def _first_seen_pairs(model: ItemsetModel, delta: DataFrame) -> DataFrame:
-    """Pairs of frequent items that no earlier basket held, so that ``delta`` has all their count."""
+    """Pairs of frequent items that no earlier basket held, so ``delta`` has all their count."""
     by = list(model.census.by)
     items, n_items, small = materialize_measured(model.frequent_items.select(*by, "item"))
     reduced = encode_baskets(delta, items.select("item").distinct(), "item", small)

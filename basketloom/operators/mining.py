@@ -1,4 +1,4 @@
-"""Exact frequent-itemset mining: one pass counts the items, and ``search`` finds the larger sets."""
+"""Exact frequent-itemset mining: one pass counts the items, and ``search`` finds larger sets."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -1,4 +1,4 @@
-"""The exact Jaccard similarity join of items, by length and prefix filtering (Bayardo et al., 2007).
+"""An exact Jaccard join of items, by length and prefix filtering (Bayardo et al., 2007).
 
 Two items can only be similar if their counts are, so items are banded by count and paired with
 their own and the next band alone. And an item's longest baskets, if too few to make it similar to
@@ -30,7 +30,7 @@ def similar_items(
         raise ValueError("min_similarity must be above 0 and at most 1")
     sets = baskets.select(F.array_distinct(text_items(baskets)).alias("items"))
     sets = materialize(sets.withColumn("basket", F.monotonically_increasing_id()))
-    postings = sets.select("basket", F.size("items").alias("length"), F.explode("items").alias("item"))
+    postings = sets.selectExpr("basket", "size(items) as length", "explode(items) as item")
     items, _, small = materialize_measured(_profiles(postings, min_similarity, min_both, min_each))
 
     proposing = lookup_join(postings, items, ["item"], small=small).where("length <= longest")
@@ -40,8 +40,8 @@ def similar_items(
         proposals = lookup_join(proposals, details, [f"code_{side}"], small=small)
 
     # The baskets not yet counted are among the long ones of the item that stops proposing first.
-    first_to_stop = F.when(F.col("a.longest") <= F.col("b.longest"), F.col("a")).otherwise(F.col("b"))
-    at_most = F.least(F.col("count") + first_to_stop["n_longer"], "a.freq", "b.freq")
+    uncounted = F.expr("if(a.longest <= b.longest, a.n_longer, b.n_longer)")
+    at_most = F.least(F.col("count") + uncounted, "a.freq", "b.freq")
     hopeful = proposals.select(
         F.sort_array(F.array("a.item", "b.item")).alias("items"),
         (F.col("a.freq") + F.col("b.freq")).alias("total"),
@@ -84,5 +84,6 @@ def _band_cells(postings: DataFrame) -> DataFrame:
     """Per basket and band: that band's codes as ``left``, and with the next band's as ``right``."""
     placed = postings.withColumn("cell", F.explode(F.array("band", F.col("band") - 1)))
     own = F.collect_list(F.when(F.col("band") == F.col("cell"), F.col("code")))
-    cells = placed.groupBy("basket", "cell").agg(own.alias("left"), F.collect_list("code").alias("right"))
+    cells = placed.groupBy("basket", "cell")
+    cells = cells.agg(own.alias("left"), F.collect_list("code").alias("right"))
     return materialize(cells.select("left", "right").where("size(left) > 0 and size(right) > 1"))

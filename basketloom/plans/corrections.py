@@ -63,7 +63,7 @@ class TransactionStore:
         """The lines that came (``weight`` 1) and went (-1) between two versions."""
         old, new = self.table.partitions(since), self.table.partitions(until)
         rewritten = [value for value in new if new[value] != old.get(value)]
-        before, after = (self.table.read_partitions(rewritten, _SCHEMA, at) for at in (since, until))
+        before, after = (self.table.read_partitions(rewritten, _SCHEMA, v) for v in (since, until))
         corrected = F.col("change_id").isNotNull()
         key = ["txn_id", "change_id"]
         came = after.where(corrected).join(before.where(corrected), key, "left_anti")

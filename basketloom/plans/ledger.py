@@ -70,7 +70,7 @@ class BasketLedger:
         return BasketChanges(materialize(compared.where("NOT before <=> after")))
 
     def baskets_in_weeks_of(self, days: Collection[date], changes: BasketChanges) -> DataFrame:
-        """The baskets of the weeks that hold ``days``, as they are after uncommitted ``changes``."""
+        """The baskets of the weeks that hold ``days``, with uncommitted ``changes`` applied."""
         mondays = {str(day - timedelta(day.weekday())) for day in days}
         stored = self._read(lambda _, week: week in mondays)
         updated = changes.updated.where(week_start("basket_day").cast("string").isin(mondays))

@@ -95,7 +95,10 @@ def retrain_and_promote(
 
 
 def _head_to_head(
-    answers: dict[str, DataFrame], picks: DataFrame, versions: dict[str, str], n_rules: dict[str, int]
+    answers: dict[str, DataFrame],
+    picks: DataFrame,
+    versions: dict[str, str],
+    n_rules: dict[str, int],
 ) -> DataFrame:
     """Both models' counts over the users who picked anything."""
     judged = picks.dropna().distinct()

@@ -57,7 +57,7 @@ class RuleHistory:
 
 
 def _runs(monthly: DataFrame, latest_month: str | None) -> DataFrame:
-    """Consecutive months stay level with their row numbers. A rule has one row per month at most."""
+    """Consecutive months stay level with their row numbers. A rule has one row a month."""
     rule = ["antecedent", "consequent"]
     number = F.row_number().over(Window.partitionBy(*rule).orderBy("month"))
     last = F.max("month")

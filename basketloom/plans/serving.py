@@ -24,7 +24,7 @@ class ServedRecommendations:
         self.table.replace(_answered(answers).withColumns(baseline))
 
     def merge(self, answers: DataFrame) -> None:
-        """Roll in a new model's answers in one step, rewriting only partitions in which one changes."""
+        """Roll in a new model's answers in one step, rewriting only partitions that change."""
         served = self.table.read().select("user_id", F.col("recommendation").alias("previous_item"))
         status = F.when(F.col("previous_item").isNull(), "inserted").otherwise("updated")
         changed = materialize(

@@ -47,8 +47,9 @@ def recommend_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the saved model's files once its ranks are renumbered and its faults dropped."""
+    inputs = export_text_files(spark, data_dir, *common.MODEL_TABLES)
     output = new_folder(spark, "repaired")
-    repair.repair_saved_model(spark, export_text_files(spark, data_dir, *common.MODEL_TABLES), output)
+    repair.repair_saved_model(spark, inputs, output)
     return _written_files(spark, output, *(common.TEXT_FILES[name] for name in common.MODEL_TABLES))
 
 

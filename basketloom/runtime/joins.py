@@ -3,7 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, PandasCogroupedOps, SparkSession
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    GroupedData,
+    Observation,
+    PandasCogroupedOps,
+    SparkSession,
+)
 from pyspark.sql import functions as F
 
 from basketloom.runtime.workspace import materialize

@@ -196,7 +196,7 @@ class KeyedTable(Table):
     ) -> None:
         """In one step, remove the keys in ``delete`` and insert or update ``rows``.
 
-        Both frames are read more than once. To move a row to another partition, delete its old form.
+        Both frames are read several times. A row that changes partition needs its old form deleted.
         """
         if self.has_batch(batch):
             return

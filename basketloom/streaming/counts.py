@@ -86,7 +86,7 @@ class ShopperItemsJob(StreamJob):
 
         deadline = F.col("scanned_at") + self._patience
         matches = materialize(
-            lookup_join(scans, paid.where(F.col("shopper_id").isNotNull()), ["basket_id"], small=small)
+            lookup_join(scans, paid.dropna(), ["basket_id"], small=small)
             .where(F.col("paid_at").between(F.col("scanned_at"), deadline))
             .where(~F.array_contains("counted", F.col("item")))
             .select("basket_id", "shopper_id", "item", F.to_date("paid_at").alias("last_day"))
