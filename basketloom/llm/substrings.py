@@ -6,9 +6,9 @@ no candidate is left. Each level reads what the one before wrote to the shared f
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -50,7 +50,7 @@ def remove_repeated_passages(
     and an empty table gives an empty result.
     """
     return unpack(
-        _with_cuts(docs, min_words, first_length, block_bytes),
+        _with_cuts(docs, _repeats_by_level(docs, min_words, first_length, block_bytes)),
         text=F.coalesce("cut.text", "row.text"),
         removed_spans=F.col("cut.spans"),
         n_removed=_total_length(F.col("cut.spans")),
@@ -62,23 +62,22 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
     """Like ``remove_repeated_passages``, but with just the columns of ``docs``.
 
     A document that loses all its words is dropped. If there is an ``n_chars`` column, it is
-    brought up to date in the rows that were cut.
+    brought up to date in the rows that were cut. The doubling ends at ``min_words``, since longer
+    windows cut nothing more.
     """
-    edited = _with_cuts(docs, min_words, FIRST_LENGTH, SLICE_BYTES)
+    levels = _repeats_by_level(docs, min_words, FIRST_LENGTH, SLICE_BYTES)
+    edited = _with_cuts(docs, islice(levels, 1))
     results = {"text": F.coalesce("cut.text", "row.text")}
     if "n_chars" in docs.columns:
         results["n_chars"] = F.coalesce(F.length("cut.text"), "row.n_chars")
     return unpack(edited.where(~F.col("cut.text").eqNullSafe("")), **results)
 
 
-def _with_cuts(docs: DataFrame, min_words: int, first_length: int, block_bytes: int) -> DataFrame:
+def _with_cuts(docs: DataFrame, levels: Iterable[DataFrame]) -> DataFrame:
     """Packed rows with their ``longest`` repeat and their ``cut``, whose text is null if whole."""
-    if min_words < 1 or first_length < 1:
-        raise ValueError("window lengths must be at least 1")
     no_runs = docs.sparkSession.createDataFrame([], f"{RUN_SCHEMA}, length long")
-    found = _repeats_by_level(docs, min_words, first_length, block_bytes)
     edits = (
-        reduce(DataFrame.unionByName, found, no_runs.limit(0))
+        reduce(DataFrame.unionByName, levels, no_runs.limit(0))
         .groupBy(*ROW_KEY)
         .agg(F.flatten(F.collect_list("copied")).alias("edges"), F.max("length").alias("longest"))
     )
@@ -101,6 +100,8 @@ def _repeats_by_level(
     docs: DataFrame, min_words: int, first_length: int, block_bytes: int
 ) -> Iterator[DataFrame]:
     """The shared runs of each level from ``min_words`` up, until no candidate survives."""
+    if min_words < 1 or first_length < 1:
+        raise ValueError("window lengths must be at least 1")
     passages = docs.select(*row_key(), F.lit(0).cast("long").alias("start"), "text").dropna()
     for length, next_length in pairwise(window_lengths(first_length, min_words)):
         n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0]
