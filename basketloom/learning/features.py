@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketloom.operators.dictionary import encode_baskets
-from basketloom.runtime.joins import materialize_measured, partition_count
-from basketloom.runtime.numbering import number_rows
+from basketloom.runtime.joins import partition_count
+from basketloom.runtime.numbering import number_model_rows
 from basketloom.runtime.workspace import materialize
 
 
@@ -16,8 +16,8 @@ class ItemVectorizer:
     """Gives each of some ``items`` a feature of its own, however many there are."""
 
     def __init__(self, items: DataFrame) -> None:
-        numbered = number_rows(items.select("item"), ["item"], "feature")
-        self._features, self.size, self._small = materialize_measured(numbered)
+        numbered = number_model_rows(items.select("item"), ["item"], "feature")
+        self._features, self.size, self._small = numbered
 
     def transform(self, baskets: DataFrame) -> DataFrame:
         """Add ``features``: a sparse vector with a 1 for each known item of the basket."""

@@ -12,14 +12,14 @@ from basketloom.functions.tokens import item_order
 from basketloom.operators import kernels
 from basketloom.runtime.broadcasts import share
 from basketloom.runtime.joins import fits_broadcast, lookup_join, salted_join
-from basketloom.runtime.numbering import number_rows
+from basketloom.runtime.numbering import number_model_rows
 from basketloom.runtime.workspace import materialize
 
 
 def rank_items(frequent_items: DataFrame) -> DataFrame:
     """Add ``rank``, from 0 by descending ``freq``; ties go by item order."""
-    ranked = number_rows(frequent_items, [F.desc("freq"), *item_order("item")], "rank")
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    ranked = number_model_rows(frequent_items, [F.desc("freq"), *item_order("item")], "rank")
+    return ranked.rows.withColumn("rank", F.col("rank").cast("int"))
 
 
 def encode_baskets(

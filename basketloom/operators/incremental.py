@@ -16,7 +16,7 @@ from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.mining import ItemsetModel, mine_counted, singletons
 from basketloom.operators.pairs import held_pairs
-from basketloom.operators.support import Census, Support, count_items
+from basketloom.operators.support import Support, count_items, stored_census
 from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
 
@@ -97,4 +97,4 @@ def _recount(model: ItemsetModel, delta: DataFrame) -> ItemsetModel:
     matcher = SetMatcher(model.counted.withColumnRenamed("freq", "before"), by=by)
     changes = matcher.count(delta, freq=F.col("weight"))
     counted = changes.withColumn("freq", F.col("before") + F.col("freq")).drop("before")
-    return ItemsetModel(Census(materialize(item_counts), by), model.support, materialize(counted))
+    return ItemsetModel(stored_census(item_counts, by), model.support, materialize(counted))

@@ -81,7 +81,7 @@ def mine(
 
 
 def mine_rows(
-    rows: DataFrame, key: str, support: Support | float = DEFAULT_SUPPORT
+    rows: DataFrame, key: str, support: Support | float = DEFAULT_SUPPORT, by: Sequence[str] = ()
 ) -> tuple[ItemsetModel, DataFrame]:
     """Mine a long table in which each row is one occurrence of an ``item`` in the basket ``key``.
 
@@ -89,10 +89,10 @@ def mine_rows(
     many rows share a key. A basket whose items are all null still counts.
     """
     support = Support.of(support)
-    rows = materialize(rows.select(key, F.col("item").cast("string")))
-    census = count_item_rows(rows, key)
-    known = census.frequent(census.items, support).select("item", F.col("item").alias("known"))
-    grouped = lookup_join(rows, known, ["item"], "left").groupBy(key)
+    rows = materialize(rows.select(*by, key, F.col("item").cast("string")))
+    census = count_item_rows(rows, key, by)
+    known = census.frequent(census.items, support).select(*by, "item", F.col("item").alias("known"))
+    grouped = lookup_join(rows, known, [*by, "item"], "left").groupBy(*by, key)
     baskets = materialize(grouped.agg(F.collect_set("known").alias("items")))
     return mine_counted(baskets, census, support), baskets
 

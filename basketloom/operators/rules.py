@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 from basketloom.functions.ratios import ratio_at_least, wide
 from basketloom.functions.sets import set_text
 from basketloom.functions.tokens import item_order
-from basketloom.runtime.joins import broadcast_if, lookup_join, materialize_measured, task_count
+from basketloom.runtime.joins import (
+    broadcast_if,
+    gathered_if,
+    lookup_join,
+    materialize_measured,
+    task_count,
+    text_bytes,
+    within_broadcast_limit,
+)
 from basketloom.runtime.numbering import number_rows
+from basketloom.runtime.workspace import materialize_observing
 
 
 def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,12 +40,14 @@ def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     antecedent present are kept. A longer rule is kept only if every parent is kept and is strictly
     less confident, so one dropped parent drops even a rule of confidence 1.
     """
-    rules, _, small = materialize_measured(rules)
     size = F.size("antecedent")
-    shortest, longest = rules.agg(F.min(size), F.max(size)).first()
+    rules, seen = materialize_observing(rules, min=F.min(size), max=F.max(size), bytes=text_bytes())
+    shortest, longest = seen["min"], seen["max"]
     if shortest == longest:
         return rules
 
+    small = within_broadcast_limit(rules.sparkSession, seen["bytes"])
+    rules = gathered_if(small, rules)
     parent = F.array_remove("antecedent", F.col("left_out"))
     levels = [rules.where(size == shortest)]
     for length in range(shortest + 1, longest + 1):

@@ -7,9 +7,9 @@ some members of one family. A pass counts such unions for as many levels as it c
 and Hsueh, 2012). Codes rise with an item's count, which keeps the families small (Zaki, 2000).
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate, takewhile
-from math import comb
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +20,15 @@ from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.pairs import held_pairs
 from basketloom.runtime.broadcasts import releasing_broadcasts
-from basketloom.runtime.joins import materialize_measured, task_count
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.joins import task_count
+from basketloom.runtime.numbering import number_model_rows
+from basketloom.runtime.workspace import materialize, materialize_observing
 
 # A pass counts one whole level, and further ones while it has no more sets than this in all.
 # Testing that many costs about as much as reading the baskets once more.
 SETS_PER_PASS = 40_000
+_MAX_LEVELS_PER_PASS = 12
+_SETS_PER_LISTING_TASK = 1_000_000
 
 
 class Findings(NamedTuple):
@@ -50,31 +53,43 @@ def search(
     """
     if by:
         items = items.groupBy("item").agg(F.sum("freq").alias("freq"))
-    codes = items.orderBy("freq", "item").select("item", F.monotonically_increasing_id())
-    codes, n_items, small = materialize_measured(codes.toDF("item", "code"))
-
-    def decoded(sets: DataFrame) -> DataFrame:
-        return encode_baskets(sets, codes.toDF("name", "item"), "name", small)
-
+    codes, n_items, small = number_model_rows(items, ["freq", "item"], "code")
     with releasing_broadcasts():
         coded = encode_baskets(baskets.select(*by, "items", *weights), codes, "code", small)
         coded = materialize(coded.where(F.size("items") > 1))
-        counted = newest = materialize(_count_pairs(coded, n_items, by, weights))
-        size, exhausted = 2, False
-        while not exhausted:
-            families = _families(qualifying(newest).where(F.size("items") == size), by)
-            widths = dict(families.groupBy(F.size("endings")).count().collect())
-            if not widths:
-                break
-            n_levels = _affordable_levels(widths)
-            size, exhausted = size + n_levels, n_levels + 1 >= max(widths)
-            matcher = SetMatcher(_unions(families, size, by), by=by, item_type=LongType())
-            newest = materialize(matcher.count(coded, **{name: F.col(name) for name in weights}))
-            counted = counted.unionByName(newest)
-        counted = decoded(counted)
+        passes = reduce(DataFrame.unionByName, _passes(coded, n_items, qualifying, by, weights))
+        names = codes.selectExpr("code as item", "item as name")
+        counted = encode_baskets(passes, names, "name", small)
         return Findings(materialize(qualifying(counted)), counted)
 
 
+def _passes(
+    coded: DataFrame,
+    n_items: int,
+    qualifying: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+    weights: Sequence[str],
+) -> Iterator[DataFrame]:
+    """The sets that each pass over the coded baskets counts."""
+    newest, size = materialize(_count_pairs(coded, n_items, by, weights)), 2
+    yield newest
+    per_level = _unions_per_level()
+    while True:
+        families = _families(qualifying(newest).where(F.size("items") == size), by)
+        families, seen = materialize_observing(families, **per_level)
+        totals = list(accumulate(seen[level] for level in per_level if seen[level]))
+        if not totals:
+            return
+        n_levels = max(1, sum(total <= SETS_PER_PASS for total in totals[:_MAX_LEVELS_PER_PASS]))
+        size += n_levels
+        unions = _unions(families, size, int(totals[n_levels - 1]), by)
+        matcher = SetMatcher(unions, by=by, item_type=LongType())
+        newest = materialize(matcher.count(coded, **{name: F.col(name) for name in weights}))
+        yield newest
+        if n_levels == len(totals):
+            return
+
+
 def _count_pairs(
     coded: DataFrame, n_items: int, by: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
@@ -90,17 +105,14 @@ def _families(level: DataFrame, by: Sequence[str]) -> DataFrame:
     return level.groupBy(*by, prefix).agg(endings).where(F.size("endings") > 1)
 
 
-def _affordable_levels(widths: Mapping[int, int]) -> int:
-    """How many levels to count next, given the number of families of each width."""
-    per_level = (
-        sum(n_families * comb(width, n_endings) for width, n_families in widths.items())
-        for n_endings in range(2, max(widths) + 1)
-    )
-    affordable = takewhile(lambda n_sets: n_sets <= SETS_PER_PASS, accumulate(per_level))
-    return max(1, len(list(affordable)))
+def _unions_per_level() -> dict[str, Column]:
+    """How many unions of 2, 3, ... endings the families have, one level past what a pass takes."""
+    factors = [f"(size(endings) - {n}) / {n + 1}" for n in range(_MAX_LEVELS_PER_PASS + 2)]
+    binomials = {n: " * ".join(factors[:n]) for n in range(2, len(factors) + 1)}
+    return {f"of_{n}": F.expr(f"sum({binomial})") for n, binomial in binomials.items()}
 
 
-def _unions(families: DataFrame, max_size: int, by: Sequence[str]) -> DataFrame:
+def _unions(families: DataFrame, max_size: int, n_unions: int, by: Sequence[str]) -> DataFrame:
     """Every set of up to ``max_size`` items that is a prefix and two or more of its endings."""
 
     def take_one(partial: DataFrame) -> DataFrame:
@@ -112,7 +124,11 @@ def _unions(families: DataFrame, max_size: int, by: Sequence[str]) -> DataFrame:
         short = F.filter(sets, lambda items: F.size(items) < max_size)
         return F.concat(sets, F.transform(short, lambda items: F.array_append(items, ending)))
 
-    started = take_one(take_one(families).repartition(task_count(families), *by, "prefix"))
+    members = take_one(families)
+    if n_unions > SETS_PER_PASS:
+        tasks = max(task_count(families), n_unions // _SETS_PER_LISTING_TASK)
+        members = members.repartition(tasks, *by, "prefix")
+    started = take_one(members)
     shortest = F.array("prefix").cast("array<array<long>>")
     longer = F.when(F.size("prefix") < max_size, F.aggregate("endings", shortest, also_with))
     return started.select(*by, F.explode(longer.otherwise(shortest)).alias("items"))

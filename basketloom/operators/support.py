@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.sets import text_items
 from basketloom.runtime.joins import fits_broadcast, lookup_join
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import materialize_observing
 
 DEFAULT_SUPPORT = 0.092
 
@@ -51,10 +51,12 @@ class Census:
     """How often each item occurs and how many baskets there are, per group.
 
     ``counts`` has the ``by`` columns, ``item`` and ``freq``; a null item counts the baskets.
+    ``known_total`` is their sum, where that is at hand.
     """
 
     counts: DataFrame
     by: tuple[str, ...] = ()
+    known_total: int | None = None
 
     @property
     def items(self) -> DataFrame:
@@ -70,6 +72,8 @@ class Census:
     @cached_property
     def n_baskets(self) -> int:
         """The number of baskets in all groups together."""
+        if self.known_total is not None:
+            return self.known_total
         return self.totals.agg(F.sum("n_baskets")).first()[0] or 0
 
     @cached_property
@@ -94,14 +98,21 @@ def count_items(baskets: DataFrame, by: Sequence[str] = (), weight: str | None =
     weights = F.col(weight) if weight else F.lit(1)
     tokens = baskets.select(*by, weights.alias("freq"), F.explode(with_marker).alias("item"))
     counts = tokens.groupBy(*by, "item").agg(F.sum("freq").alias("freq"))
-    return Census(materialize(counts), tuple(by))
+    return stored_census(counts, by)
 
 
-def count_item_rows(rows: DataFrame, key: str) -> Census:
+def count_item_rows(rows: DataFrame, key: str, by: Sequence[str] = ()) -> Census:
     """The census of a long table with one row per occurrence of an ``item`` in a basket ``key``."""
-    markers = rows.select(key).distinct().select(F.lit(None).cast("string").alias("item"))
-    tokens = rows.select("item").dropna().unionByName(markers)
-    return Census(materialize(tokens.groupBy("item").agg(F.count("*").alias("freq"))))
+    markers = rows.select(*by, key).distinct().select(*by, F.lit(None).cast("string").alias("item"))
+    tokens = rows.select(*by, "item").dropna(subset="item").unionByName(markers)
+    return stored_census(tokens.groupBy(*by, "item").agg(F.count("*").alias("freq")), by)
+
+
+def stored_census(counts: DataFrame, by: Sequence[str] = ()) -> Census:
+    """A census whose counts are computed once."""
+    n_baskets = F.expr("coalesce(sum(if(item is null, freq, 0)), 0)")
+    counts, seen = materialize_observing(counts, n_baskets=n_baskets)
+    return Census(counts, tuple(by), seen["n_baskets"])
 
 
 def support_threshold(baskets: DataFrame, support: Support | float = DEFAULT_SUPPORT) -> DataFrame:

@@ -53,9 +53,9 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_catalog")
 
 
-def till_baskets(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    """The distinct ``items`` of each ``basket_id``, split further by any ``by`` columns."""
-    return materialize(collect_baskets(scans(spark, data_dir), [*by, "basket_id"]))
+def till_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct ``items`` of each ``basket_id``."""
+    return materialize(collect_baskets(scans(spark, data_dir), ["basket_id"]))
 
 
 def watched_sets(spark: SparkSession, data_dir: str) -> DataFrame:

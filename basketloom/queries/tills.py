@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketloom.operators import affinity, graph, revenue, sequences, sketches, variants
 from basketloom.operators.baskets import collect_baskets, dated_baskets, purchases, visits
-from basketloom.operators.mining import mine
+from basketloom.operators.mining import ItemsetModel, mine_rows
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.replay import replay_suggestions
 from basketloom.operators.rules import kept_rules
@@ -27,7 +27,7 @@ def mine_and_recommend_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent sets of every store, each measured against its own number of baskets."""
-    model = mine(till_baskets(spark, data_dir, "store_id"), TILL_SUPPORT, by=["store_id"])
+    model, _ = _mine_each_store(spark, data_dir)
     return model.census.with_totals(model.itemsets).select(
         "store_id", shown("items"), "freq", F.col("n_baskets").alias("store_baskets")
     )
@@ -36,9 +36,8 @@ def itemsets_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """One more item for every till basket, from the rules of its own store."""
     by = ["store_id"]
-    baskets = till_baskets(spark, data_dir, *by)
-    rules = kept_rules(mine(baskets, TILL_SUPPORT, by).itemsets, by)
-    return Recommender(rules, by).recommend(baskets, [*by, "basket_id"])
+    model, baskets = _mine_each_store(spark, data_dir)
+    return Recommender(kept_rules(model.itemsets, by), by).recommend(baskets, [*by, "basket_id"])
 
 
 def taxonomy_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +105,8 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     bought = purchases(scans(spark, data_dir), checkouts(spark, data_dir))
     stored = publish_parquet(sketches.monthly_reach_sketches(bought), new_folder(spark, "reach"))
     return sketches.item_reach(stored)
+
+
+def _mine_each_store(spark: SparkSession, data_dir: str) -> tuple[ItemsetModel, DataFrame]:
+    rows = scans(spark, data_dir).select("store_id", "basket_id", "item").dropna().distinct()
+    return mine_rows(rows, "basket_id", TILL_SUPPORT, by=["store_id"])

@@ -3,17 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import (
-    Column,
-    DataFrame,
-    GroupedData,
-    Observation,
-    PandasCogroupedOps,
-    SparkSession,
-)
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import materialize_observing
 
 BROADCAST_LIMIT_SETTING = "spark.basketloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -40,19 +33,23 @@ def within_broadcast_limit(spark: SparkSession, n_bytes: int) -> bool:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a frame against the broadcast limit. This runs it, so pass one that is cheap."""
-    return within_broadcast_limit(frame.sparkSession, frame.agg(_text_bytes()).first()[0])
+    return within_broadcast_limit(frame.sparkSession, frame.agg(text_bytes()).first()[0])
 
 
 def materialize_measured(frame: DataFrame) -> Measured:
     """``materialize`` a frame and measure it on the way, without a job for the measurement."""
-    figures = Observation()
-    rows = materialize(frame.observe(figures, F.count("*").alias("rows"), _text_bytes()))
-    small = within_broadcast_limit(frame.sparkSession, figures.get["bytes"])
-    return Measured(rows, figures.get["rows"], small)
+    rows, seen = materialize_observing(frame, rows=F.count("*"), bytes=text_bytes())
+    return Measured(rows, seen["rows"], within_broadcast_limit(frame.sparkSession, seen["bytes"]))
 
 
-def _text_bytes() -> Column:
-    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")))).alias("bytes")
+def text_bytes() -> Column:
+    """The aggregate by which frames are measured: the bytes of all their values as text."""
+    return F.expr("coalesce(sum(octet_length(string(struct(*)))), 0)")
+
+
+def gathered_if(small: bool, frame: DataFrame) -> DataFrame:
+    """A stored frame in one partition if it was measured as small, which spares it any shuffle."""
+    return frame.coalesce(1) if small else frame
 
 
 def broadcast_if(small: bool, frame: DataFrame) -> DataFrame:
@@ -104,8 +101,8 @@ def cogroup_in_blocks(
         return side.groupBy(key).agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
 
     grid = n_blocks(left, left_rows, "_left")
-    grid = materialize(grid.join(n_blocks(right, right_rows, "_right"), key, "left").fillna(1))
-    small = fits_broadcast(grid)
+    grid = grid.join(n_blocks(right, right_rows, "_right"), key, "left").fillna(1)
+    grid, _, small = materialize_measured(grid)
 
     def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = (
@@ -126,5 +123,5 @@ def task_count(frame: DataFrame) -> int:
 
 def partition_count(frame: DataFrame) -> int:
     """Partitions of bounded size for a frame, and at least one per core. This runs the frame."""
-    n_bytes = frame.agg(_text_bytes()).first()[0] * _STORAGE_OVERHEAD
+    n_bytes = frame.agg(text_bytes()).first()[0] * _STORAGE_OVERHEAD
     return max(task_count(frame), n_bytes // _PARTITION_BYTES + 1)

@@ -6,7 +6,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import lookup_join, within_broadcast_limit
+from basketloom.runtime.joins import (
+    Measured,
+    lookup_join,
+    materialize_measured,
+    within_broadcast_limit,
+)
 from basketloom.runtime.workspace import materialize
 
 
@@ -16,6 +21,19 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> D
     return number_runs(ranges.withColumn("_range", F.spark_partition_id()), ["_range"], name)
 
 
+def number_model_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> Measured:
+    """``number_rows`` for a frame that usually fits a broadcast, and so needs no range sort.
+
+    ``order`` must leave no ties, since a small frame is sorted again whenever it is read.
+    """
+    rows, n_rows, small = materialize_measured(frame)
+    if not small:
+        return Measured(number_rows(rows, order, name), n_rows, small)
+    in_order = rows.coalesce(1).sortWithinPartitions(*order)
+    numbered = in_order.withColumn(name, F.monotonically_increasing_id())
+    return Measured(numbered, n_rows, small)
+
+
 def number_runs(frame: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """Number rows that already lie in order within runs, such as file splits or sorted ranges.
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -44,6 +44,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` a frame, and take aggregates of all its rows without a job of their own."""
+    figures = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return materialize(frame.observe(figures, *named)), figures.get
+
+
 def carry_over(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, for what one pass of a loop hands to the next.
 

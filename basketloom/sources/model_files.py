@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.sets import as_set
+from basketloom.functions.tokens import item_order
 from basketloom.operators.dictionary import itemset_lines, keep_items
 from basketloom.runtime.workspace import materialize
 from basketloom.sources.folders import Location
@@ -90,10 +91,11 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
 
 
 def read_item_dictionary(spark: SparkSession, ranks_path: str, items_path: str) -> Parsed:
-    """Load ``item`` and ``rank`` from a rank file and an item list."""
-    return parse_item_dictionary(
+    """Load ``item`` and ``rank`` from a rank file and an item list, in rank order."""
+    parsed = parse_item_dictionary(
         read_numbered_lines(spark, ranks_path), read_numbered_lines(spark, items_path)
     )
+    return Parsed(parsed.accepted.orderBy("rank", *item_order("item")), parsed.rejected)
 
 
 def read_counted_itemsets(spark: SparkSession, path: str, dictionary: DataFrame) -> Parsed:
@@ -110,7 +112,7 @@ def parse_model(set_lines: DataFrame, rank_lines: DataFrame, item_lines: DataFra
 
 
 def parse_item_dictionary(rank_lines: DataFrame, item_lines: DataFrame) -> Parsed:
-    """The items that are both listed and ranked, by rank. An item's last valid rank line wins."""
+    """The items that are both listed and ranked. An item's last valid rank line wins."""
     valid = F.col("line").rlike(RANK_LINE)
     ranked = rank_lines.where(valid).withColumns(
         {
@@ -128,7 +130,7 @@ def parse_item_dictionary(rank_lines: DataFrame, item_lines: DataFrame) -> Parse
         .unionByName(_rejected(unlisted, ITEM_RANKS_FILE, "not_listed"))
         .unionByName(_rejected(unranked, ITEM_LIST_FILE, "not_ranked"))
     )
-    return Parsed(materialize(ranks.join(items, "item")).orderBy("rank", "item"), rejected)
+    return Parsed(materialize(ranks.join(items, "item")), rejected)
 
 
 def parse_counted_itemsets(lines: DataFrame, dictionary: DataFrame) -> Parsed:
