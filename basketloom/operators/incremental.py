@@ -16,7 +16,7 @@ from basketloom.operators.containment import SetMatcher
 from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.mining import ItemsetModel, mine_counted, singletons
 from basketloom.operators.pairs import held_pairs
-from basketloom.operators.support import Support, count_items, stored_census
+from basketloom.operators.support import Census, Support, count_items, stored_census
 from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
 
