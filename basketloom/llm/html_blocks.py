@@ -40,6 +40,8 @@ _SIBLINGS = {
 }
 # Classes such as "has-sidebar" or "tag-social" describe the content, not furniture.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+# Classes and ids that pages without an article element give to their article.
+_ARTICLE_NAME = re.compile(r"(?i)(?<!\S)(article|entry|post|story)([-_]?(body|content))?(?!\S)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -97,7 +99,7 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     page_header = (tag == "header" or "header" in words) and outer < Region.MAIN
     if page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
         return Region.FURNITURE
-    if tag == "article" or role == "article":
+    if "article" in (tag, role) or (tag in BLOCK_TAGS and _ARTICLE_NAME.search(names)):
         return Region.ARTICLE
     return Region.FORM if tag == "form" else outer
 

@@ -27,6 +27,7 @@ class Label(Enum):
     BAD = "bad"
     NEAR_GOOD = "near good"
     SHORT = "short"
+    FEW_STOP_WORDS = "few stop words"
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class BlockRules:
         density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
         if density >= self.high_stop_density and len(block.text) >= self.long_length:
             return Label.GOOD
-        return Label.NEAR_GOOD if marked or density >= self.low_stop_density else Label.BAD
+        return Label.NEAR_GOOD if density >= self.low_stop_density else Label.FEW_STOP_WORDS
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -114,9 +115,13 @@ def _settle_page(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]
 
     A near-good block needs one good neighbour. A short one needs two, or one that is its sibling,
     or, if it is a heading, one that follows it. Without any good block, the near-good ones are.
+    A block with few stop words counts as short among good siblings, and as bad elsewhere.
     """
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]
+    with_prose = {block.parent for block, label in zip(blocks, labels) if label == Label.GOOD}
+    sparse = [Label.SHORT if block.parent in with_prose else Label.BAD for block in blocks]
+    labels = [new if old == Label.FEW_STOP_WORDS else old for old, new in zip(labels, sparse)]
     keep = []
     for block, label, (before, after) in zip(blocks, labels, _decided_neighbours(labels)):
         good = [n for n in (before, after) if n is not None and labels[n] == Label.GOOD]

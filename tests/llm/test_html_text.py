@@ -50,6 +50,17 @@ KEYWORDS = "shoes boots sandals sneakers slippers loafers clogs wellingtons mocc
             ["See this for more.", FIRST],
             id="wrappers and unclosed tags",
         ),
+        pytest.param(
+            f"<div><p>{FIRST}<p>{KEYWORDS}</div><div><p>{KEYWORDS} again</div>",
+            [FIRST, KEYWORDS],
+            id="few stop words among prose and apart from it",
+        ),
+        pytest.param(
+            f"<div class='post-content'><p>All of it.</div><div class='post-nav'>{COMMENT}</div>"
+            f"<div>{COMMENT}</div>",
+            ["All of it."],
+            id="an article named by its class",
+        ),
         pytest.param(f"{LINKS}<p>Sign in</p>", [], id="no main text"),
         pytest.param(FIRST, [FIRST], id="plain text"),
     ],
