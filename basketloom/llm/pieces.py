@@ -16,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from basketloom.llm import batches
 from basketloom.llm.double_array import DoubleArrayTrie
+from basketloom.llm.frames import pack, unpack
 
 SPACE_MARKER = "▁"
 # A character spelled in bytes scores this much less than the worst piece.
@@ -179,10 +180,20 @@ def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     Columns of those names are replaced. Each row is encoded whole and on its own, so ids, nulls in
     other columns and repeated rows do not matter. A null text has null ids and 0 tokens.
     """
-    ids = F.col("token_ids")
-    return docs.withColumn("token_ids", tokenizer.encode(F.col("text"))).withColumns(
-        {
-            "n_tokens": F.zeroifnull(F.array_size(ids)).cast("long"),
-            "round_trip": tokenizer.decode(ids).eqNullSafe(F.col("text")),
-        }
+
+    def encode_and_check(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode_batch(texts)
+        same = pc.equal(tokenizer.decode_batch(ids), texts).fill_null(True)
+        return pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"])
+
+    # One function does both, since Spark would encode again for a ``decode`` of ``encode``.
+    def encoded(texts: pa.Array) -> pa.Array:
+        return batches.in_slices(encode_and_check, texts)
+
+    pieces = F.arrow_udf(encoded, "ids array<int>, round_trip boolean")("text")
+    return unpack(
+        pack(docs, pieces.alias("pieces")),
+        token_ids=F.col("pieces.ids"),
+        n_tokens=F.zeroifnull(F.array_size("pieces.ids")).cast("long"),
+        round_trip=F.col("pieces.round_trip"),
     )
