@@ -29,8 +29,8 @@ def item_communities(links: DataFrame) -> DataFrame:
             F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name"))
             for end in ("node", "neighbour")
         ]
-        merges = materialize(edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("into")))
-        small = fits_broadcast(merges)
+        merges = edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("into"))
+        merges, _, small = materialize_measured(merges)
         members = _follow(members, "node", merges, small)
         merged = _follow(_follow(edges, "node", merges, small), "neighbour", merges, small)
         edges = carry_over(merged.where("node != neighbour").distinct())
@@ -66,8 +66,8 @@ def item_centrality(
     members = materialize(merged).withColumn("item", F.explode("items"))
     degree = F.sum(F.col("weight") * (F.size("items") - 1))
     nodes = members.groupBy("item").agg(degree.alias("degree"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    small = fits_broadcast(nodes)
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+    nodes, _, small = materialize_measured(nodes)
 
     incidence = lookup_join(members, nodes, ["item"], small=small)
     is_long = (F.size("items") > LONG_BASKET).alias("is_long")

@@ -100,9 +100,9 @@ def _count_pairs(
 
 def _families(level: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each ``prefix`` that two or more sets of a level share, with their sorted ``endings``."""
-    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
-    endings = F.sort_array(F.collect_list(F.element_at("items", -1))).alias("endings")
-    return level.groupBy(*by, prefix).agg(endings).where(F.size("endings") > 1)
+    prefix = F.expr("slice(items, 1, size(items) - 1) as prefix")
+    endings = F.expr("sort_array(collect_list(element_at(items, -1))) as endings")
+    return level.groupBy(*by, prefix).agg(endings).where("size(endings) > 1")
 
 
 def _unions_per_level() -> dict[str, Column]:
@@ -116,19 +116,24 @@ def _unions(families: DataFrame, max_size: int, n_unions: int, by: Sequence[str]
     """Every set of up to ``max_size`` items that is a prefix and two or more of its endings."""
 
     def take_one(partial: DataFrame) -> DataFrame:
-        chosen = partial.select("*", F.posexplode("endings").alias("position", "ending"))
-        later = F.slice("endings", F.col("position") + 2, F.size("endings")).alias("endings")
-        return chosen.select(*by, F.array_append("prefix", F.col("ending")).alias("prefix"), later)
-
-    def also_with(sets: Column, ending: Column) -> Column:
-        short = F.filter(sets, lambda items: F.size(items) < max_size)
-        return F.concat(sets, F.transform(short, lambda items: F.array_append(items, ending)))
+        return partial.selectExpr("*", "posexplode(endings) as (position, ending)").select(
+            *by,
+            F.expr("array_append(prefix, ending) as prefix"),
+            F.expr("slice(endings, position + 2, size(endings)) as endings"),
+        )
 
     members = take_one(families)
     if n_unions > SETS_PER_PASS:
         tasks = max(task_count(families), n_unions // _SETS_PER_LISTING_TASK)
         members = members.repartition(tasks, *by, "prefix")
-    started = take_one(members)
-    shortest = F.array("prefix").cast("array<array<long>>")
-    longer = F.when(F.size("prefix") < max_size, F.aggregate("endings", shortest, also_with))
-    return started.select(*by, F.explode(longer.otherwise(shortest)).alias("items"))
+    # Each remaining ending is added to every set so far that has room for it.
+    with_any_more = f"""
+        aggregate(
+            if(size(prefix) < {max_size}, endings, array()),
+            array(prefix),
+            (sets, ending) -> concat(
+                sets,
+                transform(filter(sets, s -> size(s) < {max_size}), s -> array_append(s, ending))
+            )
+        )"""
+    return take_one(members).select(*by, F.expr(f"explode({with_any_more}) as items"))

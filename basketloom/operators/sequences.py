@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.ratios import ratio_at_least
 from basketloom.operators.pairs import TILE, tiles
 from basketloom.operators.support import Support, count_item_rows
-from basketloom.runtime.joins import fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import lookup_join, materialize_measured, task_count
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import cached, carry_over, materialize
 
@@ -38,8 +38,8 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     spans = materialize(spans)
     census = count_item_rows(spans, "shopper_id")
     items = census.frequent(census.items, support).select("item")
-    items = materialize(items.withColumn("code", F.monotonically_increasing_id()))
-    few_items = fits_broadcast(items)
+    items = items.withColumn("code", F.monotonically_increasing_id())
+    items, _, few_items = materialize_measured(items)
 
     spans = lookup_join(spans, items, ["item"], small=few_items)
     latest = F.collect_list(F.struct("code", "first", "last", "salts")).alias("latest")

@@ -1,4 +1,3 @@
-import random
 from itertools import combinations, islice
 
 import pytest

@@ -1,7 +1,10 @@
+from unittest.mock import patch
+
 import pytest
 
 from basketloom import Recommender, association_rules, kept_rules, mine, prune_rules, recommend
 from basketloom.operators.recommend import complete_baskets
+from basketloom.runtime.joins import materialize_measured
 from tests import examples
 from tests.helpers import assert_rows, baskets_of, frame, rules_of
 
@@ -61,3 +64,11 @@ def test_a_basket_is_completed_along_a_chain_of_thirty_rules(spark):
     schema = "antecedent array<string>, consequent string, freq long, antecedent_freq long"
     added = complete_baskets(baskets_of(spark, ["0"]), frame(spark, chain, schema), 0.8)
     assert_rows(added, [(0, str(step), step) for step in range(1, 31)])
+
+
+def test_pruning_stops_at_the_first_empty_level(spark):
+    rules = frame(spark, [(list("abcdefgh"[:n]), "z", 0.5) for n in range(1, 9)], RULE_SCHEMA)
+    stored = "basketloom.operators.rules.materialize_measured"
+    with patch(stored, wraps=materialize_measured) as levels:
+        assert_rows(prune_rules(rules), [(["a"], "z", 0.5)])
+    assert levels.call_count == 1
