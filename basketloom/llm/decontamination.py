@@ -42,7 +42,8 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. A document contains an item when counted windows of
     ``window`` tokens cover ``min_tokens`` of the item's tokens, or all of a shorter item. Case,
     punctuation and spacing do not matter. A text of fewer than ``window`` tokens, null and empty
-    ones included, matches nothing. Repeated rows count once; ids may be null or shared.
+    ones included, matches nothing. Repeated rows count once; ids may be null or shared. Texts of
+    any length are read whole, other columns are ignored, and either table may be empty.
 
     Returns ``doc_id``, ``text_key`` (the hash of the document's text), ``item_id``,
     ``item_tokens``, ``matched_tokens`` and ``match_kind``: verbatim or reparameterised.

@@ -178,7 +178,8 @@ def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to ``text``.
 
     Columns of those names are replaced. Each row is encoded whole and on its own, so ids, nulls in
-    other columns and repeated rows do not matter. A null text has null ids and 0 tokens.
+    other columns and repeated rows do not matter. A null text has null ids and 0 tokens, an empty
+    one has no ids, and no rows give no rows.
     """
 
     def encode_and_check(texts: pa.Array) -> pa.Array:

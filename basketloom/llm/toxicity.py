@@ -36,7 +36,8 @@ class ToxicityModel:
         """Add ``score``, the chance that ``text`` is toxic, and ``predicted``, 1 from 0.5 up.
 
         Columns of those names are replaced. The score depends on the whole text and on nothing
-        else, so equal texts score alike. A null text scores as an empty one. Nothing is shuffled.
+        else, so null ids do not matter and repeated rows score alike. A null text scores as an
+        empty one, and no rows give no rows. Nothing is shuffled.
         """
         score = F.col("score")
         return unpack(self._scored(docs), score=score, predicted=(score >= THRESHOLD).cast("int"))
