@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import compact_baskets
-from basketloom.runtime.joins import fits_broadcast, lookup_join, partition_count
+from basketloom.runtime.joins import (
+    fits_broadcast,
+    lookup_join,
+    materialize_measured,
+    partition_count,
+)
 from basketloom.runtime.workspace import cached, carry_over, materialize
 
 # The members of a basket meet in one task, unless there are more of them than this.
