@@ -1,10 +1,6 @@
-"""Kinds of shopping trip: hard segments and overlapping themes."""
+"""Kinds of shopping trip, by k-means."""
 
-from dataclasses import dataclass
-
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.learning.features import ItemVectorizer, in_fixed_layout, k_means
@@ -12,12 +8,6 @@ from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.dictionary import keep_items
 from basketloom.runtime.workspace import materialize
 
-# Topics are fitted by EM, which sees every basket in every pass. Spark's online optimizer draws
-# with replacement, and so misses a third of the baskets per pass even at a sampling rate of 1.
-TOPIC_PASSES = 25
-# EM adds these, less 1, to its counts. Spark's defaults would drown a short basket.
-_TOPIC_PRIORS = {"docConcentration": [1.1], "topicConcentration": 1.01}
-
 
 def basket_segments(
     baskets: DataFrame, items: DataFrame, key: str, n_segments: int, seed: int = 0
@@ -32,41 +22,3 @@ def basket_segments(
     kmeans = k_means(n_segments, "segment", seed).setWeightCol("weight").setTol(0.01)
     model = kmeans.fit(vectorizer.transform(distinct))
     return model.transform(vectorizer.transform(reduced)).select(key, "segment", n_known)
-
-
-@dataclass(frozen=True)
-class Topics:
-    """Each basket's ``share`` of each ``topic``, and each topic's ``top_items``."""
-
-    mixes: DataFrame
-    themes: DataFrame
-
-
-def basket_topics(
-    baskets: DataFrame, items: DataFrame, key: str, n_topics: int, n_top: int = 5, seed: int = 0
-) -> Topics:
-    """Latent Dirichlet allocation over ``items``. A basket with none of them has an even mix."""
-    reduced = in_fixed_layout(keep_items(baskets.select(key, "items"), items), key)
-    known = F.size("items") > 0
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    n_known = reduced.where(known).count()
-    if n_known == 0:
-        mixed = reduced.withColumn("mix", even)
-    else:
-        vectors = materialize(ItemVectorizer(items).transform(reduced))
-        lda = LDA(k=n_topics, optimizer="em", maxIter=TOPIC_PASSES, seed=seed, **_TOPIC_PRIORS)
-        inferred = lda.fit(vectors.where(known)).transform(vectors)
-        mix = F.when(known, vector_to_array("topicDistribution")).otherwise(even)
-        mixed = materialize(inferred.select(key, "items", mix.alias("mix")))
-
-    shares = [F.sum(F.col("mix")[topic]) for topic in range(n_topics)]
-    tokens = mixed.withColumn("item", F.explode("items"))
-    totals = tokens.groupBy("item").agg(F.array(*shares).alias("mix"))
-    masses = totals.select("item", F.posexplode("mix").alias("topic", "mass"))
-    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("mass"), "item"))
-    leading = masses.withColumn("place", place).where(F.col("place") <= n_top)
-    top_items = F.sort_array(F.collect_list(F.struct("place", "item")))["item"].alias("top_items")
-    return Topics(
-        mixes=mixed.select(key, F.posexplode("mix").alias("topic", "share")),
-        themes=leading.groupBy("topic").agg(top_items),
-    )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from basketloom.learning import embeddings, segments, tastes
 from basketloom.learning.neighbours import nearest_neighbours
 from basketloom.learning.reranker import rerank
+from basketloom.learning.topics import basket_topics
 from basketloom.operators.baskets import collect_baskets, purchases
-from basketloom.operators.support import count_items, frequent_items
+from basketloom.operators.support import frequent_items
 from basketloom.queries import common
 from basketloom.queries.recommendations import match_rules
 from basketloom.runtime.joins import lookup_join
@@ -53,8 +54,6 @@ def learned_basket_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_basket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's share of twelve shopping themes, each named by its leading items."""
-    baskets = common.transactions(spark, data_dir)
-    items = count_items(baskets).items
-    topics = segments.basket_topics(baskets, items, "txn_id", n_topics=12)
+    topics = basket_topics(common.transactions(spark, data_dir), "txn_id", n_topics=12)
     named = lookup_join(topics.mixes, materialize(topics.themes), ["topic"], "left")
     return named.select("txn_id", "topic", "share", common.shown("top_items"))

@@ -6,15 +6,13 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.clustering import LDA
 from pyspark.sql import functions as F
 
-from basketloom.learning import segments
+from basketloom.learning import topics
 from basketloom.learning.features import ItemVectorizer
 from basketloom.learning.neighbours import nearest_neighbours
 from basketloom.learning.tastes import shopper_recommendations
 from basketloom.operators import variants
-from basketloom.operators.support import count_items
 from basketloom.queries import common, itemsets, learned, streams, tills
 from tests import brute_force as bf
 from tests.awkward_tables import awkward_tables, write_tables
@@ -241,13 +239,16 @@ def test_topics_recover_themes_that_share_no_item(spark, tmp_path):
 
 
 def test_every_line_reaches_the_topic_model(spark, monkeypatch):
-    monkeypatch.setattr(segments, "TOPIC_PASSES", 1)
-    models, fit = [], LDA.fit
-    monkeypatch.setattr(LDA, "fit", lambda lda, rows: models.append(fit(lda, rows)) or models[-1])
+    monkeypatch.setattr(topics, "PASSES", 1)
     baskets = baskets_of(spark, [f"own{number}" for number in range(20_000)])
-    segments.basket_topics(baskets, count_items(baskets).items, "user_id", n_topics=10)
+    fitted = topics.basket_topics(baskets, "user_id", n_topics=10).items
+    assert [sum(masses) for _, masses in rows_of(fitted)] == pytest.approx([1] * 20_000)
 
-    assert models[0].topicsMatrix().toArray().sum(axis=1) == pytest.approx([1] * 20_000)
+
+def test_the_themes_of_the_sample_lines_differ(spark, medium):
+    mixes = learned.learned_basket_topics(spark, medium.folder)
+    themes = [set(line.split()) for (line,) in rows_of(mixes.select("top_items").distinct())]
+    assert len(themes) == 12 and len(set().union(*themes)) >= 30
 
 
 def test_70000_items_keep_separate_features(spark):
