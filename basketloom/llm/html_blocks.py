@@ -78,14 +78,25 @@ class _Element(NamedTuple):
     unread: bool = False
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
+class Page(NamedTuple):
+    """The blocks of a page in order, and the numbers of the elements around its ``h1`` titles."""
+
+    blocks: list[Block]
+    around_title: frozenset[int]
+
+
+def split_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> Page:
+    """Cut a page into blocks, with references decoded and white space collapsed.
+
+    The elements numbered in ``wrappers`` only lay the page out: neither their class and id nor
+    their being a form says anything about the text inside.
+    """
+    parser = _BlockParser(wrappers)
     # The standard parser raises on some "<![" declarations that browsers treat as comments.
     parser.feed(html.replace("<![", "<!_["))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return Page(parser.blocks, frozenset(parser.around_title))
 
 
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
@@ -105,12 +116,14 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int]) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.around_title: set[int] = set()
+        self._wrappers = wrappers
+        self._parents = [0]
         self._open = [_Element()]
         self._open_tags: Counter[str] = Counter()
-        self._n_elements = 0
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -128,6 +141,8 @@ class _BlockParser(HTMLParser):
         if tag not in VOID_TAGS:
             self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
+        if tag == "h1":
+            self._note_title()
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
@@ -160,6 +175,12 @@ class _BlockParser(HTMLParser):
         self._parts.append(" ")
         self._after_break = True
 
+    def _note_title(self) -> None:
+        number = self._open[-1].parent
+        while number and number not in self.around_title:
+            self.around_title.add(number)
+            number = self._parents[number]
+
     def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
         outer = self._open[-1]
         region = _region(tag, attributes, outer.region)
@@ -167,8 +188,12 @@ class _BlockParser(HTMLParser):
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         unread = outer.unread or tag in UNREAD_TAGS or bool(invisible)
         if tag in BLOCK_TAGS:
-            self._n_elements += 1
-            return _Element(tag, tag, self._n_elements, outer.number, region, link, unread)
+            number = len(self._parents)
+            self._parents.append(outer.number)
+            if number in self._wrappers and region < Region.PAGE:
+                unnamed = attributes | {"class": "", "id": ""}
+                region = _region("div" if tag == "form" else tag, unnamed, outer.region)
+            return _Element(tag, tag, number, outer.number, region, link, unread)
         # Furniture within a line, such as a sponsored span, is cut out of its block.
         unread |= region == Region.FURNITURE != outer.region
         return _Element(tag, outer.block_tag, outer.number, outer.parent, region, link, unread)

@@ -75,8 +75,19 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page."""
-    blocks = split_blocks(html)
+    """The main text of one page.
+
+    Some sites wrap everything in a form, or in an element named like "content-sidebar-wrap". A page
+    that seems to be all furniture is read again, taking what surrounds its title for such wrappers.
+    """
+    page = split_blocks(html)
+    text = _kept_text(page.blocks, rules)
+    if text or not page.around_title:
+        return text
+    return _kept_text(split_blocks(html, page.around_title).blocks, rules)
+
+
+def _kept_text(blocks: Sequence[Block], rules: BlockRules) -> str:
     readable = (block.region for block in blocks if block.link_density <= rules.max_link_density)
     content = max([Region.PAGE, *readable])
     labels = [rules.label(block, content) for block in blocks]

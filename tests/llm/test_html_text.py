@@ -61,6 +61,22 @@ KEYWORDS = "shoes boots sandals sneakers slippers loafers clogs wellingtons mocc
             ["All of it."],
             id="an article named by its class",
         ),
+        pytest.param(
+            f"<div class='content-sidebar-wrap'><article class='post comments-open'><h1>Title</h1>"
+            f"<p>{FIRST}</article><div class='sidebar'>{COMMENT}</div></div>",
+            ["Title", FIRST],
+            id="wrappers named like furniture",
+        ),
+        pytest.param(
+            f"<form>{LINKS}<div><h1>Title</h1><p>{FIRST}</div><div id='comments'>{COMMENT}</form>",
+            ["Title", FIRST],
+            id="a form around the whole page",
+        ),
+        pytest.param(
+            f"<header><h1>My site</h1><p>{COMMENT}</header><div class='cookie'>{COMMENT}</div>",
+            [],
+            id="a title among nothing but furniture",
+        ),
         pytest.param(f"{LINKS}<p>Sign in</p>", [], id="no main text"),
         pytest.param(FIRST, [FIRST], id="plain text"),
     ],
