@@ -6,7 +6,11 @@ filled consistently: a value that the item uses twice is replaced by the same va
 different people stay different people. Windows that agree word for word always count.
 
 A bit filter of bounded size discards nearly all of the corpus's windows within the scan. It never
-discards a match, and the join compares the templates themselves.
+discards a match, and the join compares the templates themselves. What is left of a document is its
+excerpt, and documents with equal excerpts are judged once.
+
+Items often share an instruction or a whole template. So an excerpt is first aligned only with the
+first item to hold each of its windows, and meets the other holders only if none of those fits.
 """
 
 from collections.abc import Iterator
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from basketloom.llm import batches
 from basketloom.llm.frames import ROW_KEY, pack, row_key, unpack
 from basketloom.llm.templates import NAME, NUMBER, UNIT, TemplateWindows
-from basketloom.runtime.joins import lookup_join
+from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
@@ -37,13 +41,16 @@ _MAX_FILTER_WORDS = 1 << 23
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
 ) -> DataFrame:
-    """One row per document and benchmark item that it contains.
+    """Every document that contains a benchmark item, with a row per item that it is traced to.
 
     ``benchmark`` has ``item_id`` and ``text``. A document contains an item when counted windows of
-    ``window`` tokens cover ``min_tokens`` of the item's tokens, or all of a shorter item. Case,
-    punctuation and spacing do not matter. A text of fewer than ``window`` tokens, null and empty
-    ones included, matches nothing. Repeated rows count once; ids may be null or shared. Texts of
-    any length are read whole, other columns are ignored, and either table may be empty.
+    ``window`` tokens cover ``min_tokens`` tokens of both, or as many as a shorter item has. Case,
+    punctuation and spacing do not matter. Of the items that share a template window, or its exact
+    wording, the one with the smallest id stands for the rest, unless that leaves a document clean.
+
+    A text of fewer than ``window`` tokens, null and empty ones included, matches nothing. Repeated
+    rows count once; ids may be null or shared. Texts of any length are read whole, other columns
+    are ignored, and either table may be empty.
 
     Returns ``doc_id``, ``text_key`` (the hash of the document's text), ``item_id``,
     ``item_tokens``, ``matched_tokens`` and ``match_kind``: verbatim or reparameterised.
@@ -56,16 +63,23 @@ def find_leaks(
     doc_windows = _windows(docs.select(*row_key(), "text"), window, _bit_filter(item_windows))
     sought = item_windows.select(*ROW_KEY, "n_tokens", "start", "template", "tokens")
     sought = sought.toDF(*_ITEM, "item_start", "template", "originals")
+    small = fits_broadcast(sought)
+    templates = sought.select("template").distinct()
+    hits = lookup_join(doc_windows, templates, ["template"], "left_semi", small)
+    quoting = carry_over(_excerpts(hits, window))
+    excerpts = quoting.dropDuplicates(["excerpt"]).select("excerpt", "covered", F.inline("windows"))
+    excerpts = carry_over(excerpts)
 
-    matched = _counted_tokens(lookup_join(doc_windows, sought, ["template"]))
     enough = F.least(F.lit(min_tokens), F.col("item_tokens"))
-    kind = F.when(F.bool_and("unchanged"), VERBATIM).otherwise(REPARAMETERISED)
-    return (
-        matched.groupBy(*ROW_KEY, *_ITEM)
-        .agg(F.count("*").alias("matched_tokens"), kind.alias("match_kind"))
-        .where(F.col("matched_tokens") >= enough)
-        .drop("item_key")
-    )
+    long_enough = F.col("covered") >= enough
+    nominees = _first_holders(excerpts, sought, small).where(long_enough)
+    nominated = lookup_join(nominees, _by_text(sought), ["item_key"], small=small)
+    traced = carry_over(_contained(nominated.join(excerpts, ["excerpt", "template"]), enough))
+
+    undecided = excerpts.join(traced, "excerpt", "left_anti")
+    others = lookup_join(undecided, sought, ["template"], small=small).where(long_enough)
+    leaks = traced.unionByName(carry_over(_contained(others, enough)))
+    return lookup_join(quoting.select(*ROW_KEY, "excerpt"), leaks, ["excerpt"]).drop("excerpt")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
@@ -137,8 +151,44 @@ def _passes(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return passed
 
 
-def _counted_tokens(matches: DataFrame) -> DataFrame:
-    """Per document, each position of an item that a consistent or verbatim match covers."""
+def _excerpts(hits: DataFrame, length: int) -> DataFrame:
+    """Per document: its ``windows`` counted from the first, their digest and the tokens covered."""
+    in_order = F.sort_array(F.collect_set(F.struct("start", "template", "tokens")))
+    shifted = F.transform("hits", lambda hit: hit.withField("start", hit.start - F.col("first")))
+    starts = F.col("hits.start")
+    advances = F.zip_with(
+        starts,
+        F.slice(starts, 2, F.size("hits")),
+        lambda start, following: F.least(following - start, F.lit(length)),
+    )
+    covered = F.aggregate(advances, F.lit(0).cast("long"), lambda total, n: total + n)
+    return (
+        hits.groupBy(*ROW_KEY)
+        .agg(in_order.alias("hits"), F.min("start").alias("first"))
+        .select(*ROW_KEY, shifted.alias("windows"), covered.alias("covered"))
+        .withColumn("excerpt", F.unhex(F.sha2(F.to_json("windows"), 224)))
+    )
+
+
+def _first_holders(excerpts: DataFrame, sought: DataFrame, small: bool) -> DataFrame:
+    """Per excerpt, the first item with each of its templates and wordings: two a window at most."""
+    firsts = (
+        sought.withColumn("phrase", F.explode(F.array("template", "originals")))
+        .groupBy("phrase")
+        .agg(F.min(F.struct(*_ITEM)).alias("item"))
+    )
+    phrases = excerpts.withColumn("phrase", F.explode(F.array("template", "tokens")))
+    holders = lookup_join(phrases, firsts, ["phrase"], small=small)
+    return holders.select("excerpt", "covered", "item.*").distinct()
+
+
+def _by_text(sought: DataFrame) -> DataFrame:
+    """The windows of each item text once, however many ids it is listed under."""
+    return sought.drop("item_id", "item_tokens").distinct()
+
+
+def _contained(matches: DataFrame, enough: Column) -> DataFrame:
+    """The excerpts and items of which consistent or verbatim matches cover ``enough`` tokens."""
     columns = (F.split(name, " ").alias(name) for name in ("template", "originals", "tokens"))
     cells = F.transform(
         F.arrays_zip(*columns),
@@ -153,15 +203,22 @@ def _counted_tokens(matches: DataFrame) -> DataFrame:
     alignments = (
         matches.withColumn("verbatim", F.col("tokens") == F.col("originals"))
         .withColumn("cell", F.explode(cells))
-        .groupBy(*ROW_KEY, *_ITEM, F.col("start") - F.col("item_start"))
+        .groupBy("excerpt", *_ITEM, (F.col("start") - F.col("item_start")).alias("shift"))
         .agg(F.collect_set("cell").alias("cells"))
     )
     verbatim_cells = F.filter("cells", lambda cell: cell["verbatim"])
     counted = F.when(_slots_consistent(F.col("cells")), F.col("cells")).otherwise(verbatim_cells)
+    in_item, in_document, unchanged = (
+        F.size(F.collect_set(F.expr(place))).cast("long")
+        for place in ("position", "position + shift", "if(original = found, position, null)")
+    )
+    kind = F.when(unchanged == in_item, VERBATIM).otherwise(REPARAMETERISED)
     return (
-        alignments.select(*ROW_KEY, *_ITEM, F.inline(counted))
-        .groupBy(*ROW_KEY, *_ITEM, "position")
-        .agg(F.bool_or(F.col("original") == F.col("found")).alias("unchanged"))
+        alignments.select("excerpt", *_ITEM, "shift", F.inline(counted))
+        .groupBy("excerpt", *_ITEM)
+        .agg(F.least(in_item, in_document).alias("matched_tokens"), kind.alias("match_kind"))
+        .where(F.col("matched_tokens") >= enough)
+        .drop("item_key")
     )
 
 

@@ -1,14 +1,16 @@
 """The benchmark questions here are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from basketloom.llm import queries
+from basketloom.llm import decontamination, queries
 from basketloom.llm.decontamination import (
     REPARAMETERISED,
     VERBATIM,
     drop_contaminated,
+    find_leaks,
     flag_contaminated,
 )
 from basketloom.llm.inputs import SCHEMAS, read_table
@@ -56,6 +58,42 @@ def test_copies_and_consistent_variants_are_flagged(spark, either_join):
     assert_clashing_columns_survive(flagged)
 
 
+def leaks_and_work(spark, texts, items):
+    """The leaks among texts and items numbered from 0, and how many window pairs were aligned."""
+    docs = frame(spark, enumerate(texts), DOCS)
+    benchmark = frame(spark, enumerate(items), SCHEMAS["benchmark"])
+    with patch.object(decontamination, "_contained", wraps=decontamination._contained) as align:
+        leaks = find_leaks(docs, benchmark).select("doc_id", "item_id", "match_kind")
+    return set(rows_of(leaks)), sum(call.args[0].count() for call in align.call_args_list)
+
+
+def test_a_shared_instruction_does_not_pair_all_documents_with_all_items(spark):
+    instruction = prose("instruction", 20)
+    items = [f"{instruction} {prose(n, 15)}" for n in range(200)]
+    quotes = [f"{'filler ' * n}{instruction}" for n in range(300)]
+    leaks, aligned = leaks_and_work(spark, items + quotes, items)
+
+    assert {(n, n, VERBATIM) for n in range(200)} <= leaks
+    assert {leak for leak in leaks if leak[0] >= 200} == {(n, 0, VERBATIM) for n in range(200, 500)}
+    # The instruction's 13 windows alone would make 500 * 200 * 13 pairs.
+    assert aligned < 200 * 60
+
+
+def test_later_items_of_a_template_are_found_by_wording_and_by_fit(spark):
+    items = [ORIGINAL, QUESTION("Ines", "5 km", "Kofi", "Lena", "8 km", "Noor")]
+    fits_the_second = QUESTION("Abel", "1 mile", "Bea", "Cleo", "2 mile", "Dov")
+    fits_neither = QUESTION("Abel", "1 mile", "Abel", "Abel", "1 mile", "Abel")
+    leaks, _ = leaks_and_work(spark, [items[1], fits_the_second, fits_neither], items)
+    assert leaks == {(0, 1, VERBATIM), (1, 1, REPARAMETERISED)}
+
+
+def test_a_phrase_that_an_item_repeats_counts_once(spark):
+    phrase = "how many apples are there in the basket"
+    item = f"{phrase} before lunch and {phrase} after it"
+    leaks, _ = leaks_and_work(spark, [f"she asked {phrase} today", item], [item])
+    assert leaks == {(1, 0, VERBATIM)}
+
+
 def test_the_text_decides_whatever_the_id(spark):
     clean = [(None, "clean"), (1, "clean"), (2, None), (2, None)]
     docs = frame(spark, [(None, ORIGINAL), (1, ORIGINAL), (1, ORIGINAL), *clean], DOCS)
