@@ -4,6 +4,9 @@ Passages are dealt into blocks by document. A block sends each of its distinct w
 hash packed into one blob per hash bucket, so a passage in a billion documents is no hotter than the
 number of blocks. A bucket answers with one byte per hash, in the order it was asked, and the block
 lays the answers over its own windows again. Positions never cross the network.
+
+A bucket hears from ``MAX_ASKERS`` blocks at most. More blocks form teams, each of which merges its
+questions and asks as one, so even a window that is in every block never piles up in one task.
 """
 
 from dataclasses import dataclass
@@ -20,6 +23,10 @@ from basketloom.runtime.joins import task_count
 
 RUN_SCHEMA = "doc_id long, text_key long, start long, text string, copied array<long>"
 
+MAX_ASKERS = 16_384
+
+_QUESTION_SCHEMA = "block long, bucket long, hashes binary, first_docs binary"
+_ANSWER_SCHEMA = "block long, bucket long, flags binary"
 _BLOCKS_PER_TASK = 4
 # The bits of an answer.
 _SHARED, _SEEN_EARLIER = 1, 2
@@ -62,6 +69,10 @@ def _runs(positions: np.ndarray, rows: np.ndarray, reach: int) -> tuple[np.ndarr
     return positions[breaks[:-1]], positions[breaks[1:]]
 
 
+def _joined(blobs: pa.ChunkedArray) -> np.ndarray:
+    return batches.raw_bytes(blobs.combine_chunks())[0]
+
+
 class _Block:
     """The windows of a block's passages, grouped by hash."""
 
@@ -115,24 +126,48 @@ class Level:
             }
         )
 
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """What a bucket knows of each hash from the other blocks that asked about it."""
+    def _asked(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The lanes of all hashes in some questions, and where each question starts among them."""
         data, bounds = batches.raw_bytes(questions["hashes"].combine_chunks())
         kind, n_lanes = (np.uint32, 1) if self.screening else (np.uint64, 2)
         hashes = np.ascontiguousarray(data.view(kind).reshape(-1, n_lanes).T)
+        return hashes, bounds // (hashes.itemsize * n_lanes)
+
+    def merge(self, questions: pa.Table) -> pa.Table:
+        """The one question that a team puts to a bucket, in place of those of its blocks."""
+        hashes, _ = self._asked(questions)
+        groups = _group(hashes)
+        first_docs = None
+        if self.deciding:
+            docs = _joined(questions["first_docs"]).view(np.int64)
+            first_docs = groups.reduce(np.minimum, docs).tobytes()
+        return pa.table(
+            {
+                "block": questions["team"][:1],
+                "bucket": questions["bucket"][:1],
+                "hashes": [hashes.take(groups.order[groups.starts], axis=1).T.tobytes()],
+                "first_docs": pa.array([first_docs], pa.binary()),
+            }
+        )
+
+    def answer(self, questions: pa.Table, to_team: pa.Table | None = None) -> pa.Table:
+        """What is known of each hash from the other askers, and from the answer to their team."""
+        hashes, bounds = self._asked(questions)
         groups = _group(hashes)
         flags = groups.spread(groups.sizes() > 1) * np.uint8(_SHARED)
         if self.deciding:
-            docs = batches.raw_bytes(questions["first_docs"].combine_chunks())[0].view(np.int64)
+            docs = _joined(questions["first_docs"]).view(np.int64)
             flags[docs > groups.spread(groups.reduce(np.minimum, docs))] |= _SEEN_EARLIER
-        blobs = batches.from_bytes(flags, bounds // (hashes.itemsize * n_lanes), pa.binary())
+        if to_team is not None:
+            flags |= groups.spread(_joined(to_team["flags"]))
+        blobs = batches.from_bytes(flags, bounds, pa.binary())
         return questions.select(["block", "bucket"]).append_column("flags", blobs)
 
     def survivors(self, passages: pa.Table, answers: pa.Table) -> pa.Table:
         """A block's runs of shared windows, given the answers of all buckets."""
         block = self._block(passages)
         words, rows, groups = block.words, block.rows, block.groups
-        flags = batches.raw_bytes(answers.sort_by("bucket")["flags"].combine_chunks())[0]
+        flags = _joined(answers.sort_by("bucket")["flags"])
         first_docs = groups.reduce(np.minimum, block.doc_ids)
         shared = (flags & _SHARED > 0) | (groups.reduce(np.maximum, block.doc_ids) > first_docs)
 
@@ -175,16 +210,23 @@ def shared_runs(passages: DataFrame, level: Level, n_blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
     blocks = passages.select(block, "doc_id", "text_key", "start", "text")
     blocks = blocks.repartition(tasks, "block")
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(
-            lambda rows: level.ask(rows, n_buckets=n_blocks),
-            "block long, bucket long, hashes binary, first_docs binary",
-        )
-        .repartition(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(lambda rows: level.answer(rows), "block long, bucket long, flags binary")
-        .repartition(tasks, "block")
+    questions = blocks.groupBy("block").applyInArrow(
+        lambda rows: level.ask(rows, n_buckets=n_blocks), _QUESTION_SCHEMA
     )
+    answers = _answers(questions, level, n_blocks, tasks).repartition(tasks, "block")
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(lambda rows, flags: level.survivors(rows, flags), RUN_SCHEMA)
+
+
+def _answers(questions: DataFrame, level: Level, n_askers: int, tasks: int) -> DataFrame:
+    """One answer per question, through as many tiers of teams as ``n_askers`` call for."""
+    if n_askers <= MAX_ASKERS:
+        buckets = questions.repartition(tasks, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda rows: level.answer(rows), _ANSWER_SCHEMA)
+    key = ["team", "bucket"]
+    teams = questions.withColumn("team", F.expr(f"block div {MAX_ASKERS}")).repartition(tasks, *key)
+    merged = teams.groupBy(*key).applyInArrow(lambda rows: level.merge(rows), _QUESTION_SCHEMA)
+    to_teams = _answers(merged, level, (n_askers - 1) // MAX_ASKERS + 1, tasks)
+    to_teams = to_teams.toDF(*key, "flags").repartition(tasks, *key)
+    relayed = teams.groupBy(*key).cogroup(to_teams.groupBy(*key))
+    return relayed.applyInArrow(lambda rows, to_team: level.answer(rows, to_team), _ANSWER_SCHEMA)
