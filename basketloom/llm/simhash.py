@@ -5,13 +5,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.components import smallest_reachable
 from basketloom.llm.frames import pack, unpack
 from basketloom.llm.gray_index import spanning_links
-from basketloom.runtime.joins import salted_join
+from basketloom.runtime.joins import lookup_join, salted_join
 from basketloom.runtime.workspace import carry_over
 
 HASH_SEED = 42
@@ -83,11 +83,16 @@ def drop_near_duplicates(
     """Keep the document with the smallest id of each group, with all its columns.
 
     Of several rows with that id, the one whose text sorts first stays. Rows with a null id belong
-    to no group and all stay.
+    to no group and all stay. Only the ids that lose rows are joined to the documents, so no text is
+    shuffled while those ids fit a broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    rows = pack(docs, F.col("doc_id").cast("long")).withColumn("copy", copy).where("copy = 1")
-    kept = unpack(rows.join(leaders, "doc_id", "left_semi"))
-    return kept.union(docs.where(F.col("doc_id").isNull()))
+    leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = groups.dropna(subset="doc_id").groupBy("doc_id").agg(leads, F.count("*").alias("n_rows"))
+    losing = carry_over(ids.where("not leads or n_rows > 1"))
+
+    rows = pack(docs, F.col("doc_id").cast("long"))
+    whole = lookup_join(rows, losing.select("doc_id"), ["doc_id"], "left_anti")
+    repeated = lookup_join(rows, losing.where("leads").select("doc_id"), ["doc_id"], "left_semi")
+    firsts = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    return unpack(whole).union(unpack(firsts))

@@ -100,14 +100,21 @@ def test_odd_rows(spark):
     assert_rows(near_duplicate_groups(with_clashing_columns(spark, ODD_ROWS, DOCS)), expected)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_join):
     kept = drop_near_duplicates(with_clashing_columns(spark, ODD_ROWS, DOCS)).toArrow()
     assert_rows(kept.select(["doc_id"]), [(4,), (6,), (8,), (9,), (-1,), (None,)])
     assert_clashing_columns_survive(kept)
 
 
+def test_of_rows_with_one_id_the_first_text_stays(spark):
+    rows = [(1, "pears"), (1, "apples"), (2, "plums"), (2, None), *[(3, "figs")] * 500, (4, "figs")]
+    kept = drop_near_duplicates(frame(spark, rows, DOCS))
+    assert_rows(kept, [(1, "apples"), (2, None), (3, "figs")])
+
+
 def test_an_empty_table(spark):
     assert_rows(near_duplicate_groups(frame(spark, [], DOCS)), [])
+    assert_rows(drop_near_duplicates(frame(spark, [], DOCS)), [])
 
 
 def test_the_query_on_the_sample_documents(spark, data_dir):
