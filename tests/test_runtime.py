@@ -5,12 +5,15 @@ import pytest
 from pyspark import Broadcast
 from pyspark.sql import functions as F
 
+from basketloom.runtime import joins
 from basketloom.runtime.broadcasts import releasing_broadcasts, share
 from basketloom.runtime.joins import (
     BROADCAST_LIMIT_SETTING,
+    broadcast_if,
     fits_broadcast,
     lookup_join,
     materialize_measured,
+    partition_count,
 )
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import new_folder, shared_folder
@@ -63,6 +66,21 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcasts, configure):
     assert sum(per_task) == 1_600 and max(per_task) <= 800
 
 
+def test_a_side_that_is_not_known_to_be_small_is_never_held_in_memory(spark):
+    rows, lookup = spark.range(100), spark.range(3)
+    plain = rows.join(broadcast_if(False, lookup), "id")
+    salted = lookup_join(rows, lookup, ["id"], small=False)
+    for plan in map(plan_of, (plain, salted)):
+        assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
+def test_partitions_follow_the_bytes_once_every_core_has_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_PARTITION_BYTES", 3_000)
+    rows = (spark.range(n).select(F.lit("x" * 98)) for n in (0, 1_000, 10_000))
+    cores = spark.sparkContext.defaultParallelism
+    assert list(map(partition_count, rows)) == [cores, 101, 1_001]
+
+
 def test_rows_are_numbered_without_gaps_across_ranges(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbered = number_rows(spark.range(0, 3_000, 3, numPartitions=5), [F.desc("id")], "place")
