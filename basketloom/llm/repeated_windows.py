@@ -1,6 +1,6 @@
 """One level of the search for repeats: which windows of a given length occur in two documents?
 
-Passages are dealt into blocks by document. A block sends each of its distinct windows once, as a
+Passages are dealt into blocks by id and text. A block sends each of its distinct windows once, as a
 hash packed into one blob per hash bucket, so a passage in a billion documents is no hotter than the
 number of blocks. A bucket answers with one byte per hash, in the order it was asked, and the block
 lays the answers over its own windows again. Positions never cross the network.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm import batches
+from basketloom.llm.frames import ROW_KEY
 from basketloom.runtime.joins import task_count
 
 RUN_SCHEMA = "doc_id long, text_key long, start long, text string, copied array<long>"
@@ -80,13 +81,15 @@ class _Block:
         self.words = batches.split_words(passages["text"].combine_chunks())
         self.rows = self.words.rows()
         self.starts = self.words.window_starts(length)
-        self.doc_ids = passages["doc_id"].to_numpy()[self.rows[self.starts]]
         lanes = batches.string_hashes(self.words.vocabulary)[:n_lanes]
         self.hashes = np.stack(
             [batches.window_hashes(lane[self.words.codes], length)[self.starts] for lane in lanes]
         )
         self.groups = _group(self.hashes)
 
+    def per_window(self, per_passage: pa.ChunkedArray) -> np.ndarray:
+        return per_passage.to_numpy()[self.rows[self.starts]]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -114,7 +117,7 @@ class Level:
         sent = distinct.T.astype(np.uint32 if self.screening else np.uint64)
         first_docs = pa.nulls(len(cuts) - 1, pa.binary())
         if self.deciding:
-            smallest = block.groups.reduce(np.minimum, block.doc_ids)
+            smallest = block.groups.reduce(np.minimum, block.per_window(passages["doc_id"]))
             first_docs = batches.from_bytes(smallest, cuts * smallest.itemsize, pa.binary())
         hash_bytes = sent.itemsize * sent.shape[1]
         return pa.table(
@@ -168,8 +171,9 @@ class Level:
         block = self._block(passages)
         words, rows, groups = block.words, block.rows, block.groups
         flags = _joined(answers.sort_by("bucket")["flags"])
-        first_docs = groups.reduce(np.minimum, block.doc_ids)
-        shared = (flags & _SHARED > 0) | (groups.reduce(np.maximum, block.doc_ids) > first_docs)
+        holders = block.per_window(pc.bit_wise_xor(passages["doc_id"], passages["text_key"]))
+        shared = groups.reduce(np.maximum, holders) > groups.reduce(np.minimum, holders)
+        shared |= flags & _SHARED > 0
 
         first, last = _runs(block.starts[groups.spread(shared)], rows, reach=1)
         n_words = last + self.length - first
@@ -182,8 +186,9 @@ class Level:
 
         copied = pa.nulls(len(first), pa.list_(pa.int64()))
         if self.deciding:
+            doc_ids = block.per_window(passages["doc_id"])
             later = groups.spread(flags & _SEEN_EARLIER > 0)
-            later |= block.doc_ids > groups.spread(first_docs)
+            later |= doc_ids > groups.spread(groups.reduce(np.minimum, doc_ids))
             begin, end = _runs(block.starts[later], rows, reach=self.length)
             edges = np.stack([begin, end + self.length], axis=1) + to_document[rows[begin], None]
             per_run = np.append(np.searchsorted(begin, first), len(begin))
@@ -202,14 +207,12 @@ class Level:
 def shared_runs(passages: DataFrame, level: Level, n_blocks: int) -> DataFrame:
     """The maximal runs of windows that each occur in another document, as ``RUN_SCHEMA``.
 
-    ``passages`` has its first four columns, and ``start`` is a word position in the document.
-    ``text`` is null if the run is too short for the next level; a screening level leaves such
-    runs out. ``copied`` holds start and end positions in turn.
+    ``passages`` has its first four columns. A document is one value of ``ROW_KEY``, and ``start``
+    is a word position in it. ``text`` is null if the run is too short for the next level; a
+    screening level leaves such runs out. ``copied`` holds start and end positions in turn.
     """
     tasks = max(min(n_blocks, task_count(passages)), n_blocks // _BLOCKS_PER_TASK)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).alias("block")
-    blocks = passages.select(block, "doc_id", "text_key", "start", "text")
-    blocks = blocks.repartition(tasks, "block")
+    blocks = deal_blocks(passages, n_blocks).repartition(tasks, "block")
     questions = blocks.groupBy("block").applyInArrow(
         lambda rows: level.ask(rows, n_buckets=n_blocks), _QUESTION_SCHEMA
     )
@@ -218,6 +221,12 @@ def shared_runs(passages: DataFrame, level: Level, n_blocks: int) -> DataFrame:
     return answered.applyInArrow(lambda rows, flags: level.survivors(rows, flags), RUN_SCHEMA)
 
 
+def deal_blocks(passages: DataFrame, n_blocks: int) -> DataFrame:
+    """Give each passage the ``block`` of its document. Texts that share an id are spread too."""
+    block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks)).alias("block")
+    return passages.select(block, *ROW_KEY, "start", "text")
+
+
 def _answers(questions: DataFrame, level: Level, n_askers: int, tasks: int) -> DataFrame:
     """One answer per question, through as many tiers of teams as ``n_askers`` call for."""
     if n_askers <= MAX_ASKERS:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketloom.llm.batches import SLICE_BYTES
 from basketloom.llm.frames import ROW_KEY, WORD, pack, row_key, unpack
 from basketloom.llm.repeated_windows import RUN_SCHEMA, Level, shared_runs
+from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over, releasing_shuffles
 
 # Nearly all shorter windows repeat somewhere, so testing them would rule nothing out.
@@ -46,8 +47,9 @@ def remove_repeated_passages(
       shares a window with any other, or 0. It tells boilerplate from wholesale copying.
 
     Null, empty and short texts stay as they are. A row with a null id neither loses words nor
-    causes a loss. Rows with the same id do not cut each other. Texts of any length are read whole,
-    and an empty table gives an empty result.
+    causes a loss. Rows with the same id do not cut each other, and those with the same text as well
+    are one document, searched once and cut alike. Texts of any length are read whole, and an empty
+    table gives an empty result.
     """
     return unpack(
         _with_cuts(docs, _repeats_by_level(docs, min_words, first_length, block_bytes)),
@@ -102,7 +104,7 @@ def _repeats_by_level(
     """The shared runs of each level from ``min_words`` up, until no candidate survives."""
     if min_words < 1 or first_length < 1:
         raise ValueError("window lengths must be at least 1")
-    passages = docs.select(*row_key(), F.lit(0).cast("long").alias("start"), "text").dropna()
+    passages = _distinct_documents(docs).withColumn("start", F.lit(0).cast("long"))
     for length, next_length in pairwise(window_lengths(first_length, min_words)):
         n_bytes = passages.agg(F.sum(F.octet_length("text"))).first()[0]
         if not n_bytes:
@@ -115,6 +117,17 @@ def _repeats_by_level(
         passages = runs.where(F.col("text").isNotNull())
 
 
+def _distinct_documents(docs: DataFrame) -> DataFrame:
+    """Each ``ROW_KEY`` with its ``text``, once. Only the texts of repeated rows are aggregated."""
+    texts = docs.select(*row_key(), "text").dropna()
+    repeated = carry_over(texts.groupBy(*ROW_KEY).count().where("count > 1").select(*ROW_KEY))
+    if repeated.isEmpty():
+        return texts
+    small = fits_broadcast(repeated)
+    copies = lookup_join(texts, repeated, ROW_KEY, "left_semi", small)
+    return lookup_join(texts, repeated, ROW_KEY, "left_anti", small).unionByName(copies.distinct())
+
+
 def _total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
 

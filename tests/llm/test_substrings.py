@@ -2,10 +2,11 @@ import hashlib
 import random
 from collections import defaultdict
 from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 
-from basketloom.llm import queries, repeated_windows
+from basketloom.llm import queries, repeated_windows, substrings
 from basketloom.llm.inputs import read_table
 from basketloom.llm.substrings import remove_repeated_passages, window_lengths
 from tests.helpers import assert_rows, frame, rows_of
@@ -90,6 +91,21 @@ def test_odd_rows_in_many_blocks_equal_brute_force(spark):
     assert result["text"][0].as_py() == f"{prose(1, 5)} {prose(2, 5)}"
 
 
+def test_neither_a_hot_id_nor_a_repeated_row_fills_one_block(spark, either_join):
+    passage, own = prose("shared", 15), prose("own", 30)
+    hot_id = [(5, f"{prose(n, 20)} {passage}") for n in range(200)]
+    rows = [(1, passage), *hot_id, *[(7, f"{passage} {own}")] * 200]
+    with patch.object(substrings, "shared_runs", wraps=substrings.shared_runs) as search:
+        result = remove_repeated_passages(frame(spark, rows, DOCS), block_bytes=2_000)
+
+    cut = [(5, prose(n, 20), 15, 13) for n in range(200)] + [(7, own, 15, 13)] * 200
+    columns = ["doc_id", "text", "n_removed", "longest_repeat"]
+    assert_rows(result.select(*columns), [(1, passage, 0, 13), *cut])
+    first_level = search.call_args_list[0]
+    blocks = repeated_windows.deal_blocks(first_level.args[0], **first_level.kwargs)
+    assert max(n for _, n in rows_of(blocks.groupBy("block").count())) < 30
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_repeated_passages(frame(spark, [], DOCS)), [])
 
