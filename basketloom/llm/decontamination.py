@@ -3,7 +3,8 @@
 Documents and benchmark items become templates, and their windows are joined. The windows that put
 an item at the same place in a document form an alignment. An alignment counts if its slots are
 filled consistently: a value that the item uses twice is replaced by the same value both times, and
-different people stay different people. Windows that agree word for word always count.
+different people stay different people. It must also hold half a window's worth of fixed words in
+all, or any table of figures would fit. Windows that agree word for word always count.
 
 A bit filter of bounded size discards nearly all of the corpus's windows within the scan. It never
 discards a match, and the join compares the templates themselves. What is left of a document is its
@@ -30,7 +31,7 @@ VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
 
 _WINDOW_SCHEMA = (
     "doc_id long, text_key long, hash long, start long, n_tokens long, template string,"
-    " tokens string"
+    " forms string, tokens string"
 )
 _ITEM = ["item_id", "item_key", "item_tokens"]
 # The filter gives each benchmark window about four 64-bit words, up to 64 MB in all.
@@ -61,8 +62,8 @@ def find_leaks(
     # Items are also read without names, to meet copies in all lower or all upper case.
     item_windows = carry_over(_windows(items, window, name_modes=(True, False)).distinct())
     doc_windows = _windows(docs.select(*row_key(), "text"), window, _bit_filter(item_windows))
-    sought = item_windows.select(*ROW_KEY, "n_tokens", "start", "template", "tokens")
-    sought = sought.toDF(*_ITEM, "item_start", "template", "originals")
+    sought = item_windows.select(*ROW_KEY, "n_tokens", "start", "template", "forms", "tokens")
+    sought = sought.toDF(*_ITEM, "item_start", "template", "forms", "originals")
     small = fits_broadcast(sought)
     templates = sought.select("template").distinct()
     hits = lookup_join(doc_windows, templates, ["template"], "left_semi", small)
@@ -74,11 +75,12 @@ def find_leaks(
     long_enough = F.col("covered") >= enough
     nominees = _first_holders(excerpts, sought, small).where(long_enough)
     nominated = lookup_join(nominees, _by_text(sought), ["item_key"], small=small)
-    traced = carry_over(_contained(nominated.join(excerpts, ["excerpt", "template"]), enough))
+    matches = nominated.join(excerpts, ["excerpt", "template"])
+    traced = carry_over(_contained(matches, enough, window))
 
     undecided = excerpts.join(traced, "excerpt", "left_anti")
     others = lookup_join(undecided, sought, ["template"], small=small).where(long_enough)
-    leaks = traced.unionByName(carry_over(_contained(others, enough)))
+    leaks = traced.unionByName(carry_over(_contained(others, enough, window)))
     return lookup_join(quoting.select(*ROW_KEY, "excerpt"), leaks, ["excerpt"]).drop("excerpt")
 
 
@@ -119,14 +121,18 @@ def _windows(
     bit_filter: np.ndarray | None = None,
     name_modes: tuple[bool, ...] = (True,),
 ) -> DataFrame:
+    def read(piece: pa.RecordBatch, names: bool) -> Iterator[pa.RecordBatch]:
+        windows = TemplateWindows(piece["text"], names)
+        for reading in windows.readings(length):
+            chosen = slice(None) if bit_filter is None else _passes(bit_filter, reading.hashes)
+            rows, columns = windows.describe(reading, chosen)
+            yield pa.record_batch({name: piece[name].take(rows) for name in ROW_KEY} | columns)
+
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (batch[part] for batch in parts for part in batches.slices(batch["text"]))
         for piece in pieces:
             for names in name_modes:
-                windows = TemplateWindows(piece["text"], length, names)
-                chosen = slice(None) if bit_filter is None else _passes(bit_filter, windows.hashes)
-                rows, columns = windows.describe(chosen)
-                yield pa.record_batch({name: piece[name].take(rows) for name in ROW_KEY} | columns)
+                yield from read(piece, names)
 
     return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
@@ -171,14 +177,9 @@ def _excerpts(hits: DataFrame, length: int) -> DataFrame:
 
 
 def _first_holders(excerpts: DataFrame, sought: DataFrame, small: bool) -> DataFrame:
-    """Per excerpt, the first item with each of its templates and wordings: two a window at most."""
-    firsts = (
-        sought.withColumn("phrase", F.explode(F.array("template", "originals")))
-        .groupBy("phrase")
-        .agg(F.min(F.struct(*_ITEM)).alias("item"))
-    )
-    phrases = excerpts.withColumn("phrase", F.explode(F.array("template", "tokens")))
-    holders = lookup_join(phrases, firsts, ["phrase"], small=small)
+    """Per excerpt, the first item with each of its templates and wordings."""
+    firsts = sought.groupBy("template").agg(F.min(F.struct(*_ITEM)).alias("item"))
+    holders = lookup_join(excerpts, firsts, ["template"], small=small)
     return holders.select("excerpt", "covered", "item.*").distinct()
 
 
@@ -187,14 +188,14 @@ def _by_text(sought: DataFrame) -> DataFrame:
     return sought.drop("item_id", "item_tokens").distinct()
 
 
-def _contained(matches: DataFrame, enough: Column) -> DataFrame:
+def _contained(matches: DataFrame, enough: Column, window: int) -> DataFrame:
     """The excerpts and items of which consistent or verbatim matches cover ``enough`` tokens."""
-    columns = (F.split(name, " ").alias(name) for name in ("template", "originals", "tokens"))
+    columns = (F.split(name, " ").alias(name) for name in ("forms", "originals", "tokens"))
     cells = F.transform(
         F.arrays_zip(*columns),
         lambda cell, n: F.struct(
             (F.col("item_start") + n).alias("position"),
-            cell["template"].alias("form"),
+            cell["forms"].alias("form"),
             cell["originals"].alias("original"),
             cell["tokens"].alias("found"),
             F.col("verbatim"),
@@ -207,7 +208,10 @@ def _contained(matches: DataFrame, enough: Column) -> DataFrame:
         .agg(F.collect_set("cell").alias("cells"))
     )
     verbatim_cells = F.filter("cells", lambda cell: cell["verbatim"])
-    counted = F.when(_slots_consistent(F.col("cells")), F.col("cells")).otherwise(verbatim_cells)
+    fixed = F.filter("cells", lambda cell: ~cell["form"].isin(NUMBER, UNIT, NAME))
+    worded = 2 * F.size(F.array_distinct(fixed["position"])) >= window
+    fits = worded & _slots_consistent(F.col("cells"))
+    counted = F.when(fits, F.col("cells")).otherwise(verbatim_cells)
     in_item, in_document, unchanged = (
         F.size(F.collect_set(F.expr(place))).cast("long")
         for place in ("position", "position + shift", "if(original = found, position, null)")

@@ -4,6 +4,8 @@
 """
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,24 @@ def _tokenize(texts: pa.Array) -> batches.Coded:
     return batches.Coded(parts.vocabulary, *words.expand(parts.codes, parts.offsets))
 
 
+class Reading(NamedTuple):
+    """Windows that are read in one way, and their hashes. ``anchors`` are places of fixed words."""
+
+    length: int
+    starts: np.ndarray
+    hashes: np.ndarray
+    as_written: bool = False
+    anchors: np.ndarray | None = None
+
+
 class TemplateWindows:
-    """All windows of ``length`` tokens in some texts, with a hash of each one's template.
+    """The windows of some texts, as written and as templates.
 
-    A name is a capitalized word that is no stop word; ``names=False`` takes none for one. A window
-    that is mostly placeholders would fit any table of figures, so it keeps its tokens as they are.
+    A name is a capitalized word that is no stop word; ``names=False`` takes none for one. A token
+    that gets no placeholder is a fixed word.
     """
 
-    def __init__(self, texts: pa.Array, length: int, names: bool = True) -> None:
-        self.length = length
+    def __init__(self, texts: pa.Array, names: bool = True) -> None:
         self.tokens = _tokenize(texts)
         written, codes = self.tokens.vocabulary, self.tokens.codes
         self._values = pc.replace_substring(pc.utf8_lower(written), "ß", "ss")
@@ -53,33 +64,63 @@ class TemplateWindows:
         self._values = pa.concat_arrays([self._values, pa.array(list(kinds))])
         numbers = np.arange(len(self._values), dtype=np.int32)
         self._forms = np.select(list(kinds.values()), numbers[n_tokens:], numbers[:n_tokens])[codes]
-
-        self.starts = self.tokens.window_starts(length)
-        n_slots = batches.offsets_of(self._forms >= n_tokens)
-        self._literal = 2 * (n_slots[length:] - n_slots[:-length])[self.starts] > length
-        lane = batches.string_hashes(self._values)[0]
+        self._is_slot = self._forms >= n_tokens
+        self._lane = batches.string_hashes(self._values)[0]
+
+    def readings(self, length: int) -> Iterator[Reading]:
+        """Every window of ``length`` tokens as written, and those with slots as templates too.
+
+        A window of nothing but slots would fit every place in a table of figures. So its template
+        is tied to the nearest fixed word before it, and once more to the nearest one after it.
+        """
+        codes, offsets = self.tokens.codes, self.tokens.offsets
+        starts = self.tokens.window_starts(length)
+        slots_before = batches.offsets_of(self._is_slot)
+        n_slots = (slots_before[length:] - slots_before[:-length])[starts]
         as_written, as_template = (
-            batches.window_hashes(lane[spelling], length)[self.starts]
-            for spelling in (codes, self._forms)
+            batches.window_hashes(self._lane[spelling], length) for spelling in (codes, self._forms)
         )
-        self.hashes = np.where(self._literal, as_written, as_template)
-
-    def describe(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        """The rows of the chosen windows, and their hashes, places, templates and tokens."""
-        starts, offsets = self.starts[chosen], self.tokens.offsets
-        rows = np.searchsorted(offsets, starts, side="right") - 1
-        positions = starts[:, None] + np.arange(self.length)
-        codes = self.tokens.codes[positions]
-        forms = np.where(self._literal[chosen, None], codes, self._forms[positions])
-        bounds = np.arange(len(starts) + 1) * self.length
-        template, tokens = (
-            pc.binary_join(batches.lists_of(self._values.take(spelling.ravel()), bounds), " ")
-            for spelling in (forms, codes)
+        yield Reading(length, starts, as_written[starts], as_written=True)
+        mixed, bare = starts[(n_slots > 0) & (n_slots < length)], starts[n_slots == length]
+        yield Reading(length, mixed, as_template[mixed])
+
+        fixed = np.concatenate([[-1], np.flatnonzero(~self._is_slot), [len(codes)]])
+        following, rows = np.searchsorted(fixed, bare), self._rows(bare)
+        for nearest in (fixed[following - 1], fixed[following]):
+            in_text = (offsets[rows] <= nearest) & (nearest < offsets[rows + 1])
+            tied, anchors = bare[in_text], nearest[in_text]
+            ties = self._lane[codes[anchors]] * (anchors - tied).astype(np.uint64)
+            yield Reading(length, tied, as_template[tied] + ties, anchors=anchors)
+
+    def describe(
+        self, reading: Reading, chosen: np.ndarray | slice
+    ) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The rows of the chosen windows, and their hashes, places, templates and tokens.
+
+        Windows match if their ``template`` is equal. ``forms`` shows the slots in any reading.
+        """
+        starts, offsets = reading.starts[chosen], self.tokens.offsets
+        rows = self._rows(starts)
+        positions = (starts[:, None] + np.arange(reading.length)).ravel()
+        bounds = np.arange(len(starts) + 1) * reading.length
+        forms, tokens = (
+            pc.binary_join(batches.lists_of(self._values.take(spelling[positions]), bounds), " ")
+            for spelling in (self._forms, self.tokens.codes)
         )
+        template = tokens if reading.as_written else forms
+        if reading.anchors is not None:
+            anchors = reading.anchors[chosen]
+            words = self._values.take(self.tokens.codes[anchors])
+            distances = pa.array(anchors - starts).cast(pa.string())
+            template = pc.binary_join_element_wise(template, words, distances, "@")
         return rows, {
-            "hash": pa.array(self.hashes[chosen].view(np.int64)),
+            "hash": pa.array(reading.hashes[chosen].view(np.int64)),
             "start": pa.array(starts - offsets[rows]),
             "n_tokens": pa.array(np.diff(offsets)[rows]),
             "template": template,
+            "forms": forms,
             "tokens": tokens,
         }
+
+    def _rows(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.tokens.offsets, positions, side="right") - 1

@@ -87,6 +87,37 @@ def test_later_items_of_a_template_are_found_by_wording_and_by_fit(spark):
     assert leaks == {(0, 1, VERBATIM), (1, 1, REPARAMETERISED)}
 
 
+def test_questions_that_are_mostly_slots_are_matched_by_template(spark):
+    race = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?".format
+    figures = " ".join(map(str, range(100, 114)))
+    headline = "which famous painter made seven large murals inside the old harbour customs house"
+    items = [
+        race("Tom", "60 miles", 2, "Ann", "90 miles", 3),
+        f"what is the mean of {FIGURES}",
+        f"{FIGURES} and {FIGURES}",
+        headline,
+        f"{FIGURES} add up to what",
+    ]
+    texts = [
+        race("Sam", "80 km", 4, "Eve", "50 km", 5),
+        f"what is the mean of {figures}",
+        f"{figures} and {figures}",
+        headline.title(),
+        f"{figures} add up to what",
+        race("Sam", "80 km", 4, "Sam", "50 km", 5),
+        race("Sam", "80 km", 4, "Eve", "50 yards", 5),
+    ]
+    docs = frame(spark, enumerate(texts), DOCS)
+    leaks = find_leaks(docs, frame(spark, enumerate(items), SCHEMAS["benchmark"]))
+    expected = [
+        (0, 0, 18, REPARAMETERISED),
+        (1, 1, 19, REPARAMETERISED),
+        (3, 3, 13, VERBATIM),
+        (4, 4, 18, REPARAMETERISED),
+    ]
+    assert_rows(leaks.select("doc_id", "item_id", "matched_tokens", "match_kind"), expected)
+
+
 def test_a_phrase_that_an_item_repeats_counts_once(spark):
     phrase = "how many apples are there in the basket"
     item = f"{phrase} before lunch and {phrase} after it"
