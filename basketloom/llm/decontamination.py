@@ -11,7 +11,8 @@ discards a match, and the join compares the templates themselves. What is left o
 excerpt, and documents with equal excerpts are judged once.
 
 Items often share an instruction or a whole template. So an excerpt is first aligned only with the
-first item to hold each of its windows, and meets the other holders only if none of those fits.
+first item to hold each of its windows. The windows that this leaves uncovered then bring in all
+their other holders, so a leak in one passage does not hide a leak in another.
 """
 
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and ``text``. A document contains an item when counted windows of
     ``window`` tokens cover ``min_tokens`` tokens of both, or as many as a shorter item has. Case,
     punctuation and spacing do not matter. Of the items that share a template window, or its exact
-    wording, the one with the smallest id stands for the rest, unless that leaves a document clean.
+    wording, the one with the smallest id stands for the rest, unless that leaves it uncovered.
 
     A text of fewer than ``window`` tokens, null and empty ones included, matches nothing. Repeated
     rows count once; ids may be null or shared. Texts of any length are read whole, other columns
@@ -72,15 +73,18 @@ def find_leaks(
     excerpts = carry_over(excerpts)
 
     enough = F.least(F.lit(min_tokens), F.col("item_tokens"))
-    long_enough = F.col("covered") >= enough
-    nominees = _first_holders(excerpts, sought, small).where(long_enough)
-    nominated = lookup_join(nominees, _by_text(sought), ["item_key"], small=small)
-    matches = nominated.join(excerpts, ["excerpt", "template"])
-    traced = carry_over(_contained(matches, enough, window))
-
-    undecided = excerpts.join(traced, "excerpt", "left_anti")
-    others = lookup_join(undecided, sought, ["template"], small=small).where(long_enough)
-    leaks = traced.unionByName(carry_over(_contained(others, enough, window)))
+
+    def trace(nominees: DataFrame) -> DataFrame:
+        long_enough = nominees.where(F.col("covered") >= enough)
+        nominated = lookup_join(long_enough, _by_text(sought), ["item_key"], small=small)
+        matches = nominated.join(excerpts, ["excerpt", "template"])
+        return carry_over(_contained(matches, enough, window))
+
+    traced = trace(_first_holders(excerpts, sought, small))
+    holders = lookup_join(_uncovered(excerpts, traced), sought, ["template"], small=small)
+    holders = holders.select("excerpt", "covered", *_ITEM).distinct()
+    others = holders.join(traced, ["excerpt", "item_key"], "left_anti")
+    leaks = traced.unionByName(trace(others)).drop("item_key", "places")
     return lookup_join(quoting.select(*ROW_KEY, "excerpt"), leaks, ["excerpt"]).drop("excerpt")
 
 
@@ -183,13 +187,25 @@ def _first_holders(excerpts: DataFrame, sought: DataFrame, small: bool) -> DataF
     return holders.select("excerpt", "covered", "item.*").distinct()
 
 
+def _uncovered(excerpts: DataFrame, traced: DataFrame) -> DataFrame:
+    """Per excerpt, the templates of the windows with a token that no traced item covers."""
+    last = F.col("start") + F.size(F.split("tokens", " ")) - 1
+    place = F.explode(F.sequence("start", last)).alias("place")
+    places = excerpts.select("excerpt", "covered", "template", place)
+    explained = traced.select("excerpt", F.explode("places").alias("place"))
+    return places.join(explained, ["excerpt", "place"], "left_anti").drop("place").distinct()
+
+
 def _by_text(sought: DataFrame) -> DataFrame:
     """The windows of each item text once, however many ids it is listed under."""
     return sought.drop("item_id", "item_tokens").distinct()
 
 
 def _contained(matches: DataFrame, enough: Column, window: int) -> DataFrame:
-    """The excerpts and items of which consistent or verbatim matches cover ``enough`` tokens."""
+    """The excerpts and items of which consistent or verbatim matches cover ``enough`` tokens.
+
+    ``places`` lists the excerpt's tokens that they cover.
+    """
     columns = (F.split(name, " ").alias(name) for name in ("forms", "originals", "tokens"))
     cells = F.transform(
         F.arrays_zip(*columns),
@@ -213,16 +229,16 @@ def _contained(matches: DataFrame, enough: Column, window: int) -> DataFrame:
     fits = worded & _slots_consistent(F.col("cells"))
     counted = F.when(fits, F.col("cells")).otherwise(verbatim_cells)
     in_item, in_document, unchanged = (
-        F.size(F.collect_set(F.expr(place))).cast("long")
+        F.collect_set(F.expr(place))
         for place in ("position", "position + shift", "if(original = found, position, null)")
     )
-    kind = F.when(unchanged == in_item, VERBATIM).otherwise(REPARAMETERISED)
+    matched = F.least(F.size(in_item), F.size(in_document)).cast("long")
+    kind = F.when(F.size(unchanged) == F.size(in_item), VERBATIM).otherwise(REPARAMETERISED)
     return (
         alignments.select("excerpt", *_ITEM, "shift", F.inline(counted))
         .groupBy("excerpt", *_ITEM)
-        .agg(F.least(in_item, in_document).alias("matched_tokens"), kind.alias("match_kind"))
+        .agg(matched.alias("matched_tokens"), kind.alias("match_kind"), in_document.alias("places"))
         .where(F.col("matched_tokens") >= enough)
-        .drop("item_key")
     )
 
 

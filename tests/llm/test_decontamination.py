@@ -118,6 +118,17 @@ def test_questions_that_are_mostly_slots_are_matched_by_template(spark):
     assert_rows(leaks.select("doc_id", "item_id", "matched_tokens", "match_kind"), expected)
 
 
+def test_one_leak_does_not_hide_another_of_the_same_template(spark, either_join):
+    items = [ORIGINAL, QUESTION("Ines", "5 km", "Kofi", "Lena", "8 km", "Noor")]
+    fits_the_second = QUESTION("Abel", "1 mile", "Bea", "Cleo", "2 mile", "Dov")
+    fits_neither = QUESTION("Abel", "1 mile", "Abel", "Abel", "1 mile", "Abel")
+    texts = [f"{ORIGINAL} {prose(0, 20)} {copy}" for copy in (fits_the_second, fits_neither)]
+    benchmark = frame(spark, zip([None, 1], items), SCHEMAS["benchmark"])
+    leaks = find_leaks(frame(spark, enumerate(texts), DOCS), benchmark)
+    expected = [(0, None, 26, VERBATIM), (0, 1, 26, REPARAMETERISED), (1, None, 26, VERBATIM)]
+    assert_rows(leaks.select("doc_id", "item_id", "matched_tokens", "match_kind"), expected)
+
+
 def test_a_phrase_that_an_item_repeats_counts_once(spark):
     phrase = "how many apples are there in the basket"
     item = f"{phrase} before lunch and {phrase} after it"
