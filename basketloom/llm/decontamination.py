@@ -15,7 +15,8 @@ first item to hold each of its windows. The windows that this leaves uncovered t
 their other holders, so a leak in one passage does not hide a leak in another.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,10 @@ from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
+# Shorter phrases turn up in ordinary prose, so finding one says nothing about a leak.
+MIN_ITEM_TOKENS = 4
+
+_log = logging.getLogger(__name__)
 
 _WINDOW_SCHEMA = (
     "doc_id long, text_key long, hash long, start long, n_tokens long, template string,"
@@ -50,9 +55,10 @@ def find_leaks(
     punctuation and spacing do not matter. Of the items that share a template window, or its exact
     wording, the one with the smallest id stands for the rest, unless that leaves it uncovered.
 
-    A text of fewer than ``window`` tokens, null and empty ones included, matches nothing. Repeated
-    rows count once; ids may be null or shared. Texts of any length are read whole, other columns
-    are ignored, and either table may be empty.
+    An item shorter than a window is matched whole, as one window of its own length. If it also has
+    fewer than ``MIN_ITEM_TOKENS`` tokens it is not searched for, and a logged warning counts such
+    items. Null and empty texts match nothing. Repeated rows count once; ids may be null or shared.
+    Texts of any length are read whole, other columns are ignored, and either table may be empty.
 
     Returns ``doc_id``, ``text_key`` (the hash of the document's text), ``item_id``,
     ``item_tokens``, ``matched_tokens`` and ``match_kind``: verbatim or reparameterised.
@@ -60,9 +66,14 @@ def find_leaks(
     if window < 1:
         raise ValueError("window must be at least 1")
     items = benchmark.select(*row_key("item_id"), "text").distinct()
+    lengths = range(min(MIN_ITEM_TOKENS, window), window + 1)
     # Items are also read without names, to meet copies in all lower or all upper case.
-    item_windows = carry_over(_windows(items, window, name_modes=(True, False)).distinct())
-    doc_windows = _windows(docs.select(*row_key(), "text"), window, _bit_filter(item_windows))
+    item_windows = _windows(items, lengths, name_modes=(True, False), whole_below=window)
+    item_windows = carry_over(item_windows.distinct())
+    searched = _items_by_length(item_windows, window)
+    _report_unsearched(items.count(), sum(searched.values()), lengths[0])
+    texts = docs.select(*row_key(), "text")
+    doc_windows = _windows(texts, sorted(searched), _bit_filter(item_windows))
     sought = item_windows.select(*ROW_KEY, "n_tokens", "start", "template", "forms", "tokens")
     sought = sought.toDF(*_ITEM, "item_start", "template", "forms", "originals")
     small = fits_broadcast(sought)
@@ -121,13 +132,14 @@ def _beside(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
 
 def _windows(
     texts: DataFrame,
-    length: int,
+    lengths: Sequence[int],
     bit_filter: np.ndarray | None = None,
     name_modes: tuple[bool, ...] = (True,),
+    whole_below: int = 0,
 ) -> DataFrame:
     def read(piece: pa.RecordBatch, names: bool) -> Iterator[pa.RecordBatch]:
         windows = TemplateWindows(piece["text"], names)
-        for reading in windows.readings(length):
+        for reading in (each for n in lengths for each in windows.readings(n, n < whole_below)):
             chosen = slice(None) if bit_filter is None else _passes(bit_filter, reading.hashes)
             rows, columns = windows.describe(reading, chosen)
             yield pa.record_batch({name: piece[name].take(rows) for name in ROW_KEY} | columns)
@@ -141,6 +153,18 @@ def _windows(
     return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
 
+def _items_by_length(windows: DataFrame, longest: int) -> dict[int, int]:
+    """How many items are cut into windows of each length."""
+    items = windows.select(*ROW_KEY, F.least("n_tokens", F.lit(longest)).alias("length"))
+    return dict(items.distinct().groupBy("length").count().collect())
+
+
+def _report_unsearched(n_items: int, n_searched: int, shortest: int) -> None:
+    if n_searched < n_items:
+        message = "%d of %d benchmark items have fewer than %d tokens and are not searched for"
+        _log.warning(message, n_items - n_searched, n_items, shortest)
+
+
 def _bit_filter(windows: DataFrame) -> np.ndarray:
     """A blocked Bloom filter: a hash's high bits pick a word, and its low bits set three bits."""
     size = min(_FILTER_WORDS_PER_WINDOW * windows.count() + 1, _MAX_FILTER_WORDS)
@@ -162,7 +186,10 @@ def _passes(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _excerpts(hits: DataFrame, length: int) -> DataFrame:
-    """Per document: its ``windows`` counted from the first, their digest and the tokens covered."""
+    """Per document: its ``windows`` counted from the first, their digest and the tokens covered.
+
+    Every window is taken to have ``length`` tokens, so with shorter ones that is an upper bound.
+    """
     in_order = F.sort_array(F.collect_set(F.struct("start", "template", "tokens")))
     shifted = F.transform("hits", lambda hit: hit.withField("start", hit.start - F.col("first")))
     starts = F.col("hits.start")
@@ -225,7 +252,8 @@ def _contained(matches: DataFrame, enough: Column, window: int) -> DataFrame:
     )
     verbatim_cells = F.filter("cells", lambda cell: cell["verbatim"])
     fixed = F.filter("cells", lambda cell: ~cell["form"].isin(NUMBER, UNIT, NAME))
-    worded = 2 * F.size(F.array_distinct(fixed["position"])) >= window
+    n_fixed = F.size(F.array_distinct(fixed["position"]))
+    worded = 2 * n_fixed >= F.least(F.lit(window), "item_tokens")
     fits = worded & _slots_consistent(F.col("cells"))
     counted = F.when(fits, F.col("cells")).otherwise(verbatim_cells)
     in_item, in_document, unchanged = (

@@ -67,14 +67,18 @@ class TemplateWindows:
         self._is_slot = self._forms >= n_tokens
         self._lane = batches.string_hashes(self._values)[0]
 
-    def readings(self, length: int) -> Iterator[Reading]:
+    def readings(self, length: int, whole: bool = False) -> Iterator[Reading]:
         """Every window of ``length`` tokens as written, and those with slots as templates too.
 
         A window of nothing but slots would fit every place in a table of figures. So its template
         is tied to the nearest fixed word before it, and once more to the nearest one after it.
+        With ``whole``, only windows that are a whole text are read.
         """
         codes, offsets = self.tokens.codes, self.tokens.offsets
-        starts = self.tokens.window_starts(length)
+        if whole:
+            starts = offsets[:-1][np.diff(offsets) == length]
+        else:
+            starts = self.tokens.window_starts(length)
         slots_before = batches.offsets_of(self._is_slot)
         n_slots = (slots_before[length:] - slots_before[:-length])[starts]
         as_written, as_template = (

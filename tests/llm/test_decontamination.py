@@ -129,6 +129,24 @@ def test_one_leak_does_not_hide_another_of_the_same_template(spark, either_join)
     assert_rows(leaks.select("doc_id", "item_id", "matched_tokens", "match_kind"), expected)
 
 
+def test_short_items_are_matched_whole_and_the_shortest_are_reported(spark, caplog):
+    items = ["name the longest river", "what is 12 times 12 plus 5", "why is that", None, SHORT]
+    texts = [
+        f"{prose(0, 30)} Name the Longest River! {prose(1, 30)}",
+        "so what is 7 times 7 plus 2?",
+        f"{items[0]} {SHORT}",
+        items[0],
+        "so what is 7 times 8 plus 2?",
+        "what is 12 times 12 plus nothing, and name the longest road",
+        "why is that",
+    ]
+    leaks, _ = leaks_and_work(spark, texts, items)
+
+    verbatim = {(doc, item, VERBATIM) for doc, item in [(0, 0), (2, 0), (2, 4), (3, 0)]}
+    assert leaks == verbatim | {(1, 1, REPARAMETERISED)}
+    assert "2 of 5 benchmark items have fewer than 4 tokens" in caplog.text
+
+
 def test_a_phrase_that_an_item_repeats_counts_once(spark):
     phrase = "how many apples are there in the basket"
     item = f"{phrase} before lunch and {phrase} after it"
