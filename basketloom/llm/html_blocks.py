@@ -79,10 +79,14 @@ class _Element(NamedTuple):
 
 
 class Page(NamedTuple):
-    """The blocks of a page in order, and the numbers of the elements around its ``h1`` titles."""
+    """The blocks of a page in order, and the numbers of the elements around its ``h1`` titles.
+
+    ``names_body`` says whether a class or id such as "post-content" points out an article's body.
+    """
 
     blocks: list[Block]
     around_title: frozenset[int]
+    names_body: bool
 
 
 def split_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> Page:
@@ -96,7 +100,7 @@ def split_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> Page:
     parser.feed(html.replace("<![", "<!_["))
     parser.close()
     parser.end_block()
-    return Page(parser.blocks, frozenset(parser.around_title))
+    return Page(parser.blocks, frozenset(parser.around_title), parser.names_body)
 
 
 def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
@@ -115,11 +119,17 @@ def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
     return Region.FORM if tag == "form" else outer
 
 
+def _is_named_body(attributes: dict[str, str]) -> bool:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+    return any(name[2] for name in _ARTICLE_NAME.finditer(names))
+
+
 class _BlockParser(HTMLParser):
     def __init__(self, wrappers: frozenset[int]) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.around_title: set[int] = set()
+        self.names_body = False
         self._wrappers = wrappers
         self._parents = [0]
         self._open = [_Element()]
@@ -193,6 +203,7 @@ class _BlockParser(HTMLParser):
             if number in self._wrappers and region < Region.PAGE:
                 unnamed = attributes | {"class": "", "id": ""}
                 region = _region("div" if tag == "form" else tag, unnamed, outer.region)
+            self.names_body |= region == Region.ARTICLE and _is_named_body(attributes)
             return _Element(tag, tag, number, outer.number, region, link, unread)
         # Furniture within a line, such as a sponsored span, is cut out of its block.
         unread |= region == Region.FURNITURE != outer.region

@@ -3,20 +3,23 @@
 The first pass labels each block from its length, link density and stop-word density. Blocks that
 are too short or too doubtful to tell then take their label from the nearest decided neighbours.
 
-Markup helps both passes. Marked furniture is boilerplate, and so is whatever lies outside a marked
-article. Inside one the rules are lenient, since tables, lists and code have few stop words.
+Markup helps both passes. Marked furniture is boilerplate. Inside a marked article the rules are
+lenient, since tables, lists and code have few stop words. Outside it they are those of an unmarked
+page, and what passes them stays if it is more than a stray paragraph.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from itertools import compress
+from operator import or_
 from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm.html_blocks import Block, Region, split_blocks
+from basketloom.llm.html_blocks import Block, Page, Region, split_blocks
 from basketloom.llm.word_lists import STOP_WORDS
 
 
@@ -37,16 +40,17 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
     short_length: int = 70
     long_length: int = 200
+    story_length: int = 400
     low_stop_density: float = 0.10
     high_stop_density: float = 0.18
     max_link_density: float = 0.25
     max_article_link_density: float = 0.6
 
     def label(self, block: Block, content: Region) -> Label:
-        """Judge a block on its own. ``content`` is the region that holds the page's main text."""
-        marked = content > Region.PAGE
+        """Judge a block on its own. ``content`` is the page's most likely region of main text."""
+        marked = block.region >= content > Region.PAGE
         link_limit = self.max_article_link_density if marked else self.max_link_density
-        if block.region < content or block.link_density > link_limit:
+        if block.region < Region.PAGE or block.link_density > link_limit:
             return Label.BAD
         if not marked and "©" in block.text:
             return Label.BAD
@@ -81,24 +85,47 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     that seems to be all furniture is read again, taking what surrounds its title for such wrappers.
     """
     page = split_blocks(html)
-    text = _kept_text(page.blocks, rules)
+    text = _kept_text(page, rules)
     if text or not page.around_title:
         return text
-    return _kept_text(split_blocks(html, page.around_title).blocks, rules)
+    return _kept_text(split_blocks(html, page.around_title), rules)
 
 
-def _kept_text(blocks: Sequence[Block], rules: BlockRules) -> str:
+def _kept_text(page: Page, rules: BlockRules) -> str:
+    blocks = page.blocks
     readable = (block.region for block in blocks if block.link_density <= rules.max_link_density)
     content = max([Region.PAGE, *readable])
     labels = [rules.label(block, content) for block in blocks]
     if content > Region.PAGE:
-        inside = [n for n, block in enumerate(blocks) if block.region == content]
-        blocks, keep = [blocks[n] for n in inside], _settle_article([labels[n] for n in inside])
+        keep = _settle_marked_page(page, labels, content, rules)
     else:
         keep = _settle_page(blocks, labels)
     return "\n\n".join(block.text for block, kept in zip(blocks, keep) if kept)
 
 
+def _settle_marked_page(
+    page: Page, labels: Sequence[Label], content: Region, rules: BlockRules
+) -> list[bool]:
+    """Settle the marked region as an article, and the rest as a page of its own.
+
+    What the rest yields stays if it reaches ``story_length``. An article may be a mere teaser, so
+    unless the page names its body, being long and longer than the article is enough.
+    """
+
+    def length(keep: Sequence[bool]) -> int:
+        return sum(len(block.text) for block in compress(page.blocks, keep))
+
+    marked = [block.region == content for block in page.blocks]
+    settled = iter(_settle_article(list(compress(labels, marked))))
+    inside = [is_marked and next(settled) for is_marked in marked]
+    rest = [old if block.region < content else Label.BAD for block, old in zip(page.blocks, labels)]
+    outside = _settle_page(page.blocks, rest)
+    enough = rules.story_length
+    if not page.names_body:
+        enough = min(enough, max(rules.long_length, length(inside) + 1))
+    return list(map(or_, inside, outside)) if length(outside) >= enough else inside
+
+
 def _decided_neighbours(labels: Sequence[Label]) -> list[tuple[int | None, int | None]]:
     """The nearest decided block on either side of each block, or the block itself if decided."""
 

@@ -77,6 +77,22 @@ KEYWORDS = "shoes boots sandals sneakers slippers loafers clogs wellingtons mocc
             [],
             id="a title among nothing but furniture",
         ),
+        pytest.param(
+            f"<main><h1>Title</h1><p>{FIRST}</p>{LINKS}<article><p>Up next.</article></main>",
+            ["Title", FIRST, "Up next."],
+            id="a story in main beside a teaser",
+        ),
+        pytest.param(
+            f"<article><div class='entry-content'>Up next.</div></article><div><p>{FIRST}<p>Yes."
+            f"<p>{SECOND}</div><div>{KEYWORDS}</div><p>© {FIRST}</p><aside>{COMMENT}</aside>",
+            ["Up next.", FIRST, "Yes.", SECOND],
+            id="a story in a plain div beside a teaser",
+        ),
+        pytest.param(
+            f"<article>{f'<p>{FIRST}' * 3}</article>{LINKS}<div><p>{SECOND}<p>{SECOND}</div>",
+            [FIRST] * 3 + [SECOND] * 2,
+            id="a story that goes on after its article",
+        ),
         pytest.param(f"{LINKS}<p>Sign in</p>", [], id="no main text"),
         pytest.param(FIRST, [FIRST], id="plain text"),
     ],
