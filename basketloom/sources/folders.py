@@ -1,17 +1,20 @@
 """Folders on any Hadoop file system, and publishing one so that it appears whole or not at all."""
 
 import json
-from collections.abc import Callable, Iterable
-from contextlib import closing
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing, suppress
 from copy import copy
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 _COPY_BUFFER_BYTES = 1 << 20
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
 class Location:
@@ -63,6 +66,25 @@ class Location:
                 with closing(file._fs.open(file._path)) as source:
                     copy_bytes(source, target, _COPY_BUFFER_BYTES)
 
+    def join_parts(self, opening: bytes, parts: Sequence["Location"]) -> None:
+        """Like ``write_joined``, for non-empty scratch files of one folder, which may be used up.
+
+        A file system that holds both the parts and this path joins them itself if it can. If it
+        cannot, or refuses as HDFS does in an encryption zone, the bytes are copied.
+        """
+        if parts and self._can_concat(parts[0]):
+            joined, head = (parts[0]._hidden_sibling(label) for label in ("joined", "opening"))
+            # Some file systems append to the target and others overwrite it, so it starts empty.
+            joined.write_joined(b"", [])
+            head.write_joined(opening, [])
+            with suppress(Py4JJavaError, PySparkException, OSError):
+                joined._concat([head, *parts] if opening else parts)
+                opening, parts = b"", [joined]
+                self._fs.mkdirs(self._path.getParent())
+                joined._rename(self)
+                return
+        self.write_joined(opening, parts)
+
     def read_json(self) -> dict:
         """The content of a small JSON file."""
         with closing(self._fs.open(self._path)) as stream:
@@ -105,6 +127,16 @@ class Location:
         other._path = hadoop_path
         return other
 
+    def _can_concat(self, part: "Location") -> bool:
+        same_system = self._fs.getUri().equals(part._fs.getUri())
+        return same_system and self._fs.hasPathCapability(part._path, _CONCAT_CAPABILITY)
+
+    def _concat(self, files: Sequence["Location"]) -> None:
+        paths = self._jvm.java.lang.reflect.Array.newInstance(self._path.getClass(), len(files))
+        for n, file in enumerate(files):
+            paths[n] = file._path
+        self._fs.concat(self._path, paths)
+
     def _hidden_sibling(self, label: str) -> "Location":
         parent = self._at(self._fs.makeQualified(self._path).getParent())
         return parent / f"_{self._path.getName()}.{label}-{uuid4().hex}"

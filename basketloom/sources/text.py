@@ -58,7 +58,8 @@ def write_lines(
     """Publish the ``line`` column as a new folder whose files follow each other in name order.
 
     Lines are always sorted and written in parallel ranges, which adaptive execution sizes by their
-    bytes. For a ``single_file`` the finished parts are then joined end to end.
+    bytes. For a ``single_file`` the finished parts are then joined end to end, by the file system
+    where it can, and otherwise by a serial copy.
     """
     spark = lines.sparkSession
     ranges = [*order]
@@ -82,7 +83,7 @@ def _write_joined(parts: DataFrame, path: str) -> None:
     parts.select("line").write.text(scratch.path, compression="none")
     files = [file for name in scratch.names() if (file := scratch / name).size()]
     guard = mark if files and files[0].first_bytes(len(mark)) == mark else b""
-    (Location(spark, path) / "part-00000.txt").write_joined(guard, files)
+    (Location(spark, path) / "part-00000.txt").join_parts(guard, files)
 
 
 def content_digest(lines: DataFrame) -> str:

@@ -1,10 +1,11 @@
 import gzip
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
 from basketloom import mine
 from basketloom.sources import model_files, text
+from basketloom.sources.folders import Location
 from tests import examples
 from tests.helpers import assert_rows, baskets_of, counts_of, frame, only_file, plan_of, write_text
 
@@ -64,6 +65,43 @@ def test_unusable_model_lines_are_set_aside_with_a_reason(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def with_concat(spark):
+    """Reach local files through Hadoop's raw file system, which offers concat."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    settings = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    before = {name: hadoop.get(name) for name in settings}
+    for name, value in settings.items():
+        hadoop.set(name, value)
+    yield
+    for name, value in before.items():
+        if value is None:
+            hadoop.unset(name)
+        else:
+            hadoop.set(name, value)
+
+
+@pytest.mark.parametrize("refused", [False, True])
+@pytest.mark.parametrize("mark", ["", text.BYTE_ORDER_MARK])
+def test_parts_are_copied_only_if_the_file_system_will_not_join_them(
+    spark, tmp_path, configure, with_concat, monkeypatch, mark, refused
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    if refused:
+        monkeypatch.setattr(Location, "_concat", Mock(side_effect=OSError))
+    lines = [f"{mark}{number}" for number in range(500)]
+    shuffled = frame(spark, sorted(enumerate(lines), key=str), "n long, line string")
+    copy = Location.write_joined
+    with patch.object(Location, "write_joined", autospec=True, side_effect=copy) as copies:
+        text.write_lines(shuffled, f"{tmp_path}/out", ["n"], single_file=True)
+
+    assert only_file(tmp_path / "out") == [mark + lines[0], *lines[1:]]
+    assert any(call.args[2] for call in copies.call_args_list) == refused
+
+
 def test_a_single_file_is_sorted_in_parallel(spark, tmp_path, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lines = [f"{text.BYTE_ORDER_MARK}{number}" for number in range(500)]
