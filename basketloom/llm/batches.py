@@ -121,6 +121,11 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     return slices_by(pc.binary_length(texts), SLICE_BYTES)
 
 
+def text_slices(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with a column ``text``, cut into ``slices``."""
+    return (batch[part] for batch in parts for part in slices(batch["text"]))
+
+
 def in_slices(work: Callable[..., pa.Array], texts: pa.Array, *others: pa.Array) -> pa.Array:
     """Apply a function with one result per row, slice by slice, to bound its memory."""
     columns = (texts, *others)
@@ -133,13 +138,19 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(digests, np.uint64).reshape(-1, 2).T)
 
 
+def joined_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each ordered pair of hashes."""
+    hashes = first * _MIXERS[0] + second
+    hashes ^= hashes >> np.uint64(32)
+    hashes *= _MIXERS[1]
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive hashes, made by joining two shorter windows."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes = hashes[:-step] * _MIXERS[0] + hashes[step:]
-        hashes ^= hashes >> np.uint64(32)
-        hashes *= _MIXERS[1]
+        hashes = joined_hashes(hashes[:-step], hashes[step:])
         covered += step
     return hashes
