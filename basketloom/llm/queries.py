@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.llm import filter_audit
 from basketloom.llm.decontamination import flag_contaminated
 from basketloom.llm.frames import words_of
 from basketloom.llm.html_text import extract_main_text
@@ -96,3 +97,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = judge_quality(docs, labels).verdicts
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in all 120 orders of applying them."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    text = F.col("text")
+    filters = {
+        "A": filter_audit.too_short(text, min_words=200),
+        "B": filter_audit.too_repetitive(text, min_percent=50),
+        "C": filter_audit.too_many_capitals(text, max_percent=2),
+        "D": filter_audit.holds_any(text, "#$%&*|"),
+    }
+    audit = filter_audit.audit_filters(docs, filters, labels, duplicate_filter="E")
+    return audit.orders(separator="")
