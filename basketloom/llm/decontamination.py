@@ -3,279 +3,268 @@
 Documents and benchmark items become templates, and their windows are joined. The windows that put
 an item at the same place in a document form an alignment. An alignment counts if its slots are
 filled consistently: a value that the item uses twice is replaced by the same value both times, and
-different people stay different people. It must also hold half a window's worth of fixed words in
-all, or any table of figures would fit. Windows that agree word for word always count.
+different people stay different people, though "Mary Jane" may go on as "Mary". It must also hold
+half a window's worth of fixed words in all, or any table of figures would fit. Windows that agree
+word for word always count.
 
 A bit filter of bounded size discards nearly all of the corpus's windows within the scan. It never
 discards a match, and the join compares the templates themselves. What is left of a document is its
-excerpt, and documents with equal excerpts are judged once.
-
-Items often share an instruction or a whole template. So an excerpt is first aligned only with the
-first item to hold each of its windows. The windows that this leaves uncovered then bring in all
-their other holders, so a leak in one passage does not hide a leak in another.
+excerpt, and documents with equal excerpts are judged once. Items that share a text, an instruction
+or a template are judged as a class where that gives the same answer; no link is left out.
 """
 
-import logging
-from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm import batches
-from basketloom.llm.frames import ROW_KEY, pack, row_key, unpack
-from basketloom.llm.templates import NAME, NUMBER, UNIT, TemplateWindows
-from basketloom.runtime.joins import fits_broadcast, lookup_join
+from basketloom.llm.benchmark_index import BenchmarkIndex, index_benchmark
+from basketloom.llm.frames import ROW_KEY, row_key, unpack
+from basketloom.llm.screening import BitFilter, attach
+from basketloom.llm.slots import NAME, PLACEHOLDERS
+from basketloom.llm.templates import digest, document_windows, from_zero
+from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import carry_over
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
-# Shorter phrases turn up in ordinary prose, so finding one says nothing about a leak.
-MIN_ITEM_TOKENS = 4
 
-_log = logging.getLogger(__name__)
+_RANGE = ["first_item", "last_item"]
+_MATCH = ["matched_tokens", "match_kind"]
+_PLACE = ["first", "last", "start", "slots"]
 
-_WINDOW_SCHEMA = (
-    "doc_id long, text_key long, hash long, start long, n_tokens long, template string,"
-    " forms string, tokens string"
-)
-_ITEM = ["item_id", "item_key", "item_tokens"]
-# The filter gives each benchmark window about four 64-bit words, up to 64 MB in all.
-_FILTER_WORDS_PER_WINDOW = 4
-_MAX_FILTER_WORDS = 1 << 23
 
+@dataclass(frozen=True)
+class Leaks:
+    """Every link between a document and a benchmark item, without a row for each.
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
-) -> DataFrame:
-    """Every document that contains a benchmark item, with a row per item that it is traced to.
+    ``links`` ties a document (``doc_id`` and ``text_key``, the hash of its text) to all items that
+    are numbered from ``first_item`` to ``last_item``, with ``matched_tokens`` and a ``match_kind``:
+    verbatim or reparameterised. A document's ranges do not overlap. ``items`` has the ``item_id``
+    and ``item_tokens`` of each ``number``.
+    """
 
-    ``benchmark`` has ``item_id`` and ``text``. A document contains an item when counted windows of
-    ``window`` tokens cover ``min_tokens`` tokens of both, or as many as a shorter item has. Case,
-    punctuation and spacing do not matter. Of the items that share a template window, or its exact
-    wording, the one with the smallest id stands for the rest, unless that leaves it uncovered.
+    links: DataFrame
+    items: DataFrame
+
+    def pairs(self) -> DataFrame:
+        """One row per document and item."""
+        numbers = F.explode(F.sequence(*_RANGE)).alias("number")
+        named = lookup_join(self.links.select(*ROW_KEY, *_MATCH, numbers), self.items, ["number"])
+        return named.select(*ROW_KEY, "item_id", "item_tokens", *_MATCH)
+
+    def per_document(self) -> DataFrame:
+        """Each leaking document's ``n_items``, and its longest match with that ``item_id``.
+
+        A verbatim match wins a tie, and then the smallest id; a null id comes last.
+        """
+        firsts = self.items.select(F.col("number").alias("first_item"), "item_id")
+        rank = [-F.col("matched_tokens"), F.col("match_kind") != VERBATIM, F.isnull("item_id")]
+        return (
+            lookup_join(self.links, firsts, ["first_item"])
+            .groupBy(*ROW_KEY)
+            .agg(
+                F.expr("sum(last_item - first_item + 1) as n_items"),
+                F.min(F.struct(*rank, "item_id", *_MATCH)).alias("best"),
+            )
+            .select(*ROW_KEY, "n_items", *(f"best.{name}" for name in ["item_id", *_MATCH]))
+        )
+
+    def per_item(self) -> DataFrame:
+        """Every item that was searched for, with the ``n_docs`` that hold it and ``n_verbatim``."""
+        counts = {"n_docs": F.count("*"), "n_verbatim": F.count_if(F.col("match_kind") == VERBATIM)}
+        totals = (
+            self.links.groupBy(*_RANGE)
+            .agg(*(count.alias(name) for name, count in counts.items()))
+            .withColumn("number", F.explode(F.sequence(*_RANGE)))
+            .groupBy("number")
+            .agg(*(F.sum(name).alias(name) for name in counts))
+        )
+        return self.items.join(totals, "number", "left").fillna(0, list(counts)).drop("number")
+
+
+def trace_leaks(
+    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_tokens: int = 13
+) -> Leaks:
+    """Find every benchmark item in every document. ``benchmark`` has ``item_id`` and ``text``.
 
-    An item shorter than a window is matched whole, as one window of its own length. If it also has
-    fewer than ``MIN_ITEM_TOKENS`` tokens it is not searched for, and a logged warning counts such
-    items. Null and empty texts match nothing. Repeated rows count once; ids may be null or shared.
-    Texts of any length are read whole, other columns are ignored, and either table may be empty.
+    A document contains an item when counted windows of ``window`` tokens or terms cover
+    ``min_tokens`` tokens of both, or all of a shorter item. Case, punctuation and spacing do not
+    matter to a verbatim copy. An item shorter than a window is matched whole, as one window of its
+    own length. If it also has fewer than four tokens it is not searched for, and a logged warning
+    counts such items.
 
-    Returns ``doc_id``, ``text_key`` (the hash of the document's text), ``item_id``,
-    ``item_tokens``, ``matched_tokens`` and ``match_kind``: verbatim or reparameterised.
+    Null and empty texts match nothing. Repeated rows count once; ids may be null or shared. Texts
+    of any length are read whole, other columns are ignored, and either table may be empty.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    items = benchmark.select(*row_key("item_id"), "text").distinct()
-    lengths = range(min(MIN_ITEM_TOKENS, window), window + 1)
-    # Items are also read without names, to meet copies in all lower or all upper case.
-    item_windows = _windows(items, lengths, name_modes=(True, False), whole_below=window)
-    item_windows = carry_over(item_windows.distinct())
-    searched = _items_by_length(item_windows, window)
-    _report_unsearched(items.count(), sum(searched.values()), lengths[0])
-    texts = docs.select(*row_key(), "text")
-    doc_windows = _windows(texts, sorted(searched), _bit_filter(item_windows))
-    sought = item_windows.select(*ROW_KEY, "n_tokens", "start", "template", "forms", "tokens")
-    sought = sought.toDF(*_ITEM, "item_start", "template", "forms", "originals")
-    small = fits_broadcast(sought)
-    templates = sought.select("template").distinct()
-    hits = lookup_join(doc_windows, templates, ["template"], "left_semi", small)
-    quoting = carry_over(_excerpts(hits, window))
-    excerpts = quoting.dropDuplicates(["excerpt"]).select("excerpt", "covered", F.inline("windows"))
-    excerpts = carry_over(excerpts)
-
-    enough = F.least(F.lit(min_tokens), F.col("item_tokens"))
-
-    def trace(nominees: DataFrame) -> DataFrame:
-        long_enough = nominees.where(F.col("covered") >= enough)
-        nominated = lookup_join(long_enough, _by_text(sought), ["item_key"], small=small)
-        matches = nominated.join(excerpts, ["excerpt", "template"])
-        return carry_over(_contained(matches, enough, window))
-
-    traced = trace(_first_holders(excerpts, sought, small))
-    holders = lookup_join(_uncovered(excerpts, traced), sought, ["template"], small=small)
-    holders = holders.select("excerpt", "covered", *_ITEM).distinct()
-    others = holders.join(traced, ["excerpt", "item_key"], "left_anti")
-    leaks = traced.unionByName(trace(others)).drop("item_key", "places")
-    return lookup_join(quoting.select(*ROW_KEY, "excerpt"), leaks, ["excerpt"]).drop("excerpt")
+    index = index_benchmark(benchmark, window, min_tokens)
+    quoting = carry_over(_excerpts(docs, index))
+    excerpts = quoting.select("excerpt", "windows").dropDuplicates(["excerpt"])
+    shared = from_zero(F.filter("windows", lambda hit: hit["common"]))
+    excerpts = excerpts.withColumn("shared", shared)
+    excerpts = carry_over(excerpts.withColumn("view", digest("shared")))
+
+    views = carry_over(_views(excerpts))
+    nominees = lookup_join(views, index.nominations, ["template", "common"], small=index.small)
+    nominees = nominees.where(F.col("covered") >= F.least("probe.n_terms", F.lit(min_tokens)))
+    nominees = carry_over(nominees.select("view", "common", "probe").distinct())
+    judged = carry_over(_contained(_matches(nominees, views, index), window, min_tokens))
+
+    own = judged.where(~F.col("common")).withColumnRenamed("view", "excerpt")
+    inherited = _class_links(excerpts.select("excerpt", "view"), judged, nominees)
+    links = carry_over(own.select(*inherited.columns).unionByName(inherited))
+    links = lookup_join(quoting.select(*ROW_KEY, "excerpt"), links, ["excerpt"])
+    return Leaks(links.drop("excerpt"), index.items)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
+    """``Leaks.pairs`` of ``trace_leaks`` with its ``settings``: a row per document and item."""
+    return trace_leaks(docs, benchmark, **settings).pairs()
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """Add ``contaminated`` and ``n_items`` to every row, by ``find_leaks`` with its ``settings``.
+    """Add ``contaminated`` and the columns of ``Leaks.per_document`` to every row.
 
-    Also adds ``item_id``, ``matched_tokens`` and ``match_kind`` of the longest match; the smallest
-    item id wins a tie. Clean rows get null, 0 and null. Columns of these names are replaced.
+    Clean rows get 0 for the counts and null for the rest. Columns of these names are replaced.
     """
-    details = F.struct(-F.col("matched_tokens"), "item_id", "matched_tokens", "match_kind")
-    leaks = find_leaks(docs, benchmark, **settings).groupBy(*ROW_KEY)
-    leaks = leaks.agg(F.count("*").alias("n_items"), F.min(details).alias("best"))
     return unpack(
-        _beside(docs, leaks, "left"),
+        attach(docs, trace_leaks(docs, benchmark, **settings).per_document()),
         contaminated=F.col("n_items").isNotNull(),
         n_items=F.zeroifnull("n_items"),
-        item_id=F.col("best.item_id"),
-        matched_tokens=F.zeroifnull("best.matched_tokens"),
-        match_kind=F.col("best.match_kind"),
+        item_id=F.col("item_id"),
+        matched_tokens=F.zeroifnull("matched_tokens"),
+        match_kind=F.col("match_kind"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: int) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, unchanged."""
-    leaks = carry_over(find_leaks(docs, benchmark, **settings).select(*ROW_KEY).distinct())
-    return unpack(_beside(docs, leaks, "left_anti"))
-
-
-def _beside(docs: DataFrame, leaks: DataFrame, how: str) -> DataFrame:
-    """Join on the row key as a struct, in which null ids are equal."""
-    keyed = leaks.withColumn("key", F.struct(*ROW_KEY))
-    return pack(docs, F.struct(*row_key()).alias("key")).join(keyed, "key", how)
-
-
-def _windows(
-    texts: DataFrame,
-    lengths: Sequence[int],
-    bit_filter: np.ndarray | None = None,
-    name_modes: tuple[bool, ...] = (True,),
-    whole_below: int = 0,
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, originals: DataFrame | None = None, **settings: int
 ) -> DataFrame:
-    def read(piece: pa.RecordBatch, names: bool) -> Iterator[pa.RecordBatch]:
-        windows = TemplateWindows(piece["text"], names)
-        for reading in (each for n in lengths for each in windows.readings(n, n < whole_below)):
-            chosen = slice(None) if bit_filter is None else _passes(bit_filter, reading.hashes)
-            rows, columns = windows.describe(reading, chosen)
-            yield pa.record_batch({name: piece[name].take(rows) for name in ROW_KEY} | columns)
-
-    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (batch[part] for batch in parts for part in batches.slices(batch["text"]))
-        for piece in pieces:
-            for names in name_modes:
-                yield from read(piece, names)
-
-    return texts.mapInArrow(cut, _WINDOW_SCHEMA)
-
-
-def _items_by_length(windows: DataFrame, longest: int) -> dict[int, int]:
-    """How many items are cut into windows of each length."""
-    items = windows.select(*ROW_KEY, F.least("n_tokens", F.lit(longest)).alias("length"))
-    return dict(items.distinct().groupBy("length").count().collect())
-
-
-def _report_unsearched(n_items: int, n_searched: int, shortest: int) -> None:
-    if n_searched < n_items:
-        message = "%d of %d benchmark items have fewer than %d tokens and are not searched for"
-        _log.warning(message, n_items - n_searched, n_items, shortest)
-
-
-def _bit_filter(windows: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter: a hash's high bits pick a word, and its low bits set three bits."""
-    size = min(_FILTER_WORDS_PER_WINDOW * windows.count() + 1, _MAX_FILTER_WORDS)
-    word = F.shiftrightunsigned(F.shiftrightunsigned("hash", 32) * size, 32).alias("word")
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in (0, 6, 12))
-    filled = windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
+    """The rows in which ``trace_leaks`` finds nothing, unchanged.
 
-
-def _passes(bit_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bit_filter[(hashes >> 32) * len(bit_filter) >> 32]
-    passed = np.arange(len(hashes))
-    for shift in (0, 6, 12):
-        is_set = words >> (hashes >> shift & 63) & 1 == 1
-        passed, words, hashes = passed[is_set], words[is_set], hashes[is_set]
-    return passed
-
-
-def _excerpts(hits: DataFrame, length: int) -> DataFrame:
-    """Per document: its ``windows`` counted from the first, their digest and the tokens covered.
-
-    Every window is taken to have ``length`` tokens, so with shorter ones that is an upper bound.
-    """
-    in_order = F.sort_array(F.collect_set(F.struct("start", "template", "tokens")))
-    shifted = F.transform("hits", lambda hit: hit.withField("start", hit.start - F.col("first")))
-    starts = F.col("hits.start")
-    advances = F.zip_with(
-        starts,
-        F.slice(starts, 2, F.size("hits")),
-        lambda start, following: F.least(following - start, F.lit(length)),
-    )
-    covered = F.aggregate(advances, F.lit(0).cast("long"), lambda total, n: total + n)
-    return (
-        hits.groupBy(*ROW_KEY)
-        .agg(in_order.alias("hits"), F.min("start").alias("first"))
-        .select(*ROW_KEY, shifted.alias("windows"), covered.alias("covered"))
-        .withColumn("excerpt", F.unhex(F.sha2(F.to_json("windows"), 224)))
-    )
-
-
-def _first_holders(excerpts: DataFrame, sought: DataFrame, small: bool) -> DataFrame:
-    """Per excerpt, the first item with each of its templates and wordings."""
-    firsts = sought.groupBy("template").agg(F.min(F.struct(*_ITEM)).alias("item"))
-    holders = lookup_join(excerpts, firsts, ["template"], small=small)
-    return holders.select("excerpt", "covered", "item.*").distinct()
-
-
-def _uncovered(excerpts: DataFrame, traced: DataFrame) -> DataFrame:
-    """Per excerpt, the templates of the windows with a token that no traced item covers."""
-    last = F.col("start") + F.size(F.split("tokens", " ")) - 1
-    place = F.explode(F.sequence("start", last)).alias("place")
-    places = excerpts.select("excerpt", "covered", "template", place)
-    explained = traced.select("excerpt", F.explode("places").alias("place"))
-    return places.join(explained, ["excerpt", "place"], "left_anti").drop("place").distinct()
-
-
-def _by_text(sought: DataFrame) -> DataFrame:
-    """The windows of each item text once, however many ids it is listed under."""
-    return sought.drop("item_id", "item_tokens").distinct()
-
-
-def _contained(matches: DataFrame, enough: Column, window: int) -> DataFrame:
-    """The excerpts and items of which consistent or verbatim matches cover ``enough`` tokens.
-
-    ``places`` lists the excerpt's tokens that they cover.
+    An earlier step may have cut part of a question out of a text, and left the rest of it and the
+    answer. Pass the rows from before that step as ``originals``. A row that is not among them was
+    edited, and also goes if an original with its id, which must not be null, holds an item.
     """
-    columns = (F.split(name, " ").alias(name) for name in ("forms", "originals", "tokens"))
-    cells = F.transform(
-        F.arrays_zip(*columns),
-        lambda cell, n: F.struct(
-            (F.col("item_start") + n).alias("position"),
-            cell["forms"].alias("form"),
-            cell["originals"].alias("original"),
-            cell["tokens"].alias("found"),
-            F.col("verbatim"),
-        ),
-    )
-    alignments = (
-        matches.withColumn("verbatim", F.col("tokens") == F.col("originals"))
-        .withColumn("cell", F.explode(cells))
-        .groupBy("excerpt", *_ITEM, (F.col("start") - F.col("item_start")).alias("shift"))
-        .agg(F.collect_set("cell").alias("cells"))
+    if originals is None:
+        leaking = trace_leaks(docs, benchmark, **settings).links.select(*ROW_KEY)
+    else:
+        known = carry_over(originals.select(*row_key()).distinct())
+        edited = carry_over(docs.select(*row_key()).distinct().join(known, ROW_KEY, "left_anti"))
+        id_hash = F.xxhash64(F.col("doc_id").cast("long"))
+        uncut = originals.where(BitFilter.of(edited, id_hash).may_hold(id_hash))
+        texts = docs.select("doc_id", "text").union(uncut.select("doc_id", "text"))
+        leaking = trace_leaks(texts, benchmark, **settings).links.select(*ROW_KEY).distinct()
+        tainted = leaking.join(known, ROW_KEY, "left_semi").select("doc_id").distinct()
+        leaking = leaking.unionByName(edited.join(tainted, "doc_id", "left_semi"))
+    beside = attach(docs, leaking.distinct().withColumn("leaks", F.lit(True)))
+    return unpack(beside.where(F.col("leaks").isNull()))
+
+
+def _excerpts(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Per document: the ``windows`` that some item has too, and their digest, ``excerpt``."""
+    texts = docs.select(*row_key(), F.col("text").alias("text"))
+    windows = document_windows(texts, index.lengths, index.screen)
+    hits = lookup_join(windows, index.templates, ["template"], small=index.small)
+    in_order = F.sort_array(F.collect_set(F.struct(*_PLACE, "template", "common")))
+    quoting = hits.groupBy(*ROW_KEY).agg(in_order.alias("hits"))
+    quoting = quoting.select(*ROW_KEY, from_zero(F.col("hits")).alias("windows"))
+    return quoting.withColumn("excerpt", digest("windows"))
+
+
+def _views(excerpts: DataFrame) -> DataFrame:
+    """The windows of each excerpt, and as ``common`` those of each distinct common part of one."""
+    whole = excerpts.select(F.col("excerpt").alias("view"), F.lit(False).alias("common"), "windows")
+    shared = excerpts.select("view", F.lit(True), "shared").dropDuplicates(["view"])
+    places = F.transform("windows", lambda hit: F.sequence(hit["first"], hit["last"]))
+    views = whole.union(shared).withColumn("covered", F.size(F.array_distinct(F.flatten(places))))
+    views = views.select("view", "common", "covered", F.explode("windows").alias("found"))
+    return views.withColumn("template", F.col("found.template"))
+
+
+def _matches(nominees: DataFrame, views: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """Each window of a nominated ``item`` beside each equal one that was ``found`` in the view."""
+    item = F.struct("caseless", *_PLACE).alias("item")
+    sought = index.windows.select("text_key", "template", item)
+    keyed = nominees.withColumn("text_key", F.col("probe.text_key"))
+    windows = lookup_join(keyed, sought, ["text_key"], small=index.small)
+    return windows.join(views, ["view", "common", "template"])
+
+
+def _contained(matches: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """The views and probes of which consistent or verbatim matches cover enough tokens."""
+
+    def union(arrays: Column | str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(arrays)))
+
+    forms, start = F.split("template", " "), F.col("item.start")
+    fixed = F.transform(forms, lambda form, n: F.when(~form.startswith("<"), start + n))
+    fillings = F.transform(
+        F.filter(forms, lambda form: form.startswith("<")),
+        lambda form, n: F.concat_ws("|", form, F.col("item.slots")[n], F.col("found.slots")[n]),
     )
-    verbatim_cells = F.filter("cells", lambda cell: cell["verbatim"])
-    fixed = F.filter("cells", lambda cell: ~cell["form"].isin(NUMBER, UNIT, NAME))
-    n_fixed = F.size(F.array_distinct(fixed["position"]))
-    worded = 2 * n_fixed >= F.least(F.lit(window), "item_tokens")
-    fits = worded & _slots_consistent(F.col("cells"))
-    counted = F.when(fits, F.col("cells")).otherwise(verbatim_cells)
-    in_item, in_document, unchanged = (
-        F.collect_set(F.expr(place))
-        for place in ("position", "position + shift", "if(original = found, position, null)")
+    shift = (F.col("found.start") - start).alias("shift")
+    alignments = matches.groupBy("view", "common", "probe", "item.caseless", shift).agg(
+        union(F.sequence("item.first", "item.last")).alias("in_item"),
+        union(F.sequence("found.first", "found.last")).alias("in_document"),
+        F.size(union(F.array_compact(fixed))).alias("n_fixed"),
+        union(fillings).alias("fillings"),
     )
-    matched = F.least(F.size(in_item), F.size(in_document)).cast("long")
-    kind = F.when(F.size(unchanged) == F.size(in_item), VERBATIM).otherwise(REPARAMETERISED)
+    as_written = F.col("shift").isNull()
+    worded = 2 * F.col("n_fixed") >= F.least("probe.n_tokens", F.lit(window))
+    kind = F.when(F.col("unchanged") == F.col("in_item"), VERBATIM).otherwise(REPARAMETERISED)
     return (
-        alignments.select("excerpt", *_ITEM, "shift", F.inline(counted))
-        .groupBy("excerpt", *_ITEM)
-        .agg(matched.alias("matched_tokens"), kind.alias("match_kind"), in_document.alias("places"))
-        .where(F.col("matched_tokens") >= enough)
+        alignments.where(as_written | worded & _slots_consistent(F.col("fillings")))
+        .groupBy("view", "common", "probe")
+        .agg(
+            F.size(union("in_item")).alias("in_item"),
+            F.size(union("in_document")).alias("in_document"),
+            F.size(union(F.when(as_written, F.col("in_item")))).alias("unchanged"),
+        )
+        .where(F.col("in_item") >= F.least("probe.n_tokens", F.lit(min_tokens)))
+        .where(F.col("in_document") >= F.least("probe.n_terms", F.lit(min_tokens)))
+        .withColumn("matched_tokens", F.least("in_item", "in_document").cast("long"))
+        .select("view", "common", "probe.*", "matched_tokens", kind.alias("match_kind"))
     )
 
 
-def _slots_consistent(cells: Column) -> Column:
-    def n_distinct(slots: Column, *fields: str) -> Column:
-        values = F.transform(slots, lambda slot: F.concat_ws(" ", *(slot[f] for f in fields)))
-        return F.size(F.array_distinct(values))
-
-    slots = F.filter(cells, lambda cell: cell["form"].isin(NUMBER, UNIT, NAME))
-    names = F.filter(cells, lambda cell: cell["form"] == NAME)
-    one_filling_each = n_distinct(slots, "original", "found") == n_distinct(slots, "original")
-    return one_filling_each & (n_distinct(names, "found") == n_distinct(names, "original"))
+def _slots_consistent(fillings: Column) -> Column:
+    """Judge distinct strings of a slot's form, its value in the item and that in the document."""
+
+    def one_each(slots: Column, key: int, value: int) -> Column:
+        """Whether the values of each key are one, so that each is part of the next longer."""
+        rows = F.transform(
+            slots,
+            lambda s: F.struct(s[key].alias("key"), F.length(s[value]), s[value].alias("value")),
+        )
+        rows = F.sort_array(rows)
+        clashes = F.zip_with(
+            rows,
+            F.slice(rows, 2, F.size(rows)),
+            lambda a, b: a["key"].eqNullSafe(b["key"]) & ~b["value"].contains(a["value"]),
+        )
+        return ~F.array_contains(clashes, True)
+
+    slots = F.transform(fillings, lambda filling: F.split(filling, r"\|"))
+    names = F.filter(slots, lambda slot: slot[0].startswith(PLACEHOLDERS[NAME]))
+    return one_each(slots, key=1, value=2) & one_each(names, key=2, value=1)
+
+
+def _class_links(excerpts: DataFrame, judged: DataFrame, nominees: DataFrame) -> DataFrame:
+    """Each excerpt's links to classes, less the texts with which it was aligned on their own."""
+    apart = (
+        nominees.where(~F.col("common"))
+        .select(F.col("view").alias("excerpt"), "probe.*")
+        .groupBy("excerpt", "item_class")
+        .agg(F.sort_array(F.collect_list(F.struct(*_RANGE))).alias("apart"))
+    )
+    gaps = """
+        inline(zip_with(
+            array_prepend(coalesce(transform(apart, a -> a.last_item + 1), array()), first_item),
+            array_append(coalesce(transform(apart, a -> a.first_item - 1), array()), last_item),
+            (first, last) -> struct(first as first_item, last as last_item)
+        ))"""
+    linked = lookup_join(excerpts, judged.where("common"), ["view"])
+    linked = linked.join(apart, ["excerpt", "item_class"], "left")
+    return linked.select("excerpt", F.expr(gaps), *_MATCH).where("first_item <= last_item")

@@ -1,32 +1,89 @@
-"""Texts as templates: tokens in lower case, with typed placeholders for numbers, names and units.
+"""Texts as templates: words in lower case, with typed placeholders for numbers, names and units.
 
-"Maya walks 3 km." and "Omar walks twelve miles" both read ``<name> walks <number> <unit>``.
+"Maya walks 3 km." and "Dr. Omar Aziz walks twenty-one miles" both read
+``<name> walks <number> <unit>``. A text has windows of two sorts: runs of tokens as written, and
+runs of terms that hold a slot. Two windows match if their ``template`` is equal.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from basketloom.llm import batches
-from basketloom.llm.word_lists import NUMBER_WORDS, STOP_WORDS, UNITS
+from basketloom.llm import batches, slots
+from basketloom.llm.frames import ROW_KEY
+from basketloom.llm.screening import BitFilter
+from basketloom.llm.slots import FIXED, NAME, PLACEHOLDERS, UNIT, Terms, Tokens
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+# ``first`` and ``last`` count tokens. ``start`` counts terms, and is null for a window as written.
+# ``slots`` has the value of each slot between spaces, so that names can be sought in each other.
+WINDOW_SCHEMA = (
+    "doc_id long, text_key long, n_tokens long, n_terms long, length int, caseless boolean,"
+    " hash long, template string, first long, last long, start long, slots array<string>"
+)
 
-# A number, a run of letters, or the sign of a unit. Everything else only separates tokens.
-_TOKEN = re.compile(r"\d+(?:[.,/:]\d+)*|[^\W\d_]+|[$€£¥%°]")
+Described = Iterator[tuple[np.ndarray, dict[str, pa.Array]]]
 
 
-def _tokenize(texts: pa.Array) -> batches.Coded:
-    words = batches.split_words(texts)
-    trimmed = pc.ascii_trim(words.vocabulary, ".,;:!?()\"'")
-    mixed = pc.invert(pc.utf8_is_alpha(trimmed))
-    spaced = [" ".join(_TOKEN.findall(word)) for word in trimmed.filter(mixed).to_pylist()]
-    parts = batches.split_words(pc.replace_with_mask(trimmed, mixed, pa.array(spaced, pa.string())))
-    return batches.Coded(parts.vocabulary, *words.expand(parts.codes, parts.offsets))
+def document_windows(texts: DataFrame, lengths: Sequence[int], screen: BitFilter) -> DataFrame:
+    """The windows of each length whose hash passes ``screen``, in rows of ``ROW_KEY`` and text."""
+
+    def read(tokens: Tokens) -> Described:
+        windows = TemplateWindows(tokens)
+        for length in lengths:
+            for reading in windows.readings(length):
+                yield windows.describe(reading.only(screen.passing(reading.hashes)))
+
+    return _windows(texts, read)
+
+
+def item_windows(texts: DataFrame, length: int, shortest: int) -> DataFrame:
+    """All windows of ``length``. A shorter text, down to ``shortest``, is one window of its own.
+
+    Windows with a name are also read ``caseless``, with the name as fixed words, to meet copies in
+    all lower or all upper case.
+    """
+
+    def read(tokens: Tokens) -> Described:
+        for windows in (TemplateWindows(tokens), TemplateWindows(tokens, caseless=True)):
+            for n in range(min(shortest, length), length + 1):
+                yield from map(windows.describe, windows.readings(n, whole=n < length))
+
+    return _windows(texts, read)
+
+
+def from_zero(windows: Column) -> Column:
+    """An array of windows with its positions counted from the earliest, wherever that stood."""
+
+    def shifted(origin: Column) -> Column:
+        def shift(window: Column) -> Column:
+            for name, zero in [("first", "first"), ("last", "first"), ("start", "start")]:
+                window = window.withField(name, window[name] - origin[zero])
+            return window
+
+        return F.transform(windows, shift)
+
+    origin = F.struct(*(F.array_min(windows[name]).alias(name) for name in ("first", "start")))
+    # As the argument of a function the origin is computed once, not once per window.
+    return F.transform(F.array(origin), shifted)[0]
+
+
+def digest(*columns: Column | str) -> Column:
+    """A collision-free name for some values."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+
+
+def _windows(texts: DataFrame, read: Callable[[Tokens], Described]) -> DataFrame:
+    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in batches.text_slices(parts):
+            for rows, columns in read(Tokens.of(piece["text"])):
+                yield pa.record_batch({name: piece[name].take(rows) for name in ROW_KEY} | columns)
+
+    return texts.mapInArrow(cut, WINDOW_SCHEMA)
 
 
 class Reading(NamedTuple):
@@ -38,93 +95,112 @@ class Reading(NamedTuple):
     as_written: bool = False
     anchors: np.ndarray | None = None
 
+    def only(self, chosen: np.ndarray) -> "Reading":
+        """Some of the windows."""
+        return Reading(*(part[chosen] if isinstance(part, np.ndarray) else part for part in self))
 
-class TemplateWindows:
-    """The windows of some texts, as written and as templates.
 
-    A name is a capitalized word that is no stop word; ``names=False`` takes none for one. A token
-    that gets no placeholder is a fixed word.
-    """
-
-    def __init__(self, texts: pa.Array, names: bool = True) -> None:
-        self.tokens = _tokenize(texts)
-        written, codes = self.tokens.vocabulary, self.tokens.codes
-        self._values = pc.replace_substring(pc.utf8_lower(written), "ß", "ss")
-
-        def among(listed: frozenset[str]) -> np.ndarray:
-            return batches.flags_of(pc.is_in(self._values, pa.array(list(listed))))
-
-        digits = batches.flags_of(pc.utf8_is_decimal(pc.utf8_slice_codeunits(written, 0, 1)))
-        capitalized = pc.and_(pc.utf8_is_title(written), pc.greater(pc.utf8_length(written), 1))
-        is_name = batches.flags_of(capitalized) & ~among(STOP_WORDS) & names
-        kinds = {NUMBER: digits | among(NUMBER_WORDS), UNIT: among(UNITS), NAME: is_name}
-
-        # The placeholders are numbered after the tokens.
-        n_tokens = len(written)
-        self._values = pa.concat_arrays([self._values, pa.array(list(kinds))])
-        numbers = np.arange(len(self._values), dtype=np.int32)
-        self._forms = np.select(list(kinds.values()), numbers[n_tokens:], numbers[:n_tokens])[codes]
-        self._is_slot = self._forms >= n_tokens
+class TemplateWindows:
+    """The windows of some texts. ``caseless`` gives only those that change if names are words."""
+
+    def __init__(self, tokens: Tokens, caseless: bool = False) -> None:
+        letters, codes = tokens.letters(), tokens.coded.codes
+        self._tokens, self._caseless = tokens.coded, caseless
+        spelling = slots.without_names(letters) if caseless else letters
+        self._terms = Terms.of(tokens, spelling[codes])
+        words = codes[self._terms.bounds[:-1]]
+        self._is_slot = self._terms.kinds != FIXED
+        self._was_name = slots.is_name(letters)[words] if caseless else None
+
+        # The placeholders are numbered after the words.
+        self._values = pa.concat_arrays([tokens.values, pa.array(PLACEHOLDERS.values())])
+        self._forms = np.where(self._is_slot, np.int32(len(letters) - 1) + self._terms.kinds, words)
         self._lane = batches.string_hashes(self._values)[0]
 
     def readings(self, length: int, whole: bool = False) -> Iterator[Reading]:
-        """Every window of ``length`` tokens as written, and those with slots as templates too.
+        """Every window of ``length`` tokens as written, and of ``length`` terms with a slot.
 
         A window of nothing but slots would fit every place in a table of figures. So its template
         is tied to the nearest fixed word before it, and once more to the nearest one after it.
         With ``whole``, only windows that are a whole text are read.
         """
-        codes, offsets = self.tokens.codes, self.tokens.offsets
-        if whole:
-            starts = offsets[:-1][np.diff(offsets) == length]
-        else:
-            starts = self.tokens.window_starts(length)
-        slots_before = batches.offsets_of(self._is_slot)
-        n_slots = (slots_before[length:] - slots_before[:-length])[starts]
-        as_written, as_template = (
-            batches.window_hashes(self._lane[spelling], length) for spelling in (codes, self._forms)
-        )
-        yield Reading(length, starts, as_written[starts], as_written=True)
+
+        def starts_in(offsets: np.ndarray) -> np.ndarray:
+            spare = np.diff(offsets) - length
+            return batches.ranges(offsets[:-1], spare == 0 if whole else np.maximum(spare + 1, 0))
+
+        def count_in(starts: np.ndarray, flags: np.ndarray) -> np.ndarray:
+            before = batches.offsets_of(flags)
+            return (before[length:] - before[:-length])[starts]
+
+        if not self._caseless:
+            starts = starts_in(self._tokens.offsets)
+            hashes = batches.window_hashes(self._lane[self._tokens.codes], length)
+            yield Reading(length, starts, hashes[starts], as_written=True)
+
+        offsets = self._terms.offsets
+        starts, hashes = starts_in(offsets), batches.window_hashes(self._lane[self._forms], length)
+        n_slots = count_in(starts, self._is_slot)
         mixed, bare = starts[(n_slots > 0) & (n_slots < length)], starts[n_slots == length]
-        yield Reading(length, mixed, as_template[mixed])
+        if self._caseless:
+            mixed = mixed[count_in(mixed, self._was_name) > 0]
+        yield Reading(length, mixed, hashes[mixed])
 
-        fixed = np.concatenate([[-1], np.flatnonzero(~self._is_slot), [len(codes)]])
-        following, rows = np.searchsorted(fixed, bare), self._rows(bare)
+        fixed = np.concatenate([[-1], np.flatnonzero(~self._is_slot), [len(self._forms)]])
+        following, rows = np.searchsorted(fixed, bare), _rows(offsets, bare)
         for nearest in (fixed[following - 1], fixed[following]):
             in_text = (offsets[rows] <= nearest) & (nearest < offsets[rows + 1])
             tied, anchors = bare[in_text], nearest[in_text]
-            ties = self._lane[codes[anchors]] * (anchors - tied).astype(np.uint64)
-            yield Reading(length, tied, as_template[tied] + ties, anchors=anchors)
-
-    def describe(
-        self, reading: Reading, chosen: np.ndarray | slice
-    ) -> tuple[np.ndarray, dict[str, pa.Array]]:
-        """The rows of the chosen windows, and their hashes, places, templates and tokens.
-
-        Windows match if their ``template`` is equal. ``forms`` shows the slots in any reading.
-        """
-        starts, offsets = reading.starts[chosen], self.tokens.offsets
-        rows = self._rows(starts)
-        positions = (starts[:, None] + np.arange(reading.length)).ravel()
-        bounds = np.arange(len(starts) + 1) * reading.length
-        forms, tokens = (
-            pc.binary_join(batches.lists_of(self._values.take(spelling[positions]), bounds), " ")
-            for spelling in (self._forms, self.tokens.codes)
-        )
-        template = tokens if reading.as_written else forms
+            ties = self._lane[self._forms[anchors]] * (anchors - tied).astype(np.uint64)
+            reading = Reading(length, tied, hashes[tied] + ties, anchors=anchors)
+            yield reading.only(self._was_name[anchors]) if self._caseless else reading
+
+    def describe(self, reading: Reading) -> tuple[np.ndarray, dict[str, pa.Array]]:
+        """The rows of some windows, and the other columns of ``WINDOW_SCHEMA``."""
+        tokens, terms, (length, starts, hashes, *_) = self._tokens, self._terms, reading
+        places = starts[:, None] + np.arange(length)
+        if reading.as_written:
+            rows, first, end = _rows(tokens.offsets, starts), starts, starts + length
+            forms, is_slot = tokens.codes[places], np.zeros(places.shape, bool)
+            start = pa.nulls(len(starts), pa.int64())
+        else:
+            rows = _rows(terms.offsets, starts)
+            first, end = terms.bounds[starts], terms.bounds[starts + length]
+            forms, is_slot = self._forms[places], self._is_slot[places]
+            start = starts - terms.offsets[rows]
+        template = self._joined(forms.ravel(), np.full(len(starts), length), " ")
         if reading.anchors is not None:
-            anchors = reading.anchors[chosen]
-            words = self._values.take(self.tokens.codes[anchors])
-            distances = pa.array(anchors - starts).cast(pa.string())
+            words = self._values.take(self._forms[reading.anchors])
+            distances = pa.array(reading.anchors - starts).cast(pa.string())
             template = pc.binary_join_element_wise(template, words, distances, "@")
+        values = self._slot_values(places[is_slot])
         return rows, {
-            "hash": pa.array(reading.hashes[chosen].view(np.int64)),
-            "start": pa.array(starts - offsets[rows]),
-            "n_tokens": pa.array(np.diff(offsets)[rows]),
+            "n_tokens": np.diff(tokens.offsets)[rows],
+            "n_terms": np.diff(terms.offsets)[rows],
+            "length": np.full(len(starts), length, np.int32),
+            "caseless": np.full(len(starts), self._caseless),
+            "hash": hashes.view(np.int64),
             "template": template,
-            "forms": forms,
-            "tokens": tokens,
+            "first": first - tokens.offsets[rows],
+            "last": end - 1 - tokens.offsets[rows],
+            "start": start,
+            "slots": batches.lists_of(values, batches.offsets_of(is_slot.sum(axis=1))),
         }
 
-    def _rows(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.tokens.offsets, positions, side="right") - 1
+    def _slot_values(self, places: np.ndarray) -> pa.Array:
+        """Only a name's words stay apart. A unit loses its ending, so "mile" is "miles"."""
+        kinds, sources = self._terms.kinds[places], self._terms.sources[places]
+        first = self._terms.bounds[sources]
+        lengths = self._terms.bounds[sources + 1] - first
+        codes = self._tokens.codes[batches.ranges(first, lengths)]
+        values = self._joined(codes, lengths, pc.if_else(kinds == NAME, " ", "-"))
+        values = pc.if_else(kinds == UNIT, pc.ascii_rtrim(values, "es"), values)
+        return pc.binary_join_element_wise("", values, "", " ")
+
+    def _joined(self, codes: np.ndarray, lengths: np.ndarray, by: pa.Array | str) -> pa.Array:
+        lists = batches.lists_of(self._values.take(codes), batches.offsets_of(lengths))
+        return pc.binary_join(lists, by)
+
+
+def _rows(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    return np.searchsorted(offsets, positions, side="right") - 1

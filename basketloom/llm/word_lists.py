@@ -34,12 +34,17 @@ INSULTS = _words(
     "basura estúpido idiota imbécil inútil tonto",
 )
 
-# Numbers that questions spell out.
-NUMBER_WORDS = _words(
+# The words that numbers are spelled out with.
+SMALL_NUMBERS = _words(
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen",
-    "sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety",
-    "hundred thousand million billion dozen",
+    "sixteen seventeen eighteen nineteen",
 )
+TENS = _words("twenty thirty forty fifty sixty seventy eighty ninety")
+MULTIPLIERS = _words("dozen hundred thousand million billion")
+
+# Abbreviated forms of address, and the small words inside surnames.
+TITLES = _words("mr mrs ms dr prof st mme mlle sr sra")
+NAME_PARTICLES = _words("al bin da de del der di la van von")
 
 # Units of length, mass, volume, time, speed, temperature, proportion and money.
 UNITS = _words(
@@ -48,6 +53,8 @@ UNITS = _words(
     "mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons",
     "ml l liter liters litre litres cup cups gallon gallons",
     "second seconds minute minutes min hour hours h day days week weeks month months year years",
-    "mph kph ° degree degrees celsius fahrenheit % percent",
-    "$ € £ ¥ cent cents dollar dollars euro euros usd eur",
+    "mph kph ° °c °f degree degrees celsius fahrenheit % percent",
+    "cent cents dollar dollars euro euros usd eur",
 )
+CURRENCY_SIGNS = _words("$ € £ ¥")
+UNIT_POWERS = _words("square cubic sq")

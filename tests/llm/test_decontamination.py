@@ -1,20 +1,25 @@
 """The benchmark questions here are made up for the tests."""
 
+import random
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
 
-from basketloom.llm import decontamination, queries
+from basketloom.llm import benchmark_index, decontamination, queries
 from basketloom.llm.decontamination import (
     REPARAMETERISED,
     VERBATIM,
     drop_contaminated,
     find_leaks,
     flag_contaminated,
+    trace_leaks,
 )
 from basketloom.llm.inputs import SCHEMAS, read_table
 from tests.helpers import assert_rows, frame, rows_of
+from tests.llm import questions
+from tests.llm.plain_leaks import plain_links
 from tests.llm.texts import DOCS, assert_clashing_columns_survive, prose, with_clashing_columns
 
 QUESTION = (
@@ -73,12 +78,98 @@ def test_a_shared_instruction_does_not_pair_all_documents_with_all_items(spark):
     quotes = [f"{'filler ' * n}{instruction}" for n in range(300)]
     leaks, aligned = leaks_and_work(spark, items + quotes, items)
 
-    assert {(n, n, VERBATIM) for n in range(200)} <= leaks
-    assert {leak for leak in leaks if leak[0] >= 200} == {(n, 0, VERBATIM) for n in range(200, 500)}
+    assert leaks == {(doc, item, VERBATIM) for doc in range(500) for item in range(200)}
     # The instruction's 13 windows alone would make 500 * 200 * 13 pairs.
     assert aligned < 200 * 60
 
 
+def overlapping_items_and_texts():
+    """Items that share texts, templates and instructions, and texts with all kinds of copies."""
+    rng = random.Random(0)
+    instructions = ["", "", f"{prose('long', 16)}:", "Answer in 3 words, as Dr. Quill would do:"]
+
+    def question(slip=0.0):
+        asked = questions.ask(rng.choice(questions.TEMPLATES[:4]), rng, choices=4, slip=slip)
+        return f"{rng.choice(instructions)} {asked}".strip()
+
+    items = [question() for _ in range(70)] + [f"{instructions[2]} {prose(n, 9)}" for n in range(9)]
+    items += [*items[:5], items[0], SHORT, f"what is the mean of {FIGURES}", "Li Wei has $5 left"]
+    copies = [question(slip=0.15) for _ in range(60)] + [question().lower() for _ in range(15)]
+    copies += items[::3] + [form for i in items[:9] for form in (i[:70], f"{question()} {i}")]
+    copies += [instructions[2], f"so what is the mean of 1 {FIGURES}", "Bo has two euros left"]
+    return items, [f"{prose(n, n % 4)}. {copy} {prose(-n, n % 3)}" for n, copy in enumerate(copies)]
+
+
+@pytest.mark.parametrize("few_holders", [0, 2, 8, 1_000])
+def test_every_link_equals_brute_force_however_items_are_classed(spark, monkeypatch, few_holders):
+    monkeypatch.setattr(benchmark_index, "FEW_HOLDERS", few_holders)
+    items, texts = overlapping_items_and_texts()
+    benchmark = frame(spark, enumerate(items), SCHEMAS["benchmark"])
+    leaks = trace_leaks(frame(spark, enumerate(texts), DOCS), benchmark)
+
+    links = plain_links(texts, items)
+    assert min(Counter(kind for *_, kind in links).values()) > 500
+    assert_rows(leaks.pairs().drop("text_key", "item_tokens"), links)
+
+    best_first = sorted(links, key=lambda link: (-link[2], link[3] != VERBATIM, link[1]))
+    best = {doc: match for doc, *match in reversed(best_first)}
+    per_document = [(doc, n, *best[doc]) for doc, n in Counter(link[0] for link in links).items()]
+    assert_rows(leaks.per_document().drop("text_key"), per_document)
+
+    kinds = [[kind for _, item, _, kind in links if item == n] for n in range(len(items))]
+    per_item = [(n, len(found), found.count(VERBATIM)) for n, found in enumerate(kinds)]
+    assert_rows(leaks.per_item().drop("item_tokens"), per_item)
+
+
+def test_the_items_of_one_template_are_aligned_as_one(spark):
+    asked = "{} has {} apples and gives {} apples to {}. How many apples does {} have left?".format
+    items = [asked("Tom", 100 + n % 20, n // 20, "Ann", "Tom") for n in range(300)]
+    texts = [asked("Li Wei", 1_000 + n, 2_000 + n, "Eve", "Li Wei") for n in range(200)]
+    leaks, aligned = leaks_and_work(spark, texts, items)
+    assert leaks == {(doc, item, REPARAMETERISED) for doc in range(200) for item in range(300)}
+    assert aligned == 200 * 10
+
+
+def test_slots_of_several_tokens_and_the_verbatim_match_among_equals(spark):
+    asked = "{} has {} apples and gives {} apples to {}. How many apples does {} have left?".format
+    items = [asked("Tom", 12, 5, "Ann", "Tom"), asked("Mary Jane", 9, 2, "Bo", "Mary Jane")]
+    cases = [
+        (items[1], 1, VERBATIM),
+        (asked("Tom", 12, 5, "Li Wei", "Tom"), 1, REPARAMETERISED),
+        (asked("Mr. Lee", 12, 5, "Mrs. Park", "Mr. Lee"), 1, REPARAMETERISED),
+        (asked("Tom", "twenty-five", "twenty-one", "Ann", "Tom"), 1, REPARAMETERISED),
+        (asked("Sam", 7, 3, "Eve", "Sam"), 0, REPARAMETERISED),
+        (asked("Easy Sums\nSam", 7, 3, "Eve", "Sam"), 1, REPARAMETERISED),
+        (asked("Mr. Lee", 12, 5, "Mrs. Park", "Mr. Park"), None, None),
+        (asked("Li Wei", 12, 5, "Li Wei", "Li Wei"), None, None),
+    ]
+    docs = frame(spark, enumerate(text for text, *_ in cases), DOCS)
+    flagged = flag_contaminated(docs, frame(spark, enumerate(items), SCHEMAS["benchmark"]))
+    expected = [(n, 2 * bool(kind), item, kind) for n, (_, item, kind) in enumerate(cases)]
+    assert_rows(flagged.select("doc_id", "n_items", "item_id", "match_kind"), expected)
+
+
+def test_recall_on_questions_that_are_asked_again_with_new_values(spark):
+    rng = random.Random(1)
+    listed, unlisted = questions.TEMPLATES[:8], questions.TEMPLATES[8:]
+    items = [questions.ask(template, rng) for template in listed]
+    asked = [questions.ask(template, rng) for template in 100 * listed + 100 * unlisted]
+    texts = [f"{prose(n, 40)}. {question} {prose(-n, 40)}" for n, question in enumerate(asked)]
+    leaks, _ = leaks_and_work(spark, texts, items)
+
+    assert all(doc < 800 and item == doc % 8 for doc, item, _ in leaks)
+    assert len(leaks) / 800 >= 0.95
+
+
+def test_an_edited_row_is_also_judged_by_its_original(spark, either_join):
+    rest = " ".join(ORIGINAL.split()[-9:])
+    originals = [(1, ORIGINAL), (2, ORIGINAL), (2, "clean"), (3, "all clean"), (None, ORIGINAL)]
+    kept = [(2, "clean"), (3, "clean"), (None, rest), (4, "new"), (5, None)]
+    docs = frame(spark, [(1, rest), (1, rest), (2, rest), (3, SHORT), *kept], DOCS)
+    benchmark = frame(spark, BENCHMARK, SCHEMAS["benchmark"])
+    assert_rows(drop_contaminated(docs, benchmark, frame(spark, originals, DOCS)), kept)
+
+
 def test_later_items_of_a_template_are_found_by_wording_and_by_fit(spark):
     items = [ORIGINAL, QUESTION("Ines", "5 km", "Kofi", "Lena", "8 km", "Noor")]
     fits_the_second = QUESTION("Abel", "1 mile", "Bea", "Cleo", "2 mile", "Dov")
