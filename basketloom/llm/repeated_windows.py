@@ -1,21 +1,24 @@
 """One level of the search for repeats: which windows of a given length occur in two documents?
 
-Passages are dealt into blocks by id and text. A block sends each of its distinct windows once, as a
-hash packed into one blob per hash bucket, so a passage in a billion documents is no hotter than the
-number of blocks. A bucket answers with one byte per hash, in the order it was asked, and the block
-lays the answers over its own windows again. Positions never cross the network.
-
-A bucket hears from ``MAX_ASKERS`` blocks at most. More blocks form teams, each of which merges its
-questions and asks as one, so even a window that is in every block never piles up in one task.
+Passages are dealt into blocks by id and text. A block asks about each of its distinct windows once,
+with the hashes packed into one blob per receiver. It gets back one byte per hash, in the order it
+asked, and lays the answers over its own windows again. Positions never cross the network.
+
+The questions travel through a butterfly of about as many nodes per hop as there are blocks. Each
+hop sorts them by one more digit of the hash, and each node merges what it hears before it asks
+further. No block or node talks to more than ``MAX_FAN_OUT`` others. So the rows and groups of a hop
+grow in line with the blocks, and even a window that is in every block never piles up in one task.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketloom.llm import batches
@@ -24,15 +27,30 @@ from basketloom.runtime.joins import task_count
 
 RUN_SCHEMA = "doc_id long, text_key long, start long, text string, copied array<long>"
 
-MAX_ASKERS = 16_384
+# One hop serves 4 GB of text in blocks of the usual size, two hops 4 TB and three 4 PB.
+MAX_FAN_OUT = 1_024
 
-_QUESTION_SCHEMA = "block long, bucket long, hashes binary, first_docs binary"
-_ANSWER_SCHEMA = "block long, bucket long, flags binary"
+_QUESTION_SCHEMA = "sender int, node int, hashes binary, first_docs binary"
+_ANSWER_SCHEMA = "sender int, node int, flags binary"
 _BLOCKS_PER_TASK = 4
 # The bits of an answer.
 _SHARED, _SEEN_EARLIER = 1, 2
 
 
+class Hop(NamedTuple):
+    """A step after which each team of ``n_buckets`` nodes has shared out its hashes by range."""
+
+    n_buckets: int
+    last: bool
+
+
+def plan_hops(n_blocks: int) -> list[Hop]:
+    """The fewest hops, of the least fan-out, after which all blocks are one team."""
+    n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_blocks)
+    fan_out = next(n for n in count(1) if n**n_hops >= n_blocks)
+    return [Hop(fan_out**n, n == n_hops) for n in range(1, n_hops + 1)]
+
+
 class _Groups(NamedTuple):
     """Equal hashes, found by sorting: the sort order and where each group starts in it."""
 
@@ -74,6 +92,11 @@ def _joined(blobs: pa.ChunkedArray) -> np.ndarray:
     return batches.raw_bytes(blobs.combine_chunks())[0]
 
 
+def _flags(answers: pa.Table) -> np.ndarray:
+    """The answers to one asker, in the order of its distinct hashes."""
+    return _joined(answers.sort_by("sender")["flags"])
+
+
 class _Block:
     """The windows of a block's passages, grouped by hash."""
 
@@ -95,7 +118,7 @@ class _Block:
 class Level:
     """A window length to test, and the length that its survivors are extended to.
 
-    A screening level compares 32 hash bits within a bucket: a chance match there only lets a
+    A screening level compares 32 hash bits within a last bucket: a chance match there only lets a
     candidate through to the next level. Other levels compare 128 bits. A deciding level also
     reports which words lie in a window that a document with a smaller id holds too.
     """
@@ -108,69 +131,67 @@ class Level:
     def _block(self, passages: pa.Table) -> _Block:
         return _Block(passages, self.length, n_lanes=1 if self.screening else 2)
 
-    def ask(self, passages: pa.Table, n_buckets: int) -> pa.Table:
-        """A block's distinct hashes in sorted order, cut into one blob per bucket."""
+    def _lane_type(self, hop: Hop) -> type:
+        return np.uint32 if self.screening and hop.last else np.uint64
+
+    def ask(self, passages: pa.Table, hop: Hop) -> pa.Table:
+        """The questions of a block."""
         block = self._block(passages)
-        distinct = block.hashes.take(block.groups.order[block.groups.starts], axis=1)
-        buckets = ((distinct[0] >> 32) * n_buckets >> 32).astype(np.int64)
+        docs = block.per_window(passages["doc_id"]) if self.deciding else None
+        return self._questions(passages["block"][0], block.hashes, block.groups, docs, hop)
+
+    def relay(self, questions: pa.Table, hop: Hop, next_hop: Hop) -> pa.Table:
+        """The questions that a node asks in place of all those that it heard."""
+        hashes, docs, _ = self._heard(questions, hop)
+        return self._questions(questions["node"][0], hashes, _group(hashes), docs, next_hop)
+
+    def answer(self, questions: pa.Table, hop: Hop, relayed: pa.Table | None = None) -> pa.Table:
+        """What a node knows of each hash from its other askers, and from the answers it got."""
+        hashes, docs, bounds = self._heard(questions, hop)
+        groups = _group(hashes)
+        flags = groups.spread(groups.sizes() > 1) * np.uint8(_SHARED)
+        if self.deciding:
+            flags[docs > groups.spread(groups.reduce(np.minimum, docs))] |= _SEEN_EARLIER
+        if relayed is not None:
+            flags |= groups.spread(_flags(relayed))
+        blobs = batches.from_bytes(flags, bounds, pa.binary())
+        return pa.table({"sender": questions["node"], "node": questions["sender"], "flags": blobs})
+
+    def _questions(
+        self, sender: pa.Scalar, hashes: np.ndarray, groups: _Groups, docs: np.ndarray, hop: Hop
+    ) -> pa.Table:
+        """The distinct hashes in sorted order, cut into a blob per node of the sender's team."""
+        distinct = hashes.take(groups.order[groups.starts], axis=1)
+        buckets = ((distinct[0] >> 32) * hop.n_buckets >> 32).astype(np.int32)
         cuts = np.append(np.flatnonzero(np.diff(buckets, prepend=-1)), len(buckets))
-        sent = distinct.T.astype(np.uint32 if self.screening else np.uint64)
+        sent = distinct.T.astype(self._lane_type(hop))
         first_docs = pa.nulls(len(cuts) - 1, pa.binary())
         if self.deciding:
-            smallest = block.groups.reduce(np.minimum, block.per_window(passages["doc_id"]))
+            smallest = groups.reduce(np.minimum, docs)
             first_docs = batches.from_bytes(smallest, cuts * smallest.itemsize, pa.binary())
         hash_bytes = sent.itemsize * sent.shape[1]
         return pa.table(
             {
-                "block": pa.repeat(passages["block"][0], len(cuts) - 1),
-                "bucket": buckets[cuts[:-1]],
+                "sender": pa.repeat(sender, len(cuts) - 1),
+                "node": sender.as_py() // hop.n_buckets * hop.n_buckets + buckets[cuts[:-1]],
                 "hashes": batches.from_bytes(sent, cuts * hash_bytes, pa.binary()),
                 "first_docs": first_docs,
             }
         )
 
-    def _asked(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The lanes of all hashes in some questions, and where each question starts among them."""
+    def _heard(self, questions: pa.Table, hop: Hop) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The lanes and first documents of all hashes asked, and where each question starts."""
         data, bounds = batches.raw_bytes(questions["hashes"].combine_chunks())
-        kind, n_lanes = (np.uint32, 1) if self.screening else (np.uint64, 2)
-        hashes = np.ascontiguousarray(data.view(kind).reshape(-1, n_lanes).T)
-        return hashes, bounds // (hashes.itemsize * n_lanes)
-
-    def merge(self, questions: pa.Table) -> pa.Table:
-        """The one question that a team puts to a bucket, in place of those of its blocks."""
-        hashes, _ = self._asked(questions)
-        groups = _group(hashes)
-        first_docs = None
-        if self.deciding:
-            docs = _joined(questions["first_docs"]).view(np.int64)
-            first_docs = groups.reduce(np.minimum, docs).tobytes()
-        return pa.table(
-            {
-                "block": questions["team"][:1],
-                "bucket": questions["bucket"][:1],
-                "hashes": [hashes.take(groups.order[groups.starts], axis=1).T.tobytes()],
-                "first_docs": pa.array([first_docs], pa.binary()),
-            }
-        )
-
-    def answer(self, questions: pa.Table, to_team: pa.Table | None = None) -> pa.Table:
-        """What is known of each hash from the other askers, and from the answer to their team."""
-        hashes, bounds = self._asked(questions)
-        groups = _group(hashes)
-        flags = groups.spread(groups.sizes() > 1) * np.uint8(_SHARED)
-        if self.deciding:
-            docs = _joined(questions["first_docs"]).view(np.int64)
-            flags[docs > groups.spread(groups.reduce(np.minimum, docs))] |= _SEEN_EARLIER
-        if to_team is not None:
-            flags |= groups.spread(_joined(to_team["flags"]))
-        blobs = batches.from_bytes(flags, bounds, pa.binary())
-        return questions.select(["block", "bucket"]).append_column("flags", blobs)
+        n_lanes = 1 if self.screening else 2
+        hashes = np.ascontiguousarray(data.view(self._lane_type(hop)).reshape(-1, n_lanes).T)
+        docs = _joined(questions["first_docs"]).view(np.int64)
+        return hashes, docs, bounds // (hashes.itemsize * n_lanes)
 
     def survivors(self, passages: pa.Table, answers: pa.Table) -> pa.Table:
-        """A block's runs of shared windows, given the answers of all buckets."""
+        """A block's runs of shared windows, given the answers to all its questions."""
         block = self._block(passages)
         words, rows, groups = block.words, block.rows, block.groups
-        flags = _joined(answers.sort_by("bucket")["flags"])
+        flags = _flags(answers)
         holders = block.per_window(pc.bit_wise_xor(passages["doc_id"], passages["text_key"]))
         shared = groups.reduce(np.maximum, holders) > groups.reduce(np.minimum, holders)
         shared |= flags & _SHARED > 0
@@ -211,31 +232,33 @@ def shared_runs(passages: DataFrame, level: Level, n_blocks: int) -> DataFrame:
     is a word position in it. ``text`` is null if the run is too short for the next level; a
     screening level leaves such runs out. ``copied`` holds start and end positions in turn.
     """
-    tasks = max(min(n_blocks, task_count(passages)), n_blocks // _BLOCKS_PER_TASK)
-    blocks = deal_blocks(passages, n_blocks).repartition(tasks, "block")
-    questions = blocks.groupBy("block").applyInArrow(
-        lambda rows: level.ask(rows, n_buckets=n_blocks), _QUESTION_SCHEMA
-    )
-    answers = _answers(questions, level, n_blocks, tasks).repartition(tasks, "block")
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    tasks = max(min(n_blocks, task_count(passages)), -(-n_blocks // _BLOCKS_PER_TASK))
+    hops = plan_hops(n_blocks)
+    blocks = _dealt(deal_blocks(passages, n_blocks), "block", tasks)
+    questions = blocks.applyInArrow(lambda rows: level.ask(rows, hops[0]), _QUESTION_SCHEMA)
+    answered = blocks.cogroup(_answers(questions, level, hops, tasks))
     return answered.applyInArrow(lambda rows, flags: level.survivors(rows, flags), RUN_SCHEMA)
 
 
 def deal_blocks(passages: DataFrame, n_blocks: int) -> DataFrame:
     """Give each passage the ``block`` of its document. Texts that share an id are spread too."""
-    block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks)).alias("block")
+    block = F.pmod(F.xxhash64(*ROW_KEY), F.lit(n_blocks)).cast("int").alias("block")
     return passages.select(block, *ROW_KEY, "start", "text")
 
 
-def _answers(questions: DataFrame, level: Level, n_askers: int, tasks: int) -> DataFrame:
-    """One answer per question, through as many tiers of teams as ``n_askers`` call for."""
-    if n_askers <= MAX_ASKERS:
-        buckets = questions.repartition(tasks, "bucket").groupBy("bucket")
-        return buckets.applyInArrow(lambda rows: level.answer(rows), _ANSWER_SCHEMA)
-    key = ["team", "bucket"]
-    teams = questions.withColumn("team", F.expr(f"block div {MAX_ASKERS}")).repartition(tasks, *key)
-    merged = teams.groupBy(*key).applyInArrow(lambda rows: level.merge(rows), _QUESTION_SCHEMA)
-    to_teams = _answers(merged, level, (n_askers - 1) // MAX_ASKERS + 1, tasks)
-    to_teams = to_teams.toDF(*key, "flags").repartition(tasks, *key)
-    relayed = teams.groupBy(*key).cogroup(to_teams.groupBy(*key))
-    return relayed.applyInArrow(lambda rows, to_team: level.answer(rows, to_team), _ANSWER_SCHEMA)
+def _answers(questions: DataFrame, level: Level, hops: Sequence[Hop], tasks: int) -> GroupedData:
+    """One answer per question, grouped by who asked."""
+    hop, *further = hops
+    heard = _dealt(questions, "node", tasks)
+    if further:
+        asked = heard.applyInArrow(lambda rows: level.relay(rows, *hops[:2]), _QUESTION_SCHEMA)
+        both = heard.cogroup(_answers(asked, level, further, tasks))
+        answers = both.applyInArrow(lambda rows, got: level.answer(rows, hop, got), _ANSWER_SCHEMA)
+    else:
+        answers = heard.applyInArrow(lambda rows: level.answer(rows, hop), _ANSWER_SCHEMA)
+    return _dealt(answers, "node", tasks)
+
+
+def _dealt(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. Hashing would give some task several shares."""
+    return rows.repartitionById(tasks, number).groupBy(number)

@@ -5,27 +5,24 @@ windows, keeps the passages made of repeated ones, and tests only those at twice
 no candidate is left. Each level reads what the one before wrote to the shared folder.
 """
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import islice, pairwise
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.batches import SLICE_BYTES
-from basketloom.llm.frames import ROW_KEY, WORD, pack, row_key, unpack
+from basketloom.llm.cuts import cut_words, total_length
+from basketloom.llm.frames import ROW_KEY, row_key, unpack
 from basketloom.llm.repeated_windows import RUN_SCHEMA, Level, shared_runs
+from basketloom.llm.screening import attach
 from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over, releasing_shuffles
 
 # Nearly all shorter windows repeat somewhere, so testing them would rule nothing out.
 FIRST_LENGTH = 4
 
-_SPANS = "array<struct<start: long, end: long>>"
-_WORD_AND_GAP = re.compile(rf"{WORD}[\x20\x09-\x0D]*")
-
 
 def remove_repeated_passages(
     docs: DataFrame,
@@ -55,19 +52,21 @@ def remove_repeated_passages(
         _with_cuts(docs, _repeats_by_level(docs, min_words, first_length, block_bytes)),
         text=F.coalesce("cut.text", "row.text"),
         removed_spans=F.col("cut.spans"),
-        n_removed=_total_length(F.col("cut.spans")),
+        n_removed=total_length(F.col("cut.spans")),
         longest_repeat=F.coalesce("longest", F.lit(0)),
     )
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 13) -> DataFrame:
+def drop_repeated_passages(
+    docs: DataFrame, min_words: int = 13, block_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Like ``remove_repeated_passages``, but with just the columns of ``docs``.
 
     A document that loses all its words is dropped. If there is an ``n_chars`` column, it is
     brought up to date in the rows that were cut. The doubling ends at ``min_words``, since longer
     windows cut nothing more.
     """
-    levels = _repeats_by_level(docs, min_words, FIRST_LENGTH, SLICE_BYTES)
+    levels = _repeats_by_level(docs, min_words, FIRST_LENGTH, block_bytes)
     edited = _with_cuts(docs, islice(levels, 1))
     results = {"text": F.coalesce("cut.text", "row.text")}
     if "n_chars" in docs.columns:
@@ -83,11 +82,7 @@ def _with_cuts(docs: DataFrame, levels: Iterable[DataFrame]) -> DataFrame:
         .groupBy(*ROW_KEY)
         .agg(F.flatten(F.collect_list("copied")).alias("edges"), F.max("length").alias("longest"))
     )
-    # Marked so that Spark does not cut each text again for a filter on the result.
-    cut = F.arrow_udf(_cut_texts, f"text string, spans {_SPANS}").asNondeterministic()
-    to_cut = F.when(F.size("edges") > 0, F.col("row.text"))
-    edited = pack(docs, *row_key()).join(edits, ROW_KEY, "left")
-    return edited.withColumn("cut", cut(to_cut, "edges"))
+    return attach(docs, edits).withColumn("cut", cut_words(F.col("row.text"), F.col("edges")))
 
 
 def window_lengths(first_length: int, min_words: int) -> Iterator[int]:
@@ -126,33 +121,3 @@ def _distinct_documents(docs: DataFrame) -> DataFrame:
     small = fits_broadcast(repeated)
     copies = lookup_join(texts, repeated, ROW_KEY, "left_semi", small)
     return lookup_join(texts, repeated, ROW_KEY, "left_anti", small).unionByName(copies.distinct())
-
-
-def _total_length(spans: Column) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-
-
-def _cut_texts(texts: pa.Array, edges: pa.Array) -> pa.Array:
-    spans = [_merged(positions or []) for positions in edges.to_pylist()]
-    kept = [_without(text.as_py(), cuts) if cuts else None for text, cuts in zip(texts, spans)]
-    span_type = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    columns = [pa.array(kept, pa.string()), pa.array(spans, pa.list_(span_type))]
-    return pa.StructArray.from_arrays(columns, ["text", "spans"])
-
-
-def _merged(edges: list[int]) -> list[tuple[int, int]]:
-    """Start and end positions in turn, as sorted spans that neither touch nor overlap."""
-    spans: list[tuple[int, int]] = []
-    for start, end in sorted(zip(edges[::2], edges[1::2])):
-        if spans and start <= spans[-1][1]:
-            spans[-1] = spans[-1][0], max(end, spans[-1][1])
-        else:
-            spans.append((start, end))
-    return spans
-
-
-def _without(text: str, spans: list[tuple[int, int]]) -> str:
-    words = _WORD_AND_GAP.findall(text)
-    for start, end in spans:
-        words[start:end] = [""] * (end - start)
-    return "".join(words).rstrip(" \t\n\v\f\r")

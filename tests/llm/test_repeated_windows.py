@@ -1,13 +1,14 @@
-"""Teams of blocks must find what a plain count of windows finds."""
+"""Questions that are relayed must find what a plain count of windows finds, at a linear cost."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketloom.llm import repeated_windows
 from basketloom.llm.frames import row_key
-from basketloom.llm.repeated_windows import Level, shared_runs
+from basketloom.llm.repeated_windows import Level, plan_hops, shared_runs
 from tests.helpers import frame, plan_of, rows_of
 from tests.llm.texts import DOCS, prose, words
 
@@ -24,8 +25,8 @@ def windows(text):
 
 
 @pytest.mark.parametrize("deciding", [False, True])
-def test_two_tiers_of_teams(spark, monkeypatch, deciding):
-    monkeypatch.setattr(repeated_windows, "MAX_ASKERS", 3)
+def test_three_hops(spark, monkeypatch, deciding):
+    monkeypatch.setattr(repeated_windows, "MAX_FAN_OUT", 3)
     docs = frame(spark, enumerate(TEXTS), DOCS)
     passages = docs.select(*row_key(), F.lit(0).cast("long").alias("start"), "text")
     runs = shared_runs(passages, Level(LENGTH, LENGTH, not deciding, deciding), n_blocks=11)
@@ -44,3 +45,26 @@ def test_two_tiers_of_teams(spark, monkeypatch, deciding):
     assert shared == {place for place in places if len(holders[place[2]]) > 1}
     later = [(n, start) for n, start, window in places if deciding and min(holders[window]) < n]
     assert copied == {(n, start + skip) for n, start in later for skip in range(LENGTH)}
+
+
+@pytest.mark.parametrize("n_blocks", [16, 64])
+def test_a_hop_has_rows_and_groups_in_line_with_the_blocks(spark, monkeypatch, n_blocks):
+    monkeypatch.setattr(repeated_windows, "MAX_FAN_OUT", 4)
+    texts = [f"{prose(n, 40)} {prose('all', 9)}" for n in range(5 * n_blocks)]
+    docs = frame(spark, enumerate(texts), DOCS)
+    passages = docs.select(*row_key(), F.lit(0).cast("long").alias("start"), "text")
+    with patch.object(repeated_windows, "_answers", wraps=repeated_windows._answers) as hops:
+        shared_runs(passages, Level(LENGTH, LENGTH), n_blocks)
+
+    assert 4**hops.call_count == n_blocks
+    for hop in hops.call_args_list:
+        questions = rows_of(hop.args[0].select("sender", "node", F.length("hashes") / 16))
+        senders, nodes = (Counter(row[side] for row in questions) for side in (0, 1))
+        assert max(len(senders), len(nodes)) <= n_blocks
+        assert max(*senders.values(), *nodes.values()) <= 4
+        assert sum(n_hashes for *_, n_hashes in questions) <= 45 * len(texts)
+
+
+def test_a_hundred_terabytes_take_three_hops():
+    assert [hop.n_buckets for hop in plan_hops(25_000_000)] == [293, 293**2, 293**3]
+    assert [hop.n_buckets for hop in plan_hops(1)] == [1]
