@@ -2,21 +2,19 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.frames import pack, unpack
-from basketloom.llm.toxicity_features import FULL_EDITION, N_FOLDS, dense_features, learn_lexicon
+from basketloom.llm.toxicity_features import N_FOLDS, Lexicon, dense_features, learn_lexicon
 from basketloom.runtime.joins import task_count
 from basketloom.runtime.workspace import carry_over
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 20_000
-MAX_LEXICON_TERMS = 20_000
 
 # These folds calibrate the trees that the other folds grow.
 _CALIBRATION_FOLDS = 2
@@ -28,7 +26,7 @@ class ToxicityModel:
     """A fitted scorer. One that saw fewer than two classes gives every text its ``base_rate``."""
 
     base_rate: float
-    lexicon: pa.Table | None = None
+    lexicon: Lexicon | None = None
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
@@ -43,13 +41,18 @@ class ToxicityModel:
         return unpack(self._scored(docs), score=score, predicted=(score >= THRESHOLD).cast("int"))
 
     def drop_toxic(self, docs: DataFrame) -> DataFrame:
-        """The rows that score under 0.5, unchanged."""
+        """The rows that score under 0.5, unchanged.
+
+        A model that saw fewer than two classes cannot tell texts apart, and drops nothing.
+        """
+        if self.trees is None:
+            return docs
         return unpack(self._scored(docs).where(F.col("score") < THRESHOLD))
 
     def _scored(self, docs: DataFrame) -> DataFrame:
         if self.trees is None:
             return pack(docs, F.lit(self.base_rate).alias("score"))
-        measured = pack(docs, _features(self.lexicon, F.lit(FULL_EDITION)))
+        measured = _measured(docs, self.lexicon)
         return self.calibration.transform(_with_raw_score(self.trees, measured))
 
 
@@ -57,7 +60,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_lexicon_terms: int = MAX_LEXICON_TERMS,
     n_trees: int = 20,
 ) -> ToxicityModel:
     """Learn a lexicon, trees and their calibration from ``labels`` of ``doc_id`` and ``toxic``.
@@ -74,8 +76,8 @@ def fit_toxicity(
     if n_classes < 2:
         return ToxicityModel(base_rate or 0.0)
 
-    lexicon = learn_lexicon(sample, (1 - base_rate) / base_rate, max_lexicon_terms)
-    measured = sample.select("label", "fold", _features(lexicon, F.col("fold")))
+    lexicon = learn_lexicon(sample, (1 - base_rate) / base_rate)
+    measured = _measured(sample, lexicon, "fold").select("row.label", "row.fold", "features")
     tasks = min(task_count(sample), sample.count() // _ROWS_PER_FITTING_TASK + 1)
     measured = carry_over(measured.repartition(tasks))
     booster = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=128, stepSize=0.3, seed=0)
@@ -106,8 +108,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     )
 
 
-def _features(lexicon: pa.Table, edition: Column) -> Column:
-    return array_to_vector(dense_features(F.col("text"), lexicon, edition)).alias("features")
+def _measured(docs: DataFrame, lexicon: Lexicon, fold: str | None = None) -> DataFrame:
+    vectors = array_to_vector(F.col("features"))
+    return dense_features(docs, lexicon, fold).withColumn("features", vectors)
 
 
 def _with_raw_score(trees: GBTClassificationModel, measured: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ A term is a whole word, written with a space after it, or a stem: the first few
 """
 
 import string
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -13,7 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm import batches
+from basketloom.llm.frames import ROW_KEY, pack, row_key
+from basketloom.llm.screening import attach
 from basketloom.llm.word_lists import INSULTS, SECOND_PERSON
+from basketloom.runtime.joins import fits_broadcast, salted_join
+from basketloom.runtime.workspace import carry_over
 
 FEATURES = (
     "abusive_density",
@@ -35,11 +41,11 @@ N_FOLDS = 8
 FULL_EDITION = N_FOLDS
 
 STEM_LENGTHS = range(4, 9)
-# A text counts for a term at most this often, so that one rant does not decide.
-MAX_HITS_PER_TEXT = 4
 # Per tier: the least hits in toxic texts, and how many times commoner than in clean texts.
 TIERS = {"strong": (8, 40), "weak": (4, 20)}
 
+# Hits are added up as whole numbers, so that no sum depends on the order of the rows.
+_ONE_HIT = 64
 # Digits and signs that stand in for letters.
 _LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _DISGUISE = r"\pL[0-9@$*!#]+\pL|\pL[._-]\pL[._-]\pL"
@@ -66,16 +72,26 @@ def _terms(forms: pa.Array) -> list[pa.Array]:
     return [pc.binary_join_element_wise(forms, "", " "), *stems]
 
 
-def learn_lexicon(labelled: DataFrame, clean_per_toxic: float, max_terms: int) -> pa.Table:
-    """The terms that mark toxic texts, from rows of ``text``, ``label`` and ``fold``.
+@dataclass(frozen=True)
+class Lexicon:
+    """Rows of ``term``, and per tier a bit for each edition that lists it.
 
-    Returns at most ``max_terms`` rows: ``term``, and per tier a bit for each edition that lists it.
+    ``shipped`` holds the same rows if they were measured to fit a broadcast.
+    """
+
+    terms: DataFrame
+    shipped: pa.Table | None
+
+
+def learn_lexicon(labelled: DataFrame, clean_per_toxic: float) -> Lexicon:
+    """All terms that mark toxic texts, from rows of ``text``, ``label`` and ``fold``.
+
+    A term that a text holds n times has 1 + log2(n) hits there, so that one rant does not decide.
     """
 
     def count_terms(parts):
-        for batch in parts:
-            for part in batches.slices(batch["text"]):
-                yield from _term_counts(batch[part])
+        for piece in batches.text_slices(parts):
+            yield from _term_counts(piece)
 
     measures = ["toxic_texts", "toxic_hits", "clean_hits"]
     schema = "term string, fold long, " + ", ".join(f"{name} long" for name in measures)
@@ -94,43 +110,45 @@ def learn_lexicon(labelled: DataFrame, clean_per_toxic: float, max_terms: int) -
         def listed(edition: Column) -> Column:
             seen = F.filter("folds", lambda counts: counts["fold"] != edition)
             texts, toxic, clean = (_total(seen[name]) for name in measures)
-            telling = toxic * clean_per_toxic >= min_ratio * (clean + 1)
-            return (texts >= 2) & (toxic >= min_hits) & telling
+            telling = toxic * clean_per_toxic >= min_ratio * (clean + _ONE_HIT)
+            return (texts >= 2) & (toxic >= min_hits * _ONE_HIT) & telling
 
         descending = F.sequence(F.lit(FULL_EDITION), F.lit(0))
         return F.aggregate(descending, F.lit(0), lambda bits, n: 2 * bits + listed(n).cast("int"))
 
-    return (
-        terms.where(F.col("evidence") >= min(hits for hits, _ in TIERS.values()))
-        .withColumns({tier: editions(*bar) for tier, bar in TIERS.items()})
+    listed = carry_over(
+        terms.where(F.col("evidence") >= _ONE_HIT * min(hits for hits, _ in TIERS.values()))
+        .select("term", *(editions(*bar).alias(tier) for tier, bar in TIERS.items()))
         .where(F.greatest(*TIERS) > 0)
-        .orderBy(F.desc("evidence"), "term")
-        .select("term", *TIERS)
-        .limit(max_terms)
-        .toArrow()
     )
+    return Lexicon(listed, listed.toArrow() if fits_broadcast(listed) else None)
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
-def _term_counts(labelled: pa.RecordBatch) -> list[pa.RecordBatch]:
-    words = batches.split_words(labelled["text"])
-    rows, n_rows = words.rows(), len(labelled)
-    labels, folds = labelled["label"].to_numpy(), labelled["fold"].to_numpy()
-    counted = []
+def _held_terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per sort of term: all such terms, and which of them is in which row how often."""
+    words = batches.split_words(texts)
+    rows, n_rows = words.rows(), len(texts)
     for terms in _terms(_plain_forms(words.vocabulary)[0]):
         encoded = terms.dictionary_encode()
         codes = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[words.codes]
         cells, hits = np.unique((codes * n_rows + rows)[codes >= 0], return_counts=True)
-        term, row = np.divmod(cells, n_rows)
-        toxic, hits = labels[row], np.minimum(hits, MAX_HITS_PER_TEXT)
+        yield encoded.dictionary, *np.divmod(cells, n_rows), hits
+
+
+def _term_counts(labelled: pa.RecordBatch) -> list[pa.RecordBatch]:
+    labels, folds = labelled["label"].to_numpy(), labelled["fold"].to_numpy()
+    counted = []
+    for terms, term, row, hits in _held_terms(labelled["text"]):
+        toxic, hits = labels[row], np.rint(_ONE_HIT * (1 + np.log2(hits)))
         measures = {"toxic_texts": toxic, "toxic_hits": toxic * hits}
         measures["clean_hits"] = hits - measures["toxic_hits"]
         groups = term * N_FOLDS + folds[row]
         present = np.flatnonzero(np.bincount(groups))
-        keys = {"term": encoded.dictionary.take(present // N_FOLDS), "fold": present % N_FOLDS}
+        keys = {"term": terms.take(present // N_FOLDS), "fold": present % N_FOLDS}
         sums = {
             name: np.bincount(groups, values)[present].astype(np.int64)
             for name, values in measures.items()
@@ -139,17 +157,48 @@ def _term_counts(labelled: pa.RecordBatch) -> list[pa.RecordBatch]:
     return counted
 
 
-def dense_features(text: Column, lexicon: pa.Table, edition: Column) -> Column:
-    """The ``FEATURES`` of a whole text, as an array. A null or blank text has only zeros."""
+def dense_features(docs: DataFrame, lexicon: Lexicon, fold: str | None = None) -> DataFrame:
+    """Packed rows with the ``features`` of their whole text. A null or blank one has only zeros.
+
+    They are measured with the edition that the column ``fold`` names, or else with the full one. A
+    lexicon that is too large to ship is joined to the texts' terms, and each text brings its part.
+    """
+    text, shipped = F.col("row.text"), lexicon.shipped
+    edition = F.col("row")[fold] if fold else F.lit(FULL_EDITION)
+
+    def by_shipped(texts: pa.Array, editions: pa.Array) -> pa.Array:
+        return batches.in_slices(partial(measure_batch, shipped), texts, editions)
+
+    def by_own_part(texts: pa.Array, editions: pa.Array, entries: pa.Array) -> pa.Array:
+        brought = pa.Table.from_struct_array(entries.flatten())
+        return batches.in_slices(partial(measure_batch, brought), texts, editions)
+
+    if shipped is not None:
+        features = F.arrow_udf(by_shipped, "array<double>")(text, edition)
+        return pack(docs).withColumn("features", features)
+    features = F.arrow_udf(by_own_part, "array<double>")(text, edition, "entries")
+    return _with_entries(docs, lexicon.terms).select("row", features.alias("features"))
+
+
+def _with_entries(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Packed rows with the ``entries`` of a lexicon that their text holds."""
 
-    def measure(texts: pa.Array, editions: pa.Array) -> pa.Array:
-        return batches.in_slices(partial(measure_batch, lexicon), texts, editions)
+    def list_terms(parts):
+        for piece in batches.text_slices(parts):
+            for terms, codes, rows, _ in _held_terms(piece["text"]):
+                keys = {name: piece[name].take(rows) for name in ROW_KEY}
+                yield pa.record_batch(keys | {"term": terms.take(codes)})
 
-    return F.arrow_udf(measure, "array<double>")(text, edition)
+    texts = pack(docs, F.col("text").alias("text"), F.lit(None).alias("doc_id"))
+    keyed = texts.select(*row_key(), "text")
+    held = keyed.mapInArrow(list_terms, "doc_id long, text_key long, term string")
+    held = salted_join(held, lexicon, ["term"])
+    entries = held.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("term", *TIERS)).alias("entries"))
+    return attach(texts, entries).select("row.row", "entries")
 
 
 def measure_batch(lexicon: pa.Table, texts: pa.Array, editions: pa.Array) -> pa.Array:
-    """``dense_features`` for Arrow arrays."""
+    """The ``FEATURES`` of each text, as a list."""
     words = batches.split_words(texts)
     written, codes, rows = words.vocabulary, words.codes, words.rows()
     forms, disguised = _plain_forms(written)

@@ -1,7 +1,11 @@
 """All insulting texts here are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +13,14 @@ from pyspark.sql import functions as F
 from basketloom.llm import queries, toxicity
 from basketloom.llm.inputs import read_table
 from basketloom.llm.toxicity import fit_toxicity
-from basketloom.llm.toxicity_features import FEATURES, FULL_EDITION, measure_batch
+from basketloom.llm.toxicity_features import (
+    FEATURES,
+    FULL_EDITION,
+    Lexicon,
+    dense_features,
+    learn_lexicon,
+    measure_batch,
+)
 from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.texts import DOCS, assert_clashing_columns_survive, prose, with_clashing_columns
 
@@ -74,6 +85,65 @@ def test_unseen_forms_of_learned_slurs_are_caught_among_odd_rows(spark, model):
     assert_rows(model.score(frame(spark, [], DOCS)), [])
 
 
+def test_the_lexicon_equals_a_plain_count_and_has_no_size_limit(spark):
+    endless = " ".join(f"w{n:05}" for n in range(25_000))
+    rows = [(rant(n) if n % 3 == 0 else prose(n, 64), int(n % 3 == 0), n % 8) for n in range(90)]
+    rows += [(endless, 1, fold) for fold in range(4)] + [("zorg " * 64, 1, 0), ("zorga", 0, 1)]
+
+    seen = defaultdict(list)
+    for text, label, fold in rows:
+        stems = (word[:n] for word in text.split() for n in range(4, 9) if n <= len(word))
+        for term, count in Counter([*stems, *(f"{word} " for word in text.split())]).items():
+            seen[term].append((label, fold, round(64 * (1 + math.log2(count))) / 64))
+
+    def editions(sightings, min_hits, min_ratio):
+        def lists(edition):
+            known = [(label, hits) for label, fold, hits in sightings if fold != edition]
+            clean, toxic = ([hits for label, hits in known if label == side] for side in (0, 1))
+            telling = 9 * sum(toxic) >= min_ratio * (sum(clean) + 1)
+            return len(toxic) >= 2 and sum(toxic) >= min_hits and telling
+
+        return sum(lists(edition) << edition for edition in range(9))
+
+    tiers = [(term, editions(s, 8, 40), editions(s, 4, 20)) for term, s in seen.items()]
+    lexicon = learn_lexicon(frame(spark, rows, "text string, label int, fold int"), 9)
+    assert_rows(lexicon.terms, [row for row in tiers if any(row[1:])])
+    assert len(lexicon.shipped) > 50_000
+
+
+def test_scores_equal_a_plain_walk_of_the_trees_and_the_calibration(spark, model):
+    def walk(lines, values):
+        """Follow a tree as Spark prints it: a test, its subtree, its opposite, and that subtree."""
+        head, *rest = lines
+        if leaf := re.search(r"Predict: (\S+)", head):
+            return float(leaf[1])
+        feature, limit = re.search(r"feature (\d+) <= (\S+)\)", head).groups()
+        if values[int(feature)] <= float(limit):
+            return walk(rest, values)
+        return walk(rest[rest.index(head.replace("If", "Else").replace("<=", ">")) + 1 :], values)
+
+    def score(text):
+        trees = [tree.toDebugString.splitlines()[1:] for tree in model.trees.trees]
+        leaves = [walk(tree, values) for tree in trees for values in measured(text)]
+        raw = 1 / (1 + math.exp(-2 * np.dot(leaves, model.trees.treeWeights)))
+        return np.interp(raw, model.calibration.boundaries, model.calibration.predictions)
+
+    def measured(text):
+        texts, editions = pa.array([text]), pa.array([FULL_EDITION])
+        return measure_batch(model.lexicon.shipped, texts, editions).to_pylist()
+
+    texts = [rant("a"), prose("b", 64), f"{prose('c', 900)} zorgaa", ""]
+    scored = model.score(frame(spark, enumerate(texts), DOCS)).toArrow().sort_by("doc_id")
+    assert scored["score"].to_pylist() == pytest.approx(list(map(score, texts)), abs=1e-6)
+
+
+def test_a_lexicon_too_large_to_ship_gives_the_same_features(spark, model, no_broadcasts):
+    rows = [(1, rant("new")), (1, rant("new")), (None, prose(0, 64)), (2, None), (3, "Z0RGAB!")]
+    docs = with_clashing_columns(spark, rows, DOCS)
+    joined = dense_features(docs, Lexicon(model.lexicon.terms, shipped=None))
+    assert_rows(joined, rows_of(dense_features(docs, model.lexicon)))
+
+
 def test_filtering_measures_each_text_once_and_shuffles_nothing(spark, model):
     plan = plan_of(model.drop_toxic(frame(spark, [(1, "text")], DOCS)))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
