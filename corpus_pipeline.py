@@ -28,7 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on their labels calls toxic.
 
     Only the text decides, so null ids and repeated rows are judged like any other, and a null text
-    like an empty one. Without any toxic label, everything stays.
+    like an empty one. Unless both toxic and clean documents are labelled, nothing can be learned
+    and everything stays.
     """
     labels = read_table(spark, sf_dir, "labels").where(~F.expr(HELD_OUT))
     return fit_toxicity(docs, labels).drop_toxic(docs)
@@ -54,9 +55,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark question, as written or with other values.
 
-    Only the text decides, whatever the id and however often the row occurs. Null texts stay.
+    Substring dedup may have cut out just enough of a question to hide it, so an edited document is
+    also judged by its text in ``documents``. Otherwise only the text decides, whatever the id and
+    however often the row occurs. Null texts stay.
     """
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark, originals = (read_table(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return drop_contaminated(docs, benchmark, originals)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
