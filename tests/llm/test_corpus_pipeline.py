@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from basketloom.llm import queries
 from basketloom.llm.inputs import SCHEMAS
 from basketloom.runtime.workspace import carry_over
-from tests.helpers import arrow_table, assert_rows, rows_of
+from tests.helpers import arrow_table, assert_rows, frame, rows_of
 from tests.llm.texts import (
     FULL_DOCS,
     assert_clashing_columns_survive,
@@ -53,6 +54,30 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_clashing_columns_survive(docs.toArrow())
 
 
+def test_no_document_whose_uncut_text_leaks_reaches_the_output(spark, tmp_path):
+    opening, ending, lead = prose("opening", 10), prose("ending", 12), prose("lead", 5)
+    question = f"{opening} {ending}"
+    texts = [
+        f"{prose(0, 60)} {lead} {opening}",
+        f"{prose(1, 60)} {lead} {question} the answer is here",
+        f"{prose(2, 60)} {question} the answer again",
+        f"{prose(3, 60)} {lead} {opening} {prose(4, 9)}",
+    ]
+    documents = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    folder = write_tables(tmp_path, documents=documents, benchmark=[(1, question)])
+
+    flagged = queries.benchmark_leaks(spark, folder).where("contaminated")
+    assert_rows(flagged.select("doc_id"), [(1,), (2,)])
+    kept = [(0, texts[0]), (3, f"{prose(3, 60)} {prose(4, 9)}")]
+    assert_rows(corpus_pipeline.run(spark, folder).select("doc_id", "text"), kept)
+
+
+def test_labels_that_are_all_toxic_drop_nothing(spark, tmp_path):
+    rows = [(n, prose(n, 20), "en", "web", 0) for n in range(20)]
+    folder = write_tables(tmp_path, labels=[(n, None, 1) for n in range(10)])
+    assert_rows(corpus_pipeline.drop_toxic(spark, frame(spark, rows, FULL_DOCS), folder), rows)
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path))
     assert_rows(result, [])
