@@ -1,34 +1,31 @@
-"""Cutting an HTML page into text blocks, each with what its markup says about it."""
+"""Cutting an HTML page into text blocks, each with the element that holds it."""
 
 import re
+import sys
 from collections import Counter
-from enum import IntEnum
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from basketloom.llm import html_markup
+from basketloom.llm.html_markup import Doubt, Mark
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that start and end a block.
-BLOCK_TAGS = HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hr legend li main menu nav ol p pre section summary table
-    tbody td tfoot th thead tr ul""".split()
+# Elements that are meant to hold running text, and the others that start and end a block.
+TEXT_TAGS = HEADINGS | frozenset(
+    "blockquote caption dd dt figcaption li p pre summary td th".split()
+)
+BLOCK_TAGS = TEXT_TAGS | frozenset(
+    """address article aside center details dialog div dl fieldset figure footer form header hr
+    legend main menu nav ol section table tbody tfoot thead tr ul""".split()
 )
-# Elements without content, and elements whose content is not running text.
+# Elements without content, those whose content is not running text, and those that quote code.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
     """audio button canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
-# Elements, ARIA roles, and words in a class or id that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe""".split()
-)
+CODE_TAGS = frozenset("code kbd pre samp".split())
 # Elements that the next one of their kind ends, when their own end tag is left out.
 _SIBLINGS = {
     "a": {"a"},
@@ -38,144 +35,118 @@ _SIBLINGS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
 }
-# Classes such as "has-sidebar" or "tag-social" describe the content, not furniture.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
-# Classes and ids that pages without an article element give to their article.
-_ARTICLE_NAME = re.compile(r"(?i)(?<!\S)(article|entry|post|story)([-_]?(body|content))?(?!\S)")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-class Region(IntEnum):
-    """Where the markup puts a block, from the least to the most likely main text."""
+@dataclass(eq=False, repr=False)
+class Element:
+    """A block element, or without a ``parent`` the page. Its blocks are ``start`` up to ``end``.
 
-    FURNITURE = 0
-    FORM = 1
-    PAGE = 2
-    MAIN = 3
-    ARTICLE = 4
+    ``suspect`` is the nearest element, from this one outwards, about which the markup raises a
+    ``doubt``. ``worst_doubt``, ``mark``, ``names_body`` and ``listed`` are inherited too.
+    """
+
+    tag: str = ""
+    parent: "Element | None" = None
+    start: int = 0
+    end: int = sys.maxsize
+    doubt: Doubt = Doubt.NONE
+    worst_doubt: Doubt = Doubt.NONE
+    suspect: "Element | None" = None
+    mark: Mark = Mark.NONE
+    names_body: bool = False
+    listed: bool = False
+
+    def holds(self, block: "Block") -> bool:
+        """Whether a block lies in this element, at any depth."""
+        return self.start <= block.number < self.end
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries. Blocks with one ``parent`` are siblings."""
+    """A run of text between block boundaries, numbered in page order."""
 
+    number: int
     text: str
     link_density: float
-    region: Region
-    heading: bool
-    parent: int
+    element: Element
 
 
-class _Element(NamedTuple):
-    """An open element, with what it and its ancestors mean for the text inside."""
+class _Open(NamedTuple):
+    """An open tag, the block element that it is or lies in, and what it means for text inside.
 
-    tag: str = ""
-    block_tag: str = ""
-    number: int = 0
-    parent: int = 0
-    region: Region = Region.PAGE
-    link: bool = False
-    unread: bool = False
-
-
-class Page(NamedTuple):
-    """The blocks of a page in order, and the numbers of the elements around its ``h1`` titles.
-
-    ``names_body`` says whether a class or id such as "post-content" points out an article's body.
+    ``doubt`` is that of the inline elements since the last block element.
     """
 
-    blocks: list[Block]
-    around_title: frozenset[int]
-    names_body: bool
+    tag: str
+    element: Element
+    link: bool = False
+    unread: bool = False
+    code: bool = False
+    doubt: Doubt = Doubt.NONE
 
 
-def split_blocks(html: str, wrappers: frozenset[int] = frozenset()) -> Page:
+def split_blocks(html: str) -> list[Block]:
     """Cut a page into blocks, with references decoded and white space collapsed.
 
-    The elements numbered in ``wrappers`` only lay the page out: neither their class and id nor
-    their being a form says anything about the text inside.
+    What cannot be seen is left out, and so is furniture within a line, such as a sponsored span.
+    In quoted code, classes only give colours and say nothing.
     """
-    parser = _BlockParser(wrappers)
+    parser = _BlockParser()
     # The standard parser raises on some "<![" declarations that browsers treat as comments.
     parser.feed(html.replace("<![", "<!_["))
     parser.close()
     parser.end_block()
-    return Page(parser.blocks, frozenset(parser.around_title), parser.names_body)
-
-
-def _region(tag: str, attributes: dict[str, str], outer: Region) -> Region:
-    role = attributes.get("role", "").lower()
-    if tag == "main" or role == "main":
-        return max(outer, Region.MAIN)
-    if tag in ("html", "body") or outer == Region.FURNITURE:
-        return outer
-    names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
-    page_header = (tag == "header" or "header" in words) and outer < Region.MAIN
-    if page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS:
-        return Region.FURNITURE
-    if "article" in (tag, role) or (tag in BLOCK_TAGS and _ARTICLE_NAME.search(names)):
-        return Region.ARTICLE
-    return Region.FORM if tag == "form" else outer
-
-
-def _is_named_body(attributes: dict[str, str]) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    return any(name[2] for name in _ARTICLE_NAME.finditer(names))
+    return parser.blocks
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self, wrappers: frozenset[int]) -> None:
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.around_title: set[int] = set()
-        self.names_body = False
-        self._wrappers = wrappers
-        self._parents = [0]
-        self._open = [_Element()]
+        self._open = [_Open("", Element())]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in ("html", "body"):
+            return
         if tag == "br":
             self._line_break()
         elif tag in BLOCK_TAGS:
             self.end_block()
-            if self._open[-1].block_tag == "p":
+            if self._open[-1].element.tag == "p":
                 self.handle_endtag("p")
-        nearest = self._open[-1].block_tag if tag in BLOCK_TAGS else self._open[-1].tag
+        nearest = self._open[-1].element.tag if tag in BLOCK_TAGS else self._open[-1].tag
         if nearest in _SIBLINGS.get(tag, ()):
             self.handle_endtag(nearest)
         if tag not in VOID_TAGS:
-            self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
-        if tag == "h1":
-            self._note_title()
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
             if self._open[-1].tag in BLOCK_TAGS:
                 self.end_block()
+                self._open[-1].element.end = len(self.blocks)
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].unread:
+        inner = self._open[-1]
+        if not inner.unread and inner.doubt < Doubt.NAMED:
             self._parts.append(data)
             self._after_break &= data.isspace()
-            if self._open[-1].link:
+            if inner.link:
                 self._link_chars += len(" ".join(data.split()))
 
     def end_block(self) -> None:
         """Turn the text gathered so far into a block."""
         if text := " ".join("".join(self._parts).split()):
-            inner = self._open[-1]
-            heading = inner.block_tag in HEADINGS
             density = self._link_chars / len(text)
-            self.blocks.append(Block(text, density, inner.region, heading, inner.parent))
+            self.blocks.append(Block(len(self.blocks), text, density, self._open[-1].element))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _line_break(self) -> None:
@@ -185,26 +156,28 @@ class _BlockParser(HTMLParser):
         self._parts.append(" ")
         self._after_break = True
 
-    def _note_title(self) -> None:
-        number = self._open[-1].parent
-        while number and number not in self.around_title:
-            self.around_title.add(number)
-            number = self._parents[number]
-
-    def _element(self, tag: str, attributes: dict[str, str]) -> _Element:
-        outer = self._open[-1]
-        region = _region(tag, attributes, outer.region)
+    def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
+        outer, parent = self._open[-1], self._open[-1].element
         link = outer.link or (tag == "a" and "href" in attributes)
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         unread = outer.unread or tag in UNREAD_TAGS or bool(invisible)
-        if tag in BLOCK_TAGS:
-            number = len(self._parents)
-            self._parents.append(outer.number)
-            if number in self._wrappers and region < Region.PAGE:
-                unnamed = attributes | {"class": "", "id": ""}
-                region = _region("div" if tag == "form" else tag, unnamed, outer.region)
-            self.names_body |= region == Region.ARTICLE and _is_named_body(attributes)
-            return _Element(tag, tag, number, outer.number, region, link, unread)
-        # Furniture within a line, such as a sponsored span, is cut out of its block.
-        unread |= region == Region.FURNITURE != outer.region
-        return _Element(tag, outer.block_tag, outer.number, outer.parent, region, link, unread)
+        code = outer.code or tag in CODE_TAGS
+
+        role, names = attributes.get("role", "").lower(), attributes.get("class", "").split()
+        # The id of a heading or a phrase is an anchor, and is named after its subject.
+        if tag in BLOCK_TAGS and tag not in HEADINGS:
+            names += attributes.get("id", "").split()
+        names = [] if code else names
+        doubt = max(outer.doubt, html_markup.doubt_of(tag, role, names, parent.mark))
+        if tag not in BLOCK_TAGS:
+            return _Open(tag, parent, link, unread, code, doubt)
+
+        element = Element(tag, parent, len(self.blocks), doubt=doubt)
+        element.worst_doubt = max(doubt, parent.worst_doubt)
+        element.suspect = element if doubt else parent.suspect
+        element.mark = max(parent.mark, html_markup.mark_of(tag, role, names))
+        element.names_body = parent.names_body or html_markup.names_body(names)
+        element.listed = parent.listed or tag == "li"
+        if "main" in (tag, role):
+            element.worst_doubt, element.suspect = Doubt.NONE, None
+        return _Open(tag, element, link, unread, code)

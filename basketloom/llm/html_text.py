@@ -3,64 +3,23 @@
 The first pass labels each block from its length, link density and stop-word density. Blocks that
 are too short or too doubtful to tell then take their label from the nearest decided neighbours.
 
-Markup helps both passes. Marked furniture is boilerplate. Inside a marked article the rules are
-lenient, since tables, lists and code have few stop words. Outside it they are those of an unmarked
-page, and what passes them stays if it is more than a stray paragraph.
+Markup is one signal, and the labels can overrule it either way. They decide which elements that are
+named like furniture hold the story after all, and whether prose outside a marked article belongs to
+it. On a page without marks they find the story's element themselves. Inside that element the second
+pass is lenient, since tables, lists and code have few stop words.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from enum import Enum
-from itertools import compress
-from operator import or_
-from string import punctuation
+from itertools import compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.llm.html_blocks import Block, Page, Region, split_blocks
-from basketloom.llm.word_lists import STOP_WORDS
-
-
-class Label(Enum):
-    """What the first pass makes of a block. ``GOOD`` and ``BAD`` are decided."""
-
-    GOOD = "good"
-    BAD = "bad"
-    NEAR_GOOD = "near good"
-    SHORT = "short"
-    FEW_STOP_WORDS = "few stop words"
-
-
-@dataclass(frozen=True)
-class BlockRules:
-    """The thresholds of the first pass. Lengths are in characters."""
-
-    stop_words: frozenset[str] = STOP_WORDS
-    short_length: int = 70
-    long_length: int = 200
-    story_length: int = 400
-    low_stop_density: float = 0.10
-    high_stop_density: float = 0.18
-    max_link_density: float = 0.25
-    max_article_link_density: float = 0.6
-
-    def label(self, block: Block, content: Region) -> Label:
-        """Judge a block on its own. ``content`` is the page's most likely region of main text."""
-        marked = block.region >= content > Region.PAGE
-        link_limit = self.max_article_link_density if marked else self.max_link_density
-        if block.region < Region.PAGE or block.link_density > link_limit:
-            return Label.BAD
-        if not marked and "©" in block.text:
-            return Label.BAD
-        if len(block.text) < self.short_length:
-            return Label.SHORT
-        words = block.text.lower().split()
-        density = sum(word.strip(punctuation) in self.stop_words for word in words) / len(words)
-        if density >= self.high_stop_density and len(block.text) >= self.long_length:
-            return Label.GOOD
-        return Label.NEAR_GOOD if density >= self.low_stop_density else Label.FEW_STOP_WORDS
+from basketloom.llm.html_blocks import TEXT_TAGS, split_blocks
+from basketloom.llm.html_furniture import without_comments, without_furniture
+from basketloom.llm.html_labels import BlockRules, Label, Labelled, prose_length
+from basketloom.llm.html_markup import Mark
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -79,51 +38,73 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The main text of one page.
+    """The main text of one page."""
+    page = rules.label(split_blocks(html))
+    blocks = without_furniture(without_comments(page), rules)
+    story = _marked_story(blocks) or _titled_story(blocks)
+
+    others = {block.number for block in blocks} - {block.number for block in story}
+    rest = [block if block.number in others else block._replace(label=Label.BAD) for block in page]
+    kept = _settle_page(rest)
+    if story:
+        inside = _settle_story(story, rules)
+        passages = [passage for passage in _passages(kept) if _belongs(passage, inside, rules)]
+        kept = sorted([*inside, *(block for passage in passages for block in passage)])
+    return "\n\n".join(block.text for block in kept)
+
+
+def _marked_story(blocks: Sequence[Labelled]) -> list[Labelled]:
+    """The blocks with the strongest mark that any readable block has."""
+    mark = max((block.element.mark for block in blocks if block.is_readable), default=Mark.NONE)
+    return [block for block in blocks if block.element.mark == mark > Mark.NONE]
 
-    Some sites wrap everything in a form, or in an element named like "content-sidebar-wrap". A page
-    that seems to be all furniture is read again, taking what surrounds its title for such wrappers.
-    """
-    page = split_blocks(html)
-    text = _kept_text(page, rules)
-    if text or not page.around_title:
-        return text
-    return _kept_text(split_blocks(html, page.around_title), rules)
-
-
-def _kept_text(page: Page, rules: BlockRules) -> str:
-    blocks = page.blocks
-    readable = (block.region for block in blocks if block.link_density <= rules.max_link_density)
-    content = max([Region.PAGE, *readable])
-    labels = [rules.label(block, content) for block in blocks]
-    if content > Region.PAGE:
-        keep = _settle_marked_page(page, labels, content, rules)
-    else:
-        keep = _settle_page(blocks, labels)
-    return "\n\n".join(block.text for block, kept in zip(blocks, keep) if kept)
-
-
-def _settle_marked_page(
-    page: Page, labels: Sequence[Label], content: Region, rules: BlockRules
-) -> list[bool]:
-    """Settle the marked region as an article, and the rest as a page of its own.
-
-    What the rest yields stays if it reaches ``story_length``. An article may be a mere teaser, so
-    unless the page names its body, being long and longer than the article is enough.
-    """
 
-    def length(keep: Sequence[bool]) -> int:
-        return sum(len(block.text) for block in compress(page.blocks, keep))
+def _titled_story(blocks: Sequence[Labelled]) -> list[Labelled]:
+    """The blocks of the smallest element that holds the page's title and all its good blocks.
 
-    marked = [block.region == content for block in page.blocks]
-    settled = iter(_settle_article(list(compress(labels, marked))))
-    inside = [is_marked and next(settled) for is_marked in marked]
-    rest = [old if block.region < content else Label.BAD for block, old in zip(page.blocks, labels)]
-    outside = _settle_page(page.blocks, rest)
+    Without good blocks, the longest after the title stands in. There is no such story if the page
+    has no heading, or if the element holds all of it.
+    """
+    readable = [block for block in blocks if block.is_readable]
+    headings = (block for block in readable if block.is_heading)
+    title = min(headings, key=lambda block: block.element.tag, default=None)
+    if title is None:
+        return []
+    good = [block for block in readable if block.label == Label.GOOD and block is not title]
+    later = [block for block in readable if block.number > title.number]
+    if not good and not later:
+        return []
+    needed = good[:1] + good[-1:] or [max(later, key=lambda block: block.length)]
+    element = title.element.parent
+    while not all(map(element.holds, needed)):
+        element = element.parent
+    inside = list(filter(element.holds, blocks))
+    return inside if len(inside) < len(blocks) else []
+
+
+def _passages(kept: Sequence[Labelled]) -> list[list[Labelled]]:
+    runs = groupby(enumerate(kept), key=lambda entry: entry[1].number - entry[0])
+    return [[block for _, block in run] for _, run in runs]
+
+
+def _belongs(passage: Sequence[Labelled], inside: Sequence[Labelled], rules: BlockRules) -> bool:
+    """Whether a passage of prose outside the story's element is main text too.
+
+    It must reach ``story_length``. The element may be a mere teaser, so unless the page names it as
+    the body, being long and longer than it is enough. Beside real prose the passage must also be a
+    better story, or go on as that prose does: in plain sibling paragraphs, under no new heading.
+    """
+    length, story_length = (sum(block.length for block in some) for some in (passage, inside))
     enough = rules.story_length
-    if not page.names_body:
-        enough = min(enough, max(rules.long_length, length(inside) + 1))
-    return list(map(or_, inside, outside)) if length(outside) >= enough else inside
+    if not any(block.element.names_body for block in inside):
+        enough = min(enough, max(rules.long_length, story_length + 1))
+    if length < enough or prose_length(inside) < rules.long_length:
+        return length >= enough
+    leads = passage[0].number < inside[0].number or any(b.element.tag == "h1" for b in passage)
+    tags = {block.element.tag for block in inside if block.is_prose and not block.is_heading}
+    plain = all(block.element.tag in tags and not block.element.listed for block in passage)
+    siblings = len({block.element.parent for block in passage}) == 1
+    return (leads and length > story_length) or (plain and siblings)
 
 
 def _decided_neighbours(labels: Sequence[Label]) -> list[tuple[int | None, int | None]]:
@@ -140,31 +121,44 @@ def _decided_neighbours(labels: Sequence[Label]) -> list[tuple[int | None, int |
     return [(before[n], after[n]) for n in positions]
 
 
-def _settle_article(labels: Sequence[Label]) -> list[bool]:
-    """In a marked article a block goes only between two bad ones. The edges count as good."""
-    return [
-        any(n is None or labels[n] == Label.GOOD for n in neighbours)
-        for neighbours in _decided_neighbours(labels)
+def _settle_story(blocks: Sequence[Labelled], rules: BlockRules) -> list[Labelled]:
+    """In the story an undecided block needs one good neighbour, and the edges count as good.
+
+    Loose text, in a sort of element that is neither meant for text nor used by the story's prose,
+    needs two. If it is long and has few stop words, it is bad.
+    """
+    prose_tags = {block.element.tag for block in blocks if block.is_prose and not block.is_heading}
+    usual_tags = TEXT_TAGS | prose_tags
+    loose = [bool(prose_tags) and block.element.tag not in usual_tags for block in blocks]
+    labels = [
+        Label.BAD if is_loose and block.length >= rules.long_length else block.label
+        for block, is_loose in zip(blocks, loose)
     ]
+    keep = (
+        (all if is_loose else any)(n is None or labels[n] == Label.GOOD for n in neighbours)
+        for is_loose, neighbours in zip(loose, _decided_neighbours(labels))
+    )
+    return list(compress(blocks, keep))
 
 
-def _settle_page(blocks: Sequence[Block], labels: Sequence[Label]) -> list[bool]:
-    """On an unmarked page the edges count as bad.
+def _settle_page(blocks: Sequence[Labelled]) -> list[Labelled]:
+    """Outside a story the edges count as bad.
 
     A near-good block needs one good neighbour. A short one needs two, or one that is its sibling,
     or, if it is a heading, one that follows it. Without any good block, the near-good ones are.
     A block with few stop words counts as short among good siblings, and as bad elsewhere.
     """
+    labels, parents = [block.label for block in blocks], [block.element.parent for block in blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]
-    with_prose = {block.parent for block, label in zip(blocks, labels) if label == Label.GOOD}
-    sparse = [Label.SHORT if block.parent in with_prose else Label.BAD for block in blocks]
+    with_prose = {parent for parent, label in zip(parents, labels) if label == Label.GOOD}
+    sparse = [Label.SHORT if parent in with_prose else Label.BAD for parent in parents]
     labels = [new if old == Label.FEW_STOP_WORDS else old for old, new in zip(labels, sparse)]
     keep = []
-    for block, label, (before, after) in zip(blocks, labels, _decided_neighbours(labels)):
-        good = [n for n in (before, after) if n is not None and labels[n] == Label.GOOD]
-        if label == Label.SHORT and len(good) == 1:
-            keep.append(blocks[good[0]].parent == block.parent or block.heading and after in good)
+    for n, (before, after) in enumerate(_decided_neighbours(labels)):
+        good = [side for side in (before, after) if side is not None and labels[side] == Label.GOOD]
+        if labels[n] == Label.SHORT and len(good) == 1:
+            keep.append(parents[good[0]] is parents[n] or blocks[n].is_heading and after in good)
         else:
             keep.append(bool(good))
-    return keep
+    return list(compress(blocks, keep))

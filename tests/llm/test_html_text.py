@@ -1,6 +1,7 @@
 import html
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +18,27 @@ FIRST, SECOND, COMMENT = (
 )
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
 KEYWORDS = "shoes boots sandals sneakers slippers loafers clogs wellingtons moccasins espadrilles"
+RUSSIAN = (
+    "Вчера в городе открыли новую библиотеку, и в первый же день её посетили сотни жителей. "
+    "По словам директора, здание строили три года, а книги для него собирали по всей области. "
+    "Осенью здесь начнутся занятия для детей и встречи с писателями."
+)
+CHINESE = (
+    "昨天，市里新建的图书馆正式开放，第一天就有几百名居民前来参观。"
+    "馆长说，这座大楼一共建了三年，书是从全省各地收集来的。到了秋天，这里还会为孩子们开设课程。"
+)
+POLISH = (
+    "Wczoraj w mieście otwarto nową bibliotekę, którą już pierwszego dnia odwiedziły setki osób. "
+    "Według dyrektora budynek powstawał trzy lata, zaś książki zbierano w całym regionie. "
+    "Od jesieni będą się tu odbywać zajęcia dla dzieci oraz spotkania z pisarzami."
+)
+STORY = f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>"
+STORY_BLOCKS = ["Title", FIRST, SECOND]
+# The readers and their comments are made up.
+SIGNED = "".join(
+    f"<div><div><a href='/u'>{name}</a> on 3 May 2021</div><p>{COMMENT}</p></div>"
+    for name in ("ann", "bob")
+)
 
 
 @pytest.mark.parametrize(
@@ -93,6 +115,86 @@ KEYWORDS = "shoes boots sandals sneakers slippers loafers clogs wellingtons mocc
             [FIRST] * 3 + [SECOND] * 2,
             id="a story that goes on after its article",
         ),
+        pytest.param(
+            f"{LINKS}<article class='post comments-open'><h2>Title</h2><p>{FIRST}</article>",
+            ["Title", FIRST],
+            id="an article whose class mentions furniture",
+        ),
+        pytest.param(
+            f"<p>{COMMENT[:90]}</p><div class='content-sidebar-wrap'><article>{STORY}</article>"
+            f"<div class='sidebar'><h3>About</h3><p>{COMMENT}<p>{COMMENT}<p>{COMMENT}</div></div>",
+            STORY_BLOCKS,
+            id="a wrapper named like furniture and a sentence outside it",
+        ),
+        pytest.param(
+            f"<div><p>{COMMENT[:90]}</div>{LINKS}<x-page class='left-sidebar'><div class='ad-wrap'>"
+            f"{STORY}</div></x-page>",
+            STORY_BLOCKS,
+            id="two such wrappers around an unmarked story",
+        ),
+        pytest.param(f"<nav>{LINKS}<div>{STORY}</div>", STORY_BLOCKS, id="a menu left unclosed"),
+        pytest.param(
+            f"<div><h1>Title</h1><p>{FIRST[:150]}</div><div class='cookie-box'>{COMMENT}</div>",
+            ["Title", FIRST[:150]],
+            id="a short story beside a longer notice",
+        ),
+        pytest.param(
+            f"<article><p>{FIRST}<section id='related-work'><h2 id='related'>Related work</h2>"
+            f"<p>{SECOND}</section><div class='related-stories'><h3><a href='/x'>Other</a></h3>"
+            f"<p>{COMMENT}</div><div class='share-this'>Tell a friend</div></article>",
+            [FIRST, "Related work", SECOND],
+            id="hinted sections with prose and without",
+        ),
+        pytest.param(
+            f"<article><p>{FIRST}<pre><code>x = 1 <span class='hljs-comment'># one</span>"
+            " <span class='token comment'># two</span></code></pre></article>",
+            [FIRST, "x = 1 # one # two"],
+            id="comments in quoted code",
+        ),
+        pytest.param(
+            f"<article><p>{FIRST}</p><div>{KEYWORDS} {KEYWORDS} {KEYWORDS}</div><p>{SECOND}</p>"
+            f"<div>Share:</div>{LINKS}</article>",
+            [FIRST, SECOND],
+            id="keywords and a stray label inside an article",
+        ),
+        *(
+            pytest.param(
+                f"{LINKS}<div><p>{text}<p>{text}</div><div><p>{keywords}</div>",
+                [text, text],
+                id=f"{language} in a plain div",
+            )
+            for language, text, keywords in [
+                ("Russian", RUSSIAN, "сапоги ботинки туфли сандалии кроссовки " * 3),
+                ("Chinese", CHINESE, "皮鞋、凉鞋、运动鞋、拖鞋、" * 4),
+                ("Polish", POLISH, KEYWORDS),
+            ]
+        ),
+        *(
+            pytest.param(f"<{tag}>{STORY}</{tag}>{thread}", STORY_BLOCKS, id=f"{name} after {tag}")
+            for tag in ("article", "div")
+            for name, thread in [
+                ("a named list", f"<ol class='commentlist'>{f'<li><p>{COMMENT}' * 3}</ol>"),
+                ("a count", f"<div id='responses'><h3>2 Comments</h3><p>{COMMENT}<p>{COMMENT}"),
+                ("a bare heading", f"<div><h2>Kommentare</h2><p>{COMMENT}<p>{COMMENT}</div>"),
+                ("signed records", f"<div>{SIGNED}</div>"),
+            ]
+        ),
+        pytest.param(
+            f"<article>{STORY}</article><ol>{f'<li><p>{COMMENT}' * 3}</ol>{LINKS}"
+            f"<div><h3>What you wrote</h3>{f'<p>{COMMENT}' * 3}</div>",
+            STORY_BLOCKS,
+            id="threads after an article that no word gives away",
+        ),
+        pytest.param(
+            f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>3 Replies</h2><p>{COMMENT}",
+            [FIRST, "Comments", SECOND],
+            id="comments as a subject and as a thread",
+        ),
+        pytest.param(
+            f"<article><p>{COMMENT}</article><div>{STORY}</div>",
+            [COMMENT, *STORY_BLOCKS],
+            id="a story beside a long teaser",
+        ),
         pytest.param(f"{LINKS}<p>Sign in</p>", [], id="no main text"),
         pytest.param(FIRST, [FIRST], id="plain text"),
     ],
@@ -101,8 +203,15 @@ def test_block_rules(page, blocks):
     assert main_text(page) == "\n\n".join(blocks)
 
 
-@settings(deadline=None, derandomize=True, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- & &# ; = \" p a li article script x".split())))
+PIECES_OF_MARKUP = [
+    *"< > </ <! <![ <!-- & &# ; = \" p a li article script x".split(),
+    *("<div>", "</div>", "<h2>", "<main>", "<form>", "<i class=ad>", "<p id=ad-x>", "2 Replies"),
+    *(FIRST, SIGNED, LINKS),
+]
+
+
+@settings(deadline=None, derandomize=True, database=None, max_examples=2_000)
+@given(st.lists(st.sampled_from(PIECES_OF_MARKUP)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
@@ -120,11 +229,22 @@ def test_odd_rows(spark):
     assert_rows(extract_main_text(frame(spark, [], schema)), [])
 
 
+def article_of(page):
+    article = re.search("(?s)<article>(.*)</article>", page)[1]
+    blocks = re.split("</?(?:p|h1)>", article.replace("<b>", "").replace("<br>", " "))
+    return "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
+
+
 def test_the_query_gives_the_articles_of_the_sample_pages(spark, data_dir):
-    expected = []
-    for page_id, url, page in rows_of(read_table(spark, data_dir, "pages")):
-        article = re.search("(?s)<article>(.*)</article>", page)[1]
-        blocks = re.split("</?(?:p|h1)>", article.replace("<b>", "").replace("<br>", " "))
-        text = "\n\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
-        expected.append((page_id, url, text, len(text)))
+    pages = rows_of(read_table(spark, data_dir, "pages"))
+    expected = [(n, url, article_of(page), len(article_of(page))) for n, url, page in pages]
     assert_rows(queries.page_texts(spark, data_dir), expected)
+
+
+def test_the_block_rules_alone_find_the_articles_of_the_sample_pages(sample_tables):
+    def unmarked(page):
+        return re.sub(r"(</?)(?:article|nav|footer)>", r"\1div>", re.sub(r' class="\w+"', "", page))
+
+    pages = pq.read_table(f"{sample_tables}/sf0.1/pages.parquet")["html"].to_pylist()
+    exact = [main_text(unmarked(page)) == article_of(page) for page in pages]
+    assert sum(exact) / len(pages) >= 0.99
