@@ -1,18 +1,22 @@
-"""URL filtering: written rules decide where they fit, and teach a model that decides the rest."""
+"""URL filtering: written rules decide where they fit, and a model blocks what it is sure of."""
 
+import json
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.llm.url_model import fit_url_model
+from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over
 
 ALLOW, BLOCK = "allow", "block"
+BY_RULE, BY_MODEL, BY_DEFAULT = "rule", "model", "default"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULES = "array<struct<verdict: string, host: string, path: string>>"
 
 
 class UrlRule(NamedTuple):
@@ -25,53 +29,99 @@ class UrlRule(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
+    labelled: DataFrame | None = None,
     order: int = 5,
     block_from: float = 0.5,
     id_column: str = "page_id",
 ) -> DataFrame:
     """A verdict on the ``url`` of every row.
 
-    The longest rule that fits decides; of equally long ones, a block. The URLs that rules decide
-    are the examples for two character models of the given ``order``. Any other URL is blocked if
-    its calibrated probability of belonging with the blocked ones is ``block_from`` or more. With
-    too few examples of either kind, that probability is null and the URL is allowed.
+    ``rules`` is a list, or a table of any size with the columns of ``UrlRule``. The longest rule
+    that fits decides; of equally long ones, a block. The URLs that rules decide, and those in
+    ``labelled`` (``url`` and a boolean ``rejected``; null is no label), are the examples for two
+    character models of the given ``order``. The models never see a top-level domain, so a rule
+    about some pages cannot turn them against all of one.
+
+    Any other URL is judged by models that never saw its host. It is blocked if its calibrated
+    probability of belonging with the blocked ones is ``block_from`` or more even at the low end of
+    its confidence interval. Where the examples are too few to be sure either way, it is allowed by
+    default.
 
     Returns ``id_column``, ``host`` (A to Z lower-cased), ``path``, ``rule`` (null if none fits),
-    ``verdict``, ``log_ratio`` and ``block_probability``. A URL that is null or lacks ``://`` has an
+    ``verdict``, ``decided_by`` (rule, model or default), ``log_ratio`` and ``block_probability``;
+    the last two are null if nothing could be learned. A URL that is null or lacks ``://`` has an
     empty host and path, and is scored as such. Long URLs are read whole. Null ids and repeated rows
     stay, other columns are ignored, and no rows give no rows.
     """
-    url = F.coalesce("url", F.lit(""))
-    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
-    host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    parsed = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"))
-    ruled = carry_over(parsed.withColumn("fit", _longest_fit(rules))).withColumns(
-        {"address": F.concat("host", "path"), "rejected": F.col("fit.verdict") == BLOCK}
-    )
-    scored = fit_url_model(ruled, order).score(ruled)
-    guess = F.when(F.col("block_probability") >= block_from, BLOCK).otherwise(ALLOW)
+    number = F.monotonically_increasing_id().alias("number")
+    parsed = carry_over(pages.select(F.col(id_column).alias("id"), *_host_and_path(), number))
+    fits = _longest_fits(parsed, _rule_table(pages.sparkSession, rules))
+    ruled = parsed.join(fits, "number", "left").withColumn("rejected", F.col("verdict") == BLOCK)
+    ruled = carry_over(ruled.drop("number"))
+
+    examples = ruled.select("host", "path", "rejected")
+    if labelled is not None:
+        examples = examples.union(labelled.select(*_host_and_path(), "rejected"))
+    scored = fit_url_model(_addressed(examples), order).score(_addressed(ruled))
+    blocks, allows = F.col("low_probability") >= block_from, F.col("high_probability") < block_from
+    decider = F.when(F.col("rule").isNotNull(), BY_RULE).when(blocks | allows, BY_MODEL)
     return scored.select(
         F.col("id").alias(id_column),
         "host",
         "path",
-        "fit.rule",
-        F.coalesce("fit.verdict", guess).alias("verdict"),
+        "rule",
+        F.coalesce("verdict", F.when(blocks, BLOCK).otherwise(ALLOW)).alias("verdict"),
+        decider.otherwise(BY_DEFAULT).alias("decided_by"),
         "log_ratio",
         "block_probability",
     )
 
 
-def _longest_fit(rules: Sequence[UrlRule]) -> Column:
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
+def _host_and_path() -> list[Column]:
+    url = F.coalesce("url", F.lit(""))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    return [_lower(host).alias("host"), path.alias("path")]
+
+
+def _lower(host: Column) -> Column:
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
+
+
+def _addressed(urls: DataFrame) -> DataFrame:
+    return urls.withColumn("address", F.concat(F.regexp_replace("host", r"\.[^.]*\z", ""), "path"))
+
+
+def _rule_table(spark: SparkSession, rules: Sequence[UrlRule] | DataFrame) -> DataFrame:
+    """One ``verdict`` per host ``suffix`` and path ``prefix``."""
+    if not isinstance(rules, DataFrame):
+        listed = json.dumps([UrlRule(*rule)._asdict() for rule in rules])
+        rules = spark.range(1).select(F.inline(F.from_json(F.lit(listed), _RULES)))
+    if not rules.where(~F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).isEmpty():
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
-    dotted_host = F.concat(F.lit("."), "host")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
-    fits = [
-        F.when(
-            dotted_host.endswith(f".{host.lower()}") & F.col("path").startswith(path),
-            F.struct(F.lit(host + path).alias("rule"), F.lit(verdict).alias("verdict")),
-        )
-        for verdict, host, path in ranked
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    keyed = rules.groupBy(_lower(F.col("host")).alias("suffix"), F.col("path").alias("prefix"))
+    verdict = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+    return carry_over(keyed.agg(verdict.alias("verdict")))
+
+
+def _longest_fits(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` and ``verdict`` of each URL ``number`` that some rule fits.
+
+    A URL is looked up under each ending of its host, and there under the start of its path, once
+    for each length that the host's rules have. So it never meets the many rules that do not fit.
+    """
+
+    def n_labels(host: str) -> Column:
+        return F.regexp_count(host, F.lit(r"\.")) + 1
+
+    small, deepest = fits_broadcast(rules), rules.agg(F.max(n_labels("suffix"))).first()[0] or 1
+    depths = F.sequence(F.lit(1), F.least(n_labels("host"), F.lit(deepest)))
+    endings = urls.withColumn("depth", F.explode(depths))
+    endings = endings.selectExpr("number", "path", "substring_index(host, '.', -depth) as suffix")
+    lengths = rules.select("suffix", F.length("prefix").alias("length")).distinct()
+    starts = lookup_join(endings, lengths, ["suffix"], small=small)
+    starts = starts.select("number", "suffix", F.left("path", "length").alias("prefix"))
+    rule = F.concat("suffix", "prefix").alias("rule")
+    longest = F.max(F.struct(F.length(rule), F.col("verdict") == BLOCK, rule, "verdict"))
+    fits = lookup_join(starts, rules, ["suffix", "prefix"], small=small).groupBy("number")
+    return fits.agg(longest.alias("fit")).select("number", "fit.rule", "fit.verdict")

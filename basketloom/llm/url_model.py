@@ -3,12 +3,17 @@
 Each class has a variable-order Markov model: contexts seen too rarely are pruned, and the others
 are blended with their shorter forms by Witten-Bell smoothing. A URL's ratio is the mean, over its
 characters, of the log likelihood under the rejected model less that under the accepted one.
+
+Hosts are dealt into folds, and the models have one edition that leaves out each fold. Every URL is
+scored by the edition that never saw its host. So the calibration, which is fitted on the examples'
+own scores, tells how the models do on new hosts and not how well they remember old ones.
 """
 
 import math
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from basketloom.llm.frames import pack, unpack
@@ -16,12 +21,13 @@ from basketloom.runtime.joins import fits_broadcast, lookup_join
 from basketloom.runtime.workspace import carry_over
 
 CLASSES = ("accepted", "rejected")
+N_FOLDS = 4
+# The standard errors on either side of a probability: a confidence of 95% in each bound.
+CONFIDENCE_ERRORS = 1.645
 
 _START, _END = "\x02", "\x03"
 # Visible ASCII less the capitals and nine digits, one sign for all the rest, and the end mark.
 _ALPHABET_SIZE = 94 - 26 - 9 + 1 + 1
-# One distinct address in so many is kept from the counts, to calibrate on.
-_CALIBRATION_EVERY = 4
 _RATIO_DIGITS = 2
 
 
@@ -44,47 +50,76 @@ def _with_suffixes(grams: DataFrame, order: int) -> DataFrame:
     return grams.withColumn("suffix", F.explode(suffixes)).withColumn("context", context)
 
 
+class Calibration(NamedTuple):
+    """A logistic curve over the ratio, and the ``variance`` of its log odds as a polynomial."""
+
+    slope: float
+    intercept: float
+    variance: tuple[float, float, float]
+
+    def probability(self, ratio: Column, errors: float) -> Column:
+        """The curve, moved by so many standard errors."""
+        constant, linear, square = self.variance
+        error = F.sqrt(F.abs(constant + ratio * (linear + ratio * square)))
+        return 1 / (1 + F.exp(-(self.slope * ratio + self.intercept + errors * error)))
+
+
 @dataclass(frozen=True)
 class UrlModel:
-    """Counts per class of each ``suffix`` and ``context``, and a logistic calibration.
+    """Counts per ``edition`` and class of each ``suffix`` and ``context``, and a calibration.
 
-    ``calibration`` is a slope and an intercept, or None if a class had no examples for it.
+    There is no calibration if the models do not tell the classes apart on hosts they never saw.
     """
 
     order: int
     counts: DataFrame
     contexts: DataFrame
-    calibration: tuple[float, float] | None = None
+    calibration: Calibration | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``log_ratio`` and the calibrated ``block_probability`` to rows with an ``address``.
+        """Add ``log_ratio`` and ``block_probability`` to rows with a ``host`` and an ``address``.
 
-        The characters of a URL are summed up where they lie, so no more than a sum is shuffled.
+        Also adds the bounds ``low_probability`` and ``high_probability``. All are null where the
+        host's edition has no examples of a class. The characters of a URL are summed up where they
+        lie, so no more than a sum is shuffled.
         """
         number = F.monotonically_increasing_id().alias("number")
-        numbered = carry_over(pack(rows, "address", number))
-        grams = numbered.select("number", F.explode(_grams(self.order)).alias("gram"))
-        ratios = carry_over(self._gram_ratios(grams.select("gram").distinct()))
-        means = lookup_join(grams, ratios, ["gram"]).groupBy("number")
+        numbered = carry_over(pack(rows, "address", _fold().alias("edition"), number))
+        grams = numbered.select("number", "edition", F.explode(_grams(self.order)).alias("gram"))
+        ratios = carry_over(self._gram_ratios(grams.drop("number").distinct()))
+        means = lookup_join(grams, ratios, ["edition", "gram"]).groupBy("number")
         means = means.agg(F.avg("ratio").cast("double").alias("mean"))
-        probability = F.lit(None).cast("double")
-        if self.calibration is not None:
-            slope, intercept = self.calibration
-            probability = 1 / (1 + F.exp(-(slope * F.col("mean") + intercept)))
-        scored = numbered.join(means, "number")
-        return unpack(scored, log_ratio=F.col("mean"), block_probability=probability)
+
+        def probability(errors: float) -> Column:
+            if self.calibration is None:
+                return F.lit(None).cast("double")
+            return self.calibration.probability(F.col("mean"), errors)
+
+        return unpack(
+            numbered.join(means, "number"),
+            log_ratio=F.col("mean"),
+            block_probability=probability(0),
+            low_probability=probability(-CONFIDENCE_ERRORS),
+            high_probability=probability(CONFIDENCE_ERRORS),
+        )
 
     def _gram_ratios(self, grams: DataFrame) -> DataFrame:
         small = fits_broadcast(self.counts) and fits_broadcast(self.contexts)
         steps = _with_suffixes(grams, self.order)
-        steps = lookup_join(steps, self.counts, ["suffix"], "left", small)
-        steps = lookup_join(steps, self.contexts, ["context"], "left", small).fillna(0)
+        steps = lookup_join(steps, self.counts, ["edition", "suffix"], "left", small)
+        steps = lookup_join(steps, self.contexts, ["edition", "context"], "left", small).fillna(0)
         numbers = [name for name in steps.columns if name.startswith(CLASSES)]
         shortest_first = F.sort_array(F.collect_list(F.struct(F.length("suffix"), *numbers)))
         accepted, rejected = (F.log(_probability(F.col("steps"), name)) for name in CLASSES)
+        both_known = F.least(*(F.col("steps")[0][f"{name}_total"] for name in CLASSES)) > 0
         # Decimals add up exactly, so that no score depends on the order of the rows.
-        ratio = (rejected - accepted).cast("decimal(8, 5)").alias("ratio")
-        return steps.groupBy("gram").agg(shortest_first.alias("steps")).select("gram", ratio)
+        ratio = F.when(both_known, rejected - accepted).cast("decimal(8, 5)")
+        blended = steps.groupBy("edition", "gram").agg(shortest_first.alias("steps"))
+        return blended.withColumn("ratio", ratio).drop("steps")
+
+
+def _fold() -> Column:
+    return (F.crc32(F.col("host").cast("binary")) % N_FOLDS).cast("int")
 
 
 def _probability(steps: Column, name: str) -> Column:
@@ -99,40 +134,49 @@ def _probability(steps: Column, name: str) -> Column:
 
 
 def fit_url_model(examples: DataFrame, order: int = 5, min_context_count: int = 3) -> UrlModel:
-    """Count and calibrate on all rows of ``address`` and boolean ``rejected``; null is no label."""
+    """Count and calibrate on rows of ``host``, ``address`` and ``rejected``; null is no label."""
     if order < 1:
         raise ValueError("order must be at least 1")
-    examples = examples.select("address", "rejected").where(F.col("rejected").isNotNull())
-    calibrates = F.pmod(F.xxhash64(_spelling(F.col("address"))), F.lit(_CALIBRATION_EVERY)) == 0
+    examples = examples.select("host", "address", "rejected").dropna()
     per_class = [
         F.count_if(~F.col("rejected")).alias("accepted"),
         F.count_if("rejected").alias("rejected"),
     ]
-    grams = examples.where(~calibrates).withColumn("gram", F.explode(_grams(order)))
+    grams = examples.select("rejected", _fold().alias("fold"), _grams(order).alias("gram"))
+    grams = grams.withColumn("gram", F.explode("gram")).groupBy("fold", "gram").agg(*per_class)
+    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(N_FOLDS - 1)), F.col("fold"))
     counts = carry_over(
-        _with_suffixes(grams.groupBy("gram").agg(*per_class), order)
-        .groupBy("suffix", "context")
+        _with_suffixes(grams.withColumn("edition", F.explode(other_folds)), order)
+        .groupBy("edition", "suffix", "context")
         .agg(*(F.sum(name).alias(name) for name in CLASSES))
     )
-    contexts = counts.groupBy("context").agg(
+    contexts = counts.groupBy("edition", "context").agg(
         *(F.when(F.sum(n) >= min_context_count, F.sum(n)).alias(f"{n}_total") for n in CLASSES),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in CLASSES),
     )
     contexts = contexts.dropna(how="all", subset=[f"{name}_total" for name in CLASSES])
     model = UrlModel(order, counts.drop("context"), carry_over(contexts))
+    return replace(model, calibration=_platt_scaling(_histogram(model.score(examples))))
 
-    # Ratios are logarithms of counts, so there are some thousands of bins at most.
-    histogram = (
-        model.score(examples.where(calibrates))
-        .select(F.round("log_ratio", _RATIO_DIGITS).alias("ratio"), "rejected")
-        .groupBy("ratio")
-        .agg(*per_class)
+
+def _histogram(scored: DataFrame) -> list[Row]:
+    """The weight of each class per ratio. Ratios are logarithms, so the bins are few.
+
+    The pages of a host are much alike, so n of them in one class weigh log2(1 + n) together.
+    """
+    ratio = F.round("log_ratio", _RATIO_DIGITS).alias("ratio")
+    n_pages = F.sum("count").over(Window.partitionBy("host", "rejected"))
+    weight = (F.col("count") / n_pages * F.log2(1 + n_pages)).cast("decimal(18, 12)")
+    counted = scored.groupBy("host", "rejected", ratio).count().dropna()
+    sums = (
+        F.sum(F.when(member, F.col("weight")).otherwise(0)).cast("double").alias(name)
+        for name, member in zip(CLASSES, (~F.col("rejected"), F.col("rejected")))
     )
-    return replace(model, calibration=_platt_scaling(sorted(histogram.collect())))
+    return sorted(counted.withColumn("weight", weight).groupBy("ratio").agg(*sums).collect())
 
 
-def _platt_scaling(bins: list[Row]) -> tuple[float, float] | None:
-    """Fit a logistic curve by Newton's method, with Platt's softened targets."""
+def _platt_scaling(bins: list[Row]) -> Calibration | None:
+    """Fit a rising logistic curve by Newton's method, with Platt's softened targets."""
     accepted, rejected = (sum(row[name] for row in bins) for name in CLASSES)
     if not accepted or not rejected:
         return None
@@ -147,9 +191,11 @@ def _platt_scaling(bins: list[Row]) -> tuple[float, float] | None:
         w, wx, wxx = (_moment(bins, weights, power) for power in range(3))
         e, ex = (_moment(bins, errors, power) for power in range(2))
         w, wxx = w + 1e-6, wxx + 1e-6
-        slope += (w * ex - wx * e) / (w * wxx - wx * wx)
-        intercept += (wxx * e - wx * ex) / (w * wxx - wx * wx)
-    return slope, intercept
+        determinant = w * wxx - wx * wx
+        slope += (w * ex - wx * e) / determinant
+        intercept += (wxx * e - wx * ex) / determinant
+    variance = wxx / determinant, -2 * wx / determinant, w / determinant
+    return Calibration(slope, intercept, variance) if slope > 0 and len(bins) > 1 else None
 
 
 def _moment(bins: list[Row], values: list[float], power: int) -> float:
