@@ -4,9 +4,10 @@ Totals are sums, so a batch of changes is summarized as what it adds and what it
 commit costs what the batch holds plus one row per group; the corpus is never counted again.
 """
 
+import re
 from base64 import b64decode
-from collections.abc import Iterator, Mapping
-from functools import partial, reduce
+from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, partial, reduce
 from pathlib import Path
 from uuid import uuid4
 
@@ -29,6 +30,11 @@ TOTALS_SCHEMA = (
 # How the public byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode white space. The pattern takes a run of it, less its last character if text follows.
+_SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_GAP_CHARS = 1_000
+_LONG_GAP = re.compile(f"(?<![{_SPACES}])([{_SPACES}]{{{_LONG_GAP_CHARS},}})(?![^{_SPACES}])")
+
 
 def count_tokens(docs: DataFrame, rank_files: Mapping[str, str | Path]) -> DataFrame:
     """One row per document and tokenizer, with ``tokenizer``, ``n_bytes`` and ``n_tokens``.
@@ -41,12 +47,9 @@ def count_tokens(docs: DataFrame, rank_files: Mapping[str, str | Path]) -> DataF
     vocabularies = [_read_ranks(rank_files[version]) for version in versions]
 
     def counts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encodings = [
-            tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-            for name, ranks in zip(versions, vocabularies)
-        ]
+        counters = list(map(_TokenCounter, vocabularies))
         for texts in columns:
-            yield batches.in_slices(partial(_count, encodings), texts)
+            yield batches.in_slices(partial(_count, counters), texts)
 
     counted = pack(docs, F.arrow_udf(counts, "array<long>")("text").alias("counts"))
     return unpack(
@@ -62,15 +65,35 @@ def _read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
-def _count(encodings: list[tiktoken.Encoding], texts: pa.Array) -> pa.Array:
+class _TokenCounter:
+    """The encoder's own matcher overflows on a huge gap, so such pieces are cut out for it."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
+        self._encode = self._encoder(SPLIT_PATTERN)
+
+    def count(self, text: str) -> int:
+        if len(text) < _LONG_GAP_CHARS:
+            return len(self._encode(text))
+        parts = _LONG_GAP.split(text)
+        gaps = (self._encode_piece(gap) for gap in parts[1::2])
+        return sum(map(len, map(self._encode, parts[::2]))) + sum(map(len, gaps))
+
+    @cached_property
+    def _encode_piece(self) -> Callable[[str], list[int]]:
+        return self._encoder("(?s).+")
+
+    def _encoder(self, pattern: str) -> Callable[[str], list[int]]:
+        bpe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return bpe.encode_ordinary
+
+
+def _count(counters: list[_TokenCounter], texts: pa.Array) -> pa.Array:
     segments = batches.split_segments(texts)
     distinct = segments.vocabulary.to_numpy(False)
-    sizes = (
-        np.fromiter(map(len, map(encoding.encode_ordinary, distinct)), np.int64, len(distinct))
-        for encoding in encodings
-    )
+    sizes = (np.fromiter(map(each.count, distinct), np.int64, len(distinct)) for each in counters)
     totals = np.stack([segments.row_sums(size[segments.codes]) for size in sizes], axis=1)
-    return batches.lists_of(totals.ravel(), np.arange(len(texts) + 1) * len(encodings))
+    return batches.lists_of(totals.ravel(), np.arange(len(texts) + 1) * len(counters))
 
 
 def signed_deltas(

@@ -23,6 +23,8 @@ def test_counts_equal_those_of_whole_texts(spark, rank_files):
     rng = random.Random(0)
     parts = [" ", "  ", "\n", "\t", "\xa0", "it", "'s", "42", "é", "語", "!", "<|endoftext|>"]
     noise = ["".join(rng.choices(parts, k=25)) for _ in range(300)]
+    gaps = ["".join(rng.choices(" \n\t\xa0\u3000", k=n)) for n in (999, 1_000, 1_001, 30_000)]
+    noise += [f"{a}{gap}{b}" for gap in gaps for a in ("", "é") for b in ("", "b", " b", "\x1c")]
     rows = [*enumerate([None, "", prose(0, 80_000), *noise]), (None, "twice"), (None, "twice")]
     expected = []
     for version, path in rank_files.items():
@@ -38,6 +40,13 @@ def test_counts_equal_those_of_whole_texts(spark, rank_files):
     assert_rows(count_tokens(frame(spark, [], DOCS), rank_files), [])
 
 
+def test_a_gap_of_a_million_characters_is_counted_exactly(spark, rank_files):
+    rows = [(1, f"a{' ' * 1_100_001}b"), (2, f"a{chr(10) * 1_100_001}b")]
+    counted = count_tokens(frame(spark, rows, DOCS), {"v1": rank_files["v1"]})
+    # This vocabulary has " b" and a pair of line feeds, but no longer run of either character.
+    assert_rows(counted.select("doc_id", "n_tokens"), [(1, 1_100_002), (2, 550_003)])
+
+
 @pytest.mark.parametrize("order", ["abcdab", "dcbac"])
 def test_batches_count_once_in_any_order(spark, tmp_path, order):
     def counts(*rows):
