@@ -4,7 +4,7 @@ A text is cut into the pieces whose log scores have the highest sum. A double-ar
 pieces that fit at each character, and the Viterbi algorithm picks the best path through them.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +26,8 @@ _FALLBACK = -1
 # The lattice takes about a hundred times the memory of its text, so it is built in parts.
 _LATTICE_BYTES = 256 * 1024
 _IDS_AT_A_TIME = 1 << 20
+# Few stretches of a lattice are longer than this, so a plain loop finishes them faster than arrays.
+_ARRAY_STEPS = 512
 
 
 class UnigramTokenizer:
@@ -66,7 +68,8 @@ class UnigramTokenizer:
         scores = np.array([model.get_score(n) for n in ids])
         if (scores == np.round(scores)).all():
             weights = 1 / np.arange(1, len(ids) + 1)
-            scores = np.log(weights / weights.sum())
+            # In single precision, as a model file has them, so that their sums and ties are exact.
+            scores = np.log(weights / weights.sum()).astype(np.float32).tolist()
         pieces = dict(zip(ids, zip(map(model.id_to_piece, ids), scores)))
         return cls(pieces, [n for n in range(len(model)) if model.is_byte(n)])
 
@@ -151,15 +154,22 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.n
 
     best = np.full(len(positions), -np.inf)
     previous = positions.copy()
-    for edge in _by_value(depths):
+    *steps, deep = _by_depth(depths)
+    for edge in steps:
         start, end = starts[edge], ends[edge]
         totals = np.where(is_cut[start], 0.0, best[start]) + scores[edge]
         np.maximum.at(best, end, totals)
         wins = totals == best[end]
         np.minimum.at(previous, end[wins], start[wins])
-
-    on_path = is_cut.copy()
-    frontier = positions[is_cut]
+    if len(deep):
+        deep = deep[np.lexsort([starts[deep], ends[deep]])]
+        totals, links, cuts = best.tolist(), previous.tolist(), is_cut.tolist()
+        for start, end, score in zip(*(column[deep].tolist() for column in (starts, ends, scores))):
+            if (total := score if cuts[start] else totals[start] + score) > totals[end]:
+                totals[end], links[end] = total, start
+        previous = np.array(links)
+
+    on_path, frontier = is_cut.copy(), positions[is_cut]
     while len(frontier):
         frontier = previous[frontier]
         frontier = frontier[~is_cut[frontier]]
@@ -168,10 +178,11 @@ def _best_path(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.n
     return chosen[np.argsort(starts[chosen])]
 
 
-def _by_value(values: np.ndarray) -> Iterator[np.ndarray]:
-    """The positions of each distinct value, from the smallest value up."""
-    order = np.argsort(values.astype(np.min_scalar_type(values.max(initial=0))), kind="stable")
-    return iter(np.split(order, np.flatnonzero(np.diff(values[order])) + 1))
+def _by_depth(depths: np.ndarray) -> list[np.ndarray]:
+    """The edges of each depth, from the smallest up, and last those beyond ``_ARRAY_STEPS``."""
+    steps = np.minimum(depths, _ARRAY_STEPS + 1).astype(np.uint16)
+    sizes = np.bincount(steps)[: _ARRAY_STEPS + 1]
+    return np.split(np.argsort(steps, kind="stable"), np.cumsum(sizes[sizes > 0]))
 
 
 def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
+import re
 import struct
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from basketloom.llm.double_array import DoubleArrayTrie
 from basketloom.llm.inputs import read_table
 from basketloom.llm.pieces import UnigramTokenizer, encode_documents
 from basketloom.llm.vocabularies import vocabulary_file
-from tests.helpers import assert_rows, frame
+from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.texts import DOCS, assert_clashing_columns_survive, prose, with_clashing_columns
 
 REPEATABLE = settings(deadline=None, derandomize=True, database=None)
@@ -58,7 +60,9 @@ def test_the_trie_finds_every_key_at_every_position(keys, text):
     )
 
 
-def test_ids_equal_those_of_the_sentencepiece_library(tmp_path):
+@pytest.mark.parametrize("array_steps", [0, 2, 512])
+def test_ids_equal_those_of_the_sentencepiece_library(tmp_path, monkeypatch, array_steps):
+    monkeypatch.setattr("basketloom.llm.pieces._ARRAY_STEPS", array_steps)
     rng = random.Random(0)
     spellings = {"▁", "▁▁", "a", "b"} | {
         rng.choice(["", "▁"]) + "".join(rng.choices("abcé", k=rng.randint(2, 4))) for _ in range(90)
@@ -111,3 +115,32 @@ def test_the_query_on_the_sample_documents(spark, data_dir):
     encoded = queries.piece_encoding(spark, data_dir).join(docs, "doc_id")
     totals = encoded.agg(F.count_if("round_trip"), F.sum("n_chars") / F.sum("n_tokens")).first()
     assert totals[0] == docs.count() and totals[1] > 2
+
+
+def test_the_query_gives_the_ids_of_a_plain_viterbi_search(spark, data_dir, tokenizer):
+    model = SentencePieceProcessor(model_file=str(vocabulary_file(queries.PIECE_MODEL)))
+    special = (model.is_byte, model.is_control, model.is_unknown)
+    normal = (n for n in range(len(model)) if not any(test(n) for test in special))
+    pieces = {model.id_to_piece(n).replace("▁", " "): n for n in normal}
+
+    def spelled(part):
+        if part in pieces:
+            return tokenizer.scores[pieces[part]], [pieces[part]]
+        in_bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in part.encode()]
+        return tokenizer.scores.min(), in_bytes
+
+    @cache
+    def best_ids(word):
+        paths = [(0.0, [])]
+        for end in range(1, len(word) + 1):
+            starts = (n for n in range(end) if word[n:end] in pieces or n == end - 1)
+            steps = ((paths[n], spelled(word[n:end])) for n in starts)
+            options = [(path[0] + step[0], path[1] + step[1]) for path, step in steps]
+            paths.append(max(options, key=lambda option: option[0]))
+        return paths[-1][1]
+
+    expected = [
+        (doc_id, [n for word in re.findall(" +[^ ]*", f" {text}") for n in best_ids(word)])
+        for doc_id, text, *_ in rows_of(read_table(spark, data_dir, "documents"))
+    ]
+    assert_rows(queries.piece_encoding(spark, data_dir).select("doc_id", "token_ids"), expected)
