@@ -4,13 +4,15 @@ import math
 import random
 import re
 from collections import Counter
+from statistics import median_high
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from basketloom.llm import queries
 from basketloom.llm.inputs import read_table
-from basketloom.llm.quality import binomial_upper_bound, judge_quality
+from basketloom.llm.quality import RULES, binomial_upper_bound, judge_quality
 from basketloom.llm.text_statistics import text_statistics
 from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.texts import DOCS, prose, with_clashing_columns, words
@@ -100,3 +102,55 @@ def test_the_query_on_the_sample_documents(spark, data_dir):
     labelled = verdicts.where("not base_failed").join(labels, "doc_id")
     kept = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[1] >= 0.95 and kept[0] < 0.7
+
+
+def measures(text):
+    """The measure of each of ``RULES``, or None for a text that fails the base rules."""
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeat_words = counts(text)
+    if n_words < 10 or 5 * n_repeat_words > n_words:
+        return None
+    n_lines = sum(bool(words(line)) for line in text.split("\n"))
+    capitals = sum(map(str.isupper, text)) / n_chars
+    repeats = [n_dup_lines / n_lines, n_repeat_words / n_words]
+    others = (n_chars - sum(map(str.isalpha, text))) / n_chars
+    return [n_symbols / n_words, *repeats, capitals, others, n_chars / n_words, n_lines / n_words]
+
+
+def proposal(examples, price):
+    """Each rule's most profitable cutoff among ``(good, measures)``; infinite if none pays."""
+    for n, rule in enumerate(RULES):
+        gains = [(values[n], -price if good else 1) for good, values in examples]
+        profits = {c: sum(gain for value, gain in gains if value > c) for c in rule.cutoffs}
+        best = max(profits.values())
+        yield median_high(c for c in profits if profits[c] == best) if best > 0 else math.inf
+
+
+def test_the_verdicts_equal_a_plain_version_of_learning_and_testing(spark, sample_tables):
+    folder = f"{sample_tables}/sf0.1"
+    docs = [(*row[:3], measures(row[1])) for row in rows_of(read_table(spark, folder, "documents"))]
+    labels = dict(rows_of(read_table(spark, folder, "labels").select("doc_id", "quality")))
+    labelled = [doc for good in (0, 1) for doc in docs if doc[3] and labels.get(doc[0]) == good]
+    proposing, holdouts = [], {}
+    for (text, lang), example in {d[1:3]: (labels[d[0]], d[3]) for d in labelled}.items():
+        key = int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), signed=True)
+        (holdouts.setdefault(lang, []) if key % 3 else proposing).append(example)
+
+    def passes(values, cutoffs):
+        return all(value <= cutoff for value, cutoff in zip(values, cutoffs))
+
+    def certified(holdout):
+        for cutoffs in (list(proposal(proposing, price)) for price in (25, 5, 1)):
+            rejected = [good for good, values in holdout if not passes(values, cutoffs)]
+            n, lost = sum(good for good, _ in holdout), sum(rejected)
+            tail = sum(math.comb(n, k) * 0.05**k * 0.95 ** (n - k) for k in range(lost + 1))
+            if tail > 0.05 / len(holdouts):
+                return
+            yield 2 * lost - len(rejected), cutoffs
+
+    chosen = {
+        lang: min(certified(holdout), key=lambda option: option[0], default=(0, []))[1]
+        for lang, holdout in holdouts.items()
+    }
+    assert sum(map(bool, chosen.values())) > 1
+    expected = [(n, bool(v) and passes(v, chosen.get(lang, []))) for n, _, lang, v in docs]
+    assert_rows(queries.quality_verdicts(spark, folder).select("doc_id", "kept"), expected)

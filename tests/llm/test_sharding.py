@@ -3,11 +3,44 @@ from collections import Counter
 import pytest
 import xxhash
 
+from basketloom.llm import queries
+from basketloom.llm.inputs import read_table
 from basketloom.llm.sharding import assign_shards, lookup_table, shard_names, write_shards
 from tests.helpers import assert_rows, frame, plan_of, rows_of
 from tests.llm.texts import DOCS, assert_clashing_columns_survive, with_clashing_columns
 
 
+def plain_table(shards, size):
+    """Every shard lists all slots by preference, and in each turn takes its first free one."""
+
+    def preferences(name):
+        offset, skip = (xxhash.xxh64_intdigest(name.encode(), seed) for seed in (0, 1))
+        return ((offset + n * (skip % (size - 1) + 1)) % size for n in range(size))
+
+    lists, owners = [(name, preferences(name)) for name in sorted(shards)], [None] * size
+    for turn in range(size):
+        name, wishes = lists[turn % len(lists)]
+        owners[next(slot for slot in wishes if owners[slot] is None)] = name
+    return owners
+
+
+def slot_of(doc_id, size):
+    bits = xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+    return (bits - (bits >> 63 << 64)) % size
+
+
+@pytest.mark.parametrize(("shards", "size"), [("a", 2), ("cab", 7), ("abcdefg", 7), ("xy", 1_009)])
+def test_the_table_equals_plain_turn_taking(shards, size):
+    assert lookup_table(shards, size) == plain_table(shards, size)
+
+
+def test_the_query_places_every_sample_document(spark, data_dir):
+    owners = plain_table(shard_names(64), 65_537)
+    docs = rows_of(read_table(spark, data_dir, "documents").select("doc_id", "n_chars"))
+    expected = [(n, slot_of(n, 65_537), owners[slot_of(n, 65_537)], size) for n, size in docs]
+    assert_rows(queries.document_shards(spark, data_dir), expected)
+
+
 def test_shares_differ_by_one_slot_at_most():
     shares = Counter(lookup_table(shard_names(64)))
     assert len(shares) == 64 and max(shares.values()) - min(shares.values()) == 1
@@ -32,8 +65,7 @@ def test_rows_are_placed_by_their_key_without_a_shuffle(spark):
     docs = with_clashing_columns(spark, [(*row, "old") for row in rows], f"{DOCS}, shard string")
     assigned, owners = assign_shards(docs, list("abc"), table_size=101), lookup_table("abc", 101)
 
-    slots = [xxhash.xxh64_intdigest(n.to_bytes(8, "little", signed=True), 42) for n, _ in rows]
-    slots = [(bits - (bits >> 63 << 64)) % 101 for bits in slots]
+    slots = [slot_of(n, 101) for n, _ in rows]
     expected = [(*row, slot, owners[slot]) for row, slot in zip(rows, slots)]
     assert_rows(assigned.select("doc_id", "text", "slot", "shard"), expected)
     assert_clashing_columns_survive(assigned.toArrow())
