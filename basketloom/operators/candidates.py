@@ -5,30 +5,51 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import broadcast_if, fits_broadcast, lookup_join, task_count
+from basketloom.runtime.joins import lookup_join, task_count
 
 
-def candidate_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def candidate_itemsets(
+    itemsets: DataFrame, by: Sequence[str] = (), small: bool | None = None
+) -> DataFrame:
     """Each set whose subsets with one item fewer are all among ``itemsets``, once.
 
-    The input may mix sizes; all levels are extended together. Two sets that differ only in their
-    last item propose their union, which stands if its other subsets are present as well.
+    The input may mix sizes; all levels are extended together. Pass ``small`` if the single items
+    have been measured against the broadcast limit already.
     """
-    known = itemsets.select(*by, "items")
-    small = fits_broadcast(known)
-    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
-    last = F.element_at("items", -1)
-
-    spread = known.repartition(task_count(known), *by, "items")
-    left = spread.select(*by, "items", prefix, last.alias("last"))
-    right = known.select(*by, prefix, last.alias("added"))
-    unions = lookup_join(left, right, [*by, "prefix"], small=small).where("last < added")
-
-    # Leaving out the added item gives the set itself, so a pair has one row to be counted too.
-    tests = unions.withColumn("left_out", F.explode(F.array_append("prefix", F.col("added"))))
-    union = F.array_append("items", F.col("added"))
-    subsets = tests.withColumn("subset", F.array_remove(union, F.col("left_out")))
-    others = broadcast_if(small, known.withColumnRenamed("items", "subset"))
-    present = subsets.join(others, [*by, "subset"], "left_semi")
-    complete = present.groupBy(*by, "items", "added").count().where("count = size(items)")
-    return complete.select(*by, union.alias("items"))
+    singles = itemsets.where(F.size("items") == 1)
+    singles = singles.select(*by, F.col("items")[0].alias("item"), F.size("items").alias("level"))
+    spread = singles.repartition(task_count(singles), *by, "item")
+    partners = singles.withColumnRenamed("item", "other")
+    pairs = lookup_join(spread, partners, [*by, "level"], small=small).where("item < other")
+    pairs = pairs.select(*by, F.array("item", "other").alias("items"))
+    return pairs.unionByName(larger_candidates(itemsets, by))
+
+
+def larger_candidates(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``candidate_itemsets`` of three or more items."""
+    families = extensions(itemsets.where(F.size("items") > 1), by)
+    members = families.select(*by, "prefix", F.explode("endings").alias("ending"))
+    return members.select(*by, F.array_append("prefix", F.col("ending")).alias("items"))
+
+
+def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each set as a ``prefix``, with the sorted later items, its ``endings``, that make candidates.
+
+    A set asks each of its subsets with one item fewer by which later items that subset is known to
+    grow. The endings are what all of them answer. No union is listed only to be thrown away.
+    """
+    members = itemsets.select(*by, "items", F.explode("items").alias("item"))
+    subsets = members.groupBy(*by, F.expr("array_remove(items, item) as subset"))
+    known = subsets.agg(F.expr("sort_array(collect_list(item)) as grows")).where("size(grows) > 1")
+    answers = (
+        known.selectExpr("*", "size(filter(grows, g -> g < element_at(subset, -1))) as n_earlier")
+        .selectExpr("*", "posexplode(grows) as (position, item)")
+        .withColumn("skipped", F.expr("greatest(position + 1, n_earlier)"))
+        .where("skipped < size(grows)")
+        .groupBy(*by, F.expr("sort_array(array_append(subset, item)) as prefix"))
+        .agg(F.expr("collect_list(slice(grows, skipped + 1, size(grows))) as answers"))
+        .where("size(answers) = size(prefix)")
+    )
+    # Exploding a list of one keeps Spark from intersecting again for the filter.
+    agreed = "explode(array(aggregate(answers, answers[0], (a, b) -> array_intersect(a, b))))"
+    return answers.select(*by, "prefix", F.expr(agreed).alias("endings")).where("size(endings) > 0")

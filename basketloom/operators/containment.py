@@ -26,6 +26,7 @@ from basketloom.runtime.joins import (
     cogroup_in_blocks,
     lookup_join,
     materialize_measured,
+    within_broadcast_limit,
 )
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import materialize
@@ -49,7 +50,8 @@ class SetMatcher:
 
     A basket matches a set when it holds every item in the array ``holding``, does not hold the item
     ``lacking``, and agrees on the ``by`` columns. ``order`` decides which match is the first.
-    Items on both sides are compared as ``item_type``.
+    Items on both sides are compared as ``item_type``. The sets are stored and measured, unless
+    they are distinct and ``max_bytes``, a proven bound on their size as text, fits a broadcast.
     """
 
     def __init__(
@@ -60,6 +62,7 @@ class SetMatcher:
         by: Sequence[str] = (),
         order: Sequence[Column] = (),
         item_type: DataType = StringType(),
+        max_bytes: int | None = None,
     ) -> None:
         self._by = list(by)
         self._item_type = item_type
@@ -70,8 +73,11 @@ class SetMatcher:
         }
         # Sets of equal size are tested fastest together.
         order = order or [F.size(holding)]
-        numbered = sets.withColumn("_set", F.monotonically_increasing_id())
-        self._sets, n_sets, self._small = materialize_measured(numbered)
+        self._sets = sets.withColumn("_set", F.monotonically_increasing_id())
+        self._small = max_bytes is not None and within_broadcast_limit(sets.sparkSession, max_bytes)
+        self._stored = not self._small
+        if self._stored:
+            self._sets, n_sets, self._small = materialize_measured(self._sets)
         if self._small:
             self._join = _BroadcastJoin(self._sets.withColumns(conditions), order)
         else:
@@ -86,20 +92,26 @@ class SetMatcher:
         weights = {"freq": F.lit(1), **weights}
         names = list(weights)
         sums = [F.sum(name).alias(name) for name in names]
+        # Sets that were never stored have no lasting number, so they are their own key.
+        key = ["_set"] if self._stored else self._sets.drop("_set").columns
 
         def add_up(sets, index, blocks):
             totals = np.zeros((len(names), sets.num_rows), np.int64)
             for block in blocks:
                 totals += kernels.weight_totals(index, block, names)
-            yield pa.table([sets["_set"], *totals], ["_set", *names]).filter(totals.any(axis=0))
+            partial = pa.table([*sets.select(key).columns, *totals], [*key, *names])
+            yield partial.filter(totals.any(axis=0))
 
         rows = self._rows(baskets, {name: weight.cast("long") for name, weight in weights.items()})
         if not self._small:
             rows = rows.groupBy("items", "_group").agg(*sums)
-        schema = _schema_of(self._sets.select("_set"), rows.select(*names))
-        totals = self._join.run(rows, add_up, schema).groupBy("_set").agg(*sums)
-        counted = self._sets.join(broadcast_if(self._small, totals), "_set", "left")
-        return counted.fillna(0, names).drop("_set")
+        schema = _schema_of(self._sets.select(*key), rows.select(*names))
+        partials = self._join.run(rows, add_up, schema)
+        if not self._stored:
+            zeros = self._sets.select(*key, *(F.lit(0) for _ in names))
+            return partials.union(zeros).groupBy(*key).agg(*sums)
+        totals = broadcast_if(self._small, partials.groupBy(*key).agg(*sums))
+        return self._sets.join(totals, "_set", "left").fillna(0, names).drop("_set")
 
     def first(self, baskets: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
         """Each basket's unique ``key`` with ``columns`` of its first matching set, or nulls."""

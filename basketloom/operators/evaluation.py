@@ -17,15 +17,15 @@ from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import materialize
 
 
-def mining_summary(baskets: DataFrame, model: ItemsetModel) -> DataFrame:
+def mining_summary(model: ItemsetModel) -> DataFrame:
     """Per set size ``level``: ``n_candidates``, ``n_itemsets``, ``n_rules`` and ``n_kept``."""
     rules = association_rules(model.itemsets)
     set_level, rule_level = F.size("items"), F.size("antecedent") + 1
     return _tally(
         "level",
-        baskets.sparkSession.range(1).select(F.lit(1).alias("level")),
+        rules.sparkSession.range(1).select(F.lit(1).alias("level")),
         _ones(model.census.items, F.lit(1).alias("level"), "n_candidates"),
-        _ones(counted_candidates(baskets, model), set_level.alias("level"), "n_candidates"),
+        _ones(counted_candidates(model), set_level.alias("level"), "n_candidates"),
         _ones(model.itemsets, set_level.alias("level"), "n_itemsets"),
         _ones(rules, rule_level.alias("level"), "n_rules"),
         _ones(prune_rules(rules), rule_level.alias("level"), "n_kept"),

@@ -28,9 +28,13 @@ def true_counts(baskets: DataFrame, itemsets: DataFrame, known: DataFrame) -> Da
     return looked_up.dropna().unionByName(count_support(baskets, missing))
 
 
-def counted_candidates(baskets: DataFrame, model: ItemsetModel) -> DataFrame:
-    """Every set whose subsets are all frequent, with its true ``freq`` and ``is_frequent``."""
-    counts = true_counts(baskets, candidate_itemsets(model.itemsets), model.counted)
+def counted_candidates(model: ItemsetModel) -> DataFrame:
+    """Every set whose subsets are all frequent, with its true ``freq`` and ``is_frequent``.
+
+    Mining has counted them all, but for the pairs that no basket holds.
+    """
+    candidates = candidate_itemsets(model.itemsets, small=model.census.small or None)
+    counts = candidates.join(model.counted, "items", "left").fillna(0, "freq")
     is_frequent = model.support.reached_by(F.col("freq"), F.lit(model.census.n_baskets))
     return counts.withColumn("is_frequent", is_frequent)
 

@@ -71,7 +71,7 @@ def weight_totals(index: SetIndex, block: pa.RecordBatch, weights: Sequence[str]
     planes = [_weight_planes(block[name].to_numpy()) for name in weights]
     for sets, hits in _hits(index, block):
         for total, weight in zip(totals, planes):
-            total[sets] = sum(value * _bit_counts(hits & plane) for value, plane in weight)
+            total[sets] = sum(n * _bit_counts(hits[:, words] & bits) for n, words, bits in weight)
     return totals
 
 
@@ -167,12 +167,16 @@ def _set_cells(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[cells >> 6], words[cells >> 6] * 64 + (cells & 63)
 
 
-def _weight_planes(weights: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Integer weights as signed powers of two, each with the baskets whose weight includes it."""
+def _weight_planes(weights: np.ndarray) -> list[tuple[int, np.ndarray | slice, np.ndarray]]:
+    """Weights as signed powers of two, each with the words and bits of the baskets that have it."""
     magnitudes = np.abs(weights)
     planes = [
         (sign << power, _bit_row((np.sign(weights) == sign) & (magnitudes >> power & 1 == 1)))
         for sign in (1, -1)
         for power in range(int(magnitudes.max()).bit_length())
     ]
-    return [(value, plane) for value, plane in planes if plane.any()]
+    used = ((value, np.flatnonzero(plane), plane) for value, plane in planes if plane.any())
+    return [
+        (value, words, plane[words]) if 4 * len(words) < len(plane) else (value, slice(None), plane)
+        for value, words, plane in used
+    ]

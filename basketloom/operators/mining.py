@@ -29,12 +29,14 @@ class ItemsetModel:
     or not. That includes every set whose subsets are all frequent, except pairs that no basket
     holds. A single item's count is its occurrences, so repeats within a basket raise it; remove
     them before mining for textbook counts. ``larger`` may hold the frequent rows of ``counted``.
+    ``paired`` may list items, beside the frequent ones, among all of which every pair is known too.
     """
 
     census: Census
     support: Support
     counted: DataFrame
     larger: DataFrame | None = None
+    paired: DataFrame | None = None
 
     @property
     def frequent_items(self) -> DataFrame:
@@ -100,5 +102,5 @@ def mine_rows(
 def mine_counted(baskets: DataFrame, census: Census, support: Support) -> ItemsetModel:
     """Mine baskets whose items are counted already."""
     frequent = partial(census.frequent, support=support)
-    found = search(baskets, frequent(census.items), frequent, census.by)
+    found = search(baskets, frequent(census.items), frequent, census.by, small=census.small)
     return ItemsetModel(census, support, found.counted, found.qualified)

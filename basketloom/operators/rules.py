@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.ratios import ratio_at_least, wide
@@ -26,11 +26,19 @@ def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every rule with one consequent, with no minimum confidence.
 
     ``confidence`` is the set's ``freq`` over ``antecedent_freq``. An antecedent that is missing
-    from the itemsets gives no rule.
+    from the itemsets gives no rule. Each set goes to its subsets, and with no consequent to itself,
+    so the model is read once and a set meets no more rules than there are frequent items.
     """
-    members = itemsets.where(F.size("items") > 1).withColumn("consequent", F.explode("items"))
-    antecedent = F.array_remove("items", F.col("consequent")).alias("antecedent")
-    return _with_confidence(members.select(*by, antecedent, "consequent", "freq"), itemsets, by)
+    consequents = F.expr("explode(array_append(if(size(items) > 1, items, array()), null))")
+    antecedent = F.expr("if(consequent is null, items, array_remove(items, consequent))")
+    own_count = F.expr("max(if(consequent is null, freq, null))")
+    return (
+        itemsets.withColumn("consequent", consequents)
+        .select(*by, antecedent.alias("antecedent"), "consequent", "freq")
+        .withColumn("antecedent_freq", own_count.over(Window.partitionBy(*by, "antecedent")))
+        .dropna(subset=["consequent", "antecedent_freq"])
+        .withColumn("confidence", F.col("freq") / F.col("antecedent_freq"))
+    )
 
 
 def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +105,7 @@ def bundle_rules(itemsets: DataFrame, min_confidence: float, min_bundle: int = 2
     splits = splits.withColumn("consequent", consequent).select(
         F.array_except("items", "consequent").alias("antecedent"), "consequent", "freq"
     )
-    rules = _with_confidence(splits, itemsets, ())
+    rules = _with_confidence(splits, itemsets)
     return rules.where(ratio_at_least("freq", "antecedent_freq", min_confidence))
 
 
@@ -139,9 +147,7 @@ def compare_rules(saved: DataFrame, new: DataFrame) -> DataFrame:
     return before.join(after, key, "full").withColumn("status", status)
 
 
-def _with_confidence(splits: DataFrame, itemsets: DataFrame, by: Sequence[str]) -> DataFrame:
-    antecedents = itemsets.select(
-        *by, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_freq")
-    )
-    rules = splits.join(antecedents, [*by, "antecedent"])
+def _with_confidence(splits: DataFrame, itemsets: DataFrame) -> DataFrame:
+    antecedents = itemsets.selectExpr("items as antecedent", "freq as antecedent_freq")
+    rules = splits.join(antecedents, "antecedent")
     return rules.withColumn("confidence", F.col("freq") / F.col("antecedent_freq"))

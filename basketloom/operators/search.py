@@ -1,10 +1,11 @@
 """The level-wise search for itemsets (Agrawal and Srikant, 1994), several levels to a pass.
 
-The baskets are cut down once to codes for the promising items, and stay where they lie; only
-partial counts are shuffled. The first pass counts the pairs that occur. After that, qualifying sets
-that differ only in their last item form a family, and every larger qualifying set is the union of
-some members of one family. A pass counts such unions for as many levels as it can afford (Lin, Lee
-and Hsueh, 2012). Codes rise with an item's count, which keeps the families small (Zaki, 2000).
+The baskets are cut down once to codes for the promising items, with copies merged; after that only
+partial counts are shuffled. The first pass counts the pairs that occur. Then each qualifying set
+forms a family with its endings: the later items with which all subsets of the union qualify too.
+Every larger qualifying set is one such set and some of its endings. A pass counts these unions for
+as many levels as it can afford (Lin, Lee and Hsueh, 2012). Codes rise with an item's count, which
+keeps the families small (Zaki, 2000).
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,19 +15,19 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType
 
+from basketloom.operators.candidates import extensions
+from basketloom.operators.codebook import Codebook
 from basketloom.operators.containment import SetMatcher
-from basketloom.operators.dictionary import encode_baskets
 from basketloom.operators.pairs import held_pairs
 from basketloom.runtime.broadcasts import releasing_broadcasts
-from basketloom.runtime.joins import task_count
-from basketloom.runtime.numbering import number_model_rows
+from basketloom.runtime.joins import gathered_if, task_count
 from basketloom.runtime.workspace import materialize, materialize_observing
 
 # A pass counts one whole level, and further ones while it has no more sets than this in all.
-# Testing that many costs about as much as reading the baskets once more.
-SETS_PER_PASS = 40_000
+# Testing that many costs less than reading the baskets once more, and one task can extend them.
+SETS_PER_PASS = 12_000
 _MAX_LEVELS_PER_PASS = 12
 _SETS_PER_LISTING_TASK = 1_000_000
 
@@ -44,23 +45,30 @@ def search(
     qualifying: Callable[[DataFrame], DataFrame],
     by: Sequence[str] = (),
     weights: Sequence[str] = (),
+    small: bool = False,
 ) -> Findings:
     """Find every qualifying set that can be made of ``items``, rows of ``item`` and ``freq``.
 
     A set is counted per ``by`` group: ``freq`` is the number of baskets that hold it, and each
     integer column named in ``weights`` is summed over them. ``qualifying`` filters counted sets by
-    a test that a set can pass only if its subsets do, and only if some basket holds it.
+    a test that a set can pass only if its subsets do, and only if some basket holds it. Pass
+    ``small`` if the items are known to fit a broadcast.
     """
     if by:
         items = items.groupBy("item").agg(F.sum("freq").alias("freq"))
-    codes, n_items, small = number_model_rows(items, ["freq", "item"], "code")
     with releasing_broadcasts():
-        coded = encode_baskets(baskets.select(*by, "items", *weights), codes, "code", small)
-        coded = materialize(coded.where(F.size("items") > 1))
-        passes = reduce(DataFrame.unionByName, _passes(coded, n_items, qualifying, by, weights))
-        names = codes.selectExpr("code as item", "item as name")
-        counted = encode_baskets(passes, names, "name", small)
-        return Findings(materialize(qualifying(counted)), counted)
+        book = Codebook(items.select("item", "freq"), ["freq", "item"], small)
+        coded = book.shrink(baskets, by, weights)
+        passes = _passes(coded, book.n_items, qualifying, by, ["freq", *weights])
+        counted = reduce(DataFrame.unionByName, passes)
+        return Findings(materialize(book.decode(qualifying(counted))), book.decode(counted))
+
+
+def count_pairs(pairs: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """The rows of ``held_pairs`` as sets, with their ``weights`` added up."""
+    sums = (F.sum(name).alias(name) for name in weights)
+    counted = pairs.groupBy(*by, "code_a", "code_b").agg(*sums)
+    return counted.select(*by, F.array("code_a", "code_b").alias("items"), *weights)
 
 
 def _passes(
@@ -71,69 +79,50 @@ def _passes(
     weights: Sequence[str],
 ) -> Iterator[DataFrame]:
     """The sets that each pass over the coded baskets counts."""
-    newest, size = materialize(_count_pairs(coded, n_items, by, weights)), 2
+    pairs = count_pairs(held_pairs(coded, [*by, *weights], n_items), by, weights)
+    newest, seen = materialize_observing(pairs, n_sets=F.count("*"))
     yield newest
-    per_level = _unions_per_level()
+    size, n_sets, per_level = 2, seen["n_sets"], _unions_per_level()
+    group_bytes = F.max(F.octet_length(F.struct(*by, F.lit(0)).cast("string")))
     while True:
-        families = _families(qualifying(newest).where(F.size("items") == size), by)
-        families, seen = materialize_observing(families, **per_level)
-        totals = list(accumulate(seen[level] for level in per_level if seen[level]))
+        level = qualifying(newest).where(F.size("items") == size)
+        families = extensions(gathered_if(n_sets <= SETS_PER_PASS, level), by)
+        families, seen = materialize_observing(families, group_bytes=group_bytes, **per_level)
+        totals = list(accumulate(round(seen[name]) for name in per_level if seen[name]))
         if not totals:
             return
         n_levels = max(1, sum(total <= SETS_PER_PASS for total in totals[:_MAX_LEVELS_PER_PASS]))
-        size += n_levels
-        unions = _unions(families, size, int(totals[n_levels - 1]), by)
-        matcher = SetMatcher(unions, by=by, item_type=LongType())
+        size, n_sets = size + n_levels, totals[n_levels - 1]
+        max_bytes = n_sets * (seen["group_bytes"] + size * len(f"{n_items}, "))
+        unions = _unions(families, size, n_sets, by)
+        matcher = SetMatcher(unions, by=by, item_type=IntegerType(), max_bytes=max_bytes)
         newest = materialize(matcher.count(coded, **{name: F.col(name) for name in weights}))
         yield newest
         if n_levels == len(totals):
             return
 
 
-def _count_pairs(
-    coded: DataFrame, n_items: int, by: Sequence[str], weights: Sequence[str]
-) -> DataFrame:
-    sums = [F.count("*").alias("freq"), *(F.sum(name).alias(name) for name in weights)]
-    pairs = held_pairs(coded, [*by, *weights], n_items).groupBy(*by, "code_a", "code_b").agg(*sums)
-    return pairs.select(*by, F.array("code_a", "code_b").alias("items"), "freq", *weights)
-
-
-def _families(level: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each ``prefix`` that two or more sets of a level share, with their sorted ``endings``."""
-    prefix = F.expr("slice(items, 1, size(items) - 1) as prefix")
-    endings = F.expr("sort_array(collect_list(element_at(items, -1))) as endings")
-    return level.groupBy(*by, prefix).agg(endings).where("size(endings) > 1")
-
-
 def _unions_per_level() -> dict[str, Column]:
-    """How many unions of 2, 3, ... endings the families have, one level past what a pass takes."""
-    factors = [f"(size(endings) - {n}) / {n + 1}" for n in range(_MAX_LEVELS_PER_PASS + 2)]
-    binomials = {n: " * ".join(factors[:n]) for n in range(2, len(factors) + 1)}
+    """How many unions of 1, 2, ... endings the families have, one level past what a pass takes."""
+    factors = [f"(size(endings) - {n}) / {n + 1}" for n in range(_MAX_LEVELS_PER_PASS + 1)]
+    binomials = {n: " * ".join(factors[:n]) for n in range(1, len(factors) + 1)}
     return {f"of_{n}": F.expr(f"sum({binomial})") for n, binomial in binomials.items()}
 
 
 def _unions(families: DataFrame, max_size: int, n_unions: int, by: Sequence[str]) -> DataFrame:
-    """Every set of up to ``max_size`` items that is a prefix and two or more of its endings."""
-
-    def take_one(partial: DataFrame) -> DataFrame:
-        return partial.selectExpr("*", "posexplode(endings) as (position, ending)").select(
-            *by,
-            F.expr("array_append(prefix, ending) as prefix"),
-            F.expr("slice(endings, position + 2, size(endings)) as endings"),
-        )
-
-    members = take_one(families)
-    if n_unions > SETS_PER_PASS:
+    """Every set of up to ``max_size`` items that is a prefix and one or more of its endings."""
+    if n_unions > _SETS_PER_LISTING_TASK:
         tasks = max(task_count(families), n_unions // _SETS_PER_LISTING_TASK)
-        members = members.repartition(tasks, *by, "prefix")
-    # Each remaining ending is added to every set so far that has room for it.
+        families = families.repartition(tasks, *by, "prefix")
+    # Each later ending is added to every set so far that has room for it.
     with_any_more = f"""
         aggregate(
-            if(size(prefix) < {max_size}, endings, array()),
-            array(prefix),
-            (sets, ending) -> concat(
+            if(size(prefix) + 1 < {max_size}, slice(endings, position + 2, size(endings)), array()),
+            array(array_append(prefix, ending)),
+            (sets, later) -> concat(
                 sets,
-                transform(filter(sets, s -> size(s) < {max_size}), s -> array_append(s, ending))
+                transform(filter(sets, s -> size(s) < {max_size}), s -> array_append(s, later))
             )
         )"""
-    return take_one(members).select(*by, F.expr(f"explode({with_any_more}) as items"))
+    members = families.selectExpr("*", "posexplode(endings) as (position, ending)")
+    return members.select(*by, F.expr(f"explode({with_any_more}) as items"))

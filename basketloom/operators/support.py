@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.sets import text_items
-from basketloom.runtime.joins import fits_broadcast, lookup_join
+from basketloom.runtime.joins import fits_broadcast, lookup_join, text_bytes, within_broadcast_limit
 from basketloom.runtime.workspace import materialize_observing
 
 DEFAULT_SUPPORT = 0.092
@@ -51,12 +51,14 @@ class Census:
     """How often each item occurs and how many baskets there are, per group.
 
     ``counts`` has the ``by`` columns, ``item`` and ``freq``; a null item counts the baskets.
-    ``known_total`` is their sum, where that is at hand.
+    ``known_total`` is their sum, where that is at hand, and ``small`` says that the counts were
+    measured to fit a broadcast.
     """
 
     counts: DataFrame
     by: tuple[str, ...] = ()
     known_total: int | None = None
+    small: bool = False
 
     @property
     def items(self) -> DataFrame:
@@ -78,7 +80,7 @@ class Census:
 
     @cached_property
     def _few_groups(self) -> bool:
-        return fits_broadcast(self.totals)
+        return self.small or fits_broadcast(self.totals)
 
     def with_totals(self, frame: DataFrame) -> DataFrame:
         """Give each row the ``n_baskets`` of its group."""
@@ -111,8 +113,9 @@ def count_item_rows(rows: DataFrame, key: str, by: Sequence[str] = ()) -> Census
 def stored_census(counts: DataFrame, by: Sequence[str] = ()) -> Census:
     """A census whose counts are computed once."""
     n_baskets = F.expr("coalesce(sum(if(item is null, freq, 0)), 0)")
-    counts, seen = materialize_observing(counts, n_baskets=n_baskets)
-    return Census(counts, tuple(by), seen["n_baskets"])
+    counts, seen = materialize_observing(counts, n_baskets=n_baskets, bytes=text_bytes())
+    small = within_broadcast_limit(counts.sparkSession, seen["bytes"])
+    return Census(counts, tuple(by), seen["n_baskets"], small)
 
 
 def support_threshold(baskets: DataFrame, support: Support | float = DEFAULT_SUPPORT) -> DataFrame:

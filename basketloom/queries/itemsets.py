@@ -40,8 +40,8 @@ def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set whose subsets are all frequent, with its true count: which ones just miss?"""
-    baskets = transactions(spark, data_dir)
-    return sized_sets(itemsets.counted_candidates(baskets, mine(baskets)), "freq", "is_frequent")
+    candidates = itemsets.counted_candidates(mine(transactions(spark, data_dir)))
+    return sized_sets(candidates, "freq", "is_frequent")
 
 
 def count_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,7 @@ def count_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mining_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates, frequent sets, and rules before and after pruning, per set size."""
-    baskets = transactions(spark, data_dir)
-    return evaluation.mining_summary(baskets, mine(baskets))
+    return evaluation.mining_summary(mine(transactions(spark, data_dir)))
 
 
 def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -109,6 +110,18 @@ def stopping_at(target, method):
         yield
 
 
+@contextmanager
+def jobs_run(spark):
+    """Collects the ids of the Spark jobs that the block runs."""
+    context, group, found = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    found.extend(context.statusTracker().getJobIdsForGroup(group))
+
+
 @contextmanager
 def folders_read():
     """Collects the folders of stored tables that the block reads."""

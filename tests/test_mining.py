@@ -10,13 +10,15 @@ from basketloom import Support, count_support, frequent_pairs, mine
 from basketloom.operators import mining, search, top_k
 from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.candidates import candidate_itemsets
+from basketloom.operators.codebook import Codebook
 from basketloom.operators.dictionary import decode_itemsets, encode_baskets, keep_items
 from basketloom.operators.incremental import model_from_rows, model_rows, update_model
 from basketloom.operators.revenue import high_revenue_itemsets
 from basketloom.operators.top_k import top_k_itemsets
+from basketloom.queries import common, rules
 from tests import brute_force as bf
 from tests import examples
-from tests.helpers import assert_rows, baskets_of, counts_of, frame, random_lines, rows_of
+from tests.helpers import assert_rows, baskets_of, counts_of, frame, jobs_run, random_lines, rows_of
 
 
 def model_of(lines, support):
@@ -68,6 +70,55 @@ def test_the_levels_per_pass_change_no_result(spark, monkeypatch, sets_per_pass)
     assert counts_of(mine(baskets_of(spark, lines), 0.001).itemsets) == model_of(lines, 0.001)
 
 
+def true_candidates(frequent):
+    items = [one for one in frequent if len(one) == 1]
+    grown = {known | one for known in frequent for one in items if not one <= known}
+    return {union for union in grown if all(union - {item} in frequent for item in union)}
+
+
+def test_a_pass_of_one_level_counts_only_true_candidates(spark, monkeypatch, either_join):
+    monkeypatch.setattr(search, "SETS_PER_PASS", 0)
+    lines = random_lines(3, 300, n_items=12, longest=10)
+    frequent = model_of(lines, 0.04)
+    model = mine(baskets_of(spark, lines), 0.04)
+    assert counts_of(model.itemsets) == frequent
+    # The empty item of a blank line is in no pair, and only pairs that occur are listed.
+    occurring = {items for items in true_candidates(frequent) if "" not in items}
+    assert set(counts_of(model.counted)) == occurring
+
+
+def test_at_a_low_support_nearly_all_counted_sets_are_true_candidates(spark, medium):
+    model = mine(common.transactions(spark, medium.folder), 0.04)
+    assert model.counted.count() < 1.1 * candidate_itemsets(model.itemsets).count()
+
+
+def test_candidates_of_mixed_sizes_and_groups_equal_brute_force(spark, either_join):
+    # Every ninth set is left out, so that some sets lack a subset.
+    groups = [sorted(model_of(random_lines(n, 80), 0.03), key=sorted) for n in range(2)]
+    groups = [set(sets) - {gap for gap in sets[4::9] if len(gap) > 1} for sets in groups]
+    rows = [(n, sorted(items)) for n, sets in enumerate(groups) for items in sets]
+    expected = [(n, sorted(items)) for n in (0, 1) for items in true_candidates(groups[n])]
+    itemsets = frame(spark, rows, "n int, items array<string>")
+    assert_rows(candidate_itemsets(itemsets, ["n"]), expected)
+
+
+@pytest.mark.parametrize("n_partitions", [1, 12])
+def test_copies_of_a_basket_are_merged_wherever_they_lie(spark, either_join, n_partitions):
+    kinds = [(0, "a b x"), (0, "b a a"), (1, "a b"), (0, "c b"), (0, "a x"), (0, "")]
+    rows = [(store, line.split(), 10) for _ in range(12) for store, line in kinds]
+    baskets = frame(spark, rows, "store int, items array<string>, paid int")
+    book = Codebook(frame(spark, "abc", "item string"), ["item"])
+    merged = book.decode(book.shrink(baskets.repartition(n_partitions), ["store"], ["paid"]))
+    totals = [(0, ["a", "b"], 24, 240), (1, ["a", "b"], 12, 120), (0, ["b", "c"], 12, 120)]
+    assert_rows(merged, totals)
+
+
+def test_rules_are_mined_in_under_twenty_jobs(spark, medium):
+    with jobs_run(spark) as jobs:
+        rules.association_rules(spark, medium.folder).toArrow()
+    assert 0 < len(jobs) < 20
+
+
 def test_tasks_that_fail_halfway_are_not_counted_twice(spark):
     def fail_once(batches):
         yield from batches
