@@ -1,40 +1,67 @@
 """Keeping a mined model exact while baskets come and go.
 
-A model knows the true counts of its frequent sets and of the sets that border on them. A change
-only has to be counted against those. The full history is read again only when an item or a border
-set turns frequent and so makes a candidate of a set that was never counted (Thomas et al., 1997).
+A model knows the true counts of its frequent sets, of those that are nearly frequent, and of the
+sets that border on these. A change only has to be counted against them. The history is read again
+only when a set that was never counted becomes a candidate (Thomas et al., 1997). Even then, only
+the sets beyond the old border are counted, until the model has its full slack again. A count is
+never thrown away, so no set is counted over the history twice.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import astuple, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from basketloom.operators.candidates import candidate_itemsets
+from basketloom.operators.candidates import candidate_itemsets, larger_candidates
+from basketloom.operators.codebook import Codebook
 from basketloom.operators.containment import SetMatcher
-from basketloom.operators.dictionary import encode_baskets
-from basketloom.operators.mining import ItemsetModel, mine_counted, singletons
+from basketloom.operators.mining import ItemsetModel, mine, singletons
 from basketloom.operators.pairs import held_pairs
+from basketloom.operators.search import count_pairs
 from basketloom.operators.support import Census, Support, count_items, stored_census
 from basketloom.runtime.joins import lookup_join, materialize_measured
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import carry_over, materialize
 
-# When pairs must be counted afresh, items at this share of the support are taken along, so that
-# their turning frequent later does not call for another pass.
+# Sets are tracked from this share of the support, so that their turning frequent needs no pass.
 _NEARLY = 0.75
+# Below this count there is no slack, since almost any set of a few long baskets would reach it.
+_MIN_TRACKED_COUNT = 10
+
+
+class _Nearly(Support):
+    """The count from which a set is nearly frequent under the same share and floor."""
+
+    def min_count(self, n_baskets: Column) -> Column:
+        needed = super().min_count(n_baskets)
+        return F.least(needed, F.greatest(F.ceil(_NEARLY * needed), F.lit(_MIN_TRACKED_COUNT)))
+
+
+def mine_with_slack(baskets: DataFrame, support: Support, by: Sequence[str] = ()) -> ItemsetModel:
+    """Like ``mine``, for a model that is to be updated: it also knows the nearly frequent sets."""
+    wide = mine(baskets, _Nearly(*astuple(support)), by)
+    return ItemsetModel(wide.census, support, wide.counted, paired=_paired_items(wide))
 
 
 def model_rows(model: ItemsetModel) -> DataFrame:
-    """A model's counts as one table of ``items`` and ``freq``. The empty set counts the baskets."""
+    """A model as one table of ``items`` and ``freq``.
+
+    The empty set counts the baskets, and a row without a count names a ``paired`` item.
+    """
     item_sets = singletons(model.census.counts).withColumn("items", F.array_compact("items"))
-    return item_sets.unionByName(model.counted)
+    rows = item_sets.unionByName(model.counted)
+    if model.paired is None:
+        return rows
+    return rows.unionByName(singletons(model.paired), allowMissingColumns=True)
 
 
 def model_from_rows(rows: DataFrame, support: Support, by: Sequence[str] = ()) -> ItemsetModel:
     """The model that ``model_rows`` stored."""
     items = rows.where(F.size("items") < 2).select(*by, F.get("items", 0).alias("item"), "freq")
-    return ItemsetModel(Census(items, tuple(by)), support, rows.where(F.size("items") > 1))
+    census = Census(items.where(F.col("freq").isNotNull()), tuple(by))
+    paired = items.where(F.col("freq").isNull()).select("item")
+    return ItemsetModel(census, support, rows.where(F.size("items") > 1), paired=paired)
 
 
 def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> ItemsetModel:
@@ -43,29 +70,63 @@ def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> I
     ``delta`` holds the added baskets with ``weight`` 1 and the removed ones with -1.
     """
     by = list(model.census.by)
-    recounted = _recount(model, delta)
-    counted = recounted.counted.unionByName(materialize(_first_seen_pairs(model, delta)))
-    updated = replace(recounted, counted=counted)
+    paired, _, small = materialize_measured(_paired_items(model))
+    book = Codebook(paired, ["item"], small)
+    changed = book.shrink(delta, by, ["weight"]).selectExpr(*by, "items", "weight as freq")
+    pairs = count_pairs(held_pairs(changed, [*by, "freq"], book.n_items), by, ["freq"])
+    larger = _count(book, model.counted.where(F.size("items") > 2), changed, by)
+    counts = model.counted.unionByName(book.decode(pairs.unionByName(larger)))
+    counted = materialize(counts.groupBy(*by, "items").agg(F.sum("freq").alias("freq")))
+    updated = ItemsetModel(_recount_items(model, delta), model.support, counted, paired=paired)
 
-    new_items = updated.frequent_items.join(model.frequent_items, [*by, "item"], "left_anti")
-    if new_items.isEmpty():
-        border = candidate_itemsets(updated.census.frequent(counted, model.support), by)
-        if border.join(counted, [*by, "items"], "left_anti").isEmpty():
-            return updated
-    return mine_counted(baskets, updated.census, model.support)
+    support = model.support
+    if _unpaired(updated, support).isEmpty() and _uncounted(updated, support).isEmpty():
+        return updated
+    return _widen(updated, baskets)
 
 
-def _first_seen_pairs(model: ItemsetModel, delta: DataFrame) -> DataFrame:
-    """Pairs of frequent items that no earlier basket held, so ``delta`` has all their count."""
-    by = list(model.census.by)
-    items, n_items, small = materialize_measured(model.frequent_items.select(*by, "item"))
-    reduced = encode_baskets(delta, items.select("item").distinct(), "item", small)
-    pairs = held_pairs(reduced, [*by, "weight"], n_items).groupBy(*by, "code_a", "code_b")
-    pairs = pairs.agg(F.sum("weight").alias("freq"))
-    for end in ("code_a", "code_b"):
-        pairs = lookup_join(pairs, items.toDF(*by, end), [*by, end], "left_semi", small)
-    pairs = pairs.select(*by, F.array("code_a", "code_b").alias("items"), "freq")
-    return pairs.join(model.counted, [*by, "items"], "left_anti")
+def _widen(model: ItemsetModel, baskets: DataFrame) -> ItemsetModel:
+    """Count what is missing around the nearly frequent sets. The raw baskets are read once."""
+    by, nearly = list(model.census.by), _Nearly(*astuple(model.support))
+    newcomers, n_new, _ = materialize_measured(_unpaired(model, nearly))
+    sides = (newcomers.selectExpr("item", "0 as age"), model.paired.selectExpr("item", "1"))
+    book = Codebook(DataFrame.union(*sides), ["age", "item"])
+    history = book.shrink(baskets, by, [])
+
+    def with_counts(model: ItemsetModel, coded: DataFrame) -> ItemsetModel:
+        return replace(model, counted=model.counted.unionByName(carry_over(book.decode(coded))))
+
+    if n_new:
+        pairs = held_pairs(history, [*by, "freq"], book.n_items).where(F.col("code_a") < n_new)
+        model = replace(model, paired=model.paired.union(newcomers))
+        model = with_counts(model, count_pairs(pairs, by, ["freq"]))
+    while (missing := materialize_measured(_uncounted(model, nearly))).n_rows:
+        model = with_counts(model, _count(book, missing.rows, history, by))
+    return model
+
+
+def _count(book: Codebook, sets: DataFrame, coded: DataFrame, by: Sequence[str]) -> DataFrame:
+    matcher = SetMatcher(book.encode(sets.select(*by, "items")), by=by, item_type=IntegerType())
+    return matcher.count(coded, freq=F.col("freq"))
+
+
+def _paired_items(model: ItemsetModel) -> DataFrame:
+    """Pairs are counted in every group among the items that any group needs."""
+    items = model.frequent_items.select("item")
+    return (items if model.paired is None else items.union(model.paired)).distinct()
+
+
+def _unpaired(model: ItemsetModel, support: Support) -> DataFrame:
+    """The items that reach a support, and whose pairs were never counted."""
+    items = model.census.frequent(model.census.items, support).select("item").distinct()
+    return items.join(model.paired, "item", "left_anti")
+
+
+def _uncounted(model: ItemsetModel, support: Support) -> DataFrame:
+    """The candidates of three or more items, at a support, that were never counted."""
+    by = model.census.by
+    border = larger_candidates(model.census.frequent(model.counted, support), by)
+    return border.join(model.counted, [*by, "items"], "left_anti")
 
 
 def update_pair_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> ItemsetModel:
@@ -87,6 +148,13 @@ def update_pair_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame)
 
 
 def _recount(model: ItemsetModel, delta: DataFrame) -> ItemsetModel:
+    matcher = SetMatcher(model.counted.withColumnRenamed("freq", "before"), by=model.census.by)
+    changes = matcher.count(delta, freq=F.col("weight"))
+    counted = changes.withColumn("freq", F.col("before") + F.col("freq")).drop("before")
+    return ItemsetModel(_recount_items(model, delta), model.support, materialize(counted))
+
+
+def _recount_items(model: ItemsetModel, delta: DataFrame) -> Census:
     by = model.census.by
     item_counts = (
         model.census.counts.unionByName(count_items(delta, by, "weight").counts)
@@ -94,7 +162,4 @@ def _recount(model: ItemsetModel, delta: DataFrame) -> ItemsetModel:
         .agg(F.sum("freq").alias("freq"))
         .where("freq > 0")
     )
-    matcher = SetMatcher(model.counted.withColumnRenamed("freq", "before"), by=by)
-    changes = matcher.count(delta, freq=F.col("weight"))
-    counted = changes.withColumn("freq", F.col("before") + F.col("freq")).drop("before")
-    return ItemsetModel(stored_census(item_counts, by), model.support, materialize(counted))
+    return stored_census(item_counts, by)

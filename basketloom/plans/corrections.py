@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import tokenize_baskets
-from basketloom.operators.incremental import model_from_rows, model_rows, update_model
+from basketloom.operators.incremental import (
+    mine_with_slack,
+    model_from_rows,
+    model_rows,
+    update_model,
+)
 from basketloom.operators.itemsets import true_counts
-from basketloom.operators.mining import ItemsetModel, mine, singletons
+from basketloom.operators.mining import ItemsetModel, singletons
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
 from basketloom.runtime.workspace import materialize
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.tables import KeyedTable, Table, id_range
 
 _SCHEMA = "txn_id long, line string, changed_at timestamp_ntz, change_id long"
@@ -23,7 +29,7 @@ class TransactionStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = KeyedTable(spark, f"{folder}/transactions", ["txn_id"], id_range("txn_id"))
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self.quarantine = BatchFolders(spark, f"{folder}/quarantine")
 
     def start(self, transactions: DataFrame) -> None:
         """Fill a new store with ``txn_id`` and ``line`` rows. An existing one is left as it is."""
@@ -97,7 +103,7 @@ class StoredModel:
             delta = tokenize_baskets(self._store.delta(self.table.last_batch, version))
             model = update_model(self.read(), materialize(delta), baskets)
         else:
-            model = mine(baskets, self._support)
+            model = mine_with_slack(baskets, self._support)
         self.table.replace(model_rows(model), batch=version)
 
     def refresh_and_compare(self) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from basketloom.functions.sets import set_text
 from basketloom.runtime.joins import lookup_join
 from basketloom.runtime.workspace import materialize
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.inputs import SCHEMAS, read_checked
-from basketloom.sources.tables import Table
 from basketloom.sources.text import write_lines
 
 ACCEPTED = "accepted"
@@ -20,8 +20,8 @@ class ScanIngest:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.clean = Table(spark, f"{folder}/clean", partition_by="scan_day")
-        self.quarantine = Table(spark, f"{folder}/quarantine")
+        self.clean = BatchFolders(spark, f"{folder}/clean", partition_by="scan_day")
+        self.quarantine = BatchFolders(spark, f"{folder}/quarantine")
 
     def load(self, scans_path: str, catalog: DataFrame) -> DataFrame:
         """Store each scan once, however often it is delivered or loaded.

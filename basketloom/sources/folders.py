@@ -139,7 +139,8 @@ class Location:
 
     def _hidden_sibling(self, label: str) -> "Location":
         parent = self._at(self._fs.makeQualified(self._path).getParent())
-        return parent / f"_{self._path.getName()}.{label}-{uuid4().hex}"
+        # Spark would take a name with an equals sign for a partition, and not hide it.
+        return parent / f"_{self._path.getName().replace('=', '-')}.{label}-{uuid4().hex}"
 
     def _rename(self, target: "Location") -> None:
         target.require_absent()

@@ -16,21 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from basketloom.runtime.workspace import materialize
 from basketloom.sources.folders import Location
 
-# Ids are partitioned in ranges of this width, which share partitions only when there are too many.
+# Ids are partitioned in ranges of these widths, which share partitions when there are too many.
 IDS_PER_RANGE = 1 << 20
+SCATTERED_IDS_PER_RANGE = 1 << 10
 MAX_ID_PARTITIONS = 1 << 14
 
 
-def id_range(column: str) -> Column:
-    """A partition for an id. Ids that rise with time put a batch into few partitions."""
-    return F.pmod(F.expr(f"{column} div {IDS_PER_RANGE}"), F.lit(MAX_ID_PARTITIONS))
+def id_range(column: str, scattered: bool = False) -> Column:
+    """A partition for an id. Ids that rise with time put a batch into few partitions.
+
+    Where a batch's ids are ``scattered``, each touches a partition, so the partitions are kept
+    small.
+    """
+    width = SCATTERED_IDS_PER_RANGE if scattered else IDS_PER_RANGE
+    return F.pmod(F.expr(f"{column} div {width}"), F.lit(MAX_ID_PARTITIONS))
 
 
 class Table:
-    """A table that is replaced whole or appended to.
+    """A table that is replaced, whole or by partitions. For appends, see ``BatchFolders``.
 
     Every write takes an optional ``batch`` number. Batches must rise, and one that was written
     before is ignored, which makes replaying a batch after a stop harmless.
@@ -82,21 +87,6 @@ class Table:
         if not self.has_batch(batch):
             self._commit(self._state(), self._write(rows), rows.schema, batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        if not self.has_batch(batch):
-            state = self._state()
-            self._commit(state, state["folders"] + self._write(rows), rows.schema, batch)
-
-    def append_new(self, rows: DataFrame, key: str) -> None:
-        """Add the rows whose ``key`` the table lacks. If there are none, nothing is written."""
-        if self.exists():
-            stored = within_range_of(rows, key, self.read())
-            rows = materialize(rows.join(stored, key, "left_anti").select(*rows.columns))
-            if rows.isEmpty():
-                return
-        self.append(rows)
-
     def partitions(self, version: int | None = None) -> dict[str, list[str]]:
         """The folders of each partition of a version, by the partition's value as text."""
         found: dict[str, list[str]] = {}
@@ -188,9 +178,6 @@ class KeyedTable(Table):
         """The stored rows of just the partitions that ``rows`` belong to."""
         return self.read_partitions(distinct_values(rows, self._partition), schema)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.upsert(rows, batch=batch)
-
     def upsert(
         self, rows: DataFrame, delete: DataFrame | None = None, batch: int | None = None
     ) -> None:
@@ -214,12 +201,6 @@ def distinct_values(rows: DataFrame, partition: Column) -> list:
     return sorted(value for (value,) in rows.select(partition).distinct().collect())
 
 
-def within_range_of(batch: DataFrame, key: str, stored: DataFrame) -> DataFrame:
-    """The stored rows whose key lies in a batch's range. Parquet skips the files of older keys."""
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(lowest, highest))
-
-
 def publish_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write a plain Parquet folder, setting aside an earlier one, and return the written rows."""
     target = Location(rows.sparkSession, path)

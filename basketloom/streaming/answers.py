@@ -9,6 +9,7 @@ from basketloom.operators.baskets import collect_baskets, tokenize_baskets
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.rules import kept_rules
 from basketloom.runtime.workspace import materialize
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.tables import KeyedTable, Table, id_range
 from basketloom.streaming.job import StreamJob
 
@@ -20,6 +21,9 @@ class RecommendJob(StreamJob):
         super().__init__(spark, folder)
         self._recommender = Recommender(rules)
 
+    def open_output(self, path: str) -> BatchFolders:
+        return BatchFolders(self.spark, path)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return tokenize_baskets(stream)
 
@@ -40,6 +44,9 @@ class RefreshingRecommendJob(StreamJob):
         self._models = models
         self._model = lru_cache(maxsize=1)(self._load_model)
 
+    def open_output(self, path: str) -> BatchFolders:
+        return BatchFolders(self.spark, path)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return tokenize_baskets(stream)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketloom.runtime.broadcasts import releasing_broadcasts
 from basketloom.runtime.workspace import is_local
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.tables import Table
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -35,7 +36,7 @@ class StreamJob(ABC):
         self.folder = folder
         self.output = self.open_output(f"{folder}/output")
 
-    def open_output(self, path: str) -> Table:
+    def open_output(self, path: str) -> Table | BatchFolders:
         """The job's output table, with its key and partitions if it has any."""
         return Table(self.spark, path)
 

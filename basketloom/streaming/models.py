@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.operators.baskets import tokenize_baskets
-from basketloom.operators.incremental import model_from_rows, model_rows, update_model
-from basketloom.operators.mining import ItemsetModel, mine
+from basketloom.operators.incremental import (
+    mine_with_slack,
+    model_from_rows,
+    model_rows,
+    update_model,
+)
+from basketloom.operators.mining import ItemsetModel
 from basketloom.operators.sketches import heavy_items, merge_heavy_items
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.tables import Table
 from basketloom.streaming.job import StreamJob
 
@@ -24,7 +30,7 @@ class FrequentItemsetsJob(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._support = Support.of(support)
-        self._history = Table(spark, f"{folder}/history")
+        self._history = BatchFolders(spark, f"{folder}/history")
         self._counts = Table(spark, f"{folder}/counts")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
@@ -36,7 +42,7 @@ class FrequentItemsetsJob(StreamJob):
                 delta = tokenize_baskets(lines).withColumn("weight", F.lit(1))
                 model = update_model(self._stored_model(), delta, baskets)
             else:
-                model = mine(baskets, self._support)
+                model = mine_with_slack(baskets, self._support)
             self._counts.replace(model_rows(model), batch)
         model = self._stored_model()
         self.output.replace(model.census.with_totals(model.itemsets), batch)

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 
 from basketloom.sources import tables
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.folders import Location
 from basketloom.sources.tables import KeyedTable, Table, id_range, publish_parquet
 from tests.helpers import assert_rows, folders_read, frame, stopping_at
@@ -34,10 +35,26 @@ def test_twenty_batches_neither_read_nor_rewrite_other_partitions(spark, tmp_pat
 
 
 def test_a_replayed_batch_is_ignored(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
+    growing, replaced = BatchFolders(spark, f"{tmp_path}/a"), Table(spark, f"{tmp_path}/b")
     for batch in (0, 1, 1, 0):
-        table.append(frame(spark, [(batch, "x")], SCHEMA), batch)
-    assert_rows(table.read(), [(0, "x"), (1, "x")])
+        growing.append(frame(spark, [(batch, "x")], SCHEMA), batch)
+        replaced.replace(frame(spark, [(batch, "x")], SCHEMA), batch)
+    assert_rows(growing.read(), [(0, "x"), (1, "x")])
+    assert_rows(replaced.read(), [(1, "x")])
+
+
+def test_appends_cost_the_same_for_ever_and_a_stopped_one_is_seen_by_no_reader(spark, tmp_path):
+    table, rows, sizes = BatchFolders(spark, str(tmp_path)), frame(spark, [(1, "x")], SCHEMA), []
+    for batch in range(8):
+        table.append(rows, batch)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file()))
+    assert sizes == [n * sizes[0] for n in range(1, 9)]
+
+    with stopping_at(Location, "_rename"):
+        table.append(rows, 8)
+    assert_rows(spark.read.parquet(str(tmp_path)), [(1, "x", batch) for batch in range(8)])
+    table.append(rows, 8)
+    assert table.read().count() == 9
 
 
 def test_a_stop_before_the_commit_leaves_the_last_version(spark, tmp_path):
