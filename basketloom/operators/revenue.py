@@ -12,7 +12,7 @@ from basketloom.functions.ratios import ratio_at_least
 from basketloom.operators.containment import SetMatcher
 from basketloom.operators.mining import singletons
 from basketloom.operators.search import search
-from basketloom.runtime.joins import lookup_join
+from basketloom.runtime.joins import lookup_join, materialize_measured, skewed_join
 from basketloom.runtime.workspace import materialize
 
 
@@ -29,8 +29,8 @@ def high_revenue_itemsets(sales: DataFrame, min_share: float, min_baskets: int)
     def rich(sets: DataFrame, revenue: str = "revenue") -> DataFrame:
         return sets.where(often_enough & ratio_at_least(revenue, takings, min_share))
 
-    totals = materialize(amounts.groupBy("basket_id").agg(F.sum("amount").alias("total")))
-    items = lookup_join(amounts, totals, ["basket_id"]).groupBy("item")
+    totals = materialize_measured(amounts.groupBy("basket_id").agg(F.sum("amount").alias("total")))
+    items = skewed_join(amounts, totals.rows, ["basket_id"], small=totals.small).groupBy("item")
     items = items.agg(F.count("*").alias("freq"), F.sum("amount"), F.sum("total"))
     promising = materialize(rich(items.toDF("item", "freq", "revenue", "bound"), "bound"))
 

@@ -15,6 +15,9 @@ SALTS = 16
 # Offsets, null bits and padding make a stored row about this much larger than its values.
 _STORAGE_OVERHEAD = 3
 _PARTITION_BYTES = 128 * 1024 * 1024
+# Keys are counted in this many cells of their hash. A cell is hot above this share of the rows.
+_KEY_CELLS = 1 << 16
+_HOT_SHARE = 0.001
 
 
 class Measured(NamedTuple):
@@ -58,15 +61,19 @@ def broadcast_if(small: bool, frame: DataFrame) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    n_salts: Column | int = SALTS,
 ) -> DataFrame:
-    """A shuffle join that spreads each key of ``rows`` over ``SALTS`` partitions.
+    """A shuffle join that spreads each key of ``rows`` over ``n_salts`` partitions.
 
     The salt is the row's input partition, so even copies of one row are spread. Adaptive execution
     splits further what is still too large. ``how`` is inner or any left join.
     """
-    left = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    left = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
     return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -88,6 +95,24 @@ def lookup_join(
     return salted_join(rows, lookup, on, how)
 
 
+def skewed_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", small: bool = False
+) -> DataFrame:
+    """Like ``lookup_join``, where ``other`` grows with the data and is too large to copy per salt.
+
+    Unless it was measured as ``small``, ``rows`` are read once more to find their hot keys. Only
+    these are salted, and the others, all but a sixtieth of the keys, are joined as they are.
+    """
+    if small:
+        return rows.join(F.broadcast(other), list(on), how)
+    key = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
+    cell = F.pmod(F.xxhash64(*key), F.lit(_KEY_CELLS))
+    cells, counts = (column.to_numpy() for column in rows.groupBy(cell).count().toArrow())
+    hot = cells[counts > max(_HOT_SHARE * counts.sum(), 1)].tolist()
+    n_salts = F.when(cell.isin(hot), SALTS).otherwise(1)
+    return salted_join(rows, other, on, how, n_salts)
+
+
 def cogroup_in_blocks(
     left: DataFrame, right: DataFrame, key: str, left_rows: int, right_rows: int
 ) -> PandasCogroupedOps:

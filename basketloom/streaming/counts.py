@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import week_start
 from basketloom.functions.sets import no_items
-from basketloom.runtime.joins import lookup_join, materialize_measured
+from basketloom.runtime.joins import materialize_measured, skewed_join
 from basketloom.runtime.workspace import materialize
 from basketloom.sources.tables import KeyedTable, id_range
 from basketloom.streaming.job import StreamJob
@@ -72,7 +72,8 @@ class ShopperItemsJob(StreamJob):
         self.waiting = KeyedTable(spark, f"{folder}/waiting", _SCAN, id_range("basket_id"))
 
     def open_output(self, path: str) -> KeyedTable:
-        return KeyedTable(self.spark, path, ["shopper_id", "item"], id_range("shopper_id"))
+        few_shoppers = id_range("shopper_id", scattered=True)
+        return KeyedTable(self.spark, path, ["shopper_id", "item"], few_shoppers)
 
     def transform(self, scans: DataFrame, checkouts: DataFrame) -> DataFrame:
         return scans.select(*_SCAN).dropna().unionByName(checkouts, allowMissingColumns=True)
@@ -86,7 +87,7 @@ class ShopperItemsJob(StreamJob):
 
         deadline = F.col("scanned_at") + self._patience
         matches = materialize(
-            lookup_join(scans, paid.dropna(), ["basket_id"], small=small)
+            skewed_join(scans, paid.dropna(), ["basket_id"], small=small)
             .where(F.col("paid_at").between(F.col("scanned_at"), deadline))
             .where(~F.array_contains("counted", F.col("item")))
             .select("basket_id", "shopper_id", "item", F.to_date("paid_at").alias("last_day"))
@@ -98,8 +99,8 @@ class ShopperItemsJob(StreamJob):
         counted = F.concat("counted", F.coalesce("added", no_items()))
         updated = paid.join(added, "basket_id", "left").withColumn("counted", counted).drop("added")
         self.paid.upsert(materialize(updated), batch=batch)
-        unpaid = lookup_join(arrived, paid.select("basket_id"), ["basket_id"], "left_anti", small)
-        settled = lookup_join(waiting, paid.select("basket_id"), ["basket_id"], "left_semi", small)
+        unpaid = skewed_join(arrived, paid.select("basket_id"), ["basket_id"], "left_anti", small)
+        settled = skewed_join(waiting, paid.select("basket_id"), ["basket_id"], "left_semi", small)
         self.waiting.upsert(materialize(unpaid.distinct()), materialize(settled), batch)
 
     def _paid_baskets(self, rows: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import Counter
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -14,10 +15,11 @@ from basketloom.runtime.joins import (
     lookup_join,
     materialize_measured,
     partition_count,
+    skewed_join,
 )
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import new_folder, shared_folder
-from tests.helpers import assert_rows, frame, plan_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 
 def session_like(master, settings):
@@ -66,6 +68,20 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, no_broadcasts, configure):
     assert sum(per_task) == 1_600 and max(per_task) <= 800
 
 
+def test_only_hot_keys_are_salted_when_both_sides_are_large(spark, no_broadcasts, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(0, 30_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) as key")
+    other = spark.range(20_000).selectExpr("int(id) as key", "-id as value")
+    with patch.object(joins, "salted_join", wraps=joins.salted_join) as salting:
+        joined = skewed_join(rows, other, ["key"], "left")
+    placed = rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    expected = [(key, -key if key < 20_000 else None) for (key,) in rows_of(rows)]
+    assert Counter(row[:2] for row in placed) == Counter(expected)
+    assert max(Counter(task for key, _, task in placed if key == 0).values()) <= 5_000
+    assert other.agg(F.sum(salting.call_args.args[-1])).first()[0] < 20_050
+
+
 def test_a_side_that_is_not_known_to_be_small_is_never_held_in_memory(spark):
     rows, lookup = spark.range(100), spark.range(3)
     plain = rows.join(broadcast_if(False, lookup), "id")

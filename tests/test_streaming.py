@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from basketloom.queries import common
+from basketloom.sources.batch_folders import BatchFolders
 from basketloom.sources.inputs import SCHEMAS, read_table
 from basketloom.streaming.answers import BasketSuggestionsJob, RecommendJob, RefreshingRecommendJob
 from basketloom.streaming.backfill import deliver, read_arrivals
@@ -26,14 +27,15 @@ def run_with_a_crash(job, folder, *tables):
             half[table] = rows.where(F.col("_metadata.row_index") % 2 == number)
     deliver(job, **halves[0])
 
-    commit = job.output._commit
+    last_step = "append" if isinstance(job.output, BatchFolders) else "_commit"
+    commit = getattr(job.output, last_step)
 
     def commit_and_stop(*arguments):
         commit(*arguments)
         raise Stop
 
     with (
-        patch.object(job.output, "_commit", commit_and_stop),
+        patch.object(job.output, last_step, commit_and_stop),
         pytest.raises(StreamingQueryException),
     ):
         deliver(job, **halves[1])
@@ -86,6 +88,22 @@ def test_shopper_items(spark, awkward, tmp_path):
     assert paid.isdisjoint(rows_of(job.waiting.read().select("basket_id")))
 
 
+def test_a_batch_of_a_few_shoppers_rewrites_little_of_their_table(spark, tmp_path):
+    job, noon = ShopperItemsJob(spark, str(tmp_path)), datetime(2025, 1, 13, 12)
+
+    def bytes_after(shoppers, first_basket):
+        visits = list(enumerate(shoppers, first_basket))
+        scans = [(basket, basket, 1, "tea", 1, 100, noon, noon) for basket, _ in visits]
+        tables = {"basket_scans": scans, "basket_checkouts": [(*visit, noon) for visit in visits]}
+        deliver(job, **{name: frame(spark, rows, SCHEMAS[name]) for name, rows in tables.items()})
+        return sum(file.stat().st_size for file in tmp_path.glob("output/**/*.parquet"))
+
+    table_bytes = bytes_after(range(0, 100_000, 10), first_basket=0)
+    rewritten = bytes_after([10, 50_000, 99_990], first_basket=10_000) - table_bytes
+    assert rewritten < 0.04 * table_bytes
+    assert_rows(job.result().groupBy("n_baskets").count(), [(1, 9_997), (2, 3)])
+
+
 def test_a_week_disappears_when_its_only_basket_moves(spark, tmp_path):
     watched = frame(spark, [(1, ["a", "b"])], "watch_id long, items array<string>")
     job = WatchedSupportJob(spark, str(tmp_path), watched)
