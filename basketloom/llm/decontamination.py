@@ -23,7 +23,7 @@ from basketloom.llm.frames import ROW_KEY, row_key, unpack
 from basketloom.llm.screening import BitFilter, attach
 from basketloom.llm.slots import NAME, PLACEHOLDERS
 from basketloom.llm.templates import digest, document_windows, from_zero
-from basketloom.runtime.joins import lookup_join
+from basketloom.runtime.joins import lookup_join, skewed_join
 from basketloom.runtime.workspace import carry_over
 
 VERBATIM, REPARAMETERISED = "verbatim", "reparameterised"
@@ -114,7 +114,7 @@ def trace_leaks(
     own = judged.where(~F.col("common")).withColumnRenamed("view", "excerpt")
     inherited = _class_links(excerpts.select("excerpt", "view"), judged, nominees)
     links = carry_over(own.select(*inherited.columns).unionByName(inherited))
-    links = lookup_join(quoting.select(*ROW_KEY, "excerpt"), links, ["excerpt"])
+    links = skewed_join(quoting.select(*ROW_KEY, "excerpt"), links, ["excerpt"])
     return Leaks(links.drop("excerpt"), index.items)
 
 
@@ -265,6 +265,6 @@ def _class_links(excerpts: DataFrame, judged: DataFrame, nominees: DataFrame) ->
             array_append(coalesce(transform(apart, a -> a.first_item - 1), array()), last_item),
             (first, last) -> struct(first as first_item, last as last_item)
         ))"""
-    linked = lookup_join(excerpts, judged.where("common"), ["view"])
+    linked = skewed_join(excerpts, judged.where("common"), ["view"])
     linked = linked.join(apart, ["excerpt", "item_class"], "left")
     return linked.select("excerpt", F.expr(gaps), *_MATCH).where("first_item <= last_item")

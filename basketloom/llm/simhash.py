@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketloom.llm.components import smallest_reachable
 from basketloom.llm.frames import pack, unpack
 from basketloom.llm.gray_index import spanning_links
-from basketloom.runtime.joins import lookup_join, salted_join
+from basketloom.runtime.joins import lookup_join, skewed_join
 from basketloom.runtime.workspace import carry_over
 
 HASH_SEED = 42
@@ -73,7 +73,7 @@ def near_duplicate_groups(
         .select("fingerprint", F.coalesce("root", "id").alias("root"))
     )
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    grouped = salted_join(prints, not_alone, ["fingerprint"], "left")
+    grouped = skewed_join(prints, not_alone, ["fingerprint"], "left")
     return grouped.select("doc_id", "fingerprint", component.alias("component_id"))
 
 
