@@ -132,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         "promote", parents=[support, tasks], help="mine a model and serve it if it does better"
     )
     promote.add_argument("input", help="folder holding D.dat or D.dat.gz")
-    promote.add_argument("model", help="folder holding the three files of the model to beat")
+    promote.add_argument("model", help="folder holding the three files of the first model to beat")
     promote.add_argument("users", help="Parquet table of user_id and line")
     promote.add_argument("picks", help="Parquet table of user_id and the item added later")
     promote.add_argument("output", help="folder for model versions, tests and served answers")

@@ -1,4 +1,4 @@
-"""Mining a new model, and putting it into service only if it beats the saved one."""
+"""Mining a new model, and putting it into service only if it beats the one that is served."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +42,20 @@ class ModelRegistry:
         return self.spark.read.parquet((self._root / name).path)
 
     def served(self) -> dict[str, str]:
-        """The served ``model``, and the names of its ``rules`` and ``answers``; empty if none."""
+        """The served ``model``, and the names of its ``rules`` and ``answers``; empty if none.
+
+        ``rival`` names the rules that these took over from, or themselves if they were the first.
+        """
         return self.record.read().first().asDict() if self.record.exists() else {}
 
     def serve(self, model: str, rules: str, answers: DataFrame) -> None:
         """Put a stored version and its answers into service, if they are not already."""
-        wanted = {"model": model, "rules": rules, "answers": self.store("answers", model, answers)}
-        if wanted != self.served():
+        current = self.served()
+        wanted = {"model": model, "rules": rules, "rival": current.get("rules", rules)}
+        if current.get("rules") == rules:
+            wanted |= current
+        wanted["answers"] = self.store("answers", wanted["model"], answers)
+        if wanted != current:
             fields = (F.lit(value).alias(name) for name, value in wanted.items())
             self.record.replace(self.spark.range(1).select(*fields))
 
@@ -68,6 +75,9 @@ def retrain_and_promote(
     ``users_path`` and ``picks_path`` are Parquet tables of user lines and of what those users added
     later. A hit is an answer that the user picked; a tie keeps the saved model. ``output_folder``
     is a ``ModelRegistry``. Returns one row of test counts per ``model``, with ``is_served``.
+
+    The saved model is the one that the registry serves; ``model_folder`` only starts an empty
+    registry off. If the mined model is served already, it meets the one it took over from again.
     """
     transactions = find_text_input(spark, input_folder, files.TRANSACTIONS_FILE)
     users = tokenize_baskets(read_checked(spark, users_path, SCHEMAS["user_lines"]))
@@ -75,16 +85,20 @@ def retrain_and_promote(
     registry = ModelRegistry(spark, output_folder)
     versions, answers, n_rules = {}, {}, {}
 
-    def enter(model: str, itemsets: DataFrame) -> None:
-        rules = kept_rules(itemsets)
-        versions[model], n_rules[model] = registry.store("versions", model, rules), rules.count()
-        answers[model] = materialize(Recommender(rules).recommend(users, ["user_id"]))
+    def enter(model: str, version: str) -> None:
+        if versions.get(model) != version:
+            rules = registry.read(version)
+            versions[model], n_rules[model] = version, rules.count()
+            answers[model] = materialize(Recommender(rules).recommend(users, ["user_id"]))
 
-    enter(SAVED, files.load_model(spark, model_folder).itemsets)
     if not registry.served():
+        saved = kept_rules(files.load_model(spark, model_folder).itemsets)
+        enter(SAVED, registry.store("versions", SAVED, saved))
         registry.serve(SAVED, versions[SAVED], answers[SAVED])
-    baskets = read_transactions(spark, transactions)
-    enter(NEW, mine(baskets, min_support, num_partitions=num_partitions).itemsets)
+    mined = mine(read_transactions(spark, transactions), min_support, num_partitions=num_partitions)
+    enter(NEW, registry.store("versions", NEW, kept_rules(mined.itemsets)))
+    served = registry.served()
+    enter(SAVED, served["rival" if served["rules"] == versions[NEW] else "rules"])
 
     report = materialize(_head_to_head(answers, picks, versions, n_rules))
     report = registry.read(registry.store("tests", "test", report))

@@ -44,7 +44,7 @@ def test_repair_drops_faults_with_a_reason_and_is_idempotent(spark, saved, tmp_p
         repair_saved_model(spark, str(once), str(saved))
 
 
-def test_promotion_survives_a_stop_and_a_rerun_adds_nothing(spark, saved, tmp_path):
+def test_promotion_survives_a_stop_and_a_rerun_and_keeps_the_better_model(spark, saved, tmp_path):
     (tmp_path / "D.dat.gz").write_bytes(gzip.compress(b"a x\na x\n"))
     tables = {"user_lines": [(1, "a"), (2, "z")], "user_picks": [(1, "x"), (1, "x"), (2, "0")]}
     for name, rows in tables.items():
@@ -63,3 +63,10 @@ def test_promotion_survives_a_stop_and_a_rerun_adds_nothing(spark, saved, tmp_pa
     files = set(output.rglob("*"))
     assert_rows(retrain_and_promote(spark, *paths, num_partitions=3).drop("version"), report)
     assert set(output.rglob("*")) == files
+
+    # These lines give a model that ties with the saved files, and loses to the one in service.
+    (tmp_path / "D.dat.gz").write_bytes(gzip.compress(b"a y\na y\n"))
+    in_service = registry.served()
+    report = [("saved", 2, 2, 1, 1, 1, True), ("new", 2, 2, 1, 0, 0, False)]
+    assert_rows(retrain_and_promote(spark, *paths).drop("version"), report)
+    assert registry.served() == in_service
