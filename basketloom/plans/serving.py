@@ -1,10 +1,14 @@
-"""The table that recommendations are served from."""
+"""The tables that recommendations are served from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketloom.operators.containment import SetMatcher
+from basketloom.operators.recommend import NO_ANSWER
+from basketloom.operators.rules import order_rules
+from basketloom.operators.shrinking import serving_rules
 from basketloom.runtime.workspace import materialize
-from basketloom.sources.tables import KeyedTable, id_range
+from basketloom.sources.tables import KeyedTable, id_range, publish_parquet
 
 
 class ServedRecommendations:
@@ -38,5 +42,27 @@ class ServedRecommendations:
             self.table.upsert(changed.where(~lost), delete=changed.where(lost))
 
 
+def serve_from_shrunk_rules(
+    rules: DataFrame, users: DataFrame, output_folder: str, marker: str = NO_ANSWER
+) -> DataFrame:
+    """Write the rules that can win as ``serving_rules``, and from these alone the ``answers``.
+
+    An answer has ``user_id``, ``recommendation`` and the ``serving_no`` of the winning rule, or the
+    marker and null. Both tables replace those of an earlier run. Returns every rule with its
+    ``rule_no``, its ``serving_no`` (null if it can never win) and the ``n_users`` that it wins.
+    """
+    ordered = materialize(order_rules(rules.select("antecedent", "consequent", "confidence")))
+    serving = publish_parquet(serving_rules(ordered), f"{output_folder}/serving_rules")
+    matcher = SetMatcher(serving, "antecedent", "consequent", order=[F.col("serving_no")])
+    winners = matcher.first(users, ["user_id"], ["consequent", "serving_no"])
+    recommendation = F.coalesce("consequent", F.lit(marker)).alias("recommendation")
+    answers = winners.select("user_id", recommendation, "serving_no")
+    answers = publish_parquet(answers, f"{output_folder}/answers")
+
+    wins = answers.groupBy("serving_no").agg(F.count("*").alias("n_users"))
+    served = serving.select("serving_no", "rule_no").join(wins, "serving_no", "left")
+    return ordered.join(served, "rule_no", "left").fillna(0, "n_users")
+
+
 def _answered(answers: DataFrame) -> DataFrame:
     return answers.select("user_id", "recommendation").dropna()

@@ -8,7 +8,8 @@ from basketloom.operators.evaluation import backtest_rules
 from basketloom.operators.mining import mine
 from basketloom.operators.similarity import similar_items
 from basketloom.operators.support import DEFAULT_SUPPORT, Support
-from basketloom.queries.common import mined_rules, saved_rules, shown, transactions
+from basketloom.plans.serving import serve_from_shrunk_rules
+from basketloom.queries.common import mined_rules, saved_rules, shown, transactions, users
 from basketloom.runtime.workspace import new_folder
 from basketloom.sources.tables import publish_parquet
 
@@ -34,6 +35,13 @@ def order_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("rule_no", shown("antecedent"), "consequent", "confidence")
 
 
+def shrink_served_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules can ever decide an answer, and how many users each wins in the shorter list."""
+    folder = new_folder(spark, "serving")
+    report = serve_from_shrunk_rules(mined_rules(spark, data_dir), users(spark, data_dir), folder)
+    return report.withColumn("antecedent", shown("antecedent"))
+
+
 def rule_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, lift, leverage and conviction of every rule, to tell association from popularity."""
     model = mine(variants.distinct_items(transactions(spark, data_dir)))

@@ -381,6 +381,18 @@ class Expected(Inputs):
     def order_rules(self):
         return [(rule_no, *rule) for rule_no, rule in enumerate(self.prune_rules())]
 
+    def shrink_served_rules(self):
+        listed = bf.in_priority_order(self.kept)
+        wins = Counter(found[0][:2] for found in self.user_matches.values() if found)
+        n_serving = 0
+        for rule_no, (held, item, confidence) in enumerate(listed):
+            basket, earlier = set(held), listed[:rule_no]
+            while added := {c for a, c, _ in earlier if a <= basket and c not in basket}:
+                basket |= added
+            serving_no = None if item in basket else n_serving
+            n_serving += item not in basket
+            yield rule_no, text(held), item, confidence, serving_no, wins[held, item]
+
     def rule_measures(self):
         n = len(self.baskets)
         for antecedent, item in bf.rules(self.model):
