@@ -70,10 +70,18 @@ class _Groups(NamedTuple):
 
 
 def _group(lanes: np.ndarray) -> _Groups:
-    """Group the columns of a matrix of hash lanes. The first lane nearly always sorts them."""
-    order = np.argsort(lanes[0])
-    differs = np.diff(lanes.take(order, axis=1)) != 0
-    if (differs[-1] & ~differs[0]).any():
+    """Group the columns of a matrix of hash lanes.
+
+    The leading bits of the first lane nearly always sort them. With a column's number in the bits
+    below, a plain sort does that several times faster than an indirect one.
+    """
+    n_columns = lanes.shape[1]
+    number_bits = np.uint64((1 << n_columns.bit_length()) - 1)
+    leading = lanes[0].astype(np.uint64) << 64 - 8 * lanes.itemsize & ~number_bits
+    order = (np.sort(leading | np.arange(n_columns, dtype=np.uint64)) & number_bits).view(np.int64)
+    ordered = lanes.take(order, axis=1)
+    differs = np.diff(ordered) != 0
+    if (differs.any(axis=0) & (ordered[0, 1:] <= ordered[0, :-1])).any():
         order = np.lexsort(lanes[::-1])
         differs = np.diff(lanes.take(order, axis=1)) != 0
     is_first = np.ones(len(order), bool)

@@ -120,6 +120,11 @@ def test_hashes_that_agree_in_one_lane_only_stay_apart():
     assert groups.spread(groups.sizes()).tolist() == [2, 1, 2, 1]
 
 
+def test_hashes_that_differ_in_their_last_bits_only_are_sorted_all_the_same():
+    lanes = np.array([[3, 2, 3, 1, 2**63, 0]], np.uint64)
+    assert lanes[0, repeated_windows._group(lanes).order].tolist() == [0, 1, 2, 3, 3, 2**63]
+
+
 def test_the_query_on_the_sample_documents(spark, data_dir):
     rows = rows_of(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     expected = []
