@@ -43,7 +43,8 @@ class Element:
     """A block element, or without a ``parent`` the page. Its blocks are ``start`` up to ``end``.
 
     ``suspect`` is the nearest element, from this one outwards, about which the markup raises a
-    ``doubt``. ``worst_doubt``, ``mark``, ``names_body`` and ``listed`` are inherited too.
+    ``doubt``, and ``article`` the outermost that is marked as one. ``doubted_id`` is the id, if it
+    alone raises the doubt. ``worst_doubt``, ``mark``, ``names_body`` and ``listed`` are inherited.
     """
 
     tag: str = ""
@@ -53,6 +54,8 @@ class Element:
     doubt: Doubt = Doubt.NONE
     worst_doubt: Doubt = Doubt.NONE
     suspect: "Element | None" = None
+    doubted_id: str = ""
+    article: "Element | None" = None
     mark: Mark = Mark.NONE
     names_body: bool = False
     listed: bool = False
@@ -163,21 +166,27 @@ class _BlockParser(HTMLParser):
         unread = outer.unread or tag in UNREAD_TAGS or bool(invisible)
         code = outer.code or tag in CODE_TAGS
 
-        role, names = attributes.get("role", "").lower(), attributes.get("class", "").split()
-        # The id of a heading or a phrase is an anchor, and is named after its subject.
-        if tag in BLOCK_TAGS and tag not in HEADINGS:
-            names += attributes.get("id", "").split()
-        names = [] if code else names
-        doubt = max(outer.doubt, html_markup.doubt_of(tag, role, names, parent.mark))
+        role = attributes.get("role", "").lower()
+        classes = [] if code else attributes.get("class", "").split()
+        doubt = max(outer.doubt, html_markup.doubt_of(tag, role, classes, parent.mark))
         if tag not in BLOCK_TAGS:
             return _Open(tag, parent, link, unread, code, doubt)
-
         element = Element(tag, parent, len(self.blocks), doubt=doubt)
-        element.worst_doubt = max(doubt, parent.worst_doubt)
-        element.suspect = element if doubt else parent.suspect
-        element.mark = max(parent.mark, html_markup.mark_of(tag, role, names))
-        element.names_body = parent.names_body or html_markup.names_body(names)
-        element.listed = parent.listed or tag == "li"
-        if "main" in (tag, role):
-            element.worst_doubt, element.suspect = Doubt.NONE, None
+        # The id of a heading, like that of a phrase, is an anchor named after its subject.
+        _describe(element, role, classes, "" if tag in HEADINGS else attributes.get("id", ""))
         return _Open(tag, element, link, unread, code)
+
+
+def _describe(element: Element, role: str, classes: list[str], identifier: str) -> None:
+    """Fill in what an element's own markup and that of its ancestors say about it."""
+    parent, names = element.parent, [*classes, identifier]
+    by_id = html_markup.doubt_of(element.tag, role, [identifier], parent.mark)
+    if by_id > element.doubt:
+        element.doubt, element.doubted_id = by_id, identifier
+    if "main" not in (element.tag, role):
+        element.worst_doubt = max(element.doubt, parent.worst_doubt)
+        element.suspect = element if element.doubt else parent.suspect
+    element.mark = max(parent.mark, html_markup.mark_of(element.tag, role, names))
+    element.article = parent.article or (element if element.mark == Mark.ARTICLE else None)
+    element.names_body = parent.names_body or html_markup.names_body(names)
+    element.listed = parent.listed or element.tag == "li"

@@ -2,8 +2,7 @@
 
 Markup only casts doubt on an element. The labels of the element's own blocks, beside those of the
 rest of the page, decide whether the doubt stands; the plainer the markup, the more prose it takes
-to overrule it. Reader comments are often fine prose under no telling name, so they are found by how
-a thread is built.
+to overrule it.
 """
 
 import re
@@ -11,23 +10,10 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from basketloom.llm.html_blocks import Element
-from basketloom.llm.html_labels import BlockRules, Label, Labelled, prose_length
+from basketloom.llm.html_comments import THREAD_HEADING
+from basketloom.llm.html_labels import BlockRules, Labelled, is_titled, prose_length
 from basketloom.llm.html_markup import Doubt, Mark
 
-# What headings call the contributions of readers, in the languages of the stop words.
-_REPLIES = (
-    "(?:comments?|repl(?:y|ies)|responses?|kommentare?|antworten|commentaires?|réponses?"
-    "|comentarios?|respuestas?)"
-)
-_THREAD_HEADING = re.compile(
-    rf"(?i)(?:\d+|no|one|leave an?) {_REPLIES}(?: (?:on|to) [“\"].*)?\W*|{_REPLIES}\W+\d+\W*"
-    rf"|(?P<bare>{_REPLIES})\W*"
-)
-# A year, a time of day, an age such as "3 days ago", or a name that ends in a colon.
-_SIGNATURE = re.compile(r"\b(?:19|20)\d\d\b|\b\d\d?:\d\d\b|\d \w+ ago\b|:$")
-# How many elements may lie between a signature and the record that it signs.
-_SIGNATURE_DEPTH = 3
-
 
 def without_furniture(blocks: Sequence[Labelled], rules: BlockRules) -> list[Labelled]:
     """The blocks about which there is no doubt, or none that stands."""
@@ -42,7 +28,7 @@ def without_furniture(blocks: Sequence[Labelled], rules: BlockRules) -> list[Lab
     content = max((block.element.mark for block in kept if block.is_readable), default=Mark.NONE)
     parents = {block.element.parent for block in prose}
     for suspect, own in groups.items():
-        if suspect.doubt != Doubt.HINT or suspect.parent.suspect not in cleared:
+        if not _is_only_hinted(suspect, own[0]) or suspect.parent.suspect not in cleared:
             continue
         amid_prose = bool(prose) and prose[0].number < suspect.start < prose[-1].number
         beside_prose = suspect.parent in parents and suspect.parent.parent is not None
@@ -61,11 +47,14 @@ def _wrappers(
     def prevails(suspect: Element) -> bool:
         own, weight = groups[suspect], weights[suspect]
         if suspect.worst_doubt == Doubt.PLAIN:
-            return not rival and _is_titled(own) and prose_length(own) >= rules.story_length
+            return not rival and is_titled(own) and prose_length(own) >= rules.story_length
         if suspect.worst_doubt == Doubt.NAMED and (rival_is_story or weight <= 2 * rival):
             return False
-        return weight > rival and weight >= rules.story_length
+        wraps_all = not free and all(suspect.holds(block) for block in ends)
+        return weight > rival and weight >= (rules.long_length if wraps_all else rules.story_length)
 
+    firsts = [own[0] for own in groups.values()]
+    ends = firsts[:1] + firsts[-1:]
     weights = {suspect: _weight(own, rules) for suspect, own in groups.items()}
     suspect = max(filter(prevails, groups), key=weights.get, default=None)
     while suspect:
@@ -77,87 +66,21 @@ def _weight(blocks: Sequence[Labelled], rules: BlockRules) -> int:
     """How much some blocks look like the story: by their prose, a title and an article's mark."""
     body = (block for block in blocks if block.is_readable and not block.is_heading)
     marked = any(block.element.mark == Mark.ARTICLE for block in body)
-    bonus = rules.long_length * _is_titled(blocks) + rules.story_length * marked
+    bonus = rules.long_length * is_titled(blocks) + rules.story_length * marked
     return prose_length(blocks) + bonus
 
 
-def _is_titled(blocks: Sequence[Labelled]) -> bool:
-    rest = iter(blocks)
-    return any(b.is_heading and b.is_readable for b in rest) and any(b.is_prose for b in rest)
+def _is_only_hinted(suspect: Element, first: Labelled) -> bool:
+    """An id that spells the element's own heading is an anchor, and no more than a hint."""
+
+    def letters(text: str) -> str:
+        return re.sub(r"[\W_]", "", text.lower())
+
+    is_anchor = first.is_heading and letters(first.text) == letters(suspect.doubted_id) != ""
+    return suspect.doubt == Doubt.HINT or (is_anchor and not THREAD_HEADING.fullmatch(first.text))
 
 
 def _reads_as_prose(blocks: Sequence[Labelled], rules: BlockRules) -> bool:
     """A list of teasers does not, since it has a link for every paragraph."""
     n_prose, n_bad = sum(b.is_prose for b in blocks), sum(not b.is_readable for b in blocks)
-    return prose_length(blocks) >= rules.long_length and n_prose > n_bad
-
-
-def without_comments(blocks: Sequence[Labelled]) -> list[Labelled]:
-    """All blocks of a page, less the threads of readers' comments that follow some text."""
-    gone = {number for thread in (_headed_threads, _signed_threads) for number in thread(blocks)}
-    return [block for block in blocks if block.number not in gone]
-
-
-def _headed_threads(blocks: Sequence[Labelled]) -> Iterator[int]:
-    """The sections whose heading counts or invites replies.
-
-    A heading that only names them may be a subject of the story. It starts a thread only outside a
-    marked article, and after the last good block of any other section.
-    """
-    good = [block.number for block in blocks if block.label == Label.GOOD]
-    end = 0
-    for heading in blocks[1:]:
-        if heading.number < end or not heading.is_heading or heading.element.tag == "h1":
-            continue
-        if not (found := _THREAD_HEADING.fullmatch(heading.text)):
-            continue
-        stop = _section_end(blocks, heading)
-        is_last = bool(good) and good[0] < heading.number and good[-1] < stop
-        if not found["bare"] or (is_last and heading.element.mark < Mark.ARTICLE):
-            yield from range(heading.number, end := stop)
-
-
-def _section_end(blocks: Sequence[Labelled], heading: Labelled) -> int:
-    """Where a heading's element ends, or the next heading of its rank or higher begins."""
-    section = heading.element
-    while section.parent and section.end <= heading.number + 1:
-        section = section.parent
-    end = min(section.end, len(blocks))
-    later = (blocks[number] for number in range(heading.number + 1, end))
-    peers = (b.number for b in later if b.is_heading and b.element.tag <= heading.element.tag)
-    return next(peers, end)
-
-
-def _signed_threads(blocks: Sequence[Labelled]) -> Iterator[int]:
-    """Elements after the story's start that hold several records, each signed by a short line.
-
-    Dated entries inside a marked article, or beside its paragraphs, are the story's own.
-    """
-    first_good = next((block for block in blocks if block.label == Label.GOOD), None)
-    if first_good is None:
-        return
-    records: dict[Element, set[Element]] = defaultdict(set)
-    for block in blocks[first_good.number :]:
-        if block.label not in (Label.SHORT, Label.BAD) or block.element.mark == Mark.ARTICLE:
-            continue
-        if not block.is_heading and _SIGNATURE.search(block.text):
-            if record := _record_of(block, blocks):
-                records[record.parent].add(record)
-    story, end = first_good.element.parent, 0
-    for thread in sorted(records, key=lambda element: element.start):
-        in_story = thread.parent is story and story is not None and story.parent is not None
-        if len(records[thread]) > 1 and thread.start > first_good.number and not in_story:
-            yield from range(max(thread.start, end), end := max(end, min(thread.end, len(blocks))))
-
-
-def _record_of(signature: Labelled, blocks: Sequence[Labelled]) -> Element | None:
-    """The nearest element that holds a signature together with prose just before or after it."""
-    around = blocks[max(signature.number - 1, 0) : signature.number + 2]
-    element = signature.element
-    for _ in range(_SIGNATURE_DEPTH + 1):
-        if element.parent is None or element.tag == "tr":
-            break
-        if any(block.is_prose and element.holds(block) for block in around):
-            return None if blocks[element.start].is_heading else element
-        element = element.parent
-    return None
+    return (is_titled(blocks) or prose_length(blocks) >= rules.long_length) and n_prose > n_bad

@@ -57,6 +57,23 @@ def prose_length(blocks: Iterable[Labelled]) -> int:
     return sum(block.length for block in blocks if block.is_prose)
 
 
+def is_titled(blocks: Iterable[Labelled]) -> bool:
+    """Whether some blocks have a heading that is no link, and prose after it."""
+    rest = iter(blocks)
+    return any(b.is_heading and b.is_readable for b in rest) and any(b.is_prose for b in rest)
+
+
+def section_end(page: Sequence[Labelled], heading: Labelled) -> int:
+    """Where the element around a heading ends, or the next heading of its rank or higher begins."""
+    section = heading.element
+    while section.parent and section.end <= heading.number + 1:
+        section = section.parent
+    end = min(section.end, len(page))
+    later = (page[number] for number in range(heading.number + 1, end))
+    peers = (b.number for b in later if b.is_heading and b.element.tag <= heading.element.tag)
+    return next(peers, end)
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """The thresholds of the block rules. Lengths are in characters."""

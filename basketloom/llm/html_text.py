@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.llm.html_blocks import TEXT_TAGS, split_blocks
-from basketloom.llm.html_furniture import without_comments, without_furniture
-from basketloom.llm.html_labels import BlockRules, Label, Labelled, prose_length
-from basketloom.llm.html_markup import Mark
+from basketloom.llm.html_comments import without_comments
+from basketloom.llm.html_furniture import without_furniture
+from basketloom.llm.html_labels import BlockRules, Label, Labelled, prose_length, section_end
+from basketloom.llm.html_story import find_story
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -41,7 +42,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = rules.label(split_blocks(html))
     blocks = without_furniture(without_comments(page), rules)
-    story = _marked_story(blocks) or _titled_story(blocks)
+    story = find_story(blocks, rules)
 
     others = {block.number for block in blocks} - {block.number for block in story}
     rest = [block if block.number in others else block._replace(label=Label.BAD) for block in page]
@@ -50,36 +51,18 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
         inside = _settle_story(story, rules)
         passages = [passage for passage in _passages(kept) if _belongs(passage, inside, rules)]
         kept = sorted([*inside, *(block for passage in passages for block in passage)])
-    return "\n\n".join(block.text for block in kept)
+    return "\n\n".join(block.text for block in _without_empty_sections(kept, page))
 
 
-def _marked_story(blocks: Sequence[Labelled]) -> list[Labelled]:
-    """The blocks with the strongest mark that any readable block has."""
-    mark = max((block.element.mark for block in blocks if block.is_readable), default=Mark.NONE)
-    return [block for block in blocks if block.element.mark == mark > Mark.NONE]
+def _without_empty_sections(kept: Sequence[Labelled], page: Sequence[Labelled]) -> list[Labelled]:
+    """A heading goes with the rest of its section, unless it is the first block or a title."""
 
+    def is_orphan(block: Labelled, following: int) -> bool:
+        is_subheading = block.is_heading and block.element.tag != "h1" and block is not kept[0]
+        return is_subheading and block.number + 1 < section_end(page, block) <= following
 
-def _titled_story(blocks: Sequence[Labelled]) -> list[Labelled]:
-    """The blocks of the smallest element that holds the page's title and all its good blocks.
-
-    Without good blocks, the longest after the title stands in. There is no such story if the page
-    has no heading, or if the element holds all of it.
-    """
-    readable = [block for block in blocks if block.is_readable]
-    headings = (block for block in readable if block.is_heading)
-    title = min(headings, key=lambda block: block.element.tag, default=None)
-    if title is None:
-        return []
-    good = [block for block in readable if block.label == Label.GOOD and block is not title]
-    later = [block for block in readable if block.number > title.number]
-    if not good and not later:
-        return []
-    needed = good[:1] + good[-1:] or [max(later, key=lambda block: block.length)]
-    element = title.element.parent
-    while not all(map(element.holds, needed)):
-        element = element.parent
-    inside = list(filter(element.holds, blocks))
-    return inside if len(inside) < len(blocks) else []
+    numbers = [*(block.number for block in kept[1:]), len(page)]
+    return [block for block, following in zip(kept, numbers) if not is_orphan(block, following)]
 
 
 def _passages(kept: Sequence[Labelled]) -> list[list[Labelled]]:
@@ -91,20 +74,21 @@ def _belongs(passage: Sequence[Labelled], inside: Sequence[Labelled], rules: Blo
     """Whether a passage of prose outside the story's element is main text too.
 
     It must reach ``story_length``. The element may be a mere teaser, so unless the page names it as
-    the body, being long and longer than it is enough. Beside real prose the passage must also be a
-    better story, or go on as that prose does: in plain sibling paragraphs, under no new heading.
+    the body, being long and longer than it is enough. Beside marked prose the passage must also be
+    a better story, or go on as that prose does: in plain sibling paragraphs, under no new heading.
     """
     length, story_length = (sum(block.length for block in some) for some in (passage, inside))
     enough = rules.story_length
     if not any(block.element.names_body for block in inside):
         enough = min(enough, max(rules.long_length, story_length + 1))
-    if length < enough or prose_length(inside) < rules.long_length:
+    if length < enough or prose_length(b for b in inside if b.element.mark) < rules.long_length:
         return length >= enough
-    leads = passage[0].number < inside[0].number or any(b.element.tag == "h1" for b in passage)
+    has_title = any(block.element.tag == "h1" for block in passage)
+    merits = has_title, passage[0].number < inside[0].number, length > story_length
     tags = {block.element.tag for block in inside if block.is_prose and not block.is_heading}
     plain = all(block.element.tag in tags and not block.element.listed for block in passage)
     siblings = len({block.element.parent for block in passage}) == 1
-    return (leads and length > story_length) or (plain and siblings)
+    return sum(merits) > 1 or (plain and siblings)
 
 
 def _decided_neighbours(labels: Sequence[Label]) -> list[tuple[int | None, int | None]]:
@@ -147,10 +131,13 @@ def _settle_page(blocks: Sequence[Labelled]) -> list[Labelled]:
     A near-good block needs one good neighbour. A short one needs two, or one that is its sibling,
     or, if it is a heading, one that follows it. Without any good block, the near-good ones are.
     A block with few stop words counts as short among good siblings, and as bad elsewhere.
+    A page on which nothing at all is decided is kept whole.
     """
     labels, parents = [block.label for block in blocks], [block.element.parent for block in blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label == Label.NEAR_GOOD else label for label in labels]
+    if Label.GOOD not in labels and Label.BAD not in labels:
+        return list(blocks)
     with_prose = {parent for parent, label in zip(parents, labels) if label == Label.GOOD}
     sparse = [Label.SHORT if parent in with_prose else Label.BAD for parent in parents]
     labels = [new if old == Label.FEW_STOP_WORDS else old for old, new in zip(labels, sparse)]

@@ -195,6 +195,48 @@ SIGNED = "".join(
             [COMMENT, *STORY_BLOCKS],
             id="a story beside a long teaser",
         ),
+        pytest.param(
+            f"<h1>My site</h1>{LINKS}<div><h1>Title</h1><p>In short.</p><div class='post-content'>"
+            f"<p>{FIRST}<div><h3>Share this</h3>{LINKS}</div><h2>More</h2><p>{SECOND}<h2>See also"
+            f"</h2>{LINKS}</div></div>",
+            ["Title", "In short.", FIRST, "More", SECOND],
+            id="a headline before the body, and headings over nothing but links",
+        ),
+        pytest.param(
+            f"<article>{STORY}</article><section><article><h3><a href='/x'>Other</a></h3>"
+            f"<p>{COMMENT}</article><article><p>{COMMENT[:90]}</article></section>",
+            STORY_BLOCKS,
+            id="teasers that are marked as articles too",
+        ),
+        pytest.param(
+            f"<article><h2>One</h2><p>{FIRST}</article><article><h2>Two</h2><p>{SECOND}</article>",
+            ["One", FIRST, "Two", SECOND],
+            id="two whole posts",
+        ),
+        pytest.param(
+            f"<main>{STORY}<div>{f'<div class=post><i>bob, 2 days ago</i><p>{COMMENT}</div>' * 3}",
+            STORY_BLOCKS,
+            id="comments that are better marked than the story",
+        ),
+        pytest.param(
+            f"<div>{STORY}<ul><li><p>1999<p>{FIRST}<li><p>2004<p>{SECOND}</ul></div>{LINKS}",
+            [*STORY_BLOCKS, "1999", FIRST, "2004", SECOND],
+            id="a timeline is no thread",
+        ),
+        pytest.param(
+            f"<div><p>{COMMENT}</div>{LINKS}<div>{STORY}</div><div><p>{COMMENT}</div>",
+            STORY_BLOCKS,
+            id="unnamed notices around an unmarked story",
+        ),
+        pytest.param(
+            f"<article><p>{FIRST}<section id='celestial-navigation'><h2>Celestial navigation</h2>"
+            f"<p>{SECOND}</section><div id='comments'><h2>Comments</h2><p>{COMMENT}</div>",
+            [FIRST, "Celestial navigation", SECOND],
+            id="ids that spell their headings",
+        ),
+        pytest.param(f"<form><nav>{LINKS}</nav><p>{FIRST}</form>", [FIRST], id="all in a form"),
+        pytest.param(f"{LINKS}<h1>Shut</h1><p>Back soon.", ["Shut", "Back soon."], id="a note"),
+        pytest.param("<p>Hello.</p>", ["Hello."], id="nothing but a line"),
         pytest.param(f"{LINKS}<p>Sign in</p>", [], id="no main text"),
         pytest.param(FIRST, [FIRST], id="plain text"),
     ],
@@ -206,6 +248,7 @@ def test_block_rules(page, blocks):
 PIECES_OF_MARKUP = [
     *"< > </ <! <![ <!-- & &# ; = \" p a li article script x".split(),
     *("<div>", "</div>", "<h2>", "<main>", "<form>", "<i class=ad>", "<p id=ad-x>", "2 Replies"),
+    *("<h1>", "<article>", "</article>", "<nav>", "<li>", "bob wrote:"),
     *(FIRST, SIGNED, LINKS),
 ]
 
