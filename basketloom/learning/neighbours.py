@@ -1,14 +1,18 @@
 """Exact nearest neighbours among unit vectors, without comparing every pair.
 
-Each item belongs to the cell of its closest pivot, and first looks for a neighbour there. It then
-visits only those other cells whose border is nearer than the neighbour it has found.
+The sphere is cut into cells around centres, whose number grows with the root of the number of
+items. An item first looks for a neighbour in its closest cells. It then visits only those others
+that could hold a better one, judging by how far away their border is and how far their members
+stray from their centre. The centres are fitted on a bounded sample; they decide the work and never
+the result.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.runtime.joins import cogroup_in_blocks
@@ -16,38 +20,97 @@ from basketloom.runtime.workspace import materialize
 
 # A task compares two blocks of about this many items. Crowded cells are cut into several.
 BLOCK_ITEMS = 2_048
-# The pivots go to every task, so there are never more than this.
-MAX_PIVOTS = 2_048
+# The centres go to every task, so there are never more than this.
+MAX_CENTRES = 8_192
+CENTRES_PER_ROOT = 3
+SAMPLE_PER_CENTRE = 16
+
+_FIRST_CELLS = 2
+_FITTING_ROUNDS = 6
+_ROWS_AT_A_TIME = 256
+_ROUNDING = 1e-7
 
 
 def nearest_neighbours(vectors: DataFrame) -> DataFrame:
     """Add ``neighbour``: the other ``item`` whose ``vector`` has the highest cosine, if any."""
-    n_pivots = min(MAX_PIVOTS, math.ceil(vectors.count() / BLOCK_ITEMS))
-    pivots = np.array([row.vector for row in vectors.orderBy(F.xxhash64("item")).take(n_pivots)])
+    return search_neighbours(vectors).drop("n_compared")
+
+
+def search_neighbours(vectors: DataFrame) -> DataFrame:
+    """Like ``nearest_neighbours``, with ``n_compared``: the centres and items that each one met."""
+    vectors = materialize(vectors)
+    centres = _fit_centres(vectors)
+
+    def closest_cells(points: np.ndarray) -> list:
+        closeness = points @ centres.T
+        n_cells = min(_FIRST_CELLS, len(centres))
+        return list(np.argpartition(-closeness, range(n_cells))[:, :n_cells])
 
-    def distance(cosines: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0, 2 - 2 * cosines))
+    placed = materialize(vectors.withColumn("near", _per_row(closest_cells, "array<int>")))
+    members = placed.select("item", "vector", F.col("near")[0].alias("cell"))
+    spreads = _spreads(members, centres)
 
-    @F.pandas_udf("int")
-    def own_cell(batch: pd.Series) -> pd.Series:
-        return pd.Series((np.stack(batch) @ pivots.T).argmax(axis=1))
+    def cells_in_reach(points: np.ndarray, cosine: np.ndarray) -> list:
+        def distance(cosines: np.ndarray) -> np.ndarray:
+            return np.sqrt(np.maximum(0, 2 - 2 * cosines))
 
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(batch: pd.Series, cell: pd.Series, cosine: pd.Series) -> pd.Series:
-        closeness = np.stack(batch) @ pivots.T
-        # A border is as far away as the own pivot's lead, divided by the two pivots' distance.
+        closeness, found = np.clip(points @ centres.T, -1, 1), np.clip(cosine, -1, 1)[:, None]
+        # A border is as far away as the own centre's lead, divided by the two centres' distance.
         lead = closeness.max(axis=1, keepdims=True) - closeness
-        reach = distance(cosine.to_numpy())[:, None] * distance(pivots[cell] @ pivots.T)
-        return pd.Series([np.flatnonzero(row) for row in lead <= reach + 1e-9])
-
-    placed = materialize(vectors.withColumn("cell", own_cell("vector")))
-    at_home = materialize(_best_in_cells(placed, placed))
-    reachable = cells_in_reach("vector", "cell", F.coalesce("cosine", F.lit(-1.0)))
-    visitors = placed.join(at_home, "item", "left").select(
-        "item", "vector", F.explode(F.array_remove(reachable, F.col("cell"))).alias("cell")
+        apart = distance(centres[closeness.argmax(axis=1)] @ centres.T)
+        by_border = lead <= distance(found) * apart + _ROUNDING
+        by_spread = np.arccos(closeness) <= np.arccos(found) + spreads + _ROUNDING
+        return [np.flatnonzero(row) for row in by_border & by_spread]
+
+    seekers = placed.select("item", "vector", F.explode("near").alias("cell"))
+    nearby = materialize(_best_in_cells(seekers, members))
+    reachable = _per_row(cells_in_reach, "array<int>", F.coalesce("cosine", F.lit(-1.0)))
+    visitors = placed.join(nearby, "item", "left").select(
+        "item", "vector", F.explode(F.array_except(reachable, "near")).alias("cell")
     )
-    best = _best(at_home.unionByName(_best_in_cells(materialize(visitors), placed)))
-    return placed.drop("cell").join(best.drop("cosine"), "item", "left")
+    best = _best(nearby.unionByName(_best_in_cells(materialize(visitors), members)))
+    found = vectors.join(best.drop("cosine"), "item", "left")
+    return found.withColumn("n_compared", F.col("n_compared") + 2 * len(centres))
+
+
+def _fit_centres(vectors: DataFrame) -> np.ndarray:
+    """Spherical k-means on at most ``SAMPLE_PER_CENTRE`` items per centre, picked by their hash."""
+    n_centres = min(MAX_CENTRES, CENTRES_PER_ROOT * math.isqrt(vectors.count()))
+    picked = vectors.orderBy(F.xxhash64("item")).limit(SAMPLE_PER_CENTRE * n_centres)
+    sample = np.array(picked.select("vector").toArrow()["vector"].to_pylist())
+    centres = sample[:n_centres]
+    for _ in range(_FITTING_ROUNDS if n_centres else 0):
+        parts = np.array_split(sample, len(sample) // _ROWS_AT_A_TIME + 1)
+        cells = np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+        sums = np.zeros_like(centres)
+        np.add.at(sums, cells, sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, centres.copy(), where=lengths > 0)
+    return centres
+
+
+def _spreads(members: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Per cell, the widest angle between its centre and a member; minus infinity if it has none."""
+
+    def cosines(points: np.ndarray, cell: np.ndarray) -> list:
+        return list((points * centres[cell]).sum(axis=1))
+
+    measured = members.select("cell", _per_row(cosines, "double", F.col("cell")).alias("cosine"))
+    cells, lowest = map(np.asarray, measured.groupBy("cell").min("cosine").toArrow())
+    spreads = np.full(len(centres), -np.inf)
+    spreads[cells] = np.arccos(np.clip(lowest, -1, 1))
+    return spreads
+
+
+def _per_row(work: Callable[..., list], result_type: str, *columns: Column) -> Column:
+    """Apply a function of a matrix of ``vector`` rows, and other columns, a few rows at a time."""
+
+    def apply(vectors: pd.Series, *others: pd.Series) -> pd.Series:
+        arrays = [np.stack(vectors), *(other.to_numpy() for other in others)]
+        parts = (slice(n, n + _ROWS_AT_A_TIME) for n in range(0, len(vectors), _ROWS_AT_A_TIME))
+        return pd.Series([row for part in parts for row in work(*(a[part] for a in arrays))])
+
+    return F.pandas_udf(apply, result_type)("vector", *columns)
 
 
 def _best_in_cells(seekers: DataFrame, members: DataFrame) -> DataFrame:
@@ -59,14 +122,15 @@ def _best_in_cells(seekers: DataFrame, members: DataFrame) -> DataFrame:
         cosines = np.stack(left["vector"]) @ np.stack(right["vector"]).T
         itself = pd.Index(right["item"]).get_indexer(left["item"])
         cosines[np.flatnonzero(itself >= 0), itself[itself >= 0]] = -np.inf
-        closest = right["item"].to_numpy()[cosines.argmax(axis=1)]
-        return left[["item"]].assign(neighbour=closest, cosine=cosines.max(axis=1))
+        closest, cosine = right["item"].to_numpy()[cosines.argmax(axis=1)], cosines.max(axis=1)
+        return left[["item"]].assign(neighbour=closest, cosine=cosine, n_compared=len(right))
 
     tasks = cogroup_in_blocks(seekers, members, "cell", BLOCK_ITEMS, BLOCK_ITEMS)
-    found = tasks.applyInPandas(compare, "item string, neighbour string, cosine double")
-    return _best(found.where("item != neighbour"))
+    schema = "item string, neighbour string, cosine double, n_compared long"
+    return _best(tasks.applyInPandas(compare, schema))
 
 
 def _best(found: DataFrame) -> DataFrame:
-    best = found.groupBy("item").agg(F.max(F.struct("cosine", "neighbour")).alias("best"))
-    return best.select("item", "best.neighbour", "best.cosine")
+    closest = F.max(F.when(F.col("item") != F.col("neighbour"), F.struct("cosine", "neighbour")))
+    best = found.groupBy("item").agg(closest.alias("best"), F.sum("n_compared").alias("n_compared"))
+    return best.select("item", "best.neighbour", "best.cosine", "n_compared")

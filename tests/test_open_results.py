@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketloom.learning import topics
 from basketloom.learning.features import ItemVectorizer
-from basketloom.learning.neighbours import nearest_neighbours
+from basketloom.learning.neighbours import nearest_neighbours, search_neighbours
 from basketloom.learning.tastes import shopper_recommendations
 from basketloom.operators import variants
 from basketloom.queries import common, itemsets, learned, streams, tills
@@ -194,6 +194,24 @@ def test_neighbours_are_found_across_cells_and_among_copies(spark, monkeypatch):
 
     assert_nearest(*zip(*rows_of(nearest_neighbours(frame(spark, rows, schema)))))
     assert_rows(nearest_neighbours(frame(spark, rows[:1], schema)), [(*rows[0], None)])
+    assert_rows(nearest_neighbours(frame(spark, [], schema)), [])
+
+
+def test_comparisons_for_neighbours_grow_well_below_the_square(spark):
+    def comparisons(n_items):
+        # Families of forty items, so that a larger catalog has more families.
+        rng = np.random.default_rng(0)
+        points = np.repeat(rng.normal(size=(n_items // 40, 32)), 40, axis=0)
+        points += 0.15 * rng.normal(size=points.shape)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        rows = zip(map(str, range(n_items)), points.tolist())
+        found = search_neighbours(frame(spark, rows, "item string, vector array<double>"))
+        *result, n_compared = zip(*rows_of(found))
+        assert_nearest(*result)
+        return sum(n_compared)
+
+    few, many = comparisons(500), comparisons(4_000)
+    assert many < 8**1.6 * few and many < 0.15 * 4_000**2
 
 
 def test_segments_gather_similar_baskets(spark, medium):
