@@ -8,9 +8,10 @@ as many levels as it can afford (Lin, Lee and Hsueh, 2012). Codes rise with an i
 keeps the families small (Zaki, 2000).
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import accumulate
+from math import comb, isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,6 @@ from basketloom.runtime.workspace import materialize, materialize_observing
 # A pass counts one whole level, and further ones while it has no more sets than this in all.
 # Testing that many costs less than reading the baskets once more, and one task can extend them.
 SETS_PER_PASS = 12_000
-_MAX_LEVELS_PER_PASS = 12
 _SETS_PER_LISTING_TASK = 1_000_000
 
 
@@ -82,31 +82,45 @@ def _passes(
     pairs = count_pairs(held_pairs(coded, [*by, *weights], n_items), by, weights)
     newest, seen = materialize_observing(pairs, n_sets=F.count("*"))
     yield newest
-    size, n_sets, per_level = 2, seen["n_sets"], _unions_per_level()
-    group_bytes = F.max(F.octet_length(F.struct(*by, F.lit(0)).cast("string")))
+    size, n_sets, figures = 2, seen["n_sets"], _family_figures(by)
     while True:
         level = qualifying(newest).where(F.size("items") == size)
         families = extensions(gathered_if(n_sets <= SETS_PER_PASS, level), by)
-        families, seen = materialize_observing(families, group_bytes=group_bytes, **per_level)
-        totals = list(accumulate(round(seen[name]) for name in per_level if seen[name]))
-        if not totals:
+        families, seen = materialize_observing(families, **figures)
+        if not seen["n_unions"]:
             return
-        n_levels = max(1, sum(total <= SETS_PER_PASS for total in totals[:_MAX_LEVELS_PER_PASS]))
-        size, n_sets = size + n_levels, totals[n_levels - 1]
+        n_levels, n_sets = _affordable(seen)
+        size += n_levels
         max_bytes = n_sets * (seen["group_bytes"] + size * len(f"{n_items}, "))
         unions = _unions(families, size, n_sets, by)
         matcher = SetMatcher(unions, by=by, item_type=IntegerType(), max_bytes=max_bytes)
         newest = materialize(matcher.count(coded, **{name: F.col(name) for name in weights}))
         yield newest
-        if n_levels == len(totals):
+        if n_levels == seen["largest"]:
             return
 
 
-def _unions_per_level() -> dict[str, Column]:
-    """How many unions of 1, 2, ... endings the families have, one level past what a pass takes."""
-    factors = [f"(size(endings) - {n}) / {n + 1}" for n in range(_MAX_LEVELS_PER_PASS + 1)]
-    binomials = {n: " * ".join(factors[:n]) for n in range(1, len(factors) + 1)}
-    return {f"of_{n}": F.expr(f"sum({binomial})") for n, binomial in binomials.items()}
+def _family_figures(by: Sequence[str]) -> dict[str, Column]:
+    """The histogram is exact wherever the families are few enough for a pass of several levels."""
+    n_bins = isqrt(2 * SETS_PER_PASS) + 2
+    return {
+        "n_unions": F.expr("sum(size(endings))"),
+        "largest": F.expr("max(size(endings))"),
+        "histogram": F.expr(f"to_json(histogram_numeric(size(endings), {n_bins}))"),
+        "group_bytes": F.max(F.octet_length(F.struct(*by, F.lit(0)).cast("string"))),
+    }
+
+
+def _affordable(figures: dict) -> tuple[int, int]:
+    """The levels that the next pass counts, and how many sets they have in all."""
+    bins = [(int(each["x"]), int(each["y"])) for each in json.loads(figures["histogram"])]
+    n_levels, n_sets = 1, figures["n_unions"]
+    while n_levels < figures["largest"]:
+        more = sum(n_families * comb(size, n_levels + 1) for size, n_families in bins)
+        if n_sets + more > SETS_PER_PASS:
+            break
+        n_levels, n_sets = n_levels + 1, n_sets + more
+    return n_levels, n_sets
 
 
 def _unions(families: DataFrame, max_size: int, n_unions: int, by: Sequence[str]) -> DataFrame:
