@@ -7,6 +7,7 @@ from basketloom.operators.mining import mine_rows
 from basketloom.operators.recommend import NO_ANSWER, Recommender
 from basketloom.operators.rules import kept_rules
 from basketloom.operators.support import Support
+from basketloom.runtime.joins import salts_needed
 from basketloom.sources.inputs import require_columns
 from basketloom.sources.tables import publish_parquet
 
@@ -30,11 +31,9 @@ def mine_and_recommend_tables(
     columns = [basket_column, item_column, *([id_column] if id_column else [])]
     require_columns(table, columns)
 
-    rows = table.select(*columns).dropna(subset=[basket_column, item_column])
-    rows = (rows.distinct() if id_column else rows).select(
-        F.col(basket_column).alias("basket"), F.col(item_column).cast("string").alias("item")
-    )
-    model, baskets = mine_rows(rows, "basket", support)
+    rows = table.select(*columns).toDF(*["basket", "item", "id"][: len(columns)])
+    rows = rows.dropna(subset=["basket", "item"])
+    model, baskets = mine_rows(_once_by_basket(rows) if id_column else rows, "basket", support)
 
     publish_parquet(model.dictionary, f"{output_folder}/dictionary")
     itemsets = publish_parquet(model.itemsets, f"{output_folder}/itemsets")
@@ -42,3 +41,12 @@ def mine_and_recommend_tables(
     answers = Recommender(rules, marker=marker).recommend(baskets, ["basket"])
     answers = answers.withColumnRenamed("basket", basket_column)
     return publish_parquet(answers, f"{output_folder}/recommendations")
+
+
+def _once_by_basket(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows in a shuffle that also brings together each basket that is not huge.
+
+    The steps that follow then merge a basket where it lies, and shuffle one row for it.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("id"), salts_needed(rows, ["basket"])))
+    return salted.repartition("basket", "salt").distinct()

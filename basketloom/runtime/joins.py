@@ -100,17 +100,23 @@ def skewed_join(
 ) -> DataFrame:
     """Like ``lookup_join``, where ``other`` grows with the data and is too large to copy per salt.
 
-    Unless it was measured as ``small``, ``rows`` are read once more to find their hot keys. Only
-    these are salted, and the others, all but a sixtieth of the keys, are joined as they are.
+    Unless it was measured as ``small``, only the hot keys of ``rows`` are salted.
     """
     if small:
         return rows.join(F.broadcast(other), list(on), how)
+    return salted_join(rows, other, on, how, salts_needed(rows, on))
+
+
+def salts_needed(rows: DataFrame, on: Sequence[str]) -> Column:
+    """``SALTS`` for a key that may be hot among some rows, else 1. This reads their keys.
+
+    Keys are counted by cells of their hash, and no more than a sixtieth of the cells can be hot.
+    """
     key = (F.col(name).try_cast(rows.schema[name].dataType) for name in on)
     cell = F.pmod(F.xxhash64(*key), F.lit(_KEY_CELLS))
     cells, counts = (column.to_numpy() for column in rows.groupBy(cell).count().toArrow())
     hot = cells[counts > max(_HOT_SHARE * counts.sum(), 1)].tolist()
-    n_salts = F.when(cell.isin(hot), SALTS).otherwise(1)
-    return salted_join(rows, other, on, how, n_salts)
+    return F.when(cell.isin(hot), SALTS).otherwise(1)
 
 
 def cogroup_in_blocks(
