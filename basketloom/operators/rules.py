@@ -1,7 +1,6 @@
 """Association rules: deriving, pruning, ordering and scoring them."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,16 +9,14 @@ from basketloom.functions.ratios import ratio_at_least, wide
 from basketloom.functions.sets import set_text
 from basketloom.functions.tokens import item_order
 from basketloom.runtime.joins import (
-    broadcast_if,
     gathered_if,
     lookup_join,
-    materialize_measured,
     task_count,
     text_bytes,
     within_broadcast_limit,
 )
 from basketloom.runtime.numbering import number_rows
-from basketloom.runtime.workspace import materialize_observing
+from basketloom.runtime.workspace import materialize, materialize_observing
 
 
 def association_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,27 +51,31 @@ def prune_rules(rules: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if shortest == longest:
         return rules
 
+    # Each round settles one more level. The first drops most rules, and with them the long ones.
     small = within_broadcast_limit(rules.sparkSession, seen["bytes"])
-    rules = gathered_if(small, rules)
-    parent = F.array_remove("antecedent", F.col("left_out"))
-    levels = [rules.where(size == shortest)]
-    for length in range(shortest + 1, longest + 1):
-        children = rules.where(size == length).withColumn("left_out", F.explode("antecedent"))
-        parents = levels[-1].select(
-            *by,
-            F.col("antecedent").alias("parent"),
-            "consequent",
-            F.col("confidence").alias("parent_confidence"),
-        )
-        links = children.withColumn("parent", parent).join(
-            broadcast_if(small, parents), [*by, "parent", "consequent"]
-        )
-        beaten = links.where("confidence > parent_confidence").groupBy(*rules.columns).count()
-        kept = materialize_measured(beaten.where(F.col("count") == length).drop("count"))
-        if kept.n_rows == 0:
-            break
-        levels.append(kept.rows)
-    return reduce(DataFrame.unionByName, levels)
+    rules = _beating_parents(gathered_if(small, rules), shortest, by)
+    rules, seen = materialize_observing(rules, max=F.max(size))
+    rounds = range(shortest + 2, seen["max"] + 1)
+    for _ in rounds:
+        rules = _beating_parents(gathered_if(small, rules), shortest, by)
+    return materialize(rules) if rounds else rules
+
+
+def _beating_parents(rules: DataFrame, shortest: int, by: Sequence[str]) -> DataFrame:
+    """The shortest rules, and those whose parents are all among ``rules`` and less confident."""
+    own = f"size(antecedent) = {shortest}"
+    left_out = f"explode(array_append(if({own}, array(), antecedent), null)) as left_out"
+    meeting = F.expr("if(left_out is null, antecedent, array_remove(antecedent, left_out))")
+    to_beat = F.expr("max(if(left_out is null, confidence, null))")
+    beats = F.col("confidence") > to_beat.over(Window.partitionBy(*by, "consequent", meeting))
+    return (
+        rules.selectExpr("*", left_out)
+        .withColumn("beats", beats)
+        .groupBy(*rules.columns)
+        .agg(F.expr("count_if(beats) as n_beaten"))
+        .where(f"{own} or n_beaten = size(antecedent)")
+        .drop("n_beaten")
+    )
 
 
 def kept_rules(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:

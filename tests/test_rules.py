@@ -4,7 +4,7 @@ import pytest
 
 from basketloom import Recommender, association_rules, kept_rules, mine, prune_rules, recommend
 from basketloom.operators.recommend import complete_baskets
-from basketloom.runtime.joins import materialize_measured
+from basketloom.operators.rules import _beating_parents
 from tests import examples
 from tests.helpers import assert_rows, baskets_of, frame, rules_of
 
@@ -68,7 +68,6 @@ def test_a_basket_is_completed_along_a_chain_of_thirty_rules(spark):
 
 def test_pruning_stops_at_the_first_empty_level(spark):
     rules = frame(spark, [(list("abcdefgh"[:n]), "z", 0.5) for n in range(1, 9)], RULE_SCHEMA)
-    stored = "basketloom.operators.rules.materialize_measured"
-    with patch(stored, wraps=materialize_measured) as levels:
+    with patch("basketloom.operators.rules._beating_parents", wraps=_beating_parents) as levels:
         assert_rows(prune_rules(rules), [(["a"], "z", 0.5)])
     assert levels.call_count == 1
