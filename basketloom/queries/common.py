@@ -9,6 +9,7 @@ from basketloom.operators.baskets import collect_baskets, tokenize_baskets
 from basketloom.operators.mining import mine
 from basketloom.operators.rules import kept_rules
 from basketloom.operators.support import Support
+from basketloom.runtime.session import side_by_side
 from basketloom.runtime.workspace import materialize, new_folder
 from basketloom.sources import model_files as files
 from basketloom.sources.inputs import read_line_table, read_table
@@ -83,9 +84,12 @@ def saved_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_text_files(spark: SparkSession, data_dir: str, *tables: str) -> str:
     """Write tables of lines as their text files, in id order, and return the folder."""
     folder = new_folder(spark, "text")
-    for name in tables:
+
+    def export(name: str) -> None:
         table = read_table(spark, data_dir, name)
         write_lines(table, f"{folder}/{TEXT_FILES[name]}", table.columns[:1])
+
+    side_by_side(spark, export, tables)
     return folder
 
 

@@ -12,7 +12,7 @@ from basketloom.runtime.joins import (
     materialize_measured,
     within_broadcast_limit,
 )
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import materialize_observing
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -38,9 +38,15 @@ def number_runs(frame: DataFrame, run: Sequence[str], name: str) -> DataFrame:
     """Number rows that already lie in order within runs, such as file splits or sorted ranges.
 
     The ``run`` columns identify and order the runs, and are dropped. Only one count per run is
-    collected, to find where each run starts.
+    collected, to find where each run starts, and nothing if there is just one run.
     """
-    marked = materialize(frame.withColumn("_position", F.monotonically_increasing_id()))
+    marked, seen = materialize_observing(
+        frame.withColumn("_position", F.monotonically_increasing_id()),
+        one_run=F.min(F.struct(*run)) == F.max(F.struct(*run)),
+        first=F.min("_position"),
+    )
+    if seen["one_run"]:
+        return marked.withColumn(name, F.col("_position") - seen["first"]).drop(*run, "_position")
     runs = marked.groupBy(*run).agg(F.count("*").alias("rows"), F.max("_position").alias("last"))
     runs = runs.toArrow().sort_by([(column, "ascending") for column in run])
     shift = pc.subtract(pc.cumulative_sum(runs["rows"]), pc.add(runs["last"], 1))

@@ -1,7 +1,9 @@
 """A Spark session with settings that suit these jobs. Any other session works as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -28,3 +30,10 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, step: Callable, inputs: Sequence) -> list:
+    """Run a step on a few independent inputs at once, so that their jobs share the cluster."""
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step), each) for each in inputs]
+    return [future.result() for future in started]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.sets import as_set
 from basketloom.functions.tokens import item_order
 from basketloom.operators.dictionary import itemset_lines, keep_items
+from basketloom.runtime.session import side_by_side
 from basketloom.runtime.workspace import materialize
 from basketloom.sources.folders import Location
 from basketloom.sources.text import read_numbered_lines, write_lines
@@ -87,7 +88,8 @@ def load_model(spark: SparkSession, folder: str) -> SavedModel:
     names = (ITEMSETS_FILE, ITEM_RANKS_FILE, ITEM_LIST_FILE)
     for name in names:
         (Location(spark, folder) / name).require_present()
-    return parse_model(*(read_numbered_lines(spark, f"{folder}/{name}") for name in names))
+    paths = [f"{folder}/{name}" for name in names]
+    return parse_model(*side_by_side(spark, lambda path: read_numbered_lines(spark, path), paths))
 
 
 def read_item_dictionary(spark: SparkSession, ranks_path: str, items_path: str) -> Parsed:
