@@ -10,7 +10,6 @@ import zlib
 from base64 import b64decode, b64encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,9 @@ from basketloom.llm.improbable_features import MAX_SCORE, ByteWindows
 # Half the width that is usual for files, since many documents have only some hundred bytes.
 WINDOW_BYTES = 32
 
+_NARROW_WINDOW_BYTES = 8
+_SHORT_TEXT_WINDOWS = 3
+
 
 @dataclass(frozen=True)
 class FingerprintScheme:
@@ -43,20 +45,29 @@ class FingerprintScheme:
         if sorted(self.ranks) != list(range(MAX_SCORE + 1)):
             raise ValueError(f"ranks must hold each number from 0 to {MAX_SCORE} once")
 
-    @cached_property
+    @property
     def tag(self) -> str:
         """A checksum of the scheme, with which each of its fingerprints starts."""
         return f"{zlib.crc32(np.array([self.window_bytes, *self.ranks], '<u2').tobytes()):08x}"
 
     def chains(self, texts: pa.Array) -> Chains:
-        """The filters of each text. A window is a feature if it wins a quarter of its votes."""
-        windows = ByteWindows(texts, self.window_bytes)
-        rows, hashes = windows.features(np.array(self.ranks), min_votes=self.window_bytes // 4)
-        return Chains.of(rows, hashes, len(texts))
+        """The filters of each text. A short text has few windows, so it gets narrow ones too."""
+        lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+        short = np.flatnonzero(lengths < _SHORT_TEXT_WINDOWS * self.window_bytes)
+        rows, hashes = self._features(texts, self.window_bytes)
+        short_rows, short_hashes = self._features(texts.take(short), _NARROW_WINDOW_BYTES)
+        rows, hashes = np.append(rows, short[short_rows]), np.append(hashes, short_hashes)
+        by_text = np.argsort(rows, kind="stable")
+        return Chains.of(rows[by_text], hashes[by_text], len(texts))
+
+    def _features(self, texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """A window is a feature if it wins a quarter of the votes that it could."""
+        return ByteWindows(texts, width).features(np.array(self.ranks), min_votes=width // 4)
 
     def spell(self, chains: Chains) -> pa.Array:
         """Chains as fingerprints: the tag, a colon, and the filters in base 64."""
-        spelled = [f"{self.tag}:{b64encode(blob).decode()}" for blob in chains.blobs()]
+        tag = self.tag
+        spelled = [f"{tag}:{b64encode(blob).decode()}" for blob in chains.blobs()]
         return pa.array(spelled, pa.string())
 
 
@@ -89,10 +100,10 @@ def fingerprint_documents(
     ``compare_with`` maps a name to another text column of the row. Each entry adds that text's
     ``<name>_fingerprint``, and ``near_<name>``, its ``fingerprint_likeness`` with the row's own.
 
-    Equal texts get equal fingerprints. A null text is an empty one, and a text shorter than a
-    window is its own single feature, so it is like its copies and nothing else. Each row is handled
-    on its own: ids do not matter, repeated rows stay, no rows give no rows, and nothing is
-    shuffled. Columns named like the new ones are replaced.
+    Equal texts get equal fingerprints. A null text is an empty one, and a text of up to eight bytes
+    has no parts, so it is like its copies and nothing else. Each row is handled on its own: ids do
+    not matter, repeated rows stay, no rows give no rows, and nothing is shuffled. Columns named
+    like the new ones are replaced.
     """
     others = dict(compare_with or {})
     types = {"fingerprint": "string"}
