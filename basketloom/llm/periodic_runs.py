@@ -96,7 +96,7 @@ def _tiles(texts: DataFrame, rule: RunRule) -> DataFrame:
 def _fragments(tiles: DataFrame, rule: RunRule) -> DataFrame:
     def solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
-            places = zip(batch["codes"], batch["octave"].to_pylist(), batch["boundary"].to_pylist())
+            places = zip(*(batch[name].to_pylist() for name in ("codes", "octave", "boundary")))
             found = [
                 (row, *fragment)
                 for row, (codes, *place) in enumerate(places)

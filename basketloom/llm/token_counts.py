@@ -7,7 +7,7 @@ commit costs what the batch holds plus one row per group; the corpus is never co
 import re
 from base64 import b64decode
 from collections.abc import Callable, Iterator, Mapping
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from pathlib import Path
 from uuid import uuid4
 
@@ -70,19 +70,17 @@ class _TokenCounter:
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
-        self._encode = self._encoder(SPLIT_PATTERN)
+        self._encode, self._encode_piece = self._encoder(SPLIT_PATTERN), None
 
     def count(self, text: str) -> int:
         if len(text) < _LONG_GAP_CHARS:
             return len(self._encode(text))
         parts = _LONG_GAP.split(text)
+        if len(parts) > 1 and self._encode_piece is None:
+            self._encode_piece = self._encoder("(?s).+")
         gaps = (self._encode_piece(gap) for gap in parts[1::2])
         return sum(map(len, map(self._encode, parts[::2]))) + sum(map(len, gaps))
 
-    @cached_property
-    def _encode_piece(self) -> Callable[[str], list[int]]:
-        return self._encoder("(?s).+")
-
     def _encoder(self, pattern: str) -> Callable[[str], list[int]]:
         bpe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
         return bpe.encode_ordinary
