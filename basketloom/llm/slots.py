@@ -2,6 +2,7 @@
 
 Every token gets a letter for its sort and a mark for what follows it. "Mr. Lee owes twenty-five" is
 then spelled ``r.n w t o``, and the slots of several tokens are patterns over that spelling.
+Pronouns such as "he" and "her" are slots too, since they change with the names.
 """
 
 import re
@@ -14,8 +15,8 @@ import pyarrow.compute as pc
 from basketloom.llm import batches, word_lists
 
 # The kinds of term, and the placeholders of those that are slots.
-FIXED, NUMBER, UNIT, NAME = range(4)
-PLACEHOLDERS = {NUMBER: "<number>", UNIT: "<unit>", NAME: "<name>"}
+FIXED, NUMBER, UNIT, NAME, PRONOUN = range(5)
+PLACEHOLDERS = {NUMBER: "<number>", UNIT: "<unit>", NAME: "<name>", PRONOUN: "<pronoun>"}
 
 # A number, a run of letters, or the sign of a unit. Everything else only separates tokens.
 _TOKEN = re.compile(r"\d+(?:[.,/:]\d+)*|[^\W\d_]+|°[CFcf]\b|[$€£¥%°]")
@@ -33,10 +34,11 @@ _LISTED = {
     "u": word_lists.UNITS,
     "q": word_lists.UNIT_POWERS,
     "p": word_lists.NAME_PARTICLES,
+    "g": word_lists.GENDERED_PRONOUNS,
     "a": frozenset(["and"]),
     "e": frozenset(["per"]),
 }
-_ALONE = {NUMBER: b"dfoth", UNIT: b"cu", NAME: b"nr"}
+_ALONE = {NUMBER: b"dfoth", UNIT: b"cu", NAME: b"nr", PRONOUN: b"g"}
 _UNDER_100 = "(?:t o|[to])"
 # One group per kind of slot, in the order of the kinds.
 _SEVERAL_TOKENS = re.compile(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketloom.llm import batches, slots
 from basketloom.llm.frames import ROW_KEY
 from basketloom.llm.screening import BitFilter
-from basketloom.llm.slots import FIXED, NAME, PLACEHOLDERS, UNIT, Terms, Tokens
+from basketloom.llm.slots import FIXED, NAME, PLACEHOLDERS, PRONOUN, UNIT, Terms, Tokens
 
 # ``first`` and ``last`` count tokens. ``start`` counts terms, and is null for a window as written.
 # ``slots`` has the value of each slot between spaces, so that names can be sought in each other.
@@ -188,14 +188,14 @@ class TemplateWindows:
         }
 
     def _slot_values(self, places: np.ndarray) -> pa.Array:
-        """Only a name's words stay apart. A unit loses its ending, so "mile" is "miles"."""
+        """Only a name's words stay apart. "Mile" is "miles", and all pronouns are alike."""
         kinds, sources = self._terms.kinds[places], self._terms.sources[places]
         first = self._terms.bounds[sources]
         lengths = self._terms.bounds[sources + 1] - first
         codes = self._tokens.codes[batches.ranges(first, lengths)]
         values = self._joined(codes, lengths, pc.if_else(kinds == NAME, " ", "-"))
         values = pc.if_else(kinds == UNIT, pc.ascii_rtrim(values, "es"), values)
-        return pc.binary_join_element_wise("", values, "", " ")
+        return pc.binary_join_element_wise("", pc.if_else(kinds == PRONOUN, "", values), "", " ")
 
     def _joined(self, codes: np.ndarray, lengths: np.ndarray, by: pa.Array | str) -> pa.Array:
         lists = batches.lists_of(self._values.take(codes), batches.offsets_of(lengths))

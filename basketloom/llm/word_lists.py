@@ -42,6 +42,9 @@ SMALL_NUMBERS = _words(
 TENS = _words("twenty thirty forty fifty sixty seventy eighty ninety")
 MULTIPLIERS = _words("dozen hundred thousand million billion")
 
+# The pronouns that change when a question is asked about someone else.
+GENDERED_PRONOUNS = _words("he she him her his hers himself herself")
+
 # Abbreviated forms of address, and the small words inside surnames.
 TITLES = _words("mr mrs ms dr prof st mme mlle sr sra")
 NAME_PARTICLES = _words("al bin da de del der di la van von")

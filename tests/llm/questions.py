@@ -10,7 +10,7 @@ TEMPLATES = [
     "{N1}, {N2} and {N3} share {X1} marbles evenly. How many marbles does {N3} get in the end?",
     "A train goes {X1} {S1} and a bus goes {X2} {S1}. By how much is the train the faster one?",
     "What is {X1} divided by {X2}, rounded to the nearest whole number?",
-    "Yesterday {N1} cut a rope of {X1} {U1} into {X2} pieces. How long is each piece in {U1}?",
+    "Yesterday {N1} cut {G1} rope of {X1} {U1} into {X2} pieces. How long are {G1} pieces in {U1}?",
     "{N1} has {X1} pears and buys {X2} more from {N2}. What is the number that {N1} owns now?",
     "If {N1} swims {X1} {U1} and then rests, how many laps of {X2} {U1} has {N1} finished?",
 ]
@@ -26,6 +26,7 @@ NUMBERS = (
 FILLINGS = {
     "N": NAMES,
     "X": NUMBERS,
+    "G": ["his", "her"] * 2,
     "U": ["km", "miles", "meters", "yards", "feet", "cm"],
     "S": ["mph", "km/h", "miles per hour", "meters per second"],
 }

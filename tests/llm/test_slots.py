@@ -18,6 +18,7 @@ def readings(*texts):
         ("Mr. Lee met Ana de la Cruz", "<name> met <name>"),
         ("J. R. O'Brien met Jean-Luc McDonald", "<name> met <name>"),
         ("ask Tom, Ann or Bo. Eve knows", "ask <name> <name> or <name> <name> knows"),
+        ("She gave him hers", "<pronoun> gave <pronoun> <pronoun>"),
         ("The van is in NATO hands", "the van is in nato hands"),
         ("two hundred and forty-one or 3 1/2 or 2 million", "<number> or <number> or <number>"),
         ("one hundred and twenty five thousand", "<number> and <number>"),
