@@ -167,7 +167,7 @@ def _excerpts(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     texts = docs.select(*row_key(), F.col("text").alias("text"))
     windows = document_windows(texts, index.lengths, index.screen)
     hits = lookup_join(windows, index.templates, ["template"], small=index.small)
-    in_order = F.sort_array(F.collect_set(F.struct(*_PLACE, "template", "common")))
+    in_order = F.sort_array(F.collect_set(F.struct(*_PLACE, "again", "template", "common")))
     quoting = hits.groupBy(*ROW_KEY).agg(in_order.alias("hits"))
     quoting = quoting.select(*ROW_KEY, from_zero(F.col("hits")).alias("windows"))
     return quoting.withColumn("excerpt", digest("windows"))
@@ -180,16 +180,21 @@ def _views(excerpts: DataFrame) -> DataFrame:
     places = F.transform("windows", lambda hit: F.sequence(hit["first"], hit["last"]))
     views = whole.union(shared).withColumn("covered", F.size(F.array_distinct(F.flatten(places))))
     views = views.select("view", "common", "covered", F.explode("windows").alias("found"))
-    return views.withColumn("template", F.col("found.template"))
+    return views.select("*", "found.template", "found.again")
 
 
 def _matches(nominees: DataFrame, views: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """Each window of a nominated ``item`` beside each equal one that was ``found`` in the view."""
+    """Each window of a nominated ``item`` beside each equal one that was ``found`` in the view.
+
+    Verbatim windows need no alignment, so the repeats on one side meet only the first on the other.
+    """
     item = F.struct("caseless", *_PLACE).alias("item")
-    sought = index.windows.select("text_key", "template", item)
+    meets = F.expr("explode(if(again, array(false), array(false, true))) as again")
+    sought = index.windows.select("text_key", "template", item, "again")
     keyed = nominees.withColumn("text_key", F.col("probe.text_key"))
     windows = lookup_join(keyed, sought, ["text_key"], small=index.small)
-    return windows.join(views, ["view", "common", "template"])
+    windows = windows.select("view", "common", "probe", "template", "item", meets)
+    return windows.join(views, ["view", "common", "template", "again"])
 
 
 def _contained(matches: DataFrame, window: int, min_tokens: int) -> DataFrame:

@@ -21,9 +21,11 @@ from basketloom.llm.slots import FIXED, NAME, PLACEHOLDERS, PRONOUN, UNIT, Terms
 
 # ``first`` and ``last`` count tokens. ``start`` counts terms, and is null for a window as written.
 # ``slots`` has the value of each slot between spaces, so that names can be sought in each other.
+# ``again`` marks a window as written that its text has had before.
 WINDOW_SCHEMA = (
     "doc_id long, text_key long, n_tokens long, n_terms long, length int, caseless boolean,"
-    " hash long, template string, first long, last long, start long, slots array<string>"
+    " hash long, template string, first long, last long, start long, slots array<string>,"
+    " again boolean"
 )
 
 Described = Iterator[tuple[np.ndarray, dict[str, pa.Array]]]
@@ -162,12 +164,13 @@ class TemplateWindows:
         if reading.as_written:
             rows, first, end = _rows(tokens.offsets, starts), starts, starts + length
             forms, is_slot = tokens.codes[places], np.zeros(places.shape, bool)
-            start = pa.nulls(len(starts), pa.int64())
+            start, again = pa.nulls(len(starts), pa.int64()), np.ones(len(starts), bool)
+            again[np.unique(batches.joined_hashes(rows.astype(np.uint64), hashes), True)[1]] = False
         else:
             rows = _rows(terms.offsets, starts)
             first, end = terms.bounds[starts], terms.bounds[starts + length]
             forms, is_slot = self._forms[places], self._is_slot[places]
-            start = starts - terms.offsets[rows]
+            start, again = starts - terms.offsets[rows], np.zeros(len(starts), bool)
         template = self._joined(forms.ravel(), np.full(len(starts), length), " ")
         if reading.anchors is not None:
             words = self._values.take(self._forms[reading.anchors])
@@ -185,6 +188,7 @@ class TemplateWindows:
             "last": end - 1 - tokens.offsets[rows],
             "start": start,
             "slots": batches.lists_of(values, batches.offsets_of(is_slot.sum(axis=1))),
+            "again": again,
         }
 
     def _slot_values(self, places: np.ndarray) -> pa.Array:

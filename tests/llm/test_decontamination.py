@@ -245,6 +245,11 @@ def test_a_phrase_that_an_item_repeats_counts_once(spark):
     assert leaks == {(1, 0, VERBATIM)}
 
 
+def test_a_long_repetitive_item_costs_its_length_and_not_the_square(spark):
+    leaks, aligned = leaks_and_work(spark, ["la " * 30_000], ["la " * 20_000])
+    assert leaks == {(0, 0, VERBATIM)} and aligned < 50_000
+
+
 def test_the_text_decides_whatever_the_id(spark):
     clean = [(None, "clean"), (1, "clean"), (2, None), (2, None)]
     docs = frame(spark, [(None, ORIGINAL), (1, ORIGINAL), (1, ORIGINAL), *clean], DOCS)
