@@ -7,7 +7,7 @@ the sets beyond the old border are counted, until the model has its full slack a
 never thrown away, so no set is counted over the history twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, replace
 
 from pyspark.sql import Column, DataFrame
@@ -64,10 +64,13 @@ def model_from_rows(rows: DataFrame, support: Support, by: Sequence[str] = ()) -
     return ItemsetModel(census, support, rows.where(F.size("items") > 1), paired=paired)
 
 
-def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> ItemsetModel:
+def update_model(
+    model: ItemsetModel, delta: DataFrame, baskets: DataFrame | Callable[[], DataFrame]
+) -> ItemsetModel:
     """The model of ``baskets``, given the model from before ``delta``.
 
-    ``delta`` holds the added baskets with ``weight`` 1 and the removed ones with -1.
+    ``delta`` holds the added baskets with ``weight`` 1 and the removed ones with -1. Where even
+    listing the history is costly, pass a function that opens it.
     """
     by = list(model.census.by)
     paired, _, small = materialize_measured(_paired_items(model))
@@ -82,7 +85,7 @@ def update_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> I
     support = model.support
     if _unpaired(updated, support).isEmpty() and _uncounted(updated, support).isEmpty():
         return updated
-    return _widen(updated, baskets)
+    return _widen(updated, baskets() if callable(baskets) else baskets)
 
 
 def _widen(model: ItemsetModel, baskets: DataFrame) -> ItemsetModel:

@@ -20,7 +20,8 @@ class ScanIngest:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.clean = BatchFolders(spark, f"{folder}/clean", partition_by="scan_day")
+        dated = f"{SCHEMAS['basket_scans']}, scan_day date"
+        self.clean = BatchFolders(spark, f"{folder}/clean", dated, partition_by="scan_day")
         self.quarantine = BatchFolders(spark, f"{folder}/quarantine")
 
     def load(self, scans_path: str, catalog: DataFrame) -> DataFrame:

@@ -10,11 +10,21 @@ _PREFIX = "batch="
 
 
 class BatchFolders:
-    """A folder per numbered batch, which appears whole or not at all. One job writes at a time."""
+    """A folder per numbered batch, which appears whole or not at all. One job writes at a time.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    A partitioned table needs its ``schema`` to be read while all its batches are empty.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: str | None = None,
+    ) -> None:
         self.spark = spark
         self._root = Location(spark, path)
+        self._schema = schema
         self._partition_by = partition_by
 
     @property
@@ -25,7 +35,8 @@ class BatchFolders:
     def read(self) -> DataFrame:
         """The rows of all batches so far. Later batches do not affect the frame."""
         self._root.require_present()
-        return self.spark.read.parquet(self._root.path).drop("batch")
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(self._root.path).drop("batch")
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch, unless it is there already. So replaying it after a stop is harmless."""

@@ -30,23 +30,25 @@ class FrequentItemsetsJob(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._support = Support.of(support)
-        self._history = BatchFolders(spark, f"{folder}/history")
+        self._history = BatchFolders(spark, f"{folder}/history", "line string")
         self._counts = Table(spark, f"{folder}/counts")
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         lines = rows.select("line")
         self._history.append(lines, batch)
         if not self._counts.has_batch(batch):
-            baskets = tokenize_baskets(self._history.read())
             if self._counts.exists():
                 delta = tokenize_baskets(lines).withColumn("weight", F.lit(1))
-                model = update_model(self._stored_model(), delta, baskets)
+                model = update_model(self._stored_model(), delta, self._all_baskets)
             else:
-                model = mine_with_slack(baskets, self._support)
+                model = mine_with_slack(self._all_baskets(), self._support)
             self._counts.replace(model_rows(model), batch)
         model = self._stored_model()
         self.output.replace(model.census.with_totals(model.itemsets), batch)
 
+    def _all_baskets(self) -> DataFrame:
+        return tokenize_baskets(self._history.read())
+
     def _stored_model(self) -> ItemsetModel:
         return model_from_rows(self._counts.read(), self._support)
 
