@@ -50,11 +50,11 @@ def _wrappers(
             return not rival and is_titled(own) and prose_length(own) >= rules.story_length
         if suspect.worst_doubt == Doubt.NAMED and (rival_is_story or weight <= 2 * rival):
             return False
-        wraps_all = not free and all(suspect.holds(block) for block in ends)
+        # What holds the rest of a page, with its menus, is a wrapper even around one paragraph.
+        wraps_all = not free and (suspect in around_others or not all(b.is_readable for b in own))
         return weight > rival and weight >= (rules.long_length if wraps_all else rules.story_length)
 
-    firsts = [own[0] for own in groups.values()]
-    ends = firsts[:1] + firsts[-1:]
+    around_others = {suspect.parent.suspect for suspect in groups}
     weights = {suspect: _weight(own, rules) for suspect, own in groups.items()}
     suspect = max(filter(prevails, groups), key=weights.get, default=None)
     while suspect:

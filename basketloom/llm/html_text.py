@@ -73,17 +73,21 @@ def _passages(kept: Sequence[Labelled]) -> list[list[Labelled]]:
 def _belongs(passage: Sequence[Labelled], inside: Sequence[Labelled], rules: BlockRules) -> bool:
     """Whether a passage of prose outside the story's element is main text too.
 
-    It must reach ``story_length``. The element may be a mere teaser, so unless the page names it as
-    the body, being long and longer than it is enough. Beside marked prose the passage must also be
-    a better story, or go on as that prose does: in plain sibling paragraphs, under no new heading.
+    It must reach ``story_length`` and be more than a list. The element may be a mere teaser, so
+    unless the page names it as the body, being long and longer than it is enough. Beside marked
+    prose the passage must also be a better story, or go on as that prose does: in plain sibling
+    paragraphs, under no new heading.
     """
     length, story_length = (sum(block.length for block in some) for some in (passage, inside))
     enough = rules.story_length
     if not any(block.element.names_body for block in inside):
         enough = min(enough, max(rules.long_length, story_length + 1))
-    if length < enough or prose_length(b for b in inside if b.element.mark) < rules.long_length:
-        return length >= enough
     has_title = any(block.element.tag == "h1" for block in passage)
+    is_list = all(block.element.listed for block in passage if block.is_prose)
+    if length < enough or (is_list and not has_title):
+        return False
+    if prose_length(block for block in inside if block.element.mark) < rules.long_length:
+        return True
     merits = has_title, passage[0].number < inside[0].number, length > story_length
     tags = {block.element.tag for block in inside if block.is_prose and not block.is_heading}
     plain = all(block.element.tag in tags and not block.element.listed for block in passage)

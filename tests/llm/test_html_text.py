@@ -234,6 +234,10 @@ SIGNED = "".join(
             [FIRST, "Celestial navigation", SECOND],
             id="ids that spell their headings",
         ),
+        pytest.param(f"<div class='cookie-box'>{COMMENT}</div>", [], id="nothing but a notice"),
+        pytest.param(
+            f"<article><p>Hi.</article><ol>{f'<li>{COMMENT}' * 3}", ["Hi."], id="a list of replies"
+        ),
         pytest.param(f"<form><nav>{LINKS}</nav><p>{FIRST}</form>", [FIRST], id="all in a form"),
         pytest.param(f"{LINKS}<h1>Shut</h1><p>Back soon.", ["Shut", "Back soon."], id="a note"),
         pytest.param("<p>Hello.</p>", ["Hello."], id="nothing but a line"),
