@@ -38,18 +38,21 @@ def extensions(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     A set asks each of its subsets with one item fewer by which later items that subset is known to
     grow. The endings are what all of them answer. No union is listed only to be thrown away.
     """
-    members = itemsets.select(*by, "items", F.explode("items").alias("item"))
-    subsets = members.groupBy(*by, F.expr("array_remove(items, item) as subset"))
-    known = subsets.agg(F.expr("sort_array(collect_list(item)) as grows")).where("size(grows) > 1")
-    answers = (
-        known.selectExpr("*", "size(filter(grows, g -> g < element_at(subset, -1))) as n_earlier")
+    subset, grows = "array_remove(items, item) as subset", "sort_array(collect_list(item)) as grows"
+    n_earlier = "size(filter(grows, g -> g < element_at(subset, -1))) as n_earlier"
+    skipped = "greatest(position + 1, n_earlier)"
+    # Exploding a list of one keeps Spark from intersecting again for the filter.
+    agreed = "explode(array(aggregate(answers, answers[0], (a, b) -> array_intersect(a, b))))"
+    return (
+        itemsets.select(*by, "items", F.explode("items").alias("item"))
+        .groupBy(*by, F.expr(subset))
+        .agg(F.expr(grows))
+        .selectExpr("*", n_earlier)
         .selectExpr("*", "posexplode(grows) as (position, item)")
-        .withColumn("skipped", F.expr("greatest(position + 1, n_earlier)"))
-        .where("skipped < size(grows)")
+        .where(f"{skipped} < size(grows)")
         .groupBy(*by, F.expr("sort_array(array_append(subset, item)) as prefix"))
-        .agg(F.expr("collect_list(slice(grows, skipped + 1, size(grows))) as answers"))
+        .agg(F.expr(f"collect_list(slice(grows, {skipped} + 1, size(grows))) as answers"))
         .where("size(answers) = size(prefix)")
+        .select(*by, "prefix", F.expr(f"{agreed} as endings"))
+        .where("size(endings) > 0")
     )
-    # Exploding a list of one keeps Spark from intersecting again for the filter.
-    agreed = "explode(array(aggregate(answers, answers[0], (a, b) -> array_intersect(a, b))))"
-    return answers.select(*by, "prefix", F.expr(agreed).alias("endings")).where("size(endings) > 0")

@@ -55,8 +55,8 @@ class Codebook:
         where they lie together. They are shuffled only if an estimate shows that it pays.
         """
         summed, key = ["freq", *weights], [*by, "items"]
-        rows = baskets.select(*key, F.lit(1).cast("long").alias("freq"), *weights)
-        rows = rows.withColumns({name: F.col(name).cast("long") for name in weights})
+        whole = (F.col(name).cast("long") for name in weights)
+        rows = baskets.select(*key, F.expr("1L as freq"), *whole)
         if self._names is None:
             coded = self.encode(rows)
         else:

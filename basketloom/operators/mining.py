@@ -38,12 +38,12 @@ class ItemsetModel:
     larger: DataFrame | None = None
     paired: DataFrame | None = None
 
-    @property
+    @cached_property
     def frequent_items(self) -> DataFrame:
         """``item`` and ``freq`` of the frequent items."""
         return self.census.frequent(self.census.items, self.support)
 
-    @property
+    @cached_property
     def itemsets(self) -> DataFrame:
         """``items`` and ``freq`` of every frequent set, single items included."""
         larger = self.larger

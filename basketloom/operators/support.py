@@ -90,7 +90,10 @@ class Census:
 
     def frequent(self, counted: DataFrame, support: Support | float) -> DataFrame:
         """The rows whose ``freq`` reaches the support in their group."""
-        reached = Support.of(support).reached_by(F.col("freq"), F.col("n_baskets"))
+        support, freq = Support.of(support), F.col("freq")
+        if not self.by:
+            return counted.where(support.reached_by(freq, F.lit(self.n_baskets).cast("long")))
+        reached = support.reached_by(freq, F.col("n_baskets"))
         return self.with_totals(counted).where(reached).drop("n_baskets")
 
 
