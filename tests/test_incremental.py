@@ -56,11 +56,11 @@ def follow(spark, batches, share):
     return passes
 
 
-def test_ten_batches_of_the_sample_lines_count_no_set_twice(spark, medium):
+def test_ten_batches_of_the_sample_lines_never_need_the_history(spark, medium):
     table = read_table(spark, medium.folder, "transaction_lines")
     lines = [line for _, line in sorted(rows_of(table))]
     size = -(-len(lines) // 10)
-    assert len(follow(spark, [lines[n * size :][:size] for n in range(10)], 0.092)) <= 2
+    assert follow(spark, [lines[n * size :][:size] for n in range(10)], 0.092) == []
 
 
 def test_a_new_fashion_counts_only_sets_with_its_items(spark, either_join):
