@@ -106,14 +106,14 @@ def _family_figures(by: Sequence[str]) -> dict[str, Column]:
     return {
         "n_unions": F.expr("sum(size(endings))"),
         "largest": F.expr("max(size(endings))"),
-        "histogram": F.expr(f"to_json(histogram_numeric(size(endings), {n_bins}))"),
+        "histogram": F.expr(f"to_json(histogram_numeric(double(size(endings)), {n_bins}))"),
         "group_bytes": F.max(F.octet_length(F.struct(*by, F.lit(0)).cast("string"))),
     }
 
 
 def _affordable(figures: dict) -> tuple[int, int]:
     """The levels that the next pass counts, and how many sets they have in all."""
-    bins = [(int(each["x"]), int(each["y"])) for each in json.loads(figures["histogram"])]
+    bins = [(round(each["x"]), round(each["y"])) for each in json.loads(figures["histogram"])]
     n_levels, n_sets = 1, figures["n_unions"]
     while n_levels < figures["largest"]:
         more = sum(n_families * comb(size, n_levels + 1) for size, n_families in bins)
