@@ -2,6 +2,7 @@
 
 Every token gets a letter for its sort and a mark for what follows it. "Mr. Lee owes twenty-five" is
 then spelled ``r.n w t o``, and the slots of several tokens are patterns over that spelling.
+Some words are read by the one before them: "Miles" is a name, but not in "5 Miles".
 Pronouns such as "he" and "her" are slots too, since they change with the names.
 """
 
@@ -19,37 +20,66 @@ FIXED, NUMBER, UNIT, NAME, PRONOUN = range(5)
 PLACEHOLDERS = {NUMBER: "<number>", UNIT: "<unit>", NAME: "<name>", PRONOUN: "<pronoun>"}
 
 # A number, a run of letters, or the sign of a unit. Everything else only separates tokens.
-_TOKEN = re.compile(r"\d+(?:[.,/:]\d+)*|[^\W\d_]+|°[CFcf]\b|[$€£¥%°]")
+_TOKEN = re.compile(r"\d+(?:[.,/:]\d+)*|[^\W\d_]+|°[CFcf]\b|[$€£¥₹₽₩¢%°]")
 
 # Digits that go on with the number before them: a fraction, or a group as in "1 000".
 _NUMBER_TAIL = r"^(\d+/\d+|0\d\d)$"
 
-# The letters of listed words. The others are d for digits, f for a number's tail, n for a
-# capitalized word, r for a title, i for an initial and w for any other word.
+# The letters of listed words; a later list wins. The others are d for digits, f for a number's
+# tail, n for a capitalized word, U for a capitalized unit, r for a title, i for an initial and w
+# for any other word.
 _LISTED = {
     "o": word_lists.SMALL_NUMBERS,
     "t": word_lists.TENS,
     "h": word_lists.MULTIPLIERS,
+    "x": word_lists.ORDINALS,
+    "y": word_lists.FRACTIONS,
+    "z": word_lists.NUMBER_SUFFIXES,
     "c": word_lists.CURRENCY_SIGNS,
     "u": word_lists.UNITS,
+    "m": word_lists.MONEY,
+    "v": word_lists.MEASURE_WORDS,
     "q": word_lists.UNIT_POWERS,
     "p": word_lists.NAME_PARTICLES,
     "g": word_lists.GENDERED_PRONOUNS,
-    "a": frozenset(["and"]),
-    "e": frozenset(["per"]),
+    "a": ["and"],
+    "e": ["per"],
+    "s": ["s"],
+    "A": ["a", "an"],
+    "E": ["each", "every"],
+    "N": ["negative"],
+    "P": ["point"],
+    "S": ["second"],
 }
-_ALONE = {NUMBER: b"dfoth", UNIT: b"cu", NAME: b"nr", PRONOUN: b"g"}
+_AMOUNTS = "dfothy"
+# A letter, the letters that may stand just before it, and how it is read there and elsewhere.
+_BY_CONTEXT = [
+    ("v", _AMOUNTS + "uvqe", "u", "w"),
+    ("U", _AMOUNTS + "uvqeU", "u", "n"),
+    ("s", _AMOUNTS + "uv", "u", "s"),
+    ("S", _AMOUNTS + "uveAE", "u", "x"),
+]
+_ALONE = {NUMBER: b"dfothxy", UNIT: b"cmu", NAME: b"nr", PRONOUN: b"g"}
+
 _UNDER_100 = "(?:t o|[to])"
+_NUMBERS = [
+    f"(?:{_UNDER_100} |[dA] )?h(?: h| {_UNDER_100}| a {_UNDER_100}(?! [oh]))*",
+    f"(?:{_UNDER_100}|d) a [Ao] [xy]",
+    f"{_UNDER_100} P(?: o)+",
+    "[Ao] [xy]|t [ox]|d z|d(?: f)+",
+]
+# Money starts no compound unit, so that "5 dollars per hour" reads like "$5 per hour".
+_UNITS = ["(?:q )?u(?: (?:e )?u| e m)+", "q u", f"(?<=[{_AMOUNTS}] )e m"]
+_NAMES = ["(?:[ri][ .]|n (?:p )*)+n(?: s)?", "n s"]
 # One group per kind of slot, in the order of the kinds.
 _SEVERAL_TOKENS = re.compile(
-    (
-        "(?=[dothqunri])(?:"
-        f"((?:{_UNDER_100} |d )?h(?: h| {_UNDER_100}| a {_UNDER_100}(?! [oh]))*|t o|d(?: f)+)"
-        "|((?:q )?u(?: (?:e )?u)+|q u)"
-        "|((?:[ri][ .]|n (?:p )*)+n))"
+    "(?=[dothANqeunri])(?:((?:N )?(?:{})|N [dot])|({})|({}))".format(
+        *map("|".join, (_NUMBERS, _UNITS, _NAMES))
     ).encode()
 )
 _OPEN, _FULL_STOP, _PAUSE, _END = b" .,\n"
+# A stem keeps this many letters, whatever they are.
+_STEM_LETTERS = 3
 
 
 class Tokens(NamedTuple):
@@ -82,8 +112,20 @@ class Tokens(NamedTuple):
         values = pc.replace_substring(pc.utf8_lower(parts.vocabulary), "ß", "ss")
         return cls(batches.Coded(parts.vocabulary, parts.codes[places], offsets), values, marks)
 
-    def letters(self) -> np.ndarray:
-        """The letter of each word of the vocabulary. A capitalized stop word is no name."""
+    def stems(self) -> pa.Array:
+        """The ``values`` without what agrees with a number, as in "1 box is" and "2 boxes are"."""
+        agreeing = word_lists.AGREEING_FORMS
+        entries = pc.index_in(self.values, pa.array(list(agreeing)))
+        words = pc.coalesce(pa.array(agreeing.values()).take(entries), self.values)
+        trimmed = pc.ascii_rtrim(words, "esiy")
+        too_short = pc.less(pc.binary_length(trimmed), _STEM_LETTERS)
+        return pc.if_else(too_short, pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), trimmed)
+
+    def letters(self, caseless: bool = False) -> np.ndarray:
+        """The letter of each word of the vocabulary, or with ``caseless`` of its lower case.
+
+        A capitalized stop word is no name, unless it is a given name too.
+        """
         written = self.coded.vocabulary
 
         def among(listed: frozenset[str]) -> np.ndarray:
@@ -97,11 +139,16 @@ class Tokens(NamedTuple):
         letters[digits] = ord("d")
         tails = batches.flags_of(pc.match_substring_regex(written.filter(digits), _NUMBER_TAIL))
         letters[np.flatnonzero(digits)[tails]] = ord("f")
-        capital = batches.flags_of(pc.utf8_is_upper(first)) & np.isin(letters, list(b"wp"))
+        if caseless:
+            return letters
+        capital = batches.flags_of(pc.utf8_is_upper(first))
         named = capital & ~batches.flags_of(pc.utf8_is_upper(written))
-        letters[named & ~among(word_lists.STOP_WORDS)] = ord("n")
+        plain, unit = (np.isin(letters, list(some)) for some in (b"wpzvsANP", b"uv"))
+        never_a_name = among(word_lists.STOP_WORDS - word_lists.WORD_LIKE_NAMES)
+        letters[named & plain & ~never_a_name] = ord("n")
+        letters[named & unit] = ord("U")
         letters[named & among(word_lists.TITLES)] = ord("r")
-        letters[capital & batches.flags_of(pc.equal(first, written))] = ord("i")
+        letters[capital & plain & batches.flags_of(pc.equal(first, written))] = ord("i")
         return letters
 
 
@@ -120,6 +167,7 @@ class Terms(NamedTuple):
     @classmethod
     def of(cls, tokens: Tokens, letters: np.ndarray) -> "Terms":
         """Join tokens into terms, given the letter of each token."""
+        letters = _in_context(letters, tokens.marks)
         kind_of = np.full(256, FIXED, np.uint8)
         for kind, alone in _ALONE.items():
             kind_of[list(alone)] = kind
@@ -131,7 +179,7 @@ class Terms(NamedTuple):
         kinds, sources = kinds[bounds[:-1]], np.arange(len(bounds) - 1)
 
         signs = np.searchsorted(bounds, np.flatnonzero(letters == ord("c")))
-        signs = signs[tokens.marks[bounds[signs]] == _OPEN]
+        signs = signs[np.isin(tokens.marks[bounds[signs]], [_OPEN, _FULL_STOP])]
         follows_number = (kinds[signs - 1] == NUMBER) & (tokens.marks[bounds[signs] - 1] == _OPEN)
         signs = signs[(kinds[signs + 1] == NUMBER) & ~follows_number]
         kinds[signs], kinds[signs + 1] = NUMBER, UNIT
@@ -140,10 +188,14 @@ class Terms(NamedTuple):
 
 
 def is_name(letters: np.ndarray) -> np.ndarray:
-    """Which letters are those of names, titles and initials."""
-    return np.isin(letters, list(b"nri"))
+    """Which letters are those of titles, initials and possible names."""
+    return np.isin(letters, list(b"nriU"))
 
 
-def without_names(letters: np.ndarray) -> np.ndarray:
-    """The letters that the same words would have in lower case."""
-    return np.where(is_name(letters), np.uint8(ord("w")), letters)
+def _in_context(letters: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    read_as = np.tile(np.arange(128, dtype=np.uint8), (128, 1))
+    for letter, after, there, elsewhere in _BY_CONTEXT:
+        read_as[:, ord(letter)] = ord(elsewhere)
+        read_as[list(after.encode()), ord(letter)] = ord(there)
+    before = np.roll(np.where(marks == _OPEN, letters, marks), 1)
+    return read_as[before, letters]

@@ -2,7 +2,8 @@
 
 "Maya walks 3 km." and "Dr. Omar Aziz walks twenty-one miles" both read
 ``<name> walks <number> <unit>``. A text has windows of two sorts: runs of tokens as written, and
-runs of terms that hold a slot. Two windows match if their ``template`` is equal.
+runs of terms that hold a slot, whose fixed words are cut to their stems.
+Two windows match if their ``template`` is equal.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -108,15 +109,16 @@ class TemplateWindows:
     def __init__(self, tokens: Tokens, caseless: bool = False) -> None:
         letters, codes = tokens.letters(), tokens.coded.codes
         self._tokens, self._caseless = tokens.coded, caseless
-        spelling = slots.without_names(letters) if caseless else letters
+        spelling = tokens.letters(caseless=True) if caseless else letters
         self._terms = Terms.of(tokens, spelling[codes])
         words = codes[self._terms.bounds[:-1]]
         self._is_slot = self._terms.kinds != FIXED
         self._was_name = slots.is_name(letters)[words] if caseless else None
 
-        # The placeholders are numbered after the words.
-        self._values = pa.concat_arrays([tokens.values, pa.array(PLACEHOLDERS.values())])
-        self._forms = np.where(self._is_slot, np.int32(len(letters) - 1) + self._terms.kinds, words)
+        # The words are numbered first, then their stems, then the placeholders.
+        n_words, placeholders = np.int32(len(letters)), pa.array(PLACEHOLDERS.values())
+        self._values = pa.concat_arrays([tokens.values, tokens.stems(), placeholders])
+        self._forms = n_words + np.where(self._is_slot, n_words - 1 + self._terms.kinds, words)
         self._lane = batches.string_hashes(self._values)[0]
 
     def readings(self, length: int, whole: bool = False) -> Iterator[Reading]:
@@ -192,12 +194,13 @@ class TemplateWindows:
         }
 
     def _slot_values(self, places: np.ndarray) -> pa.Array:
-        """Only a name's words stay apart. "Mile" is "miles", and all pronouns are alike."""
+        """Only a name's words stay apart. Plurals, possessives and pronouns make no difference."""
         kinds, sources = self._terms.kinds[places], self._terms.sources[places]
         first = self._terms.bounds[sources]
         lengths = self._terms.bounds[sources + 1] - first
         codes = self._tokens.codes[batches.ranges(first, lengths)]
         values = self._joined(codes, lengths, pc.if_else(kinds == NAME, " ", "-"))
+        values = pc.replace_substring_regex(values, "[ -]s$", "")
         values = pc.if_else(kinds == UNIT, pc.ascii_rtrim(values, "es"), values)
         return pc.binary_join_element_wise("", pc.if_else(kinds == PRONOUN, "", values), "", " ")
 

@@ -40,7 +40,20 @@ SMALL_NUMBERS = _words(
     "sixteen seventeen eighteen nineteen",
 )
 TENS = _words("twenty thirty forty fifty sixty seventy eighty ninety")
-MULTIPLIERS = _words("dozen hundred thousand million billion")
+MULTIPLIERS = _words("dozen hundred thousand million billion trillion")
+ORDINALS = _words(
+    "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth thirteenth",
+    "fourteenth fifteenth sixteenth seventeenth eighteenth nineteenth twentieth thirtieth fortieth",
+    "fiftieth sixtieth seventieth eightieth ninetieth hundredth thousandth",
+)
+FRACTIONS = _words(
+    "half halves thirds quarter quarters fourths fifths sixths sevenths eighths ninths tenths"
+)
+# Letters that belong to the digits before them, as in "3rd" and "5k".
+NUMBER_SUFFIXES = _words("st nd rd th k bn")
+
+# Words that change to agree with a number, and the form that stands for both.
+AGREEING_FORMS = {"an": "a", "are": "is", "were": "was", "have": "has", "do": "does"}
 
 # The pronouns that change when a question is asked about someone else.
 GENDERED_PRONOUNS = _words("he she him her his hers himself herself")
@@ -48,16 +61,34 @@ GENDERED_PRONOUNS = _words("he she him her his hers himself herself")
 # Abbreviated forms of address, and the small words inside surnames.
 TITLES = _words("mr mrs ms dr prof st mme mlle sr sra")
 NAME_PARTICLES = _words("al bin da de del der di la van von")
+# Given names that are spelled like stop words.
+WORD_LIKE_NAMES = _words("al elle una will")
+
+# Money as it is written after an amount, and as it may also be written before one.
+MONEY = _words(
+    "cent cents dollar dollars euro euros pence peso pesos rupee rupees francs rubles yen yuan"
+)
+CURRENCY_SIGNS = _words("$ € £ ¥ ₹ ₽ ₩ ¢ usd eur gbp jpy inr chf rs")
 
 # Units of length, mass, volume, time, speed, temperature, proportion and money.
-UNITS = _words(
+UNITS = MONEY | _words(
     "mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres",
     "inch inches foot feet ft yard yards mile miles",
     "mg g kg gram grams kilogram kilograms ounce ounces oz pound pounds lb lbs ton tons",
     "ml l liter liters litre litres cup cups gallon gallons",
     "second seconds minute minutes min hour hours h day days week weeks month months year years",
     "mph kph ° °c °f degree degrees celsius fahrenheit % percent",
-    "cent cents dollar dollars euro euros usd eur",
 )
-CURRENCY_SIGNS = _words("$ € £ ¥")
+# Further units. Many are ordinary words too, so they count only as part of a measure.
+MEASURE_WORDS = _words(
+    "nm mi yd millimeter millimeters millimetres centimeter centimeters centimetres",
+    "cm² m² km² ft² acre acres ha hectare hectares",
+    "milligram milligrams kgs kilo kilos tonne tonnes",
+    "cm³ m³ milliliters millilitres pint pints quart quarts gal",
+    "tsp teaspoon teaspoons tbsp tablespoon tablespoons",
+    "ms sec secs mins hr hrs yr yrs decade decades century centuries am pm knots kelvin",
+    "w kw mw watt watts kwh v volt volts amps ohm ohms hz khz mhz ghz",
+    "j kj joule joules kcal calorie calories newton newtons pa kpa psi",
+    "bit bits byte bytes kb mb gb tb megabytes gigabytes",
+)
 UNIT_POWERS = _words("square cubic sq")

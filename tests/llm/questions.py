@@ -14,6 +14,15 @@ TEMPLATES = [
     "{N1} has {X1} pears and buys {X2} more from {N2}. What is the number that {N1} owns now?",
     "If {N1} swims {X1} {U1} and then rests, how many laps of {X2} {U1} has {N1} finished?",
 ]
+# Ordinals, possessives, rates, fractions, technical units, and words that agree with a number.
+HARDER_TEMPLATES = [
+    "{N1} came {O1} in the race and {N2} came {O2}. How many runners finished between them?",
+    "{B1} garden covers {X1} {A1}, and {F1} of it is lawn. How much of {B1} garden is lawn?",
+    "{N1} earns {P1} per {R1} and works for {X1} {R1}s. How much does {N1} earn?",
+    "There {C1} on the shelf and {N1} adds {X1} more. How many are on the shelf now?",
+    "A file of {X1} {D1} is copied in {X2} {T1}. How long does a file of {X3} {D1} take?",
+    "{N1} pays {P1} for {H1} trip. What does {N1} pay for a trip that is twice as long?",
+]
 # Some names are also stop words or units, and some numbers are spelled in unusual ways.
 NAMES = (
     "Tom, Mary Jane, Mr. Lee, Li Wei, Ann, Mrs. Park, Jean-Luc, Dr. Omar Aziz, O'Brien, McDonald,"
@@ -29,6 +38,15 @@ FILLINGS = {
     "G": ["his", "her"] * 2,
     "U": ["km", "miles", "meters", "yards", "feet", "cm"],
     "S": ["mph", "km/h", "miles per hour", "meters per second"],
+    "O": ["first", "second", "3rd", "twenty-first", "12th", "fifth"],
+    "B": ["Tom's", "James'", "Mary Jane’s", "Miles'", "Will's", "Ms. Watts's"],
+    "A": ["acres", "hectares", "square feet", "m²"],
+    "F": ["half", "1/4", "two thirds", "a fifth", "three-quarters"],
+    "T": ["hours", "mins", "seconds", "hrs"],
+    "R": ["hour", "day", "week", "second"],
+    "C": ["is 1 box", "are 5 boxes", "is one box", "are a dozen boxes"],
+    "D": ["MB", "gigabytes", "kB", "bytes"],
+    "H": ["a 5-hour", "an 8-hour", "an eleven-day", "a 90-minute"],
 }
 PRICES = ["${}", "{} euros", "£{}", "{} dollars"]
 

@@ -158,7 +158,18 @@ def test_recall_on_questions_that_are_asked_again_with_new_values(spark):
     leaks, _ = leaks_and_work(spark, texts, items)
 
     assert all(doc < 800 and item == doc % 8 for doc, item, _ in leaks)
-    assert len(leaks) / 800 >= 0.95
+    assert len(leaks) / 800 >= 0.99
+
+
+def test_recall_where_new_values_change_the_grammar(spark):
+    rng, listed = random.Random(2), questions.HARDER_TEMPLATES
+    items = [questions.ask(template, rng) for template in listed]
+    asked = [questions.ask(template, rng) for template in 100 * listed + 20 * questions.TEMPLATES]
+    texts = [f"{prose(n, 40)}. {question} {prose(-n, 40)}" for n, question in enumerate(asked)]
+    leaks, _ = leaks_and_work(spark, texts, items)
+
+    assert all(doc < 600 and item == doc % 6 for doc, item, _ in leaks)
+    assert len(leaks) / 600 >= 0.99
 
 
 def test_an_edited_row_is_also_judged_by_its_original(spark, either_join):

@@ -27,6 +27,19 @@ def readings(*texts):
         ("5 km/h, 3 miles per hour", "<number> <unit> <number> <unit>"),
         ("9 square feet at 20°C", "<number> <unit> at <number> <unit>"),
         ("pay $5 or 6 € 7 times", "pay <number> <unit> or <number> <unit> <number> times"),
+        ("Will and Al will go", "<name> and <name> will go"),
+        ("Miles ran 5 Miles with Ms. Watts", "<name> ran <number> <unit> with <name>"),
+        ("Tom's or James' or Li Wei’s dog", "<name> or <name> or <name> dog"),
+        ("the 3rd, the twenty-first, the second", "the <number> the <number> the <number>"),
+        ("every second for one second", "every <unit> for <number> <unit>"),
+        ("half or two thirds or a quarter", "<number> or <number> or <number>"),
+        ("two and a half or two point five or a hundred", "<number> or <number> or <number>"),
+        ("negative forty two is a negative point", "<number> is a negative point"),
+        ("$5k or Rs. 40 or ₹7", "<number> <unit> or <number> <unit> or <number> <unit>"),
+        ("$9 per hour", "<number> <unit> per <unit>"),
+        ("9 dollars per hour", "<number> <unit> per <unit>"),
+        ("20 per cent of 3 MB/s", "<number> <unit> of <number> <unit>"),
+        ("at 3 am I am a bit late", "at <number> <unit> i am a bit late"),
     ],
 )
 def test_slots(text, template):
@@ -38,3 +51,14 @@ def test_no_slot_reaches_into_the_next_text():
     expected = ["<name>", "<name>", "", "<number>", "<number> <unit>", "", "<number>", ""]
     assert readings(*texts) == expected
     assert readings() == []
+    assert readings("5", "Miles", "each", "second") == ["<number>", "<name>", "each", "<number>"]
+
+
+def test_words_that_agree_with_a_number_share_a_stem():
+    def stems(text):
+        tokens = Tokens.of(pa.array([text]))
+        return tokens.stems().take(tokens.coded.codes).to_pylist()
+
+    one = stems("a box is apple was berry has pie does toy")
+    assert one == stems("an boxes are apples were berries have pies do toys")
+    assert len(set(one)) == len(one)
