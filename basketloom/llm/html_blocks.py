@@ -22,8 +22,8 @@ BLOCK_TAGS = TEXT_TAGS | frozenset(
 # Elements without content, those whose content is not running text, and those that quote code.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNREAD_TAGS = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas datalist iframe noembed noframes noscript object script select style svg
+    template textarea title video""".split()
 )
 CODE_TAGS = frozenset("code kbd pre samp".split())
 # Elements that the next one of their kind ends, when their own end tag is left out.
@@ -35,6 +35,9 @@ _SIBLINGS = {
     "td": {"td", "th"},
     "th": {"td", "th"},
 }
+# The types of input that are typed into, and those that are pressed.
+_FIELD_TYPES = frozenset("email password search tel text url".split())
+_BUTTON_TYPES = frozenset("button reset submit".split())
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -45,6 +48,7 @@ class Element:
     ``suspect`` is the nearest element, from this one outwards, about which the markup raises a
     ``doubt``, and ``article`` the outermost that is marked as one. ``doubted_id`` is the id, if it
     alone raises the doubt. ``worst_doubt``, ``mark``, ``names_body`` and ``listed`` are inherited.
+    ``has_field`` and ``has_button`` tell of controls with no text closer to them than its own.
     """
 
     tag: str = ""
@@ -59,6 +63,8 @@ class Element:
     mark: Mark = Mark.NONE
     names_body: bool = False
     listed: bool = False
+    has_field: bool = False
+    has_button: bool = False
 
     def holds(self, block: "Block") -> bool:
         """Whether a block lies in this element, at any depth."""
@@ -66,12 +72,16 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text between block boundaries, numbered in page order."""
+    """A run of text between block boundaries, numbered in page order.
+
+    ``in_sentence`` says that its links lie between opening words and a full stop that are no link.
+    """
 
     number: int
     text: str
     link_density: float
     element: Element
+    in_sentence: bool = False
 
 
 class _Open(NamedTuple):
@@ -109,7 +119,7 @@ class _BlockParser(HTMLParser):
         self._open = [_Open("", Element())]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._links: list[int] = []
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -124,33 +134,67 @@ class _BlockParser(HTMLParser):
         nearest = self._open[-1].element.tag if tag in BLOCK_TAGS else self._open[-1].tag
         if nearest in _SIBLINGS.get(tag, ()):
             self.handle_endtag(nearest)
+        attributes = {name: value or "" for name, value in attrs}
+        self._note_control(tag, attributes)
         if tag not in VOID_TAGS:
-            self._open.append(self._opened(tag, {name: value or "" for name, value in attrs}))
+            self._open.append(self._opened(tag, attributes))
             self._open_tags[tag] += 1
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in VOID_TAGS:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
+        # Browsers read these two as whole elements where none is open.
+        if tag == "br":
+            self._line_break()
+        elif tag == "p" and not self._open[-1].unread:
+            self.end_block()
         closed = None
         while self._open_tags[tag] and closed != tag:
             if self._open[-1].tag in BLOCK_TAGS:
-                self.end_block()
-                self._open[-1].element.end = len(self.blocks)
+                self._close(self._open[-1].element)
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         inner = self._open[-1]
         if not inner.unread and inner.doubt < Doubt.NAMED:
+            if inner.link:
+                self._links.append(len(self._parts))
             self._parts.append(data)
             self._after_break &= data.isspace()
-            if inner.link:
-                self._link_chars += len(" ".join(data.split()))
 
     def end_block(self) -> None:
         """Turn the text gathered so far into a block."""
         if text := " ".join("".join(self._parts).split()):
-            density = self._link_chars / len(text)
-            self.blocks.append(Block(len(self.blocks), text, density, self._open[-1].element))
-        self._parts, self._link_chars, self._after_break = [], 0, False
+            density = sum(len(" ".join(self._parts[n].split())) for n in self._links) / len(text)
+            number, element = len(self.blocks), self._open[-1].element
+            self.blocks.append(Block(number, text, density, element, self._links_in_sentence()))
+        self._parts, self._links, self._after_break = [], [], False
+
+    def _links_in_sentence(self) -> bool:
+        """A pointer such as "Read more: ..." is no sentence."""
+        if not self._links:
+            return False
+        opening = "".join(self._parts[: self._links[0]]).strip()
+        closing = "".join(self._parts[self._links[-1] + 1 :]).strip()
+        return opening[:1].isalpha() and not opening.endswith(":") and closing.endswith(".")
+
+    def _note_control(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag in ("input", "select", "textarea", "button") and not self._open[-1].unread:
+            element = self._open[-1].element
+            kind = attributes.get("type", "text").lower() if tag == "input" else tag
+            element.has_field |= kind in _FIELD_TYPES or kind in ("select", "textarea")
+            element.has_button |= kind in _BUTTON_TYPES
+
+    def _close(self, element: Element) -> None:
+        self.end_block()
+        element.end = len(self.blocks)
+        if element.start == element.end:
+            element.parent.has_field |= element.has_field
+            element.parent.has_button |= element.has_button
 
     def _line_break(self) -> None:
         """One break is white space; two in a row end a paragraph."""
@@ -161,14 +205,20 @@ class _BlockParser(HTMLParser):
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
         outer, parent = self._open[-1], self._open[-1].element
-        link = outer.link or (tag == "a" and "href" in attributes)
+        to_itself = parent.tag in HEADINGS and attributes.get("href", "").startswith("#")
+        link = outer.link or (tag == "a" and "href" in attributes and not to_itself)
         invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         unread = outer.unread or tag in UNREAD_TAGS or bool(invisible)
         code = outer.code or tag in CODE_TAGS
 
         role = attributes.get("role", "").lower()
         classes = [] if code else attributes.get("class", "").split()
-        doubt = max(outer.doubt, html_markup.doubt_of(tag, role, classes, parent.mark))
+        hidden = Doubt.NAMED if html_markup.seems_hidden(classes, attributes) else Doubt.NONE
+        if tag in BLOCK_TAGS and attributes:
+            classes += html_markup.described_as(attributes)
+        # The footer of a quotation names its source.
+        meaning = "p" if (parent.tag, tag) == ("blockquote", "footer") else tag
+        doubt = max(outer.doubt, hidden, html_markup.doubt_of(meaning, role, classes, parent.mark))
         if tag not in BLOCK_TAGS:
             return _Open(tag, parent, link, unread, code, doubt)
         element = Element(tag, parent, len(self.blocks), doubt=doubt)
@@ -180,8 +230,8 @@ class _BlockParser(HTMLParser):
 def _describe(element: Element, role: str, classes: list[str], identifier: str) -> None:
     """Fill in what an element's own markup and that of its ancestors say about it."""
     parent, names = element.parent, [*classes, identifier]
-    by_id = html_markup.doubt_of(element.tag, role, [identifier], parent.mark)
-    if by_id > element.doubt:
+    by_id = identifier and html_markup.doubt_of(element.tag, role, names, parent.mark)
+    if by_id and by_id > element.doubt:
         element.doubt, element.doubted_id = by_id, identifier
     if "main" not in (element.tag, role):
         element.worst_doubt = max(element.doubt, parent.worst_doubt)

@@ -18,10 +18,13 @@ _REPLIES = (
 )
 THREAD_HEADING = re.compile(
     rf"(?i)(?:\d+|no|one|leave an?) {_REPLIES}(?: (?:on|to) [“\"].*)?\W*|{_REPLIES}\W+\d+\W*"
-    rf"|(?P<bare>{_REPLIES})\W*"
+    r"|(?:\d+|one) thoughts? on [“\"].*"
+    rf"|(?:reader|user|visitor)s?['’]? comments\W*|(?P<bare>{_REPLIES})\W*"
 )
 # A time of day, an age such as "3 days ago", or a name and a verb that end in a colon.
 _SIGNATURE = re.compile(r"\b\d\d?:\d\d\b|\d \w+ ago\b|\w [a-z]+ ?:$")
+# The same, with only the verbs that introduce what someone wrote.
+_BYLINE = re.compile(r"\b\d\d?:\d\d\b|\d \w+ ago\b|\b(?:says|said|wrote|sagt|dit|dice) ?:$")
 _YEAR = re.compile(r"\b(?:19|20)\d\d\b")
 # How many elements may lie between a signature and the record that it signs.
 _SIGNATURE_DEPTH = 3
@@ -37,8 +40,8 @@ def without_comments(page: Sequence[Labelled]) -> list[Labelled]:
 def _headed_threads(page: Sequence[Labelled], good: Sequence[Labelled]) -> Iterator[int]:
     """The sections whose heading counts or invites replies.
 
-    A heading that only names them may be a subject of the story. It starts a thread only outside a
-    marked article, and after the last good block of any other section.
+    A heading that only names them may be a subject of the story. It starts a thread only after the
+    last good block of any other section, and in a marked article only if some entry is signed.
     """
     end = 0
     for heading in page[1:]:
@@ -48,11 +51,16 @@ def _headed_threads(page: Sequence[Labelled], good: Sequence[Labelled]) -> Itera
             continue
         stop = section_end(page, heading)
         is_last = bool(good) and good[0].number < heading.number and good[-1].number < stop
-        if not found["bare"] or (is_last and not heading.element.article):
+        signed = (_is_signature(page[number]) for number in range(heading.number, stop))
+        if not found["bare"] or (is_last and (not heading.element.article or any(signed))):
             yield from range(heading.number, stop)
             end = stop
 
 
+def _is_signature(block: Labelled) -> bool:
+    return block.label in (Label.SHORT, Label.BAD) and bool(_BYLINE.search(block.text))
+
+
 def _signed_threads(page: Sequence[Labelled], good: Sequence[Labelled]) -> Iterator[int]:
     """Elements after the story's start that hold several records, each signed by a short line.
 

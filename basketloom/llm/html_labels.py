@@ -101,13 +101,16 @@ class BlockRules:
         return labelled
 
     def _labelled(self, block: Block, listed_only: bool) -> Labelled:
-        number, text, link_density, element = block
+        number, text, link_density, element, in_sentence = block
         clauses = [] if text.isascii() else _UNSPACED.findall(text)
         n_unspaced = sum(map(len, clauses))
         length = len(text) + (_UNSPACED_WIDTH - 1) * n_unspaced
-        link_limit = self.max_article_link_density if element.mark else self.max_link_density
-        if link_density > link_limit or ("©" in text and not element.mark):
+        lenient = element.mark or in_sentence
+        link_limit = self.max_article_link_density if lenient else self.max_link_density
+        if "©" in text and not element.mark:
             label = Label.BAD
+        elif link_density > link_limit:
+            label = Label.SHORT if in_sentence else Label.BAD
         elif length < self.short_length:
             label = Label.SHORT
         elif 2 * n_unspaced > len(text):

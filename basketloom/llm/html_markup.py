@@ -9,20 +9,27 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adsbygoogle advert advertisement advertising banner breadcrumb breadcrumbs comment
+    comments consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination paywall popup promo recommended related replies share sidebar
+    social sponsor sponsored subscribe""".split()
 )
 # Words in a class or id that say how or where a thing is laid out, and not what it is.
 LAYOUT_WORDS = frozenset(
     """area bar block body bottom box container content inner item items left links list outer
-    panel posts right section slot text top widget wrap wrapper""".split()
+    panel posts right section slot text thread top widget wrap wrapper""".split()
 )
+# The classes with which common style sheets hide an element.
+HIDING_CLASSES = frozenset("d-none hidden screen-reader-text sr-only visually-hidden".split())
 
 # Classes such as "has-sidebar" or "tag-social" describe the content, not furniture.
 _DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 # Classes and ids that pages without an article element give to their article.
 _ARTICLE_NAME = re.compile(r"(?i)(article|entry|post|story)([-_]?(body|content))?")
+_ARTICLE_HEADER = re.compile(r"(?i)(article|entry|post|story)[-_]*header")
+# A class such as "md:block" or "d-lg-flex" shows a hidden element again on some screens.
+_SHOWN_AGAIN = re.compile(r"(?:\w+:|d-\w+-)(?:block|flex|grid|inline|table)")
+_ADVERT_ATTRIBUTE = re.compile(r"data-(ad(?:-.*)?)")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SECOND_PARTS = FURNITURE_WORDS | LAYOUT_WORDS
 _LONGEST_FURNITURE_WORD = max(map(len, FURNITURE_WORDS))
@@ -50,6 +57,20 @@ class Mark(IntEnum):
     ARTICLE = 2
 
 
+def described_as(attributes: dict[str, str]) -> list[str]:
+    """What microdata, an accessible label and advert settings call an element."""
+    kind = attributes.get("itemtype", "").rpartition("/")[2]
+    adverts = (found[1] for found in map(_ADVERT_ATTRIBUTE.fullmatch, attributes) if found)
+    names = [*attributes.get("itemprop", "").split(), kind, attributes.get("aria-label"), *adverts]
+    return list(filter(None, names))
+
+
+def seems_hidden(classes: list[str], attributes: dict[str, str]) -> bool:
+    """Whether a class or ARIA hides an element. Scripts may undo either, so it is only a doubt."""
+    by_class = not HIDING_CLASSES.isdisjoint(classes) and not any(map(_SHOWN_AGAIN.match, classes))
+    return by_class or attributes.get("aria-hidden") == "true"
+
+
 def mark_of(tag: str, role: str, names: list[str]) -> Mark:
     """The mark of a block element with the given classes and id."""
     if "article" in (tag, role) or any(map(_ARTICLE_NAME.fullmatch, names)):
@@ -63,8 +84,8 @@ def names_body(names: list[str]) -> bool:
 
 
 def doubt_of(tag: str, role: str, names: list[str], outer: Mark) -> Doubt:
-    """The doubt about an element. A header is the page's unless it lies in something marked."""
-    if "main" in (tag, role):
+    """The doubt about an element. A header is the page's, unless a mark or its name disagrees."""
+    if "main" in (tag, role) or any(map(_ARTICLE_HEADER.fullmatch, names)):
         return Doubt.NONE
     if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or (tag == "header" and not outer):
         return Doubt.PLAIN

@@ -21,6 +21,7 @@ from basketloom.llm.html_comments import without_comments
 from basketloom.llm.html_furniture import without_furniture
 from basketloom.llm.html_labels import BlockRules, Label, Labelled, prose_length, section_end
 from basketloom.llm.html_story import find_story
+from basketloom.llm.html_widgets import widget_blocks
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -41,7 +42,9 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     page = rules.label(split_blocks(html))
-    blocks = without_furniture(without_comments(page), rules)
+    widgets = widget_blocks(page, rules)
+    blocks = [block for block in without_comments(page) if block.number not in widgets]
+    blocks = without_furniture(blocks, rules)
     story = find_story(blocks, rules)
 
     others = {block.number for block in blocks} - {block.number for block in story}
@@ -115,6 +118,7 @@ def _settle_story(blocks: Sequence[Labelled], rules: BlockRules) -> list[Labelle
     Loose text, in a sort of element that is neither meant for text nor used by the story's prose,
     needs two. If it is long and has few stop words, it is bad.
     """
+    blocks = _with_linked_headings(blocks)
     prose_tags = {block.element.tag for block in blocks if block.is_prose and not block.is_heading}
     usual_tags = TEXT_TAGS | prose_tags
     loose = [bool(prose_tags) and block.element.tag not in usual_tags for block in blocks]
@@ -129,6 +133,26 @@ def _settle_story(blocks: Sequence[Labelled], rules: BlockRules) -> list[Labelle
     return list(compress(blocks, keep))
 
 
+def _with_linked_headings(blocks: Sequence[Labelled]) -> list[Labelled]:
+    """A linked heading is undecided if it opens a marked article, or prose follows it there.
+
+    Outside such an article, it takes a good block.
+    """
+
+    def heads_text(n: int, block: Labelled) -> bool:
+        following = blocks[n + 1 : n + 2]
+        if block.element.article:
+            return n == 0 or any(b.is_prose for b in following)
+        return any(b.label == Label.GOOD for b in following)
+
+    return [
+        block._replace(label=Label.SHORT)
+        if block.is_heading and not block.is_readable and heads_text(n, block)
+        else block
+        for n, block in enumerate(blocks)
+    ]
+
+
 def _settle_page(blocks: Sequence[Labelled]) -> list[Labelled]:
     """Outside a story the edges count as bad.
 

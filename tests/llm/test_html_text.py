@@ -253,6 +253,7 @@ PIECES_OF_MARKUP = [
     *"< > </ <! <![ <!-- & &# ; = \" p a li article script x".split(),
     *("<div>", "</div>", "<h2>", "<main>", "<form>", "<i class=ad>", "<p id=ad-x>", "2 Replies"),
     *("<h1>", "<article>", "</article>", "<nav>", "<li>", "bob wrote:"),
+    *("<input>", "<button>", "</button>", "</p>", "</br>", "<p>Advertisement", "<a href=/>"),
     *(FIRST, SIGNED, LINKS),
 ]
 
