@@ -61,10 +61,11 @@ class Chains(NamedTuple):
 def likeness(left: Chains, right: Chains) -> np.ndarray:
     """Row by row, the share of one chain that is found in the other, whichever share is larger.
 
-    Each filter is matched with its best counterpart, and weighs as much as it has bits set.
+    Each filter is matched with its best counterpart, and weighs as much as it has bits set. An edit
+    shifts all later features along the chain, so the counterpart's neighbours are tried with it.
     """
     n_left, n_right = _bit_counts(left.filters), _bit_counts(right.filters)
-    best_left, best_right = np.zeros(len(n_left)), np.zeros(len(n_right))
+    best_left, best_right = _Counterparts(len(n_left)), _Counterparts(len(n_right))
     rows = left.rows()
     partners = np.diff(right.offsets)[rows]
     for part in batches.slices_by(pa.array(partners), _PAIRS_PER_STEP):
@@ -72,9 +73,38 @@ def likeness(left: Chains, right: Chains) -> np.ndarray:
         rights = batches.ranges(right.offsets[rows[part]], partners[part])
         shared = _bit_counts(left.filters[lefts] & right.filters[rights])
         scores = _normalised(shared, n_left[lefts], n_right[rights])
-        np.maximum.at(best_left, lefts, scores)
-        np.maximum.at(best_right, rights, scores)
-    return np.maximum(_mean(left, best_left, n_left), _mean(right, best_right, n_right))
+        best_left.offer(lefts, rights, scores)
+        best_right.offer(rights, lefts, scores)
+    return np.maximum(
+        _mean(left, best_left.with_neighbours(left, right), n_left),
+        _mean(right, best_right.with_neighbours(right, left), n_right),
+    )
+
+
+class _Counterparts:
+    """Per filter, the best score so far and the last filter of the other side that reached it."""
+
+    def __init__(self, n_filters: int) -> None:
+        self._scores, self._others = np.zeros(n_filters), np.zeros(n_filters, np.int64)
+
+    def offer(self, filters: np.ndarray, others: np.ndarray, scores: np.ndarray) -> None:
+        """Take in some pairs. A filter's ``others`` must not fall from one call to the next."""
+        np.maximum.at(self._scores, filters, scores)
+        best = (scores > 0) & (scores == self._scores[filters])
+        np.maximum.at(self._others, filters[best], others[best])
+
+    def with_neighbours(self, own: Chains, other: Chains) -> np.ndarray:
+        """The scores, raised where a counterpart and the filter before or after it hold more."""
+        scores, chain_of = self._scores.copy(), np.append(other.rows(), -1)
+        matched = np.flatnonzero(scores)
+        for step in (-1, 1):
+            at = self._others[matched]
+            found = matched[chain_of[at + step] == chain_of[at]]
+            filters, at = own.filters[found], self._others[found]
+            both = other.filters[at] | other.filters[at + step]
+            joint = _normalised(*map(_bit_counts, (filters & both, filters, both)))
+            scores[found] = np.maximum(scores[found], joint)
+        return scores
 
 
 def _normalised(shared: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
