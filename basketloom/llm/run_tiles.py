@@ -59,6 +59,8 @@ class RunRule:
 
         A fragment reaches half a stride to one side of its boundary. So the few words that touch
         the boundary on that side must occur again at the distance of some period of the octave.
+        Nor is there one in a tile that lies within a loop of a lower octave, so a long loop is
+        solved once and not again for every multiple of its period.
         """
         n_words = np.diff(words.offsets)
         longest_period = int(n_words.max(initial=0)) // self.min_repeats
@@ -83,7 +85,12 @@ class RunRule:
             rows, boundaries, places = rows[recurs], boundaries[recurs], places[recurs]
             before = np.minimum(boundaries, stride)
             after = np.minimum(n_words[rows] - boundaries, stride + 2 * octave - 1)
-            yield Tiles(octave, rows, boundaries, places - before, before + after)
+            starts, lengths = places - before, before + after
+            opening = starts + reach
+            nearer = sliding_window_view(phrases, octave)[opening] == phrases[opening, None]
+            nearer[:, 0] = False
+            needed = ~_have_period(words.codes, starts, lengths, nearer.argmax(axis=1))
+            yield Tiles(octave, *(part[needed] for part in (rows, boundaries, starts, lengths)))
 
     def fragments(self, tile: list[int], octave: int, boundary: int) -> Iterator[tuple[int, ...]]:
         """The period, start and end of each match interval that a tile's boundary touches.
@@ -120,6 +127,16 @@ def z_function(values: list[int], n_entries: int) -> list[int]:
     return lengths
 
 
+def _have_period(
+    codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, periods: np.ndarray
+) -> np.ndarray:
+    """Whether each stretch has its period throughout. None has the period 0."""
+    n_pairs = np.where(periods > 0, np.maximum(lengths - periods, 0), 0)
+    earlier = batches.ranges(starts, n_pairs)
+    misses = batches.offsets_of(codes[earlier] != codes[earlier + np.repeat(periods, n_pairs)])
+    return (n_pairs > 0) & (np.diff(misses[batches.offsets_of(n_pairs)]) == 0)
+
+
 def _multiples_of_shorter_periods(lengths: list[int]) -> set[int]:
     """From a Z-function, each ``n`` for which the first ``n`` values repeat a shorter root."""
     multiples: set[int] = set()

@@ -67,6 +67,13 @@ def test_the_shortest_runs_are_found_at_every_offset_and_no_shorter_ones(spark):
     assert_rows(find_runs(frame(spark, enumerate(texts), DOCS)).drop("text_key"), expected)
 
 
+@pytest.mark.parametrize("period", [1, 4, 100])
+def test_a_long_loop_is_tiled_once_and_not_for_each_multiple_of_its_period(period):
+    loop = " ".join(f"word{n % period}" for n in range(100_000))
+    tiled = [t for t in RunRule().tiles(batches.split_words(pa.array([loop]))) if len(t.rows)]
+    assert [tiles.octave for tiles in tiled] == [1 << period.bit_length() - 1]
+
+
 def test_odd_rows(spark, either_join):
     chorus, page = "la  di\nda " * 10, prose("page", 5_000)
     rows = [
