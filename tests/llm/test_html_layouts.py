@@ -34,7 +34,7 @@ def blocks_of(page):
         f"<div itemscope itemtype='https://schema.org/Comment'><p>{COMMENT}</p></div>",
         f"<div aria-hidden='true'><p>{COMMENT}</p></div>",
         f"<p class='hidden'>{COMMENT}</p>",
-        "<div><p>Get our stories by mail.</p><div><input type=email></div><button>Go</button></div>",
+        "<div><p>Get our news by mail.</p><div><input type=email></div><button>Go</button></div>",
         "<div><label>Email</label><input></div>",
         "<datalist><option>a<option>b</datalist>",
     ],
@@ -93,7 +93,7 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
         f"<main>{STORY}<section><h2>More stories</h2>{TEASERS}</section></main>",
         f"<main><span class='sr-only'>Main content</span>{STORY}<p>© 2024 Foo Inc.</p></main>",
         f"<div>{STORY}<p>Copyright (c) 2024 Foo Inc. All rights reserved.</p></div>",
-        f"<div>{STORY}<div class='x1'><p>{NOTICE}</p><div><button>Accept</button></div></div></div>",
+        f"<div>{STORY}<div class='x1'><p>{NOTICE}</p><div><button>OK</button></div></div></div>",
     ],
 )
 def test_the_story_alone_is_found(page):
