@@ -1,23 +1,22 @@
 """Overlapping shopping themes: a topic model fitted by smoothed EM (Asuncion et al., 2009).
 
 Every pass sees every basket and every item. The model is a table with a row per item, which is
-joined to the baskets, so only one total per topic is ever collected.
+routed to blocks of baskets, so only one total per topic is ever collected.
 
 Spark's own LDA does not serve here. Its online optimizer draws with replacement, missing a third of
 the baskets per pass even at a rate of 1, and its EM starts common items out equal in all topics.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketloom.functions.sets import text_items
-from basketloom.runtime.joins import lookup_join, materialize_measured, partition_count
-from basketloom.runtime.workspace import cached, materialize, materialize_observing
+from basketloom.learning.blocks import Work, basket_blocks
+from basketloom.runtime.joins import materialize_measured
+from basketloom.runtime.workspace import materialize, materialize_observing
 
 PASSES = 12
 
@@ -43,67 +42,46 @@ def basket_topics(
     baskets: DataFrame, key: str, n_topics: int, n_top: int = 5, seed: int = 0
 ) -> Topics:
     """Fit themes to baskets with a unique ``key``. An empty basket has an even mix."""
-    sets = materialize(baskets.select(key, F.array_distinct(text_items(baskets)).alias("items")))
-    laid_out = sets.repartition(partition_count(sets), key)
-    postings = laid_out.select(key, F.explode("items").alias("item"))
+    sets = baskets.select(key, F.array_distinct(text_items(baskets)).alias("items"))
     draws = (F.xxhash64("item", F.lit(topic), F.lit(seed)) / 2.0**64 for topic in range(n_topics))
-    start = F.array(*((0.5 + draw) * F.col("count") for draw in draws)).alias("masses")
-    sums = {f"topic_{n}": F.expr(f"sum(masses[{n}])") for n in range(n_topics)}
+    start = F.array(*((0.5 + draw) * F.col("freq") for draw in draws)).alias("vector")
+    sums = {f"topic_{n}": F.expr(f"sum(vector[{n}])") for n in range(n_topics)}
+    splits, mix = _inference(n_topics)
 
-    with cached(postings):
-        items = postings.groupBy("item").count().select("item", start)
-        items, n_items, small = materialize_measured(items)
+    with basket_blocks(sets, key) as blocks:
+        items, n_items, small = materialize_measured(blocks.item_counts().select("item", start))
         for _ in range(PASSES + 1):
             fitted, totals = materialize_observing(items, **sums)
-            sizes = np.array([totals[name] or 0.0 for name in sums]) + n_items * _ITEM_PRIOR
-            members = lookup_join(postings, fitted, ["item"], small=small).groupBy(key)
-            members = members.agg(F.collect_list(F.struct("item", "masses")).alias("members"))
-            items = _item_masses(members, _inference(sizes)).groupBy("item")
-            items = items.agg(F.array(*sums.values()).alias("masses"))
-        mixes = materialize(_mixes(members, _inference(sizes)))
-
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics).alias("mix")
-    mixes = mixes.unionByName(sets.where(F.size("items") == 0).select(key, even))
-    shares = mixes.select(key, F.posexplode("mix").alias("topic", "share"))
+            sizes = [(totals[name] or 0.0) + n_items * _ITEM_PRIOR for name in sums]
+            smoothed = ((F.col("vector")[n] + _ITEM_PRIOR) / size for n, size in enumerate(sizes))
+            chances = fitted.withColumn("vector", F.array(*smoothed))
+            items = blocks.sum_per_item(chances, n_topics, small, splits)
+        mixes = materialize(blocks.per_basket(chances, n_topics, small, mix))
+
+    shares = mixes.select(F.col("key").alias(key), F.posexplode("vector").alias("topic", "share"))
+    fitted = fitted.withColumnRenamed("vector", "masses")
     return Topics(shares, _leading_items(fitted, n_top), fitted)
 
 
-def _inference(topic_sizes: np.ndarray) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from baskets' members to their mixes, and to each member's split over topics."""
+def _inference(n_topics: int) -> tuple[Work, Work]:
+    """From the chances of baskets' members to each member's split over topics, and to the mixes."""
 
-    def infer(members: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        lengths = members.value_lengths().to_numpy()
-        masses = members.flatten().field("masses").flatten().to_numpy()
-        chances = (masses.reshape(-1, len(topic_sizes)) + _ITEM_PRIOR) / topic_sizes
-        mixes = np.ones((len(lengths), len(topic_sizes)))
-        for _ in range(_MIX_STEPS):
-            splits = chances * np.repeat(mixes, lengths, axis=0)
-            splits /= splits.sum(axis=1, keepdims=True)
-            mixes = np.add.reduceat(splits, np.cumsum(lengths) - lengths) + _TOPIC_PRIOR
-        return mixes / mixes.sum(axis=1, keepdims=True), splits
+    def refine(chances: np.ndarray, n_steps: int) -> np.ndarray:
+        mixes = np.ones((len(chances), 1, n_topics))
+        for _ in range(n_steps):
+            mixes *= (1 / (chances @ mixes.mT)).mT @ chances
+            mixes += _TOPIC_PRIOR
+        return mixes
 
-    return infer
+    def splits(chances: np.ndarray) -> np.ndarray:
+        mixes = refine(chances, _MIX_STEPS - 1)
+        return chances * (mixes * (1 / (chances @ mixes.mT)))
 
+    def mix(chances: np.ndarray) -> np.ndarray:
+        mixes = refine(chances, _MIX_STEPS)[:, 0]
+        return mixes / mixes.sum(axis=1, keepdims=True)
 
-def _item_masses(baskets: DataFrame, infer: Callable) -> DataFrame:
-    """The splits of each item, summed per Arrow batch."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, splits = infer(batch["members"])
-            items = batch["members"].flatten().field("item").dictionary_encode()
-            codes = items.indices.to_numpy()
-            masses = np.column_stack([np.bincount(codes, column) for column in splits.T])
-            yield pa.record_batch({"item": items.dictionary, "masses": pa.array(list(masses))})
-
-    return baskets.select("members").mapInArrow(add_up, "item string, masses array<double>")
-
-
-def _mixes(baskets: DataFrame, infer: Callable) -> DataFrame:
-    def mix(members: pa.Array) -> pa.Array:
-        return pa.array(list(infer(members)[0]))
-
-    return baskets.withColumn("mix", F.arrow_udf(mix, "array<double>")("members")).drop("members")
+    return splits, mix
 
 
 def _leading_items(items: DataFrame, n_top: int) -> DataFrame:
