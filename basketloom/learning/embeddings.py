@@ -10,10 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketloom.runtime.joins import lookup_join, materialize_measured
+from basketloom.functions.sets import typed_items
+from basketloom.learning.blocks import BasketBlocks, basket_blocks
+from basketloom.runtime.joins import materialize_measured
 from basketloom.runtime.workspace import materialize
 
 # An item keeps this much of its own vector per pass, so one without partners still has a direction.
@@ -29,18 +31,14 @@ def item_vectors(
 
     Rarer items get no row, but take part in the learning like all others.
     """
-    sets = baskets.select(F.array_distinct("items").alias("items"))
-    sets = materialize(sets.withColumn("basket", F.monotonically_increasing_id()))
-    # An item spreads a weight of one over its company in a basket, so its degree is its count.
-    share = F.zeroifnull(F.try_divide(F.lit(1), F.size("items") - 1)).alias("share")
-    members = sets.select("basket", share, F.explode("items").alias("item"))
+    items = typed_items(baskets, "items", baskets.schema["items"].dataType.elementType)
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     start = F.transform(axes, lambda axis: F.xxhash64("item", axis, F.lit(seed)) / 2.0**63)
-    vectors = members.groupBy("item").agg(F.count("*").alias("freq")).withColumn("vector", start)
-    vectors, _, small = materialize_measured(vectors)
-    for _ in range(passes):
-        vectors = materialize(_orthonormalize(vectors, dimensions))
-        vectors = materialize(_multiply(members, vectors, dimensions, small))
+    with basket_blocks(baskets.select(F.array_distinct(items).alias("items"))) as blocks:
+        vectors, _, small = materialize_measured(blocks.item_counts().withColumn("vector", start))
+        for _ in range(passes):
+            vectors = materialize(_orthonormalize(vectors, dimensions))
+            vectors = materialize(_multiply(blocks, vectors, dimensions, small))
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     measured = vectors.where(F.col("freq") >= min_baskets).withColumn("length", length)
@@ -48,24 +46,19 @@ def item_vectors(
     return measured.select("item", unit.alias("vector"))
 
 
-def _multiply(members: DataFrame, vectors: DataFrame, dimensions: int, small: bool) -> DataFrame:
+def _multiply(blocks: BasketBlocks, vectors: DataFrame, dimensions: int, small: bool) -> DataFrame:
     """One product with the normalized co-purchase matrix, through the baskets."""
 
-    def weighted_sum(weight: Column) -> Column:
-        sums = (F.sum(weight * F.col("vector")[axis]) for axis in range(dimensions))
-        return F.array(*sums).alias("vector")
+    def from_company(offers: np.ndarray) -> np.ndarray:
+        # An item spreads a weight of one over its company in a basket, so its degree is its count.
+        return (offers.sum(axis=1, keepdims=True) - offers) / max(offers.shape[1] - 1, 1)
 
     scale = 1 / F.sqrt(F.col("freq") + _DEGREE_PRIOR)
-    offers = lookup_join(members, vectors, ["item"], small=small)
-    totals = offers.groupBy("basket").agg(weighted_sum(scale))
-    received = (
-        members.join(totals.hint("merge"), "basket")
-        .groupBy("item")
-        .agg(weighted_sum(F.col("share")), F.sum("share").alias("echo"))
-        .withColumnRenamed("vector", "received")
+    offers = vectors.withColumn("vector", F.transform("vector", lambda value: scale * value))
+    received = blocks.sum_per_item(offers, dimensions, small, from_company).toDF("item", "received")
+    product = F.zip_with(
+        "received", "vector", lambda theirs, mine: scale * theirs + _SELF_WEIGHT * mine
     )
-    own = _SELF_WEIGHT - F.col("echo") * scale * scale
-    product = F.zip_with("received", "vector", lambda theirs, mine: scale * theirs + own * mine)
     return vectors.join(received, "item").select("item", "freq", product.alias("vector"))
 
 
