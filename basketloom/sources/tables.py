@@ -192,6 +192,20 @@ class KeyedTable(Table):
         kept = self.read_partitions(touched, rows.schema).join(changed, self.key, "left_anti")
         self.replace_partitions(rows.unionByName(kept), touched, batch)
 
+    def accumulate(
+        self, rows: DataFrame, totals: Sequence[Column], batch: int | None = None
+    ) -> None:
+        """In one step, merge ``rows`` with each other and with the stored row of the same key.
+
+        ``totals`` aggregate the other columns and must leave a lone row as it is, like a sum or a
+        maximum. ``rows`` is read twice.
+        """
+        if self.has_batch(batch):
+            return
+        touched = distinct_values(rows, self._partition)
+        both = self.read_partitions(touched, rows.schema).unionByName(rows)
+        self.replace_partitions(both.groupBy(*self.key).agg(*totals), touched, batch)
+
     def _write(self, rows: DataFrame) -> list[str]:
         return super()._write(rows.withColumn(self._partition_by, self._partition))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from basketloom.functions.calendar import week_start
 from basketloom.functions.sets import no_items
 from basketloom.runtime.joins import materialize_measured, skewed_join
-from basketloom.runtime.workspace import materialize
+from basketloom.runtime.workspace import cached, materialize
 from basketloom.sources.tables import KeyedTable, id_range
 from basketloom.streaming.job import StreamJob
 
@@ -79,29 +79,41 @@ class ShopperItemsJob(StreamJob):
         return scans.select(*_SCAN).dropna().unionByName(checkouts, allowMissingColumns=True)
 
     def handle(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        arrived = rows.where(F.col("item").isNotNull()).select(*_SCAN)
-        waiting = self.waiting.read_around(rows, arrived.schema)
-        paid, _, small = materialize_measured(self._paid_baskets(rows))
-        scans = arrived.unionByName(waiting)
+        # What is read several times is cached: it derives from files that never change.
+        with cached(rows):
+            paid, _, small = materialize_measured(self._paid_baskets(rows))
+            with cached(self._judged_scans(rows, paid, small)) as scans:
+                matches = scans.where("counts").groupBy("basket_id", "shopper_id", "last_day")
+                matches = materialize(matches.agg(F.collect_set("item").alias("added")))
+                unpaid = materialize(scans.where("NOT (paid OR waited)").select(_SCAN).distinct())
+                settled = materialize(scans.where("paid AND waited").select(_SCAN))
 
-        deadline = F.col("scanned_at") + self._patience
-        matches = materialize(
-            skewed_join(scans, paid.dropna(), ["basket_id"], small=small)
-            .where(F.col("paid_at").between(F.col("scanned_at"), deadline))
-            .where(~F.array_contains("counted", F.col("item")))
-            .select("basket_id", "shopper_id", "item", F.to_date("paid_at").alias("last_day"))
-            .distinct()
-        )
         # After a stop, each of these three is right whether or not the ones before it were written.
         self._add_to_output(matches, batch)
-        added = matches.groupBy("basket_id").agg(F.collect_list("item").alias("added"))
+        added = matches.select("basket_id", "added")
         counted = F.concat("counted", F.coalesce("added", no_items()))
         updated = paid.join(added, "basket_id", "left").withColumn("counted", counted).drop("added")
         self.paid.upsert(materialize(updated), batch=batch)
-        unpaid = skewed_join(arrived, paid.select("basket_id"), ["basket_id"], "left_anti", small)
-        settled = skewed_join(waiting, paid.select("basket_id"), ["basket_id"], "left_semi", small)
-        self.waiting.upsert(materialize(unpaid.distinct()), materialize(settled), batch)
+        self.waiting.upsert(unpaid, settled, batch)
+
+    def _judged_scans(self, rows: DataFrame, paid: DataFrame, small: bool) -> DataFrame:
+        """New scans and those that ``waited``, with whether each is ``paid`` and ``counts``."""
+        arrived = rows.where(F.col("item").isNotNull()).select(*_SCAN)
+        waiting = self.waiting.read_around(rows, arrived.schema).withColumn("waited", F.lit(True))
+        scans = arrived.withColumn("waited", F.lit(False)).unionByName(waiting)
+        deadline = F.col("scanned_at") + self._patience
+        counts = (
+            F.col("shopper_id").isNotNull()
+            & F.col("paid_at").between(F.col("scanned_at"), deadline)
+            & ~F.array_contains("counted", F.col("item"))
+        )
+        return skewed_join(scans, paid, ["basket_id"], "left", small).select(
+            *scans.columns,
+            "shopper_id",
+            F.to_date("paid_at").alias("last_day"),
+            F.col("counted").isNotNull().alias("paid"),
+            counts.alias("counts"),
+        )
 
     def _paid_baskets(self, rows: DataFrame) -> DataFrame:
         """The baskets of a batch whose checkout has arrived, now or earlier."""
@@ -113,13 +125,8 @@ class ShopperItemsJob(StreamJob):
         return known.unionByName(fresh.join(stored, "basket_id", "left_anti"))
 
     def _add_to_output(self, matches: DataFrame, batch: int) -> None:
-        ones = matches.selectExpr("shopper_id", "item", "1L as n_baskets", "last_day")
-        key = self.output.key
-        before = self.output.read_around(ones, ones.schema)
-        totals = (
-            before.join(ones.select(*key).distinct(), key, "left_semi")
-            .unionByName(ones)
-            .groupBy(*key)
-            .agg(F.sum("n_baskets").alias("n_baskets"), F.max("last_day").alias("last_day"))
+        ones = matches.selectExpr(
+            "shopper_id", "explode(added) as item", "1L as n_baskets", "last_day"
         )
-        self.output.upsert(materialize(totals), batch=batch)
+        totals = [F.sum("n_baskets").alias("n_baskets"), F.max("last_day").alias("last_day")]
+        self.output.accumulate(ones, totals, batch)
