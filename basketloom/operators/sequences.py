@@ -1,4 +1,4 @@
-"""Patterns across a shopper's visits. No step gathers one shopper's history in one place."""
+"""Patterns across a shopper's visits. No step gathers a long history in one place."""
 
 from functools import reduce
 
@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketloom.functions.ratios import ratio_at_least
+from basketloom.operators.histories import count_next_items, gather_histories
 from basketloom.operators.pairs import TILE, tiles
 from basketloom.operators.support import Support, count_item_rows
+from basketloom.runtime.broadcasts import releasing_broadcasts
 from basketloom.runtime.joins import lookup_join, materialize_measured, task_count
 from basketloom.runtime.numbering import number_rows
 from basketloom.runtime.workspace import cached, carry_over, materialize
 
-# A shopper's purchases of one item are spread over as many join keys as keep each below this.
+# A history of up to this many purchases is one row. In a longer one, the purchases of an item are
+# spread over as many join keys as keep each below this.
 PURCHASES_PER_SALT = 10_000
 # A shopper's sequences are spread over one join key for every so many items the shopper buys.
 ITEMS_PER_PART = 32
@@ -27,28 +30,32 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     ``purchases`` has ``shopper_id``, ``item`` and ``paid_at``. Successive items need strictly later
     times; other purchases may lie between. Sequences grow by one item per pass. For each shopper
     only the earliest time at which a sequence is complete is kept, since whatever can follow a
-    later match can follow that one too (Pei et al., 2001).
+    later match can follow that one too (Pei et al., 2001). Short histories are matched where they
+    lie, so that only counts are shuffled. Long ones are spread over the cluster and joined.
     """
     purchases = materialize(purchases.select("shopper_id", "item", "paid_at"))
-    spans = purchases.groupBy("shopper_id", "item").agg(
+    with cached(purchases):
+        census = count_item_rows(purchases.select("shopper_id", "item").distinct(), "shopper_id")
+        items = census.frequent(census.items, support).select("item")
+        items = items.withColumn("code", F.monotonically_increasing_id())
+        items, _, few_items = materialize_measured(items)
+        coded = lookup_join(purchases.dropna(), items, ["item"], small=few_items).drop("item")
+        histories, spread = _split_by_length(coded)
+
+    spans = spread.groupBy("shopper_id", "code").agg(
         F.min("paid_at").alias("first"),
         F.max("paid_at").alias("last"),
         F.ceil(F.count("*") / PURCHASES_PER_SALT).cast("int").alias("salts"),
     )
-    spans = materialize(spans)
-    census = count_item_rows(spans, "shopper_id")
-    items = census.frequent(census.items, support).select("item")
-    items = items.withColumn("code", F.monotonically_increasing_id())
-    items, _, few_items = materialize_measured(items)
-
-    spans = lookup_join(spans, items, ["item"], small=few_items)
+    spans, n_spans, _ = materialize_measured(spans)
     latest = F.collect_list(F.struct("code", "first", "last", "salts")).alias("latest")
     parts = F.ceil(F.count("*") / ITEMS_PER_PART).alias("parts")
     shoppers = materialize(spans.groupBy("shopper_id").agg(latest, parts))
     profiles = shoppers.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    times = _salted_times(lookup_join(purchases, items, ["item"], small=few_items), spans)
+    times = _salted_times(spread, spans)
 
-    sequences = items.select(F.col("code").alias("prefix"), F.array("item").alias("sequence"))
+    sequences = items.select("code", F.array("code"), F.array("item"))
+    sequences = sequences.toDF("prefix", "codes", "sequence")
     ends = shoppers.select("shopper_id", "parts", F.inline("latest")).select(
         "shopper_id", "parts", F.col("code").alias("prefix"), F.col("first").alias("end")
     )
@@ -57,22 +64,37 @@ def purchase_sequences(purchases: DataFrame, support: Support) -> DataFrame:
     with (
         cached(_keyed(profiles.drop("parts"), _PROFILE_KEY)) as profiles,
         cached(_keyed(times, _TIMES_KEY)) as times,
+        releasing_broadcasts(),
     ):
         while True:
-            steps = _next_steps(ends, profiles)
-            counts = steps.groupBy("prefix", "code").agg(F.count("*").alias("freq"))
+            steps, counts = _next_steps(ends, profiles), count_next_items(histories, sequences)
+            if n_spans:
+                counts = counts.unionByName(steps.selectExpr("prefix", "code", "1L as freq"))
+            counts = counts.groupBy("prefix", "code").agg(F.sum("freq").alias("freq"))
             named = lookup_join(census.frequent(counts, support), items, ["code"], small=few_items)
             grown = carry_over(
                 named.join(sequences, "prefix")
+                .withColumn("codes", F.array_append("codes", F.col("code")))
                 .withColumn("sequence", F.array_append("sequence", F.col("item")))
                 .withColumn("id", F.monotonically_increasing_id())
             )
             levels.append(grown.select("sequence", "freq"))
             if grown.isEmpty():
                 return reduce(DataFrame.unionByName, levels)
-            sequences = grown.select(F.col("id").alias("prefix"), "sequence")
-            taken = lookup_join(steps, grown.select("prefix", "code", "id"), ["prefix", "code"])
-            ends = carry_over(_earliest_ends(taken, times))
+            sequences = grown.select(F.col("id").alias("prefix"), "codes", "sequence")
+            if n_spans:
+                taken = lookup_join(steps, grown.select("prefix", "code", "id"), ["prefix", "code"])
+                ends = carry_over(_earliest_ends(taken, times))
+
+
+def _split_by_length(purchases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The short histories as a row each, and the purchases of all other shoppers as they are."""
+    key = ["shopper_id"]
+    busy = purchases.groupBy(*key).count().where(F.col("count") > PURCHASES_PER_SALT)
+    busy, _, small = materialize_measured(busy.select(*key))
+    histories = gather_histories(lookup_join(purchases, busy, key, "left_anti", small))
+    spread = lookup_join(purchases, busy, key, "left_semi", small)
+    return materialize(histories), materialize(spread)
 
 
 def _keyed(rows: DataFrame, key: list[str]) -> DataFrame:
