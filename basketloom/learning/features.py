@@ -11,6 +11,9 @@ from basketloom.runtime.joins import partition_count
 from basketloom.runtime.numbering import number_model_rows
 from basketloom.runtime.workspace import materialize
 
+# Spark ML caches rows as objects of several times their stored size, and reads them in every pass.
+FIT_PARTITION_BYTES = 24 * 1024 * 1024
+
 
 class ItemVectorizer:
     """Gives each of some ``items`` a feature of its own, however many there are."""
@@ -43,4 +46,5 @@ def k_means(k: int, output: str, seed: int) -> KMeans:
 def in_fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
     """Store rows in an order that depends on their key alone, so that a seeded fit repeats."""
     rows = materialize(rows)
-    return materialize(rows.repartition(partition_count(rows), *key).sortWithinPartitions(*key))
+    n_partitions = partition_count(rows, FIT_PARTITION_BYTES)
+    return materialize(rows.repartition(n_partitions, *key).sortWithinPartitions(*key))

@@ -152,7 +152,7 @@ def task_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def partition_count(frame: DataFrame) -> int:
+def partition_count(frame: DataFrame, partition_bytes: int | None = None) -> int:
     """Partitions of bounded size for a frame, and at least one per core. This runs the frame."""
     n_bytes = frame.agg(text_bytes()).first()[0] * _STORAGE_OVERHEAD
-    return max(task_count(frame), n_bytes // _PARTITION_BYTES + 1)
+    return max(task_count(frame), n_bytes // (partition_bytes or _PARTITION_BYTES) + 1)
