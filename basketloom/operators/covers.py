@@ -1,14 +1,21 @@
 """Choosing a few itemsets that stand for all the baskets."""
 
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from basketloom.functions.sets import holds_all, set_text
 from basketloom.operators.baskets import compact_baskets
 from basketloom.operators.containment import SetMatcher
-from basketloom.operators.dictionary import keep_items
-from basketloom.runtime.workspace import materialize
+from basketloom.operators.dictionary import encode_baskets, keep_items
+from basketloom.runtime.numbering import number_model_rows
+from basketloom.runtime.workspace import cached, materialize
 
 
 def covering_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int) -> DataFrame:
@@ -39,28 +46,62 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
     ``symbols_left`` in baskets and table together. Sets apply in pick order and each item of a
     basket is used once, so a variation on an earlier pick gains little. Each pick is the best of
     all candidates on the baskets as the earlier picks left them; ties go by the items.
+
+    All baskets are stored and counted once. After that, only the baskets that use a pick are
+    counted, and taken off the candidates that share an item with it.
     """
-    candidates = candidates.select("items").where(F.size("items") > 1)
-    matcher = SetMatcher(candidates)
-    remaining = _weighted(baskets, candidates)
+    candidates = candidates.select("items").where(F.size("items") > 1).distinct()
+    vocabulary = candidates.select(F.explode("items").alias("item")).distinct()
+    codes, _, small = number_model_rows(vocabulary, ["item"], "code")
+    codes = codes.withColumn("code", F.col("code").cast("int"))
+    sets = encode_baskets(candidates.withColumn("names", F.col("items")), codes, "code", small)
+    matcher = SetMatcher(sets, item_type=IntegerType())
+    coded = compact_baskets(encode_baskets(baskets.select("items"), codes, "code", small))
     symbols_left = baskets.agg(F.sum(F.size(F.array_distinct("items")))).first()[0]
-    saving = F.col("freq") * (F.size("items") - 1) - F.size("items") - 1
-    picks = []
-    for pick_no in range(1, n_picks + 1):
-        scored = matcher.count(remaining, freq=F.col("weight")).withColumn("saving", saving)
-        best = scored.where("saving > 0").orderBy(F.desc("saving"), "items").first()
-        if best is None:
-            break
-        symbols_left -= best.saving
-        picks.append((pick_no, best["items"], best.freq, best.saving, symbols_left))
-        code = F.lit(best["items"])
-        shorter = F.when(holds_all("items", code), F.array_except("items", code))
-        remaining = remaining.withColumn("items", shorter.otherwise(F.col("items")))
-        remaining = materialize(remaining.where(F.size("items") > 1))
+    saving = F.col("freq") * (F.size("names") - 1) - F.size("names") - 1
+    picks, applied = [], []
+    with cached(materialize(coded)) as coded:
+        counts = matcher.count(coded, freq=F.col("weight"))
+        for pick_no in range(1, n_picks + 1):
+            counts = materialize(counts)
+            scored = counts.withColumn("saving", saving)
+            best = scored.where("saving > 0").orderBy(F.desc("saving"), "names").first()
+            if best is None:
+                break
+            symbols_left -= best.saving
+            picks.append((pick_no, best.names, best.freq, best.saving, symbols_left))
+            users = _users_of(best["items"], tuple(applied), coded)
+            applied.append(best["items"])
+            lost = matcher.count(users, freq=-F.col("weight"))
+            counts = counts.unionByName(lost.where(F.arrays_overlap("items", F.lit(best["items"]))))
+            counts = counts.groupBy("items", "names").agg(F.sum("freq").alias("freq"))
     schema = "pick_no int, items array<string>, n_uses long, symbols_saved long, symbols_left long"
     return _picks_frame(baskets.sparkSession, picks, schema)
 
 
+def _users_of(pick: list[int], earlier: Sequence[list[int]], coded: DataFrame) -> DataFrame:
+    """The weighted baskets that still hold a pick after the earlier ones, as those left them."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch["items"].flatten().to_numpy()
+            holder = batch["items"].value_parent_indices().to_numpy()
+            places = {item: np.flatnonzero(items == item) for item in set(pick).union(*earlier)}
+            left, used = np.ones(len(items), bool), []
+            for members in (*earlier, pick):
+                left[used] = False
+                cells = np.concatenate([places[item] for item in members])
+                cells = cells[left[cells]]
+                uses = np.bincount(holder[cells], minlength=batch.num_rows) == len(members)
+                used = cells[uses[holder[cells]]]
+            offsets = np.searchsorted(holder[left], np.arange(batch.num_rows + 1))
+            shorter = pa.ListArray.from_arrays(offsets.astype(np.int32), items[left])
+            yield pa.record_batch({"items": shorter, "weight": batch["weight"]}).filter(uses)
+
+    holders = coded.where(reduce(and_, (F.array_contains("items", item) for item in pick)))
+    return holders.mapInArrow(shorten, "items array<int>, weight long")
+
+
 def _picks_frame(spark: SparkSession, picks: list[tuple], schema: str) -> DataFrame:
     """Literals rather than ``createDataFrame``, which would start Python workers for a few rows."""
     rows = F.array(*(F.struct(*map(F.lit, pick)) for pick in picks))
