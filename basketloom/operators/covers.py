@@ -70,6 +70,8 @@ def compressing_itemsets(baskets: DataFrame, candidates: DataFrame, n_picks: int
                 break
             symbols_left -= best.saving
             picks.append((pick_no, best.names, best.freq, best.saving, symbols_left))
+            if pick_no == n_picks:
+                break
             users = _users_of(best["items"], tuple(applied), coded)
             applied.append(best["items"])
             lost = matcher.count(users, freq=-F.col("weight"))
