@@ -132,37 +132,66 @@ def _uncounted(model: ItemsetModel, support: Support) -> DataFrame:
     return border.join(model.counted, [*by, "items"], "left_anti")
 
 
-def update_pair_model(model: ItemsetModel, delta: DataFrame, baskets: DataFrame) -> ItemsetModel:
-    """Like ``update_model`` for a grouped model that stops at pairs."""
-    model = _recount(model, delta)
-    census, support, by = model.census, model.support, list(model.census.by)
+def update_pair_model(
+    model: ItemsetModel, delta: DataFrame, baskets: Callable[[list], DataFrame], panes: DataFrame
+) -> ItemsetModel:
+    """Like ``update_model`` for a model that stops at pairs, and whose groups may overlap.
+
+    Every basket lies in one ``pane``, and the small table ``panes`` lists each pane of each group.
+    A basket is counted in its pane, and only the counts are copied to the groups (Li et al., 2005).
+    ``baskets`` opens the history of some panes.
+    """
+    support, by = model.support, list(model.census.by)
+    model = _recount(model, delta, panes)
+    census = model.census
 
     def uncounted_pairs(items: DataFrame) -> DataFrame:
         pairs = candidate_itemsets(singletons(items), by)
         return pairs.join(model.counted, [*by, "items"], "left_anti")
 
     behind = materialize(uncounted_pairs(model.frequent_items).select(*by).distinct())
-    if behind.isEmpty():
+    needed = sorted({row.pane for row in behind.join(F.broadcast(panes), by).collect()})
+    if not needed:
         return model
     nearly = census.frequent(census.items, Support(support.share * _NEARLY, support.floor))
-    matcher = SetMatcher(uncounted_pairs(nearly.join(behind, by, "left_semi")), by=by)
-    fresh = matcher.count(lookup_join(baskets, behind, by, "left_semi"))
-    return replace(model, counted=model.counted.unionByName(materialize(fresh)))
+    missing = materialize(uncounted_pairs(nearly.join(behind, by, "left_semi")))
+    fresh = _count_by_pane(missing, baskets(needed), panes, F.lit(1))
+    return replace(model, counted=model.counted.unionByName(_summed(fresh, by)))
+
+
+def _recount(model: ItemsetModel, delta: DataFrame, panes: DataFrame) -> ItemsetModel:
+    by, counted = list(model.census.by), model.counted
+    items = count_items(delta, ["pane"], "weight").counts.join(F.broadcast(panes), "pane")
+    if not counted.isEmpty():
+        known = model.census.totals.join(F.broadcast(panes), by).select("pane")
+        changed = delta.join(F.broadcast(known), "pane", "left_semi")
+        changes = _count_by_pane(counted.drop("freq"), changed, panes, F.col("weight"))
+        counted = _summed(counted.unionByName(changes), by)
+    return ItemsetModel(_add_items(model.census, items.drop("pane")), model.support, counted)
 
 
-def _recount(model: ItemsetModel, delta: DataFrame) -> ItemsetModel:
-    matcher = SetMatcher(model.counted.withColumnRenamed("freq", "before"), by=model.census.by)
-    changes = matcher.count(delta, freq=F.col("weight"))
-    counted = changes.withColumn("freq", F.col("before") + F.col("freq")).drop("before")
-    return ItemsetModel(_recount_items(model, delta), model.support, materialize(counted))
+def _count_by_pane(
+    sets: DataFrame, baskets: DataFrame, panes: DataFrame, weight: Column
+) -> DataFrame:
+    """Each group's sets once per pane of the group, with their ``freq`` in that pane."""
+    parts = sets.join(F.broadcast(panes), panes.drop("pane").columns)
+    matcher = SetMatcher(parts.select("pane", "items").distinct(), by=["pane"])
+    return parts.join(matcher.count(baskets, freq=weight), ["pane", "items"]).drop("pane")
+
+
+def _summed(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return materialize(counts.groupBy(*by, "items").agg(F.sum("freq").alias("freq")))
 
 
 def _recount_items(model: ItemsetModel, delta: DataFrame) -> Census:
-    by = model.census.by
+    return _add_items(model.census, count_items(delta, model.census.by, "weight").counts)
+
+
+def _add_items(census: Census, changes: DataFrame) -> Census:
     item_counts = (
-        model.census.counts.unionByName(count_items(delta, by, "weight").counts)
-        .groupBy(*by, "item")
+        census.counts.unionByName(changes)
+        .groupBy(*census.by, "item")
         .agg(F.sum("freq").alias("freq"))
         .where("freq > 0")
     )
-    return stored_census(item_counts, by)
+    return stored_census(item_counts, census.by)

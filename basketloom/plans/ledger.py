@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import week_start
-from basketloom.functions.sets import as_set, no_items
+from basketloom.functions.sets import as_set
 from basketloom.operators.baskets import dated_baskets
 from basketloom.runtime.workspace import materialize
 from basketloom.sources.tables import KeyedTable, distinct_values, id_range
@@ -35,8 +35,9 @@ class BasketChanges:
     @property
     def delta(self) -> DataFrame:
         """``items`` and ``basket_day`` of the new states with ``weight`` 1, of the old with -1."""
-        came = self.updated.withColumn("weight", F.lit(1))
-        return came.unionByName(self.outdated.withColumn("weight", F.lit(-1))).drop("basket_id")
+        came = F.struct("after.items", "after.basket_day", F.lit(1).alias("weight"))
+        went = F.struct("before.items", "before.basket_day", F.lit(-1).alias("weight"))
+        return self.changed.select(F.inline(F.array(came, went))).dropna(subset="basket_day")
 
     def dates(self, period: Column) -> list[date]:
         """The values of a date derived from ``basket_day`` that the batch affects."""
@@ -61,8 +62,9 @@ class BasketLedger:
         ranges = set(distinct_values(arrived, id_range("basket_id").cast("string")))
         before = F.struct("items", "basket_day").alias("before")
         known = self._read(lambda ids, _: ids in ranges).select("basket_id", before)
+        merged = as_set(F.concat("items", "before.items"))
         after = F.struct(
-            as_set(F.concat("items", F.coalesce("before.items", no_items()))).alias("items"),
+            F.when(F.col("before").isNull(), F.col("items")).otherwise(merged).alias("items"),
             F.least("basket_day", "before.basket_day").alias("basket_day"),
         )
         compared = arrived.join(known, "basket_id", "left")
@@ -73,7 +75,8 @@ class BasketLedger:
         """The baskets of the weeks that hold ``days``, with uncommitted ``changes`` applied."""
         mondays = {str(day - timedelta(day.weekday())) for day in days}
         stored = self._read(lambda _, week: week in mondays)
-        updated = changes.updated.where(week_start("basket_day").cast("string").isin(mondays))
+        weeks = [F.lit(monday).cast("date") for monday in mondays]
+        updated = changes.updated.where(week_start("basket_day").isin(weeks))
         return stored.join(changes.changed, "basket_id", "left_anti").unionByName(updated)
 
     def commit(self, changes: BasketChanges, batch: int | None = None) -> None:

@@ -15,6 +15,8 @@ ARRIVAL_ORDER = {
     "basket_scans": "uploaded_at",
     "basket_checkouts": "paid_at",
 }
+# Parquet splits only between row groups. Small ones let all cores read a batch of a few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def read_arrivals(
@@ -33,7 +35,7 @@ def deliver(job: StreamJob, **batches: DataFrame | None) -> None:
     for table, rows in batches.items():
         inbox = f"{job.folder}/inbox/{table}"
         if rows is not None:
-            rows.write.mode("append").parquet(inbox)
+            rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
         streams.append(read_arrivals(job.spark, inbox, table))
     job.start(*streams).awaitTermination()
 

@@ -6,7 +6,7 @@ old state out of their counts and put its new state in, and touch no other baske
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketloom.functions.calendar import week_start
@@ -23,7 +23,8 @@ from basketloom.streaming.job import StreamJob
 class SlidingPairsJob(StreamJob):
     """The frequent pairs of each window of ``weeks`` weeks, one starting every Monday.
 
-    Gives ``window_start``, ``item_a``, ``item_b``, ``freq`` and ``window_baskets``.
+    Gives ``window_start``, ``item_a``, ``item_b``, ``freq`` and ``window_baskets``. Baskets are
+    counted by week, and a window adds up the counts of its weeks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, support: Support, weeks: int = 4) -> None:
@@ -38,14 +39,16 @@ class SlidingPairsJob(StreamJob):
 
     def handle(self, rows: DataFrame, batch: int) -> None:
         changes = self._ledger.changes(rows)
-        windows = changes.dates(self._window_starts())
+        week = week_start("basket_day")
+        mondays = changes.dates(week)
+        windows = sorted({day - timedelta(weeks=n) for day in mondays for n in range(self._weeks)})
+
+        def baskets(weeks: list[date]) -> DataFrame:
+            return self._ledger.baskets_in_weeks_of(weeks, changes).withColumn("pane", week)
+
         if not self._counts.has_batch(batch):
-            weeks = [start + timedelta(weeks=n) for start in windows for n in range(self._weeks)]
-            delta, baskets = (
-                frame.withColumn("window_start", self._window_starts())
-                for frame in (changes.delta, self._ledger.baskets_in_weeks_of(weeks, changes))
-            )
-            model = update_pair_model(self._stored_model(windows), delta, baskets)
+            delta, panes = changes.delta.withColumn("pane", week), self._weeks_of(windows)
+            model = update_pair_model(self._stored_model(windows), delta, baskets, panes)
             self._counts.replace_partitions(model_rows(model), windows, batch)
 
         model = self._stored_model(windows)
@@ -59,9 +62,11 @@ class SlidingPairsJob(StreamJob):
         self.output.replace_partitions(pairs, windows, batch)
         self._ledger.commit(changes, batch)
 
-    def _window_starts(self) -> Column:
-        monday = week_start("basket_day")
-        return F.explode(F.array(*(F.date_sub(monday, 7 * back) for back in range(self._weeks))))
+    def _weeks_of(self, windows: list[date]) -> DataFrame:
+        """Each ``window_start`` with the Monday of each of its weeks, as ``pane``."""
+        starts = F.explode(F.lit([str(start) for start in windows]).cast("array<date>"))
+        offsets = self.spark.range(self._weeks, numPartitions=1).withColumn("window_start", starts)
+        return offsets.selectExpr("window_start", "date_add(window_start, int(7 * id)) as pane")
 
     def _stored_model(self, windows: list[date]) -> ItemsetModel:
         schema = "window_start date, items array<string>, freq long"
