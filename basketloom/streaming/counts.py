@@ -83,23 +83,23 @@ class ShopperItemsJob(StreamJob):
         with cached(rows):
             paid, _, small = materialize_measured(self._paid_baskets(rows))
             with cached(self._judged_scans(rows, paid, small)) as scans:
-                matches = scans.where("counts").groupBy("basket_id", "shopper_id", "last_day")
-                matches = materialize(matches.agg(F.collect_set("item").alias("added")))
-                unpaid = materialize(scans.where("NOT (paid OR waited)").select(_SCAN).distinct())
-                settled = materialize(scans.where("paid AND waited").select(_SCAN))
+                matches = scans.where("counts").groupBy("basket_id")
+                matches = matches.agg(F.collect_set("item").alias("added"))
+                baskets = materialize(paid.join(matches.hint("merge"), "basket_id", "left"))
+                # A new scan starts to wait if it is unpaid, and a waiting one stops if it is paid.
+                moved = materialize(scans.where("paid = waited").select(*_SCAN, "paid").distinct())
 
         # After a stop, each of these three is right whether or not the ones before it were written.
-        self._add_to_output(matches, batch)
-        added = matches.select("basket_id", "added")
+        self._add_to_output(baskets, batch)
         counted = F.concat("counted", F.coalesce("added", no_items()))
-        updated = paid.join(added, "basket_id", "left").withColumn("counted", counted).drop("added")
-        self.paid.upsert(materialize(updated), batch=batch)
-        self.waiting.upsert(unpaid, settled, batch)
+        self.paid.upsert(baskets.withColumn("counted", counted).drop("added"), batch=batch)
+        unpaid, settled = moved.where("NOT paid"), moved.where("paid")
+        self.waiting.upsert(unpaid.select(_SCAN), settled.select(_SCAN), batch)
 
     def _judged_scans(self, rows: DataFrame, paid: DataFrame, small: bool) -> DataFrame:
         """New scans and those that ``waited``, with whether each is ``paid`` and ``counts``."""
         arrived = rows.where(F.col("item").isNotNull()).select(*_SCAN)
-        waiting = self.waiting.read_around(rows, arrived.schema).withColumn("waited", F.lit(True))
+        waiting = self.waiting.read_around(paid, arrived.schema).withColumn("waited", F.lit(True))
         scans = arrived.withColumn("waited", F.lit(False)).unionByName(waiting)
         deadline = F.col("scanned_at") + self._patience
         counts = (
@@ -108,25 +108,29 @@ class ShopperItemsJob(StreamJob):
             & ~F.array_contains("counted", F.col("item"))
         )
         return skewed_join(scans, paid, ["basket_id"], "left", small).select(
-            *scans.columns,
-            "shopper_id",
-            F.to_date("paid_at").alias("last_day"),
-            F.col("counted").isNotNull().alias("paid"),
-            counts.alias("counts"),
+            *scans.columns, F.col("counted").isNotNull().alias("paid"), counts.alias("counts")
         )
 
     def _paid_baskets(self, rows: DataFrame) -> DataFrame:
-        """The baskets of a batch whose checkout has arrived, now or earlier."""
+        """The baskets of a batch whose checkout has arrived, now or earlier. The earlier stands."""
+        checkout = F.struct("shopper_id", "paid_at")
         stored = self.paid.read_around(rows, _PAID_SCHEMA)
-        known = stored.join(rows.select("basket_id").distinct(), "basket_id", "left_semi")
-        checkouts = rows.where(F.col("item").isNull()).groupBy("basket_id")
-        fresh = checkouts.agg(F.max(F.struct("shopper_id", "paid_at")).alias("checkout"))
-        fresh = fresh.select("basket_id", "checkout.*", no_items().alias("counted"))
-        return known.unionByName(fresh.join(stored, "basket_id", "left_anti"))
-
-    def _add_to_output(self, matches: DataFrame, batch: int) -> None:
-        ones = matches.selectExpr(
-            "shopper_id", "explode(added) as item", "1L as n_baskets", "last_day"
+        stored = stored.select("basket_id", checkout.alias("earlier"), "counted")
+        scanned = rows.where(F.col("item").isNotNull()).select("basket_id").distinct()
+        fresh = rows.where(F.col("item").isNull()).select("basket_id", checkout.alias("fresh"))
+        return (
+            fresh.unionByName(scanned, allowMissingColumns=True)
+            .groupBy("basket_id")
+            .agg(F.max("fresh").alias("fresh"))
+            .join(stored.hint("merge"), "basket_id", "left")
+            .withColumn("checkout", F.coalesce("earlier", "fresh"))
+            .where(F.col("checkout").isNotNull())
+            .select("basket_id", "checkout.*", F.coalesce("counted", no_items()).alias("counted"))
+        )
+
+    def _add_to_output(self, baskets: DataFrame, batch: int) -> None:
+        ones = baskets.selectExpr(
+            "shopper_id", "explode(added) as item", "1L as n_baskets", "date(paid_at) as last_day"
         )
         totals = [F.sum("n_baskets").alias("n_baskets"), F.max("last_day").alias("last_day")]
         self.output.accumulate(ones, totals, batch)

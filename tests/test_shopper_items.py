@@ -1,10 +1,23 @@
 from datetime import date, datetime
+from unittest.mock import patch
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from basketloom.sources.inputs import SCHEMAS
 from basketloom.streaming.backfill import deliver
 from basketloom.streaming.counts import ShopperItemsJob
 from tests.costs import checkpoints, rows_stored
-from tests.helpers import assert_rows, frame
+from tests.helpers import Stop, assert_rows, frame, plan_of
+
+NOON, DAY = datetime(2025, 1, 13, 12), date(2025, 1, 13)
+
+
+def send_batch(job, scans, checkouts):
+    """Deliver (basket, item, time) scans and (basket, shopper, time) checkouts."""
+    scans = [(n, key, 1, item, 1, 100, time, NOON) for n, (key, item, time) in enumerate(scans)]
+    tables = {"basket_scans": scans, "basket_checkouts": checkouts}
+    deliver(job, **{name: frame(job.spark, rows, SCHEMAS[name]) for name, rows in tables.items()})
 
 
 def test_a_batch_stores_its_matches_per_basket_and_not_per_scan(spark, no_broadcasts, tmp_path):
@@ -23,3 +36,46 @@ def test_a_batch_stores_its_matches_per_basket_and_not_per_scan(spark, no_broadc
     expected = [(n // 50, f"item{n % 50}", 2, date(2025, 1, 13)) for n in range(500)]
     assert_rows(job.result(), expected)
     assert job.waiting.read().isEmpty()
+
+
+def test_a_batch_looks_up_its_paid_baskets_in_one_scan(spark, either_join, tmp_path):
+    job = ShopperItemsJob(spark, str(tmp_path))
+    send_batch(job, [(1, "tea", NOON), (2, "tea", NOON)], [(1, 7, NOON)])
+
+    def table_scans(computed, _):
+        ran = plan_of(computed).partition("== Initial Plan ==")[0]
+        return sum("FileScan" in line and "partition#" in line for line in ran.splitlines())
+
+    with checkpoints(spark, table_scans) as stored:
+        send_batch(job, [(1, "jam", NOON), (3, "tea", NOON)], [(2, 7, NOON)])
+    assert stored[0] == 1
+    assert len(stored) == 3
+    assert_rows(job.result(), [(7, "tea", 2, DAY), (7, "jam", 1, DAY)])
+
+
+def test_nulls_repeats_and_empty_batches(spark, either_join, tmp_path):
+    job = ShopperItemsJob(spark, str(tmp_path))
+    scans = [(basket, "tea", NOON) for basket in (1, 2, 3, 4, 5)] * 2
+    scans += [(None, "tea", NOON), (1, None, NOON), (1, "jam", None), (1, "", NOON)]
+    checkouts = [(1, 6, NOON), (1, 7, NOON), (2, None, NOON), (3, 7, None), (4, None, None)]
+    send_batch(job, scans, checkouts)
+    send_batch(job, [], [])
+    send_batch(job, scans, [(basket, 8, NOON) for basket in (1, 2, 3, 4)])
+
+    assert_rows(job.result(), [(7, "tea", 1, DAY), (7, "", 1, DAY)])
+    assert_rows(job.waiting.read(), [(5, "tea", NOON)])
+
+
+@pytest.mark.parametrize("table", ["paid", "waiting"])
+def test_a_stop_between_the_tables_neither_loses_nor_doubles_a_scan(spark, tmp_path, table):
+    job = ShopperItemsJob(spark, str(tmp_path))
+    send_batch(job, [(1, "tea", NOON)], [])
+    with (
+        patch.object(getattr(job, table), "upsert", side_effect=Stop),
+        pytest.raises(StreamingQueryException),
+    ):
+        send_batch(job, [(2, "tea", NOON)], [(1, 7, NOON)])
+    send_batch(job, [(1, "tea", NOON)], [(2, 7, NOON)])
+
+    assert_rows(job.result(), [(7, "tea", 2, DAY)])
+    assert job.waiting.read().isEmpty()
