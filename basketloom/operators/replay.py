Shuffle the scans once in replay_till_suggestions

Symptom: replay_till_suggestions shuffled three times the size of its input.
Evidence: Putting baskets in scan order took 190 of 213 MB: 104 MB by basket and item, which removed few rows and scattered every basket, then 86 MB to gather them again.
Fix: Scans are shuffled once, by basket, and repeats are dropped from the sorted list. A count per basket finds the long ones, which still lose their repeats first, so a hot basket does not land in one task with all its scans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 675 s, shuffle 2.32 -> 1.01 GB, spill 0.00 -> 0.02 GB, read 0.53 -> 0.71 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 621 -> 872 MB; at 6 GB of input CPU 3351 -> 2428 s, shuffle 14.47 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 4.26 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 621 -> 621 MB; with hot keys, at 1 GB of input CPU 702 -> 648 s, shuffle 1.75 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.28 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -9,8 +9,12 @@ from basketloom.operators.mining import mine
 from basketloom.operators.recommend import Recommender
 from basketloom.operators.rules import kept_rules
 from basketloom.operators.support import Support
+from basketloom.runtime.joins import lookup_join, materialize_measured
 from basketloom.runtime.workspace import materialize
 
+# Up to this many scans, a basket is gathered with its repeats.
+SHORT_BASKET_SCANS = 10_000
+
 
 def replay_suggestions(scans: DataFrame, support: Support) -> DataFrame:
     """Per ``month_start`` and suggested ``item``: ``n_shown``, ``n_baskets`` and ``n_taken``.
@@ -36,13 +40,36 @@ def replay_suggestions(scans: DataFrame, support: Support) -> DataFrame:
 
 
 def _in_scan_order(scans: DataFrame) -> DataFrame:
+    """Each basket's distinct ``items`` in the order of their first scans, and its month."""
+    usable = scans.dropna(subset=["basket_id", "item", "scanned_at"]).select(
+        "basket_id", "item", "scan_id", F.col("scanned_at").cast("date").alias("day")
+    )
+    # Partial lists are no smaller than the scans in them, so the scans are shuffled as they are.
+    baskets = _thin_long_baskets(usable, scans).repartition("basket_id").groupBy("basket_id")
+    scanned = F.sort_array(F.collect_list(F.struct("scan_id", "item")))["item"]
+    items = F.array_distinct(scanned).alias("items")
+    return baskets.agg(items, month_start(F.min("day")).alias("month_start"))
+
+
+def _thin_long_baskets(usable: DataFrame, scans: DataFrame) -> DataFrame:
+    """Leave a long basket only the first scan of each item, so that it stays small when gathered.
+
+    That takes a shuffle of its own, which short baskets are spared. A basket with an unnumbered
+    scan is thinned too, since that scan must not sort before a numbered one of the same item.
+    """
+    sizes = scans.groupBy("basket_id").agg(
+        F.count("*").alias("n_scans"), F.count("scan_id").alias("n_numbered")
+    )
+    long = sizes.where(f"n_scans > {SHORT_BASKET_SCANS} or n_numbered < n_scans")
+    long, n_long, small = materialize_measured(long.select("basket_id").dropna())
+    if not n_long:
+        return usable
     firsts = (
-        scans.dropna(subset=["basket_id", "item", "scanned_at"])
+        lookup_join(usable, long, ["basket_id"], "left_semi", small)
         .groupBy("basket_id", "item")
-        .agg(F.min("scan_id").alias("scan_id"), F.min("scanned_at").cast("date").alias("day"))
+        .agg(F.min("scan_id").alias("scan_id"), F.min("day").alias("day"))
     )
-    items = F.sort_array(F.collect_list(F.struct("scan_id", "item")))["item"].alias("items")
-    return firsts.groupBy("basket_id").agg(items, month_start(F.min("day")).alias("month_start"))
+    return lookup_join(usable, long, ["basket_id"], "left_anti", small).unionByName(firsts)
 
 
 def _states(baskets: DataFrame, rules: DataFrame) -> DataFrame:
