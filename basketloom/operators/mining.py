@@ -83,19 +83,32 @@ def mine(
 
 
 def mine_rows(
-    rows: DataFrame, key: str, support: Support | float = DEFAULT_SUPPORT, by: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    support: Support | float = DEFAULT_SUPPORT,
+    by: Sequence[str] = (),
+    scattered: bool = False,
 ) -> tuple[ItemsetModel, DataFrame]:
     """Mine a long table in which each row is one occurrence of an ``item`` in the basket ``key``.
 
     Also returns the baskets. Only frequent items are gathered into them, so they stay short however
     many rows share a key. A basket whose items are all null still counts.
+
+    Pass ``scattered`` for the result of a ``distinct()``, which spreads each basket over the
+    partitions. Such rows are read twice, but far fewer of them are shuffled.
     """
     support = Support.of(support)
+    # Listing the baskets needs no distinct items, so Spark does it before the rows are scattered.
+    keys = materialize(rows.select(*by, key).distinct()) if scattered else None
     rows = materialize(rows.select(*by, key, F.col("item").cast("string")))
-    census = count_item_rows(rows, key, by)
+    census = count_item_rows(rows, key, by, keys)
     known = census.frequent(census.items, support).select(*by, "item", F.col("item").alias("known"))
-    grouped = lookup_join(rows, known, [*by, "item"], "left").groupBy(*by, key)
-    baskets = materialize(grouped.agg(F.collect_set("known").alias("items")))
+    members = lookup_join(rows, known, [*by, "item"], "left")
+    if scattered:
+        # There is little to merge before the shuffle, and no key has more rows than frequent items.
+        members = members.where(F.col("known").isNotNull())
+        members = members.unionByName(keys, allowMissingColumns=True).repartition(*by, key)
+    baskets = materialize(members.groupBy(*by, key).agg(F.collect_set("known").alias("items")))
     return mine_counted(baskets, census, support), baskets
 
 

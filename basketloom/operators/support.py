@@ -106,9 +106,16 @@ def count_items(baskets: DataFrame, by: Sequence[str] = (), weight: str | None =
     return stored_census(counts, by)
 
 
-def count_item_rows(rows: DataFrame, key: str, by: Sequence[str] = ()) -> Census:
-    """The census of a long table with one row per occurrence of an ``item`` in a basket ``key``."""
-    markers = rows.select(*by, key).distinct().select(*by, F.lit(None).cast("string").alias("item"))
+def count_item_rows(
+    rows: DataFrame, key: str, by: Sequence[str] = (), keys: DataFrame | None = None
+) -> Census:
+    """The census of a long table with one row per occurrence of an ``item`` in a basket ``key``.
+
+    Pass ``keys``, one row per basket, if they are at hand.
+    """
+    if keys is None:
+        keys = rows.select(*by, key).distinct()
+    markers = keys.select(*by, F.lit(None).cast("string").alias("item"))
     tokens = rows.select(*by, "item").dropna(subset="item").unionByName(markers)
     return stored_census(tokens.groupBy(*by, "item").agg(F.count("*").alias("freq")), by)
 

@@ -109,4 +109,4 @@ def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mine_each_store(spark: SparkSession, data_dir: str) -> tuple[ItemsetModel, DataFrame]:
     rows = scans(spark, data_dir).select("store_id", "basket_id", "item").dropna().distinct()
-    return mine_rows(rows, "basket_id", TILL_SUPPORT, by=["store_id"])
+    return mine_rows(rows, "basket_id", TILL_SUPPORT, by=["store_id"], scattered=True)
